@@ -1,0 +1,113 @@
+"""Parquet tables whose rows are replaced key by key, in batches that appear all at once."""
+
+from collections.abc import Sequence
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from formbook.files import Folder
+
+_COMMITS = "_commits"
+
+
+class KeyedStore:
+    """One or more tables that share a key and change together. It expects one writer at a time.
+
+    A batch writes only its own rows, into ``<table>/<batch>``, and then a marker. Readers go by the
+    markers, so a batch that stops halfway changes nothing. A key's rows come, in every table, from
+    the batch with its greatest ``version``, and among equals from the latest. The first table
+    decides that, so it needs a row for each key that a batch replaces; the others may have none.
+
+    After every ``merge_after`` batches the current rows are rewritten as one, which keeps reads
+    short. Folders from before that are no longer read and can be left to a retention policy.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        tables: Sequence[str],
+        keys: Sequence[str],
+        version: Sequence[str] = (),
+        merge_after: int = 64,
+    ):
+        self._spark = spark
+        self._folder = Folder(spark, path)
+        self._tables = tuple(tables)
+        self._keys = tuple(keys)
+        self._version = tuple(version)
+        self._merge_after = merge_after
+
+    def _live_batches(self) -> list[str]:
+        names = self._folder.names(_COMMITS)
+        merged = [at for at, name in enumerate(names) if "-merged-" in name]
+        return names[max(merged, default=0) :]
+
+    def next_batch_id(self) -> int:
+        """Return the id that follows the last committed batch, or 0 for a new store."""
+        names = self._live_batches()
+        return int(names[-1].partition("-")[0]) + 1 if names else 0
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Tell whether the store has got as far as this batch."""
+        return batch_id < self.next_batch_id()
+
+    def commit(self, batch_id: int, *tables: DataFrame) -> None:
+        """Store one batch, given in the order of the store's tables. A repeated one is ignored."""
+        if self.has_batch(batch_id):
+            return
+        stamp = F.lit(batch_id).cast("bigint")
+        self._write(batch_id, "added", [table.withColumn("batch_id", stamp) for table in tables])
+        live = self._live_batches()
+        if len(live) > self._merge_after:
+            self._write(batch_id, "merged", self._current(live, self._tables))
+
+    def _write(self, batch_id: int, role: str, tables: Sequence[DataFrame]) -> None:
+        # Each attempt has folders of its own, so the leftovers of a failed one are never read.
+        batch = f"{batch_id:012d}-{role}-{uuid4().hex}"
+        for name, table in zip(self._tables, tables, strict=True):
+            table.sortWithinPartitions(*self._keys).write.parquet(f"{self._folder.path}/{name}/{batch}")
+        self._folder.create_marker(f"{_COMMITS}/{batch}")
+
+    def _current(self, batches: Sequence[str], names: Sequence[str]) -> list[DataFrame]:
+        scans = {
+            name: self._spark.read.parquet(*(f"{self._folder.path}/{name}/{batch}" for batch in batches))
+            for name in {self._tables[0], *names}
+        }
+        newest = F.max_by("batch_id", F.struct(*self._version, "batch_id")).alias("batch_id")
+        owners = scans[self._tables[0]].groupBy(*self._keys).agg(newest)
+        return [scans[name].join(owners, [*self._keys, "batch_id"], "left_semi") for name in names]
+
+    def snapshot(self, *names: str) -> list[DataFrame]:
+        """Return the current rows of several tables, all as of the same batch.
+
+        Raises:
+            FileNotFoundError: If no batch has been committed.
+        """
+        batches = self._live_batches()
+        if not batches:
+            raise FileNotFoundError(f"nothing has been committed to {self._folder.path}")
+        return [table.drop("batch_id") for table in self._current(batches, names)]
+
+    def read(self, name: str | None = None) -> DataFrame:
+        """Return the current rows of one table, by default the first."""
+        return self.snapshot(name or self._tables[0])[0]
+
+    def lookup(self, wanted: DataFrame) -> DataFrame | None:
+        """Return the first table's current rows for some keys, or None from a new store.
+
+        ``wanted`` holds one or more of the key columns. Their range is pushed down to the files,
+        which are sorted by key, so a batch of recent races does not read the whole history.
+        """
+        if not self._live_batches():
+            return None
+        return self.read().where(_within_range(wanted)).join(wanted.distinct(), wanted.columns, "left_semi")
+
+
+def _within_range(wanted: DataFrame) -> Column:
+    bounds = wanted.agg(*(F.array(F.min(name), F.max(name)) for name in wanted.columns)).first()
+    condition = F.lit(True)
+    for name, (low, high) in zip(wanted.columns, bounds):
+        condition &= F.col(name).between(F.lit(low), F.lit(high))
+    return condition
