@@ -5,7 +5,8 @@ from formbook.plans.crawl import archive, planning, request_runs
 from formbook.plans.exports import recovery, writing
 from formbook.plans.extraction import card_contents, dataset_runs, page_contents, raw_pages, summaries
 from formbook.plans.form import card_form, connections, horses, measures, rivals
-from formbook.plans.loads import backfill, full_load, merges
+from formbook.plans.inspection import card_steps, fetch_steps, page_steps, saved_steps
+from formbook.plans.loads import backfill, consolidation, full_load, merges
 from formbook.plans.models import anomalies, forecasts, race_time, running_styles, walk_forward
 from formbook.plans.quality import (
     amendments,
@@ -35,6 +36,25 @@ JOBS_BY_TOPIC = {
         raw_pages.results_from_raw_bytes,
         summaries.race_summaries,
     ),
+    "inspection": (
+        card_steps.card_field_sizes,
+        card_steps.card_labels,
+        card_steps.card_entrants,
+        card_steps.card_column_order,
+        fetch_steps.requested_days,
+        fetch_steps.archived_captures,
+        fetch_steps.status_counts,
+        fetch_steps.requested_pages,
+        page_steps.table_shapes,
+        page_steps.race_names,
+        page_steps.printed_payouts,
+        page_steps.printed_results,
+        page_steps.meeting_decisions,
+        saved_steps.saved_row_totals,
+        saved_steps.typed_payouts,
+        saved_steps.wide_cards,
+        saved_steps.export_positions,
+    ),
     "crawl": (
         archive.archive_compaction,
         archive.page_outcomes,
@@ -46,15 +66,18 @@ JOBS_BY_TOPIC = {
     "exports": (
         recovery.results_csv_import,
         recovery.payouts_csv_recovery,
+        recovery.cards_csv_recovery,
         recovery.named_csv_compaction,
         writing.results_csv_export,
         writing.payouts_csv_export,
         writing.cards_csv_export,
         writing.month_end_snapshots,
+        writing.payout_snapshots,
     ),
     "loads": (
         backfill.results_backfill,
         backfill.results_backfill_resume,
+        consolidation.results_from_all_sources,
         full_load.archive_full_load,
         merges.results_upsert,
         merges.results_refresh_from_pages,
@@ -123,6 +146,7 @@ JOBS_BY_TOPIC = {
         crawl_monitor.stream_meeting_progress,
         crawl_monitor.stream_fetch_health,
         named_log.stream_named_append,
+        page_ingest.stream_named_ingest,
         page_ingest.stream_results_ingest,
         page_ingest.stream_payouts_ingest,
         page_ingest.stream_cards_ingest,

@@ -6,5 +6,7 @@ from formbook.datasets.finishing_tables import NAMED, RESULTS
 from formbook.datasets.payouts import PAYOUTS
 
 DATASETS = {dataset.name: dataset for dataset in (NAMED, RESULTS, PAYOUTS, CARDS)}
+# The same four for jobs that need only the number of card rows.
+COUNTED_DATASETS = (NAMED, RESULTS, PAYOUTS, COUNTED_CARDS)
 
-__all__ = ["CARDS", "COUNTED_CARDS", "DATASETS", "NAMED", "PAYOUTS", "RESULTS", "Dataset"]
+__all__ = ["CARDS", "COUNTED_CARDS", "COUNTED_DATASETS", "DATASETS", "NAMED", "PAYOUTS", "RESULTS", "Dataset"]

@@ -7,12 +7,12 @@ by zipping one array per field, so no shuffle is needed.
 
 from collections.abc import Callable
 from dataclasses import replace
-from functools import cache
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formbook.datasets.dataset import KEY_HEADERS, Dataset
+from formbook.datasets.dataset import KEY_HEADERS, Dataset, body_rows, table_body
 from formbook.datasets.past_runs import PAST_RUN_TABLE, PAST_RUN_TYPE, merge_past_runs, read_past_run
 from formbook.functions.arrays import evaluate_once
 from formbook.functions.elements import class_index, odds_and_rank, second_last_segment
@@ -47,9 +47,8 @@ RUNNER_HEADERS = {
 
 def card_selection(cell: Reading) -> Reading:
     """Select a card's table rows, reading ``cell`` at each of their cells."""
-    row = record(label=Find("th").first(NODES), classes=CLASSES, cells=Find("td", children=True).every(cell))
-    rows = Find("tr", children=True).every(row)
-    return Find("table", "megamoriTable").first(record(body=Find("tbody").first(rows), bare=rows))
+    cells = Find("td", children=True).every(cell)
+    return table_body("megamoriTable", record(label=Find("th").first(NODES), classes=CLASSES, cells=cells))
 
 
 def label_field(label: Column) -> Column:
@@ -78,8 +77,7 @@ def card_lines(card: Column) -> Column:
             )
         )
 
-    rows = F.coalesce(card["body"], card["bare"])
-    return F.transform(F.filter(rows, lambda row: row["label"].isNotNull()), line)
+    return F.transform(F.filter(body_rows(card), lambda row: row["label"].isNotNull()), line)
 
 
 def field_size(lines: Column) -> Column:
@@ -133,18 +131,14 @@ def _histories(lines: Column, runners: Column) -> Column:
     return F.transform(F.aggregate(past_lines, no_runs, append), merge_past_runs)
 
 
-def transpose_card(lines: Column, runners: Column) -> Column:
+def transpose_card(table: Column) -> Column:
     """Turn a card's lines into one struct per runner, starting with the rightmost column."""
-    fields = {field: _field_values(lines, runners, field) for field in RUNNER_HEADERS}
-    return F.reverse(F.arrays_zip(*named(**fields, past_runs=_histories(lines, runners))))
 
+    def upright(lines: Column, runners: Column) -> Column:
+        fields = {field: _field_values(lines, runners, field) for field in RUNNER_HEADERS}
+        return F.reverse(F.arrays_zip(*named(**fields, past_runs=_histories(lines, runners))))
 
-@cache
-def _card_rows() -> Column:
-    def upright(lines: Column) -> Column:
-        return evaluate_once(field_size(lines), lambda runners: transpose_card(lines, runners))
-
-    return evaluate_once(card_lines(F.col("cards")), upright)
+    return evaluate_once(table, lambda lines: evaluate_once(field_size(lines), partial(upright, lines)))
 
 
 CARDS = Dataset(
@@ -159,16 +153,14 @@ CARDS = Dataset(
             past_run=PAST_RUN_TABLE,
         )
     ),
-    rows=_card_rows,
+    table=card_lines,
+    read_rows=transpose_card,
     headers=KEY_HEADERS | RUNNER_HEADERS,
 )
 
-
-@cache
-def _blank_rows() -> Column:
-    card = F.col("cards")
-    return F.when(card.isNotNull(), F.array_repeat(F.lit(True), field_size(card_lines(card))))
-
-
 # Has the rows of CARDS but leaves them blank, which is much cheaper for jobs that only count them.
-COUNTED_CARDS = replace(CARDS, selection=card_selection(TAG), rows=_blank_rows)
+COUNTED_CARDS = replace(
+    CARDS,
+    selection=card_selection(TAG),
+    read_rows=lambda lines: F.when(lines.isNotNull(), F.array_repeat(F.lit(True), field_size(lines))),
+)

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from formbook.operators.elements import Reading
+from formbook.operators.elements import Find, Reading, record
 
 # CSV headers of the two columns that start every yearly file.
 KEY_HEADERS = {"race_id": "レースID", "race_date": "開催日"}
@@ -19,8 +21,8 @@ class Dataset:
         name: Names the dataset in requests and files, and the column that holds its selection.
         kind: The kind of page it comes from.
         selection: The elements to take from a page.
-        rows: Builds, from that column, the page's rows as an array of text structs in page order;
-            null if the page lacks the table.
+        table: Finds the table in that column: its rows in page order, null if the page lacks it.
+        read_rows: Turns the table into the dataset's rows, an array of text structs.
         headers: The CSV header of each column, in file order.
         numeric: The type of each column that is read as a number.
     """
@@ -28,11 +30,28 @@ class Dataset:
     name: str
     kind: str
     selection: Reading
-    rows: Callable[[], Column]
+    table: Callable[[Column], Column]
+    read_rows: Callable[[Column], Column]
     headers: Mapping[str, str]
     numeric: Mapping[str, str] = field(default_factory=dict)
 
+    @cached_property
+    def rows(self) -> Column:
+        """Read a page's rows from its selection. The expression is large, so it is built once."""
+        return self.read_rows(self.table(F.col(self.name)))
+
     @property
     def fields(self) -> list[str]:
         """Name the columns that are read from the page rather than from the race key."""
         return [name for name in self.headers if name not in KEY_HEADERS]
+
+
+def table_body(table_class: str, row: Reading) -> Reading:
+    """Select the first table of a class, reading ``row`` at each row of its body."""
+    rows = Find("tr", children=True).every(row)
+    return Find("table", table_class).first(record(body=Find("tbody").first(rows), bare=rows))
+
+
+def body_rows(selected: Column) -> Column:
+    """Return the rows of a :func:`table_body`: those of its first tbody, else the table's own."""
+    return F.coalesce(selected["body"], selected["bare"])

@@ -5,12 +5,12 @@ the result page, carries the ids of horse, jockey and trainer, and has six numer
 """
 
 from collections.abc import Callable
-from functools import cache
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formbook.datasets.dataset import KEY_HEADERS, Dataset
+from formbook.datasets.dataset import KEY_HEADERS, Dataset, body_rows, table_body
 from formbook.functions.arrays import first_present
 from formbook.functions.elements import last_segment, link_text, page_heading
 from formbook.functions.text import element_text, tight_text
@@ -93,9 +93,13 @@ def project_cells(table: Column, read: Callable[[dict[str, Column]], dict[str, C
     return F.transform(F.filter(table, lambda cells: F.size(cells) >= len(CELLS)), runner)
 
 
+def race_name() -> Column:
+    """Read the race's name from the selection of the named results."""
+    return page_heading(F.col("named.title"), F.col("named.heading"))
+
+
 def _named_fields(cells: dict[str, Column]) -> dict[str, Column]:
-    race_name = page_heading(F.col("named.title"), F.col("named.heading"))
-    return {"race_name": race_name} | {
+    return {"race_name": race_name()} | {
         name: link_text(cell) if name in LINKED_CELLS else tight_text(cell["nodes"])
         for name, cell in cells.items()
     }
@@ -107,16 +111,6 @@ def _result_fields(cells: dict[str, Column]) -> dict[str, Column]:
     return {name: fields[name] for name in RESULT_HEADERS if name in fields}
 
 
-@cache
-def _named_rows() -> Column:
-    return project_cells(first_present("named.bodies"), _named_fields)
-
-
-@cache
-def _result_rows() -> Column:
-    return project_cells(F.coalesce("results.body", "results.bare"), _result_fields)
-
-
 _NAMED_CELL = record(nodes=NODES, link=Find("a").first(record(nodes=NODES)))
 _NAMED_BODY = Find("tbody").first(Find("tr").every(Find("td").every(_NAMED_CELL)))
 NAMED = Dataset(
@@ -127,19 +121,18 @@ NAMED = Dataset(
         heading=Find("h1").first(NODES),
         bodies=Find(ANY_TAG, "DbTable", TABLE_CLASS).every(_NAMED_BODY),
     ),
-    rows=_named_rows,
+    table=lambda selected: first_present(selected["bodies"]),
+    read_rows=partial(project_cells, read=_named_fields),
     headers=NAMED_HEADERS,
 )
 
 _RESULT_CELL = record(nodes=NODES, href=Find("a").first(HREF))
-_RESULT_ROWS = Find("tr", children=True).every(Find("td", children=True).every(_RESULT_CELL))
 RESULTS = Dataset(
     name="results",
     kind="result",
-    selection=Find("table", TABLE_CLASS).first(
-        record(body=Find("tbody").first(_RESULT_ROWS), bare=_RESULT_ROWS)
-    ),
-    rows=_result_rows,
+    selection=table_body(TABLE_CLASS, Find("td", children=True).every(_RESULT_CELL)),
+    table=body_rows,
+    read_rows=partial(project_cells, read=_result_fields),
     headers=RESULT_HEADERS,
     numeric={
         "frame_no": "int",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.functions.arrays import evaluate_once
 from formbook.functions.text import element_text
 from formbook.operators.elements import NODES, Find, record
 from formbook.operators.relational import named
@@ -23,6 +24,8 @@ PAST_FIELDS = {
     "passing_order": "通過順",
     "winner_margin": "勝馬差",
 }
+# Stands between the run number and that ending.
+RUN_HEADER = "走前_"
 PAST_RUN_TYPE = f"struct<run_no:int,{','.join(f'{name}:string' for name in PAST_FIELDS)}>"
 
 _ROW = Find("tr")
@@ -77,7 +80,7 @@ def history_column(run_no: int, field: str) -> str:
 def history_headers(run_numbers: Sequence[int]) -> dict[str, str]:
     """Return the CSV header of each past-run column of a wide card."""
     return {
-        history_column(number, field): f"{number}走前_{ending}"
+        history_column(number, field): f"{number}{RUN_HEADER}{ending}"
         for number in run_numbers
         for field, ending in PAST_FIELDS.items()
     }
@@ -108,3 +111,18 @@ def lengthen_history(cards: DataFrame, *carried: str) -> DataFrame:
     return cards.selectExpr(*carried, "explode(past_runs) AS run").selectExpr(
         *carried, "run.run_no", *(f"run.{field} AS past_{field}" for field in PAST_FIELDS)
     )
+
+
+def gather_history(header: Column, fields: Column) -> Column:
+    """Read a wide card's CSV record back into a list of past runs, whichever columns its file has."""
+
+    def past_run(number: Column) -> Column:
+        values = {
+            name: F.get(fields, F.array_position(header, F.concat(number, F.lit(RUN_HEADER + ending))).cast("int") - 1)
+            for name, ending in PAST_FIELDS.items()
+        }
+        run = F.struct(*named(run_no=number.try_cast("int"), **values))
+        return F.when(F.coalesce(*values.values()).isNotNull(), run)
+
+    numbers = F.transform(F.filter(header, lambda name: name.contains(RUN_HEADER)), lambda name: F.substring_index(name, RUN_HEADER, 1))
+    return evaluate_once(F.transform(F.array_distinct(numbers), past_run), merge_past_runs)

@@ -3,8 +3,6 @@
 Bets stand side by side in threes: bet type, winning combinations, and the price of each.
 """
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,9 +39,8 @@ def _winning_combinations(bet: Column) -> Column:
     return F.transform(zip_shortest(bet["combinations"], bet["prices"]), payout)
 
 
-@cache
-def _payout_rows() -> Column:
-    return F.flatten(F.transform(printed_bets(F.col("payouts")), _winning_combinations))
+def _payout_rows(table: Column) -> Column:
+    return F.flatten(F.transform(printed_bets(table), _winning_combinations))
 
 
 PAYOUTS = Dataset(
@@ -52,7 +49,8 @@ PAYOUTS = Dataset(
     selection=Find("div", "haraimodoshi").first(
         Find("table").first(Find("tr").every(Find("td").every(NODES)))
     ),
-    rows=_payout_rows,
+    table=lambda selected: selected,
+    read_rows=_payout_rows,
     headers=KEY_HEADERS | {"bet_type": "券種", "combination": "組番", "payout_yen": "払戻金"},
     numeric={"payout_yen": "bigint"},
 )

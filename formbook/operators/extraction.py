@@ -30,23 +30,34 @@ def row_count(dataset: Dataset) -> Column:
     return F.expr(f"coalesce(array_size({dataset.name}), 0)")
 
 
+def _select(pages: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    return select_elements(
+        pages.select(*PAGE_COLUMNS, "html"),
+        {dataset.name: dataset.selection for dataset in datasets},
+        only_where={dataset.name: F.col("kind") == dataset.kind for dataset in datasets},
+    )
+
+
+def _current(captures: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    return current_pages(race_captures(captures, *sorted({dataset.kind for dataset in datasets})))
+
+
 def parse_pages(pages: DataFrame, *datasets: Dataset) -> DataFrame:
     """Parse labelled pages once, into a column of text rows named after each dataset.
 
     The column is null where the page is of another kind, lacks the table or cannot be read.
     """
-    selected = select_elements(
-        pages.select(*PAGE_COLUMNS, "html"),
-        {dataset.name: dataset.selection for dataset in datasets},
-        only_where={dataset.name: F.col("kind") == dataset.kind for dataset in datasets},
-    )
-    return selected.withColumns({dataset.name: dataset.rows() for dataset in datasets})
+    return _select(pages, datasets).withColumns({dataset.name: dataset.rows for dataset in datasets})
 
 
 def parse_current_pages(captures: DataFrame, *datasets: Dataset) -> DataFrame:
     """Parse the current page of every race url that the datasets come from."""
-    kinds = sorted({dataset.kind for dataset in datasets})
-    return parse_pages(current_pages(race_captures(captures, *kinds)), *datasets)
+    return parse_pages(_current(captures, datasets), *datasets)
+
+
+def select_current_pages(captures: DataFrame, *datasets: Dataset) -> DataFrame:
+    """Stop one step short of :func:`parse_current_pages`, with each dataset's raw selection."""
+    return _select(_current(captures, datasets), datasets)
 
 
 def gate_meetings(parsed: DataFrame, *datasets: Dataset) -> DataFrame:

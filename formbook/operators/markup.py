@@ -5,6 +5,7 @@ up to the nearest open element of its name, or is ignored; the page's end closes
 """
 
 import re
+from collections import defaultdict
 from html import unescape
 
 from formbook.session import ship_with_tasks
@@ -16,9 +17,11 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 ASCII_SPACE = " \t\n\r\f"
 
 _ATTRIBUTES = r"""(?:[^>=/]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)|/(?!>))*+"""
+# Captures a tag's name, attributes and ending. Scripts, styles, comments, declarations and a tag
+# that the page's end cuts off have no ending: they only separate text nodes.
 _MARKUP = re.compile(
     rf"""<(?:
-        (?!(?i:script|style)[\s>])(/?[a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(/?)(?:>|\Z)
+        (?!(?i:script|style)[\s>])(/?[a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(/?>|\Z)
       | (?i:script.*?(?:</script\s*>|\Z) | style.*?(?:</style\s*>|\Z))
       | !--.*?(?:-->|\Z)
       | [!?/][^>]*+>?
@@ -41,31 +44,32 @@ class Outline:
         self._nodes = nodes = []
         self._node_starts = node_starts = [0]
         self._node_ends = node_ends = [0]
-        open_elements, open_tags = [0], [""]
+        open_elements, open_count = [0], defaultdict(int)
 
         pieces = iter([*_MARKUP.split(html), None, None, None])
-        for text, tag, written_attributes, self_closing in zip(pieces, pieces, pieces, pieces):
+        for text, tag, written_attributes, ending in zip(pieces, pieces, pieces, pieces):
             if text:
                 if "&" in text:
                     text = unescape(text)
                 nodes.append(text if text.strip(ASCII_SPACE) else "\n" if "\n" in text else " ")
-            if tag is None:
+            if not ending:
                 continue
             tag = tag.lower()
             if tag[0] != "/":
-                if not (self_closing or tag in VOID_TAGS):
+                if ending == ">" and tag not in VOID_TAGS:
                     open_elements.append(len(tags))
-                    open_tags.append(tag)
+                    open_count[tag] += 1
                 tags.append(tag)
                 ends.append(len(tags))
                 attributes.append(written_attributes)
                 node_starts.append(len(nodes))
                 node_ends.append(0)
-            elif (tag := tag[1:]) == open_tags[-1] or tag in open_tags:
+            elif open_count[tag := tag[1:]]:
                 closed = None
                 while closed != tag:
-                    element, closed = open_elements.pop(), open_tags.pop()
-                    ends[element], node_ends[element] = len(tags), len(nodes)
+                    element = open_elements.pop()
+                    closed, ends[element], node_ends[element] = tags[element], len(tags), len(nodes)
+                    open_count[closed] -= 1
         for element in open_elements:
             ends[element], node_ends[element] = len(tags), len(nodes)
 

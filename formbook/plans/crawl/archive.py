@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.datasets import COUNTED_CARDS, DATASETS, NAMED, PAYOUTS, RESULTS
+from formbook.datasets import COUNTED_DATASETS, DATASETS
 from formbook.functions.keys import meeting_id, race_year
 from formbook.operators.captures import fetch_captures, label_captures, page_digest, race_captures
 from formbook.operators.extraction import page_kind, parse_current_pages, rows_per_page
@@ -43,7 +43,7 @@ def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     A race whose page is ``ok`` is still not ``kept`` if race 01 of its meeting is not.
     """
     archive = read_table(spark, data_dir, "race_pages")
-    datasets = (NAMED, RESULTS, PAYOUTS, COUNTED_CARDS)
+    yields = rows_per_page(parse_current_pages(archive, *COUNTED_DATASETS), *COUNTED_DATASETS)
     tried = race_captures(archive).groupBy("kind", "race_id").agg(*named(fetched="bool_or(accepted)"))
     outcome = (
         F.when(F.isnull("fetched"), "missing")
@@ -59,7 +59,7 @@ def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("dataset", F.explode(F.lit(list(DATASETS))))
         .withColumn("kind", page_kind())
         .join(tried, ["kind", "race_id"], "left")
-        .join(rows_per_page(parse_current_pages(archive, *datasets), *datasets), ["dataset", "race_id"], "left")
+        .join(yields, ["dataset", "race_id"], "left")
         .select("dataset", "race_id", *named(outcome=outcome, page_rows="zeroifnull(page_rows)"))
         .withColumn("kept", is_ok & meeting_is_open(is_ok, "dataset"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.datasets import COUNTED_CARDS, NAMED, PAYOUTS, RESULTS
+from formbook.datasets import COUNTED_DATASETS
 from formbook.functions.keys import RACES_PER_MEETING, meeting_id, page_url, race_no
 from formbook.operators.captures import current_pages, fetch_history, race_captures
 from formbook.operators.extraction import page_kind, parse_pages, rows_per_page
@@ -36,9 +36,8 @@ def race_manifest(spark: SparkSession, data_dir: str, *, output: str | None = No
 
 def _opened_meetings(captures: DataFrame) -> DataFrame:
     """List the meetings that each dataset has. Only the pages of race 01 are parsed."""
-    datasets = (NAMED, RESULTS, PAYOUTS, COUNTED_CARDS)
-    openers = parse_pages(current_pages(captures.where(race_no() == 1)), *datasets)
-    with_rows = rows_per_page(openers, *datasets).where("page_rows > 0")
+    openers = parse_pages(current_pages(captures.where(race_no() == 1)), *COUNTED_DATASETS)
+    with_rows = rows_per_page(openers, *COUNTED_DATASETS).where("page_rows > 0")
     return with_rows.select("dataset", *named(meeting_id=meeting_id(), opened="true"))
 
 

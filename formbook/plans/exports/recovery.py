@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.datasets import NAMED, PAYOUTS, RESULTS
+from formbook.datasets import CARDS, NAMED, PAYOUTS, RESULTS
+from formbook.datasets.past_runs import gather_history
 from formbook.functions.keys import race_date
 from formbook.functions.numbers import whole_number
 from formbook.operators.relational import coerce_numeric, named
@@ -30,22 +31,34 @@ def results_csv_import(spark: SparkSession, data_dir: str, *, output: str | None
     return write_yearly_table(coerce_numeric(rows, RESULTS.numeric), f"{folder}/{RESULTS.name}")
 
 
-def from_best_file(records: DataFrame) -> DataFrame:
+def from_best_file(records: DataFrame, *columns: str) -> DataFrame:
     """Keep each race's records in one file only: a finished one before a snapshot, then the latest."""
     best = named(file_id="max_by(file_id, struct(NOT is_snapshot, written_at, file_id))")
-    return records.join(records.groupBy("race_id").agg(*best), ["race_id", "file_id"], "left_semi")
+    chosen = records.join(records.groupBy("race_id").agg(*best), ["race_id", "file_id"], "left_semi")
+    return chosen.selectExpr("race_id", "record_no", "file_id", "is_snapshot AS from_snapshot", *columns)
 
 
 def payouts_csv_recovery(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Recover one payouts table from finished files, crash snapshots and backup copies."""
     folder = output_folder(spark, output)
     sound = _quarantine_flawed(read_records(read_table(spark, data_dir, "export_files"), PAYOUTS), folder)
-    rows = from_best_file(sound).selectExpr(
-        "race_id", "record_no", "file_id", "is_snapshot AS from_snapshot", "race_date", *PAYOUTS.fields
-    )
+    rows = from_best_file(sound, "race_date", *PAYOUTS.fields)
     return write_yearly_table(coerce_numeric(rows, PAYOUTS.numeric), f"{folder}/{PAYOUTS.name}")
 
 
+def cards_csv_recovery(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Recover one cards table from files that each have only the columns their run happened to see.
+
+    The stored table has each entrant's past runs as a list; the result counts them.
+    """
+    folder = output_folder(spark, output)
+    records = read_records(read_table(spark, data_dir, "export_files"), CARDS)
+    aligned = records.withColumn("past_runs", gather_history(F.col("header"), F.col("fields")))
+    rows = from_best_file(_quarantine_flawed(aligned, folder), "race_date", *CARDS.fields, "past_runs")
+    stored = write_yearly_table(rows, f"{folder}/{CARDS.name}")
+    return stored.selectExpr("* EXCEPT (past_runs)", "size(past_runs) AS past_count")
+
+
 def named_records(export_files: DataFrame) -> DataFrame:
     """Read the named results files; here a record without a whole horse number is flawed too."""
     records = read_records(export_files, NAMED).withColumn("runner_no", whole_number("horse_no"))

@@ -76,20 +76,16 @@ def cards_csv_export(spark: SparkSession, data_dir: str, *, output: str | None =
     return union_all(reports)
 
 
-def month_end_snapshots(
-    spark: SparkSession, data_dir: str, *, through: str | None = None, output: str | None = None
-) -> DataFrame:
-    """Snapshot each year's results as text, and report what the snapshot held at each month's end.
+def _snapshot(saved: DataFrame, dataset: Dataset, through: str | None, folder: str) -> DataFrame:
+    """Write the snapshots, and report what they held at the end of each month.
 
-    The snapshot covers the months that are over by the day ``through``. Each month's would replace
-    the one before, so only the last is written; the earlier ones are its leading records.
+    Each month's snapshot would replace the one before, so only the last is written; the earlier
+    ones are its leading records.
     """
     last_day = date.max if through is None else read_day(through)
-    rows = current_rows(read_table(spark, data_dir, "result_rows"))
-    folder = output_folder(spark, output)
-    paths = export_snapshot(rows, folder, RESULTS.name, RESULTS.headers, SAVED_ORDER, last_day)
+    paths = export_snapshot(current_rows(saved), folder, dataset.name, dataset.headers, SAVED_ORDER, last_day)
     months = (
-        read_csv(spark, paths, list(RESULTS.headers))
+        read_csv(saved.sparkSession, paths, list(dataset.headers))
         .groupBy("race_id")
         .agg(*named(race_rows="count(*)"))
         .groupBy(F.last_day(race_date()).alias("added"))
@@ -109,3 +105,19 @@ def month_end_snapshots(
             )
         )
     )
+
+
+def month_end_snapshots(
+    spark: SparkSession, data_dir: str, *, through: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Snapshot each year's saved results as text, for the months that are over by the day ``through``."""
+    saved = read_table(spark, data_dir, "result_rows")
+    return _snapshot(saved, RESULTS, through, output_folder(spark, output))
+
+
+def payout_snapshots(
+    spark: SparkSession, data_dir: str, *, through: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Snapshot each year's saved payouts as text, for the months that are over by the day ``through``."""
+    saved = read_table(spark, data_dir, "payout_rows")
+    return _snapshot(saved, PAYOUTS, through, output_folder(spark, output))

@@ -18,6 +18,12 @@ def decode_pages(spark: SparkSession, data_dir: str, *, charset: str | None = No
     return decode_bodies(captures.dropDuplicates(["capture_id"]), charset)
 
 
+def raw_results(raw_captures: DataFrame, charset: str | None = None) -> DataFrame:
+    """Extract typed results from captures with a binary body. Only current pages are decoded."""
+    pages = decode_bodies(current_pages(race_captures(raw_captures, RESULTS.kind)), charset)
+    return typed_rows(gate_meetings(parse_pages(pages, RESULTS), RESULTS), RESULTS)
+
+
 def results_from_raw_bytes(
     spark: SparkSession,
     data_dir: str,
@@ -28,10 +34,7 @@ def results_from_raw_bytes(
 ) -> DataFrame:
     """Extract typed results from undecoded pages, into a table divided by year.
 
-    Pages come from ``raw_captures``, or from the mirror of the site in ``page_folder``. Only
-    current pages are decoded.
+    Pages come from ``raw_captures``, or from the mirror of the site in ``page_folder``.
     """
     raw = scan_page_files(spark, page_folder) if page_folder else read_table(spark, data_dir, "raw_captures")
-    pages = decode_bodies(current_pages(race_captures(raw, RESULTS.kind)), charset)
-    rows = typed_rows(gate_meetings(parse_pages(pages, RESULTS), RESULTS), RESULTS)
-    return write_yearly_table(rows, f"{output_folder(spark, output)}/{RESULTS.name}")
+    return write_yearly_table(raw_results(raw, charset), f"{output_folder(spark, output)}/{RESULTS.name}")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.datasets import COUNTED_CARDS, NAMED, PAYOUTS, RESULTS
+from formbook.datasets import COUNTED_CARDS, COUNTED_DATASETS, RESULTS
 from formbook.functions.bets import WIN
 from formbook.functions.keys import venue
 from formbook.functions.numbers import number, whole_number
@@ -19,7 +19,7 @@ def race_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The archive is scanned once, and a race's three pages meet in one aggregate without a join.
     """
-    pages = extract(read_table(spark, data_dir, "race_pages"), NAMED, RESULTS, PAYOUTS, COUNTED_CARDS)
+    pages = extract(read_table(spark, data_dir, "race_pages"), *COUNTED_DATASETS)
     win_payouts = F.filter("payouts", lambda payout: payout["bet_type"] == WIN.name)
     win_yen, any_yen = (
         F.array_max(F.transform(payouts["payout_yen"], lambda text: whole_number(text, "bigint")))

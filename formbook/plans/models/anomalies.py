@@ -66,7 +66,9 @@ def payout_anomalies(spark: SparkSession, data_dir: str, *, output: str | None =
 
     plausible = _with_expected_yen(payouts, payouts).where(is_within(TRUSTED_RATIO))
     judged = materialize(
-        _with_expected_yen(payouts, plausible).selectExpr("*", f"NOT ({is_within(SUSPICIOUS_RATIO)}) AS suspicious")
+        _with_expected_yen(payouts, plausible).selectExpr(
+            "* EXCEPT (log_chance)", f"NOT ({is_within(SUSPICIOUS_RATIO)}) AS suspicious"
+        )
     )
     write_table(judged.where("suspicious"), f"{output_folder(spark, output)}/review")
     return judged

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from formbook.operators.relational import named
 
 NEWTON_PASSES = 4
-# The precision of a normal prior that pulls every weight towards 0.
-PENALTY = 10.0
 # Weights are cut to this many decimals, so that the order of summation leaves no trace in them.
 DECIMALS = 6
 
@@ -84,18 +82,19 @@ def _derivatives(examples: DataFrame, model: ChoiceModel) -> dict[int, tuple[np.
     return {period: (np.array(sums[:size]), np.reshape(sums[size:], (size, size))) for period, sums in periods.collect()}
 
 
-def fit_choice_model(examples: DataFrame, features: Sequence[str]) -> ChoiceModel:
+def fit_choice_model(examples: DataFrame, features: Sequence[str], prior_spread: float) -> ChoiceModel:
     """Fit, for each ``period``, weights on the races of that period and all earlier ones.
 
     ``examples`` has ``period``, ``race_id``, ``offset``, the features, and ``credit``: each runner's
     share in the outcome, such as 1 for a winner and 0 for the rest. It is read once per pass however
     many periods there are, because each period is summarised by a quadratic around its own
-    weights, and a later period adds up the quadratics before it.
+    weights, and a later period adds up the quadratics before it. Each weight has a normal prior
+    around 0 with the standard deviation ``prior_spread``.
     """
     model = ChoiceModel(features, {})
     zero = np.zeros(len(features))
     for _ in range(NEWTON_PASSES):
-        precision, pull, weights = PENALTY * np.eye(len(features)), zero, {}
+        precision, pull, weights = np.eye(len(features)) / prior_spread**2, zero, {}
         for period, (gradient, curvature) in sorted(_derivatives(examples, model).items()):
             before = np.array(model.weights.get(period, zero))
             precision, pull = precision + curvature, pull + gradient + curvature @ before
@@ -105,7 +104,7 @@ def fit_choice_model(examples: DataFrame, features: Sequence[str]) -> ChoiceMode
     return model
 
 
-def fit_and_reload(examples: DataFrame, features: Sequence[str], path: str) -> ChoiceModel:
+def fit_and_reload(examples: DataFrame, features: Sequence[str], prior_spread: float, path: str) -> ChoiceModel:
     """Fit and save a model, and return the saved copy so that what scores is what was stored."""
-    fit_choice_model(examples, features).save(examples.sparkSession, path)
+    fit_choice_model(examples, features, prior_spread).save(examples.sparkSession, path)
     return ChoiceModel.load(examples.sparkSession, path)

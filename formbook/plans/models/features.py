@@ -11,6 +11,9 @@ from formbook.workspace import materialize
 
 HOLDOUT_YEAR = 2025
 MISSING_ODDS = 20
+# The odds already price in most of what is known, so corrections to them are expected to be small.
+CORRECTION_SPREAD = 0.1
+FORM_SPREAD = 0.3
 
 # A place is scored by its logarithm, against that of a middling sixth; the tail counts alike.
 _MERIT = "ln(6 / least(place, 18))"
@@ -20,12 +23,15 @@ CARD_FORM = {
     "unraced": "double(past_count = 0)",
     "rest": "zeroifnull(ln(least(days_off, 365) / 60))",
 }
+# The logarithm of the chance that the card's odds imply, before the race's total is divided out.
 MARKET = "market"
+# The same as a feature, levelled off so that one misread price cannot swing a fit.
+BACKING = "backing"
 RECORD = "record"
 
 
 def card_features(card_rows: DataFrame) -> DataFrame:
-    """Describe each card runner by its own card: ``CARD_FORM``, and the log of its ``market`` chance."""
+    """Describe each card runner by its own card: ``CARD_FORM``, ``MARKET`` and ``BACKING``."""
     return entrants(card_rows).select(
         "race_id",
         "race_date",
@@ -34,6 +40,7 @@ def card_features(card_rows: DataFrame) -> DataFrame:
         "card_odds",
         *named(horse_id=known_id("horse_id"), **CARD_FORM),
         F.expr(f"-ln(least(coalesce(card_odds, {MISSING_ODDS}), 1e6))").alias(MARKET),
+        F.expr(f"ln({MISSING_ODDS} / least(coalesce(card_odds, {MISSING_ODDS}), 100))").alias(BACKING),
     )
 
 

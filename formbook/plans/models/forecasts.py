@@ -6,7 +6,17 @@ from pyspark.sql import functions as F
 from formbook.operators.relational import named
 from formbook.operators.saved_rows import share_of_race
 from formbook.plans.models.choice import fit_and_reload
-from formbook.plans.models.features import CARD_FORM, HOLDOUT_YEAR, MARKET, RECORD, is_sole_winner, judged_entrants
+from formbook.plans.models.features import (
+    BACKING,
+    CARD_FORM,
+    CORRECTION_SPREAD,
+    FORM_SPREAD,
+    HOLDOUT_YEAR,
+    MARKET,
+    RECORD,
+    is_sole_winner,
+    judged_entrants,
+)
 from formbook.sinks.tables import append_report, write_table
 from formbook.sources.tables import read_table
 from formbook.workspace import output_folder
@@ -16,10 +26,12 @@ def _read_entrants(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged_entrants(read_table(spark, data_dir, "card_rows"), read_table(spark, data_dir, "result_rows"))
 
 
-def _score_holdout(examples: DataFrame, features: list[str], holdout_year: int, folder: str) -> DataFrame:
+def _score_holdout(
+    examples: DataFrame, features: list[str], prior_spread: float, holdout_year: int, folder: str
+) -> DataFrame:
     """Learn from the races before ``holdout_year``, and give the later runners their ``utility``."""
     examples = examples.withColumn("period", F.lit(holdout_year - 1))
-    model = fit_and_reload(examples.where(F.col("race_year") < holdout_year), features, f"{folder}/model")
+    model = fit_and_reload(examples.where(F.col("race_year") < holdout_year), features, prior_spread, f"{folder}/model")
     return examples.where(F.col("race_year") >= holdout_year).withColumn("utility", model.utility("period"))
 
 
@@ -33,7 +45,7 @@ def win_probability_model(
     """
     folder = output_folder(spark, output)
     examples = _read_entrants(spark, data_dir).select("*", *named(offset=MARKET, credit="double(place <=> 1)"))
-    scored = _score_holdout(examples, [MARKET, RECORD, *CARD_FORM], holdout_year, folder).select(
+    scored = _score_holdout(examples, [BACKING, RECORD, *CARD_FORM], CORRECTION_SPREAD, holdout_year, folder).select(
         "race_id",
         "horse_no",
         *named(
@@ -86,7 +98,7 @@ def finish_order_model(
     folder = output_folder(spark, output)
     examples = _read_entrants(spark, data_dir).select("*", *named(offset="0D", credit="zeroifnull(score)"))
     best_first = Window.partitionBy("race_id").orderBy(F.round("utility", 9).desc(), "horse_no")
-    ranked = _score_holdout(examples, [RECORD, *CARD_FORM], holdout_year, folder).select(
+    ranked = _score_holdout(examples, [RECORD, *CARD_FORM], FORM_SPREAD, holdout_year, folder).select(
         "race_id", "horse_no", F.row_number().over(best_first).alias("predicted_rank"), "place"
     )
     forecasts = write_table(ranked, f"{folder}/forecasts")

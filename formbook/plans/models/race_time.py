@@ -57,11 +57,9 @@ class RaceTimeModel:
         measured = materialize(_against_par(runs, courses))
         effect = named(effect=f"round(sum(deviation) / (count(*) + {VENUE_PRIOR_RUNS}), 9)")
         slope = "round(greatest(0, least(1, zeroifnull(regr_slope(deviation, form)))), 6) AS weight"
-        return cls(
-            courses,
-            write_table(measured.groupBy("venue_name").agg(*effect), f"{path}/venues"),
-            write_table(measured.selectExpr(slope), f"{path}/form_weight"),
-        )
+        write_table(measured.groupBy("venue_name").agg(*effect), f"{path}/venues")
+        write_table(measured.selectExpr(slope), f"{path}/form_weight")
+        return cls.load(runs.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RaceTimeModel":

@@ -11,7 +11,7 @@ from formbook.operators.relational import named, top_per_key
 from formbook.operators.saved_rows import share_of_race, valid_payouts
 from formbook.plans.betting.backtests import settle
 from formbook.plans.models.choice import fit_and_reload
-from formbook.plans.models.features import CARD_FORM, MARKET, card_features, is_sole_winner
+from formbook.plans.models.features import BACKING, CARD_FORM, CORRECTION_SPREAD, MARKET, card_features, is_sole_winner
 from formbook.sinks.tables import append_report, write_table
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize, output_folder
@@ -24,7 +24,7 @@ def walk_forward_chances(card_rows: DataFrame, payout_rows: DataFrame, folder: s
     priced = card_features(card_rows).where("card_odds IS NOT NULL")
     labels = named(period="race_year", offset=MARKET, credit="double(returned_yen > 0)")
     examples = materialize(settle(priced, payout_rows, WIN).select("*", *labels))
-    model = fit_and_reload(examples, [MARKET, *CARD_FORM], f"{folder}/model")
+    model = fit_and_reload(examples, [BACKING, *CARD_FORM], CORRECTION_SPREAD, f"{folder}/model")
     first_year = card_rows.where(is_race_key()).agg(F.min(race_year())).scalar()
     later = examples.where(F.col("race_year") > first_year)
     return later.withColumn("win_probability", share_of_race(F.exp(model.utility("race_year - 1"))))

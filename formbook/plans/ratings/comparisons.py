@@ -32,27 +32,19 @@ def contests(result_rows: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     )
 
 
-def performance(rated: DataFrame, *carried: str) -> DataFrame:
-    """Sum up each horse's :func:`contests`, given its rating on the log-odds scale as ``value``.
+def with_performance(rated: DataFrame) -> DataFrame:
+    """Judge :func:`contests`, given each horse's rating on the log-odds scale as ``value``.
 
-    ``surplus`` is the share of rivals beaten minus the share expected, added over its ``races``.
-    ``slope`` is how fast that expectation rises with its rating.
+    ``surplus`` is the share of rivals beaten minus the share expected, and ``slope`` is how fast that
+    expectation rises with the rating. Both are to be added up over a horse's rows.
     """
     meeting_blocks = "PARTITION BY race_id, least(block, facing), greatest(block, facing)"
-    own = "block = facing"
+    chances = "transform(filter(met, m -> m.block = facing), m -> 1 / (1 + exp(m.value - value)))"
     # In its own block a horse also meets itself, at evens, and that term is taken out again.
-    expected = f"aggregate(chances, if({own}, -0.5D, 0D), (sum, p) -> sum + p) / rivals"
-    slope = f"aggregate(chances, if({own}, -0.25D, 0D), (sum, p) -> sum + p * (1 - p)) / rivals"
+    expected = "aggregate(chances, if(block = facing, -0.5D, 0D), (sum, p) -> sum + p) / rivals"
+    slope = "aggregate(chances, if(block = facing, -0.25D, 0D), (sum, p) -> sum + p * (1 - p)) / rivals"
     return (
         rated.selectExpr("*", f"collect_list(struct(block, value)) OVER ({meeting_blocks}) AS met")
-        .selectExpr("*", "transform(filter(met, m -> m.block = facing), m -> 1 / (1 + exp(m.value - value))) AS chances")
-        .groupBy("horse_id", *carried)
-        .agg(
-            *named(
-                value="max(value)",
-                races=f"int(count_if({own}))",
-                surplus=f"sum(if({own}, score, 0) - {expected})",
-                slope=f"sum({slope})",
-            )
-        )
+        .selectExpr("* EXCEPT (met)", f"{chances} AS chances")
+        .selectExpr("* EXCEPT (chances)", f"if(block = facing, score, 0) - {expected} AS surplus", f"{slope} AS slope")
     )

@@ -1,57 +1,75 @@
-"""Quarterly Elo lists."""
+"""Quarterly Elo lists.
+
+All races of a quarter use the ratings from its beginning, so quarters follow each other while
+everything within one runs in parallel. Ratings are kept on the log-odds scale, where 1500 is 0.
+"""
 
 from math import log
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.plans.ratings.comparisons import contests, performance
+from formbook.operators.relational import named
+from formbook.plans.ratings.comparisons import contests, with_performance
 from formbook.sources.tables import read_table
-from formbook.workspace import materialize_measured, work_folder
+from formbook.workspace import materialize, materialize_measured, work_folder
 
 FIRST_RATING = 1500
 K_FACTOR = 32
 POINTS_PER_LOG_ODDS = 400 / log(10)
-LIST_SCHEMA = "horse_id string, quarter_start date, races int, before double, after double, last_quarter date"
+QUARTERS_PER_STEP = 4
+LEDGER_SCHEMA = "horse_id string, last_quarter date, quarter_start date, races int, change double"
 
 
-def _rate_quarter(entries: DataFrame, standing: DataFrame, quarter: str) -> DataFrame:
-    """Return the list after ``quarter``: the horses that raced in it, and the idle that will again."""
-    this_quarter = f"DATE '{quarter}'"
-    active = standing.where(f"last_quarter >= {this_quarter}")
-    racing = entries.where(f"quarter_start = {this_quarter}").join(active.select("horse_id", "after"), "horse_id", "left")
-    raced = performance(racing.selectExpr("*", "zeroifnull(after) AS value"), "last_quarter")
-    idle = active.selectExpr("horse_id", "last_quarter", "after AS value")
-    return (
-        raced.unionByName(idle, allowMissingColumns=True)
-        .groupBy("horse_id", "last_quarter")
-        .agg(F.expr("max(value) AS before"), F.expr("max(races) AS races"), F.expr("max(surplus) AS surplus"))
-        .selectExpr(
-            "* EXCEPT (surplus)",
-            f"{this_quarter} AS quarter_start",
-            f"before + {K_FACTOR / POINTS_PER_LOG_ODDS}D * zeroifnull(surplus) AS after",
-        )
+def _rate_quarter(ledger: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add a quarter's entries to a ledger in which a horse's changes add up to its rating.
+
+    The ledger is read once, so quarters chain into one plan. A horse has at most one entry per race
+    key, about 11,000 a quarter, which bounds its window.
+    """
+    opening = "zeroifnull(sum(change) OVER (PARTITION BY horse_id)) AS value"
+    rated = ledger.unionByName(entries, allowMissingColumns=True).selectExpr("*", opening)
+    return with_performance(rated).selectExpr(
+        *entries.columns, f"coalesce(change, {K_FACTOR / POINTS_PER_LOG_ODDS}D * surplus) AS change"
     )
 
 
-def horse_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each horse's Elo rating through the quarters in which it raced.
+def _brought_forward(ledger: DataFrame, quarter: str) -> DataFrame:
+    """Open a new ledger with the changes so far of the horses that will still race."""
+    active = ledger.where(f"last_quarter >= DATE '{quarter}'")
+    # These rows belong to no race; keying them by horse keeps them spread over all tasks.
+    return active.selectExpr("horse_id", "last_quarter", "change", "'horse ' || horse_id AS race_id")
 
-    All races of a quarter use the ratings from its beginning, so quarters follow each other while
-    everything within one is parallel. Only horses that will race again are carried forward.
-    """
-    dated = contests(read_table(spark, data_dir, "result_rows")).withColumn("quarter_start", F.trunc("race_date", "quarter"))
-    retirements = dated.groupBy("horse_id").agg(F.max("quarter_start").alias("last_quarter"))
+
+def horse_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each horse's Elo rating through the quarters in which it raced."""
+    placed = contests(read_table(spark, data_dir, "result_rows"))
+    dated = materialize(placed.selectExpr("* EXCEPT (race_date)", "trunc(race_date, 'quarter') AS quarter_start"))
+    retirements = dated.groupBy("horse_id").agg(*named(last_quarter="max(quarter_start)"))
     entries, measured = materialize_measured(
-        dated.join(retirements, "horse_id").orderBy("quarter_start", "race_id"), quarters=F.collect_set("quarter_start")
+        dated.join(retirements, "horse_id").orderBy("quarter_start", "race_id"),
+        quarters=F.expr("sort_array(collect_set(string(quarter_start)))"),
     )
 
-    folder = work_folder(spark, "elo")
-    lists = spark.read.schema(LIST_SCHEMA)
-    paths = []
-    for quarter in sorted(measured["quarters"]):
-        standing = lists.parquet(*paths[-1:])
-        paths.append(f"{folder}/{quarter}")
-        _rate_quarter(entries, standing, quarter.isoformat()).write.parquet(paths[-1])
-    points = (f"{FIRST_RATING} + {POINTS_PER_LOG_ODDS}D * {when} AS rating_{when}" for when in ("before", "after"))
-    return lists.parquet(*paths).where("races > 0").selectExpr("horse_id", "quarter_start", "races", *points)
+    folder, ledgers, paths = work_folder(spark, "elo"), spark.read.schema(LEDGER_SCHEMA), []
+    for at in range(0, len(measured["quarters"]), QUARTERS_PER_STEP):
+        quarters = measured["quarters"][at : at + QUARTERS_PER_STEP]
+        ledger = _brought_forward(ledgers.parquet(*paths[-1:]), quarters[0])
+        for quarter in quarters:
+            ledger = _rate_quarter(ledger, entries.where(f"quarter_start = DATE '{quarter}'"))
+        totals = named(races="int(count_if(block = facing))", change="sum(change)")
+        paths.append(f"{folder}/{quarters[0]}")
+        ledger.groupBy("horse_id", "last_quarter", "quarter_start").agg(*totals).write.parquet(paths[-1])
+
+    to_date = "sum(change) OVER (PARTITION BY horse_id ORDER BY quarter_start)"
+    return (
+        ledgers.parquet(*paths)
+        .where("races > 0")
+        .selectExpr(
+            "horse_id",
+            "quarter_start",
+            "races",
+            f"{FIRST_RATING} + {POINTS_PER_LOG_ODDS}D * ({to_date} - change) AS rating_before",
+            f"{FIRST_RATING} + {POINTS_PER_LOG_ODDS}D * {to_date} AS rating_after",
+        )
+    )

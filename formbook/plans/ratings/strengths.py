@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formbook.operators.fixed_point import solve_fixed_point
 from formbook.operators.relational import named
-from formbook.plans.ratings.comparisons import contests, performance
+from formbook.plans.ratings.comparisons import contests, with_performance
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize
 
@@ -18,8 +18,8 @@ def fit_strengths(entries: DataFrame) -> DataFrame:
     """
 
     def newton_step(ratings: DataFrame) -> DataFrame:
-        step = "greatest(-1D, least(1D, (surplus - value) / (slope + 1))) AS step"
-        return performance(entries.join(ratings, "horse_id")).selectExpr("horse_id", step)
+        step = "greatest(-1D, least(1D, (sum(surplus) - max(value)) / (sum(slope) + 1)))"
+        return with_performance(entries.join(ratings, "horse_id")).groupBy("horse_id").agg(*named(step=step))
 
     horses = entries.groupBy("horse_id").agg(*named(races="int(count_if(block = facing))"))
     fitted = solve_fixed_point(horses.select("horse_id"), newton_step, TOLERANCE)

@@ -28,8 +28,9 @@ def split_fields(record: Column) -> Column:
     """Cut a record into its unquoted fields; empty ones are null."""
 
     def unquote(field: Column) -> Column:
-        inner = F.replace(F.regexp_replace(field, f"^{_QUOTED}", "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
+        inside = F.replace(F.regexp_extract(field, f"^{_QUOTED}", 1), F.lit('""'), F.lit('"'))
+        after = F.regexp_replace(field, f"^{_QUOTED}", "")
+        return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
     written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
     fields = F.when(record.contains('"'), F.transform(written, unquote)).otherwise(F.split(record, ","))

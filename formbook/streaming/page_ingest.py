@@ -1,4 +1,4 @@
-"""Keep the results, payouts and cards tables current as pages arrive."""
+"""Keep the datasets' tables current as pages arrive."""
 
 from collections.abc import Callable, Mapping
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from formbook.datasets import CARDS, PAYOUTS, RESULTS, Dataset
+from formbook.datasets import CARDS, NAMED, PAYOUTS, RESULTS, Dataset
 from formbook.datasets.past_runs import lengthen_history
 from formbook.functions.keys import meeting_id, race_no
 from formbook.operators.extraction import parse_current_pages, row_count, typed_rows
@@ -73,6 +73,14 @@ def _ingest(
     return ingest.read()
 
 
+def stream_named_ingest(
+    spark: SparkSession, data_dir: str, *, follow: bool = False, output: str | None = None
+) -> DataFrame:
+    """Keep a table of the named results current, in which an amended page replaces its race."""
+    (named_rows,) = _ingest(spark, data_dir, NAMED, output, follow)
+    return named_rows
+
+
 def stream_results_ingest(
     spark: SparkSession, data_dir: str, *, follow: bool = False, output: str | None = None
 ) -> DataFrame:
