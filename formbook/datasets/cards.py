@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from formbook.datasets.dataset import KEY_HEADERS, Dataset, body_rows, table_body
 from formbook.datasets.past_runs import PAST_RUN_TABLE, PAST_RUN_TYPE, merge_past_runs, read_past_run
 from formbook.functions.arrays import evaluate_once
-from formbook.functions.elements import class_index, odds_and_rank, second_last_segment
-from formbook.functions.text import element_text
-from formbook.operators.elements import CLASSES, HREF, NODES, TAG, Find, Reading, record
+from formbook.functions.elements import class_index, has_class, odds_and_rank, second_last_segment
+from formbook.operators.elements import CLASS, HREF, TAG, TEXT, Find, Reading, record
 from formbook.operators.relational import named
 
 PAST_RUN_CLASS = "zensou"
@@ -48,7 +47,7 @@ RUNNER_HEADERS = {
 def card_selection(cell: Reading) -> Reading:
     """Select a card's table rows, reading ``cell`` at each of their cells."""
     cells = Find("td", children=True).every(cell)
-    return table_body("megamoriTable", record(label=Find("th").first(NODES), classes=CLASSES, cells=cells))
+    return table_body("megamoriTable", record(label=Find("th").first(TEXT), classes=CLASS, cells=cells))
 
 
 def label_field(label: Column) -> Column:
@@ -64,13 +63,12 @@ def card_lines(card: Column) -> Column:
     """
 
     def line(row: Column) -> Column:
-        printed = element_text(row["label"])
-        label = F.translate(printed, "\n", "")
+        label = F.translate(row["label"], "\n", "")
         return F.struct(
             *named(
                 label=label,
                 runner_field=label_field(label),
-                numbers_runners=printed.contains(LABELS["horse_no"]),
+                numbers_runners=row["label"].contains(LABELS["horse_no"]),
                 run_digits=class_index(row["classes"], PAST_RUN_CLASS),
                 classes=row["classes"],
                 cells=row["cells"],
@@ -87,14 +85,14 @@ def field_size(lines: Column) -> Column:
 
 
 def _cell_text(cell: Column) -> Column:
-    return element_text(cell["nodes"])
+    return cell["text"]
 
 
 # For each runner field, the line that holds it and how it is read from a cell of that line.
 _READERS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "frame_no": ("frame_no", _cell_text),
     "horse_no": ("horse_no", _cell_text),
-    "horse_name": ("horse_name", lambda cell: _cell_text(cell["horse"])),
+    "horse_name": ("horse_name", lambda cell: cell["horse"]["text"]),
     "horse_id": ("horse_name", lambda cell: second_last_segment(cell["horse"]["href"])),
     "sex_age": ("sex_age", _cell_text),
     "win_odds": ("win_odds", lambda cell: odds_and_rank(cell["spans"])[0]),
@@ -121,7 +119,7 @@ def _histories(lines: Column, runners: Column) -> Column:
     """List every runner's past runs. Cells go to the runners from the left, spacers aside."""
 
     def append(histories: Column, line: Column) -> Column:
-        cells = F.filter(line["cells"], lambda cell: ~F.array_contains(cell["classes"], SPACER_CLASS))
+        cells = F.filter(line["cells"], lambda cell: ~has_class(cell["classes"], SPACER_CLASS))
         run_no = line["run_digits"].try_cast("int")
         runs = F.transform(F.slice(cells, 1, runners), lambda cell: read_past_run(cell["past_run"], run_no))
         return F.zip_with(histories, runs, lambda history, run: F.concat(history, F.array(run)))
@@ -146,10 +144,10 @@ CARDS = Dataset(
     kind="card",
     selection=card_selection(
         record(
-            nodes=NODES,
-            classes=CLASSES,
-            horse=Find("a", "bamei").first(record(nodes=NODES, href=HREF)),
-            spans=Find("span").every(NODES),
+            text=TEXT,
+            classes=CLASS,
+            horse=Find("a", "bamei").first(record(text=TEXT, href=HREF)),
+            spans=Find("span").every(TEXT),
             past_run=PAST_RUN_TABLE,
         )
     ),

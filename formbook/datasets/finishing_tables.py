@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from formbook.datasets.dataset import KEY_HEADERS, Dataset, body_rows, table_body
 from formbook.functions.arrays import first_present
 from formbook.functions.elements import last_segment, link_text, page_heading
-from formbook.functions.text import element_text, tight_text
-from formbook.operators.elements import ANY_TAG, HREF, NODES, Find, record
+from formbook.operators.elements import ANY_TAG, HREF, TEXT, TIGHT_TEXT, Find, record
 from formbook.operators.relational import named
 
 TABLE_CLASS = "resulttable"
@@ -99,26 +98,24 @@ def race_name() -> Column:
 
 
 def _named_fields(cells: dict[str, Column]) -> dict[str, Column]:
-    return {"race_name": race_name()} | {
-        name: link_text(cell) if name in LINKED_CELLS else tight_text(cell["nodes"])
-        for name, cell in cells.items()
-    }
+    texts = {name: link_text(cell) if name in LINKED_CELLS else cell["text"] for name, cell in cells.items()}
+    return {"race_name": race_name()} | texts
 
 
 def _result_fields(cells: dict[str, Column]) -> dict[str, Column]:
-    texts = {name: element_text(cell["nodes"]) for name, cell in cells.items()}
+    texts = {name: cell["text"] for name, cell in cells.items()}
     fields = texts | {key: last_segment(cells[name]["href"]) for name, key in LINKED_CELLS.items()}
     return {name: fields[name] for name in RESULT_HEADERS if name in fields}
 
 
-_NAMED_CELL = record(nodes=NODES, link=Find("a").first(record(nodes=NODES)))
+_NAMED_CELL = record(text=TIGHT_TEXT, link=Find("a").first(TIGHT_TEXT))
 _NAMED_BODY = Find("tbody").first(Find("tr").every(Find("td").every(_NAMED_CELL)))
 NAMED = Dataset(
     name="named",
     kind="root",
     selection=record(
-        title=Find("title").first(NODES),
-        heading=Find("h1").first(NODES),
+        title=Find("title").first(TIGHT_TEXT),
+        heading=Find("h1").first(TIGHT_TEXT),
         bodies=Find(ANY_TAG, "DbTable", TABLE_CLASS).every(_NAMED_BODY),
     ),
     table=lambda selected: first_present(selected["bodies"]),
@@ -126,7 +123,7 @@ NAMED = Dataset(
     headers=NAMED_HEADERS,
 )
 
-_RESULT_CELL = record(nodes=NODES, href=Find("a").first(HREF))
+_RESULT_CELL = record(text=TEXT, href=Find("a").first(HREF))
 RESULTS = Dataset(
     name="results",
     kind="result",

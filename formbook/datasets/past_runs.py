@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.arrays import evaluate_once
-from formbook.functions.text import element_text
-from formbook.operators.elements import NODES, Find, record
+from formbook.operators.elements import TEXT, Find, record
 from formbook.operators.relational import named
 
 # The fields of a past run, with the ending of their CSV headers.
@@ -31,12 +30,12 @@ PAST_RUN_TYPE = f"struct<run_no:int,{','.join(f'{name}:string' for name in PAST_
 _ROW = Find("tr")
 PAST_RUN_TABLE = Find("table", "zensouTable").first(
     record(
-        occasion=_ROW.first(Find("ul", "daybaba").first(Find("li").every(NODES))),
-        finish=_ROW.first(Find("p", "cyakuJun").first(NODES)),
-        race_name=_ROW.nth(2, Find("div", "zensoname").first(NODES)),
-        figures=_ROW.nth(3, Find("span").every(NODES)),
-        passing_order=_ROW.nth(5, NODES),
-        winner_margin=_ROW.nth(8, NODES),
+        occasion=_ROW.first(Find("ul", "daybaba").first(Find("li").every(TEXT))),
+        finish=_ROW.first(Find("p", "cyakuJun").first(TEXT)),
+        race_name=_ROW.nth(2, Find("div", "zensoname").first(TEXT)),
+        figures=_ROW.nth(3, Find("span").every(TEXT)),
+        passing_order=_ROW.nth(5, TEXT),
+        winner_margin=_ROW.nth(8, TEXT),
     )
 )
 # Fields that are told apart by position alone, and so are trusted only when all are there.
@@ -52,9 +51,8 @@ def read_past_run(table: Column, run_no: Column) -> Column:
     for group, names in _LISTED_FIELDS.items():
         complete = F.when(F.array_size(table[group]) >= len(names), table[group])
         listed |= {name: complete[at] for at, name in enumerate(names)}
-    nodes = {name: listed[name] if name in listed else table[name] for name in PAST_FIELDS}
-    texts = {name: element_text(value) for name, value in nodes.items()}
-    return F.when(F.coalesce(*nodes.values()).isNotNull(), F.struct(*named(run_no=run_no, **texts)))
+    texts = {name: listed[name] if name in listed else table[name] for name in PAST_FIELDS}
+    return F.when(F.coalesce(*texts.values()).isNotNull(), F.struct(*named(run_no=run_no, **texts)))
 
 
 def merge_past_runs(runs: Column) -> Column:
@@ -68,8 +66,15 @@ def merge_past_runs(runs: Column) -> Column:
         sightings = F.filter(runs, lambda run: run["run_no"] == number)
         return F.aggregate(sightings, F.lit(None).cast(PAST_RUN_TYPE), overlay)
 
-    numbers = F.filter(runs["run_no"], lambda number: number >= 0)
-    return F.transform(F.sort_array(F.array_distinct(numbers)), merged)
+    numbered = F.filter(runs, lambda run: run["run_no"] >= 0)
+    numbers = F.sort_array(F.array_distinct(numbered["run_no"]))
+    return F.when(numbers == numbered["run_no"], numbered).otherwise(F.transform(numbers, merged))
+
+
+def with_past_fields(cards: DataFrame, *fields: str) -> DataFrame:
+    """Narrow ``past_runs`` to some fields. Spark does not prune inside a list that crosses a shuffle."""
+    kept = ", ".join(f"'{field}', run.{field}" for field in fields)
+    return cards.withColumn("past_runs", F.expr(f"transform(past_runs, run -> nvl2(run, named_struct({kept}), NULL))"))
 
 
 def history_column(run_no: int, field: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from formbook.datasets.dataset import KEY_HEADERS, Dataset
 from formbook.functions.arrays import cell_groups, zip_shortest
 from formbook.functions.numbers import clean_money
-from formbook.functions.text import tight_text, tokens
+from formbook.functions.text import tokens
 from formbook.operators.elements import NODES, Find
 from formbook.operators.relational import named
 
@@ -23,9 +23,8 @@ def printed_bets(table: Column) -> Column:
     """
 
     def bet(cells: Column) -> Column:
-        return F.struct(
-            *named(bet_type=tight_text(cells[0]), combinations=tokens(cells[1]), prices=tokens(cells[2]))
-        )
+        name, combinations, prices = (tokens(cells[at]) for at in range(CELLS_PER_BET))
+        return F.struct(*named(bet_type=F.array_join(name, ""), combinations=combinations, prices=prices))
 
     groups = F.transform(table, lambda cells: cell_groups(cells, CELLS_PER_BET))
     return F.transform(F.flatten(groups), bet)

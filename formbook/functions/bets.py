@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from formbook.functions import ColumnOrName, as_column, look_up
+from formbook.functions.arrays import evaluate_once
 from formbook.functions.text import matched
 
 STAKE_YEN = 100
@@ -60,12 +61,14 @@ def legs(combination: ColumnOrName = "combination", bet_type: ColumnOrName = "be
 
     Only a bracket quinella may repeat a number, because it names frames and not horses.
     """
-    numbers = F.split(matched(combination, r"\d\d?(?:-\d\d?){0,2}", 0), "-").cast("array<int>")
     wanted = leg_count(bet_type)
-    different = F.array_size(F.array_distinct(numbers)) == wanted
     may_repeat = as_column(bet_type) == BRACKET_QUINELLA.name
-    fits = (F.array_size(numbers) == wanted) & (different | may_repeat)
-    return F.when(fits, canonical_legs(numbers, bet_type))
+
+    def checked(numbers: Column) -> Column:
+        different = F.array_size(F.array_distinct(numbers)) == wanted
+        return F.when((F.array_size(numbers) == wanted) & (different | may_repeat), canonical_legs(numbers, bet_type))
+
+    return evaluate_once(F.split(matched(combination, r"\d\d?(?:-\d\d?){0,2}", 0), "-").cast("array<int>"), checked)
 
 
 def _chance_of_order(chances: Sequence[Column]) -> Column:

@@ -3,13 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formbook.functions import ColumnOrName
-from formbook.functions.text import element_text, matched, strip, tight_text
+from formbook.functions import ColumnOrName, as_column
+from formbook.functions.text import blank_to_null, matched, strip
 
 
 def link_text(cell: Column) -> Column:
-    """Return the tight text of a cell's first link, even if empty, else that of the whole cell."""
-    return tight_text(F.coalesce(cell["link"]["nodes"], cell["nodes"]))
+    """Return the text of a cell's first link, even if empty, else that of the whole cell."""
+    return F.coalesce(cell["link"], cell["text"])
 
 
 def last_segment(href: ColumnOrName) -> Column:
@@ -22,9 +22,14 @@ def second_last_segment(href: ColumnOrName) -> Column:
     return F.try_element_at(F.split(href, "/"), F.lit(-2))
 
 
+def has_class(classes: ColumnOrName, name: str) -> Column:
+    """Tell whether a class attribute has ``name`` as a whole word; a missing attribute does not."""
+    return as_column(classes).rlike(rf"(?U)(?<!\S)\Q{name}\E(?!\S)").eqNullSafe(True)
+
+
 def prefixed_class(classes: ColumnOrName, prefix: str) -> Column:
-    """Return the first class that starts with ``prefix``."""
-    return F.get(F.filter(classes, lambda name: name.startswith(prefix)), 0)
+    """Return the first word of a class attribute that starts with ``prefix``."""
+    return blank_to_null(F.regexp_extract(classes, rf"(?U)(?<!\S)\Q{prefix}\E\S*", 0))
 
 
 def class_index(classes: ColumnOrName, prefix: str) -> Column:
@@ -35,11 +40,10 @@ def class_index(classes: ColumnOrName, prefix: str) -> Column:
 def odds_and_rank(spans: Column) -> tuple[Column, Column]:
     """Read the odds and the parenthesised betting rank from two spans; fewer give neither."""
     pair = F.when(F.array_size(spans) >= 2, spans)
-    return element_text(pair[0]), F.btrim(element_text(pair[1]), F.lit("()"))
+    return pair[0], F.btrim(pair[1], F.lit("()"))
 
 
 def page_heading(title: Column, heading: Column, marker: str = "【") -> Column:
     """Name a page by its title up to ``marker``; a title without it yields to the first heading."""
-    full_title = tight_text(title)
-    lead = F.when(full_title.contains(marker), strip(F.substring_index(full_title, marker, 1)))
-    return F.coalesce(lead, tight_text(heading), F.lit("Unknown"))
+    lead = F.when(title.contains(marker), strip(F.substring_index(title, marker, 1)))
+    return F.coalesce(lead, heading, F.lit("Unknown"))

@@ -12,7 +12,6 @@ from formbook.functions.text import matched
 
 VENUES = tuple(f"{code:02d}" for code in range(1, 11))
 RACES_PER_MEETING = 12
-DAY_FORMAT = "yyyyMMdd"
 
 SITE_SETTING = "spark.formbook.site"
 DEFAULT_SITE = "https://races.example"
@@ -26,14 +25,20 @@ _DAY = rf"(?:(?!0000)\d{{4}}(?:{_UP_TO_28TH}|{_MONTH_ENDS})|(?:\d\d{_FOURTH}|{_F
 _RACE_KEY = rf"{_DAY}(?:0[1-9]|10)(?:0[1-9]|1[0-2])"
 
 
+def _leading_day(digits: ColumnOrName) -> Column:
+    """Read the first eight digits as a day. A cast is several times faster than a format pattern."""
+    parts = (F.substring(digits, start, length) for start, length in [(1, 4), (5, 2), (7, 2)])
+    return F.concat_ws("-", *parts).try_cast("date")
+
+
 def parse_day(text: ColumnOrName) -> Column:
     """Read exactly eight digits that form a real day."""
-    return F.try_to_date(matched(text, _DAY, 0), DAY_FORMAT)
+    return F.when(as_column(text).rlike(rf"^{_DAY}\z"), _leading_day(text))
 
 
 def format_day(day: ColumnOrName) -> Column:
     """Write a date as eight digits."""
-    return F.date_format(day, DAY_FORMAT)
+    return F.replace(as_column(day).cast("string"), F.lit("-"))
 
 
 def meeting_key(day: ColumnOrName, venue_code: ColumnOrName) -> Column:
@@ -53,7 +58,7 @@ def is_race_key(race_id: ColumnOrName = "race_id") -> Column:
 
 def race_date(race_id: ColumnOrName = "race_id") -> Column:
     """Read the day from a race or meeting key."""
-    return F.try_to_date(F.substring(race_id, 1, 8), DAY_FORMAT)
+    return _leading_day(race_id)
 
 
 def season(race_id: ColumnOrName = "race_id") -> Column:

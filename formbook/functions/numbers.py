@@ -3,29 +3,37 @@
 A bare cast is too generous for scraped text: it reads ``12f`` as 12 and accepts ``NaN``.
 """
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from formbook.functions import ColumnOrName, as_column
-from formbook.functions.text import matched
 
 _MANTISSA = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _EXPONENT = r"[eE][+-]?\d++"
-_INFINITY = float("inf")
 
 
-def number(text: ColumnOrName) -> Column:
-    """Read a finite number: ASCII digits with optional sign, point, exponent and padding."""
-    value = matched(text, rf"\s*({_MANTISSA}(?:{_EXPONENT})?)\s*").try_cast("double")
-    return F.when(F.abs(value) < _INFINITY, value)
+def _is_written_as(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"^\s*(?:{pattern})\s*\z")
+
+
+def number(text: ColumnOrName, minimum: float = -sys.float_info.max) -> Column:
+    """Read a finite number from ``minimum`` up: ASCII digits with optional sign, point, exponent and padding."""
+    text = as_column(text)
+    value = text.try_cast("double")
+    in_range = value.between(minimum, sys.float_info.max)
+    return F.when(_is_written_as(text, f"{_MANTISSA}(?:{_EXPONENT})?") & in_range, value)
 
 
 def whole_number(text: ColumnOrName, data_type: str = "int") -> Column:
     """Read a number that has no fraction and fits ``data_type``: ``3.0`` is 3, ``3.5`` null."""
-    digits = matched(text, r"\s*([+-]?\d++)(?:\.0*+)?\s*")
-    other = matched(text, rf"\s*({_MANTISSA}{_EXPONENT}|[+-]?\.0++)\s*").try_cast("double")
+    text = as_column(text)
+    value = text.try_cast("double")
     # Plain digits bypass the double, which would lose the last digits of a large amount.
-    return F.coalesce(digits.try_cast(data_type), F.when(other % 1 == 0, other).try_cast(data_type))
+    plain = F.when(_is_written_as(text, r"[+-]?\d++(?:\.0*+)?"), F.substring_index(text, ".", 1).try_cast(data_type))
+    otherwise_whole = _is_written_as(text, rf"{_MANTISSA}{_EXPONENT}|[+-]?\.0++") & (value % 1 == 0)
+    return plain.when(otherwise_whole, value.try_cast(data_type))
 
 
 def read_as(text: ColumnOrName, data_type: str) -> Column:
@@ -33,11 +41,6 @@ def read_as(text: ColumnOrName, data_type: str) -> Column:
     return number(text) if data_type == "double" else whole_number(text, data_type)
 
 
-def at_least(value: Column, minimum: float) -> Column:
-    """Return the value if it reaches ``minimum``, else null."""
-    return F.when(value >= minimum, value)
-
-
 def clean_money(price: ColumnOrName) -> Column:
     """Drop thousands separators and the yen sign from a printed price."""
     return F.translate(price, ",円", "")

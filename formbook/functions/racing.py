@@ -4,8 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from formbook.functions import ColumnOrName, as_column, look_up
-from formbook.functions.keys import parse_day, race_year
-from formbook.functions.numbers import at_least, number, whole_number
+from formbook.functions.keys import race_year
+from formbook.functions.numbers import number, whole_number
 from formbook.functions.text import blank_to_null, matched, strip
 
 # Finishes that are not a place.
@@ -17,6 +17,10 @@ NAMED_MARGINS = {"同着": 0.0, "ハナ": 0.05, "アタマ": 0.15, "クビ": 0.2
 APPRENTICE_MARK = "^[▲△☆]"
 
 
+def _if_positive(count: Column) -> Column:
+    return F.nullifzero(F.greatest(count, F.lit(0)))
+
+
 def known_id(entity_id: ColumnOrName) -> Column:
     """Return a horse, jockey or trainer id if it is all digits; broken links leave other text."""
     entity_id = as_column(entity_id)
@@ -25,7 +29,7 @@ def known_id(entity_id: ColumnOrName) -> Column:
 
 def place(finish: ColumnOrName = "finish") -> Column:
     """Read a finish as a place from 1. Dead heats share a place."""
-    return at_least(whole_number(finish), 1)
+    return _if_positive(whole_number(finish))
 
 
 def is_start(finish: ColumnOrName = "finish") -> Column:
@@ -42,15 +46,16 @@ def outcome(finish: ColumnOrName = "finish") -> Column:
 
 def odds(win_odds: ColumnOrName = "win_odds") -> Column:
     """Read win odds, which include the stake and so are at least 1."""
-    return at_least(number(win_odds), 1)
+    return number(win_odds, minimum=1)
 
 
 def seconds(race_time: ColumnOrName = "race_time") -> Column:
     """Read a time above zero written ``m:ss.f`` or ``ss.f``."""
-    digits = F.translate(matched(race_time, r"(?:\d:)?[0-5]\d\.\d", 0), ":.", "").try_cast("int")
-    # Read as one integer, the digits count a minute as 1,000 tenths, which is 400 too many.
-    tenths = at_least(digits, 1) - F.floor(digits / 1000) * 400
-    return tenths / 10
+    race_time = as_column(race_time)
+    padded = F.lpad(race_time, len("m:ss.f"), "0")
+    minutes, whole, tenths = (padded.substr(*span).try_cast("int") for span in [(1, 1), (3, 2), (6, 1)])
+    is_time = race_time.rlike(r"^(?=.*[1-9])(?:\d:)?[0-5]\d\.\d\z")
+    return F.when(is_time, (minutes * 600 + whole * 10 + tenths) / 10)
 
 
 def positions(passing_order: ColumnOrName = "passing_order") -> Column:
@@ -96,8 +101,8 @@ def base_name(horse_name: ColumnOrName = "horse_name") -> Column:
 
 def run_date(printed: ColumnOrName, card_date: ColumnOrName = "race_date") -> Column:
     """Date a past run printed as ``yy/MM/dd``; it must be a real day before the card's race."""
-    digits = F.translate(matched(printed, r"\d\d/\d\d/\d\d", 0), "/", "")
-    years_since = F.year(card_date) - F.substring(digits, 1, 2).try_cast("int")
+    printed = as_column(printed)
+    years_since = F.year(card_date) - printed.substr(1, 2).try_cast("int")
     century = F.lpad(F.floor(years_since / 100).cast("string"), 2, "0")
-    day = parse_day(F.concat(century, digits))
-    return F.when(day < as_column(card_date), day)
+    day = F.concat(century, F.replace(printed, F.lit("/"), F.lit("-"))).try_cast("date")
+    return F.nullif(F.least(F.when(printed.rlike(r"^\d\d/\d\d/\d\d\z"), day), card_date), card_date)

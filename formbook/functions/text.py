@@ -1,8 +1,4 @@
-"""Stripping, matching, and the three readings of an element's text nodes.
-
-For ``<b>3</b> <b>2</b>`` the text is ``3 2``, the tokens are ``3`` and ``2``, and the tight text
-is ``32``.
-"""
+"""Stripping and matching of text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,16 +24,6 @@ def matched(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
     return F.get(F.regexp_extract_all(text, F.lit(rf"^(?:{pattern})\z"), group), 0)
 
 
-def element_text(nodes: ColumnOrName) -> Column:
-    """Join the nodes and strip the two ends."""
-    return strip(F.array_join(nodes, ""))
-
-
 def tokens(nodes: ColumnOrName) -> Column:
-    """Strip each node and keep those that are not empty."""
+    """Strip each of an element's text nodes and keep those that are not empty."""
     return F.array_remove(F.transform(nodes, strip), "")
-
-
-def tight_text(nodes: ColumnOrName) -> Column:
-    """Strip each node and join them with nothing in between."""
-    return F.array_join(F.transform(nodes, strip), "")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.keys import parse_page_url
-from formbook.operators.relational import named
+from formbook.operators.relational import join_side, named, once_each
 from formbook.workspace import materialize_counted
 
 # Five million ids make a lookup table of about 200 MB and cover a century of one kind of page.
@@ -57,9 +57,8 @@ def fetch_captures(captures: DataFrame, chosen: DataFrame) -> DataFrame:
     ids are few enough, broadcasting them drops those pages at the scan, before any shuffle.
     """
     ids, count = materialize_counted(chosen.select("capture_id"))
-    lookup = F.broadcast(ids) if count <= BROADCAST_IDS else ids
-    pages = captures.join(lookup, "capture_id", "left_semi").dropDuplicates(["capture_id"])
-    return _spread(pages, count)
+    pages = captures.join(join_side(ids, count, BROADCAST_IDS), "capture_id", "left_semi")
+    return _spread(once_each(pages, "capture_id"), count)
 
 
 def _spread(pages: DataFrame, count: int) -> DataFrame:

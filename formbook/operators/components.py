@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from formbook.workspace import materialize, materialize_counted
 
+# Fresh draws are what shortens chains. Keeping them for a few passes lets a hub that has taken over
+# its lowest neighbour's draw attract all the others at once.
+PASSES_PER_DRAW = 4
+
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
@@ -27,14 +31,14 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 def with_component(df: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``, equal exactly for the rows whose ``node`` a chain of ``edges`` joins.
 
-    ``edges`` has the columns ``a`` and ``b``. Each pass merges nodes into neighbours and is expected
-    to remove at least a quarter of them, so long chains take logarithmically many passes over a
-    shrinking table. A hub's edges only ever meet in an aggregate.
+    ``edges`` has the columns ``a`` and ``b``. Each pass merges nodes into neighbours, so even long
+    chains take logarithmically many passes, over a shrinking table. A hub's edges only ever meet in
+    an aggregate.
     """
     edges, remaining = materialize_counted(_simple_edges(edges))
     levels = []
     while remaining:
-        levels.append(materialize(_choose_leaders(edges, seed=len(levels))))
+        levels.append(materialize(_choose_leaders(edges, seed=len(levels) // PASSES_PER_DRAW)))
         edges, remaining = materialize_counted(_contract(edges, levels[-1]))
 
     # Resolving from the smallest level outwards joins each level only once.

@@ -1,99 +1,124 @@
 """Select elements from a column of HTML into nested columns.
 
-This is the one step of extraction that needs Python. It hands back raw text nodes and attributes;
-cleaning, reshaping and typing them is left to built-in expressions.
+This is the one step of extraction that needs Python. It knows nothing of racing and hands back only
+texts and attributes; naming, reshaping and typing them is left to built-in expressions.
 """
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from formbook.functions.text import WHITE_SPACE
 from formbook.operators.markup import Outline
 from formbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 ANY_TAG = ()
+# Pages are outlined in groups of up to this size, which bounds a task's memory.
+OUTLINE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class Reading:
-    """Something to read at an element, and the type of column it becomes."""
+    """Something to read at each of an array of elements, and the type of column it becomes."""
 
     data_type: DataType
-    read: Callable[[Outline, int], object]
+    read: Callable[[Outline, np.ndarray], pa.Array]
+
+
+def _lists(items: np.ndarray, starts: np.ndarray, stops: np.ndarray, read: Callable) -> pa.Array:
+    """Read ``items[start:stop]`` as one list, for every start and stop."""
+    offsets = np.concatenate([[0], np.cumsum(stops - starts)])
+    taken = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], stops - starts)
+    return pa.ListArray.from_arrays(offsets, read(items[taken]))
+
+
+def _nodes(outline: Outline, elements: np.ndarray, clean: Callable = lambda nodes: nodes) -> pa.Array:
+    starts, stops = np.searchsorted(outline.text_positions, [elements, outline.ends[elements]])
+    return _lists(outline.text_positions, starts, stops, lambda positions: clean(outline.texts(positions)))
+
+
+def _strip(texts: pa.Array) -> pa.Array:
+    return pc.utf8_trim(texts, WHITE_SPACE)
 
 
 def attribute(name: str) -> Reading:
     """Read an attribute; null if the element lacks it."""
-    return Reading(StringType(), lambda page, element: page.attribute(element, name))
+    return Reading(StringType(), lambda outline, elements: outline.attribute(elements, name))
 
 
-NODES = Reading(ArrayType(StringType()), Outline.nodes)
-CLASSES = Reading(ArrayType(StringType()), Outline.classes)
-TAG = Reading(StringType(), lambda page, element: page.tags[element])
+# An element's text nodes at any depth; those joined and then stripped; those stripped and then joined.
+# For <b>3</b> <b>2</b> the text is "3 2" and the tight text is "32".
+NODES = Reading(ArrayType(StringType()), _nodes)
+TEXT = Reading(StringType(), lambda outline, elements: _strip(pc.binary_join(_nodes(outline, elements), "")))
+TIGHT_TEXT = Reading(StringType(), lambda outline, elements: pc.binary_join(_nodes(outline, elements, _strip), ""))
+TAG = Reading(StringType(), Outline.names)
 HREF = attribute("href")
+CLASS = attribute("class")
 
 
 def record(**fields: Reading) -> Reading:
     """Read several things at the same element, as a struct."""
-    reads = [field.read for field in fields.values()]
-    return Reading(
-        StructType([StructField(name, field.data_type) for name, field in fields.items()]),
-        lambda page, element: tuple([read(page, element) for read in reads]),
-    )
+
+    def read(outline: Outline, elements: np.ndarray) -> pa.Array:
+        return pa.StructArray.from_arrays([field.read(outline, elements) for field in fields.values()], list(fields))
+
+    return Reading(StructType([StructField(name, field.data_type) for name, field in fields.items()]), read)
+
+
+def _read_where(reading: Reading, outline: Outline, elements: np.ndarray, present: np.ndarray) -> pa.Array:
+    """Read ``elements`` into the slots that are ``present``, and leave the other slots null."""
+    values = reading.read(outline, elements)
+    return values if present.all() else values.take(pa.array(np.cumsum(present) - 1, mask=~present))
 
 
 class Find:
     """A search below an element, in document order, for any of ``tags`` with all of ``classes``.
 
     It goes to any depth unless ``children`` is set, and never into an element named ``not_within``.
-    ``Find("table", "prices").first(Find("td").every(NODES))`` reads the cells of one table.
+    ``Find("table", "prices").first(Find("td").every(TEXT))`` reads the cells of one table.
     """
 
     def __init__(
-        self,
-        tags: str | tuple[str, ...],
-        *classes: str,
-        children: bool = False,
-        not_within: str | None = None,
+        self, tags: str | tuple[str, ...], *classes: str, children: bool = False, not_within: str | None = None
     ):
         self._tags = frozenset(map(str.lower, [tags] if isinstance(tags, str) else tags))
         self._classes = frozenset(classes)
-        self._children = children
-        self._not_within = not_within
-
-    def _matches(self, page: Outline, scope: int, wanted: int | None = None) -> list[int]:
-        tags, classes, found = self._tags, self._classes, []
-        element, end = scope + 1, page.ends[scope]
-        while element < end:
-            tag = page.tags[element]
-            if (tag in tags or not tags) and (not classes or classes.issubset(page.classes(element))):
-                found.append(element)
-                if len(found) == wanted:
-                    break
-            element = page.ends[element] if self._children or tag == self._not_within else element + 1
-        return found
+        self._barriers = frozenset(ANY_TAG) if children else frozenset([not_within]) if not_within else None
+
+    def _ranges(self, outline: Outline, scopes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return all candidates, and where each scope's own matches start and stop among them."""
+        matches = outline.elements(self._tags, self._classes)
+        bounds = np.stack([scopes + 1, np.maximum(outline.ends[scopes], scopes + 1)])
+        if self._barriers is None:
+            return matches, *np.searchsorted(matches, bounds)
+        # A match must lie behind just as many barriers as its scope's content, so sort by that first.
+        depths = outline.depths(outline.elements(self._barriers))
+        keys = np.sort(depths[matches] * len(depths) + matches)
+        return keys % len(depths), *np.searchsorted(keys, depths[scopes + 1] * len(depths) + bounds)
 
     def every(self, reading: Reading) -> Reading:
         """Read all matches, as an array."""
 
-        def read(page: Outline, scope: int) -> list:
-            return [reading.read(page, element) for element in self._matches(page, scope)]
+        def read(outline: Outline, scopes: np.ndarray) -> pa.Array:
+            return _lists(*self._ranges(outline, scopes), lambda matches: reading.read(outline, matches))
 
         return Reading(ArrayType(reading.data_type), read)
 
     def nth(self, position: int, reading: Reading) -> Reading:
         """Read the match at ``position``, counted from 1; null if there are fewer."""
 
-        def read(page: Outline, scope: int) -> object:
-            found = self._matches(page, scope, position)
-            return reading.read(page, found[-1]) if len(found) == position else None
+        def read(outline: Outline, scopes: np.ndarray) -> pa.Array:
+            matches, starts, stops = self._ranges(outline, scopes)
+            present = stops - starts >= position
+            return _read_where(reading, outline, matches[starts[present] + position - 1], present)
 
         return Reading(reading.data_type, read)
 
@@ -102,6 +127,27 @@ class Find:
         return self.nth(1, reading)
 
 
+def _select_from_batch(batch: pa.RecordBatch, selections: Mapping[str, Reading]) -> Iterator[pa.RecordBatch]:
+    """Read a batch, halving it while it is too large or holds a page that cannot be read."""
+    outline = error = None
+    if len(batch) == 1 or batch["html"].nbytes <= OUTLINE_BYTES:
+        try:
+            outline = Outline(batch["html"])
+        except ValueError as reason:
+            if len(batch) == 1:
+                outline, error = Outline(pa.array([""])), str(reason)
+    if outline is None:
+        yield from _select_from_batch(batch[: len(batch) // 2], selections)
+        yield from _select_from_batch(batch[len(batch) // 2 :], selections)
+        return
+
+    selected = batch.drop_columns(["html", *selections])
+    for name, selection in selections.items():
+        wanted = np.asarray(batch[name]) & (error is None)
+        selected = selected.append_column(name, _read_where(selection, outline, outline.pages[wanted], wanted))
+    yield selected.append_column("page_error", pa.array([error] * len(batch), pa.string()))
+
+
 def select_elements(
     pages: DataFrame, selections: Mapping[str, Reading], only_where: Mapping[str, Column] | None = None
 ) -> DataFrame:
@@ -111,24 +157,12 @@ def select_elements(
     empty page. A page that cannot be read has null selections and the reason in ``page_error``.
     Filters and column pruning do not pass through this step, so apply them to ``pages`` first.
     """
-    carried = pages.drop("html").schema
-    types = [selection.data_type for selection in selections.values()] + [StringType()]
-    schema = StructType(carried.fields + list(map(StructField, [*selections, "page_error"], types)))
-    reads = [selection.read for selection in selections.values()]
-
-    def read_page(html: str | None, switches: list[bool]) -> list:
-        try:
-            page = Outline(html or "")
-            return [read(page, 0) if on else None for read, on in zip(reads, switches)] + [None]
-        except ValueError as error:
-            return [None] * len(reads) + [str(error)]
 
-    def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def select_from_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            documents = (html.as_py() for html in batch["html"])
-            columns = zip(*map(read_page, documents, batch["_switches"].to_pylist()))
-            selected = [pa.array(values, to_arrow_type(kind)) for values, kind in zip(columns, types)]
-            yield pa.record_batch(batch.select(carried.names).columns + selected, names=schema.names)
+            yield from _select_from_batch(batch, selections)
 
-    conditions = [(only_where or {}).get(name, F.lit(True)) for name in selections]
-    return pages.withColumn("_switches", F.array(*conditions)).mapInArrow(read_batches, schema)
+    selected = [StructField(name, selection.data_type) for name, selection in selections.items()]
+    schema = StructType([*pages.drop("html").schema, *selected, StructField("page_error", StringType())])
+    wanted = {name: (only_where or {}).get(name, F.lit(True)).eqNullSafe(True) for name in selections}
+    return pages.withColumns(wanted).mapInArrow(select_from_batches, schema)

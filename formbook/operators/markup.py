@@ -1,13 +1,20 @@
-"""The outline of one page: which elements it has, how they nest, and which text each spans.
+"""The outline of a batch of pages: which elements they have, how these nest, and what text each spans.
 
 Markup nests as written. Nothing is implied and only void tags close themselves; an end tag closes
 up to the nearest open element of its name, or is ignored; the page's end closes the rest.
+
+The outline is a few arrays with an entry per tag. Pages of one site repeat nearly all their markup,
+so Python looks only at the distinct pieces and at tags that are left unbalanced.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter
 from html import unescape
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 from formbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -16,74 +23,135 @@ ship_with_tasks(__name__)
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ASCII_SPACE = " \t\n\r\f"
 
+_FLAGS = re.ASCII | re.DOTALL | re.VERBOSE
+_NAME = r"/?[a-zA-Z][^\s/>]*+"
 _ATTRIBUTES = r"""(?:[^>=/]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)|/(?!>))*+"""
-# Captures a tag's name, attributes and ending. Scripts, styles, comments, declarations and a tag
-# that the page's end cuts off have no ending: they only separate text nodes.
-_MARKUP = re.compile(
-    rf"""<(?:
-        (?!(?i:script|style)[\s>])(/?[a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(/?>|\Z)
-      | (?i:script.*?(?:</script\s*>|\Z) | style.*?(?:</style\s*>|\Z))
+_IRREGULAR = re.compile(
+    rf"""<(?! (?!script|style) /?[a-z][a-z0-9]*+ (?:\ [a-z]++="[^"<]*+")*+ > )
+    (?: (?i:script[\s>].*?(?:</script\s*>|\Z) | style[\s>].*?(?:</style\s*>|\Z))
+      | (?P<tag>{_NAME}{_ATTRIBUTES}/?>)
+      | /?[a-zA-Z].*
       | !--.*?(?:-->|\Z)
       | [!?/][^>]*+>?
+      | (?P<text>)
     )""",
-    re.VERBOSE | re.DOTALL | re.ASCII,
+    _FLAGS,
 )
-_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_PIECE = re.compile(rf"(?:({_NAME})({_ATTRIBUTES})(/?))?>?(.*)", _FLAGS)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
+
+
+def _regularise(found: re.Match) -> str:
+    """Rewrite markup so that every ``<`` starts a tag.
+
+    Scripts, styles, comments, declarations and a cut-off last tag become ``<>``, which only
+    separates text nodes.
+    """
+    if found["tag"]:
+        return "<" + found["tag"].replace("<", "&lt;")
+    return "<>" if found["text"] is None else "&lt;"
+
+
+def _text_node(written: str) -> str | None:
+    text = unescape(written)
+    if text and not text.strip(ASCII_SPACE):
+        return "\n" if "\n" in text else " "
+    return text or None
+
+
+def _attribute(written: str, name: str) -> str | None:
+    for found, *spellings in reversed(_ATTRIBUTE.findall(written)):
+        if found.lower() == name:
+            return unescape("".join(spellings))
+    return None
+
+
+def _find_ends(codes: np.ndarray, page_ends: np.ndarray) -> np.ndarray:
+    """Return where each element ends, given a positive code per start tag and its negative per end tag."""
+    ends = np.where(codes > 0, page_ends, np.arange(len(codes)))
+    left = np.flatnonzero(codes)
+    # A start tag directly before its end tag is a pair in any context. Peel those off while it pays.
+    while True:
+        starts, following = left[:-1], left[1:]
+        paired = np.flatnonzero((codes[starts] == -codes[following]) & (following < ends[starts]))
+        if len(paired) <= len(left) // 32:
+            break
+        ends[starts[paired]] = following[paired]
+        left = np.delete(left, np.concatenate([paired, paired + 1]))
+
+    page, opened, open_codes = None, [], Counter()
+    for position, code, page_end in zip(left.tolist(), codes[left].tolist(), page_ends[left].tolist()):
+        if page_end != page:
+            page, opened, open_codes = page_end, [], Counter()
+        if code > 0:
+            opened.append((position, code))
+            open_codes[code] += 1
+        elif open_codes[-code]:
+            closed = None
+            while closed != -code:
+                start, closed = opened.pop()
+                ends[start] = position
+                open_codes[closed] -= 1
+    return ends
 
 
 class Outline:
-    """Elements numbered in document order, with 0 standing for the page itself.
+    """The tags of some pages in document order. An element is the position of its start tag.
 
-    The descendants of element ``n`` are those from ``n + 1`` up to, but without, ``ends[n]``.
+    Attributes:
+        pages: For each page, the position of an unnamed element that holds all of it.
+        ends: For each element, the position at which its content ends.
+        text_positions: The tags that text follows, in order.
     """
 
-    def __init__(self, html: str):
-        self.tags = tags = [""]
-        self.ends = ends = [0]
-        self._attributes = attributes = [""]
-        self._nodes = nodes = []
-        self._node_starts = node_starts = [0]
-        self._node_ends = node_ends = [0]
-        open_elements, open_count = [0], defaultdict(int)
-
-        pieces = iter([*_MARKUP.split(html), None, None, None])
-        for text, tag, written_attributes, ending in zip(pieces, pieces, pieces, pieces):
-            if text:
-                if "&" in text:
-                    text = unescape(text)
-                nodes.append(text if text.strip(ASCII_SPACE) else "\n" if "\n" in text else " ")
-            if not ending:
-                continue
-            tag = tag.lower()
-            if tag[0] != "/":
-                if ending == ">" and tag not in VOID_TAGS:
-                    open_elements.append(len(tags))
-                    open_count[tag] += 1
-                tags.append(tag)
-                ends.append(len(tags))
-                attributes.append(written_attributes)
-                node_starts.append(len(nodes))
-                node_ends.append(0)
-            elif open_count[tag := tag[1:]]:
-                closed = None
-                while closed != tag:
-                    element = open_elements.pop()
-                    closed, ends[element], node_ends[element] = tags[element], len(tags), len(nodes)
-                    open_count[closed] -= 1
-        for element in open_elements:
-            ends[element], node_ends[element] = len(tags), len(nodes)
-
-    def nodes(self, element: int) -> list[str]:
-        """Return the element's text nodes at any depth, untrimmed."""
-        return self._nodes[self._node_starts[element] : self._node_ends[element]]
-
-    def attribute(self, element: int, name: str) -> str | None:
-        """Return an attribute's decoded value, the last one if it is repeated."""
-        for found, *spellings in reversed(_ATTRIBUTE.findall(self._attributes[element])):
-            if found.lower() == name:
-                return unescape("".join(spellings))
-        return None
-
-    def classes(self, element: int) -> list[str]:
-        """Return the element's classes as written."""
-        return (self.attribute(element, "class") or "").split() if self._attributes[element] else []
+    def __init__(self, html: pa.Array):
+        regular = ["<>" + _IRREGULAR.sub(_regularise, page or "") for page in html.to_pylist()]
+        split = pc.split_pattern(pa.array(regular, pa.string()), "<")
+        pieces = split.flatten().dictionary_encode()
+        tags, self._attributes, slashes, texts = zip(
+            *(_PIECE.match(piece).groups("") for piece in pieces.dictionary.to_pylist())
+        )
+        tags = [tag.lower() for tag in tags]
+        self._piece_at = pieces.indices.to_numpy().astype(np.intp)
+        self._names = pa.array([tag if tag[:1].isalpha() else None for tag in tags], pa.string())
+        self._texts = pa.array(map(_text_node, texts), pa.string())
+        self.text_positions = self._positions(self._texts.is_valid())
+
+        numbers = {name: number for number, name in enumerate({tag.lstrip("/") for tag in tags}, 1)}
+        codes = [
+            -numbers[tag[1:]] if tag.startswith("/") else 0 if slash or not tag or tag in VOID_TAGS else numbers[tag]
+            for tag, slash in zip(tags, slashes)
+        ]
+        bounds = split.offsets.to_numpy().astype(np.int64)
+        self.pages = bounds[:-1]
+        self.ends = _find_ends(np.array(codes)[self._piece_at], np.repeat(bounds[1:], np.diff(bounds)))
+        self.ends[self.pages] = bounds[1:]
+
+    def _positions(self, of_pieces: pa.Array | np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.asarray(of_pieces).take(self._piece_at))
+
+    def elements(self, tags: frozenset[str] = frozenset(), classes: frozenset[str] = frozenset()) -> np.ndarray:
+        """Return the elements with one of ``tags``, or any if none is given, and all of ``classes``."""
+        fits = np.array(pc.is_in(self._names, pa.array(tags)) if tags else self._names.is_valid())
+        for piece in np.flatnonzero(fits) if classes else ():
+            fits[piece] = classes.issubset((_attribute(self._attributes[piece], "class") or "").split())
+        return self._positions(fits)
+
+    def depths(self, among: np.ndarray) -> np.ndarray:
+        """Count, at each position and one past the last, how many of the elements ``among`` hold it."""
+        holders, size = among[self.ends[among] > among], len(self.ends) + 1
+        return np.cumsum(np.bincount(holders + 1, minlength=size) - np.bincount(self.ends[holders], minlength=size))
+
+    def names(self, elements: np.ndarray) -> pa.Array:
+        """Return the elements' tag names in lower case."""
+        return self._names.take(self._piece_at[elements])
+
+    def texts(self, positions: np.ndarray) -> pa.Array:
+        """Return the text node that follows each tag."""
+        return self._texts.take(self._piece_at[positions])
+
+    def attribute(self, elements: np.ndarray, name: str) -> pa.Array:
+        """Return an attribute's decoded values, the last one where it is repeated."""
+        pieces, piece_of_element = np.unique(self._piece_at[elements], return_inverse=True)
+        values = [_attribute(self._attributes[piece], name) for piece in pieces]
+        return pa.array(values, pa.string()).take(piece_of_element)

@@ -26,6 +26,19 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNa
     return top_per_key(df, keys, order, 1, "_position").drop("_position")
 
 
+def once_each(df: DataFrame, row_id: str) -> DataFrame:
+    """Keep one of the copies that share an id; on wide rows this is faster than ``dropDuplicates``."""
+    return first_per_key(df, [row_id], [row_id])
+
+
+def join_side(df: DataFrame, rows: int, broadcast_rows: int) -> DataFrame:
+    """Have a table of so many ``rows`` broadcast in joins if they are few enough, and else shuffled.
+
+    Left to itself Spark goes by file size, which says little about highly repetitive keys.
+    """
+    return df.hint("broadcast" if rows <= broadcast_rows else "merge")
+
+
 def latest_version(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Keep all rows of each key's greatest ``version``.
 

@@ -13,7 +13,7 @@ from formbook.functions.bets import BetType, legs
 from formbook.functions.keys import is_race_key, race_date, race_year
 from formbook.functions.numbers import whole_number
 from formbook.functions.racing import is_start, known_id, odds, place, run_date
-from formbook.operators.relational import first_per_key, latest_version, named
+from formbook.operators.relational import first_per_key, latest_version, named, once_each
 
 
 def _latest_loads(saved: DataFrame) -> DataFrame:
@@ -26,12 +26,12 @@ def _dated(rows: DataFrame) -> DataFrame:
 
 def current_rows(saved: DataFrame) -> DataFrame:
     """Keep the current rows, with ``race_date`` and ``race_year`` read from the key."""
-    return _dated(_latest_loads(saved).dropDuplicates(["row_id"]))
+    return _dated(once_each(_latest_loads(saved), "row_id"))
 
 
 def keyless_rows(saved: DataFrame) -> DataFrame:
     """Keep, once each, the rows that belong to no race because their ``race_id`` is mangled."""
-    return saved.where(~is_race_key()).dropDuplicates(["row_id"])
+    return once_each(saved.where(~is_race_key()), "row_id")
 
 
 def runners(saved: DataFrame) -> DataFrame:
@@ -96,8 +96,9 @@ def past_runs(cards: DataFrame) -> DataFrame:
 
 
 def share_of_race(value: Column) -> Column:
-    """Divide a value by its total over the rows of the same race."""
-    return value / F.sum(value).over(Window.partitionBy("race_id"))
+    """Divide a value by its race's total, which is added in a fixed order so that reruns agree exactly."""
+    race = Window.partitionBy("race_id").orderBy("horse_no")
+    return value / F.sum(value).over(race.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
 
 def rivals_beaten() -> Column:

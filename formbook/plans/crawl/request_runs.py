@@ -7,23 +7,29 @@ from formbook.datasets import DATASETS, NAMED, Dataset
 from formbook.functions.keys import meeting_id
 from formbook.operators.captures import fetch_captures, latest_accepted, race_captures
 from formbook.operators.extraction import gate_meetings, page_kind, parse_pages, typed_rows
-from formbook.operators.relational import named, slices, union_all
+from formbook.operators.relational import join_side, named, slices, union_all
 from formbook.operators.requests import check_requests, requested_meetings
 from formbook.sinks.csv import append_csv
 from formbook.sinks.tables import write_table
 from formbook.sources.csv_files import read_csv
 from formbook.sources.tables import read_table
-from formbook.workspace import materialize, output_folder
+from formbook.workspace import materialize, materialize_counted, output_folder
 
+BROADCAST_MEETINGS = 1_000_000
+FETCH_ORDER = ("request_id", "meeting_no", "race_id", "row_no")
 
-def _requested_pages(archive: DataFrame, meetings: DataFrame, *datasets: Dataset) -> DataFrame:
-    """Extract the datasets from the pages of the requested meetings, and from no others."""
+
+def _requested_pages(archive: DataFrame, checked: DataFrame, *datasets: Dataset) -> tuple[DataFrame, DataFrame]:
+    """Extract the datasets from the requested pages only; also list each request's meetings among them."""
     captures = race_captures(archive)
-    wanted = meetings.select("meeting_id", page_kind().alias("kind"))
-    current = latest_accepted(captures, "kind", "race_id").withColumn("meeting_id", meeting_id())
-    pages = fetch_captures(captures, current.join(wanted.distinct(), wanted.columns, "left_semi"))
-    parsed = gate_meetings(parse_pages(pages, *datasets), *datasets)
-    return materialize(parsed.withColumn("meeting_id", meeting_id()))
+    current = materialize(latest_accepted(captures, "kind", "race_id")).withColumn("meeting_id", meeting_id())
+    requested = requested_meetings(checked).withColumn("kind", page_kind())
+    found, count = materialize_counted(requested.join(current, ["kind", "meeting_id"], "left_semi"))
+    meetings = join_side(found, count, BROADCAST_MEETINGS)
+
+    pages = fetch_captures(captures, current.join(meetings, ["kind", "meeting_id"], "left_semi"))
+    parsed = gate_meetings(parse_pages(pages, *datasets), *datasets).withColumn("meeting_id", meeting_id())
+    return materialize(parsed), meetings.select("request_id", "dataset", "meeting_id", "meeting_no")
 
 
 def _rows_by_request(pages: DataFrame, meetings: DataFrame, dataset: Dataset) -> DataFrame:
@@ -39,13 +45,12 @@ def run_crawl_requests(spark: SparkSession, data_dir: str, *, output: str | None
     """
     folder = output_folder(spark, output)
     checked = check_requests(read_table(spark, data_dir, "crawl_requests"))
-    meetings = materialize(requested_meetings(checked).drop("race_date", "venue"))
-    pages = _requested_pages(read_table(spark, data_dir, "race_pages"), meetings, *DATASETS.values())
+    pages, meetings = _requested_pages(read_table(spark, data_dir, "race_pages"), checked, *DATASETS.values())
 
     stored = []
     for dataset in DATASETS.values():
         rows = _rows_by_request(pages, meetings, dataset)
-        ordered = rows.orderBy("request_id", "meeting_no", "race_id", "row_no").drop("meeting_no")
+        ordered = rows.orderBy(*FETCH_ORDER).drop("meeting_no")
         stored.append(write_table(ordered, f"{folder}/{dataset.name}").select("request_id", "race_id", "row_no"))
 
     totals = named(meetings=F.count_distinct(meeting_id()), races="count_if(row_no = 1)", row_count="count(*)")
@@ -78,9 +83,7 @@ def named_results_append(
     """
     folder = f"{output_folder(spark, output)}/{NAMED.name}"
     requests = read_table(spark, data_dir, "crawl_requests").where(F.col("dataset") == NAMED.name)
-    meetings = requested_meetings(check_requests(requests)).drop("race_date", "venue")
-    pages = _requested_pages(read_table(spark, data_dir, "race_pages"), meetings, NAMED)
-    rows = materialize(_rows_by_request(pages, meetings, NAMED))
-    order = ["request_id", "meeting_no", "race_id", "row_no"]
-    appended = [append_csv(part, folder, NAMED.headers, order) for part in slices(rows, F.col("request_id"), writes)]
+    pages, meetings = _requested_pages(read_table(spark, data_dir, "race_pages"), check_requests(requests), NAMED)
+    parts = slices(materialize(_rows_by_request(pages, meetings, NAMED)), F.col("request_id"), writes)
+    appended = [append_csv(part, folder, NAMED.headers, FETCH_ORDER) for part in parts]
     return tally_named_log(read_csv(spark, [folder] if any(appended) else [], list(NAMED.headers)))

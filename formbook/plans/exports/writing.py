@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.datasets import CARDS, PAYOUTS, RESULTS, Dataset
-from formbook.datasets.past_runs import history_headers, run_numbers_in, widen_history
+from formbook.datasets.past_runs import PAST_FIELDS, history_column, history_headers, widen_history
 from formbook.functions.keys import race_date
 from formbook.operators.relational import coerce_numeric, named, union_all
 from formbook.operators.saved_rows import current_rows
@@ -37,41 +37,49 @@ def payouts_csv_export(spark: SparkSession, data_dir: str, *, output: str | None
     return _export_typed(read_table(spark, data_dir, "payout_rows"), PAYOUTS, output_folder(spark, output))
 
 
-def _years_by_layout(cards: DataFrame, columns: list[str]) -> dict[tuple[str, ...], list[int]]:
-    """Group the years by which of ``columns`` they use; years that agree share one write."""
-    in_use = ", ".join(f"count({name}) > 0" for name in columns)
-    layouts = defaultdict(list)
-    for year, used in cards.groupBy("race_year").agg(F.expr(f"array({in_use})")).collect():
-        layouts[tuple(name for name, is_used in zip(columns, used) if is_used)].append(year)
-    return layouts
+def _columns_in_use(cards: DataFrame) -> tuple[list[int], dict[frozenset[str], list[int]]]:
+    """Find the run numbers, and group the years by the wide columns that they set."""
+    own = ", ".join(f"if(count({name}) > 0, '{name}', NULL)" for name in CARDS.headers)
+    past = ", ".join(f"if(count(run.{name}) > 0, '{name}', NULL)" for name in PAST_FIELDS)
+    usage = (
+        cards.withColumn("run", F.expr("explode_outer(filter(past_runs, run -> run.run_no >= 0))"))
+        .groupBy("race_year", "run.run_no")
+        .agg(*named(own=f"array_compact(array({own}))", past=f"array_compact(array({past}))"))
+        .collect()
+    )
+    columns, years = defaultdict(set), defaultdict(list)
+    for row in usage:
+        columns[row.race_year].update(row.own, (history_column(row.run_no, name) for name in row.past))
+    for year, used in columns.items():
+        years[frozenset(used)].append(year)
+    return sorted({row.run_no for row in usage if row.past}), years
 
 
 def _count_filled(spark: SparkSession, paths: list[str], headers: dict[str, str]) -> DataFrame:
-    cells = ", ".join(f"'{header}', {name}" for name, header in headers.items())
+    counts = ", ".join(f"'{header}', count({name})" for name, header in headers.items())
     return (
         read_csv(spark, paths, list(headers))
-        .selectExpr("file_name", f"explode(map({cells})) AS (header, value)")
-        .groupBy("file_name", "header")
-        .agg(*named(records="count(*)", filled="count(value)"))
-        .select(file_year().alias("race_year"), "header", "records", "filled")
+        .groupBy("file_name")
+        .agg(*named(race_year=file_year(), records="count(*)", counts=f"map({counts})"))
+        .selectExpr("*", "explode(counts) AS (header, filled)")
+        .select("race_year", "header", "records", "filled")
     )
 
 
 def cards_csv_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Write the saved cards as yearly CSV files, past runs as columns; report how full each is.
 
-    A year's file has just the columns that one of its rows sets.
+    A year's file has just the columns that one of its rows sets. Years that agree share one write.
     """
     folder = output_folder(spark, output)
-    saved = read_table(spark, data_dir, "card_rows")
-    numbers = run_numbers_in(saved)
-    headers = {**CARDS.headers, **history_headers(numbers)}
-    cards = materialize(widen_history(current_rows(saved), numbers))
+    cards = materialize(current_rows(read_table(spark, data_dir, "card_rows")))
+    numbers, layouts = _columns_in_use(cards)
+    wide, headers = widen_history(cards, numbers), {**CARDS.headers, **history_headers(numbers)}
 
     reports = []
-    for columns, years in (_years_by_layout(cards, list(headers)) or {tuple(headers): []}).items():
-        used = {name: headers[name] for name in columns}
-        paths = export_csv(cards.where(F.col("race_year").isin(years)), folder, CARDS.name, used, SAVED_ORDER)
+    for columns, years in layouts.items() or [(headers, [])]:
+        used = {name: header for name, header in headers.items() if name in columns}
+        paths = export_csv(wide.where(F.col("race_year").isin(years)), folder, CARDS.name, used, SAVED_ORDER)
         reports.append(_count_filled(spark, paths, used))
     return union_all(reports)
 

@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from formbook.datasets import CARDS
 from formbook.datasets.cards import card_lines, card_selection, field_size
 from formbook.datasets.past_runs import lengthen_history
-from formbook.functions.text import element_text
 from formbook.operators.captures import current_pages, race_captures
-from formbook.operators.elements import NODES, select_elements
+from formbook.operators.elements import TEXT, select_elements
 from formbook.operators.extraction import extract, text_rows
-from formbook.operators.relational import named
 from formbook.sources.tables import read_table
 
 
@@ -21,21 +19,20 @@ def card_labelled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = current_pages(race_captures(read_table(spark, data_dir, "race_pages"), CARDS.kind))
     return (
-        select_elements(pages.select("race_id", "html"), {"card": card_selection(NODES)})
+        select_elements(pages.select("race_id", "html"), {"card": card_selection(TEXT)})
         .select("race_id", card_lines(F.col("card")).alias("lines"))
         .withColumn("field_size", field_size(F.col("lines")))
         .selectExpr("race_id", "field_size", "posexplode_outer(lines) AS (line_at, line)")
         .where("size(line.cells) = field_size AND line.run_digits IS NULL")
+        .selectExpr("*", "posexplode(line.cells) AS (from_left, cell_text)")
         .selectExpr(
-            "* EXCEPT (line)", "line.label", "line.runner_field", "posexplode(reverse(line.cells)) AS (at, nodes)"
-        )
-        .select(
             "race_id",
-            *named(line_no="line_at + 1", row_no="at + 1"),
+            "line_at + 1 AS line_no",
+            "field_size - from_left AS row_no",
             "field_size",
-            "label",
-            "runner_field",
-            element_text("nodes").alias("cell_text"),
+            "line.label",
+            "line.runner_field",
+            "cell_text",
         )
     )
 

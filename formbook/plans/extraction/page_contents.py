@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from formbook.functions.keys import race_date, site
-from formbook.functions.text import blank_to_null, element_text, matched, tight_text, tokens
+from formbook.functions.text import blank_to_null, matched, tokens
 from formbook.operators.captures import current_pages, label_captures, race_captures
-from formbook.operators.elements import HREF, NODES, TAG, Find, Reading, record, select_elements
+from formbook.operators.elements import HREF, NODES, TAG, TEXT, TIGHT_TEXT, Find, Reading, record, select_elements
 from formbook.operators.relational import named
 from formbook.sources.tables import read_table
 
-ELEMENT = record(nodes=NODES, href=HREF)
+ELEMENT = record(text=TEXT, tight_text=TIGHT_TEXT, nodes=NODES, href=HREF)
 ARTICLE_SELECTIONS = {
     "title": Find("title").first(ELEMENT),
     "heading": Find("h1").first(ELEMENT),
@@ -40,8 +40,8 @@ def list_matches(pages: DataFrame, selections: Mapping[str, Reading]) -> DataFra
             "selection",
             *named(
                 match_no="at + 1",
-                element_text=element_text("element.nodes"),
-                tight_text=tight_text("element.nodes"),
+                element_text="element.text",
+                tight_text="element.tight_text",
                 token_count=F.size(tokens("element.nodes")),
                 href="element.href",
             ),
@@ -61,7 +61,7 @@ def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nested tables count as tables of their own, and a row belongs to the nearest one around it.
     """
-    cell = record(tag=TAG, nodes=NODES, href=Find("a").first(HREF))
+    cell = record(tag=TAG, text=TEXT, href=Find("a").first(HREF))
     rows = Find("tr", not_within="table").every(Find(("td", "th"), children=True).every(cell))
     pages = current_pages(label_captures(read_table(spark, data_dir, "race_pages")))
     return (
@@ -76,7 +76,7 @@ def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
                 row_no="row_at + 1",
                 cell_no="cell_at + 1",
                 is_header="cell.tag = 'th'",
-                cell_text=element_text("cell.nodes"),
+                cell_text="cell.text",
                 first_href="cell.href",
             ),
         )
@@ -88,14 +88,14 @@ def entity_links(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = current_pages(race_captures(read_table(spark, data_dir, "race_pages")))
     profile = rf"(?s)(?:\Q{site()}\E)?/db/(horse|jockey|trainer)/(\d+)/?(?:[?#].*)?"
     links = (
-        select_elements(pages.select("race_id", "html"), {"links": Find("a").every(ELEMENT)})
+        select_elements(pages.select("race_id", "html"), {"links": Find("a").every(record(text=TEXT, href=HREF))})
         .selectExpr("race_id", "inline(links)")
         .select(
             "race_id",
             *named(
                 entity=matched("href", profile, 1),
                 entity_id=matched("href", profile, 2),
-                name=blank_to_null(element_text("nodes")),
+                name=blank_to_null("text"),
             ),
         )
         .where("entity IS NOT NULL")

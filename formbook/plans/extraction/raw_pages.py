@@ -6,6 +6,7 @@ from formbook.datasets import RESULTS
 from formbook.operators.captures import current_pages, race_captures
 from formbook.operators.decoding import decode_bodies
 from formbook.operators.extraction import gate_meetings, parse_pages, typed_rows
+from formbook.operators.relational import once_each
 from formbook.sinks.tables import write_yearly_table
 from formbook.sources.archive import scan_page_files
 from formbook.sources.tables import read_table
@@ -15,7 +16,7 @@ from formbook.workspace import output_folder
 def decode_pages(spark: SparkSession, data_dir: str, *, charset: str | None = None) -> DataFrame:
     """Turn every raw capture into text, recording which charset was used and why."""
     captures = read_table(spark, data_dir, "raw_captures").select("capture_id", "url", "body")
-    return decode_bodies(captures.dropDuplicates(["capture_id"]), charset)
+    return decode_bodies(once_each(captures, "capture_id"), charset)
 
 
 def raw_results(raw_captures: DataFrame, charset: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formbook.datasets.past_runs import with_past_fields
 from formbook.functions.arrays import array_sum
 from formbook.functions.bets import SHOW, WIN
 from formbook.functions.numbers import number
@@ -17,16 +18,14 @@ from formbook.workspace import materialize, output_folder
 
 def run_histories(card_rows: DataFrame) -> DataFrame:
     """Reduce the past runs that successive cards repeat to one per horse and day, the latest print."""
-    sightings = past_runs(current_rows(card_rows).where(known_id("horse_id").isNotNull()))
+    cards = current_rows(with_past_fields(card_rows, "date", "meeting", "course", "finish", "race_time", "last_3f"))
     return (
-        sightings.where("run_date IS NOT NULL")
+        past_runs(cards.where(known_id("horse_id").isNotNull()))
+        .where("run_date IS NOT NULL")
         .groupBy("horse_id", "run_date")
         .agg(
             *named(
-                run=(
-                    "max_by(struct(run.meeting, run.course, run.finish, run.race_time, run.last_3f),"
-                    " struct(race_id, ~row_id, -entry_no))"
-                ),
+                run="max_by(run, struct(race_id, ~row_id, -entry_no))",
                 sightings="count(*)",
                 finish_conflict="(min(nullif(run.finish, '')) <> max(run.finish)) IS TRUE",
             )
@@ -73,7 +72,7 @@ def entrants(card_rows: DataFrame) -> DataFrame:
     """Add to each card runner a summary of its printed form; ``past_places`` starts with the latest."""
     run_dates = F.transform("past_runs.date", lambda printed: run_date(printed))
     return (
-        runners(card_rows)
+        runners(with_past_fields(card_rows, "run_no", "date", "finish"))
         .withColumn("past_runs", F.expr("sort_array(array_compact(coalesce(past_runs, array())))"))
         .withColumn("past_places", F.array_compact(F.transform("past_runs.finish", place)))
         .withColumns(

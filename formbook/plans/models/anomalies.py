@@ -43,7 +43,8 @@ def priced_combinations(payout_rows: DataFrame, result_rows: DataFrame) -> DataF
 def _with_expected_yen(payouts: DataFrame, examples: DataFrame) -> DataFrame:
     """Price ``payouts`` by a line per bet type through the ``examples``' log chance and log amount.
 
-    Its height is the median one, so that wrong amounts do not lift the line.
+    Its height is the median one, so that wrong amounts do not lift the line. Valid payouts have one
+    of eight bet types, which bounds the broadcasts.
     """
     slope = f"if(count(*) < {ROWS_FOR_SLOPE}, -1, nvl(regr_slope(ln(payout_yen), log_chance), -1))"
     slopes = examples.groupBy("bet_type").agg(*named(slope=f"round(greatest(-2, least(0, {slope})), 6)"))

@@ -1,6 +1,7 @@
 """Cluster horses by where in the field they run early and late in a race."""
 
 from collections.abc import Sequence
+from operator import attrgetter
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -50,11 +51,30 @@ def _fit_centres(horses: DataFrame, count: int) -> list[Point]:
     return [centre.round(9).tolist() for centre in model.clusterCenters()]
 
 
+def _distances(centres: Sequence[Point]) -> Column:
+    distances = (F.hypot(F.col("mean_early") - early, F.col("mean_late") - late) for early, late in centres)
+    return F.array(*distances).cast("array<double>")
+
+
 def nearest_centre(centres: Sequence[Point]) -> Column:
     """Return the position in ``centres`` of the one nearest to a horse's running positions."""
-    distances = [F.hypot(F.col("mean_early") - early, F.col("mean_late") - late) for early, late in centres]
-    listed = F.array(*distances).cast("array<double>")
-    return (F.array_position(listed, F.array_min(listed)) - 1).cast("int")
+    distances = _distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _centres_front_first(horses: DataFrame, centres: list[Point]) -> list[Point]:
+    """Order the centres by their horses' early position.
+
+    If k-means has left a style empty, the horse furthest from any centre founds it.
+    """
+    summary = named(
+        early="avg(mean_early)",
+        furthest=F.max(F.struct(F.array_min(_distances(centres)), F.array("mean_early", "mean_late"))),
+    )
+    clusters = horses.groupBy(nearest_centre(centres).alias("at")).agg(*summary).collect()
+    in_use = [centres[cluster.at] for cluster in sorted(clusters, key=attrgetter("early", "at"))]
+    distance, point = max((cluster.furthest for cluster in clusters), default=(0, None))
+    return _centres_front_first(horses, [*in_use, point]) if distance and len(in_use) < STYLES else in_use
 
 
 def label_styles(horses: DataFrame, stored_centres: DataFrame) -> DataFrame:
@@ -66,9 +86,7 @@ def label_styles(horses: DataFrame, stored_centres: DataFrame) -> DataFrame:
 def running_style_clusters(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Group horses into four running styles, numbered from front-runners to closers."""
     horses, count = materialize_counted(running_positions(read_table(spark, data_dir, "result_rows")))
-    centres = _fit_centres(horses, count)
-    clusters = horses.groupBy(nearest_centre(centres).alias("at")).agg(*named(early="avg(mean_early)")).collect()
-    front_first = [centres[cluster.at] for cluster in sorted(clusters, key=lambda cluster: (cluster.early, cluster.at))]
+    front_first = _centres_front_first(horses, _fit_centres(horses, count))
     numbered = (
         spark.range(1)
         .select(F.posexplode(F.lit(front_first).cast("array<array<double>>")))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from formbook.datasets.past_runs import with_past_fields
 from formbook.functions.bets import STAKE_YEN, WIN
 from formbook.functions.racing import known_id, place
 from formbook.operators.relational import first_per_key
@@ -39,7 +40,8 @@ def payout_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def past_run_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each past run on a card to the saved start it describes, and compare their finishes."""
-    printed = past_runs(current_rows(read_table(spark, data_dir, "card_rows"))).select(
+    cards = current_rows(with_past_fields(read_table(spark, data_dir, "card_rows"), "date", "finish"))
+    printed = past_runs(cards).select(
         F.col("row_id").alias("card_row_id"),
         "entry_no",
         known_id("horse_id").alias("horse_id"),

@@ -8,9 +8,8 @@ from formbook.datasets.cards import PAST_RUN_CLASS, card_lines, card_selection
 from formbook.datasets.finishing_tables import TABLE_CLASS
 from formbook.functions.elements import prefixed_class
 from formbook.functions.numbers import whole_number
-from formbook.functions.text import element_text
 from formbook.operators.captures import current_pages, race_captures
-from formbook.operators.elements import ANY_TAG, NODES, TAG, Find, select_elements
+from formbook.operators.elements import ANY_TAG, TAG, TEXT, Find, select_elements
 from formbook.operators.extraction import extract
 from formbook.operators.relational import named
 from formbook.sources.tables import read_table
@@ -20,7 +19,7 @@ from formbook.workspace import materialize
 def page_layouts(pages: DataFrame) -> DataFrame:
     """Describe each page by the headings of its table: column headers, or a card's line labels."""
     is_card = F.col("kind") == CARDS.kind
-    headers = Find(ANY_TAG, TABLE_CLASS).first(Find("tr").first(Find("th", children=True).every(NODES)))
+    headers = Find(ANY_TAG, TABLE_CLASS).first(Find("tr").first(Find("th", children=True).every(TEXT)))
     selected = select_elements(
         pages.select("kind", "race_id", "html"),
         {"headers": headers, "card": card_selection(TAG)},
@@ -29,7 +28,7 @@ def page_layouts(pages: DataFrame) -> DataFrame:
     own_lines = F.filter(
         card_lines(F.col("card")), lambda line: prefixed_class(line["classes"], PAST_RUN_CLASS).isNull()
     )
-    headings = F.coalesce(own_lines["label"], F.transform("headers", element_text))
+    headings = F.coalesce(own_lines["label"], "headers")
     return selected.select("kind", "race_id", F.concat_ws("|", headings).alias("layout"))
 
 

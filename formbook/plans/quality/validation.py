@@ -53,19 +53,17 @@ def _row_findings() -> dict[str, Column]:
 
 
 def check_races(rows: DataFrame) -> DataFrame:
-    """Add to each current result row its race's ``findings`` and the names of the ``failed_checks``."""
-    read = {"place": place(), "seconds": seconds(), "number": whole_number("horse_no")}
-    flags = _row_findings()
-    race = Window.partitionBy("race_id")
-    counts = {"row_count": F.count("*")} | {name: F.count_if(name) for name in flags}
-    findings = F.struct(*(count.over(race).cast("int").alias(name) for name, count in counts.items()))
-    failures = [F.when(F.col(f"findings.{name}") > 0, name) for name in FATAL_CHECKS]
+    """Count each race's current result rows by finding, and name its ``failed_checks``."""
+    read = named(place=place(), seconds=seconds(), number=whole_number("horse_no"))
+    findings = _row_findings()
+    failures = [F.when(F.col("winners") == 0, "no_winner"), *(F.when(F.col(name) > 0, name) for name in FATAL_CHECKS)]
     return (
-        rows.repartition("race_id")
-        .withColumns(read)
-        .withColumns(flags)
-        .select(*rows.columns, findings.alias("findings"))
-        .withColumn("failed_checks", F.array_compact(F.array(F.when(F.expr("findings.winners = 0"), "no_winner"), *failures)))
+        rows.select("race_id", "horse_id", "jockey_id", "trainer_id", *read)
+        .repartition("race_id")
+        .withColumns(findings)
+        .groupBy("race_id")
+        .agg(*named(row_count="int(count(*))", **{name: f"int(count_if({name}))" for name in findings}))
+        .withColumn("failed_checks", F.array_compact(F.array(*failures)))
     )
 
 
@@ -77,12 +75,13 @@ def results_validation(spark: SparkSession, data_dir: str, *, output: str | None
     """
     folder = output_folder(spark, output)
     saved = read_table(spark, data_dir, "result_rows")
-    checked = materialize(check_races(current_rows(saved)))
-    passed = F.size("failed_checks") == 0
+    races = materialize(check_races(current_rows(saved)))
+    failed = races.where("size(failed_checks) > 0").select("race_id", "failed_checks")
+    # Races are set apart before copies are dropped, so that each whole row is shuffled only once.
+    write_table(current_rows(saved.join(failed, "race_id", "left_anti")), f"{folder}/clean")
     keyless = keyless_rows(saved).drop("race_date").withColumn("failed_checks", F.lit(["no_race_key"]))
-    write_table(checked.where(passed).drop("findings", "failed_checks"), f"{folder}/clean")
-    write_table(union_all([checked.where(~passed).drop("findings"), keyless]), f"{folder}/quarantine")
-    return checked.select("race_id", "findings.*", passed.alias("passed")).distinct()
+    write_table(union_all([current_rows(saved.join(failed, "race_id")), keyless]), f"{folder}/quarantine")
+    return races.selectExpr("* EXCEPT (failed_checks)", "size(failed_checks) = 0 AS passed")
 
 
 def judge_payouts(rows: DataFrame) -> DataFrame:

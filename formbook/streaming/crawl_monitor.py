@@ -10,7 +10,7 @@ from formbook.functions.times import utc_hour_start
 from formbook.operators.captures import label_captures, race_captures
 from formbook.operators.relational import named
 from formbook.sinks.keyed_store import KeyedStore
-from formbook.streaming.feed import publish_updates, run_stream
+from formbook.streaming.feed import publish_updates, run_stream, without_copies
 from formbook.workspace import output_folder
 
 
@@ -51,7 +51,7 @@ def fetch_health(captures: DataFrame) -> DataFrame:
         *named(hour_start=utc_hour_start("fetched_at"), html_bytes="zeroifnull(octet_length(html))"),
     )
     return (
-        fetches.dropDuplicates(["capture_id"])
+        without_copies(fetches, "capture_id")
         .groupBy("hour_start", "kind")
         .agg(
             *named(

@@ -1,7 +1,9 @@
 """Run a stream over the input tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,7 +14,7 @@ from formbook.sources.tables import SCHEMAS, read_table, table_path
 
 DELIVERIES = 3
 # Keeps a large backlog from becoming one batch that a failure would have to redo whole.
-MAX_BATCH_BYTES = 1 << 40
+MAX_BATCH_BYTES = 256 << 30
 ARRIVAL_ORDER = {
     "race_pages": "capture_id",
     "result_rows": "unix_micros(saved_at)",
@@ -51,12 +53,26 @@ def run_stream(
         return
     landing = f"{folder}/landing"
     parts = [slices(read_table(spark, data_dir, name), F.expr(ARRIVAL_ORDER[name]), DELIVERIES) for name in tables]
-    for number, delivery in enumerate(zip(*parts)):
+    for delivery in zip(*parts):
         for name, rows in zip(tables, delivery):
-            rows.write.parquet(f"{table_path(landing, name)}/delivery-{number}")
+            rows.write.mode("append").parquet(table_path(landing, name))
         catch_up(landing)
 
 
+def without_copies(stream: DataFrame, row_id: str) -> DataFrame:
+    """Pass on one of the rows that share an id, however far apart they arrive.
+
+    Streaming deduplication sends all copies to one task, so each task first drops those it can see.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[row_id], return_index=True)
+            yield batch.take(firsts)
+
+    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([row_id])
+
+
 def publish_updates(updates: DataFrame, store: KeyedStore) -> DataStreamWriter:
     """Store the rows of a streaming aggregate that each batch changes."""
 

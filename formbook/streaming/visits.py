@@ -14,7 +14,7 @@ from formbook.functions.times import period_no
 from formbook.operators.captures import race_captures
 from formbook.operators.relational import named
 from formbook.sinks.keyed_store import KeyedStore
-from formbook.streaming.feed import run_stream
+from formbook.streaming.feed import run_stream, without_copies
 from formbook.workspace import materialize, output_folder
 
 MEETING = ["kind", "meeting_id"]
@@ -28,7 +28,7 @@ def fetch_bursts(captures: DataFrame) -> DataFrame:
         "capture_id", "kind", "fetched_at", "accepted", *named(meeting_id=meeting_id(), race_no=race_no())
     )
     return (
-        fetches.dropDuplicates(["capture_id"])
+        without_copies(fetches, "capture_id")
         .groupBy(*MEETING, period_no("fetched_at", HASTY_SECONDS).alias("second_no"))
         .agg(
             *named(

@@ -28,6 +28,11 @@ def evaluate(spark):
         (numbers.clean_money, {"1,230円": "1230", "発売なし": "発売なし"}),
         (elements.last_segment, {"/db/horse/01/": "01", "/db/horse/01": "01", "/a/?b=c": "?b=c", "/": "", None: ""}),
         (elements.second_last_segment, {"/db/horse/01/": "01", "/db/horse/01": "horse", "01": None, None: None}),
+        (lambda classes: elements.has_class(classes, "ad"), {"x ad": True, "ads": False, "bad": False, None: False}),
+        (
+            lambda classes: elements.class_index(classes, "run"),
+            {"rerun1 run12 run3": "12", "run run3": None, "run1x": None, None: None},
+        ),
         (racing.known_id, {"007": "007", "": None, "7\n": None, "７": None}),
         (racing.place, {"1": 1, "2.0": 2, "0": None, "中止": None}),
         (racing.is_start, {"取消": False, "除外": False, "中止": True, None: True}),
@@ -76,11 +81,8 @@ def test_a_built_url_parses_back(evaluate, kind):
     assert evaluate(round_trip, [date(2024, 1, 5)], "date") == [[kind, "202401050603"]]
 
 
-def test_three_readings_of_an_element(evaluate):
-    def readings(nodes):
-        return F.struct(text.element_text(nodes), text.tokens(nodes), text.tight_text(nodes))
-
-    assert evaluate(readings, [["　3", " ", "2 "], []], "array<string>") == [("3 2", ["3", "2"], "32"), ("", [], "")]
+def test_tokens_are_the_stripped_nodes_that_are_not_empty(evaluate):
+    assert evaluate(text.tokens, [["　3", " ", "2 "], []], "array<string>") == [["3", "2"], []]
 
 
 def test_cell_groups_drop_an_incomplete_tail(evaluate):
@@ -93,11 +95,6 @@ def test_zip_stops_at_the_shorter_list(evaluate):
     assert zipped == [[], [(1, 7)], [(1, 7), (2, 8)]]
 
 
-def test_class_index_goes_by_the_first_class_with_the_prefix(evaluate):
-    lists = [["wide", "run12", "run3"], ["run", "run3"], ["run1x"], []]
-    assert evaluate(lambda classes: elements.class_index(classes, "run"), lists, "array<string>") == ["12", None, None, None]
-
-
 def test_chances_of_all_trifectas_add_up_to_one(evaluate):
     orders = [list(order) for order in permutations([0.5, 0.25, 0.15, 0.1], 3)]
     chances = evaluate(lambda order: bets.ticket_chance(order, F.lit(bets.TRIFECTA.name)), orders, "array<double>")

@@ -2,11 +2,12 @@
 
 import time
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from formbook.operators.elements import ANY_TAG, CLASSES, HREF, NODES, TAG, Find, Reading, record
+from formbook.operators.elements import ANY_TAG, CLASS, HREF, NODES, TAG, TEXT, TIGHT_TEXT, Find, Reading, record
 from formbook.operators.markup import Outline
 from tests.brute_force.tree import parse
 
@@ -14,23 +15,33 @@ from tests.brute_force.tree import parse
 FRAGMENTS = [
     *("<td>", "</td>", "<TD CLASS='a b'>", "<tr>", "</TR >", "<table class=a>", "</table>", "<p>", "</p>"),
     *("<br>", "<br/>", "</br>", "<b/>", "<a href=/x/1/>", '<a href="a>b&amp;c" href="d">', "<a href>", "</a>"),
+    *("<a href='<td><!--'>", "<td class=x/>", "<p>a</p>", "<td></td>", "<styled>", "<?pi?>"),
     *("<!-- <td> -->", "<!DOCTYPE html>", "<script>'</td>'</script>", "<STYLE>p>b{}</style>"),
     *("x", " ", "\n", "　", "&nbsp;", "&#32;", "&lt;", "1 < 2", "a & b"),
 ]
 
 
+def read_pages(selection: Reading, pages: list[str]) -> list:
+    outline = Outline(pa.array(pages))
+    return selection.read(outline, outline.pages).to_pylist()
+
+
 def read(selection: Reading, html: str):
-    return selection.read(Outline(html), 0)
+    return read_pages(selection, [html])[0]
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
-def test_outline_agrees_with_a_tree_from_the_standard_tokenizer(html):
-    everything = record(tag=TAG, classes=CLASSES, href=HREF, nodes=NODES, cells=Find("td", children=True).every(NODES))
-    assert read(Find(ANY_TAG).every(everything), html) == [
-        (each.tag, each.classes, each.href, each.nodes, [cell.nodes for cell in each.children("td")])
-        for each in parse(html).all(None)
-    ]
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=4))
+def test_outline_agrees_with_a_tree_from_the_standard_tokenizer(pages):
+    cells = Find("td", children=True).every(NODES)
+    everything = record(tag=TAG, classes=CLASS, href=HREF, text=TEXT, tight=TIGHT_TEXT, cells=cells)
+
+    def described(element):
+        own = dict(tag=element.tag, classes=element.attributes.get("class"), href=element.href)
+        return own | dict(text=element.text, tight=element.tight, cells=[cell.nodes for cell in element.children("td")])
+
+    expected = [list(map(described, parse(html).all(None))) for html in pages]
+    assert read_pages(Find(ANY_TAG).every(everything), pages) == expected
 
 
 @pytest.mark.parametrize(
@@ -66,5 +77,5 @@ def test_nth_is_null_when_there_are_too_few():
 @pytest.mark.parametrize("fragment", ["<li>x", "<li></p>", "<a b='", "<a ", "<!--", "<script>", "<"])
 def test_long_broken_pages_take_linear_time(fragment):
     started = time.process_time()
-    Outline(fragment * 200_000)
+    Outline(pa.array([fragment * 100_000 + fragment.replace("<", "</") * 100_000]))
     assert time.process_time() - started < 20
