@@ -8,27 +8,19 @@ from formbook.plans.form import card_form, connections, horses, measures, rivals
 from formbook.plans.inspection import card_steps, fetch_steps, page_steps, saved_steps
 from formbook.plans.loads import backfill, consolidation, full_load, merges
 from formbook.plans.models import anomalies, forecasts, race_time, running_styles, walk_forward
-from formbook.plans.quality import (
-    amendments,
-    coverage,
-    cross_checks,
-    identities,
-    name_history,
-    page_audits,
-    validation,
-)
+from formbook.plans.quality import amendments, coverage, cross_checks, identities, name_history, page_audits, validation
 from formbook.plans.ratings import effects, elo, strengths
 from formbook.plans.sketches import estimates
 from formbook.streaming import crawl_monitor, named_log, page_ingest, saved_rows, visits
 
 JOBS_BY_TOPIC = {
     "extraction": (
-        card_contents.card_labelled_cells,
-        card_contents.card_past_runs,
         dataset_runs.named_results,
         dataset_runs.race_results,
         dataset_runs.race_payouts,
         dataset_runs.race_cards,
+        card_contents.card_labelled_cells,
+        card_contents.card_past_runs,
         page_contents.selected_elements,
         page_contents.html_table_cells,
         page_contents.entity_links,
@@ -36,25 +28,6 @@ JOBS_BY_TOPIC = {
         raw_pages.results_from_raw_bytes,
         summaries.race_summaries,
     ),
-    "inspection": (
-        card_steps.card_field_sizes,
-        card_steps.card_labels,
-        card_steps.card_entrants,
-        card_steps.card_column_order,
-        fetch_steps.requested_days,
-        fetch_steps.archived_captures,
-        fetch_steps.status_counts,
-        fetch_steps.requested_pages,
-        page_steps.table_shapes,
-        page_steps.race_names,
-        page_steps.printed_payouts,
-        page_steps.printed_results,
-        page_steps.meeting_decisions,
-        saved_steps.saved_row_totals,
-        saved_steps.typed_payouts,
-        saved_steps.wide_cards,
-        saved_steps.export_positions,
-    ),
     "crawl": (
         archive.archive_compaction,
         archive.page_outcomes,
@@ -79,9 +52,22 @@ JOBS_BY_TOPIC = {
         backfill.results_backfill_resume,
         consolidation.results_from_all_sources,
         full_load.archive_full_load,
+        merges.results_merge,
         merges.results_upsert,
         merges.results_refresh_from_pages,
     ),
+    "streaming": (
+        page_ingest.stream_named_ingest,
+        page_ingest.stream_results_ingest,
+        page_ingest.stream_payouts_ingest,
+        page_ingest.stream_cards_ingest,
+        crawl_monitor.stream_meeting_progress,
+        crawl_monitor.stream_fetch_health,
+        named_log.stream_named_append,
+        saved_rows.stream_card_result_match,
+        saved_rows.stream_jockey_standings,
+        visits.stream_fetch_sessions,
+    ),
     "quality": (
         amendments.result_page_amendments,
         coverage.daily_race_counts,
@@ -97,6 +83,25 @@ JOBS_BY_TOPIC = {
         validation.results_validation,
         validation.payouts_validation,
     ),
+    "inspection": (
+        fetch_steps.requested_days,
+        fetch_steps.archived_captures,
+        fetch_steps.status_counts,
+        fetch_steps.requested_pages,
+        card_steps.card_field_sizes,
+        card_steps.card_labels,
+        card_steps.card_entrants,
+        card_steps.card_column_order,
+        page_steps.table_shapes,
+        page_steps.race_names,
+        page_steps.printed_payouts,
+        page_steps.printed_results,
+        page_steps.meeting_decisions,
+        saved_steps.saved_row_totals,
+        saved_steps.typed_payouts,
+        saved_steps.wide_cards,
+        saved_steps.export_positions,
+    ),
     "form": (
         card_form.horse_history_from_cards,
         card_form.speed_figures,
@@ -142,17 +147,5 @@ JOBS_BY_TOPIC = {
         walk_forward.value_bet_walk_forward,
         walk_forward.multi_bet_staking_backtest,
     ),
-    "streaming": (
-        crawl_monitor.stream_meeting_progress,
-        crawl_monitor.stream_fetch_health,
-        named_log.stream_named_append,
-        page_ingest.stream_named_ingest,
-        page_ingest.stream_results_ingest,
-        page_ingest.stream_payouts_ingest,
-        page_ingest.stream_cards_ingest,
-        saved_rows.stream_card_result_match,
-        saved_rows.stream_jockey_standings,
-        visits.stream_fetch_sessions,
-    ),
 }
 JOBS = {job.__name__: job for jobs in JOBS_BY_TOPIC.values() for job in jobs}

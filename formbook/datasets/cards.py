@@ -17,7 +17,7 @@ from formbook.datasets.past_runs import PAST_RUN_TABLE, PAST_RUN_TYPE, merge_pas
 from formbook.functions.arrays import evaluate_once
 from formbook.functions.elements import class_index, has_class, odds_and_rank, second_last_segment
 from formbook.operators.elements import CLASS, HREF, TAG, TEXT, Find, Reading, record
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 
 PAST_RUN_CLASS = "zensou"
 SPACER_CLASS = "BeforRaces"
@@ -65,7 +65,7 @@ def card_lines(card: Column) -> Column:
     def line(row: Column) -> Column:
         label = F.translate(row["label"], "\n", "")
         return F.struct(
-            *named(
+            *aliased(
                 label=label,
                 runner_field=label_field(label),
                 numbers_runners=row["label"].contains(LABELS["horse_no"]),
@@ -134,7 +134,7 @@ def transpose_card(table: Column) -> Column:
 
     def upright(lines: Column, runners: Column) -> Column:
         fields = {field: _field_values(lines, runners, field) for field in RUNNER_HEADERS}
-        return F.reverse(F.arrays_zip(*named(**fields, past_runs=_histories(lines, runners))))
+        return F.reverse(F.arrays_zip(*aliased(**fields, past_runs=_histories(lines, runners))))
 
     return evaluate_once(table, lambda lines: evaluate_once(field_size(lines), partial(upright, lines)))
 

@@ -14,7 +14,7 @@ from formbook.datasets.dataset import KEY_HEADERS, Dataset, body_rows, table_bod
 from formbook.functions.arrays import first_present
 from formbook.functions.elements import last_segment, link_text, page_heading
 from formbook.operators.elements import ANY_TAG, HREF, TEXT, TIGHT_TEXT, Find, record
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 
 TABLE_CLASS = "resulttable"
 # A runner's cells from left to right.
@@ -87,7 +87,7 @@ def project_cells(table: Column, read: Callable[[dict[str, Column]], dict[str, C
     """
 
     def runner(cells: Column) -> Column:
-        return F.struct(*named(**read({name: cells[at] for at, name in enumerate(CELLS)})))
+        return F.struct(*aliased(**read({name: cells[at] for at, name in enumerate(CELLS)})))
 
     return F.transform(F.filter(table, lambda cells: F.size(cells) >= len(CELLS)), runner)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.arrays import evaluate_once
 from formbook.operators.elements import TEXT, Find, record
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 
 # The fields of a past run, with the ending of their CSV headers.
 PAST_FIELDS = {
@@ -45,14 +45,17 @@ _LISTED_FIELDS = {
 }
 
 
+def _unless_blank(run_no: Column, texts: dict[str, Column]) -> Column:
+    return F.when(F.coalesce(*texts.values()).isNotNull(), F.struct(*aliased(run_no=run_no, **texts)))
+
+
 def read_past_run(table: Column, run_no: Column) -> Column:
     """Read a selected :data:`PAST_RUN_TABLE` as a past run; null if it sets no field."""
     listed = {}
     for group, names in _LISTED_FIELDS.items():
         complete = F.when(F.array_size(table[group]) >= len(names), table[group])
         listed |= {name: complete[at] for at, name in enumerate(names)}
-    texts = {name: listed[name] if name in listed else table[name] for name in PAST_FIELDS}
-    return F.when(F.coalesce(*texts.values()).isNotNull(), F.struct(*named(run_no=run_no, **texts)))
+    return _unless_blank(run_no, {name: listed[name] if name in listed else table[name] for name in PAST_FIELDS})
 
 
 def merge_past_runs(runs: Column) -> Column:
@@ -121,13 +124,13 @@ def lengthen_history(cards: DataFrame, *carried: str) -> DataFrame:
 def gather_history(header: Column, fields: Column) -> Column:
     """Read a wide card's CSV record back into a list of past runs, whichever columns its file has."""
 
+    def field_under(name: Column) -> Column:
+        return F.get(fields, F.array_position(header, name).cast("int") - 1)
+
     def past_run(number: Column) -> Column:
-        values = {
-            name: F.get(fields, F.array_position(header, F.concat(number, F.lit(RUN_HEADER + ending))).cast("int") - 1)
-            for name, ending in PAST_FIELDS.items()
-        }
-        run = F.struct(*named(run_no=number.try_cast("int"), **values))
-        return F.when(F.coalesce(*values.values()).isNotNull(), run)
-
-    numbers = F.transform(F.filter(header, lambda name: name.contains(RUN_HEADER)), lambda name: F.substring_index(name, RUN_HEADER, 1))
-    return evaluate_once(F.transform(F.array_distinct(numbers), past_run), merge_past_runs)
+        values = {name: field_under(F.concat(number, F.lit(RUN_HEADER + end))) for name, end in PAST_FIELDS.items()}
+        return _unless_blank(number.try_cast("int"), values)
+
+    run_headers = F.filter(header, lambda name: name.contains(RUN_HEADER))
+    numbers = F.array_distinct(F.transform(run_headers, lambda name: F.substring_index(name, RUN_HEADER, 1)))
+    return evaluate_once(F.transform(numbers, past_run), merge_past_runs)

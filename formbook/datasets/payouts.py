@@ -11,7 +11,7 @@ from formbook.functions.arrays import cell_groups, zip_shortest
 from formbook.functions.numbers import clean_money
 from formbook.functions.text import tokens
 from formbook.operators.elements import NODES, Find
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 
 CELLS_PER_BET = 3
 
@@ -24,7 +24,7 @@ def printed_bets(table: Column) -> Column:
 
     def bet(cells: Column) -> Column:
         name, combinations, prices = (tokens(cells[at]) for at in range(CELLS_PER_BET))
-        return F.struct(*named(bet_type=F.array_join(name, ""), combinations=combinations, prices=prices))
+        return F.struct(*aliased(bet_type=F.array_join(name, ""), combinations=combinations, prices=prices))
 
     groups = F.transform(table, lambda cells: cell_groups(cells, CELLS_PER_BET))
     return F.transform(F.flatten(groups), bet)
@@ -33,7 +33,7 @@ def printed_bets(table: Column) -> Column:
 def _winning_combinations(bet: Column) -> Column:
     def payout(pair: Column) -> Column:
         amount = clean_money(pair["right"])
-        return F.struct(*named(bet_type=bet["bet_type"], combination=pair["left"], payout_yen=amount))
+        return F.struct(*aliased(bet_type=bet["bet_type"], combination=pair["left"], payout_yen=amount))
 
     return F.transform(zip_shortest(bet["combinations"], bet["prices"]), payout)
 

@@ -5,9 +5,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.session import ship_with_tasks
 from formbook.workspace import materialize
 
@@ -46,14 +45,14 @@ def bootstrap_means(
         return pd.DataFrame({key: head[key], "resample": np.arange(resamples), "total": totals})
 
     histogram = materialize(
-        df.groupBy(key, value).agg(*named(copies="count(*)", shard=f"pmod(xxhash64({value}), {shards})"))
+        df.groupBy(key, value).agg(*aliased(copies="count(*)", shard=f"pmod(xxhash64({value}), {shards})"))
     )
     groups = (
         histogram.groupBy(key, "shard")
-        .agg(*named(size="sum(copies)", total=f"sum(copies * double({value}))"))
+        .agg(*aliased(size="sum(copies)", total=f"sum(copies * double({value}))"))
         .groupBy(key)
         .agg(
-            *named(
+            *aliased(
                 size="sum(size)",
                 mean="sum(total) / sum(size)",
                 shards="sort_array(collect_list(shard))",
@@ -68,10 +67,10 @@ def bootstrap_means(
         .groupBy(key, "shard")
         .applyInPandas(resample_shard, f"{key} {dict(df.dtypes)[key]}, resample long, total double")
         .groupBy(key, "resample")
-        .agg(*named(total="sum(total)"))
+        .agg(*aliased(total="sum(total)"))
         .groupBy(key)
         .agg(
-            *named(
+            *aliased(
                 low=f"percentile_disc({tail}) WITHIN GROUP (ORDER BY total)",
                 high=f"percentile_disc({1 - tail}) WITHIN GROUP (ORDER BY total)",
             )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.keys import parse_page_url
-from formbook.operators.relational import join_side, named, once_each
+from formbook.operators.relational import aliased, join_side, once_each
 from formbook.workspace import materialize_counted
 
 # Five million ids make a lookup table of about 200 MB and cover a century of one kind of page.
@@ -41,7 +41,7 @@ def race_captures(captures: DataFrame, *kinds: str) -> DataFrame:
 
 def latest_accepted(labelled: DataFrame, *page_key: str) -> DataFrame:
     """Return each page's current ``capture_id``: the latest accepted, by fetch time and then id."""
-    latest = named(capture_id="max_by(capture_id, struct(fetched_at, capture_id))")
+    latest = aliased(capture_id="max_by(capture_id, struct(fetched_at, capture_id))")
     return labelled.where("accepted").groupBy(*page_key).agg(*latest)
 
 
@@ -74,7 +74,7 @@ def _spread(pages: DataFrame, count: int) -> DataFrame:
 def fetch_history(labelled: DataFrame) -> DataFrame:
     """Summarise each url's fetches without reading a page: how many, any success, and the latest."""
     fetches = labelled.select("url", "kind", "race_id", "capture_id", "fetched_at", "status", "accepted")
-    summary = named(
+    summary = aliased(
         attempts="count(*)",
         fetched="bool_or(accepted)",
         last_status="max_by(status, struct(fetched_at, capture_id))",

@@ -15,7 +15,7 @@ from formbook.functions.keys import VENUES, race_date, venue
 from formbook.operators.captures import current_pages, race_captures
 from formbook.operators.elements import select_elements
 from formbook.operators.meetings import meeting_is_open
-from formbook.operators.relational import coerce_numeric, named
+from formbook.operators.relational import aliased, coerce_numeric
 
 PAGE_COLUMNS = ("kind", "race_id", "capture_id", "fetched_at")
 
@@ -89,7 +89,7 @@ def typed_rows(parsed: DataFrame, dataset: Dataset, *carried: str) -> DataFrame:
 
 def rows_per_page(parsed: DataFrame, *datasets: Dataset) -> DataFrame:
     """Give each page a row per ``dataset`` of its kind; ``page_rows`` is null without the table."""
-    sizes = named(**{dataset.name: F.array_size(dataset.name) for dataset in datasets})
+    sizes = aliased(**{dataset.name: F.array_size(dataset.name) for dataset in datasets})
     counts = parsed.unpivot(["kind", "race_id", "page_error"], sizes, "dataset", "page_rows")
     return counts.where(F.col("kind") == page_kind()).drop("kind")
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 
 BANDS_PER_DOUBLING = 256
 
@@ -16,12 +16,12 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, result: str) ->
     The built-in median holds all of a group's distinct values in one task's memory. This counts
     values in narrow logarithmic bands first, and orders only the band that holds the middle.
     """
-    counts = df.groupBy(*keys, F.col(value).alias("value")).agg(*named(copies="count(*)"))
+    counts = df.groupBy(*keys, F.col(value).alias("value")).agg(*aliased(copies="count(*)"))
     counts = counts.withColumn("band", F.floor(F.log2("value") * BANDS_PER_DOUBLING))
     group = Window.partitionBy(*keys)
     middle_bands = (
         counts.groupBy(*keys, "band")
-        .agg(*named(in_band="sum(copies)"))
+        .agg(*aliased(in_band="sum(copies)"))
         .withColumn("below", F.sum("in_band").over(group.orderBy("band")) - F.col("in_band"))
         .withColumn("total", F.sum("in_band").over(group))
         .where("total BETWEEN 2 * below AND 2 * (below + in_band)")

@@ -65,7 +65,7 @@ def coerce_numeric(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: read_as(name, data_type) for name, data_type in types.items()})
 
 
-def named(**expressions: str | Column) -> list[Column]:
+def aliased(**expressions: str | Column) -> list[Column]:
     """Name columns or SQL expressions, for ``select``, ``agg`` and ``struct``."""
     return [
         (F.expr(expression) if isinstance(expression, str) else expression).alias(name)

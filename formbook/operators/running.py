@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.workspace import materialize
 
 
@@ -62,7 +62,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], colu
     wanted = F.struct(*columns)
     handed_over = (
         rows.groupBy(*keys, "_stretch")
-        .agg(*named(_last=F.max_by(wanted, F.struct(*order))))
+        .agg(*aliased(_last=F.max_by(wanted, F.struct(*order))))
         .withColumn("_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_stretch")))
         .where("_last IS NOT NULL")
     )

@@ -13,7 +13,7 @@ from formbook.functions.bets import BetType, legs
 from formbook.functions.keys import is_race_key, race_date, race_year
 from formbook.functions.numbers import whole_number
 from formbook.functions.racing import is_start, known_id, odds, place, run_date
-from formbook.operators.relational import first_per_key, latest_version, named, once_each
+from formbook.operators.relational import aliased, first_per_key, latest_version, once_each
 
 
 def _latest_loads(saved: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def priced_starts(result_rows: DataFrame) -> DataFrame:
 
 def placings(result_rows: DataFrame) -> DataFrame:
     """List each known horse's place in each race, the best one if it is listed twice."""
-    read = _latest_loads(result_rows).select("race_id", *named(horse_id=known_id("horse_id"), place=place()))
+    read = _latest_loads(result_rows).select("race_id", *aliased(horse_id=known_id("horse_id"), place=place()))
     return _dated(read.dropna().groupBy("race_id", "horse_id").agg(F.min("place").alias("place")))
 
 
@@ -83,7 +83,7 @@ def prices_by_horse(payouts: DataFrame, *bets: BetType) -> DataFrame:
     ``prices`` maps each paid horse number, of which two digits allow a hundred, to its amount.
     """
     paid = payouts.where(F.col("bet_type").isin(*(bet.name for bet in bets)))
-    prices = named(prices="map_from_entries(collect_list(struct(legs[0], payout_yen)))")
+    prices = aliased(prices="map_from_entries(collect_list(struct(legs[0], payout_yen)))")
     return paid.groupBy("race_id", "bet_type").agg(*prices)
 
 

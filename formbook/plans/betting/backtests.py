@@ -9,7 +9,7 @@ from formbook.functions.keys import race_year
 from formbook.functions.numbers import whole_number
 from formbook.functions.racing import is_start
 from formbook.operators.bootstrap import bootstrap_means
-from formbook.operators.relational import named, top_per_key
+from formbook.operators.relational import aliased, top_per_key
 from formbook.operators.running import running_maxima, running_sums
 from formbook.operators.saved_rows import prices_by_horse, runners, valid_payouts
 from formbook.sources.tables import read_table
@@ -41,7 +41,7 @@ def flat_bet_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         _flat_bets(spark, data_dir, WIN, SHOW)
         .groupBy("bet_type", "popularity")
-        .agg(*named(bets="count(*)", hits="count_if(returned_yen > 0)", returned_yen="sum(returned_yen)"))
+        .agg(*aliased(bets="count(*)", hits="count_if(returned_yen > 0)", returned_yen="sum(returned_yen)"))
         .withColumn("return_rate", F.col("returned_yen") / (F.col("bets") * STAKE_YEN))
     )
 
@@ -66,9 +66,11 @@ def box_bet_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     favourites = (
         top_per_key(priced, ["race_id"], ["odds", "horse_no"], max(BOX_SIZES), "rank")
         .groupBy("race_id")
-        .agg(*named(favourites="sort_array(collect_list(struct(rank, horse_no))).horse_no"))
+        .agg(*aliased(favourites="sort_array(collect_list(struct(rank, horse_no))).horse_no"))
     )
-    tickets = {size: look_up({bet.name: bet.tickets(size) for bet in MULTI_HORSE_BETS}, "bet_type") for size in BOX_SIZES}
+    tickets = {
+        size: look_up({bet.name: bet.tickets(size) for bet in MULTI_HORSE_BETS}, "bet_type") for size in BOX_SIZES
+    }
     return (
         valid_payouts(read_table(spark, data_dir, "payout_rows"))
         .where(F.col("bet_type").isin(*(bet.name for bet in MULTI_HORSE_BETS)))
@@ -77,7 +79,9 @@ def box_bet_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("size(favourites) >= box_size")
         .withColumn("hit", F.expr("size(array_except(legs, slice(favourites, 1, box_size))) = 0"))
         .groupBy("race_year", "bet_type", "box_size")
-        .agg(*named(races="count(DISTINCT race_id)", hits="count_if(hit)", returned_yen="sum(if(hit, payout_yen, 0))"))
+        .agg(
+            *aliased(races="count(DISTINCT race_id)", hits="count_if(hit)", returned_yen="sum(if(hit, payout_yen, 0))")
+        )
         .withColumn("tickets", F.col("races") * look_up(tickets, "box_size"))
         .select("race_year", "bet_type", "box_size", "races", "tickets", "hits", "returned_yen")
         .withColumn("return_rate", F.col("returned_yen") / (F.col("tickets") * STAKE_YEN))
@@ -90,7 +94,7 @@ def favourite_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
         _starters(spark, data_dir)
         .where("odds IS NOT NULL")
         .groupBy("race_id")
-        .agg(*named(horse_no="min_by(horse_no, struct(odds, horse_no))"))
+        .agg(*aliased(horse_no="min_by(horse_no, struct(odds, horse_no))"))
     )
     settled = settle(favourites, read_table(spark, data_dir, "payout_rows"), WIN)
     bets = materialize(settled.selectExpr("race_id", "horse_no", f"returned_yen - {STAKE_YEN} AS profit_yen"))
@@ -98,5 +102,10 @@ def favourite_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     through_history = {"keys": [], "stretch": race_year(), "order": ["race_id"]}
     balances = running_sums(bets, **through_history, bet_no=F.lit(1), balance_yen=F.col("profit_yen"))
     return running_maxima(balances, **through_history, peak_yen=F.col("balance_yen")).selectExpr(
-        "race_id", "bet_no", "horse_no", "profit_yen", "balance_yen", "greatest(peak_yen, 0) - balance_yen AS drawdown_yen"
+        "race_id",
+        "bet_no",
+        "horse_no",
+        "profit_yen",
+        "balance_yen",
+        "greatest(peak_yen, 0) - balance_yen AS drawdown_yen",
     )

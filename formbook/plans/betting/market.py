@@ -8,7 +8,7 @@ from formbook.functions.numbers import whole_number
 from formbook.functions.racing import is_start, place
 from formbook.operators.medians import exact_median
 from formbook.operators.meetings import with_venue_name
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.operators.saved_rows import priced_starts, runners, starts
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize
@@ -23,12 +23,18 @@ def draw_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     frames = (
         starts(read_table(spark, data_dir, "result_rows"))
         .withColumn("fair_share", F.avg(F.col("won").cast("int")).over(Window.partitionBy("race_id")))
-        .groupBy(*named(venue=venue(), frame_no=whole_number("frame_no")))
-        .agg(*named(starts="count(*)", wins="count_if(won)", expected_wins="sum(fair_share)"))
+        .groupBy(*aliased(venue=venue(), frame_no=whole_number("frame_no")))
+        .agg(*aliased(starts="count(*)", wins="count_if(won)", expected_wins="sum(fair_share)"))
         .where(F.col("frame_no").between(1, FRAMES))
     )
     return with_venue_name(frames, read_table(spark, data_dir, "venues")).selectExpr(
-        "venue", "frame_no", "venue_name", "starts", "wins", "expected_wins", "try_divide(wins, expected_wins) AS impact"
+        "venue",
+        "frame_no",
+        "venue_name",
+        "starts",
+        "wins",
+        "expected_wins",
+        "try_divide(wins, expected_wins) AS impact",
     )
 
 
@@ -39,7 +45,7 @@ def odds_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
         priced_starts(read_table(spark, data_dir, "result_rows"))
         .groupBy("race_year", band.alias("band_from"))
         .agg(
-            *named(
+            *aliased(
                 starts="count(*)",
                 wins="count_if(won)",
                 win_rate="avg(int(won))",
@@ -58,10 +64,10 @@ def odds_movement(spark: SparkSession, data_dir: str) -> DataFrame:
         runners(read_table(spark, data_dir, "result_rows"))
         .where(is_start())
         .join(cards, ["race_id", "horse_no"])
-        .select("race_year", "odds", *named(direction=direction, ratio="odds / card_odds", won=place() == 1))
+        .select("race_year", "odds", *aliased(direction=direction, ratio="odds / card_odds", won=place() == 1))
         .where("ratio IS NOT NULL")
     )
     keys = ["race_year", "direction"]
-    totals = moves.groupBy(*keys).agg(*named(runners="count(*)", wins="count_if(won)", return_rate=RETURN_RATE))
+    totals = moves.groupBy(*keys).agg(*aliased(runners="count(*)", wins="count_if(won)", return_rate=RETURN_RATE))
     medians = exact_median(moves, keys, "ratio", "median_ratio")
     return totals.join(medians, keys).select(*keys, "runners", "wins", "median_ratio", "return_rate")

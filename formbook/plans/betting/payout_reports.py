@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from formbook.functions.keys import season, venue
 from formbook.operators.medians import exact_median
 from formbook.operators.meetings import with_venue_name
-from formbook.operators.relational import named, top_per_key, with_subtotals
+from formbook.operators.relational import aliased, top_per_key, with_subtotals
 from formbook.operators.saved_rows import valid_payouts
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize
@@ -32,11 +32,11 @@ def top_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
 def payout_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each bet type's payouts by year and venue, with all subtotals and exact medians."""
     valid = valid_payouts(read_table(spark, data_dir, "payout_rows"))
-    payouts = materialize(valid.select("race_id", "bet_type", "payout_yen", *named(season=season(), venue=venue())))
+    payouts = materialize(valid.select("race_id", "bet_type", "payout_yen", *aliased(season=season(), venue=venue())))
     keys = ["bet_type", "season", "venue"]
     # A race lies in one year and venue, so even the count of distinct races adds up across them.
     cells = payouts.groupBy(*keys).agg(
-        *named(
+        *aliased(
             payouts="count(*)",
             races="count(DISTINCT race_id)",
             total_yen="sum(payout_yen)",
@@ -45,6 +45,8 @@ def payout_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     sums = [F.sum(name).alias(name) for name in ("payouts", "races", "total_yen", "big_payouts")]
-    totals = with_subtotals(cells, "season", "venue").groupBy(*keys).agg(*sums, *named(max_yen="max(max_yen)"))
+    totals = with_subtotals(cells, "season", "venue").groupBy(*keys).agg(*sums, *aliased(max_yen="max(max_yen)"))
     medians = exact_median(with_subtotals(payouts, "season", "venue"), keys, "payout_yen", "median_yen")
-    return totals.join(medians, keys).select(*keys, "payouts", "races", "total_yen", "max_yen", "median_yen", "big_payouts")
+    return totals.join(medians, keys).select(
+        *keys, "payouts", "races", "total_yen", "max_yen", "median_yen", "big_payouts"
+    )

@@ -8,7 +8,7 @@ from formbook.functions.keys import meeting_id, race_year
 from formbook.operators.captures import fetch_captures, label_captures, page_digest, race_captures
 from formbook.operators.extraction import page_kind, parse_current_pages, rows_per_page
 from formbook.operators.meetings import meeting_is_open, races_of
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.sinks.tables import write_table
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize, output_folder
@@ -23,14 +23,14 @@ def archive_compaction(spark: SparkSession, data_dir: str, *, output: str | None
     captures = label_captures(read_table(spark, data_dir, "race_pages"))
     urls = materialize(
         captures.groupBy("url").agg(
-            *named(
+            *aliased(
                 capture_id="max_by(capture_id, struct(accepted, fetched_at, capture_id))",
                 captures="count(DISTINCT capture_id)",
                 versions=F.count_distinct(F.when(F.expr("accepted AND html IS NOT NULL"), page_digest())),
             )
         )
     )
-    kept = fetch_captures(captures, urls).select("*", *named(html_bytes="bigint(octet_length(html))"))
+    kept = fetch_captures(captures, urls).select("*", *aliased(html_bytes="bigint(octet_length(html))"))
     path = f"{output_folder(spark, output)}/race_pages.parquet"
     stored = write_table(kept.withColumn("race_year", race_year()), path, "kind", "race_year")
     described = stored.select("url", "kind", "race_id", "capture_id", "fetched_at", "status", "accepted", "html_bytes")
@@ -44,7 +44,7 @@ def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     archive = read_table(spark, data_dir, "race_pages")
     yields = rows_per_page(parse_current_pages(archive, *COUNTED_DATASETS), *COUNTED_DATASETS)
-    tried = race_captures(archive).groupBy("kind", "race_id").agg(*named(fetched="bool_or(accepted)"))
+    tried = race_captures(archive).groupBy("kind", "race_id").agg(*aliased(fetched="bool_or(accepted)"))
     outcome = (
         F.when(F.isnull("fetched"), "missing")
         .when(~F.col("fetched"), "bad_status")
@@ -60,6 +60,6 @@ def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("kind", page_kind())
         .join(tried, ["kind", "race_id"], "left")
         .join(yields, ["dataset", "race_id"], "left")
-        .select("dataset", "race_id", *named(outcome=outcome, page_rows="zeroifnull(page_rows)"))
+        .select("dataset", "race_id", *aliased(outcome=outcome, page_rows="zeroifnull(page_rows)"))
         .withColumn("kept", is_ok & meeting_is_open(is_ok, "dataset"))
     )

@@ -8,7 +8,7 @@ from formbook.functions.keys import RACES_PER_MEETING, meeting_id, page_url, rac
 from formbook.operators.captures import current_pages, fetch_history, race_captures
 from formbook.operators.extraction import page_kind, parse_pages, rows_per_page
 from formbook.operators.meetings import races_of
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.operators.requests import check_requests, requested_meetings
 from formbook.sinks.tables import append_report, write_table
 from formbook.sources.tables import read_table
@@ -30,7 +30,7 @@ def race_manifest(spark: SparkSession, data_dir: str, *, output: str | None = No
         "race_date",
         "venue",
         "race_no",
-        *named(url=page_url("race_id", page_kind()), fetch_no=f"(meeting_no - 1) * {RACES_PER_MEETING} + race_no"),
+        *aliased(url=page_url("race_id", page_kind()), fetch_no=f"(meeting_no - 1) * {RACES_PER_MEETING} + race_no"),
     )
 
 
@@ -38,7 +38,7 @@ def _opened_meetings(captures: DataFrame) -> DataFrame:
     """List the meetings that each dataset has. Only the pages of race 01 are parsed."""
     openers = parse_pages(current_pages(captures.where(race_no() == 1)), *COUNTED_DATASETS)
     with_rows = rows_per_page(openers, *COUNTED_DATASETS).where("page_rows > 0")
-    return with_rows.select("dataset", *named(meeting_id=meeting_id(), opened="true"))
+    return with_rows.select("dataset", *aliased(meeting_id=meeting_id(), opened="true"))
 
 
 def refetch_list(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -51,10 +51,10 @@ def refetch_list(spark: SparkSession, data_dir: str, *, output: str | None = Non
     demand = (
         requested_meetings(check_requests(read_table(spark, data_dir, "crawl_requests")))
         .groupBy("dataset", "meeting_id")
-        .agg(*named(requests="count(*)"))
+        .agg(*aliased(requests="count(*)"))
         .join(_opened_meetings(captures), ["dataset", "meeting_id"], "left")
         .groupBy(page_kind().alias("kind"), "meeting_id")
-        .agg(*named(for_opener="sum(requests)", for_others="sum(requests) FILTER (WHERE opened)"))
+        .agg(*aliased(for_opener="sum(requests)", for_others="sum(requests) FILTER (WHERE opened)"))
     )
     unsettled = (
         races_of(demand)

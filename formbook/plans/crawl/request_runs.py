@@ -7,7 +7,7 @@ from formbook.datasets import DATASETS, NAMED, Dataset
 from formbook.functions.keys import meeting_id
 from formbook.operators.captures import fetch_captures, latest_accepted, race_captures
 from formbook.operators.extraction import gate_meetings, page_kind, parse_pages, typed_rows
-from formbook.operators.relational import join_side, named, slices, union_all
+from formbook.operators.relational import aliased, join_side, slices, union_all
 from formbook.operators.requests import check_requests, requested_meetings
 from formbook.sinks.csv import append_csv
 from formbook.sinks.tables import write_table
@@ -53,7 +53,7 @@ def run_crawl_requests(spark: SparkSession, data_dir: str, *, output: str | None
         ordered = rows.orderBy(*FETCH_ORDER).drop("meeting_no")
         stored.append(write_table(ordered, f"{folder}/{dataset.name}").select("request_id", "race_id", "row_no"))
 
-    totals = named(meetings=F.count_distinct(meeting_id()), races="count_if(row_no = 1)", row_count="count(*)")
+    totals = aliased(meetings=F.count_distinct(meeting_id()), races="count_if(row_no = 1)", row_count="count(*)")
     return checked.join(union_all(stored).groupBy("request_id").agg(*totals), "request_id", "left").selectExpr(
         "request_id",
         "dataset",
@@ -68,9 +68,9 @@ def tally_named_log(log: DataFrame) -> DataFrame:
     """Count, per race of a log of named results, its rows and the different ones among them."""
     return (
         log.groupBy(*NAMED.headers)
-        .agg(*named(copies="count(*)"))
+        .agg(*aliased(copies="count(*)"))
         .groupBy("race_id")
-        .agg(*named(race_name="max(race_name)", row_count="sum(copies)", distinct_rows="count(*)"))
+        .agg(*aliased(race_name="max(race_name)", row_count="sum(copies)", distinct_rows="count(*)"))
     )
 
 

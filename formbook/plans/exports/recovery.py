@@ -7,7 +7,7 @@ from formbook.datasets import CARDS, NAMED, PAYOUTS, RESULTS
 from formbook.datasets.past_runs import gather_history
 from formbook.functions.keys import race_date
 from formbook.functions.numbers import whole_number
-from formbook.operators.relational import coerce_numeric, named
+from formbook.operators.relational import aliased, coerce_numeric
 from formbook.sinks.tables import write_table, write_yearly_table
 from formbook.sources.csv_bodies import read_records
 from formbook.sources.tables import read_table
@@ -33,7 +33,7 @@ def results_csv_import(spark: SparkSession, data_dir: str, *, output: str | None
 
 def from_best_file(records: DataFrame, *columns: str) -> DataFrame:
     """Keep each race's records in one file only: a finished one before a snapshot, then the latest."""
-    best = named(file_id="max_by(file_id, struct(NOT is_snapshot, written_at, file_id))")
+    best = aliased(file_id="max_by(file_id, struct(NOT is_snapshot, written_at, file_id))")
     chosen = records.join(records.groupBy("race_id").agg(*best), ["race_id", "file_id"], "left_semi")
     return chosen.selectExpr("race_id", "record_no", "file_id", "is_snapshot AS from_snapshot", *columns)
 
@@ -70,9 +70,9 @@ def last_record_per_runner(sound: DataFrame) -> DataFrame:
     cells = F.struct(*(name for name in NAMED.fields if name != "horse_no"))
     return (
         sound.groupBy("runner_no", *NAMED.headers)
-        .agg(*named(copies="count(*)", last_seen="max(struct(written_at, file_id, record_no))"))
+        .agg(*aliased(copies="count(*)", last_seen="max(struct(written_at, file_id, record_no))"))
         .groupBy("race_id", "runner_no")
-        .agg(*named(cells=F.max_by(cells, "last_seen"), copies="sum(copies)", versions="count(*)"))
+        .agg(*aliased(cells=F.max_by(cells, "last_seen"), copies="sum(copies)", versions="count(*)"))
         .selectExpr("race_id", "runner_no AS horse_no", "cells.*", "copies", "versions")
         .select(*NAMED.headers, "copies", "versions")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from formbook.datasets import CARDS, PAYOUTS, RESULTS, Dataset
 from formbook.datasets.past_runs import PAST_FIELDS, history_column, history_headers, widen_history
 from formbook.functions.keys import race_date
-from formbook.operators.relational import coerce_numeric, named, union_all
+from formbook.operators.relational import aliased, coerce_numeric, union_all
 from formbook.operators.saved_rows import current_rows
 from formbook.sinks.csv import export_csv, export_snapshot, file_year, in_finished_month
 from formbook.sources.archive import read_day
@@ -44,7 +44,7 @@ def _columns_in_use(cards: DataFrame) -> tuple[list[int], dict[frozenset[str], l
     usage = (
         cards.withColumn("run", F.expr("explode_outer(filter(past_runs, run -> run.run_no >= 0))"))
         .groupBy("race_year", "run.run_no")
-        .agg(*named(own=f"array_compact(array({own}))", past=f"array_compact(array({past}))"))
+        .agg(*aliased(own=f"array_compact(array({own}))", past=f"array_compact(array({past}))"))
         .collect()
     )
     columns, years = defaultdict(set), defaultdict(list)
@@ -60,7 +60,7 @@ def _count_filled(spark: SparkSession, paths: list[str], headers: dict[str, str]
     return (
         read_csv(spark, paths, list(headers))
         .groupBy("file_name")
-        .agg(*named(race_year=file_year(), records="count(*)", counts=f"map({counts})"))
+        .agg(*aliased(race_year=file_year(), records="count(*)", counts=f"map({counts})"))
         .selectExpr("*", "explode(counts) AS (header, filled)")
         .select("race_year", "header", "records", "filled")
     )
@@ -95,9 +95,9 @@ def _snapshot(saved: DataFrame, dataset: Dataset, through: str | None, folder: s
     months = (
         read_csv(saved.sparkSession, paths, list(dataset.headers))
         .groupBy("race_id")
-        .agg(*named(race_rows="count(*)"))
+        .agg(*aliased(race_rows="count(*)"))
         .groupBy(F.last_day(race_date()).alias("added"))
-        .agg(*named(races="count(*)", new_rows="sum(race_rows)", last_race_id="max(race_id)"))
+        .agg(*aliased(races="count(*)", new_rows="sum(race_rows)", last_race_id="max(race_id)"))
     )
     rest_of_year = "transform(sequence(0, 12 - month(added)), later -> last_day(add_months(added, later)))"
     return (
@@ -105,7 +105,7 @@ def _snapshot(saved: DataFrame, dataset: Dataset, through: str | None, folder: s
         .where(in_finished_month(last_day, "month_end"))
         .groupBy("month_end")
         .agg(
-            *named(
+            *aliased(
                 races="sum(races)",
                 row_count="sum(new_rows)",
                 new_rows="sum(if(added = month_end, new_rows, 0))",

@@ -10,7 +10,7 @@ from formbook.datasets import CARDS, NAMED, PAYOUTS, RESULTS, Dataset
 from formbook.datasets.finishing_tables import CELLS
 from formbook.datasets.past_runs import history_headers, run_numbers_in, widen_history
 from formbook.operators.extraction import extract, row_count, source_order, text_rows
-from formbook.operators.relational import coerce_numeric, named
+from formbook.operators.relational import aliased, coerce_numeric
 from formbook.sinks.csv import append_csv, export_csv, export_snapshot
 from formbook.sinks.tables import append_report
 from formbook.sources.archive import RaceRange, scan_archive
@@ -35,7 +35,7 @@ def _extract_range(
     log.info("%s: %s rows", dataset.name, measured["rows"] or "no")
 
     rows = text_rows(pages, dataset)
-    per_day = rows.rollup("race_date").agg(*named(races="count_if(row_no = 1)", row_count="count(*)"))
+    per_day = rows.rollup("race_date").agg(*aliased(races="count_if(row_no = 1)", row_count="count(*)"))
     append_report(per_day.withColumn("dataset", F.lit(dataset.name)), f"{folder}/reports/races_per_day")
     return rows
 

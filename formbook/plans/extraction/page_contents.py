@@ -10,7 +10,7 @@ from formbook.functions.keys import race_date, site
 from formbook.functions.text import blank_to_null, matched, tokens
 from formbook.operators.captures import current_pages, label_captures, race_captures
 from formbook.operators.elements import HREF, NODES, TAG, TEXT, TIGHT_TEXT, Find, Reading, record, select_elements
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.sources.tables import read_table
 
 ELEMENT = record(text=TEXT, tight_text=TIGHT_TEXT, nodes=NODES, href=HREF)
@@ -38,7 +38,7 @@ def list_matches(pages: DataFrame, selections: Mapping[str, Reading]) -> DataFra
         .select(
             *keys,
             "selection",
-            *named(
+            *aliased(
                 match_no="at + 1",
                 element_text="element.text",
                 tight_text="element.tight_text",
@@ -71,7 +71,7 @@ def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("url", "table_at", "row_at", "posexplode(cells) AS (cell_at, cell)")
         .select(
             "url",
-            *named(
+            *aliased(
                 table_no="table_at + 1",
                 row_no="row_at + 1",
                 cell_no="cell_at + 1",
@@ -92,7 +92,7 @@ def entity_links(spark: SparkSession, data_dir: str) -> DataFrame:
         .selectExpr("race_id", "inline(links)")
         .select(
             "race_id",
-            *named(
+            *aliased(
                 entity=matched("href", profile, 1),
                 entity_id=matched("href", profile, 2),
                 name=blank_to_null("text"),
@@ -104,10 +104,10 @@ def entity_links(spark: SparkSession, data_dir: str) -> DataFrame:
     # Counting by name and by race in one aggregate keeps the parse out of the plan a second time.
     tallies = links.groupingSets([[*entity, "name"], [*entity, "race_id"]], *entity, "name", "race_id")
     return (
-        tallies.agg(*named(seen="count(*)"))
+        tallies.agg(*aliased(seen="count(*)"))
         .groupBy(*entity)
         .agg(
-            *named(
+            *aliased(
                 entity_name="min_by(name, struct(-seen, name)) FILTER (WHERE name IS NOT NULL)",
                 links="sum(seen) FILTER (WHERE race_id IS NOT NULL)",
                 races="count(race_id)",

@@ -10,7 +10,7 @@ from formbook.functions.numbers import number, whole_number
 from formbook.functions.racing import place
 from formbook.operators.extraction import extract, row_count
 from formbook.operators.meetings import with_venue_name
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.sources.tables import read_table
 
 
@@ -26,7 +26,7 @@ def race_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
         for payouts in (win_payouts, F.col("payouts"))
     )
     races = pages.groupBy("race_id").agg(
-        *named(
+        *aliased(
             venue=venue(),
             race_name="max(get(named, 0).race_name)",
             result_count=F.max(row_count(RESULTS)),
@@ -41,7 +41,7 @@ def race_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
         "venue_name",
         "race_name",
         "result_count",
-        *named(winner_name="winner.horse_name", winner_id="winner.horse_id", winner_odds=number("winner.win_odds")),
+        *aliased(winner_name="winner.horse_name", winner_id="winner.horse_id", winner_odds=number("winner.win_odds")),
         "win_payout_yen",
         "top_payout_yen",
         "card_count",

@@ -9,7 +9,7 @@ from formbook.functions.bets import SHOW, WIN
 from formbook.functions.numbers import number
 from formbook.functions.racing import known_id, place, run_date, seconds
 from formbook.functions.text import blank_to_null
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.operators.saved_rows import current_rows, past_runs, prices_by_horse, runners, valid_payouts
 from formbook.sinks.tables import write_table, write_yearly_table
 from formbook.sources.tables import read_table
@@ -24,7 +24,7 @@ def run_histories(card_rows: DataFrame) -> DataFrame:
         .where("run_date IS NOT NULL")
         .groupBy("horse_id", "run_date")
         .agg(
-            *named(
+            *aliased(
                 run="max_by(run, struct(race_id, ~row_id, -entry_no))",
                 sightings="count(*)",
                 finish_conflict="(min(nullif(run.finish, '')) <> max(run.finish)) IS TRUE",
@@ -33,7 +33,7 @@ def run_histories(card_rows: DataFrame) -> DataFrame:
         .select(
             "horse_id",
             "run_date",
-            *named(
+            *aliased(
                 venue_name=blank_to_null(F.translate("run.meeting", "0123456789", "")),
                 course=blank_to_null("run.course"),
                 place=place("run.finish"),
@@ -60,9 +60,9 @@ def speed_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     history = run_histories(read_table(spark, data_dir, "card_rows"))
     runs = materialize(history.select("horse_id", "run_date", "venue_name", "course", "seconds").dropna())
     course, track = ["venue_name", "course"], ["run_date", "venue_name", "surface"]
-    pars = runs.groupBy(*course).agg(*named(par_seconds="median(seconds)", surface="left(course, 1)"))
+    pars = runs.groupBy(*course).agg(*aliased(par_seconds="median(seconds)", surface="left(course, 1)"))
     against_par = runs.join(pars, course)
-    variants = against_par.groupBy(*track).agg(*named(track_variant="median(seconds / par_seconds)"))
+    variants = against_par.groupBy(*track).agg(*aliased(track_variant="median(seconds / par_seconds)"))
     return against_par.join(variants, track).selectExpr(
         *runs.columns, "par_seconds", "track_variant", "100 * par_seconds * track_variant / seconds AS figure"
     )
@@ -93,12 +93,12 @@ def card_outcomes(spark: SparkSession, data_dir: str, *, output: str | None = No
     A payout is 0 if the race paid that bet on other horses only, and null if it paid none.
     """
     results = runners(read_table(spark, data_dir, "result_rows")).select(
-        "race_id", "horse_no", *named(has_result="true", place=place(), final_odds="odds")
+        "race_id", "horse_no", *aliased(has_result="true", place=place(), final_odds="odds")
     )
     prices = (
         prices_by_horse(valid_payouts(read_table(spark, data_dir, "payout_rows")), WIN, SHOW)
         .groupBy("race_id")
-        .agg(*named(prices="map_from_entries(collect_list(struct(bet_type, prices)))"))
+        .agg(*aliased(prices="map_from_entries(collect_list(struct(bet_type, prices)))"))
     )
     win_yen, show_yen = (
         F.when(paid.isNotNull(), F.zeroifnull(paid[F.col("horse_no")]))
@@ -106,7 +106,9 @@ def card_outcomes(spark: SparkSession, data_dir: str, *, output: str | None = No
     )
     outcomes = (
         entrants(read_table(spark, data_dir, "card_rows"))
-        .select("race_id", "horse_no", "horse_id", "card_odds", "past_count", "past_wins", "mean_past_place", "days_off")
+        .select(
+            "race_id", "horse_no", "horse_id", "card_odds", "past_count", "past_wins", "mean_past_place", "days_off"
+        )
         .join(results, ["race_id", "horse_no"], "left")
         .join(prices, "race_id", "left")
         .withColumns({"has_result": F.isnotnull("has_result"), "win_yen": win_yen, "show_yen": show_yen})

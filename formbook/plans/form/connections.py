@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.operators.saved_rows import priced_starts, starts
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize
@@ -17,7 +17,7 @@ def daily_form(rides: DataFrame, person_id: str, recent_days: int) -> DataFrame:
     days = (
         rides.where(F.isnotnull(person_id))
         .groupBy(person_id, "race_date")
-        .agg(*named(starts="count(*)", wins="count_if(won)", day_no="unix_date(race_date)"))
+        .agg(*aliased(starts="count(*)", wins="count_if(won)", day_no="unix_date(race_date)"))
     )
     career = Window.partitionBy(person_id).orderBy("day_no")
     spans = {"recent": -recent_days, "career": Window.unboundedPreceding}
@@ -47,7 +47,7 @@ def jockey_season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("jockey_id IS NOT NULL")
         .groupBy("race_year", "jockey_id")
         .agg(
-            *named(
+            *aliased(
                 starts="count(*)",
                 wins="count_if(won)",
                 second_places="count_if(place = 2)",
@@ -60,7 +60,7 @@ def jockey_season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     at_least_as_good = F.sum("jockeys").over(Window.partitionBy("race_year").orderBy(*map(F.desc, record)))
     ranks = (
         seasons.groupBy("race_year", *record)
-        .agg(*named(jockeys="count(*)"))
+        .agg(*aliased(jockeys="count(*)"))
         .withColumn("season_rank", (at_least_as_good - F.col("jockeys") + 1).cast("int"))
     )
     ranked = seasons.join(ranks, ["race_year", *record])
@@ -68,7 +68,9 @@ def jockey_season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         ranked.where(F.col("season_rank") <= LEADERS)
         .join(year_before, ["race_year", "jockey_id"], "left")
-        .selectExpr("race_year", "jockey_id", "season_rank", "starts", *record, "wins / starts AS win_rate", "previous_rank")
+        .selectExpr(
+            "race_year", "jockey_id", "season_rank", "starts", *record, "wins / starts AS win_rate", "previous_rank"
+        )
     )
 
 
@@ -78,9 +80,11 @@ def jockey_trainer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         priced_starts(read_table(spark, data_dir, "result_rows"))
         .where("jockey_id IS NOT NULL AND trainer_id IS NOT NULL")
         .groupBy("jockey_id", "trainer_id")
-        .agg(*named(starts="count(*)", wins="count_if(won)", expected_wins="sum(market_chance)"))
+        .agg(*aliased(starts="count(*)", wins="count_if(won)", expected_wins="sum(market_chance)"))
     )
-    trainers = pairs.groupBy("trainer_id").agg(*named(trainer_starts="sum(starts)"))
+    trainers = pairs.groupBy("trainer_id").agg(*aliased(trainer_starts="sum(starts)"))
     return pairs.join(trainers, "trainer_id").selectExpr(
-        *pairs.columns, "try_divide(wins, expected_wins) AS actual_to_expected", "starts / trainer_starts AS trainer_share"
+        *pairs.columns,
+        "try_divide(wins, expected_wins) AS actual_to_expected",
+        "starts / trainer_starts AS trainer_share",
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions import racing
 from formbook.functions.numbers import number
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.operators.saved_rows import current_rows
 from formbook.sources.tables import read_table
 
@@ -18,7 +18,7 @@ def runner_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rows(read_table(spark, data_dir, "result_rows")).select(
         "row_id",
         "race_id",
-        *named(
+        *aliased(
             outcome=racing.outcome(),
             place=racing.place(),
             sex=sex,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formbook.operators.components import with_component
-from formbook.operators.relational import named, union_all
+from formbook.operators.relational import aliased, union_all
 from formbook.operators.saved_rows import placings, starts
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize, materialize_counted
@@ -19,14 +19,14 @@ def _pairs_outside_largest_races(placed: DataFrame) -> DataFrame:
     """
     field = F.count("*").over(Window.partitionBy("race_id"))
     sized = placed.withColumn("race", F.struct(field.alias("field"), "race_id", "place"))
-    largest = sized.groupBy("horse_id").agg(*named(largest="max(race)"))
+    largest = sized.groupBy("horse_id").agg(*aliased(largest="max(race)"))
     kept = materialize(sized.join(largest, "horse_id").where("race_id <> largest.race_id").drop("race"))
     return (
         kept.alias("a")
         .join(kept.alias("b"), "race_id")
         .where("(a.largest, a.horse_id) < (b.largest, b.horse_id)")
         .groupBy(
-            *named(
+            *aliased(
                 horse="a.horse_id",
                 rival="b.horse_id",
                 spared_race="a.largest.race_id",
@@ -34,7 +34,7 @@ def _pairs_outside_largest_races(placed: DataFrame) -> DataFrame:
             )
         )
         .agg(
-            *named(
+            *aliased(
                 races="count(*)",
                 ahead="count_if(a.place < b.place)",
                 behind="count_if(a.place > b.place)",
@@ -85,11 +85,11 @@ def form_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("anchor", F.min("node").over(Window.partitionBy("race_id")))
     )
     horses = entries.groupBy("race_year", "horse_id", "node").agg(
-        *named(anchored_races="count(DISTINCT if(node = anchor, race_id, NULL))")
+        *aliased(anchored_races="count(DISTINCT if(node = anchor, race_id, NULL))")
     )
     grouped = materialize(with_component(horses, "node", entries.selectExpr("node AS a", "anchor AS b")))
     groups = grouped.groupBy("component").agg(
-        *named(group_id="min(horse_id)", group_horses="count(*)", group_races="sum(anchored_races)")
+        *aliased(group_id="min(horse_id)", group_horses="count(*)", group_races="sum(anchored_races)")
     )
     return grouped.join(groups, "component").select("race_year", "horse_id", "group_id", "group_horses", "group_races")
 
@@ -105,7 +105,7 @@ def _conquerors(placed: DataFrame, frontier: DataFrame) -> DataFrame:
         .withColumn("champion_id", F.min("champion_id").over(behind))
         .where("champion_id IS NOT NULL")
         .groupBy("race_year", "horse_id")
-        .agg(*named(champion_id="min(champion_id)"))
+        .agg(*aliased(champion_id="min(champion_id)"))
     )
 
 
@@ -117,8 +117,8 @@ def form_line_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     horse = ["race_year", "horse_id"]
     placed = placings(read_table(spark, data_dir, "result_rows"))
     placed = materialize(placed.selectExpr(*horse, "race_id", "bigint(place) AS place"))
-    records = placed.groupBy(*horse).agg(*named(wins="int(count_if(place = 1))"))
-    most_wins = records.groupBy("race_year").agg(*named(wins="max(wins)")).where("wins > 0")
+    records = placed.groupBy(*horse).agg(*aliased(wins="int(count_if(place = 1))"))
+    most_wins = records.groupBy("race_year").agg(*aliased(wins="max(wins)")).where("wins > 0")
     found = records.join(most_wins, ["race_year", "wins"]).selectExpr(*horse, "horse_id AS champion_id")
 
     levels = []

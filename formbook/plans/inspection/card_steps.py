@@ -7,7 +7,7 @@ from formbook.datasets import CARDS, COUNTED_CARDS
 from formbook.datasets.cards import card_lines, field_size
 from formbook.functions.numbers import whole_number
 from formbook.operators.extraction import parse_current_pages, select_current_pages, text_rows
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.sources.tables import read_table
 
 
@@ -19,13 +19,15 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_field_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the runners on each card, and find the furthest past run that it has a line for."""
     furthest = "array_max(transform(lines.run_digits, digits -> try_cast(digits AS INT)))"
-    return _lines(spark, data_dir).select("race_id", *named(field_size=field_size(F.col("lines")), last_run_no=furthest))
+    return _lines(spark, data_dir).select(
+        "race_id", *aliased(field_size=field_size(F.col("lines")), last_run_no=furthest)
+    )
 
 
 def card_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the labels in use on cards with the field each is read as, which exposes look-alikes."""
     lines = _lines(spark, data_dir).selectExpr("race_id", "inline(lines)")
-    return lines.groupBy("label", "runner_field").agg(*named(lines="count(*)", last_race_id="max(race_id)"))
+    return lines.groupBy("label", "runner_field").agg(*aliased(lines="count(*)", last_race_id="max(race_id)"))
 
 
 def card_entrants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,5 +39,5 @@ def card_entrants(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_column_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count on each card the entrants whose number is not their column's position from the right."""
     in_place = whole_number("horse_no").eqNullSafe(F.col("row_no"))
-    counts = named(entrants="count(*)", out_of_place=F.count_if(~in_place))
+    counts = aliased(entrants="count(*)", out_of_place=F.count_if(~in_place))
     return card_entrants(spark, data_dir).groupBy("race_id").agg(*counts)

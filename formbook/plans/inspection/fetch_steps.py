@@ -6,7 +6,7 @@ from formbook.functions.keys import format_day, page_url
 from formbook.operators.captures import label_captures, latest_accepted, race_captures
 from formbook.operators.extraction import page_kind
 from formbook.operators.meetings import races_of
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.operators.requests import check_requests, date_spine, requested_meetings
 from formbook.sources.tables import read_table
 
@@ -15,7 +15,7 @@ def requested_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days that each dataset is requested for, and by how many valid requests."""
     valid = check_requests(read_table(spark, data_dir, "crawl_requests")).where("rejection IS NULL")
     days = date_spine(valid.select("dataset", "first_day", "last_day"))
-    return days.groupBy("dataset", "race_date").agg(*named(day_key=format_day("race_date"), requests="count(*)"))
+    return days.groupBy("dataset", "race_date").agg(*aliased(day_key=format_day("race_date"), requests="count(*)"))
 
 
 def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         label_captures(read_table(spark, data_dir, "race_pages"))
         .groupBy("kind", "status", "accepted")
-        .agg(*named(captures="count(DISTINCT capture_id)"))
+        .agg(*aliased(captures="count(DISTINCT capture_id)"))
     )
 
 
@@ -38,7 +38,7 @@ def requested_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     meetings = (
         requested_meetings(check_requests(read_table(spark, data_dir, "crawl_requests")))
         .groupBy(page_kind().alias("kind"), "meeting_id")
-        .agg(*named(requests="count(*)"))
+        .agg(*aliased(requests="count(*)"))
     )
     current = latest_accepted(race_captures(read_table(spark, data_dir, "race_pages")), "kind", "race_id")
     attached = races_of(meetings).join(current, ["kind", "race_id"], "left")

@@ -8,7 +8,7 @@ from formbook.datasets.finishing_tables import race_name
 from formbook.datasets.payouts import printed_bets
 from formbook.functions.keys import meeting_id, race_no
 from formbook.operators.extraction import parse_current_pages, rows_per_page, select_current_pages, text_rows
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.sources.tables import read_table
 
 
@@ -20,7 +20,7 @@ def _row_widths(dataset: Dataset) -> Column:
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cells in each row of the table that a dataset reads, to see why rows were dropped."""
     selected = select_current_pages(read_table(spark, data_dir, "race_pages"), *COUNTED_DATASETS)
-    widths = named(**{dataset.name: _row_widths(dataset) for dataset in COUNTED_DATASETS})
+    widths = aliased(**{dataset.name: _row_widths(dataset) for dataset in COUNTED_DATASETS})
     return (
         selected.unpivot("race_id", widths, "dataset", "widths")
         .selectExpr("dataset", "race_id", "posexplode(widths) AS (at, cells)")
@@ -62,5 +62,5 @@ def meeting_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
         rows_per_page(parsed, *COUNTED_DATASETS)
         .where("page_rows > 0")
         .groupBy("dataset", meeting_id().alias("meeting_id"))
-        .agg(*named(races="count(*)", row_count="sum(page_rows)", kept=F.bool_or(race_no() == 1)))
+        .agg(*aliased(races="count(*)", row_count="sum(page_rows)", kept=F.bool_or(race_no() == 1)))
     )

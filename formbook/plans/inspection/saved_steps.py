@@ -30,7 +30,8 @@ def typed_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread the past runs of the current saved cards into eleven columns for each run number."""
-    cards = materialize(current_rows(read_table(spark, data_dir, "card_rows")).select("row_id", *CARDS.headers, "past_runs"))
+    current = current_rows(read_table(spark, data_dir, "card_rows"))
+    cards = materialize(current.select("row_id", *CARDS.headers, "past_runs"))
     return widen_history(cards, run_numbers_in(cards))
 
 

@@ -12,7 +12,7 @@ from formbook.files import Folder
 from formbook.functions.keys import race_month
 from formbook.operators.captures import race_captures
 from formbook.operators.extraction import extract, typed_rows
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.sinks.tables import replace_partitions
 from formbook.sources.archive import RaceRange
 from formbook.sources.tables import read_table
@@ -64,7 +64,7 @@ class BackfillRun:
         for at in range(0, len(months), months_per_step):
             step = months[at : at + months_per_step]
             count = self.write(step)
-            entries = named(race_month=F.explode(F.lit(list(step))), completed_by=F.lit(self.number))
+            entries = aliased(race_month=F.explode(F.lit(list(step))), completed_by=F.lit(self.number))
             self._spark.range(0, 1, numPartitions=1).select(*entries).write.mode("append").parquet(self._record)
             log.info("run %d completed %s to %s with %d rows", self.number, step[0], step[-1], count)
 
@@ -73,7 +73,7 @@ class BackfillRun:
         return (
             self._stored(self._table, "race_id string, race_month date")
             .groupBy("race_month")
-            .agg(*named(races="count(DISTINCT race_id)", row_count="count(*)"))
+            .agg(*aliased(races="count(DISTINCT race_id)", row_count="count(*)"))
             .join(self._completed(), "race_month")
         )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from formbook.datasets import DATASETS
 from formbook.functions.keys import meeting_id, race_year
 from formbook.operators.extraction import extract, typed_rows
-from formbook.operators.relational import named, union_all
+from formbook.operators.relational import aliased, union_all
 from formbook.sinks.tables import replace_partitions
 from formbook.sources.archive import RaceRange
 from formbook.sources.tables import read_table
@@ -35,5 +35,5 @@ def archive_full_load(
     for name, dataset in DATASETS.items():
         table = replace_partitions(typed_rows(pages, dataset, "race_year"), f"{folder}/{name}", "race_year", years)
         stored.append(table.select(F.lit(name).alias("dataset"), "race_year", "race_id", "row_no"))
-    totals = named(meetings=F.count_distinct(meeting_id()), races="count_if(row_no = 1)", row_count="count(*)")
+    totals = aliased(meetings=F.count_distinct(meeting_id()), races="count_if(row_no = 1)", row_count="count(*)")
     return union_all(stored).groupBy("dataset", "race_year").agg(*totals)

@@ -4,12 +4,14 @@ A merge writes only the incoming races and becomes visible at once, so one that
 table as it was.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formbook.datasets import RESULTS
 from formbook.operators.extraction import extract, typed_rows
-from formbook.operators.relational import coerce_numeric, named, slices
+from formbook.operators.relational import aliased, coerce_numeric, slices
 from formbook.operators.saved_rows import current_rows, keyless_rows
 from formbook.sinks.keyed_store import KeyedStore
 from formbook.sinks.tables import append_report
@@ -22,26 +24,33 @@ def loaded_results(spark: SparkSession, folder: str) -> KeyedStore:
     return KeyedStore(spark, f"{folder}/loaded", [RESULTS.name], keys=["race_id"], version=["load_id"])
 
 
-def merge_loads(table: KeyedStore, loads: DataFrame) -> None:
-    """Merge saved rows of whole loads. Order does not matter, nor does merging a load again."""
-    rows = current_rows(loads).select("row_id", "load_id", *RESULTS.headers)
-    table.commit(table.next_batch_id(), coerce_numeric(rows, RESULTS.numeric))
+def _merge_batches(saved: DataFrame, batches: Sequence[DataFrame], folder: str) -> DataFrame:
+    """Merge batches of whole loads. Their order does not matter, nor does merging one again."""
+    append_report(keyless_rows(saved), f"{folder}/quarantine")
+    table, columns = loaded_results(saved.sparkSession, folder), ["row_id", "load_id", *RESULTS.headers]
+    for loads in batches:
+        table.commit(table.next_batch_id(), coerce_numeric(current_rows(loads).select(*columns), RESULTS.numeric))
+    return table.read().select(*columns)
+
+
+def results_merge(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Merge the saved result loads into the typed table in the output; a reload replaces a whole race.
+
+    An old load that arrives late changes nothing. Rows without a race key go to ``quarantine``.
+    """
+    saved = read_table(spark, data_dir, "result_rows")
+    return _merge_batches(saved, [saved], output_folder(spark, output))
 
 
 def results_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Merge all saved result loads into a typed table, where a reload replaces a whole race.
+    """Merge the saved result loads in batches, as unreliable deliveries would bring them.
 
-    The loads are applied as unreliable deliveries would bring them: the newest third ahead of its
-    turn, and the oldest third again at the end. Rows without a race key go to ``quarantine``.
+    The newest third comes ahead of its turn, and the oldest third again at the end. The table ends
+    up as after one :func:`results_merge`.
     """
-    folder = output_folder(spark, output)
     saved = read_table(spark, data_dir, "result_rows")
-    append_report(keyless_rows(saved), f"{folder}/quarantine")
-    table = loaded_results(spark, folder)
     oldest, middle, newest = slices(saved, F.col("load_id"), 3)
-    for loads in (oldest, newest, middle, oldest):
-        merge_loads(table, loads)
-    return table.read().select("row_id", "load_id", *RESULTS.headers)
+    return _merge_batches(saved, [oldest, newest, middle, oldest], output_folder(spark, output))
 
 
 def _count_changes(before: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -50,7 +59,7 @@ def _count_changes(before: DataFrame, incoming: DataFrame) -> DataFrame:
         for side, rows in {"stored": before, "incoming": incoming}.items()
     )
     return old.join(new, "race_id", "full").agg(
-        *named(
+        *aliased(
             inserted="count_if(stored IS NULL)",
             replaced="count_if(stored AND incoming)",
             untouched="count_if(incoming IS NULL)",

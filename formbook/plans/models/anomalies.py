@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.functions.bets import BRACKET_QUINELLA, ticket_chance
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.operators.saved_rows import runners, valid_payouts
 from formbook.sinks.tables import write_table
 from formbook.sources.tables import read_table
@@ -24,7 +24,7 @@ def priced_combinations(payout_rows: DataFrame, result_rows: DataFrame) -> DataF
         .where("odds IS NOT NULL")
         .groupBy("race_id")
         .agg(
-            *named(
+            *aliased(
                 book="sum(1 / odds)",
                 odds="map_from_entries(collect_list(struct(horse_no, odds)) FILTER (WHERE horse_no BETWEEN 0 AND 99))",
             )
@@ -36,7 +36,8 @@ def priced_combinations(payout_rows: DataFrame, result_rows: DataFrame) -> DataF
         .join(markets, "race_id")
         .where("forall(legs, leg -> map_contains_key(odds, leg))")
         .withColumn("chances", F.expr("transform(legs, leg -> greatest(1 / odds[leg] / book, 1e-9))"))
-        .select("row_id", "race_id", "bet_type", "payout_yen", F.ln(ticket_chance(F.col("chances"))).alias("log_chance"))
+        .withColumn("log_chance", F.ln(ticket_chance(F.col("chances"))))
+        .select("row_id", "race_id", "bet_type", "payout_yen", "log_chance")
     )
 
 
@@ -47,9 +48,9 @@ def _with_expected_yen(payouts: DataFrame, examples: DataFrame) -> DataFrame:
     of eight bet types, which bounds the broadcasts.
     """
     slope = f"if(count(*) < {ROWS_FOR_SLOPE}, -1, nvl(regr_slope(ln(payout_yen), log_chance), -1))"
-    slopes = examples.groupBy("bet_type").agg(*named(slope=f"round(greatest(-2, least(0, {slope})), 6)"))
+    slopes = examples.groupBy("bet_type").agg(*aliased(slope=f"round(greatest(-2, least(0, {slope})), 6)"))
     sloped = payouts.join(F.broadcast(slopes), "bet_type", "left").fillna(-1.0, ["slope"])
-    heights = sloped.groupBy("bet_type").agg(*named(height="median(round(ln(payout_yen) - slope * log_chance, 3))"))
+    heights = sloped.groupBy("bet_type").agg(*aliased(height="median(round(ln(payout_yen) - slope * log_chance, 3))"))
     priced = sloped.join(F.broadcast(heights), "bet_type")
     return priced.selectExpr(*payouts.columns, "exp(round(height + slope * log_chance, 9)) AS expected_yen")
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 
 NEWTON_PASSES = 4
 # Weights are cut to this many decimals, so that the order of summation leaves no trace in them.
@@ -73,13 +73,15 @@ def _derivatives(examples: DataFrame, model: ChoiceModel) -> dict[int, tuple[np.
     periods = (
         examples.withColumn("likelihood", F.exp(model.utility("period")))
         .groupBy("period", "race_id")
-        .agg(*named(terms=f"if(sum(credit) > 0, array({', '.join(terms)}), NULL)"))
+        .agg(*aliased(terms=f"if(sum(credit) > 0, array({', '.join(terms)}), NULL)"))
         .where("terms IS NOT NULL")
         .groupBy("period")
         .agg(F.expr(f"array({totals})"))
     )
     size = len(features)
-    return {period: (np.array(sums[:size]), np.reshape(sums[size:], (size, size))) for period, sums in periods.collect()}
+    return {
+        period: (np.array(sums[:size]), np.reshape(sums[size:], (size, size))) for period, sums in periods.collect()
+    }
 
 
 def fit_choice_model(examples: DataFrame, features: Sequence[str], prior_spread: float) -> ChoiceModel:

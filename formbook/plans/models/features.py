@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.racing import known_id
-from formbook.operators.relational import named, union_all
+from formbook.operators.relational import aliased, union_all
 from formbook.operators.saved_rows import read_results, rivals_beaten, runners
 from formbook.plans.form.card_form import entrants
 from formbook.workspace import materialize
@@ -38,7 +38,7 @@ def card_features(card_rows: DataFrame) -> DataFrame:
         "race_year",
         "horse_no",
         "card_odds",
-        *named(horse_id=known_id("horse_id"), **CARD_FORM),
+        *aliased(horse_id=known_id("horse_id"), **CARD_FORM),
         F.expr(f"-ln(least(coalesce(card_odds, {MISSING_ODDS}), 1e6))").alias(MARKET),
         F.expr(f"ln({MISSING_ODDS} / least(coalesce(card_odds, {MISSING_ODDS}), 100))").alias(BACKING),
     )
@@ -51,7 +51,7 @@ def _record_before(cards: DataFrame, results: DataFrame) -> DataFrame:
         union_all([results.select(*horse_day, "score"), cards.select(*horse_day)])
         .where("horse_id IS NOT NULL")
         .groupBy(*horse_day)
-        .agg(*named(above_par="sum(4 * score - 2)", runs="count(score)"))
+        .agg(*aliased(above_par="sum(4 * score - 2)", runs="count(score)"))
     )
     earlier = Window.partitionBy("horse_id").orderBy("race_date").rowsBetween(Window.unboundedPreceding, -1)
     return days.select(*horse_day, (F.sum("above_par").over(earlier) / (F.sum("runs").over(earlier) + 3)).alias(RECORD))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.operators.saved_rows import share_of_race
 from formbook.plans.models.choice import fit_and_reload
 from formbook.plans.models.features import (
@@ -44,11 +44,11 @@ def win_probability_model(
     from it stays close to the market. ``reports/held_out_loss`` compares the two.
     """
     folder = output_folder(spark, output)
-    examples = _read_entrants(spark, data_dir).select("*", *named(offset=MARKET, credit="double(place <=> 1)"))
+    examples = _read_entrants(spark, data_dir).select("*", *aliased(offset=MARKET, credit="double(place <=> 1)"))
     scored = _score_holdout(examples, [BACKING, RECORD, *CARD_FORM], CORRECTION_SPREAD, holdout_year, folder).select(
         "race_id",
         "horse_no",
-        *named(
+        *aliased(
             win_probability=share_of_race(F.exp("utility")),
             market_chance=share_of_race(F.exp(MARKET)),
             equal_chance=share_of_race(F.lit(1)),
@@ -56,7 +56,7 @@ def win_probability_model(
         ),
     )
     forecasts = write_table(scored, f"{folder}/forecasts")
-    losses = named(
+    losses = aliased(
         races="count(*)",
         model_loss="avg(-ln(win_probability))",
         card_odds_loss="avg(-ln(market_chance))",
@@ -82,7 +82,7 @@ def ordered_pair_share(ranked: DataFrame) -> DataFrame:
         .withColumn("lower", F.expr("getbit(predicted_rank, digit) = 1"))
         .withColumn("right", F.when(F.col("lower"), F.count_if(~F.col("lower")).over(ahead)))
         .withColumn("wrong", F.when(~F.col("lower"), F.count_if("lower").over(ahead)))
-        .agg(*named(pairs="zeroifnull(sum(coalesce(right, wrong)))", in_order="zeroifnull(sum(right))"))
+        .agg(*aliased(pairs="zeroifnull(sum(coalesce(right, wrong)))", in_order="zeroifnull(sum(right))"))
         .withColumn("share_in_order", F.try_divide("in_order", "pairs"))
     )
 
@@ -96,7 +96,7 @@ def finish_order_model(
     ranking (Cao et al., 2007). ``reports/held_out_order`` says how many pairs it gets right.
     """
     folder = output_folder(spark, output)
-    examples = _read_entrants(spark, data_dir).select("*", *named(offset="0D", credit="zeroifnull(score)"))
+    examples = _read_entrants(spark, data_dir).select("*", *aliased(offset="0D", credit="zeroifnull(score)"))
     best_first = Window.partitionBy("race_id").orderBy(F.round("utility", 9).desc(), "horse_no")
     ranked = _score_holdout(examples, [RECORD, *CARD_FORM], FORM_SPREAD, holdout_year, folder).select(
         "race_id", "horse_no", F.row_number().over(best_first).alias("predicted_rank"), "place"

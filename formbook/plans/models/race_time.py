@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.text import matched
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.plans.form.card_form import run_histories
 from formbook.plans.models.features import HOLDOUT_YEAR
 from formbook.sinks.tables import append_report, write_table
@@ -36,7 +36,9 @@ def _against_par(runs: DataFrame, courses: DataFrame) -> DataFrame:
     return (
         runs.join(courses.select("course", "par"), "course", "left")
         .withColumn("par", par)
-        .withColumn("deviation", F.expr(f"greatest(-{LARGEST_DEVIATION}, least({LARGEST_DEVIATION}, ln(seconds / par)))"))
+        .withColumn(
+            "deviation", F.expr(f"greatest(-{LARGEST_DEVIATION}, least({LARGEST_DEVIATION}, ln(seconds / par)))")
+        )
         .withColumn("form", F.zeroifnull(form))
     )
 
@@ -52,10 +54,10 @@ class RaceTimeModel:
     @classmethod
     def fit(cls, runs: DataFrame, path: str) -> "RaceTimeModel":
         """Learn from ``runs``, save the tables under ``path`` and return the saved model."""
-        pars = named(runs="count(*)", par="median(seconds)", mean_seconds="avg(seconds)")
+        pars = aliased(runs="count(*)", par="median(seconds)", mean_seconds="avg(seconds)")
         courses = write_table(runs.groupBy("course").agg(*pars), f"{path}/courses")
         measured = materialize(_against_par(runs, courses))
-        effect = named(effect=f"round(sum(deviation) / (count(*) + {VENUE_PRIOR_RUNS}), 9)")
+        effect = aliased(effect=f"round(sum(deviation) / (count(*) + {VENUE_PRIOR_RUNS}), 9)")
         slope = "round(greatest(0, least(1, zeroifnull(regr_slope(deviation, form)))), 6) AS weight"
         write_table(measured.groupBy("venue_name").agg(*effect), f"{path}/venues")
         write_table(measured.selectExpr(slope), f"{path}/form_weight")

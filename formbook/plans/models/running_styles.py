@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.racing import positions
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.operators.saved_rows import starts
 from formbook.sinks.tables import write_table
 from formbook.sources.tables import read_table
@@ -33,7 +33,7 @@ def running_positions(result_rows: DataFrame) -> DataFrame:
         .withColumns({"field": F.count("*").over(Window.partitionBy("race_id")), "positions": positions()})
         .dropna(subset=["horse_id", "place", "positions"])
         .groupBy("horse_id")
-        .agg(*named(starts="int(count(*))", **means))
+        .agg(*aliased(starts="int(count(*))", **means))
         .where(F.col("starts") >= MIN_STARTS)
     )
 
@@ -67,7 +67,7 @@ def _centres_front_first(horses: DataFrame, centres: list[Point]) -> list[Point]
 
     If k-means has left a style empty, the horse furthest from any centre founds it.
     """
-    summary = named(
+    summary = aliased(
         early="avg(mean_early)",
         furthest=F.max(F.struct(F.array_min(_distances(centres)), F.array("mean_early", "mean_late"))),
     )

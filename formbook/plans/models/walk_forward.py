@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.bets import EXACTA, QUINELLA, STAKE_YEN, TRIFECTA, TRIO, WIN, canonical_legs, ticket_chance
 from formbook.functions.keys import is_race_key, race_year
-from formbook.operators.relational import named, top_per_key
+from formbook.operators.relational import aliased, top_per_key
 from formbook.operators.saved_rows import share_of_race, valid_payouts
 from formbook.plans.betting.backtests import settle
 from formbook.plans.models.choice import fit_and_reload
@@ -22,7 +22,7 @@ STAKED_BETS = (QUINELLA, EXACTA, TRIO, TRIFECTA)
 def walk_forward_chances(card_rows: DataFrame, payout_rows: DataFrame, folder: str) -> DataFrame:
     """Give priced card runners a ``win_probability``, in races that paid a win, after the first year."""
     priced = card_features(card_rows).where("card_odds IS NOT NULL")
-    labels = named(period="race_year", offset=MARKET, credit="double(returned_yen > 0)")
+    labels = aliased(period="race_year", offset=MARKET, credit="double(returned_yen > 0)")
     examples = materialize(settle(priced, payout_rows, WIN).select("*", *labels))
     model = fit_and_reload(examples, [BACKING, *CARD_FORM], CORRECTION_SPREAD, f"{folder}/model")
     first_year = card_rows.where(is_race_key()).agg(F.min(race_year())).scalar()
@@ -42,7 +42,7 @@ def value_bet_walk_forward(spark: SparkSession, data_dir: str, *, output: str |
     settled = walk_forward_chances(card_rows, payout_rows, folder).select(
         *columns,
         "race_year",
-        *named(
+        *aliased(
             stake_yen=f"if({is_value}, {STAKE_YEN}L, 0)",
             returned_yen=f"if({is_value}, returned_yen, 0)",
             market_chance=share_of_race(F.exp(MARKET)),
@@ -51,7 +51,7 @@ def value_bet_walk_forward(spark: SparkSession, data_dir: str, *, output: str |
     )
     bets = write_table(settled, f"{folder}/bets")
     years = bets.groupBy("race_year").agg(
-        *named(
+        *aliased(
             stake_yen="sum(stake_yen)",
             returned_yen="sum(returned_yen)",
             model_loss="avg(-ln(win_probability)) FILTER (WHERE sole_winner)",
@@ -72,14 +72,16 @@ def _tickets_on_leaders(chances: DataFrame, leaders: int) -> DataFrame:
     return (
         top_per_key(chances, ["race_id"], [F.round("win_probability", 12).desc(), "horse_no"], leaders, "rank")
         .groupBy("race_id")
-        .agg(*named(leaders="sort_array(collect_list(struct(rank, horse_no, win_probability)))"))
+        .agg(*aliased(leaders="sort_array(collect_list(struct(rank, horse_no, win_probability)))"))
         .selectExpr("*", f"inline(array({patterns})) AS (bet_type, picks)")
         .where("array_max(picks) < size(leaders)")
         .withColumn("picked", F.expr("transform(picks, at -> leaders[at])"))
         .select(
             "race_id",
             "bet_type",
-            *named(legs=canonical_legs(F.col("picked.horse_no")), chance=ticket_chance(F.col("picked.win_probability"))),
+            *aliased(
+                legs=canonical_legs(F.col("picked.horse_no")), chance=ticket_chance(F.col("picked.win_probability"))
+            ),
         )
     )
 
@@ -110,7 +112,7 @@ def multi_bet_staking_backtest(
         .join(payouts, ["race_id", "bet_type", "legs"], "left")
         .groupBy("race_id")
         .agg(
-            *named(
+            *aliased(
                 race_year=race_year(),
                 tickets="int(count(*))",
                 hits="int(count(payout_yen))",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from formbook.datasets import RESULTS
 from formbook.operators.captures import fetch_captures, page_digest, race_captures
 from formbook.operators.extraction import parse_pages, row_count, typed_rows
-from formbook.operators.relational import first_per_key, named
+from formbook.operators.relational import aliased, first_per_key
 from formbook.operators.running import with_previous
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize
@@ -18,8 +18,8 @@ def _versioned_fetches(captures: DataFrame) -> DataFrame:
     """Give each fetch a ``version``, the first capture with the same html, for pages that changed."""
     fetches = captures.select("race_id", "capture_id", "fetched_at", page_digest().alias("digest"))
     fetches = materialize(fetches.distinct())
-    versions = fetches.groupBy("race_id", "digest").agg(*named(version="min(capture_id)"))
-    changed = fetches.groupBy("race_id").agg(*named(changed="min(digest) <> max(digest)")).where("changed")
+    versions = fetches.groupBy("race_id", "digest").agg(*aliased(version="min(capture_id)"))
+    changed = fetches.groupBy("race_id").agg(*aliased(changed="min(digest) <> max(digest)")).where("changed")
     return fetches.join(versions.join(changed, "race_id", "left_semi"), ["race_id", "digest"]).drop("digest")
 
 
@@ -34,7 +34,7 @@ def _differences(steps: DataFrame, horses: DataFrame) -> DataFrame:
     return (
         sides.join(horses, "version")
         .groupBy("race_id", "capture_id", "horse_no", "previous_capture_id")
-        .agg(*named(old="max(compared) FILTER (WHERE NOT is_new)", new="max(compared) FILTER (WHERE is_new)"))
+        .agg(*aliased(old="max(compared) FILTER (WHERE NOT is_new)", new="max(compared) FILTER (WHERE is_new)"))
         .where("old IS DISTINCT FROM new")
         .selectExpr(
             "* EXCEPT (old, new)",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.keys import is_race_key, meeting_id, race_date, race_no, venue
 from formbook.operators.meetings import with_venue_name
-from formbook.operators.relational import named, union_all
+from formbook.operators.relational import aliased, union_all
 from formbook.operators.saved_rows import current_rows
 from formbook.sources.tables import read_table
 
@@ -18,11 +18,11 @@ def daily_race_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         current_rows(read_table(spark, data_dir, f"{table}_rows")).select("race_id", F.lit(table).alias("saved"))
         for table in SAVED
     )
-    races = rows.groupBy("race_id").agg(*named(**{table: f"count_if(saved = '{table}')" for table in SAVED}))
+    races = rows.groupBy("race_id").agg(*aliased(**{table: f"count_if(saved = '{table}')" for table in SAVED}))
     return races.groupBy(race_date().alias("race_date")).agg(
-        *named(**{f"{table}_races": f"count_if({table} > 0)" for table in SAVED}),
-        *named(complete_races=F.count_if(F.least(*SAVED) > 0)),
-        *named(**{f"{table}_count": f"sum({table})" for table in SAVED}),
+        *aliased(**{f"{table}_races": f"count_if({table} > 0)" for table in SAVED}),
+        *aliased(complete_races=F.count_if(F.least(*SAVED) > 0)),
+        *aliased(**{f"{table}_count": f"sum({table})" for table in SAVED}),
     )
 
 
@@ -42,7 +42,7 @@ def held_meetings(spark: SparkSession, data_dir: str) -> DataFrame:
         "race_date",
         "venue",
         "venue_name",
-        *named(
+        *aliased(
             meeting_no=F.row_number().over(season),
             races="size(held)",
             last_race_no="array_max(held)",

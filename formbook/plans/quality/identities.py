@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.racing import base_name, birth_year, known_id
 from formbook.operators.components import with_component
-from formbook.operators.relational import named, union_all
+from formbook.operators.relational import aliased, union_all
 from formbook.operators.saved_rows import current_rows
 from formbook.plans.exports.recovery import last_record_per_runner, named_records
 from formbook.sources.tables import read_table
@@ -14,12 +14,12 @@ from formbook.workspace import materialize
 
 def named_runner_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the runners of the named results files the id of the one horse that fits name and age."""
-    identity = named(base_name=base_name(), birth_year=birth_year())
+    identity = aliased(base_name=base_name(), birth_year=birth_year())
     horses = (
         current_rows(read_table(spark, data_dir, "result_rows"))
         .select(*identity, known_id("horse_id").alias("horse_id"))
         .groupBy("base_name", "birth_year")
-        .agg(*named(candidates="int(count(DISTINCT horse_id))", horse_id="min(horse_id)"))
+        .agg(*aliased(candidates="int(count(DISTINCT horse_id))", horse_id="min(horse_id)"))
     )
     sound = named_records(read_table(spark, data_dir, "export_files")).where("flaw IS NULL")
     runners = last_record_per_runner(sound).select("race_id", "horse_no", *identity)
@@ -40,7 +40,7 @@ def horse_identity_repair(spark: SparkSession, data_dir: str) -> DataFrame:
             current_rows(read_table(spark, data_dir, table)).select(
                 "row_id",
                 "race_id",
-                *named(
+                *aliased(
                     dataset=F.lit(dataset),
                     horse_id=known_id("horse_id"),
                     name=F.concat(birth_year().cast("string"), F.lit(" "), base_name()),
@@ -50,10 +50,10 @@ def horse_identity_repair(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     # A name holds a space and an id does not, so the two never collide as nodes.
-    sightings = rows.groupBy("horse_id", "name").agg(*named(seen="count(*)", node="coalesce(horse_id, name)"))
+    sightings = rows.groupBy("horse_id", "name").agg(*aliased(seen="count(*)", node="coalesce(horse_id, name)"))
     grouped = materialize(with_component(sightings, "node", sightings.selectExpr("horse_id AS a", "name AS b")))
     groups = grouped.groupBy("component").agg(
-        *named(group_rows="sum(seen)", known_ids="int(count(DISTINCT horse_id))", only_id="min(horse_id)")
+        *aliased(group_rows="sum(seen)", known_ids="int(count(DISTINCT horse_id))", only_id="min(horse_id)")
     )
     by_name = grouped.where("horse_id IS NULL").select("name", "component").join(groups, "component")
     return (

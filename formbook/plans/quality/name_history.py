@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.racing import base_name, known_id
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.operators.saved_rows import current_rows
 from formbook.sinks.tables import write_table
 from formbook.sources.tables import read_table
@@ -31,7 +31,7 @@ def _monthly_pieces(sightings: DataFrame) -> DataFrame:
         .withColumn("renamed", F.col("entity_name") != F.lag("entity_name").over(in_order))
         .withColumn("piece", F.count_if("renamed").over(in_order))
         .groupBy(*ENTITY, "month", "piece", "entity_name")
-        .agg(*named(since="min(race_date)", sightings="count(*)"))
+        .agg(*aliased(since="min(race_date)", sightings="count(*)"))
         .withColumn("until", F.lead("since").over(month.orderBy("piece")))
     )
 
@@ -39,7 +39,7 @@ def _monthly_pieces(sightings: DataFrame) -> DataFrame:
 def _link_months(pieces: DataFrame) -> DataFrame:
     """Find the version that each month opens with, and the day on which the next month's starts."""
     months = pieces.groupBy(*ENTITY, "month").agg(
-        *named(
+        *aliased(
             opening_name="min_by(entity_name, piece)",
             closing_name="max_by(entity_name, piece)",
             renamings="max(piece)",
@@ -64,9 +64,9 @@ def name_history(spark: SparkSession, data_dir: str, *, output: str | None = Non
     pieces = materialize(_monthly_pieces(_sightings(current_rows(read_table(spark, data_dir, "result_rows")))))
     history = (
         pieces.join(_link_months(pieces), [*ENTITY, "month"])
-        .groupBy(*ENTITY, *named(version_no="int(opening_version + piece)"), "entity_name")
+        .groupBy(*ENTITY, *aliased(version_no="int(opening_version + piece)"), "entity_name")
         .agg(
-            *named(
+            *aliased(
                 valid_from="min(since)",
                 valid_to="max_by(coalesce(until, next_month_since), month)",
                 sightings="sum(sightings)",

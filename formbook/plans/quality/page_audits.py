@@ -11,7 +11,7 @@ from formbook.functions.numbers import whole_number
 from formbook.operators.captures import current_pages, race_captures
 from formbook.operators.elements import ANY_TAG, TAG, TEXT, Find, select_elements
 from formbook.operators.extraction import extract
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize
 
@@ -35,10 +35,10 @@ def page_layouts(pages: DataFrame) -> DataFrame:
 def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find page layouts other than the usual one, which reading by position gets silently wrong."""
     pages = page_layouts(current_pages(race_captures(read_table(spark, data_dir, "race_pages"))))
-    spans = named(page_count="count(*)", first_race_id="min(race_id)", last_race_id="max(race_id)")
+    spans = aliased(page_count="count(*)", first_race_id="min(race_id)", last_race_id="max(race_id)")
     layouts = materialize(pages.groupBy("kind", "layout").agg(*spans))
     kinds = layouts.groupBy("kind").agg(
-        *named(pages="sum(page_count)", usual="min_by(layout, struct(-page_count, layout))")
+        *aliased(pages="sum(page_count)", usual="min_by(layout, struct(-page_count, layout))")
     )
     return layouts.join(kinds, "kind").selectExpr(
         *layouts.columns, "page_count / pages AS share", "layout = usual AS is_usual"
@@ -46,7 +46,7 @@ def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compared_values(row: Column) -> Column:
-    return F.struct(*named(horse_no=row["horse_no"], finish=row["finish"], race_time=row["race_time"]))
+    return F.struct(*aliased(horse_no=row["horse_no"], finish=row["finish"], race_time=row["race_time"]))
 
 
 def named_vs_id_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +62,10 @@ def named_vs_id_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         pages.select("race_id", (F.col("kind") == NAMED.kind).alias("is_named"), F.inline(rows))
         .groupBy("race_id", whole_number("horse_no"), "finish", "race_time")
-        .agg(*named(in_named="count_if(is_named)", in_results="count_if(NOT is_named)"))
+        .agg(*aliased(in_named="count_if(is_named)", in_results="count_if(NOT is_named)"))
         .groupBy("race_id")
         .agg(
-            *named(
+            *aliased(
                 named_count="int(sum(in_named))",
                 result_count="int(sum(in_results))",
                 matched="int(sum(least(in_named, in_results)))",

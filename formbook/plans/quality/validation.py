@@ -7,7 +7,7 @@ from formbook.datasets import PAYOUTS, RESULTS, Dataset
 from formbook.functions.bets import NOT_SOLD, leg_count, legs
 from formbook.functions.numbers import read_as, whole_number
 from formbook.functions.racing import known_id, place, seconds
-from formbook.operators.relational import named, union_all
+from formbook.operators.relational import aliased, union_all
 from formbook.operators.saved_rows import current_rows, keyless_rows
 from formbook.sinks.tables import write_table
 from formbook.sources.tables import read_table
@@ -27,7 +27,7 @@ def lost_values(saved: DataFrame, dataset: Dataset) -> DataFrame:
         lost.unpivot("race_id", list(dataset.numeric), "column_name", "raw_value")
         .where("raw_value IS NOT NULL")
         .groupBy("column_name", "raw_value")
-        .agg(*named(row_count="count(*)", races="count(DISTINCT race_id)", first_race_id="min(race_id)"))
+        .agg(*aliased(row_count="count(*)", races="count(DISTINCT race_id)", first_race_id="min(race_id)"))
         .withColumn("share", F.try_divide("row_count", F.lit(total)))
     )
 
@@ -54,7 +54,7 @@ def _row_findings() -> dict[str, Column]:
 
 def check_races(rows: DataFrame) -> DataFrame:
     """Count each race's current result rows by finding, and name its ``failed_checks``."""
-    read = named(place=place(), seconds=seconds(), number=whole_number("horse_no"))
+    read = aliased(place=place(), seconds=seconds(), number=whole_number("horse_no"))
     findings = _row_findings()
     failures = [F.when(F.col("winners") == 0, "no_winner"), *(F.when(F.col(name) > 0, name) for name in FATAL_CHECKS)]
     return (
@@ -62,7 +62,7 @@ def check_races(rows: DataFrame) -> DataFrame:
         .repartition("race_id")
         .withColumns(findings)
         .groupBy("race_id")
-        .agg(*named(row_count="int(count(*))", **{name: f"int(count_if({name}))" for name in findings}))
+        .agg(*aliased(row_count="int(count(*))", **{name: f"int(count_if({name}))" for name in findings}))
         .withColumn("failed_checks", F.array_compact(F.array(*failures)))
     )
 

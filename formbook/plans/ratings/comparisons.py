@@ -8,7 +8,6 @@ that array, and the work of one task, is bounded whatever a race holds.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from formbook.operators.relational import named
 from formbook.operators.saved_rows import placings, rivals_beaten
 
 BLOCK_SIZE = 256

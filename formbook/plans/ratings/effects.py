@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.operators.fixed_point import solve_fixed_point
-from formbook.operators.relational import named, union_all
+from formbook.operators.relational import aliased, union_all
 from formbook.operators.saved_rows import current_rows, read_results, rivals_beaten
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize
@@ -20,7 +20,7 @@ def _best_effects(partnerships: DataFrame, side: str, others: DataFrame) -> Data
     return (
         partnerships.join(others.select(other_side, "value"), other_side)
         .groupBy(side)
-        .agg(*named(value=f"sum(above_par - rides * value) / (sum(rides) + {PENALTY})", row_count="sum(rides)"))
+        .agg(*aliased(value=f"sum(above_par - rides * value) / (sum(rides) + {PENALTY})", row_count="sum(rides)"))
     )
 
 
@@ -35,7 +35,7 @@ def horse_jockey_effects(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("horse_id", "jockey_id", rivals_beaten().alias("score"))
         .dropna()
         .groupBy("horse_id", "jockey_id")
-        .agg(*named(rides="count(*)", above_par=F.sum(F.col("score") - PAR_SCORE)))
+        .agg(*aliased(rides="count(*)", above_par=F.sum(F.col("score") - PAR_SCORE)))
     )
 
     def sweep(jockeys: DataFrame) -> DataFrame:
@@ -47,6 +47,8 @@ def horse_jockey_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     horses = _best_effects(partnerships, "horse_id", settled)
     effects = {"horse": horses, "jockey": _best_effects(partnerships, "jockey_id", horses)}
     return union_all(
-        side.selectExpr(f"'{entity}' AS entity", f"{entity}_id AS entity_id", "row_count", f"value + {PAR_SCORE} AS rating")
+        side.selectExpr(
+            f"'{entity}' AS entity", f"{entity}_id AS entity_id", "row_count", f"value + {PAR_SCORE} AS rating"
+        )
         for entity, side in effects.items()
     )

@@ -9,7 +9,7 @@ from math import log
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.plans.ratings.comparisons import contests, with_performance
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize, materialize_measured, work_folder
@@ -17,7 +17,8 @@ from formbook.workspace import materialize, materialize_measured, work_folder
 FIRST_RATING = 1500
 K_FACTOR = 32
 POINTS_PER_LOG_ODDS = 400 / log(10)
-QUARTERS_PER_STEP = 4
+# More quarters in a step mean fewer ledgers written, but each is shuffled again for the next.
+QUARTERS_PER_STEP = 2
 LEDGER_SCHEMA = "horse_id string, last_quarter date, quarter_start date, races int, change double"
 
 
@@ -45,7 +46,7 @@ def horse_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each horse's Elo rating through the quarters in which it raced."""
     placed = contests(read_table(spark, data_dir, "result_rows"))
     dated = materialize(placed.selectExpr("* EXCEPT (race_date)", "trunc(race_date, 'quarter') AS quarter_start"))
-    retirements = dated.groupBy("horse_id").agg(*named(last_quarter="max(quarter_start)"))
+    retirements = dated.groupBy("horse_id").agg(*aliased(last_quarter="max(quarter_start)"))
     entries, measured = materialize_measured(
         dated.join(retirements, "horse_id").orderBy("quarter_start", "race_id"),
         quarters=F.expr("sort_array(collect_set(string(quarter_start)))"),
@@ -57,7 +58,7 @@ def horse_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         ledger = _brought_forward(ledgers.parquet(*paths[-1:]), quarters[0])
         for quarter in quarters:
             ledger = _rate_quarter(ledger, entries.where(f"quarter_start = DATE '{quarter}'"))
-        totals = named(races="int(count_if(block = facing))", change="sum(change)")
+        totals = aliased(races="int(count_if(block = facing))", change="sum(change)")
         paths.append(f"{folder}/{quarters[0]}")
         ledger.groupBy("horse_id", "last_quarter", "quarter_start").agg(*totals).write.parquet(paths[-1])
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.operators.fixed_point import solve_fixed_point
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.plans.ratings.comparisons import contests, with_performance
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize
@@ -19,9 +19,9 @@ def fit_strengths(entries: DataFrame) -> DataFrame:
 
     def newton_step(ratings: DataFrame) -> DataFrame:
         step = "greatest(-1D, least(1D, (sum(surplus) - max(value)) / (sum(slope) + 1)))"
-        return with_performance(entries.join(ratings, "horse_id")).groupBy("horse_id").agg(*named(step=step))
+        return with_performance(entries.join(ratings, "horse_id")).groupBy("horse_id").agg(*aliased(step=step))
 
-    horses = entries.groupBy("horse_id").agg(*named(races="int(count_if(block = facing))"))
+    horses = entries.groupBy("horse_id").agg(*aliased(races="int(count_if(block = facing))"))
     fitted = solve_fixed_point(horses.select("horse_id"), newton_step, TOLERANCE)
     return horses.join(fitted, "horse_id").selectExpr("horse_id", "races", "exp(value) AS strength")
 

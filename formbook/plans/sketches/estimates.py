@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.keys import season, venue
 from formbook.functions.times import utc_week_start
-from formbook.operators.relational import named, with_subtotals
+from formbook.operators.relational import aliased, with_subtotals
 from formbook.operators.saved_rows import starts, valid_payouts
 from formbook.sinks.tables import write_table
 from formbook.sources.tables import read_table
@@ -30,12 +30,13 @@ def approx_active_horses(spark: SparkSession, data_dir: str, *, output: str | No
     sketches = {name: F.hll_sketch_agg(ids, DISTINCT_SKETCH_BITS) for name, ids in counted.items()}
     cells = (
         starts(read_table(spark, data_dir, "result_rows"))
-        .groupBy(*named(season=season(), venue=venue()))
-        .agg(*named(starts="count(*)", **sketches))
+        .groupBy(*aliased(season=season(), venue=venue()))
+        .agg(*aliased(starts="count(*)", **sketches))
     )
     stored = write_table(cells, f"{output_folder(spark, output)}/activity_sketches")
     estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name, True)) for name in counted}
-    return with_subtotals(stored, "season", "venue").groupBy("season", "venue").agg(*named(starts="sum(starts)", **estimates))
+    levels = with_subtotals(stored, "season", "venue")
+    return levels.groupBy("season", "venue").agg(*aliased(starts="sum(starts)", **estimates))
 
 
 def approx_payout_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,7 @@ def approx_payout_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         with_subtotals(payouts, "season")
         .groupBy("bet_type", "season")
-        .agg(*named(payouts="count(*)", yen=quantiles))
+        .agg(*aliased(payouts="count(*)", yen=quantiles))
         .selectExpr("* EXCEPT (yen)", "yen[0] AS p50_yen", "yen[1] AS p90_yen", "yen[2] AS p99_yen")
     )
 
@@ -57,7 +58,7 @@ def approx_busiest_urls(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("capture_id", "url", utc_week_start("fetched_at").alias("week_start"))
         .distinct()
         .groupBy("week_start")
-        .agg(*named(week_captures="count(*)", busiest=f"approx_top_k(url, {int(1 / BUSY_SHARE)}, {TRACKED_URLS})"))
+        .agg(*aliased(week_captures="count(*)", busiest=f"approx_top_k(url, {int(1 / BUSY_SHARE)}, {TRACKED_URLS})"))
         .selectExpr("week_start", "week_captures", "inline(busiest) AS (url, captures)")
         .where(F.col("captures") >= F.col("week_captures") * BUSY_SHARE)
         .select("week_start", "url", "week_captures", "captures")

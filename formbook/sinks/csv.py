@@ -16,7 +16,7 @@ from formbook.functions import ColumnOrName
 from formbook.functions.keys import format_day
 from formbook.functions.numbers import plain_decimal
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 FINAL_SUFFIX = ".csv"
 SNAPSHOT_SUFFIX = "_temp.csv"
 # How many digits of the race key name each period that a file can cover.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -38,7 +38,7 @@ def read_raw_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     in_file = Window.partitionBy("file_name").orderBy("split")
     splits = (
         lines.groupBy("file_name", "split")
-        .agg(*named(quotes="sum(quotes)", odd_lines="count_if(odd)", even_lines="count_if(NOT odd)"))
+        .agg(*aliased(quotes="sum(quotes)", odd_lines="count_if(odd)", even_lines="count_if(NOT odd)"))
         .withColumn("opens_quoted", (F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1)
         .withColumn("records", F.expr("if(opens_quoted, odd_lines, even_lines)"))
         .withColumn("records_before", F.sum("records").over(in_file) - F.col("records"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formbook.functions.keys import RACES_PER_MEETING, meeting_id, race_no
 from formbook.functions.times import utc_hour_start
 from formbook.operators.captures import label_captures, race_captures
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.sinks.keyed_store import KeyedStore
 from formbook.streaming.feed import publish_updates, run_stream, without_copies
 from formbook.workspace import output_folder
@@ -30,7 +30,7 @@ def meeting_progress(captures: DataFrame) -> DataFrame:
         race_captures(captures)
         .withColumns({"race_no": race_no(), "attempt": F.struct("accepted", "fetched_at", "capture_id", "status")})
         .groupBy("kind", meeting_id().alias("meeting_id"))
-        .agg(*named(races=f"array({telling})", last_fetched_at="max(fetched_at)"))
+        .agg(*aliased(races=f"array({telling})", last_fetched_at="max(fetched_at)"))
         .selectExpr(
             "kind",
             "meeting_id",
@@ -48,13 +48,13 @@ def fetch_health(captures: DataFrame) -> DataFrame:
         "kind",
         "status",
         "accepted",
-        *named(hour_start=utc_hour_start("fetched_at"), html_bytes="zeroifnull(octet_length(html))"),
+        *aliased(hour_start=utc_hour_start("fetched_at"), html_bytes="zeroifnull(octet_length(html))"),
     )
     return (
         without_copies(fetches, "capture_id")
         .groupBy("hour_start", "kind")
         .agg(
-            *named(
+            *aliased(
                 captures="count(*)",
                 accepted="count_if(accepted)",
                 not_found="count_if(status = 404)",
@@ -78,7 +78,9 @@ def _monitor(
 ) -> DataFrame:
     folder = output_folder(spark, output)
     store = KeyedStore(spark, f"{folder}/tables", [aggregate.__name__], keys)
-    run_stream(spark, data_dir, ["race_pages"], lambda captures: publish_updates(aggregate(captures), store), folder, follow)
+    run_stream(
+        spark, data_dir, ["race_pages"], lambda captures: publish_updates(aggregate(captures), store), folder, follow
+    )
     return store.read()
 
 

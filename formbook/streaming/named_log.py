@@ -9,7 +9,7 @@ from formbook.files import Folder
 from formbook.functions.keys import meeting_id, race_no
 from formbook.operators.captures import fetch_captures, page_digest, race_captures
 from formbook.operators.extraction import parse_pages, row_count, text_rows
-from formbook.operators.relational import named, union_all
+from formbook.operators.relational import aliased, union_all
 from formbook.plans.crawl.request_runs import tally_named_log
 from formbook.sinks.csv import append_csv
 from formbook.sinks.keyed_store import KeyedStore
@@ -18,6 +18,7 @@ from formbook.streaming.feed import run_stream
 from formbook.workspace import materialize, output_folder
 
 VERSION_KEY = ["meeting_id", "race_id", "digest"]
+LOG_ORDER = ["race_id", "capture_id", "row_no"]
 
 
 class NamedResultsLog:
@@ -38,8 +39,8 @@ class NamedResultsLog:
         if self._versions.has_batch(batch_id):
             return
         pages = race_captures(captures, NAMED.kind).where("accepted")
-        version = named(meeting_id=meeting_id(), race_id="race_id", digest=page_digest())
-        arrived = materialize(pages.groupBy(*version).agg(*named(capture_id="min(capture_id)")))
+        version = aliased(meeting_id=meeting_id(), race_id="race_id", digest=page_digest())
+        arrived = materialize(pages.groupBy(*version).agg(*aliased(capture_id="min(capture_id)")))
         earlier = []
         if (stored := self._versions.lookup(arrived.select("meeting_id"))) is not None:
             earlier = [materialize(stored).withColumn("is_new", F.lit(False))]
@@ -56,7 +57,7 @@ class NamedResultsLog:
             return
         rows = text_rows(materialize(versions), NAMED, "capture_id")
         with self._log.staging() as staging:
-            if append_csv(rows, f"{self._log.path}/{staging}/{name}", NAMED.headers, ["race_id", "capture_id", "row_no"]):
+            if append_csv(rows, f"{self._log.path}/{staging}/{name}", NAMED.headers, LOG_ORDER):
                 self._log.publish({f"{staging}/{name}": name})
 
     def writer(self, captures: DataFrame) -> DataStreamWriter:
@@ -72,7 +73,7 @@ class NamedResultsLog:
 def _released(versions: DataFrame) -> DataFrame:
     """Keep the new versions of open meetings, and all versions of meetings that have just opened."""
     openers = versions.where((race_no() == 1) & (row_count(NAMED) > 0))
-    opened = openers.groupBy("meeting_id").agg(*named(just_opened="bool_and(is_new)"))
+    opened = openers.groupBy("meeting_id").agg(*aliased(just_opened="bool_and(is_new)"))
     return versions.join(opened, "meeting_id").where("is_new OR just_opened")
 
 

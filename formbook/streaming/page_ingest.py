@@ -10,7 +10,7 @@ from formbook.datasets import CARDS, NAMED, PAYOUTS, RESULTS, Dataset
 from formbook.datasets.past_runs import lengthen_history
 from formbook.functions.keys import meeting_id, race_no
 from formbook.operators.extraction import parse_current_pages, row_count, typed_rows
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.sinks.keyed_store import KeyedStore
 from formbook.streaming.feed import run_stream
 from formbook.workspace import materialize, output_folder
@@ -102,6 +102,6 @@ def stream_cards_ingest(
 ) -> DataFrame:
     """Keep an entrants table and a past-runs table in step as race cards arrive and are refreshed."""
     entrants, past_runs = _ingest(spark, data_dir, CARDS, output, follow, CARD_TABLES)
-    counts = past_runs.groupBy("race_id", "row_no").agg(*named(runs="int(count(*))"))
+    counts = past_runs.groupBy("race_id", "row_no").agg(*aliased(runs="int(count(*))"))
     counted = entrants.join(counts, ["race_id", "row_no"], "left")
     return counted.selectExpr(*entrants.columns, "zeroifnull(runs) AS past_count")

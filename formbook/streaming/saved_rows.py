@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from formbook.functions.keys import is_race_key, race_year
 from formbook.functions.numbers import whole_number
 from formbook.functions.racing import is_start, known_id, odds, place
-from formbook.operators.relational import latest_version, named
+from formbook.operators.relational import aliased, latest_version
 from formbook.sinks.keyed_store import KeyedStore
 from formbook.streaming.feed import run_stream
 from formbook.workspace import materialize, output_folder
@@ -39,11 +39,11 @@ def match_runners(rows: DataFrame) -> DataFrame:
     return (
         rows.where("horse_no IS NOT NULL")
         .groupBy("race_id", "horse_no")
-        .agg(*named(card=runner.format("card"), result=runner.format("result")))
+        .agg(*aliased(card=runner.format("card"), result=runner.format("result")))
         .select(
             "race_id",
             "horse_no",
-            *named(
+            *aliased(
                 card_row_id="card.row_id",
                 result_row_id="result.row_id",
                 card_odds="card.odds",
@@ -71,9 +71,9 @@ class CardResultMatcher:
 
     def writer(self, card_rows: DataFrame, result_rows: DataFrame) -> DataStreamWriter:
         """Return a writer that matches the two streams."""
-        shared = named(horse_no=whole_number("horse_no"), horse_id=known_id("horse_id"), odds=odds())
-        cards = card_rows.select(*ROW_KEYS, *shared, *named(side="'card'", place="int(NULL)"))
-        results = result_rows.select(*ROW_KEYS, *shared, *named(side="'result'", place=place()))
+        shared = aliased(horse_no=whole_number("horse_no"), horse_id=known_id("horse_id"), odds=odds())
+        cards = card_rows.select(*ROW_KEYS, *shared, *aliased(side="'card'", place="int(NULL)"))
+        results = result_rows.select(*ROW_KEYS, *shared, *aliased(side="'result'", place=place()))
         return cards.unionByName(results).writeStream.foreachBatch(self._add_batch)
 
     def read(self) -> DataFrame:
@@ -98,7 +98,7 @@ class JockeyStandings:
         rides = _merge_rows(self._rides, batch, load_scope=["race_id"])
         self._rides.commit(batch_id, rides)
         years = rides.select("race_year").distinct()
-        tallies = named(
+        tallies = aliased(
             starts="count(*)", wins="count_if(place = 1)", top3="count_if(place <= 3)", last_race_id="max(race_id)"
         )
         counted = self._rides.lookup(years).where("started AND jockey_id IS NOT NULL")
@@ -106,7 +106,7 @@ class JockeyStandings:
 
     def writer(self, result_rows: DataFrame) -> DataStreamWriter:
         """Return a writer that keeps the standings of a stream of results."""
-        ride = named(race_year=race_year(), jockey_id=known_id("jockey_id"), place=place(), started=is_start())
+        ride = aliased(race_year=race_year(), jockey_id=known_id("jockey_id"), place=place(), started=is_start())
         return result_rows.select(*ROW_KEYS, *ride).writeStream.foreachBatch(self._add_batch)
 
     def read(self) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from formbook.functions.keys import meeting_id, race_no
 from formbook.functions.times import period_no
 from formbook.operators.captures import race_captures
-from formbook.operators.relational import named
+from formbook.operators.relational import aliased
 from formbook.sinks.keyed_store import KeyedStore
 from formbook.streaming.feed import run_stream, without_copies
 from formbook.workspace import materialize, output_folder
@@ -25,13 +25,13 @@ VISIT_GAP_SECONDS = 600
 def fetch_bursts(captures: DataFrame) -> DataFrame:
     """Summarise a meeting's fetches within each second; every gap inside one is hasty."""
     fetches = race_captures(captures).select(
-        "capture_id", "kind", "fetched_at", "accepted", *named(meeting_id=meeting_id(), race_no=race_no())
+        "capture_id", "kind", "fetched_at", "accepted", *aliased(meeting_id=meeting_id(), race_no=race_no())
     )
     return (
         without_copies(fetches, "capture_id")
         .groupBy(*MEETING, period_no("fetched_at", HASTY_SECONDS).alias("second_no"))
         .agg(
-            *named(
+            *aliased(
                 started_at="min(fetched_at)",
                 ended_at="max(fetched_at)",
                 captures="count(*)",
@@ -50,7 +50,7 @@ def _gap_seconds(in_order: WindowSpec) -> Column:
 def _fuse(spans: DataFrame, group: str) -> DataFrame:
     """Merge the consecutive spans of each ``group``, given the ``gap`` before each."""
     return spans.groupBy(*MEETING, group).agg(
-        *named(
+        *aliased(
             started_at="min(started_at)",
             ended_at="max(ended_at)",
             captures="sum(captures)",

@@ -46,7 +46,9 @@ def horse_strengths(tables: Tables) -> Rows:
         np.add.at(curvature, (horses, horses), weights * chances * (1 - chances))
         np.add.at(curvature, (horses, rivals), -weights * chances * (1 - chances))
         ratings = ratings + np.linalg.solve(curvature, gradient)
-    return (dict(horse_id=horse, races=races[horse], strength=float(np.exp(ratings[at]))) for horse, at in index.items())
+    return (
+        dict(horse_id=horse, races=races[horse], strength=float(np.exp(ratings[at]))) for horse, at in index.items()
+    )
 
 
 def horse_elo_ratings(tables: Tables) -> Rows:

@@ -199,7 +199,9 @@ def _decoded(body: bytes | None) -> dict:
     rules += [("guess", charset) for charset in charsets if _is_valid(body, charset)]
     basis, charset = (*rules, ("fallback", "utf-8"))[0]
     body = body.removeprefix(codecs.BOM_UTF8)
-    return dict(basis=basis, charset=charset, damaged=not _is_valid(body, charset), html=body.decode(charset, "replace"))
+    return dict(
+        basis=basis, charset=charset, damaged=not _is_valid(body, charset), html=body.decode(charset, "replace")
+    )
 
 
 def decode_pages(tables: Tables) -> Rows:
@@ -266,7 +268,9 @@ def run_crawl_requests(tables: Tables) -> Rows:
 def _tally(log: list[dict]) -> Rows:
     for race_id, rows in grouped(log, "race_id").items():
         different = {tuple(omit(row, "row_no", "capture_id").values()) for row in rows}
-        yield dict(race_id=race_id, race_name=rows[0]["race_name"] or None, row_count=len(rows), distinct_rows=len(different))
+        yield dict(
+            race_id=race_id, race_name=rows[0]["race_name"] or None, row_count=len(rows), distinct_rows=len(different)
+        )
 
 
 def named_results_append(tables: Tables) -> Rows:
@@ -353,7 +357,9 @@ def named_vs_id_results(tables: Tables) -> Rows:
     sides = [grouped(dataset_rows(tables, dataset), "race_id") for dataset in ("named", "results")]
     for race_id in {*sides[0], *sides[1]}:
         named, results = (
-            Counter((whole(row["horse_no"]), row["finish"], row["race_time"]) for row in side[race_id]) for side in sides
+            Counter(
+                (whole(row["horse_no"]), row["finish"], row["race_time"]) for row in side[race_id]
+            ) for side in sides
         )
         both = "agree" if named == results else "differ"
         yield dict(

@@ -121,7 +121,12 @@ def _past_fields(cell: Element) -> dict:
     ]
     rows = [row for table in cell.all("table", "zensouTable")[:1] for row in table.all("tr")]
     found = [(names.split(), search(rows[at])) for at, names, search in places if at < len(rows)]
-    return {name: each.text for names, elements in found if len(elements) >= len(names) for name, each in zip(names, elements)}
+    return {
+        name: each.text
+        for names, elements in found
+        if len(elements) >= len(names)
+        for name, each in zip(names, elements)
+    }
 
 
 def _entrant(lines: list[CardLine], column: int) -> dict:

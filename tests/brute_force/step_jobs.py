@@ -7,7 +7,7 @@ from formbook.datasets.past_runs import PAST_FIELDS
 from tests.brute_force import pages
 from tests.brute_force.pages import DATASET_KINDS, current_pages, page_rows
 from tests.brute_force.tree import Element, parse
-from tests.brute_force.values import current_rows, day, grouped, omit, pick, whole
+from tests.brute_force.values import current_rows, day, grouped, omit, pick, typed_result, whole
 from tests.support.tables import Tables
 
 Rows = Iterator[dict]
@@ -61,7 +61,9 @@ def meeting_decisions(tables: Tables) -> Rows:
     for dataset in DATASET_KINDS:
         for meeting, rows in grouped(_ungated(tables, dataset), lambda row: row["race_id"][:10]).items():
             races = {row["race_id"] for row in rows}
-            yield dict(dataset=dataset, meeting_id=meeting, races=len(races), row_count=len(rows), kept=meeting + "01" in races)
+            yield dict(
+                dataset=dataset, meeting_id=meeting, races=len(races), row_count=len(rows), kept=meeting + "01" in races
+            )
 
 
 def card_field_sizes(tables: Tables) -> Rows:
@@ -91,12 +93,19 @@ def card_column_order(tables: Tables) -> Rows:
         yield dict(race_id=race_id, entrants=len(rows), out_of_place=out_of_place)
 
 
+def results_merge(tables: Tables) -> Rows:
+    rows = current_rows(tables["result_rows"])
+    return (typed_result(omit(row, "saved_at")) for row in rows)
+
+
 def wide_cards(tables: Tables) -> Rows:
     def numbered_runs(card: dict) -> list[dict]:
         return [run for run in card["past_runs"] or [] if run and run["run_no"] is not None and run["run_no"] >= 0]
 
     cards = current_rows(tables["card_rows"])
-    blank = {f"prev{run['run_no']}_{name}": None for card in cards for run in numbered_runs(card) for name in PAST_FIELDS}
+    blank = {
+        f"prev{run['run_no']}_{name}": None for card in cards for run in numbered_runs(card) for name in PAST_FIELDS
+    }
     for card in cards:
         cells = ((f"prev{run['run_no']}_{name}", run[name]) for run in numbered_runs(card) for name in PAST_FIELDS)
         filled = {column: value for column, value in cells if value is not None}

@@ -52,7 +52,9 @@ def tables(pytestconfig: pytest.Config, tmp_path_factory: pytest.TempPathFactory
 
 
 @pytest.fixture(scope="session")
-def runs(spark: SparkSession, tables: Tables, pool: ThreadPoolExecutor, tmp_path_factory: pytest.TempPathFactory) -> JobRuns:
+def runs(
+    spark: SparkSession, tables: Tables, pool: ThreadPoolExecutor, tmp_path_factory: pytest.TempPathFactory
+) -> JobRuns:
     """The runs of jobs over ``tables``."""
     return JobRuns(spark, tables.data_dir, tmp_path_factory.mktemp("outputs"), pool)
 

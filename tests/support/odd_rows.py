@@ -75,7 +75,19 @@ def _saved_tables(random: Random) -> dict[str, list[dict]]:
 def _mangled(html: str, random: Random) -> str:
     """Drop, repeat or recase a few tags, slip in stray markup, and perhaps cut the page short."""
     pieces = re.split("(<[^>]*>)", html)
-    strays = ["<table>", "</td>", "<tbody>", "<br>", "<!-- <td> -->", "&nbsp;", "\n ", "<a>", "<span>", "<td/>", "a < b"]
+    strays = [
+        "<table>",
+        "</td>",
+        "<tbody>",
+        "<br>",
+        "<!-- <td> -->",
+        "&nbsp;",
+        "\n ",
+        "<a>",
+        "<span>",
+        "<td/>",
+        "a < b",
+    ]
     for at in random.sample(range(1, len(pieces), 2), 3):
         pieces[at] = random.choice(["", pieces[at] * 2, pieces[at].upper(), pieces[at] + random.choice(strays)])
     return "".join(pieces if random.random() < 0.8 else pieces[: random.randrange(len(pieces))])
@@ -86,7 +98,9 @@ def _race_pages(random: Random) -> list[dict]:
     odd_runner = runner(2, finish="1.0", win_odds="1e9", horse_name=links, jockey="<a href>丙</a>", margin='a,"b"\nc')
     payouts = tr("単勝", 1, "1,500円", "ワイド", "1-2<br>1-3", "<b>500</b>円<br>800円", "余り")
     table = result_page(runner(1), odd_runner, runner(3, horse_no=1), tr("注記"), payouts=payouts)
-    repeated_run = tr(past_run_table("9", ()), past_run_table("1", ()), "surplus", label="斤量", attributes="class=zensou01")
+    repeated_run = tr(
+        past_run_table("9", ()), past_run_table("1", ()), "surplus", label="斤量", attributes="class=zensou01"
+    )
     far_run = tr(past_run_table(), label="前走", attributes="class='zensou14 zensou2'")
     unnumbered_run = tr(past_run_table(), "", label="馬\n番", attributes="class=zensou")
     pages = {"root": table, "result": table, "card": card_page(*card_lines(), repeated_run, far_run, unnumbered_run)}
@@ -132,9 +146,13 @@ def _export_files() -> list[dict]:
     named_record = '202003010102,"杯, ""一""\r\n二",1,1,{},ウマ1(外),牡4' + ",x" * 9 + ",{}\n"
     result_record = "202003010102,0,1,3.0,1, ウマ ,0001" + ",2.50" * 13
     return [
-        rows.export_file("named", named + "\n" + "".join(named_record.format(*pair) for pair in ["1a", "1a", "xa", "2a"])),
+        rows.export_file(
+            "named", named + "\n" + "".join(named_record.format(*pair) for pair in ["1a", "1a", "xa", "2a"])
+        ),
         rows.export_file("named", f"{named}\n{named_record.format('1.0', 'b')}{named}\n", at=5),
-        rows.export_file("results", f"\r\n{results}\r\n\r\n{result_record}\r\n \r\n{result_record},extra\r\n{result_record}"),
+        rows.export_file(
+            "results", f"\r\n{results}\r\n\r\n{result_record}\r\n \r\n{result_record},extra\r\n{result_record}"
+        ),
         rows.export_file("results", '馬名,レースID,馬名\nfirst,202003010103,second\n"",202003010103,"cut\noff', "a_temp.csv"),
         rows.export_file("results", "レースID,馬名\n202003010104,".encode() + b'\xe3\x81 5" tall\n,\n'),
         rows.export_file("results", "馬名\nno key column\n"),
@@ -151,7 +169,12 @@ def odd_tables() -> dict[str, list[dict]]:
     ranges = [("20200229", "20200301"), ("20200301", "20200229"), ("20190229", "20200301"), ("20200301", "2020-03-01")]
     ranges += [(None, "20200301"), ("20210228", "20210228"), ("20200101", "20200405")]
     venue_lists = [None, [], ["02", None, "01", "02", "1", "11"]]
-    web_pages = [None, "", "<title></title><NAV><A HREF=/a?b&amp;c/>x<a>y</nav><a>z", "<div class='ads'><div class='x ad'/>"]
+    web_pages = [
+        None,
+        "",
+        "<title></title><NAV><A HREF=/a?b&amp;c/>x<a>y</nav><a>z",
+        "<div class='ads'><div class='x ad'/>",
+    ]
     web_pages.append("<article><p>a<!-- <p> -->b<p> <script>'<p>'</script></p></p><b><p>c</article><p>d<h1>　&lt;")
     return _saved_tables(random) | {
         "race_pages": _race_pages(random),

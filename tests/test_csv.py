@@ -31,8 +31,8 @@ def test_export_writes_one_ordered_file_per_year(spark, tmp_path):
     paths = export_csv(spark.createDataFrame(ROWS, SCHEMA), str(tmp_path), "x", HEADERS, ["race_id"])
     assert paths == [f"{tmp_path}/x_2023.csv", f"{tmp_path}/x_2024.csv"]
     assert files_in(tmp_path) == {
-        "x_2023.csv": '﻿レースID,開催日,注,倍率\n202312310101,20231231,"two\r\nlines",0.1\n',
-        "x_2024.csv": "﻿レースID,開催日,注,倍率\n202401310101,20240131, padded　,57.0\n202401310102,20240131,,\n"
+        "x_2023.csv": '\ufeffレースID,開催日,注,倍率\n202312310101,20231231,"two\r\nlines",0.1\n',
+        "x_2024.csv": "\ufeffレースID,開催日,注,倍率\n202401310101,20240131, padded　,57.0\n202401310102,20240131,,\n"
         '202402100101,20240210,"say ""a"", b",10000000.0\n',
     }
 
@@ -44,9 +44,13 @@ def test_a_rerun_takes_over_its_own_years_only(spark, tmp_path):
     assert sorted(stored.collect()) == [("x_2023.csv", "202312310101"), ("x_2024.csv", "202401310102")]
 
 
-@pytest.mark.parametrize(("through", "months"), [(date(2024, 1, 30), ["202312"]), (date(2024, 1, 31), ["202312", "202401"])])
+@pytest.mark.parametrize(
+    ("through", "months"), [(date(2024, 1, 30), ["202312"]), (date(2024, 1, 31), ["202312", "202401"])]
+)
 def test_a_snapshot_has_finished_months_only(spark, tmp_path, through, months):
-    export_snapshot(spark.createDataFrame(ROWS, SCHEMA), str(tmp_path), "x", HEADERS, ["race_id"], through, file_per="month")
+    export_snapshot(
+        spark.createDataFrame(ROWS, SCHEMA), str(tmp_path), "x", HEADERS, ["race_id"], through, file_per="month"
+    )
     assert sorted(files_in(tmp_path)) == [f"x_{month}_temp.csv" for month in months]
 
 
@@ -56,14 +60,16 @@ def test_appending_twice_repeats_rows_and_leaves_earlier_files(spark, tmp_path):
     earlier = files_in(tmp_path)
     append_csv(rows, str(tmp_path), HEADERS, ["race_id"])
     assert earlier.items() <= files_in(tmp_path).items()
-    assert all(text.count("﻿レースID") == 1 for name, text in files_in(tmp_path).items() if name.endswith(".csv"))
+    assert all(text.count("\ufeffレースID") == 1 for name, text in files_in(tmp_path).items() if name.endswith(".csv"))
     assert read_csv(spark, [str(tmp_path)], list(HEADERS)).count() == 2 * len(ROWS)
 
 
 def test_awkward_text_survives_every_reader_even_across_splits(spark, tmp_path, configure):
     random = Random(5)
     notes = ["".join(random.choices('"\n\n\r, \\a馬', k=random.randint(1, 12))) for _ in range(300)]
-    rows = spark.createDataFrame([("202401010101", note, at) for at, note in enumerate(notes)], "race_id string, note string, at int")
+    rows = spark.createDataFrame(
+        [("202401010101", note, at) for at, note in enumerate(notes)], "race_id string, note string, at int"
+    )
     paths = export_csv(rows, str(tmp_path), "x", {"race_id": "id", "note": "note"}, ["at"])
     assert [row.note for row in read_csv(spark, paths, ["race_id", "note"]).collect()] == notes
 
@@ -76,6 +82,8 @@ def test_any_text_is_split_as_the_standard_reader_splits_it(spark):
     random = Random(6)
     texts = ["".join(random.choices('"",,\n\r a', k=random.randint(0, 14))) for _ in range(2000)]
     split = F.transform(split_records(F.col("text")), split_fields)
-    actual = [row[0] for row in spark.createDataFrame([(text,) for text in texts], "text string").select(split).collect()]
+    actual = [
+        row[0] for row in spark.createDataFrame([(text,) for text in texts], "text string").select(split).collect()
+    ]
     readers = (csv.reader(io.StringIO(text, newline="")) for text in texts)
     assert actual == [[[field or None for field in record] for record in reader if record] for reader in readers]

@@ -55,7 +55,9 @@ CASES = {
     "unlabelled past run": [(1, CARD.replace("<th>前走</th>", ""), 200)],
     "repeated label": [(1, card_page(*card_lines(), tr("50.0", "51.0", label="斤量")), 200)],
     "three figures": [(1, CARD.replace("<span>M</span>", ""), 200)],
-    "repeated run": [(1, card_page(*card_lines(), tr("", past_run_table("9", ()), label="再", attributes="class=zensou1")), 200)],
+    "repeated run": [
+        (1, card_page(*card_lines(), tr("", past_run_table("9", ()), label="再", attributes="class=zensou1")), 200)
+    ],
 }
 
 
@@ -86,7 +88,16 @@ def test_named_results_prefer_links_and_stay_text(found):
 
 
 def test_results_take_whole_cells_ids_and_numbers(found):
-    columns = ("horse_name", "horse_id", "jockey_id", "passing_order", "trainer", "trainer_id", "carried_weight", "popularity")
+    columns = (
+        "horse_name",
+        "horse_id",
+        "jockey_id",
+        "passing_order",
+        "trainer",
+        "trainer_id",
+        "carried_weight",
+        "popularity",
+    )
     assert found("finishing table", "results", *columns) == [
         ("アオ (外)", "0001", "001", "3 2", "[東]乙", "0034", 57.0, 1),
         ("クロ", "", "", "2 2", "[東]師", "07", None, None),
@@ -142,7 +153,9 @@ def test_card_variations(found):
     assert found("repeated label", "cards", "carried_weight") == [("51.0",), ("50.0",)]
 
 
-@pytest.mark.parametrize(("case", "finish", "race_time"), [("three figures", "3", None), ("repeated run", "9", "2:00.1")])
+@pytest.mark.parametrize(
+    ("case", "finish", "race_time"), [("three figures", "3", None), ("repeated run", "9", "2:00.1")]
+)
 def test_past_fields_are_all_or_none_and_the_last_set_wins(found, case, finish, race_time):
     ((past_run,),) = found(case, "cards", "past_runs")[0]
     assert (past_run["finish"], past_run["race_time"]) == (finish, race_time)
@@ -167,5 +180,7 @@ def test_too_many_ids_to_broadcast_give_the_same_pages(spark, tables, monkeypatc
 
 def test_the_site_is_a_setting(spark, configure):
     configure(SITE_SETTING, "http://mirror.example")
-    page = capture("202401010601", "result", FINISHING_TABLE, url="http://mirror.example/db/race/202401010601/raceresult.html")
+    page = capture(
+        "202401010601", "result", FINISHING_TABLE, url="http://mirror.example/db/race/202401010601/raceresult.html"
+    )
     assert typed_rows(extract(spark.createDataFrame([page], SCHEMAS["race_pages"]), RESULTS), RESULTS).count() == 2

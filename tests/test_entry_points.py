@@ -159,3 +159,8 @@ def test_every_job_has_help(capsys):
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
         assert name in capsys.readouterr().out and name in parser.format_help()
+
+
+def test_every_job_is_listed_in_the_documentation():
+    listing = (Path(__file__).parents[1] / "docs/jobs.md").read_text("utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in listing] == []

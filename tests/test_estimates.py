@@ -82,7 +82,9 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(runs, tables):
 
 
 def test_intervals_agree_with_resampling_the_bets_one_by_one(runs, tables):
-    paid = {(row["race_id"], *row["legs"]): row["yen"] for row in tables.term("valid_payouts") if row["bet_type"] == "単勝"}
+    paid = {
+        (row["race_id"], *row["legs"]): row["yen"] for row in tables.term("valid_payouts") if row["bet_type"] == "単勝"
+    }
     played = {race_id for race_id, _ in paid}
     backed = [row for row in tables.term("result_runners") if row["started"] and row["race_id"] in played]
     bets = grouped((row for row in backed if row["popularity"] is not None), "popularity")

@@ -24,7 +24,7 @@ def evaluate(spark):
 @pytest.mark.parametrize(
     ("function", "cases"),
     [
-        (text.strip, {"　\xa0\x1f a b\n": "a b", "​a": "​a", None: None}),
+        (text.strip, {"　\xa0\x1f a b\n": "a b", "\u200ba": "\u200ba", None: None}),
         (numbers.clean_money, {"1,230円": "1230", "発売なし": "発売なし"}),
         (elements.last_segment, {"/db/horse/01/": "01", "/db/horse/01": "01", "/a/?b=c": "?b=c", "/": "", None: ""}),
         (elements.second_last_segment, {"/db/horse/01/": "01", "/db/horse/01": "horse", "01": None, None: None}),
@@ -53,7 +53,9 @@ def test_reading_of_text(evaluate, function, cases):
 def test_numbers_are_read_as_python_reads_them(evaluate):
     texts = ["".join(letters) for size in range(5) for letters in product("05.e- f", repeat=size)]
     texts += [None, "inf", "NaN", "1e999", "１２", "1_000", "2147483648", "9007199254740993", "3.0000000000000000001"]
-    read = evaluate(lambda value: F.struct(*(numbers.read_as(value, kind) for kind in ("double", "int", "bigint"))), texts)
+    read = evaluate(
+        lambda value: F.struct(*(numbers.read_as(value, kind) for kind in ("double", "int", "bigint"))), texts
+    )
     assert read == [(values.number(each), values.whole(each), values.whole(each, 64)) for each in texts]
 
 
@@ -102,4 +104,6 @@ def test_chances_of_all_trifectas_add_up_to_one(evaluate):
 
 
 def test_weeks_follow_utc_and_not_the_session(evaluate):
-    assert evaluate(times.utc_week_start, [datetime(2026, 2, 1, 23, 59, tzinfo=UTC)], "timestamp") == [date(2026, 1, 26)]
+    assert evaluate(
+        times.utc_week_start, [datetime(2026, 2, 1, 23, 59, tzinfo=UTC)], "timestamp"
+    ) == [date(2026, 1, 26)]

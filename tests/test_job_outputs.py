@@ -37,7 +37,9 @@ def test_races_per_day_and_the_total_are_reported(run):
 
 @of_job("race_manifest")
 def test_rejected_requests_are_reported_with_the_reason(run):
-    reasons = {(row["start_date"], row["end_date"], row["rejection"]) for row in run.stored("reports/rejected_requests")}
+    reasons = {
+        (row["start_date"], row["end_date"], row["rejection"]) for row in run.stored("reports/rejected_requests")
+    }
     assert reasons >= {
         ("20200229", "20200301", "unknown_dataset"),
         ("20190229", "20200301", "bad_start_date"),
@@ -80,7 +82,9 @@ def test_every_result_is_either_clean_or_quarantined(run, tables):
     passed = {row["race_id"] for row in run.rows if row["passed"]}
     rows, quarantine = current_rows(tables["result_rows"]), run.stored("quarantine")
     failed = [row["row_id"] for row in rows if row["race_id"] not in passed]
-    assert Counter(row["row_id"] for row in run.stored("clean")) == Counter(row["row_id"] for row in rows) - Counter(failed)
+    assert Counter(
+        row["row_id"] for row in run.stored("clean")
+    ) == Counter(row["row_id"] for row in rows) - Counter(failed)
     assert Counter(row["row_id"] for row in quarantine) == Counter(failed + keyless_ids(tables["result_rows"]))
     assert all(row["failed_checks"] for row in quarantine)
 

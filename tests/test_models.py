@@ -118,7 +118,9 @@ def test_running_styles_are_tighter_than_four_equal_bands(runs, tables):
     styles = [rows for _, rows in sorted(grouped(run.rows, "style_no").items())]
     earliness = [fmean(row["mean_early"] for row in rows) for rows in styles]
     assert len(styles) == len(run.stored("centres")) == 4 and earliness == sorted(earliness)
-    assert spread(styles) <= 0.95 * spread(np.array_split(sorted(run.rows, key=itemgetter("mean_early", "horse_id")), 4))
+    assert spread(styles) <= 0.95 * spread(
+        np.array_split(sorted(run.rows, key=itemgetter("mean_early", "horse_id")), 4)
+    )
 
 
 def test_most_payouts_are_near_their_expected_amount(runs, tables):
@@ -139,7 +141,9 @@ def test_most_payouts_are_near_their_expected_amount(runs, tables):
 def test_value_bets_follow_the_rule_and_are_settled_by_the_payouts(runs, card_odds, paid):
     run, first_year = runs[value_bet_walk_forward], min(card_odds)[0][:4]
     played = {key[1] for key in paid if key[0] == "単勝" and key[1][:4] > first_year}
-    assert sorted(map(runner_key, run.rows)) == sorted(key for key, odds in card_odds.items() if odds and key[0] in played)
+    assert sorted(map(runner_key, run.rows)) == sorted(
+        key for key, odds in card_odds.items() if odds and key[0] in played
+    )
     for row in run.rows:
         staked = row["win_probability"] * card_odds[runner_key(row)] > 1
         assert (row["stake_yen"], row["returned_yen"]) == (100 * staked, paid.get(("単勝", *runner_key(row)), 0) * staked)
@@ -209,7 +213,9 @@ def rewritten_future(spark, tables, pool, selected_jobs, tmp_path_factory):
     return runs
 
 
-@pytest.mark.parametrize("job", [win_probability_model, finish_order_model, value_bet_walk_forward, race_time_model], ids=job_name)
+@pytest.mark.parametrize(
+    "job", [win_probability_model, finish_order_model, value_bet_walk_forward, race_time_model], ids=job_name
+)
 def test_forecasts_do_not_depend_on_their_own_day_or_later(job, runs, rewritten_future):
     def day(row):
         return row["race_id"][:8] if "race_id" in row else f"{row['run_date']:%Y%m%d}"
@@ -231,6 +237,8 @@ def test_the_choice_model_recovers_known_weights_period_by_period(spark):
         for race in range(3000)
         for horse in range(5)
     ]
-    examples = spark.createDataFrame(rows, "period int, race_id string, offset double, credit double, a double, b double")
+    examples = spark.createDataFrame(
+        rows, "period int, race_id string, offset double, credit double, a double, b double"
+    )
     model = fit_choice_model(examples, ["a", "b"], prior_spread=0.3)
     assert all(model.weights[period] == pytest.approx(truth, abs=0.1) for period in range(3))
