@@ -11,8 +11,6 @@ from formbook.functions.keys import parse_page_url
 from formbook.operators.relational import aliased, join_side, once_each
 from formbook.workspace import materialize_counted
 
-# Five million ids make a lookup table of about 200 MB and cover a century of one kind of page.
-BROADCAST_IDS = 5_000_000
 # Bounds on the pages per core between which parsing is spread over the cores by hand.
 MIN_PAGES_PER_TASK = 64
 MAX_PAGES_PER_TASK = 10_000
@@ -57,7 +55,7 @@ def fetch_captures(captures: DataFrame, chosen: DataFrame) -> DataFrame:
     ids are few enough, broadcasting them drops those pages at the scan, before any shuffle.
     """
     ids, count = materialize_counted(chosen.select("capture_id"))
-    pages = captures.join(join_side(ids, count, BROADCAST_IDS), "capture_id", "left_semi")
+    pages = captures.join(join_side(ids, count), "capture_id", "left_semi")
     return _spread(once_each(pages, "capture_id"), count)
 
 

@@ -127,25 +127,26 @@ class Find:
         return self.nth(1, reading)
 
 
+def _read_batch(batch: pa.RecordBatch, selections: Mapping[str, Reading], error: str | None = None) -> pa.RecordBatch:
+    """Replace each selection's column, which tells where it is wanted, by what it reads."""
+    outline = Outline(pa.array([""] * len(batch)) if error else batch["html"])
+    selected = batch.drop_columns(["html", *selections])
+    for name, selection in selections.items():
+        wanted = np.asarray(batch[name]) & (not error)
+        selected = selected.append_column(name, _read_where(selection, outline, outline.pages[wanted], wanted))
+    return selected.append_column("page_error", pa.array([error] * len(batch), pa.string()))
+
+
 def _select_from_batch(batch: pa.RecordBatch, selections: Mapping[str, Reading]) -> Iterator[pa.RecordBatch]:
     """Read a batch, halving it while it is too large or holds a page that cannot be read."""
-    outline = error = None
     if len(batch) == 1 or batch["html"].nbytes <= OUTLINE_BYTES:
         try:
-            outline = Outline(batch["html"])
-        except ValueError as reason:
+            return iter([_read_batch(batch, selections)])
+        except (ValueError, MemoryError, pa.ArrowCapacityError) as error:
             if len(batch) == 1:
-                outline, error = Outline(pa.array([""])), str(reason)
-    if outline is None:
-        yield from _select_from_batch(batch[: len(batch) // 2], selections)
-        yield from _select_from_batch(batch[len(batch) // 2 :], selections)
-        return
-
-    selected = batch.drop_columns(["html", *selections])
-    for name, selection in selections.items():
-        wanted = np.asarray(batch[name]) & (error is None)
-        selected = selected.append_column(name, _read_where(selection, outline, outline.pages[wanted], wanted))
-    yield selected.append_column("page_error", pa.array([error] * len(batch), pa.string()))
+                return iter([_read_batch(batch, selections, repr(error))])
+    halves = batch[: len(batch) // 2], batch[len(batch) // 2 :]
+    return (part for half in halves for part in _select_from_batch(half, selections))
 
 
 def select_elements(

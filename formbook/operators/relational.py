@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from formbook.functions import ColumnOrName
 from formbook.functions.numbers import read_as
+from formbook.workspace import materialize_counted
+
+# This many rows of a few keys make a lookup table of about 250 MB.
+BROADCAST_ROWS = 3_000_000
 
 
 def top_per_key(
@@ -31,21 +35,22 @@ def once_each(df: DataFrame, row_id: str) -> DataFrame:
     return first_per_key(df, [row_id], [row_id])
 
 
-def join_side(df: DataFrame, rows: int, broadcast_rows: int) -> DataFrame:
-    """Have a table of so many ``rows`` broadcast in joins if they are few enough, and else shuffled.
+def join_side(df: DataFrame, rows: int) -> DataFrame:
+    """Have a table of so many short ``rows`` broadcast in joins if they are few enough, and else shuffled.
 
     Left to itself Spark goes by file size, which says little about highly repetitive keys.
     """
-    return df.hint("broadcast" if rows <= broadcast_rows else "merge")
+    return df.hint("broadcast" if rows <= BROADCAST_ROWS else "merge")
 
 
 def latest_version(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Keep all rows of each key's greatest ``version``.
 
-    The greatest is found from these columns alone, by an aggregate that combines map-side.
+    The greatest is found first, from these columns alone. Unless there are too many keys to
+    broadcast, older rows are then dropped at the scan and nothing is shuffled.
     """
-    latest = df.groupBy(*keys).agg(F.max(version).alias(version))
-    return df.join(latest, [*keys, version], "left_semi")
+    latest, count = materialize_counted(df.groupBy(*keys).agg(F.max(version).alias(version)))
+    return df.join(join_side(latest, count), [*keys, version], "left_semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

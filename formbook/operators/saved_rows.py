@@ -1,8 +1,8 @@
 """Views of the rows that earlier runs extracted and saved as text.
 
 A load saves whole races, and a later load replaces a race. The current rows are those of each race
-key's greatest load, a repeated row counted once. Every view here takes a saved table as it is
-stored, and sheds old loads and copies in steps that combine map-side. What remains of a race is
+key's greatest load, a repeated row counted once. The views take a saved table as it is
+stored, and shed old loads and copies in steps that combine map-side. What remains of a race is
 one page's table, small enough for the per-race windows that jobs put on top.
 """
 
@@ -16,7 +16,8 @@ from formbook.functions.racing import is_start, known_id, odds, place, run_date
 from formbook.operators.relational import aliased, first_per_key, latest_version, once_each
 
 
-def _latest_loads(saved: DataFrame) -> DataFrame:
+def latest_loads(saved: DataFrame) -> DataFrame:
+    """Keep the rows of each race key's greatest load, copies included."""
     return latest_version(saved.where(is_race_key()), ["race_id"], "load_id")
 
 
@@ -24,9 +25,14 @@ def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"race_date": race_date(), "race_year": race_year()})
 
 
+def distinct_rows(latest: DataFrame) -> DataFrame:
+    """Drop the copies from :func:`latest_loads`, and read ``race_date`` and ``race_year`` from the key."""
+    return _dated(once_each(latest, "row_id"))
+
+
 def current_rows(saved: DataFrame) -> DataFrame:
     """Keep the current rows, with ``race_date`` and ``race_year`` read from the key."""
-    return _dated(once_each(_latest_loads(saved), "row_id"))
+    return distinct_rows(latest_loads(saved))
 
 
 def keyless_rows(saved: DataFrame) -> DataFrame:
@@ -36,7 +42,7 @@ def keyless_rows(saved: DataFrame) -> DataFrame:
 
 def runners(saved: DataFrame) -> DataFrame:
     """Keep one current row per race and whole ``horse_no``, the first, and add its ``odds``."""
-    numbered = _latest_loads(saved).withColumn("horse_no", whole_number("horse_no"))
+    numbered = latest_loads(saved).withColumn("horse_no", whole_number("horse_no"))
     first = first_per_key(numbered.where("horse_no IS NOT NULL"), ["race_id", "horse_no"], ["row_id"])
     return _dated(first).withColumn("odds", odds())
 
@@ -61,7 +67,7 @@ def priced_starts(result_rows: DataFrame) -> DataFrame:
 
 def placings(result_rows: DataFrame) -> DataFrame:
     """List each known horse's place in each race, the best one if it is listed twice."""
-    read = _latest_loads(result_rows).select("race_id", *aliased(horse_id=known_id("horse_id"), place=place()))
+    read = latest_loads(result_rows).select("race_id", *aliased(horse_id=known_id("horse_id"), place=place()))
     return _dated(read.dropna().groupBy("race_id", "horse_id").agg(F.min("place").alias("place")))
 
 
@@ -70,7 +76,7 @@ def valid_payouts(payout_rows: DataFrame) -> DataFrame:
 
     Usable means a known bet type, a combination that fits it and a whole amount above zero.
     """
-    read = _latest_loads(payout_rows).withColumns(
+    read = latest_loads(payout_rows).withColumns(
         {"legs": legs(), "payout_yen": whole_number("payout_yen", "bigint")}
     )
     usable = read.where("legs IS NOT NULL AND payout_yen > 0")

@@ -22,18 +22,22 @@ def _starters(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners(read_table(spark, data_dir, "result_rows")).where(is_start())
 
 
-def settle(selections: DataFrame, payout_rows: DataFrame, *bets: BetType) -> DataFrame:
-    """Add ``bet_type`` and ``returned_yen`` for a one-horse ticket on each selection.
+def _payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valid_payouts(read_table(spark, data_dir, "payout_rows"))
+
+
+def settle(selections: DataFrame, payouts: DataFrame, *bets: BetType) -> DataFrame:
+    """Add ``bet_type`` and ``returned_yen`` for a one-horse ticket on each selection, by valid payouts.
 
     A race that has no valid payout of a bet type is not played for that type.
     """
-    played = selections.join(prices_by_horse(valid_payouts(payout_rows), *bets), "race_id")
+    played = selections.join(prices_by_horse(payouts, *bets), "race_id")
     return played.selectExpr("* EXCEPT (prices)", "zeroifnull(prices[horse_no]) AS returned_yen")
 
 
 def _flat_bets(spark: SparkSession, data_dir: str, *bets: BetType) -> DataFrame:
     ranked = _starters(spark, data_dir).withColumn("popularity", whole_number("popularity"))
-    return settle(ranked.where("popularity IS NOT NULL"), read_table(spark, data_dir, "payout_rows"), *bets)
+    return settle(ranked.where("popularity IS NOT NULL"), _payouts(spark, data_dir), *bets)
 
 
 def flat_bet_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +76,7 @@ def box_bet_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         size: look_up({bet.name: bet.tickets(size) for bet in MULTI_HORSE_BETS}, "bet_type") for size in BOX_SIZES
     }
     return (
-        valid_payouts(read_table(spark, data_dir, "payout_rows"))
+        _payouts(spark, data_dir)
         .where(F.col("bet_type").isin(*(bet.name for bet in MULTI_HORSE_BETS)))
         .join(favourites, "race_id")
         .withColumn("box_size", F.explode(F.lit(list(BOX_SIZES))))
@@ -96,7 +100,7 @@ def favourite_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("race_id")
         .agg(*aliased(horse_no="min_by(horse_no, struct(odds, horse_no))"))
     )
-    settled = settle(favourites, read_table(spark, data_dir, "payout_rows"), WIN)
+    settled = settle(favourites, _payouts(spark, data_dir), WIN)
     bets = materialize(settled.selectExpr("race_id", "horse_no", f"returned_yen - {STAKE_YEN} AS profit_yen"))
     # With one row per race key, a year holds fewer than 44,000 rows.
     through_history = {"keys": [], "stretch": race_year(), "order": ["race_id"]}

@@ -15,7 +15,6 @@ from formbook.sources.csv_files import read_csv
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize, materialize_counted, output_folder
 
-BROADCAST_MEETINGS = 1_000_000
 FETCH_ORDER = ("request_id", "meeting_no", "race_id", "row_no")
 
 
@@ -25,7 +24,7 @@ def _requested_pages(archive: DataFrame, checked: DataFrame, *datasets: Dataset)
     current = materialize(latest_accepted(captures, "kind", "race_id")).withColumn("meeting_id", meeting_id())
     requested = requested_meetings(checked).withColumn("kind", page_kind())
     found, count = materialize_counted(requested.join(current, ["kind", "meeting_id"], "left_semi"))
-    meetings = join_side(found, count, BROADCAST_MEETINGS)
+    meetings = join_side(found, count)
 
     pages = fetch_captures(captures, current.join(meetings, ["kind", "meeting_id"], "left_semi"))
     parsed = gate_meetings(parse_pages(pages, *datasets), *datasets).withColumn("meeting_id", meeting_id())

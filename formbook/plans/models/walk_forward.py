@@ -19,11 +19,16 @@ from formbook.workspace import materialize, output_folder
 STAKED_BETS = (QUINELLA, EXACTA, TRIO, TRIFECTA)
 
 
-def walk_forward_chances(card_rows: DataFrame, payout_rows: DataFrame, folder: str) -> DataFrame:
+def _read_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = valid_payouts(read_table(spark, data_dir, "payout_rows"))
+    return materialize(valid.select("race_id", "bet_type", "legs", "payout_yen"))
+
+
+def walk_forward_chances(card_rows: DataFrame, payouts: DataFrame, folder: str) -> DataFrame:
     """Give priced card runners a ``win_probability``, in races that paid a win, after the first year."""
     priced = card_features(card_rows).where("card_odds IS NOT NULL")
     labels = aliased(period="race_year", offset=MARKET, credit="double(returned_yen > 0)")
-    examples = materialize(settle(priced, payout_rows, WIN).select("*", *labels))
+    examples = materialize(settle(priced, payouts, WIN).select("*", *labels))
     model = fit_and_reload(examples, [BACKING, *CARD_FORM], CORRECTION_SPREAD, f"{folder}/model")
     first_year = card_rows.where(is_race_key()).agg(F.min(race_year())).scalar()
     later = examples.where(F.col("race_year") > first_year)
@@ -36,10 +41,10 @@ def value_bet_walk_forward(spark: SparkSession, data_dir: str, *, output: str |
     ``reports/years`` has each year's stakes, returns and loss beside that of the card's odds.
     """
     folder = output_folder(spark, output)
-    card_rows, payout_rows = (read_table(spark, data_dir, name) for name in ("card_rows", "payout_rows"))
+    chances = walk_forward_chances(read_table(spark, data_dir, "card_rows"), _read_payouts(spark, data_dir), folder)
     is_value = "win_probability * card_odds > 1"
     columns = ["race_id", "horse_no", "card_odds", "win_probability"]
-    settled = walk_forward_chances(card_rows, payout_rows, folder).select(
+    settled = chances.select(
         *columns,
         "race_year",
         *aliased(
@@ -86,6 +91,24 @@ def _tickets_on_leaders(chances: DataFrame, leaders: int) -> DataFrame:
     )
 
 
+def _compound(races: DataFrame, bankroll_yen: int, stake_share: float) -> DataFrame:
+    """Play each year's races in order. Proportional stakes make the bankroll a running product.
+
+    With one row per race key, a year's window holds fewer than 44,000 rows.
+    """
+    season = Window.partitionBy("race_year").orderBy("race_id")
+    growth = F.log1p(stake_share * (F.col("return_rate") - 1))
+    grown = F.zeroifnull(F.sum(growth).over(season.rowsBetween(Window.unboundedPreceding, -1)))
+    peak = F.max(F.greatest("bankroll_before_yen", "bankroll_after_yen")).over(season)
+    return (
+        races.withColumn("bankroll_before_yen", bankroll_yen * F.exp(grown))
+        .withColumn("stake_yen", F.col("bankroll_before_yen") * stake_share)
+        .withColumn("returned_yen", F.expr("stake_yen * return_rate"))
+        .withColumn("bankroll_after_yen", F.expr("bankroll_before_yen - stake_yen + returned_yen"))
+        .withColumn("drawdown", 1 - F.col("bankroll_after_yen") / peak)
+    )
+
+
 def multi_bet_staking_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -101,31 +124,33 @@ def multi_bet_staking_backtest(
     the quinellas, exactas, trios and trifectas among the model's ``leaders``, in proportion to each
     ticket's chance: Kelly's division of a fixed stake, which needs no prices in advance. Stakes are
     not cut to whole tickets, and a bet type without a valid payout in the race is not played.
+
+    The result has a row per race. ``tickets`` has every bet, and ``reports/years`` each season.
     """
     if not 0 < stake_share < 1 or leaders < 2:
         raise ValueError("stake a share between 0 and 1, on at least two leaders")
-    card_rows, payout_rows = (read_table(spark, data_dir, name) for name in ("card_rows", "payout_rows"))
-    tickets = _tickets_on_leaders(walk_forward_chances(card_rows, payout_rows, output_folder(spark, output)), leaders)
-    payouts = materialize(valid_payouts(payout_rows).select("race_id", "bet_type", "legs", "payout_yen"))
-    races = (
-        tickets.join(payouts, ["race_id", "bet_type"], "left_semi")
-        .join(payouts, ["race_id", "bet_type", "legs"], "left")
-        .groupBy("race_id")
-        .agg(
-            *aliased(
-                race_year=race_year(),
-                tickets="int(count(*))",
-                hits="int(count(payout_yen))",
-                return_rate=f"sum(chance * zeroifnull(payout_yen)) / sum(chance) / {STAKE_YEN}",
-            )
+    folder = output_folder(spark, output)
+    payouts = _read_payouts(spark, data_dir)
+    chances = walk_forward_chances(read_table(spark, data_dir, "card_rows"), payouts, folder)
+    offered = _tickets_on_leaders(chances, leaders).join(payouts, ["race_id", "bet_type"], "left_semi")
+    tickets = write_table(offered.join(payouts, ["race_id", "bet_type", "legs"], "left"), f"{folder}/tickets")
+    races = tickets.groupBy("race_id").agg(
+        *aliased(
+            race_year=race_year(),
+            tickets="int(count(*))",
+            hits="int(count(payout_yen))",
+            return_rate=f"round(sum(chance * zeroifnull(payout_yen)) / sum(chance) / {STAKE_YEN}, 9)",
         )
     )
-    # Proportional stakes make the bankroll a running product, so no loop over races is needed.
-    growth = F.log1p(stake_share * (F.col("return_rate") - 1))
-    earlier = Window.partitionBy("race_year").orderBy("race_id").rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        races.withColumn("bankroll_before_yen", bankroll_yen * F.exp(F.zeroifnull(F.sum(growth).over(earlier))))
-        .withColumn("stake_yen", F.col("bankroll_before_yen") * stake_share)
-        .withColumn("returned_yen", F.expr("stake_yen * return_rate"))
-        .withColumn("bankroll_after_yen", F.expr("bankroll_before_yen - stake_yen + returned_yen"))
+    played = materialize(_compound(races, bankroll_yen, stake_share))
+    years = played.groupBy("race_year").agg(
+        *aliased(
+            races="count(*)",
+            stake_yen="sum(stake_yen)",
+            returned_yen="sum(returned_yen)",
+            closing_bankroll_yen="max_by(bankroll_after_yen, race_id)",
+            worst_drawdown="max(drawdown)",
+        )
     )
+    append_report(years, f"{folder}/reports/years")
+    return played

@@ -8,7 +8,7 @@ from formbook.functions.bets import NOT_SOLD, leg_count, legs
 from formbook.functions.numbers import read_as, whole_number
 from formbook.functions.racing import known_id, place, seconds
 from formbook.operators.relational import aliased, union_all
-from formbook.operators.saved_rows import current_rows, keyless_rows
+from formbook.operators.saved_rows import current_rows, distinct_rows, keyless_rows, latest_loads
 from formbook.sinks.tables import write_table
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize, materialize_counted, output_folder
@@ -75,12 +75,13 @@ def results_validation(spark: SparkSession, data_dir: str, *, output: str | None
     """
     folder = output_folder(spark, output)
     saved = read_table(spark, data_dir, "result_rows")
-    races = materialize(check_races(current_rows(saved)))
+    latest = latest_loads(saved)
+    races = materialize(check_races(distinct_rows(latest)))
     failed = races.where("size(failed_checks) > 0").select("race_id", "failed_checks")
     # Races are set apart before copies are dropped, so that each whole row is shuffled only once.
-    write_table(current_rows(saved.join(failed, "race_id", "left_anti")), f"{folder}/clean")
+    write_table(distinct_rows(latest.join(failed, "race_id", "left_anti")), f"{folder}/clean")
     keyless = keyless_rows(saved).drop("race_date").withColumn("failed_checks", F.lit(["no_race_key"]))
-    write_table(union_all([current_rows(saved.join(failed, "race_id")), keyless]), f"{folder}/quarantine")
+    write_table(union_all([distinct_rows(latest.join(failed, "race_id")), keyless]), f"{folder}/quarantine")
     return races.selectExpr("* EXCEPT (failed_checks)", "size(failed_checks) = 0 AS passed")
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from formbook.datasets import CARDS, DATASETS, RESULTS
 from formbook.functions.keys import SITE_SETTING
-from formbook.operators import captures
+from formbook.operators import captures, relational
 from formbook.operators.extraction import extract, typed_rows
 from formbook.sources.archive import RaceRange, scan_archive
 from formbook.sources.tables import SCHEMAS
@@ -167,15 +167,15 @@ def test_each_page_is_parsed_once_and_dates_are_pushed_to_the_scan(spark, tables
     assert "GreaterThanOrEqual(url,https://races.example/db/race/20240101)" in plan_of(archive)
 
 
-def test_too_many_ids_to_broadcast_give_the_same_pages(spark, tables, monkeypatch, configure):
-    def current_ids():
+def test_too_many_ids_to_broadcast_give_the_same_pages(spark, tables, monkeypatch):
+    def current_ids(join):
         pages = captures.current_pages(captures.label_captures(scan_archive(spark, tables.data_dir)))
+        assert join in plan_of(pages)
         return sorted(pages.select("capture_id").collect())
 
-    with_broadcast = current_ids()
-    monkeypatch.setattr(captures, "BROADCAST_IDS", 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    assert current_ids() == with_broadcast
+    with_broadcast = current_ids("BroadcastHashJoin")
+    monkeypatch.setattr(relational, "BROADCAST_ROWS", 0)
+    assert current_ids("SortMergeJoin") == with_broadcast
 
 
 def test_the_site_is_a_setting(spark, configure):

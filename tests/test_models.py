@@ -1,7 +1,7 @@
 """The learnt jobs: held-out accuracy, freedom from leaks, and the arithmetic of their bets."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations, permutations
 from math import log, prod
 from operator import itemgetter
@@ -166,17 +166,18 @@ def ticket_chances(race: list[dict]) -> Counter:
 
 
 def test_staking_equals_playing_the_races_one_by_one(runs, paid):
-    offered, bankrolls, expected = {key[:2] for key in paid}, {}, []
+    offered, bankrolls, expected = {key[:2] for key in paid}, defaultdict(lambda: [1e6]), []
     for race_id, race in sorted(grouped(runs[value_bet_walk_forward].rows, "race_id").items()):
         if tickets := {ticket: chance for ticket, chance in ticket_chances(race).items() if ticket[:2] in offered}:
-            before = bankrolls.get(race_id[:4], 1e6)
+            season = bankrolls[race_id[:4]]
+            before = season[-1]
             rate = sum(chance * paid.get(ticket, 0) / 100 for ticket, chance in tickets.items()) / sum(tickets.values())
             stake = before * 0.005
-            bankrolls[race_id[:4]] = after = before - stake + stake * rate
+            season.append(after := before - stake + stake * rate)
             expected.append(
                 dict(race_id=race_id, race_year=int(race_id[:4]), tickets=len(tickets), hits=len(tickets.keys() & paid))
                 | dict(return_rate=rate, stake_yen=stake, returned_yen=stake * rate)
-                | dict(bankroll_before_yen=before, bankroll_after_yen=after)
+                | dict(bankroll_before_yen=before, bankroll_after_yen=after, drawdown=1 - after / max(season))
             )
     assert expected
     assert_same_rows(runs[multi_bet_staking_backtest].rows, expected, tolerance=1e-6)
