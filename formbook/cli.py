@@ -6,6 +6,7 @@ A job's options are its keyword-only parameters, and its help text is its docstr
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from types import UnionType
 from typing import get_args, get_origin
@@ -15,6 +16,28 @@ from pyspark.sql import SparkSession
 from formbook.catalog import JOBS
 from formbook.session import cluster_session, local_session
 
+OPTION_HELP = {
+    "output": "folder for the job's files; without it they last only as long as the application",
+    "year": "take only this year's races",
+    "years": "take and replace only these years",
+    "start": "first day, as yyyyMMdd",
+    "end": "last day, as yyyyMMdd",
+    "venues": "venue codes 01-10, in the order wanted",
+    "through": "the day, as yyyyMMdd, by which a month must be over",
+    "file_per": "what one CSV file covers: year, month or day",
+    "run_numbers": "the past runs that get columns; without it, all that occur",
+    "charset": "decode every page with this, whatever it declares",
+    "page_folder": "read a mirror of the site instead of the raw_captures table",
+    "writes": "how many appends to serve the requests in",
+    "months_per_step": "how many months to write before recording them as complete",
+    "stop_in_year": "the year in which the first run is stopped",
+    "follow": "take in the files added to the table's folder since the last run, instead of replaying it",
+    "holdout_year": "the first year that is forecast rather than learnt from",
+    "bankroll_yen": "what each year opens with",
+    "stake_share": "the share of the bankroll staked on a race",
+    "leaders": "how many of the likeliest horses the tickets are made from",
+}
+
 
 def _options(job: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(job).parameters.values()
@@ -24,12 +47,12 @@ def _options(job: Callable) -> list[inspect.Parameter]:
 def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     flag = f"--{option.name.replace('_', '-')}"
     kind = get_args(option.annotation)[0] if isinstance(option.annotation, UnionType) else option.annotation
+    hint = OPTION_HELP[option.name] + (f" (default: {option.default})" if option.default else "")
     if kind is bool:
-        parser.add_argument(flag, action="store_true")
+        parser.add_argument(flag, action="store_true", help=hint)
     elif get_origin(kind) is Sequence:
-        parser.add_argument(flag, type=get_args(kind)[0], nargs="+")
+        parser.add_argument(flag, type=get_args(kind)[0], nargs="+", help=hint)
     else:
-        hint = None if option.default is None else f"default: {option.default}"
         parser.add_argument(flag, type=kind, default=option.default, help=hint)
 
 
@@ -38,7 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="formbook", description="Extract and analyse horse-racing data.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in JOBS.items():
-        text = inspect.getdoc(job).replace("``", "")
+        text = re.sub(":func:|`", "", inspect.getdoc(job))
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")

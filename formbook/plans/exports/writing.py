@@ -1,4 +1,4 @@
-"""Finish yearly runs from their saved rows. Every report is taken from the files as written."""
+"""Finish yearly runs from their saved rows."""
 
 from collections import defaultdict
 from datetime import date
@@ -9,20 +9,19 @@ from pyspark.sql import functions as F
 from formbook.datasets import CARDS, PAYOUTS, RESULTS, Dataset
 from formbook.datasets.past_runs import PAST_FIELDS, history_column, history_headers, widen_history
 from formbook.functions.keys import race_date
-from formbook.operators.relational import aliased, coerce_numeric, union_all
+from formbook.operators.relational import aliased, coerce_numeric
 from formbook.operators.saved_rows import current_rows
 from formbook.sinks.csv import export_csv, export_snapshot, file_year, in_finished_month
 from formbook.sources.archive import read_day
-from formbook.sources.csv_files import read_csv, read_raw_records
+from formbook.sources.csv_bodies import split_fields
+from formbook.sources.csv_files import read_raw_records
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize, output_folder
 
-SAVED_ORDER = ("race_id", "row_id")
-
 
 def _export_typed(saved: DataFrame, dataset: Dataset, folder: str) -> DataFrame:
     typed = coerce_numeric(current_rows(saved), dataset.numeric)
-    paths = export_csv(typed, folder, dataset.name, dataset.headers, SAVED_ORDER)
+    paths = export_csv(typed, folder, dataset.name, dataset.headers, "row_id")
     records = read_raw_records(saved.sparkSession, paths)
     return records.select(file_year().alias("race_year"), "record_no", "csv_record")
 
@@ -55,14 +54,21 @@ def _columns_in_use(cards: DataFrame) -> tuple[list[int], dict[frozenset[str], l
     return sorted({row.run_no for row in usage if row.past}), years
 
 
-def _count_filled(spark: SparkSession, paths: list[str], headers: dict[str, str]) -> DataFrame:
-    counts = ", ".join(f"'{header}', count({name})" for name, header in headers.items())
+def _count_filled(records: DataFrame, most_columns: int) -> DataFrame:
+    """Count the values under each header of each file."""
+    counts = ", ".join(f"count(get(fields, {at})) - 1" for at in range(most_columns))
     return (
-        read_csv(spark, paths, list(headers))
+        records.withColumn("fields", split_fields(F.col("csv_record")))
         .groupBy("file_name")
-        .agg(*aliased(race_year=file_year(), records="count(*)", counts=f"map({counts})"))
-        .selectExpr("*", "explode(counts) AS (header, filled)")
-        .select("race_year", "header", "records", "filled")
+        .agg(
+            *aliased(
+                records="count(*) - 1",
+                header="max(csv_record) FILTER (WHERE record_no = 0)",
+                counts=f"array({counts})",
+            )
+        )
+        .select("file_name", "records", "counts", F.posexplode(split_fields(F.col("header"))).alias("at", "header"))
+        .select(file_year().alias("race_year"), "header", "records", F.expr("counts[at] AS filled"))
     )
 
 
@@ -76,12 +82,11 @@ def cards_csv_export(spark: SparkSession, data_dir: str, *, output: str | None =
     numbers, layouts = _columns_in_use(cards)
     wide, headers = widen_history(cards, numbers), {**CARDS.headers, **history_headers(numbers)}
 
-    reports = []
-    for columns, years in layouts.items() or [(headers, [])]:
+    paths = []
+    for columns, years in layouts.items():
         used = {name: header for name, header in headers.items() if name in columns}
-        paths = export_csv(wide.where(F.col("race_year").isin(years)), folder, CARDS.name, used, SAVED_ORDER)
-        reports.append(_count_filled(spark, paths, used))
-    return union_all(reports)
+        paths += export_csv(wide.where(F.col("race_year").isin(years)), folder, CARDS.name, used, "row_id")
+    return _count_filled(read_raw_records(spark, paths), len(headers))
 
 
 def _snapshot(saved: DataFrame, dataset: Dataset, through: str | None, folder: str) -> DataFrame:
@@ -91,10 +96,10 @@ def _snapshot(saved: DataFrame, dataset: Dataset, through: str | None, folder: s
     ones are its leading records.
     """
     last_day = date.max if through is None else read_day(through)
-    paths = export_snapshot(current_rows(saved), folder, dataset.name, dataset.headers, SAVED_ORDER, last_day)
+    rows = current_rows(saved)
+    export_snapshot(rows, folder, dataset.name, dataset.headers, "row_id", last_day)
     months = (
-        read_csv(saved.sparkSession, paths, list(dataset.headers))
-        .groupBy("race_id")
+        rows.groupBy("race_id")
         .agg(*aliased(race_rows="count(*)"))
         .groupBy(F.last_day(race_date()).alias("added"))
         .agg(*aliased(races="count(*)", new_rows="sum(race_rows)", last_race_id="max(race_id)"))

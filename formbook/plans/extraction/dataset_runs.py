@@ -44,10 +44,9 @@ def _write_yearly_files(
     rows: DataFrame, dataset: Dataset, headers: Mapping[str, str], races: RaceRange, folder: str, file_per: str
 ) -> DataFrame:
     """Write the text snapshot and then the finished, typed files; return the typed rows."""
-    order = ["race_id", "row_no"]
-    export_snapshot(rows, folder, dataset.name, headers, order, races.last_day, file_per=file_per)
+    export_snapshot(rows, folder, dataset.name, headers, "row_no", races.last_day, file_per=file_per)
     typed = coerce_numeric(rows, dataset.numeric)
-    export_csv(typed, folder, dataset.name, headers, order, file_per=file_per)
+    export_csv(typed, folder, dataset.name, headers, "row_no", file_per=file_per)
     return typed
 
 

@@ -8,27 +8,28 @@ dates are ``yyyyMMdd`` and numbers have no exponent.
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.files import Folder
 from formbook.functions import ColumnOrName
-from formbook.functions.keys import format_day
+from formbook.functions.keys import format_day, meeting_id
 from formbook.functions.numbers import plain_decimal
+from formbook.operators.relational import aliased, union_all
 
 BYTE_ORDER_MARK = "\ufeff"
 FINAL_SUFFIX = ".csv"
 SNAPSHOT_SUFFIX = "_temp.csv"
 # How many digits of the race key name each period that a file can cover.
 PERIOD_DIGITS = {"year": 4, "month": 6, "day": 8}
+RECORDS_PER_BLOCK = 2_000
 
 _DIALECT = {
-    "header": True,
     "escape": '"',
     "emptyValue": "",
     "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 _FORMATS = {"date": format_day, "double": plain_decimal}
 
@@ -38,17 +39,13 @@ def _formatted(df: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: _FORMATS[types[name]](name) for name in headers if types[name] in _FORMATS})
 
 
-def _headed(headers: Mapping[str, str]) -> list[str]:
-    """Rename columns to their headers. Spark writes no byte order mark, so the first carries it."""
-    return [
-        f"`{name}` AS `{BYTE_ORDER_MARK if at == 0 else ''}{header}`"
-        for at, (name, header) in enumerate(headers.items())
-    ]
+def _header_record(headers: Mapping[str, str]) -> list[str]:
+    """List the headers. Spark writes no byte order mark, so the first one carries it."""
+    first, *others = headers.values()
+    return [BYTE_ORDER_MARK + first, *others]
 
 
-def append_csv(
-    df: DataFrame, folder: str, headers: Mapping[str, str], order: Sequence[ColumnOrName]
-) -> bool:
+def append_csv(df: DataFrame, folder: str, headers: Mapping[str, str], order: Sequence[ColumnOrName]) -> bool:
     """Add rows to a folder as new part files, and tell whether there were any.
 
     Earlier files stay untouched, so appending the same rows again repeats them. The parts of one
@@ -56,39 +53,59 @@ def append_csv(
     """
     if df.isEmpty():
         return False
-    ordered = _formatted(df, headers).orderBy(*order).selectExpr(*_headed(headers))
-    ordered.write.mode("append").options(**_DIALECT).csv(folder)
+    ordered = _formatted(df, headers).orderBy(*order).selectExpr(*headers).toDF(*_header_record(headers))
+    ordered.write.mode("append").options(**_DIALECT, header=True).csv(folder)
     return True
 
 
+def _text_blocks(df: DataFrame, headers: Mapping[str, str], row_order: str) -> DataFrame:
+    """Format and order the records into blocks of ``text`` that sort by ``meeting`` and ``block``."""
+    record = F.to_csv(F.expr(f"struct({', '.join(headers)})"), _DIALECT)
+    position = F.row_number().over(Window.partitionBy("meeting").orderBy("race_id", row_order))
+    return (
+        _formatted(df, headers)
+        .select("race_id", row_order, *aliased(meeting=meeting_id(), record=record))
+        .withColumn("position", position)
+        .groupBy("meeting", *aliased(block=f"position DIV {RECORDS_PER_BLOCK}"))
+        .agg(*aliased(text=r"array_join(sort_array(collect_list(struct(position, record))).record, '\n')"))
+    )
+
+
 def export_csv(
     df: DataFrame,
     folder: str,
     stem: str,
     headers: Mapping[str, str],
-    order: Sequence[ColumnOrName],
+    row_order: str,
     *,
     suffix: str = FINAL_SUFFIX,
     file_per: str = "year",
 ) -> list[str]:
     """Write ``<stem>_<year><suffix>`` for each year that has rows, and return the paths.
 
-    A file appears complete or not at all, and takes over from the one of an earlier run. One file
-    has one writer, so pass ``file_per="month"`` or ``"day"`` where a year is too much for a task.
+    Records are in order of ``race_id`` and then ``row_order``. A file appears complete or not at all,
+    and takes over from the one of an earlier run.
+
+    One file can have only one writer, so records are formatted and ordered in parallel, and that
+    writer just strings finished blocks together. Where a year is too much even for that, pass
+    ``file_per="month"`` or ``"day"``.
     """
     if file_per not in PERIOD_DIGITS:
         raise ValueError(f"a file covers one of {list(PERIOD_DIGITS)}, not {file_per!r}")
-    records = (
-        _formatted(df, headers)
-        .withColumn("period", F.substring("race_id", 1, PERIOD_DIGITS[file_per]))
+    # A period's digits sort before those of all its meetings, which puts the header first.
+    periods = df.select(F.substring("race_id", 1, PERIOD_DIGITS[file_per]).alias("meeting")).distinct()
+    header_blocks = periods.withColumn("text", F.lit(",".join(_header_record(headers))))
+    blocks = (
+        union_all([_text_blocks(df, headers, row_order), header_blocks])
+        .withColumn("period", F.substring("meeting", 1, PERIOD_DIGITS[file_per]))
         .repartition("period")
-        .sortWithinPartitions("period", *order)
-        .selectExpr("period", *_headed(headers))
+        .sortWithinPartitions("period", "meeting", "block")
+        .select("period", "text")
     )
     target = Folder(df.sparkSession, folder)
     with target.staging() as staging:
-        writer = records.write.mode("append").partitionBy("period")
-        writer.options(**_DIALECT, maxRecordsPerFile=0).csv(f"{target.path}/{staging}")
+        writer = blocks.write.mode("append").partitionBy("period").option("maxRecordsPerFile", 0)
+        writer.text(f"{target.path}/{staging}", lineSep="\n")
         final_names = {
             f"{staging}/{period}/{part}": f"{stem}_{period.removeprefix('period=')}{suffix}"
             for period in target.names(staging)
@@ -105,14 +122,14 @@ def export_snapshot(
     folder: str,
     stem: str,
     headers: Mapping[str, str],
-    order: Sequence[ColumnOrName],
+    row_order: str,
     through: date,
     *,
     file_per: str = "year",
 ) -> list[str]:
     """Write each year's snapshot: its rows of the months that have ended by the day ``through``."""
     finished = df.where(in_finished_month(through))
-    return export_csv(finished, folder, stem, headers, order, suffix=SNAPSHOT_SUFFIX, file_per=file_per)
+    return export_csv(finished, folder, stem, headers, row_order, suffix=SNAPSHOT_SUFFIX, file_per=file_per)
 
 
 def in_finished_month(through: date, day: ColumnOrName = "race_date") -> Column:

@@ -9,7 +9,10 @@ from formbook.operators.relational import aliased
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Read files or folders as the text ``columns``, plus ``file_name``. Empty fields are null."""
+    """Read files or folders as the text ``columns``, plus ``file_name``. Empty fields are null.
+
+    A file goes to one task, which suits the part files of an append; yearly files can be too large.
+    """
     return (
         spark.read.schema(", ".join(f"`{name}` string" for name in columns))
         .options(header=True, multiLine=True, escape='"', lineSep="\n", maxColumns=len(columns) + 1)

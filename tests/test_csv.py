@@ -28,7 +28,7 @@ def files_in(folder: Path) -> dict[str, str]:
 
 
 def test_export_writes_one_ordered_file_per_year(spark, tmp_path):
-    paths = export_csv(spark.createDataFrame(ROWS, SCHEMA), str(tmp_path), "x", HEADERS, ["race_id"])
+    paths = export_csv(spark.createDataFrame(ROWS, SCHEMA), str(tmp_path), "x", HEADERS, "note")
     assert paths == [f"{tmp_path}/x_2023.csv", f"{tmp_path}/x_2024.csv"]
     assert files_in(tmp_path) == {
         "x_2023.csv": '\ufeffレースID,開催日,注,倍率\n202312310101,20231231,"two\r\nlines",0.1\n',
@@ -39,7 +39,7 @@ def test_export_writes_one_ordered_file_per_year(spark, tmp_path):
 
 def test_a_rerun_takes_over_its_own_years_only(spark, tmp_path):
     for rows in (ROWS, ROWS[2:3], []):
-        export_csv(spark.createDataFrame(rows, SCHEMA), str(tmp_path), "x", HEADERS, ["race_id"])
+        export_csv(spark.createDataFrame(rows, SCHEMA), str(tmp_path), "x", HEADERS, "note")
     stored = read_csv(spark, [str(tmp_path)], list(HEADERS)).select("file_name", "race_id")
     assert sorted(stored.collect()) == [("x_2023.csv", "202312310101"), ("x_2024.csv", "202401310102")]
 
@@ -49,7 +49,7 @@ def test_a_rerun_takes_over_its_own_years_only(spark, tmp_path):
 )
 def test_a_snapshot_has_finished_months_only(spark, tmp_path, through, months):
     export_snapshot(
-        spark.createDataFrame(ROWS, SCHEMA), str(tmp_path), "x", HEADERS, ["race_id"], through, file_per="month"
+        spark.createDataFrame(ROWS, SCHEMA), str(tmp_path), "x", HEADERS, "note", through, file_per="month"
     )
     assert sorted(files_in(tmp_path)) == [f"x_{month}_temp.csv" for month in months]
 
@@ -64,13 +64,14 @@ def test_appending_twice_repeats_rows_and_leaves_earlier_files(spark, tmp_path):
     assert read_csv(spark, [str(tmp_path)], list(HEADERS)).count() == 2 * len(ROWS)
 
 
-def test_awkward_text_survives_every_reader_even_across_splits(spark, tmp_path, configure):
+def test_awkward_text_survives_every_reader_even_across_splits(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr("formbook.sinks.csv.RECORDS_PER_BLOCK", 7)
     random = Random(5)
     notes = ["".join(random.choices('"\n\n\r, \\a馬', k=random.randint(1, 12))) for _ in range(300)]
     rows = spark.createDataFrame(
         [("202401010101", note, at) for at, note in enumerate(notes)], "race_id string, note string, at int"
     )
-    paths = export_csv(rows, str(tmp_path), "x", {"race_id": "id", "note": "note"}, ["at"])
+    paths = export_csv(rows, str(tmp_path), "x", {"race_id": "id", "note": "note"}, "at")
     assert [row.note for row in read_csv(spark, paths, ["race_id", "note"]).collect()] == notes
 
     configure("spark.sql.files.maxPartitionBytes", 300)
