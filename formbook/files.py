@@ -62,3 +62,8 @@ class Folder:
         name = self._create_unique(prefix)
         self._fs.deleteOnExit(self._entry(name))
         return f"{self.path}/{name}"
+
+
+def existing(spark: SparkSession, folder: str) -> list[str]:
+    """List ``folder`` if anything was written there. Given no paths, a reader returns no rows."""
+    return [folder] if Folder(spark, folder).names() else []

@@ -1,11 +1,13 @@
 """Turn response bodies in UTF-8, EUC-JP or Shift_JIS into text."""
 
 import codecs
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.functions import look_up
 from formbook.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -25,8 +27,10 @@ _DECLARATION = (
 def _declared_charset(body: Column) -> Column:
     """Return the charset that the page's first declaring meta tag names, if it is a known one."""
     head = F.decode(F.substring(body, 1, DECLARATION_BYTES), "ISO-8859-1")
-    name = F.lower(F.regexp_extract(F.regexp_replace(head, _NOT_MARKUP, " "), _DECLARATION, 1))
-    return F.when(name.isin(UTF_8, *JAPANESE_CHARSETS), name)
+    name = F.regexp_extract(F.regexp_replace(head, _NOT_MARKUP, " "), _DECLARATION, 1)
+    # Names are ASCII, and lower() would take seconds to load its Unicode tables in each executor.
+    lowered = F.translate(name, ascii_uppercase, ascii_lowercase)
+    return look_up({charset: charset for charset in (UTF_8, *JAPANESE_CHARSETS)}, lowered)
 
 
 def _transcode_body(body: bytes | None, charset: str | None) -> tuple:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from formbook.datasets import DATASETS, Dataset
 from formbook.functions import look_up
-from formbook.functions.keys import VENUES, race_date, venue
+from formbook.functions.keys import VENUES, meeting_id, race_date, venue
 from formbook.operators.captures import current_pages, race_captures
 from formbook.operators.elements import select_elements
 from formbook.operators.meetings import meeting_is_open
@@ -94,6 +94,12 @@ def rows_per_page(parsed: DataFrame, *datasets: Dataset) -> DataFrame:
     return counts.where(F.col("kind") == page_kind()).drop("kind")
 
 
+def tally_rows(rows: DataFrame, *keys: str) -> DataFrame:
+    """Count the meetings, races and rows of each group of unnested rows."""
+    totals = aliased(meetings=F.count_distinct(meeting_id()), races="count_if(row_no = 1)", row_count="count(*)")
+    return rows.groupBy(*keys).agg(*totals)
+
+
 def source_order(venues: Sequence[str] = VENUES) -> list[Column]:
     """Order rows as their pages are fetched and read: by day, listed venue, race and row."""
     listed_at = F.array_position(F.lit(list(venues)).cast("array<string>"), venue())

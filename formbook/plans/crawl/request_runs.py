@@ -1,14 +1,18 @@
 """Serve crawl requests from the archive. A page is parsed once, however many requests cover it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.datasets import DATASETS, NAMED, Dataset
+from formbook.files import existing
 from formbook.functions.keys import meeting_id
 from formbook.operators.captures import fetch_captures, latest_accepted, race_captures
-from formbook.operators.extraction import gate_meetings, page_kind, parse_pages, typed_rows
+from formbook.operators.extraction import gate_meetings, page_kind, parse_pages, tally_rows, typed_rows
 from formbook.operators.relational import aliased, join_side, slices, union_all
 from formbook.operators.requests import check_requests, requested_meetings
+from formbook.session import concurrently
 from formbook.sinks.csv import append_csv
 from formbook.sinks.tables import write_table
 from formbook.sources.csv_files import read_csv
@@ -46,14 +50,12 @@ def run_crawl_requests(spark: SparkSession, data_dir: str, *, output: str | None
     checked = check_requests(read_table(spark, data_dir, "crawl_requests"))
     pages, meetings = _requested_pages(read_table(spark, data_dir, "race_pages"), checked, *DATASETS.values())
 
-    stored = []
-    for dataset in DATASETS.values():
-        rows = _rows_by_request(pages, meetings, dataset)
-        ordered = rows.orderBy(*FETCH_ORDER).drop("meeting_no")
-        stored.append(write_table(ordered, f"{folder}/{dataset.name}").select("request_id", "race_id", "row_no"))
+    def store(dataset: Dataset) -> DataFrame:
+        ordered = _rows_by_request(pages, meetings, dataset).orderBy(*FETCH_ORDER).drop("meeting_no")
+        return write_table(ordered, f"{folder}/{dataset.name}").select("request_id", "race_id", "row_no")
 
-    totals = aliased(meetings=F.count_distinct(meeting_id()), races="count_if(row_no = 1)", row_count="count(*)")
-    return checked.join(union_all(stored).groupBy("request_id").agg(*totals), "request_id", "left").selectExpr(
+    stored = concurrently(spark, *(partial(store, dataset) for dataset in DATASETS.values()))
+    return checked.join(tally_rows(union_all(stored), "request_id"), "request_id", "left").selectExpr(
         "request_id",
         "dataset",
         "CASE WHEN rejection IS NOT NULL THEN 'rejected' WHEN races > 0 THEN 'done' ELSE 'no_data' END AS outcome",
@@ -83,6 +85,6 @@ def named_results_append(
     folder = f"{output_folder(spark, output)}/{NAMED.name}"
     requests = read_table(spark, data_dir, "crawl_requests").where(F.col("dataset") == NAMED.name)
     pages, meetings = _requested_pages(read_table(spark, data_dir, "race_pages"), check_requests(requests), NAMED)
-    parts = slices(materialize(_rows_by_request(pages, meetings, NAMED)), F.col("request_id"), writes)
-    appended = [append_csv(part, folder, NAMED.headers, FETCH_ORDER) for part in parts]
-    return tally_named_log(read_csv(spark, [folder] if any(appended) else [], list(NAMED.headers)))
+    for part in slices(materialize(_rows_by_request(pages, meetings, NAMED)), F.col("request_id"), writes):
+        append_csv(part, folder, NAMED.headers, FETCH_ORDER)
+    return tally_named_log(read_csv(spark, existing(spark, folder), list(NAMED.headers)))

@@ -11,6 +11,7 @@ from formbook.datasets.finishing_tables import CELLS
 from formbook.datasets.past_runs import history_headers, run_numbers_in, widen_history
 from formbook.operators.extraction import extract, row_count, source_order, text_rows
 from formbook.operators.relational import aliased, coerce_numeric
+from formbook.session import concurrently
 from formbook.sinks.csv import append_csv, export_csv, export_snapshot
 from formbook.sinks.tables import append_report
 from formbook.sources.archive import RaceRange, scan_archive
@@ -19,9 +20,7 @@ from formbook.workspace import materialize_measured, output_folder
 log = logging.getLogger(__name__)
 
 
-def _extract_range(
-    spark: SparkSession, data_dir: str, dataset: Dataset, races: RaceRange, folder: str
-) -> DataFrame:
+def _extract_range(spark: SparkSession, data_dir: str, dataset: Dataset, races: RaceRange, folder: str) -> DataFrame:
     """Parse the pages in range once, report what they gave, and return their text rows."""
     pages, measured = materialize_measured(
         extract(scan_archive(spark, data_dir, races), dataset),
@@ -43,10 +42,13 @@ def _extract_range(
 def _write_yearly_files(
     rows: DataFrame, dataset: Dataset, headers: Mapping[str, str], races: RaceRange, folder: str, file_per: str
 ) -> DataFrame:
-    """Write the text snapshot and then the finished, typed files; return the typed rows."""
-    export_snapshot(rows, folder, dataset.name, headers, "row_no", races.last_day, file_per=file_per)
+    """Write the text snapshots and the finished, typed files; return the typed rows."""
     typed = coerce_numeric(rows, dataset.numeric)
-    export_csv(typed, folder, dataset.name, headers, "row_no", file_per=file_per)
+    concurrently(
+        rows.sparkSession,
+        lambda: export_snapshot(rows, folder, dataset.name, headers, "row_no", races.last_day, file_per=file_per),
+        lambda: export_csv(typed, folder, dataset.name, headers, "row_no", file_per=file_per),
+    )
     return typed
 
 

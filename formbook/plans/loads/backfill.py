@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.datasets import RESULTS
-from formbook.files import Folder
+from formbook.files import Folder, existing
 from formbook.functions.keys import race_month
 from formbook.operators.captures import race_captures
 from formbook.operators.extraction import extract, typed_rows
@@ -35,13 +35,12 @@ class BackfillRun:
         self._captures = race_captures(archive, RESULTS.kind).withColumn("race_month", race_month())
         self._table = f"{folder}/{RESULTS.name}"
         self._record = f"{folder}/completed_months"
-        self._folder = Folder(self._spark, folder)
-        self.number = len(self._folder.names("runs")) + 1
-        self._folder.create_marker(f"runs/{self.number:06d}")
+        runs = Folder(self._spark, f"{folder}/runs")
+        self.number = len(runs.names()) + 1
+        runs.create_marker(f"{self.number:06d}")
 
     def _stored(self, path: str, schema: str) -> DataFrame:
-        found = [path] if Folder(self._spark, path).names() else []
-        return self._spark.read.schema(schema).parquet(*found)
+        return self._spark.read.schema(schema).parquet(*existing(self._spark, path))
 
     def _completed(self) -> DataFrame:
         return self._stored(self._record, "race_month date, completed_by int")

@@ -1,16 +1,17 @@
 """Rebuild all four datasets from one scan of the archive."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.datasets import DATASETS
-from formbook.functions.keys import meeting_id, race_year
-from formbook.operators.extraction import extract, typed_rows
-from formbook.operators.relational import aliased, union_all
+from formbook.datasets import DATASETS, Dataset
+from formbook.functions.keys import race_year
+from formbook.operators.extraction import extract, tally_rows, typed_rows
+from formbook.operators.relational import union_all
+from formbook.session import concurrently
 from formbook.sinks.tables import replace_partitions
 from formbook.sources.archive import RaceRange
 from formbook.sources.tables import read_table
@@ -31,9 +32,10 @@ def archive_full_load(
         archive = archive.where(reduce(or_, (RaceRange.of(year).covers_url() for year in years), F.lit(False)))
     pages = materialize(extract(archive, *DATASETS.values()).withColumn("race_year", race_year()))
 
-    stored = []
-    for name, dataset in DATASETS.items():
-        table = replace_partitions(typed_rows(pages, dataset, "race_year"), f"{folder}/{name}", "race_year", years)
-        stored.append(table.select(F.lit(name).alias("dataset"), "race_year", "race_id", "row_no"))
-    totals = aliased(meetings=F.count_distinct(meeting_id()), races="count_if(row_no = 1)", row_count="count(*)")
-    return union_all(stored).groupBy("dataset", "race_year").agg(*totals)
+    def store(dataset: Dataset) -> DataFrame:
+        rows = typed_rows(pages, dataset, "race_year")
+        table = replace_partitions(rows, f"{folder}/{dataset.name}", "race_year", years)
+        return table.select(F.lit(dataset.name).alias("dataset"), "race_year", "race_id", "row_no")
+
+    stored = concurrently(spark, *(partial(store, dataset) for dataset in DATASETS.values()))
+    return tally_rows(union_all(stored), "dataset", "race_year")

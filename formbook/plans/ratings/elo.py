@@ -43,7 +43,11 @@ def _brought_forward(ledger: DataFrame, quarter: str) -> DataFrame:
 
 
 def horse_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each horse's Elo rating through the quarters in which it raced."""
+    """Follow each horse's Elo rating through the quarters in which it raced.
+
+    Every horse begins at 1500. A race moves its rating by 32 times the share of rivals that it beat
+    minus the share that the ratings expected.
+    """
     placed = contests(read_table(spark, data_dir, "result_rows"))
     dated = materialize(placed.selectExpr("* EXCEPT (race_date)", "trunc(race_date, 'quarter') AS quarter_start"))
     retirements = dated.groupBy("horse_id").agg(*aliased(last_quarter="max(quarter_start)"))

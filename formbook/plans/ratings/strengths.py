@@ -9,6 +9,8 @@ from formbook.sources.tables import read_table
 from formbook.workspace import materialize
 
 TOLERANCE = 1e-8
+# Rivals step at the same time, so with full steps two that only meet each other would overshoot for ever.
+DAMPING = 1.5
 
 
 def fit_strengths(entries: DataFrame) -> DataFrame:
@@ -18,7 +20,7 @@ def fit_strengths(entries: DataFrame) -> DataFrame:
     """
 
     def newton_step(ratings: DataFrame) -> DataFrame:
-        step = "greatest(-1D, least(1D, (sum(surplus) - max(value)) / (sum(slope) + 1)))"
+        step = f"greatest(-1D, least(1D, (sum(surplus) - max(value)) / ({DAMPING} * sum(slope) + 1)))"
         return with_performance(entries.join(ratings, "horse_id")).groupBy("horse_id").agg(*aliased(step=step))
 
     horses = entries.groupBy("horse_id").agg(*aliased(races="int(count_if(block = facing))"))

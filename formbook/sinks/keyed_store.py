@@ -1,12 +1,14 @@
 """Parquet tables whose rows are replaced key by key, in batches that appear all at once."""
 
 from collections.abc import Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.files import Folder
+from formbook.session import concurrently
 
 _COMMITS = "_commits"
 
@@ -66,8 +68,11 @@ class KeyedStore:
     def _write(self, batch_id: int, role: str, tables: Sequence[DataFrame]) -> None:
         # Each attempt has folders of its own, so the leftovers of a failed one are never read.
         batch = f"{batch_id:012d}-{role}-{uuid4().hex}"
-        for name, table in zip(self._tables, tables, strict=True):
-            table.sortWithinPartitions(*self._keys).write.parquet(f"{self._folder.path}/{name}/{batch}")
+        writes = (
+            partial(table.sortWithinPartitions(*self._keys).write.parquet, f"{self._folder.path}/{name}/{batch}")
+            for name, table in zip(self._tables, tables, strict=True)
+        )
+        concurrently(self._spark, *writes)
         self._folder.create_marker(f"{_COMMITS}/{batch}")
 
     def _current(self, batches: Sequence[str], names: Sequence[str]) -> list[DataFrame]:
