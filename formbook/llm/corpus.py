@@ -20,6 +20,7 @@ IDENTITY_SCHEMA = "doc_id long, text_key int"
 WORD = r"[^\x20\x09-\x0D]+"
 # Runs of white space other than a lone space, which needs no rewriting.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -34,7 +35,13 @@ def collapse_spaces(text: Column) -> Column:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal a table too small to occupy every core over all of them; a larger one is not shuffled."""
+    """Ready texts for heavy tasks: deal a table too small to occupy every core over all; leave a larger one.
+
+    Unless the session has its own limit on Arrow batches, this gives it one. Spark's default lets the
+    copies of one batch of documents take hundreds of megabytes outside the heap.
+    """
+    if df.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        df.sparkSession.conf.set(_ARROW_BATCH_BYTES, "8m")
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
