@@ -60,7 +60,7 @@ def _parts_with_speakers(messages: DataFrame, part_chars: int) -> DataFrame:
     long = materialize(long.repartitionByRange("conv_id", *_ORDER).withColumn("stretch", F.spark_partition_id()))
     placed = running_sums(long, ["conv_id"], F.col("stretch"), _ORDER, reached=size)
     parts = placed.groupBy("conv_id", F.floor((F.col("reached") - size) / part_chars).alias("part")).agg(in_order)
-    return short.unionByName(parts.join(long.select("conv_id", "speaker").distinct(), "conv_id"))
+    return short.unionByName(parts.join(materialize(long.select("conv_id", "speaker").distinct()), "conv_id"))
 
 
 def _seen_by(speaker: Column, system_speakers: Sequence[str], message: Column) -> Column:

@@ -70,7 +70,7 @@ def _dropped_lines(hashed: DataFrame, min_documents: int, keep_first: bool) -> D
 
     unsettled, occurrence = judged.where("unsettled"), F.struct(*_OCCURRENCE)
     totals = unsettled.groupBy("line_hash").agg(*aliased(holders="count_if(first_in_document)", first=F.min(occurrence)))
-    common = unsettled.join(totals.where(F.col("holders") >= min_documents), "line_hash")
+    common = unsettled.join(materialize(totals.where(F.col("holders") >= min_documents)), "line_hash")
     late = common.where(occurrence != F.col("first")) if keep_first else common
     return judged.where("NOT unsettled").select(*_OCCURRENCE).union(late.select(*_OCCURRENCE))
 

@@ -67,7 +67,7 @@ def _descend(rows: DataFrame, depth: int, deeper: int, budget: int) -> DataFrame
     rows = rows.withColumn("child", _node(deeper))
     children = rows.groupBy("trie", _node(depth).alias("partner")).agg(F.collect_set("child").alias("children"))
     reachable = F.filter("children", lambda other: F.bit_count(other.bitwiseXOR(F.col("child"))) <= budget)
-    paired = rows.join(children, ["trie", "partner"])
+    paired = rows.join(materialize(children), ["trie", "partner"])
     return paired.select("trie", "key", "fingerprint", F.explode(reachable).alias("partner"))
 
 
@@ -129,7 +129,8 @@ def near_duplicates(
     classes = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     links = hamming_links(classes, max_distance, keys_per_task)
     classes = materialize(with_component(classes, "fingerprint", links))
-    named = classes.join(classes.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
+    firsts = materialize(classes.groupBy("component").agg(F.min("first_id").alias("component_id")))
+    named = classes.join(firsts, "component")
     return hashed.join(named, "fingerprint").select(*IDENTITY, "fingerprint", "component_id")
 
 
