@@ -9,4 +9,13 @@ DATASETS = {dataset.name: dataset for dataset in (NAMED, RESULTS, PAYOUTS, CARDS
 # The same four for jobs that need only the number of card rows.
 COUNTED_DATASETS = (NAMED, RESULTS, PAYOUTS, COUNTED_CARDS)
 
-__all__ = ["CARDS", "COUNTED_CARDS", "COUNTED_DATASETS", "DATASETS", "NAMED", "PAYOUTS", "RESULTS", "Dataset"]
+
+def dataset_named(name: str) -> Dataset:
+    """Return the dataset that a setting names.
+
+    Raises:
+        ValueError: If there is none.
+    """
+    if name not in DATASETS:
+        raise ValueError(f"a dataset is one of {list(DATASETS)}, not {name!r}")
+    return DATASETS[name]

@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from formbook.datasets.dataset import KEY_HEADERS, Dataset, body_rows, table_body
-from formbook.functions.arrays import first_present
 from formbook.functions.elements import last_segment, link_text, page_heading
 from formbook.operators.elements import ANY_TAG, HREF, TEXT, TIGHT_TEXT, Find, record
 from formbook.operators.relational import aliased
@@ -109,16 +108,18 @@ def _result_fields(cells: dict[str, Column]) -> dict[str, Column]:
 
 
 _NAMED_CELL = record(text=TIGHT_TEXT, link=Find("a").first(TIGHT_TEXT))
-_NAMED_BODY = Find("tbody").first(Find("tr").every(Find("td").every(_NAMED_CELL)))
+# A row that is never closed holds the cells of all later rows, so surplus cells are only counted.
+_NAMED_ROW = record(cells=Find("td").every(_NAMED_CELL, limit=len(CELLS)), width=Find("td").count())
+_BODY = Find("tbody")
 NAMED = Dataset(
     name="named",
     kind="root",
     selection=record(
         title=Find("title").first(TIGHT_TEXT),
         heading=Find("h1").first(TIGHT_TEXT),
-        bodies=Find(ANY_TAG, "DbTable", TABLE_CLASS).every(_NAMED_BODY),
+        rows=Find(ANY_TAG, "DbTable", TABLE_CLASS, holding=_BODY).first(_BODY.first(Find("tr").every(_NAMED_ROW))),
     ),
-    table=lambda selected: first_present(selected["bodies"]),
+    table=lambda selected: selected["rows"]["cells"],
     read_rows=partial(project_cells, read=_named_fields),
     headers=NAMED_HEADERS,
 )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.arrays import evaluate_once
+from formbook.functions.keys import race_year
 from formbook.operators.elements import TEXT, Find, record
 from formbook.operators.relational import aliased
 
@@ -25,6 +26,8 @@ PAST_FIELDS = {
 }
 # Stands between the run number and that ending.
 RUN_HEADER = "走前_"
+# The most that Spark's CSV reader takes by default.
+MAX_COLUMNS = 20_480
 PAST_RUN_TYPE = f"struct<run_no:int,{','.join(f'{name}:string' for name in PAST_FIELDS)}>"
 
 _ROW = Find("tr")
@@ -100,8 +103,21 @@ def run_numbers_in(cards: DataFrame) -> list[int]:
     return sorted(row.run_no for row in numbers.distinct().collect())
 
 
+def run_numbers_by_year(cards: DataFrame) -> dict[int, list[int]]:
+    """List the run numbers in use in each year that has cards."""
+    numbers = cards.select(race_year().alias("year"), F.explode_outer("past_runs.run_no").alias("run_no"))
+    in_use = F.expr("sort_array(collect_set(run_no) FILTER (WHERE run_no >= 0))")
+    return dict(numbers.groupBy("year").agg(in_use).collect())
+
+
 def widen_history(cards: DataFrame, run_numbers: Sequence[int]) -> DataFrame:
-    """Replace ``past_runs`` by eleven columns for each of ``run_numbers``."""
+    """Replace ``past_runs`` by eleven columns for each of ``run_numbers``.
+
+    Raises:
+        ValueError: If that makes more columns than a table can have, rather than leave some runs out.
+    """
+    if len(run_numbers) * len(PAST_FIELDS) > MAX_COLUMNS:
+        raise ValueError(f"{len(run_numbers)} run numbers make too many columns; keep the past runs as rows instead")
     merged = cards.withColumn("past_runs", merge_past_runs(F.col("past_runs")))
     by_number = merged.withColumn("past_runs", F.map_from_arrays("past_runs.run_no", "past_runs"))
     return by_number.selectExpr(

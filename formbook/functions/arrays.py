@@ -13,11 +13,6 @@ def evaluate_once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def first_present(values: ColumnOrName) -> Column:
-    """Return the first element that is not null, if there is one."""
-    return F.get(F.array_compact(values), 0)
-
-
 def array_sum(values: ColumnOrName) -> Column:
     """Add up the elements as doubles; an empty array gives 0."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -13,12 +13,12 @@ from formbook.workspace import materialize
 ship_with_tasks(__name__)
 
 
-def _deal(draws: np.ndarray, weights: Iterable[int], random: np.random.Generator) -> Iterator[np.ndarray]:
+def _deal(draws: np.ndarray, weights: Iterable[int], rng: np.random.Generator) -> Iterator[np.ndarray]:
     """Deal each resample's draws to categories in proportion to ``weights``, one category at a time."""
     weights = list(weights)
     remaining = sum(weights)
     for weight in weights:
-        taken = random.binomial(draws, weight / remaining)
+        taken = rng.binomial(draws, weight / remaining)
         draws, remaining = draws - taken, remaining - weight
         yield taken
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.keys import parse_page_url
-from formbook.operators.relational import aliased, join_side, once_each
+from formbook.operators.membership import certainly_not_among, probably_among
+from formbook.operators.relational import aliased, is_broadcastable, once_each
 from formbook.workspace import materialize_counted
 
 # Bounds on the pages per core between which parsing is spread over the cores by hand.
@@ -51,12 +52,22 @@ def current_pages(labelled: DataFrame) -> DataFrame:
 def fetch_captures(captures: DataFrame, chosen: DataFrame) -> DataFrame:
     """Return one copy of each capture whose ``capture_id`` is in ``chosen``, ready for parsing.
 
-    Most of an archive's bytes are superseded pages. Choosing by the light columns first and, if the
-    ids are few enough, broadcasting them drops those pages at the scan, before any shuffle.
+    Most of an archive's bytes are superseded pages. They are dropped at the scan, before any shuffle:
+    by the broadcast ids if those are few enough, and else by a Bloom filter ahead of the exact join.
     """
     ids, count = materialize_counted(chosen.select("capture_id"))
-    pages = captures.join(join_side(ids, count), "capture_id", "left_semi")
-    return _spread(once_each(pages, "capture_id"), count)
+    if is_broadcastable(count):
+        return _spread(once_each(captures.join(F.broadcast(ids), "capture_id", "left_semi"), "capture_id"), count)
+    # Dropping the copies and the exact join share one shuffle.
+    likely = once_each(probably_among(captures, "capture_id", ids, count), "capture_id")
+    return likely.join(ids.hint("merge"), "capture_id", "left_semi")
+
+
+def distinct_captures(captures: DataFrame) -> DataFrame:
+    """Return one copy of every capture. Repeats are found from the ids alone, and only they are shuffled."""
+    repeated = materialize_counted(captures.groupBy("capture_id").count().where("count > 1"))
+    copies = once_each(probably_among(captures, "capture_id", *repeated), "capture_id")
+    return certainly_not_among(captures, "capture_id", *repeated).unionByName(copies)
 
 
 def _spread(pages: DataFrame, count: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Turn response bodies in UTF-8, EUC-JP or Shift_JIS into text."""
 
 import codecs
+from collections.abc import Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
@@ -16,6 +17,9 @@ UTF_8 = "utf-8"
 # In order of trial: EUC-JP text is often valid Shift_JIS as well, but rarely the other way about.
 JAPANESE_CHARSETS = ("euc-jp", "shift_jis")
 DECLARATION_BYTES = 2048
+# The charset that each name in a page's declaration stands for.
+STANDARD_NAMES = {charset: charset for charset in (UTF_8, *JAPANESE_CHARSETS)}
+WINDOWS_NAMES = dict.fromkeys(("windows-31j", "cp932", "ms932"), "cp932")
 
 _NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style)[\s>].*?(?:</\1\s*>|\z)"
 _DECLARATION = (
@@ -24,13 +28,18 @@ _DECLARATION = (
 )
 
 
-def _declared_charset(body: Column) -> Column:
+def declarable_charsets(windows_charsets: bool) -> Mapping[str, str]:
+    """Return the declarations to honour, with or without those of the Windows variant of Shift_JIS."""
+    return STANDARD_NAMES | WINDOWS_NAMES if windows_charsets else STANDARD_NAMES
+
+
+def _declared_charset(body: Column, declarable: Mapping[str, str]) -> Column:
     """Return the charset that the page's first declaring meta tag names, if it is a known one."""
     head = F.decode(F.substring(body, 1, DECLARATION_BYTES), "ISO-8859-1")
     name = F.regexp_extract(F.regexp_replace(head, _NOT_MARKUP, " "), _DECLARATION, 1)
     # Names are ASCII, and lower() would take seconds to load its Unicode tables in each executor.
     lowered = F.translate(name, ascii_uppercase, ascii_lowercase)
-    return look_up({charset: charset for charset in (UTF_8, *JAPANESE_CHARSETS)}, lowered)
+    return look_up(declarable, lowered) if declarable else F.lit(None).cast("string")
 
 
 def _transcode_body(body: bytes | None, charset: str | None) -> tuple:
@@ -63,11 +72,13 @@ def _without_bom(body: Column) -> Column:
     return F.when(_has_bom(body), F.substr(body, F.lit(len(codecs.BOM_UTF8) + 1))).otherwise(body)
 
 
-def decode_bodies(captures: DataFrame, charset: str | None = None) -> DataFrame:
+def decode_bodies(
+    captures: DataFrame, charset: str | None = None, declarable: Mapping[str, str] = STANDARD_NAMES
+) -> DataFrame:
     """Replace ``body`` by ``basis``, ``charset``, ``damaged`` and ``html``.
 
     The basis is the first rule that applies: ``empty``; ``explicit``, the given charset; ``bom``;
-    ``meta``, a declaration in the page's head; ``guess``, the first charset in which the whole body
+    ``meta``, a ``declarable`` name in the page's head; ``guess``, the first charset in which the whole body
     is valid; ``fallback`` to UTF-8. Invalid bytes become U+FFFD and mark the page as damaged.
     Bodies known to be UTF-8 are decoded in the JVM; only the others are sent to Python.
     """
@@ -77,7 +88,7 @@ def decode_bodies(captures: DataFrame, charset: str | None = None) -> DataFrame:
         stated = F.lit(UTF_8 if codecs.lookup(charset).name == UTF_8 else charset.lower())
         stated_by = F.lit("explicit")
     else:
-        stated = F.when(_has_bom(body), UTF_8).otherwise(_declared_charset(body))
+        stated = F.when(_has_bom(body), UTF_8).otherwise(_declared_charset(body, declarable))
         stated_by = F.when(_has_bom(body), "bom").otherwise("meta")
 
     transcode = F.arrow_udf(_transcode, "charset string, damaged boolean, html string")

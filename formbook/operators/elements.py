@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from formbook.functions.text import WHITE_SPACE
 from formbook.operators.markup import Outline
@@ -21,8 +21,11 @@ from formbook.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 ANY_TAG = ()
-# Pages are outlined in groups of up to this size, which bounds a task's memory.
+# Pages are outlined in groups of up to this size.
 OUTLINE_BYTES = 4 << 20
+# Unclosed elements each hold all that follows, so a little markup can select a great deal. Pages that
+# select more items than this between them are read apart, and text is joined this many nodes at a time.
+ITEMS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -37,12 +40,35 @@ def _lists(items: np.ndarray, starts: np.ndarray, stops: np.ndarray, read: Calla
     """Read ``items[start:stop]`` as one list, for every start and stop."""
     offsets = np.concatenate([[0], np.cumsum(stops - starts)])
     taken = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], stops - starts)
-    return pa.ListArray.from_arrays(offsets, read(items[taken]))
+    if len(taken) <= len(items):
+        return pa.ListArray.from_arrays(offsets, read(items[taken]))
+    used = np.bincount(taken, minlength=len(items)) > 0
+    return pa.ListArray.from_arrays(offsets, read(items[used]).take((np.cumsum(used) - 1)[taken]))
 
 
-def _nodes(outline: Outline, elements: np.ndarray, clean: Callable = lambda nodes: nodes) -> pa.Array:
-    starts, stops = np.searchsorted(outline.text_positions, [elements, outline.ends[elements]])
-    return _lists(outline.text_positions, starts, stops, lambda positions: clean(outline.texts(positions)))
+def _check_size(outline: Outline, starts: np.ndarray, stops: np.ndarray) -> None:
+    if len(outline.pages) > 1 and (stops - starts).sum() > ITEMS_AT_ONCE:
+        raise pa.ArrowCapacityError("these pages select too much to be read together")
+
+
+def _node_ranges(outline: Outline, elements: np.ndarray) -> np.ndarray:
+    ranges = np.searchsorted(outline.text_positions, [elements, outline.ends[elements]])
+    _check_size(outline, *ranges)
+    return ranges
+
+
+def _nodes(outline: Outline, elements: np.ndarray) -> pa.Array:
+    return _lists(outline.text_positions, *_node_ranges(outline, elements), outline.texts)
+
+
+def _joined(outline: Outline, elements: np.ndarray, clean: Callable = lambda nodes: nodes) -> pa.Array:
+    ranges = _node_ranges(outline, elements)
+    cuts = np.flatnonzero(np.diff(np.cumsum(ranges[1] - ranges[0]) // ITEMS_AT_ONCE)) + 1
+    lists = (
+        _lists(outline.text_positions, *part, lambda positions: clean(outline.texts(positions)))
+        for part in np.split(ranges, cuts, axis=1)
+    )
+    return pa.concat_arrays([pc.binary_join(nodes, "") for nodes in lists])
 
 
 def _strip(texts: pa.Array) -> pa.Array:
@@ -57,8 +83,8 @@ def attribute(name: str) -> Reading:
 # An element's text nodes at any depth; those joined and then stripped; those stripped and then joined.
 # For <b>3</b> <b>2</b> the text is "3 2" and the tight text is "32".
 NODES = Reading(ArrayType(StringType()), _nodes)
-TEXT = Reading(StringType(), lambda outline, elements: _strip(pc.binary_join(_nodes(outline, elements), "")))
-TIGHT_TEXT = Reading(StringType(), lambda outline, elements: pc.binary_join(_nodes(outline, elements, _strip), ""))
+TEXT = Reading(StringType(), lambda outline, elements: _strip(_joined(outline, elements)))
+TIGHT_TEXT = Reading(StringType(), lambda outline, elements: _joined(outline, elements, _strip))
 TAG = Reading(StringType(), Outline.names)
 HREF = attribute("href")
 CLASS = attribute("class")
@@ -83,12 +109,19 @@ class Find:
     """A search below an element, in document order, for any of ``tags`` with all of ``classes``.
 
     It goes to any depth unless ``children`` is set, and never into an element named ``not_within``.
+    With ``holding``, an element matches only if that search finds something below it.
     ``Find("table", "prices").first(Find("td").every(TEXT))`` reads the cells of one table.
     """
 
     def __init__(
-        self, tags: str | tuple[str, ...], *classes: str, children: bool = False, not_within: str | None = None
+        self,
+        tags: str | tuple[str, ...],
+        *classes: str,
+        children: bool = False,
+        not_within: str | None = None,
+        holding: "Find | None" = None,
     ):
+        self._holding = holding
         self._tags = frozenset(map(str.lower, [tags] if isinstance(tags, str) else tags))
         self._classes = frozenset(classes)
         self._barriers = frozenset(ANY_TAG) if children else frozenset([not_within]) if not_within else None
@@ -96,6 +129,8 @@ class Find:
     def _ranges(self, outline: Outline, scopes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return all candidates, and where each scope's own matches start and stop among them."""
         matches = outline.elements(self._tags, self._classes)
+        if self._holding:
+            matches = matches[self._holding._counts(outline, matches) > 0]
         bounds = np.stack([scopes + 1, np.maximum(outline.ends[scopes], scopes + 1)])
         if self._barriers is None:
             return matches, *np.searchsorted(matches, bounds)
@@ -104,11 +139,24 @@ class Find:
         keys = np.sort(depths[matches] * len(depths) + matches)
         return keys % len(depths), *np.searchsorted(keys, depths[scopes + 1] * len(depths) + bounds)
 
-    def every(self, reading: Reading) -> Reading:
-        """Read all matches, as an array."""
+    def _counts(self, outline: Outline, scopes: np.ndarray) -> np.ndarray:
+        _, starts, stops = self._ranges(outline, scopes)
+        return stops - starts
+
+    def count(self) -> Reading:
+        """Count the matches without reading them."""
+        return Reading(IntegerType(), lambda outline, scopes: pa.array(self._counts(outline, scopes), pa.int32()))
+
+    def every(self, reading: Reading, limit: int | None = None) -> Reading:
+        """Read all matches, or only the first ``limit``, as an array."""
 
         def read(outline: Outline, scopes: np.ndarray) -> pa.Array:
-            return _lists(*self._ranges(outline, scopes), lambda matches: reading.read(outline, matches))
+            matches, starts, stops = self._ranges(outline, scopes)
+            stops = stops if limit is None else np.minimum(stops, starts + limit)
+            # A match weighs as much as the tags in it, for it may be read once and then repeated.
+            weights = np.concatenate([[0], np.cumsum(outline.ends[matches] - matches + 1)])
+            _check_size(outline, weights[starts], weights[stops])
+            return _lists(matches, starts, stops, lambda found: reading.read(outline, found))
 
         return Reading(ArrayType(reading.data_type), read)
 
@@ -138,11 +186,14 @@ def _read_batch(batch: pa.RecordBatch, selections: Mapping[str, Reading], error:
 
 
 def _select_from_batch(batch: pa.RecordBatch, selections: Mapping[str, Reading]) -> Iterator[pa.RecordBatch]:
-    """Read a batch, halving it while it is too large or holds a page that cannot be read."""
+    """Read a batch, halving it while it is too large or holds a page that cannot be read.
+
+    Running out of memory is no property of a page, so that fails the task, for Spark to try again.
+    """
     if len(batch) == 1 or batch["html"].nbytes <= OUTLINE_BYTES:
         try:
             return iter([_read_batch(batch, selections)])
-        except (ValueError, MemoryError, pa.ArrowCapacityError) as error:
+        except (ValueError, pa.ArrowCapacityError) as error:
             if len(batch) == 1:
                 return iter([_read_batch(batch, selections, repr(error))])
     halves = batch[: len(batch) // 2], batch[len(batch) // 2 :]
@@ -155,7 +206,8 @@ def select_elements(
     """Replace ``html`` by one column per selection, parsing each page once.
 
     A selection named in ``only_where`` is null on pages that fail its condition. Null html is an
-    empty page. A page that cannot be read has null selections and the reason in ``page_error``.
+    empty page. A page that cannot be read has null selections and the reason in ``page_error``,
+    which ``store_parsed`` reports.
     Filters and column pruning do not pass through this step, so apply them to ``pages`` first.
     """
 

@@ -2,6 +2,8 @@
 
 Rows stay in an array on their page's row for as long as possible: the meeting rule, row counts and
 versioning all work on pages, of which there are far fewer.
+
+The steps that parse do so at once, into a work table, and report unreadable pages to ``output``.
 """
 
 from collections.abc import Sequence
@@ -15,6 +17,7 @@ from formbook.functions.keys import VENUES, meeting_id, race_date, venue
 from formbook.operators.captures import current_pages, race_captures
 from formbook.operators.elements import select_elements
 from formbook.operators.meetings import meeting_is_open
+from formbook.operators.page_failures import store_parsed
 from formbook.operators.relational import aliased, coerce_numeric
 
 PAGE_COLUMNS = ("kind", "race_id", "capture_id", "fetched_at")
@@ -42,22 +45,26 @@ def _current(captures: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     return current_pages(race_captures(captures, *sorted({dataset.kind for dataset in datasets})))
 
 
-def parse_pages(pages: DataFrame, *datasets: Dataset) -> DataFrame:
+def _parse(pages: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    return _select(pages, datasets).withColumns({dataset.name: dataset.rows for dataset in datasets})
+
+
+def parse_pages(pages: DataFrame, *datasets: Dataset, output: str | None = None) -> DataFrame:
     """Parse labelled pages once, into a column of text rows named after each dataset.
 
     The column is null where the page is of another kind, lacks the table or cannot be read.
     """
-    return _select(pages, datasets).withColumns({dataset.name: dataset.rows for dataset in datasets})
+    return store_parsed(_parse(pages, datasets), output)
 
 
-def parse_current_pages(captures: DataFrame, *datasets: Dataset) -> DataFrame:
+def parse_current_pages(captures: DataFrame, *datasets: Dataset, output: str | None = None) -> DataFrame:
     """Parse the current page of every race url that the datasets come from."""
-    return parse_pages(_current(captures, datasets), *datasets)
+    return parse_pages(_current(captures, datasets), *datasets, output=output)
 
 
 def select_current_pages(captures: DataFrame, *datasets: Dataset) -> DataFrame:
     """Stop one step short of :func:`parse_current_pages`, with each dataset's raw selection."""
-    return _select(_current(captures, datasets), datasets)
+    return store_parsed(_select(_current(captures, datasets), datasets))
 
 
 def gate_meetings(parsed: DataFrame, *datasets: Dataset) -> DataFrame:
@@ -70,9 +77,14 @@ def gate_meetings(parsed: DataFrame, *datasets: Dataset) -> DataFrame:
     )
 
 
-def extract(captures: DataFrame, *datasets: Dataset) -> DataFrame:
+def extract_pages(pages: DataFrame, *datasets: Dataset, output: str | None = None) -> DataFrame:
+    """Parse pages that are all current, and leave on each the rows that each dataset keeps from it."""
+    return store_parsed(gate_meetings(_parse(pages, datasets), *datasets), output)
+
+
+def extract(captures: DataFrame, *datasets: Dataset, output: str | None = None) -> DataFrame:
     """Return one row per current page with the rows that each dataset keeps from it."""
-    return gate_meetings(parse_current_pages(captures, *datasets), *datasets)
+    return extract_pages(_current(captures, datasets), *datasets, output=output)
 
 
 def text_rows(parsed: DataFrame, dataset: Dataset, *carried: str) -> DataFrame:

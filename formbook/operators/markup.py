@@ -39,6 +39,12 @@ _IRREGULAR = re.compile(
 )
 _PIECE = re.compile(rf"(?:({_NAME})({_ATTRIBUTES})(/?))?>?(.*)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", _FLAGS)
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
+
+def _decode_references(written: str) -> str:
+    return unescape(_DECIMAL_REFERENCE.sub(r"&#\1", written)) if "&" in written else written
 
 
 def _regularise(found: re.Match) -> str:
@@ -53,7 +59,7 @@ def _regularise(found: re.Match) -> str:
 
 
 def _text_node(written: str) -> str | None:
-    text = unescape(written)
+    text = _decode_references(written)
     if text and not text.strip(ASCII_SPACE):
         return "\n" if "\n" in text else " "
     return text or None
@@ -62,7 +68,7 @@ def _text_node(written: str) -> str | None:
 def _attribute(written: str, name: str) -> str | None:
     for found, *spellings in reversed(_ATTRIBUTE.findall(written)):
         if found.lower() == name:
-            return unescape("".join(spellings))
+            return _decode_references("".join(spellings))
     return None
 
 

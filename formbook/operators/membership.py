@@ -17,13 +17,8 @@ def _probe_mask(key: str, probes: int) -> Column:
     return reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places))
 
 
-def probably_among(df: DataFrame, key: str, wanted: DataFrame, count: int) -> DataFrame:
-    """Keep every row whose ``key`` is among the ``count`` keys of ``wanted``, and a few others.
-
-    ``df`` is not shuffled. The broadcast filter never exceeds ``MAX_FILTER_BYTES``: it lets about one
-    unwanted row in a thousand through up to 90 million keys, and gradually more beyond that.
-    The key must have the same type on both sides.
-    """
+def _bloom_filter(key: str, wanted: DataFrame, count: int) -> tuple[DataFrame, Column]:
+    """Return the filter as a table to broadcast, and the condition on which a row passes it."""
     words = min(count * BITS_PER_KEY // 64 + 1, MAX_FILTER_BYTES // 8)
     probes = min(MAX_PROBES, math.ceil(words * 32 / max(count, 1)))
     word, mask = F.pmod(F.xxhash64(key), F.lit(words)), _probe_mask(key, probes)
@@ -34,4 +29,19 @@ def probably_among(df: DataFrame, key: str, wanted: DataFrame, count: int) -> Da
     slots = F.sequence(F.lit(0), F.lit(WORDS_PER_ROW - 1))
     dense = F.transform(slots, lambda place: F.coalesce(F.try_element_at("words", place), F.lit(0)))
     passes = (row == F.col("_row")) & (F.col("_words")[slot].bitwiseAND(mask) == mask)
-    return df.join(F.broadcast(sparse.select("_row", dense.alias("_words"))), passes, "left_semi")
+    return F.broadcast(sparse.select("_row", dense.alias("_words"))), passes
+
+
+def probably_among(df: DataFrame, key: str, wanted: DataFrame, count: int) -> DataFrame:
+    """Keep every row whose ``key`` is among the ``count`` keys of ``wanted``, and a few others.
+
+    ``df`` is not shuffled. The broadcast filter never exceeds ``MAX_FILTER_BYTES``: it lets about one
+    unwanted row in a thousand through up to 90 million keys, and gradually more beyond that.
+    The key must have the same type on both sides.
+    """
+    return df.join(*_bloom_filter(key, wanted, count), "left_semi")
+
+
+def certainly_not_among(df: DataFrame, key: str, wanted: DataFrame, count: int) -> DataFrame:
+    """Keep exactly the rows that :func:`probably_among` drops."""
+    return df.join(*_bloom_filter(key, wanted, count), "left_anti")

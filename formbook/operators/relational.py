@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,12 +36,25 @@ def once_each(df: DataFrame, row_id: str) -> DataFrame:
     return first_per_key(df, [row_id], [row_id])
 
 
+def is_broadcastable(rows: int) -> bool:
+    """Tell whether a table of so many short rows is small enough to send to every executor."""
+    return rows <= BROADCAST_ROWS
+
+
 def join_side(df: DataFrame, rows: int) -> DataFrame:
     """Have a table of so many short ``rows`` broadcast in joins if they are few enough, and else shuffled.
 
     Left to itself Spark goes by file size, which says little about highly repetitive keys.
     """
-    return df.hint("broadcast" if rows <= BROADCAST_ROWS else "merge")
+    return df.hint("broadcast" if is_broadcastable(rows) else "merge")
+
+
+def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join on ``keys``. Rows with a null key match nothing, and go to tasks by ``spread_by``, not all to one."""
+    keyless = reduce(or_, map(F.isnull, keys))
+    salted = left.withColumn("_salt", F.when(keyless, F.hash(spread_by)).otherwise(0))
+    # A constant would be folded into a filter and leave the shuffle keys as they were.
+    return salted.join(right.withColumn("_salt", keyless.cast("int")), [*keys, "_salt"], "left").drop("_salt")
 
 
 def latest_version(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
@@ -79,15 +93,17 @@ def aliased(**expressions: str | Column) -> list[Column]:
 
 
 def slices(df: DataFrame, position: Column, count: int) -> list[DataFrame]:
-    """Cut a table into ``count`` consecutive, near-equal parts along a non-null whole number.
+    """Cut a table into ``count`` consecutive parts along a non-null number.
 
-    Every row is in exactly one part, and rows at the same position stay together.
+    Every row is in exactly one part, and rows at the same position stay together. The parts have
+    near-equal numbers of positions, so none is empty unless there are fewer positions than parts.
     """
     if count < 1:
         raise ValueError(f"cannot cut a table into {count} parts")
     if count == 1:
         return [df]
     fractions = [part / count for part in range(1, count)]
-    cuts = df.agg(F.percentile_approx(position, fractions)).first()[0] or [0] * len(fractions)
+    positions = df.select(position.alias("position")).distinct()
+    cuts = positions.agg(F.percentile_approx("position", fractions)).first()[0] or [0] * len(fractions)
     inner = [df.where((position > low) & (position <= high)) for low, high in zip(cuts, cuts[1:])]
     return [df.where(position <= cuts[0]), *inner, df.where(position > cuts[-1])]

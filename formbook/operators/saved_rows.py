@@ -14,6 +14,7 @@ from formbook.functions.keys import is_race_key, race_date, race_year
 from formbook.functions.numbers import whole_number
 from formbook.functions.racing import is_start, known_id, odds, place, run_date
 from formbook.operators.relational import aliased, first_per_key, latest_version, once_each
+from formbook.workspace import materialize
 
 
 def latest_loads(saved: DataFrame) -> DataFrame:
@@ -101,6 +102,15 @@ def past_runs(cards: DataFrame) -> DataFrame:
     )
 
 
+def with_race_totals(rows: DataFrame, **totals: str) -> DataFrame:
+    """Add aggregates over each row's race. Unlike a window, this lets many tasks share an outsize race.
+
+    Both sides are stored first, because Spark splits a skewed join only if it shuffles both itself.
+    """
+    rows = materialize(rows)
+    return rows.join(materialize(rows.groupBy("race_id").agg(*aliased(**totals))), "race_id")
+
+
 def share_of_race(value: Column) -> Column:
     """Divide a value by its race's total, which is added in a fixed order so that reruns agree exactly."""
     race = Window.partitionBy("race_id").orderBy("horse_no")

@@ -37,18 +37,18 @@ def archive_compaction(spark: SparkSession, data_dir: str, *, output: str | None
     return described.join(urls.drop("capture_id"), "url")
 
 
-def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_outcomes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Explain why each dataset has or lacks each race of every meeting that was ever tried.
 
-    A race whose page is ``ok`` is still not ``kept`` if race 01 of its meeting is not.
+    A race whose page is ``ok`` is still not ``kept`` if race 01 of its meeting is not. A page that
+    cannot be read counts as ``no_table``, and ``reports/unreadable_pages`` has the reason.
     """
     archive = read_table(spark, data_dir, "race_pages")
-    yields = rows_per_page(parse_current_pages(archive, *COUNTED_DATASETS), *COUNTED_DATASETS)
+    yields = rows_per_page(parse_current_pages(archive, *COUNTED_DATASETS, output=output), *COUNTED_DATASETS)
     tried = race_captures(archive).groupBy("kind", "race_id").agg(*aliased(fetched="bool_or(accepted)"))
     outcome = (
         F.when(F.isnull("fetched"), "missing")
         .when(~F.col("fetched"), "bad_status")
-        .when(F.isnotnull("page_error"), "unreadable")
         .when(F.isnull("page_rows"), "no_table")
         .when(F.col("page_rows") == 0, "no_rows")
         .otherwise("ok")

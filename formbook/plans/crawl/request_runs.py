@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from formbook.datasets import DATASETS, NAMED, Dataset
 from formbook.files import existing
-from formbook.functions.keys import meeting_id
+from formbook.functions.keys import RACES_PER_MEETING, meeting_id, race_no
 from formbook.operators.captures import fetch_captures, latest_accepted, race_captures
-from formbook.operators.extraction import gate_meetings, page_kind, parse_pages, tally_rows, typed_rows
+from formbook.operators.extraction import extract_pages, page_kind, tally_rows, typed_rows
 from formbook.operators.relational import aliased, join_side, slices, union_all
 from formbook.operators.requests import check_requests, requested_meetings
 from formbook.session import concurrently
@@ -22,7 +22,9 @@ from formbook.workspace import materialize, materialize_counted, output_folder
 FETCH_ORDER = ("request_id", "meeting_no", "race_id", "row_no")
 
 
-def _requested_pages(archive: DataFrame, checked: DataFrame, *datasets: Dataset) -> tuple[DataFrame, DataFrame]:
+def _requested_pages(
+    archive: DataFrame, checked: DataFrame, output: str | None, *datasets: Dataset
+) -> tuple[DataFrame, DataFrame]:
     """Extract the datasets from the requested pages only; also list each request's meetings among them."""
     captures = race_captures(archive)
     current = materialize(latest_accepted(captures, "kind", "race_id")).withColumn("meeting_id", meeting_id())
@@ -31,8 +33,8 @@ def _requested_pages(archive: DataFrame, checked: DataFrame, *datasets: Dataset)
     meetings = join_side(found, count)
 
     pages = fetch_captures(captures, current.join(meetings, ["kind", "meeting_id"], "left_semi"))
-    parsed = gate_meetings(parse_pages(pages, *datasets), *datasets).withColumn("meeting_id", meeting_id())
-    return materialize(parsed), meetings.select("request_id", "dataset", "meeting_id", "meeting_no")
+    parsed = extract_pages(pages, *datasets, output=output).withColumn("meeting_id", meeting_id())
+    return parsed, meetings.select("request_id", "dataset", "meeting_id", "meeting_no")
 
 
 def _rows_by_request(pages: DataFrame, meetings: DataFrame, dataset: Dataset) -> DataFrame:
@@ -48,7 +50,7 @@ def run_crawl_requests(spark: SparkSession, data_dir: str, *, output: str | None
     """
     folder = output_folder(spark, output)
     checked = check_requests(read_table(spark, data_dir, "crawl_requests"))
-    pages, meetings = _requested_pages(read_table(spark, data_dir, "race_pages"), checked, *DATASETS.values())
+    pages, meetings = _requested_pages(read_table(spark, data_dir, "race_pages"), checked, folder, *DATASETS.values())
 
     def store(dataset: Dataset) -> DataFrame:
         ordered = _rows_by_request(pages, meetings, dataset).orderBy(*FETCH_ORDER).drop("meeting_no")
@@ -84,7 +86,10 @@ def named_results_append(
     """
     folder = f"{output_folder(spark, output)}/{NAMED.name}"
     requests = read_table(spark, data_dir, "crawl_requests").where(F.col("dataset") == NAMED.name)
-    pages, meetings = _requested_pages(read_table(spark, data_dir, "race_pages"), check_requests(requests), NAMED)
-    for part in slices(materialize(_rows_by_request(pages, meetings, NAMED)), F.col("request_id"), writes):
+    archive = read_table(spark, data_dir, "race_pages")
+    pages, meetings = _requested_pages(archive, check_requests(requests), output, NAMED)
+    # One number that rises with the fetch order, so that even a single request can be cut between races.
+    position = F.col("request_id") - 1 / (F.col("meeting_no") * float(RACES_PER_MEETING) + race_no() + 1)
+    for part in slices(materialize(_rows_by_request(pages, meetings, NAMED)), position, writes):
         append_csv(part, folder, NAMED.headers, FETCH_ORDER)
     return tally_named_log(read_csv(spark, existing(spark, folder), list(NAMED.headers)))

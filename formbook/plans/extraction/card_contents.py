@@ -9,17 +9,18 @@ from formbook.datasets.past_runs import lengthen_history
 from formbook.operators.captures import current_pages, race_captures
 from formbook.operators.elements import TEXT, select_elements
 from formbook.operators.extraction import extract, text_rows
+from formbook.operators.page_failures import store_parsed
 from formbook.sources.tables import read_table
 
 
-def card_labelled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_labelled_cells(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Turn cards into runner, label and value, including the lines that the card dataset ignores.
 
     Only lines with one cell per runner count, and no past-run lines. The meeting rule is not applied.
     """
     pages = current_pages(race_captures(read_table(spark, data_dir, "race_pages"), CARDS.kind))
     return (
-        select_elements(pages.select("race_id", "html"), {"card": card_selection(TEXT)})
+        store_parsed(select_elements(pages.select("race_id", "html"), {"card": card_selection(TEXT)}), output)
         .select("race_id", card_lines(F.col("card")).alias("lines"))
         .withColumn("field_size", field_size(F.col("lines")))
         .selectExpr("race_id", "field_size", "posexplode_outer(lines) AS (line_at, line)")
@@ -37,8 +38,8 @@ def card_labelled_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def card_past_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def card_past_runs(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Extract every past run printed on the cards as one row, however many a card shows."""
-    entrants = text_rows(extract(read_table(spark, data_dir, "race_pages"), CARDS), CARDS)
+    entrants = text_rows(extract(read_table(spark, data_dir, "race_pages"), CARDS, output=output), CARDS)
     runs = lengthen_history(entrants, "race_id", "row_no", "horse_no", "horse_id")
     return runs.selectExpr("race_id", "row_no", "run_no", "* EXCEPT (race_id, row_no, run_no)")

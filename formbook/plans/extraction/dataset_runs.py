@@ -3,39 +3,31 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.datasets import CARDS, NAMED, PAYOUTS, RESULTS, Dataset
 from formbook.datasets.finishing_tables import CELLS
 from formbook.datasets.past_runs import history_headers, run_numbers_in, widen_history
-from formbook.operators.extraction import extract, row_count, source_order, text_rows
+from formbook.operators.extraction import extract, source_order, text_rows
 from formbook.operators.relational import aliased, coerce_numeric
 from formbook.session import concurrently
 from formbook.sinks.csv import append_csv, export_csv, export_snapshot
 from formbook.sinks.tables import append_report
 from formbook.sources.archive import RaceRange, scan_archive
-from formbook.workspace import materialize_measured, output_folder
+from formbook.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
 
 def _extract_range(spark: SparkSession, data_dir: str, dataset: Dataset, races: RaceRange, folder: str) -> DataFrame:
     """Parse the pages in range once, report what they gave, and return their text rows."""
-    pages, measured = materialize_measured(
-        extract(scan_archive(spark, data_dir, races), dataset),
-        rows=F.sum(row_count(dataset)),
-        unreadable=F.count("page_error"),
-    )
-    if measured["unreadable"]:
-        log.warning("%s: skipped %d pages that could not be read", dataset.name, measured["unreadable"])
-        unreadable = pages.where("page_error IS NOT NULL").drop(dataset.name)
-        append_report(unreadable, f"{folder}/reports/unreadable_pages")
-    log.info("%s: %s rows", dataset.name, measured["rows"] or "no")
-
-    rows = text_rows(pages, dataset)
+    rows = text_rows(extract(scan_archive(spark, data_dir, races), dataset, output=folder), dataset)
     per_day = rows.rollup("race_date").agg(*aliased(races="count_if(row_no = 1)", row_count="count(*)"))
-    append_report(per_day.withColumn("dataset", F.lit(dataset.name)), f"{folder}/reports/races_per_day")
+    total = Observation()
+    per_day = per_day.withColumn("dataset", F.lit(dataset.name)).observe(total, F.max("row_count").alias("rows"))
+    append_report(per_day, f"{folder}/reports/races_per_day")
+    log.info("%s: %s rows", dataset.name, total.get["rows"] or "no")
     return rows
 
 

@@ -10,6 +10,7 @@ from formbook.functions.keys import race_date, site
 from formbook.functions.text import blank_to_null, matched, tokens
 from formbook.operators.captures import current_pages, label_captures, race_captures
 from formbook.operators.elements import HREF, NODES, TAG, TEXT, TIGHT_TEXT, Find, Reading, record, select_elements
+from formbook.operators.page_failures import store_parsed
 from formbook.operators.relational import aliased
 from formbook.sources.tables import read_table
 
@@ -23,7 +24,7 @@ ARTICLE_SELECTIONS = {
 }
 
 
-def list_matches(pages: DataFrame, selections: Mapping[str, Reading]) -> DataFrame:
+def list_matches(pages: DataFrame, selections: Mapping[str, Reading], output: str | None = None) -> DataFrame:
     """Replace ``html`` by a row per selection and match. Each selection reads one or many ``ELEMENT``."""
     keys = pages.drop("html").columns
     matches = [
@@ -31,7 +32,7 @@ def list_matches(pages: DataFrame, selections: Mapping[str, Reading]) -> DataFra
         for name, selection in selections.items()
     ]
     return (
-        select_elements(pages, selections)
+        store_parsed(select_elements(pages, selections), output)
         .unpivot(keys, matches, "selection", "matches")
         .selectExpr(*keys, "selection", "posexplode(matches) AS (at, element)")
         .where("element IS NOT NULL")
@@ -50,13 +51,17 @@ def list_matches(pages: DataFrame, selections: Mapping[str, Reading]) -> DataFra
 
 
 def selected_elements(
-    spark: SparkSession, data_dir: str, selections: Mapping[str, Reading] = ARTICLE_SELECTIONS
+    spark: SparkSession,
+    data_dir: str,
+    selections: Mapping[str, Reading] = ARTICLE_SELECTIONS,
+    *,
+    output: str | None = None,
 ) -> DataFrame:
     """Pull elements out of arbitrary web pages by tag, class and nesting, in document order."""
-    return list_matches(read_table(spark, data_dir, "pages").select("page_id", "html"), selections)
+    return list_matches(read_table(spark, data_dir, "pages").select("page_id", "html"), selections, output)
 
 
-def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def html_table_cells(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Flatten every table of every current page to cells, so new fields need no second parse.
 
     Nested tables count as tables of their own, and a row belongs to the nearest one around it.
@@ -65,7 +70,7 @@ def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = Find("tr", not_within="table").every(Find(("td", "th"), children=True).every(cell))
     pages = current_pages(label_captures(read_table(spark, data_dir, "race_pages")))
     return (
-        select_elements(pages.select("url", "html"), {"tables": Find("table").every(rows)})
+        store_parsed(select_elements(pages.select("url", "html"), {"tables": Find("table").every(rows)}), output)
         .selectExpr("url", "posexplode(tables) AS (table_at, rows)")
         .selectExpr("url", "table_at", "posexplode(rows) AS (row_at, cells)")
         .selectExpr("url", "table_at", "row_at", "posexplode(cells) AS (cell_at, cell)")
@@ -83,12 +88,13 @@ def html_table_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def entity_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_links(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """List every horse, jockey and trainer that race pages link to, with its usual name and span."""
     pages = current_pages(race_captures(read_table(spark, data_dir, "race_pages")))
     profile = rf"(?s)(?:\Q{site()}\E)?/db/(horse|jockey|trainer)/(\d+)/?(?:[?#].*)?"
+    every_link = Find("a").every(record(text=TEXT, href=HREF))
     links = (
-        select_elements(pages.select("race_id", "html"), {"links": Find("a").every(record(text=TEXT, href=HREF))})
+        store_parsed(select_elements(pages.select("race_id", "html"), {"links": every_link}), output)
         .selectExpr("race_id", "inline(links)")
         .select(
             "race_id",

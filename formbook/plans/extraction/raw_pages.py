@@ -1,28 +1,44 @@
-"""Extraction from responses that were stored as bytes."""
+"""Extraction from responses that were stored as bytes.
+
+Pages come from ``raw_captures``, or from the mirror of the site in ``page_folder``. Only current pages are
+decoded, and each dataset is written as a table divided by year.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from formbook.datasets import RESULTS
-from formbook.operators.captures import current_pages, race_captures
-from formbook.operators.decoding import decode_bodies
-from formbook.operators.extraction import gate_meetings, parse_pages, typed_rows
-from formbook.operators.relational import once_each
+from formbook.datasets import CARDS, NAMED, PAYOUTS, RESULTS, Dataset
+from formbook.datasets.finishing_tables import CELLS
+from formbook.datasets.past_runs import widen_history
+from formbook.operators.captures import current_pages, distinct_captures, race_captures
+from formbook.operators.decoding import declarable_charsets, decode_bodies
+from formbook.operators.extraction import extract_pages, typed_rows
 from formbook.sinks.tables import write_yearly_table
 from formbook.sources.archive import scan_page_files
 from formbook.sources.tables import read_table
 from formbook.workspace import output_folder
 
 
-def decode_pages(spark: SparkSession, data_dir: str, *, charset: str | None = None) -> DataFrame:
+def decode_pages(
+    spark: SparkSession, data_dir: str, *, charset: str | None = None, windows_charsets: bool = False
+) -> DataFrame:
     """Turn every raw capture into text, recording which charset was used and why."""
     captures = read_table(spark, data_dir, "raw_captures").select("capture_id", "url", "body")
-    return decode_bodies(once_each(captures, "capture_id"), charset)
+    return decode_bodies(distinct_captures(captures), charset, declarable_charsets(windows_charsets))
 
 
-def raw_results(raw_captures: DataFrame, charset: str | None = None) -> DataFrame:
-    """Extract typed results from captures with a binary body. Only current pages are decoded."""
-    pages = decode_bodies(current_pages(race_captures(raw_captures, RESULTS.kind)), charset)
-    return typed_rows(gate_meetings(parse_pages(pages, RESULTS), RESULTS), RESULTS)
+def raw_rows(raw_captures: DataFrame, dataset: Dataset, output: str | None = None, **decoding) -> DataFrame:
+    """Extract a dataset's typed rows from captures with a binary body, decoded as ``decode_bodies`` is told."""
+    pages = decode_bodies(current_pages(race_captures(raw_captures, dataset.kind)), **decoding)
+    return typed_rows(extract_pages(pages, dataset, output=output), dataset)
+
+
+def _store(
+    spark: SparkSession, data_dir: str, dataset: Dataset, page_folder: str | None, output: str | None, **decoding
+) -> DataFrame:
+    raw = scan_page_files(spark, page_folder) if page_folder else read_table(spark, data_dir, "raw_captures")
+    folder = output_folder(spark, output)
+    return write_yearly_table(raw_rows(raw, dataset, folder, **decoding), f"{folder}/{dataset.name}")
 
 
 def results_from_raw_bytes(
@@ -31,11 +47,51 @@ def results_from_raw_bytes(
     *,
     page_folder: str | None = None,
     charset: str | None = None,
+    windows_charsets: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """Extract typed results from undecoded pages, into a table divided by year."""
+    declarable = declarable_charsets(windows_charsets)
+    return _store(spark, data_dir, RESULTS, page_folder, output, charset=charset, declarable=declarable)
+
+
+def payouts_from_raw_bytes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    page_folder: str | None = None,
+    charset: str | None = None,
+    windows_charsets: bool = False,
+    output: str | None = None,
+) -> DataFrame:
+    """Extract every winning combination and what it paid from undecoded pages, into a table divided by year."""
+    declarable = declarable_charsets(windows_charsets)
+    return _store(spark, data_dir, PAYOUTS, page_folder, output, charset=charset, declarable=declarable)
+
+
+def cards_from_raw_bytes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    page_folder: str | None = None,
+    charset: str | None = None,
+    windows_charsets: bool = False,
     output: str | None = None,
 ) -> DataFrame:
-    """Extract typed results from undecoded pages, into a table divided by year.
+    """Extract card entrants with all their past runs from undecoded pages, into a table divided by year.
 
-    Pages come from ``raw_captures``, or from the mirror of the site in ``page_folder``.
+    The table keeps the runs as a list. In the result the latest run has the ``prev1_`` columns, and
+    ``other_runs`` has the rest as a JSON array in order of run number, or null if there are none.
     """
-    raw = scan_page_files(spark, page_folder) if page_folder else read_table(spark, data_dir, "raw_captures")
-    return write_yearly_table(raw_results(raw, charset), f"{output_folder(spark, output)}/{RESULTS.name}")
+    declarable = declarable_charsets(windows_charsets)
+    cards = _store(spark, data_dir, CARDS, page_folder, output, charset=charset, declarable=declarable)
+    others = F.nullif(F.to_json(F.filter("past_runs", lambda run: run["run_no"] != 1)), F.lit("[]"))
+    return widen_history(cards.withColumn("other_runs", others), [1]).selectExpr("* EXCEPT (other_runs)", "other_runs")
+
+
+def named_from_raw_bytes(
+    spark: SparkSession, data_dir: str, *, page_folder: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Extract finishing tables with the race's name from undecoded pages, whatever charset they declare."""
+    rows = _store(spark, data_dir, NAMED, page_folder, output, declarable={})
+    return rows.select("race_id", "race_name", "row_no", *CELLS)

@@ -14,12 +14,12 @@ from formbook.operators.relational import aliased
 from formbook.sources.tables import read_table
 
 
-def race_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def race_summaries(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Sum up each race that has results: its name, field, winner and payouts.
 
     The archive is scanned once, and a race's three pages meet in one aggregate without a join.
     """
-    pages = extract(read_table(spark, data_dir, "race_pages"), *COUNTED_DATASETS)
+    pages = extract(read_table(spark, data_dir, "race_pages"), *COUNTED_DATASETS, output=output)
     win_payouts = F.filter("payouts", lambda payout: payout["bet_type"] == WIN.name)
     win_yen, any_yen = (
         F.array_max(F.transform(payouts["payout_yen"], lambda text: whole_number(text, "bigint")))

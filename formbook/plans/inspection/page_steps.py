@@ -13,6 +13,8 @@ from formbook.sources.tables import read_table
 
 
 def _row_widths(dataset: Dataset) -> Column:
+    if dataset is NAMED:
+        return F.col(NAMED.name)["rows"]["width"]
     table = dataset.table(F.col(dataset.name))
     return F.transform(table["cells"] if dataset.name == CARDS.name else table, F.size)
 

@@ -9,9 +9,10 @@ from formbook.operators.extraction import extract, typed_rows
 from formbook.operators.relational import coerce_numeric, union_all
 from formbook.operators.saved_rows import current_rows
 from formbook.plans.exports.recovery import from_best_file
-from formbook.plans.extraction.raw_pages import raw_results
+from formbook.plans.extraction.raw_pages import raw_rows
 from formbook.sources.csv_bodies import read_records
 from formbook.sources.tables import read_table
+from formbook.workspace import materialize
 
 
 def _typed_in_order(rows: DataFrame, order: str) -> DataFrame:
@@ -24,10 +25,10 @@ def results_from_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Most meetings survive in only one of the four. A race in several is there once per ``source``.
     """
-    records = read_records(read_table(spark, data_dir, "export_files"), RESULTS).where("flaw IS NULL")
+    records = materialize(read_records(read_table(spark, data_dir, "export_files"), RESULTS)).where("flaw IS NULL")
     sources = {
         "race_pages": typed_rows(extract(read_table(spark, data_dir, "race_pages"), RESULTS), RESULTS),
-        "raw_captures": raw_results(read_table(spark, data_dir, "raw_captures")),
+        "raw_captures": raw_rows(read_table(spark, data_dir, "raw_captures"), RESULTS),
         "result_rows": _typed_in_order(current_rows(read_table(spark, data_dir, "result_rows")), "row_id"),
         "export_files": _typed_in_order(from_best_file(records, *RESULTS.fields), "record_no"),
     }

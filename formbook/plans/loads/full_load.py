@@ -15,7 +15,7 @@ from formbook.session import concurrently
 from formbook.sinks.tables import replace_partitions
 from formbook.sources.archive import RaceRange
 from formbook.sources.tables import read_table
-from formbook.workspace import materialize, output_folder
+from formbook.workspace import output_folder
 
 
 def archive_full_load(
@@ -30,7 +30,7 @@ def archive_full_load(
     archive = read_table(spark, data_dir, "race_pages")
     if years is not None:
         archive = archive.where(reduce(or_, (RaceRange.of(year).covers_url() for year in years), F.lit(False)))
-    pages = materialize(extract(archive, *DATASETS.values()).withColumn("race_year", race_year()))
+    pages = extract(archive, *DATASETS.values(), output=folder).withColumn("race_year", race_year())
 
     def store(dataset: Dataset) -> DataFrame:
         rows = typed_rows(pages, dataset, "race_year")

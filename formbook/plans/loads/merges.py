@@ -16,7 +16,7 @@ from formbook.operators.saved_rows import current_rows, keyless_rows
 from formbook.sinks.keyed_store import KeyedStore
 from formbook.sinks.tables import append_report
 from formbook.sources.tables import read_table
-from formbook.workspace import materialize, output_folder
+from formbook.workspace import output_folder
 
 
 def loaded_results(spark: SparkSession, folder: str) -> KeyedStore:
@@ -81,8 +81,8 @@ def results_refresh_from_pages(spark: SparkSession, data_dir: str, *, output: st
         row_no = F.row_number().over(Window.partitionBy("race_id").orderBy("row_id"))
         history.commit(0, saved.withColumns({"row_no": row_no, "origin": F.lit("saved")}).select(*columns))
 
-    extracted = typed_rows(extract(read_table(spark, data_dir, "race_pages"), RESULTS), RESULTS)
-    incoming = materialize(extracted.withColumn("origin", F.lit("page")).select(*columns))
+    extracted = typed_rows(extract(read_table(spark, data_dir, "race_pages"), RESULTS, output=folder), RESULTS)
+    incoming = extracted.withColumn("origin", F.lit("page")).select(*columns)
     before = history.read()
     history.commit(history.next_batch_id(), incoming)
     append_report(_count_changes(before, incoming), f"{folder}/reports/refreshed_races")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from formbook.datasets.past_runs import with_past_fields
 from formbook.functions.bets import STAKE_YEN, WIN
 from formbook.functions.racing import known_id, place
-from formbook.operators.relational import first_per_key
+from formbook.operators.relational import first_per_key, left_join
 from formbook.operators.saved_rows import current_rows, past_runs, runners, starts, valid_payouts
 from formbook.sources.tables import read_table
 
@@ -59,6 +59,6 @@ def past_run_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.expr("finish = printed_finish"), "agree")
         .otherwise("differ")
     )
-    return printed.join(saved, ["horse_id", "run_date"], "left").select(
+    return left_join(printed, saved, ["horse_id", "run_date"], spread_by="card_row_id").select(
         "card_row_id", "entry_no", "run_date", "past_race_id", "result_row_id", verdict.alias("verdict")
     )

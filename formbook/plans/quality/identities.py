@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.racing import base_name, birth_year, known_id
 from formbook.operators.components import with_component
-from formbook.operators.relational import aliased, union_all
+from formbook.operators.relational import aliased, left_join, union_all
 from formbook.operators.saved_rows import current_rows
 from formbook.plans.exports.recovery import last_record_per_runner, named_records
 from formbook.sources.tables import read_table
@@ -57,8 +57,7 @@ def horse_identity_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     by_name = grouped.where("horse_id IS NULL").select("name", "component").join(groups, "component")
     return (
-        rows.where("horse_id IS NULL")
-        .join(by_name, "name", "left")
+        left_join(rows.where("horse_id IS NULL"), by_name, ["name"], spread_by="row_id")
         .selectExpr(
             "dataset",
             "row_id",

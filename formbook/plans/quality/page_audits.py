@@ -11,6 +11,7 @@ from formbook.functions.numbers import whole_number
 from formbook.operators.captures import current_pages, race_captures
 from formbook.operators.elements import ANY_TAG, TAG, TEXT, Find, select_elements
 from formbook.operators.extraction import extract
+from formbook.operators.page_failures import store_parsed
 from formbook.operators.relational import aliased
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize
@@ -25,6 +26,7 @@ def page_layouts(pages: DataFrame) -> DataFrame:
         {"headers": headers, "card": card_selection(TAG)},
         only_where={"headers": ~is_card, "card": is_card},
     )
+    selected = store_parsed(selected)
     own_lines = F.filter(
         card_lines(F.col("card")), lambda line: prefixed_class(line["classes"], PAST_RUN_CLASS).isNull()
     )

@@ -45,34 +45,34 @@ DAYS = ["20191228", "20200229", "20200301", "20200529", "20210228", "20241228",
 MANGLED_KEYS = ["201902290101", "202003011101", "202003010113", "202003010101.0", "202003010101\n", "x"]
 
 
-def _spoiled(row: dict, random: Random, share: float) -> dict:
-    return row | {name: random.choice(odd) for name, odd in ODD_CELLS.items() if random.random() < share}
+def _spoiled(row: dict, rng: Random, share: float) -> dict:
+    return row | {name: rng.choice(odd) for name, odd in ODD_CELLS.items() if rng.random() < share}
 
 
-def _saved_tables(random: Random) -> dict[str, list[dict]]:
+def _saved_tables(rng: Random) -> dict[str, list[dict]]:
     def past_run() -> dict | None:
-        return {name: random.choice(odd) for name, odd in ODD_RUN_FIELDS.items()} if random.random() < 0.9 else None
+        return {name: rng.choice(odd) for name, odd in ODD_RUN_FIELDS.items()} if rng.random() < 0.9 else None
 
     results, payouts, cards = [], [], []
     for race_id in [f"{day}01{number:02d}" for day in DAYS for number in (2, 3, 12)] + MANGLED_KEYS:
-        for load_id in random.sample(range(1, 30), random.choice([1, 1, 3])):
-            for number in range(1, random.choice([2, 4, 7])):
-                load = dict(load_id=load_id, at=random.uniform(-2e6, 3e6))
-                runs = random.choice([None, [], [past_run() for _ in range(4)], [past_run() for _ in range(2)]])
-                results.append(_spoiled(rows.result(race_id, number, **load), random, 0.3))
-                cards.append(_spoiled(rows.card(race_id, number, past_runs=runs, **load), random, 0.15))
+        for load_id in rng.sample(range(1, 30), rng.choice([1, 1, 3])):
+            for number in range(1, rng.choice([2, 4, 7])):
+                load = dict(load_id=load_id, at=rng.uniform(-2e6, 3e6))
+                runs = rng.choice([None, [], [past_run() for _ in range(4)], [past_run() for _ in range(2)]])
+                results.append(_spoiled(rows.result(race_id, number, **load), rng, 0.3))
+                cards.append(_spoiled(rows.card(race_id, number, past_runs=runs, **load), rng, 0.15))
                 for _ in range(5):
-                    bet_type, combination = random.choice(
+                    bet_type, combination = rng.choice(
                         [("単勝", number), ("複勝", "01"), ("枠連", "2-2"), ("馬連", "2-2"), ("馬連", "2-1"), ("馬連", "1-2")]
                         + [("馬単", "2-1"), ("ワイド", "1→2"), ("3連複", "4-1-2"), ("3連単", "1-2"), (None, 1), ("単勝", None)]
                     )
-                    yen = random.choice([150, 155, 156, "250.0", 0, None, "発売なし", 30_000_000_000, 12_340])
+                    yen = rng.choice([150, 155, 156, "250.0", 0, None, "発売なし", 30_000_000_000, 12_340])
                     payouts.append(rows.payout(race_id, bet_type, combination, yen, **load))
     tables = {"result_rows": results, "payout_rows": payouts, "card_rows": cards}
-    return {name: table + random.sample(table, 10) for name, table in tables.items()}
+    return {name: table + rng.sample(table, 10) for name, table in tables.items()}
 
 
-def _mangled(html: str, random: Random) -> str:
+def _mangled(html: str, rng: Random) -> str:
     """Drop, repeat or recase a few tags, slip in stray markup, and perhaps cut the page short."""
     pieces = re.split("(<[^>]*>)", html)
     strays = [
@@ -88,12 +88,12 @@ def _mangled(html: str, random: Random) -> str:
         "<td/>",
         "a < b",
     ]
-    for at in random.sample(range(1, len(pieces), 2), 3):
-        pieces[at] = random.choice(["", pieces[at] * 2, pieces[at].upper(), pieces[at] + random.choice(strays)])
-    return "".join(pieces if random.random() < 0.8 else pieces[: random.randrange(len(pieces))])
+    for at in rng.sample(range(1, len(pieces), 2), 3):
+        pieces[at] = rng.choice(["", pieces[at] * 2, pieces[at].upper(), pieces[at] + rng.choice(strays)])
+    return "".join(pieces if rng.random() < 0.8 else pieces[: rng.randrange(len(pieces))])
 
 
-def _race_pages(random: Random) -> list[dict]:
+def _race_pages(rng: Random) -> list[dict]:
     links = '<a href="https://races.example/db/horse/0002?x=1#y"></a><a href="/db/horse/0002//">別</a>'
     odd_runner = runner(2, finish="1.0", win_odds="1e9", horse_name=links, jockey="<a href>丙</a>", margin='a,"b"\nc')
     payouts = tr("単勝", 1, "1,500円", "ワイド", "1-2<br>1-3", "<b>500</b>円<br>800円", "余り")
@@ -110,16 +110,16 @@ def _race_pages(random: Random) -> list[dict]:
         for day in DAYS[1:3] + DAYS[-1:]:
             captures.append(rows.capture(f"{day}0101", kind, html))
             for _ in range(24):
-                status = random.choice([200] * 6 + [203, 304, 403, 404, 429, 500, 600, None])
-                page = random.choice([None, "", html, *(_mangled(html, random) for _ in range(9))])
-                at = random.choice([0, 0.999999, 1, 1.5, 601.5, 1201.500001, 3599, 3600])
-                captures.append(rows.capture(f"{day}01{random.randint(2, 9):02d}", kind, page, at, status=status))
+                status = rng.choice([200] * 6 + [203, 304, 403, 404, 429, 500, 600, None])
+                page = rng.choice([None, "", html, *(_mangled(html, rng) for _ in range(9))])
+                at = rng.choice([0, 0.999999, 1, 1.5, 601.5, 1201.500001, 3599, 3600])
+                captures.append(rows.capture(f"{day}01{rng.randint(2, 9):02d}", kind, page, at, status=status))
         captures += [rows.capture(race_id, kind, html) for race_id in [*MANGLED_KEYS, "202102280102", "202102280202"]]
         captures += [rows.capture("202102280201", kind, page, at) for at, page in enumerate([html, "工事中"])]
     captures.append(rows.capture("202002290112", "root", result_page(runner(1), head="<title>【無名】</title>")))
-    arrival = random.sample([page["capture_id"] for page in captures], len(captures))
+    arrival = rng.sample([page["capture_id"] for page in captures], len(captures))
     captures = [page | {"capture_id": capture_id} for page, capture_id in zip(captures, arrival)]
-    return captures + random.sample(captures, 20)
+    return captures + rng.sample(captures, 20)
 
 
 def _raw_captures() -> list[dict]:
@@ -165,7 +165,7 @@ def _export_files() -> list[dict]:
 
 def odd_tables() -> dict[str, list[dict]]:
     """Return odd rows for every input table but the venues; the same ones on every call."""
-    random = Random(7)
+    rng = Random(7)
     ranges = [("20200229", "20200301"), ("20200301", "20200229"), ("20190229", "20200301"), ("20200301", "2020-03-01")]
     ranges += [(None, "20200301"), ("20210228", "20210228"), ("20200101", "20200405")]
     venue_lists = [None, [], ["02", None, "01", "02", "1", "11"]]
@@ -176,8 +176,8 @@ def odd_tables() -> dict[str, list[dict]]:
         "<div class='ads'><div class='x ad'/>",
     ]
     web_pages.append("<article><p>a<!-- <p> -->b<p> <script>'<p>'</script></p></p><b><p>c</article><p>d<h1>　&lt;")
-    return _saved_tables(random) | {
-        "race_pages": _race_pages(random),
+    return _saved_tables(rng) | {
+        "race_pages": _race_pages(rng),
         "raw_captures": _raw_captures(),
         "export_files": _export_files(),
         "pages": [dict(page_id=-at - 1, url="made up", html=html) for at, html in enumerate(web_pages)],
@@ -185,6 +185,6 @@ def odd_tables() -> dict[str, list[dict]]:
             rows.request(dataset, *days, venues)
             for dataset in ("named", "results", "payouts", "cards", "odds")
             for days in ranges
-            for venues in random.sample(venue_lists, 2)
+            for venues in rng.sample(venue_lists, 2)
         ],
     }

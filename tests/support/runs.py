@@ -1,13 +1,15 @@
 """Run jobs once and share their results between tests."""
 
 import inspect
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.support.compare import rows_of
 
@@ -20,11 +22,29 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(inspect_plan: Callable[[str], None]) -> Iterator[None]:
+    """Show ``inspect_plan`` the plan of everything that is written meanwhile, work tables included."""
+
+    def watched(write: Callable) -> Callable:
+        def inspect_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+            inspect_plan(plan_of(writer._df))
+            write(writer, *arguments, **options)
+
+        return inspect_and_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("parquet", "csv", "text", "save"):
+            patch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+        yield
+
+
 @dataclass(frozen=True)
 class Run:
-    """What a job returned, how Spark planned that, and where the job wrote."""
+    """What a job returned and in which types, how Spark planned that, and where the job wrote."""
 
     rows: list[dict]
+    schema: str
     plan: str
     output: Path
 
@@ -44,7 +64,7 @@ class JobRuns:
         options = {"output": str(output)} if "output" in inspect.signature(job).parameters else {}
         result = job(self._spark, self._data_dir, **options)
         plan = plan_of(result)
-        return Run(rows_of(result), plan, output)
+        return Run(rows_of(result), ", ".join(map(" ".join, result.dtypes)), plan, output)
 
     def start(self, jobs: Iterable[Callable]) -> None:
         for job in jobs:

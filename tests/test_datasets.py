@@ -15,7 +15,7 @@ from tests.brute_force.values import pick
 from tests.support.compare import rows_of
 from tests.support.markup import card_lines, card_page, past_run_table, result_page, runner, tr
 from tests.support.rows import capture
-from tests.support.runs import plan_of
+from tests.support.runs import plan_of, watching_writes
 
 FINISHING_TABLE = result_page(
     runner(
@@ -163,7 +163,10 @@ def test_past_fields_are_all_or_none_and_the_last_set_wins(found, case, finish,
 
 def test_each_page_is_parsed_once_and_dates_are_pushed_to_the_scan(spark, tables):
     archive = scan_archive(spark, tables.data_dir, RaceRange.of(2024))
-    assert plan_of(extract(archive, *DATASETS.values())).count("MapInArrow") == 1
+    plans = []
+    with watching_writes(plans.append):
+        plans.append(plan_of(extract(archive, *DATASETS.values())))
+    assert "".join(plans).count("MapInArrow") == 1
     assert "GreaterThanOrEqual(url,https://races.example/db/race/20240101)" in plan_of(archive)
 
 
