@@ -19,21 +19,25 @@ from formbook.sources.tables import read_table
 from formbook.workspace import materialize, output_folder
 
 
-def _export_typed(saved: DataFrame, dataset: Dataset, folder: str) -> DataFrame:
+def _export_typed(saved: DataFrame, dataset: Dataset, folder: str, file_per: str) -> DataFrame:
     typed = coerce_numeric(current_rows(saved), dataset.numeric)
-    paths = export_csv(typed, folder, dataset.name, dataset.headers, "row_id")
+    paths = export_csv(typed, folder, dataset.name, dataset.headers, "row_id", file_per=file_per)
     records = read_raw_records(saved.sparkSession, paths)
     return records.select(file_year().alias("race_year"), "record_no", "csv_record")
 
 
-def results_csv_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def results_csv_export(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, file_per: str = "year"
+) -> DataFrame:
     """Write the saved results, typed and in order, as one CSV file per year; return its records."""
-    return _export_typed(read_table(spark, data_dir, "result_rows"), RESULTS, output_folder(spark, output))
+    return _export_typed(read_table(spark, data_dir, "result_rows"), RESULTS, output_folder(spark, output), file_per)
 
 
-def payouts_csv_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def payouts_csv_export(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, file_per: str = "year"
+) -> DataFrame:
     """Write the saved payouts, typed and in order, as one CSV file per year; return its records."""
-    return _export_typed(read_table(spark, data_dir, "payout_rows"), PAYOUTS, output_folder(spark, output))
+    return _export_typed(read_table(spark, data_dir, "payout_rows"), PAYOUTS, output_folder(spark, output), file_per)
 
 
 def _columns_in_use(cards: DataFrame) -> tuple[list[int], dict[frozenset[str], list[int]]]:

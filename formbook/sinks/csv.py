@@ -16,6 +16,7 @@ from formbook.functions import ColumnOrName
 from formbook.functions.keys import format_day, meeting_id
 from formbook.functions.numbers import plain_decimal
 from formbook.operators.relational import aliased, union_all
+from formbook.workspace import materialize_measured
 
 BYTE_ORDER_MARK = "\ufeff"
 FINAL_SUFFIX = ".csv"
@@ -86,19 +87,24 @@ def export_csv(
     Records are in order of ``race_id`` and then ``row_order``. A file appears complete or not at all,
     and takes over from the one of an earlier run.
 
-    One file can have only one writer, so records are formatted and ordered in parallel, and that
-    writer just strings finished blocks together. Where a year is too much even for that, pass
-    ``file_per="month"`` or ``"day"``.
+    One file can have only one writer, so records are formatted and ordered in parallel, once, and each
+    file gets a task of its own that just strings finished blocks together. Where a year is too much
+    even for that, pass ``file_per="month"`` or ``"day"``.
     """
     if file_per not in PERIOD_DIGITS:
         raise ValueError(f"a file covers one of {list(PERIOD_DIGITS)}, not {file_per!r}")
+    period = F.substring("meeting", 1, PERIOD_DIGITS[file_per])
+    blocks = _text_blocks(df, headers, row_order).withColumn("period", period)
+    blocks, measured = materialize_measured(blocks, periods=F.collect_set("period"))
+    if not (periods := measured["periods"]):
+        return []
     # A period's digits sort before those of all its meetings, which puts the header first.
-    periods = df.select(F.substring("race_id", 1, PERIOD_DIGITS[file_per]).alias("meeting")).distinct()
-    header_blocks = periods.withColumn("text", F.lit(",".join(_header_record(headers))))
+    listed = F.split(F.lit(" ".join(periods)), " ")
+    header_blocks = df.sparkSession.range(0, 1, numPartitions=1).select(F.explode(listed).alias("period"))
+    header_blocks = header_blocks.select("*", *aliased(meeting="period", text=F.lit(",".join(_header_record(headers)))))
     blocks = (
-        union_all([_text_blocks(df, headers, row_order), header_blocks])
-        .withColumn("period", F.substring("meeting", 1, PERIOD_DIGITS[file_per]))
-        .repartition("period")
+        union_all([blocks, header_blocks])
+        .repartitionById(len(periods), F.array_position(listed, F.col("period")).cast("int") - 1)
         .sortWithinPartitions("period", "meeting", "block")
         .select("period", "text")
     )

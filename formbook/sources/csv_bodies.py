@@ -13,6 +13,8 @@ from formbook.functions.text import blank_to_null
 from formbook.operators.decoding import utf8_text
 from formbook.sinks.csv import SNAPSHOT_SUFFIX
 
+# A file's records are dealt out to tasks in runs of this many.
+RECORDS_TOGETHER = 128
 # A quote opens a field only at its start, and a cut-off file may never close it.
 _QUOTED = r'"((?:[^"]++|"")*+)"?+'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
@@ -43,6 +45,9 @@ def read_records(export_files: DataFrame, dataset: Dataset) -> DataFrame:
     Columns are found by header name, and an absent one is null. ``record_no`` counts from 1 after
     the header. ``flaw`` says why a record is unsound, and is null for a sound one. The file's
     ``header``, and the ``record`` with its ``fields``, are there for callers that need more.
+
+    Many tasks share the records of one file. Materialize the result before filtering on its fields, or
+    Spark will move the splitting back to the one task that holds the file.
     """
     files = export_files.where(F.col("dataset") == dataset.name).select(
         "file_id",
@@ -52,11 +57,13 @@ def read_records(export_files: DataFrame, dataset: Dataset) -> DataFrame:
     )
     columns = ["race_id", *dataset.fields]
     wanted = F.lit([dataset.headers[name] for name in columns])
+    tasks = int(export_files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     records = (
         files.withColumn("header", split_fields(F.get("records", 0)))
         .withColumn("found", F.transform(wanted, lambda name: F.array_position("header", name)))
         .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_no, record)")
         .where("record_no > 0")
+        .repartition(tasks, "file_id", F.expr(f"record_no DIV {RECORDS_TOGETHER}"))
         .withColumn("fields", split_fields(F.col("record")))
         .selectExpr(
             "* EXCEPT (found)",
