@@ -6,7 +6,7 @@ from formbook.plans.exports import recovery, writing
 from formbook.plans.extraction import card_contents, dataset_runs, page_contents, raw_pages, summaries
 from formbook.plans.form import card_form, connections, horses, measures, rivals
 from formbook.plans.inspection import card_steps, fetch_steps, page_steps, saved_steps
-from formbook.plans.loads import backfill, consolidation, full_load, merges
+from formbook.plans.loads import backfill, change_feed, consolidation, full_load, merges, saving_run
 from formbook.plans.models import anomalies, forecasts, race_time, running_styles, walk_forward
 from formbook.plans.quality import amendments, coverage, cross_checks, identities, name_history, page_audits, validation
 from formbook.plans.ratings import effects, elo, strengths
@@ -26,6 +26,9 @@ JOBS_BY_TOPIC = {
         page_contents.entity_links,
         raw_pages.decode_pages,
         raw_pages.results_from_raw_bytes,
+        raw_pages.payouts_from_raw_bytes,
+        raw_pages.cards_from_raw_bytes,
+        raw_pages.named_from_raw_bytes,
         summaries.race_summaries,
     ),
     "crawl": (
@@ -50,6 +53,9 @@ JOBS_BY_TOPIC = {
     "loads": (
         backfill.results_backfill,
         backfill.results_backfill_resume,
+        saving_run.datasets_save,
+        saving_run.datasets_save_and_resume,
+        change_feed.dataset_change_feed,
         consolidation.results_from_all_sources,
         full_load.archive_full_load,
         merges.results_merge,

@@ -29,12 +29,16 @@ OPTION_HELP = {
     "charset": "decode every page with this, whatever it declares",
     "page_folder": "read a mirror of the site instead of the raw_captures table",
     "writes": "how many appends to serve the requests in",
-    "months_per_step": "how many months to write before recording them as complete",
+    "windows_charsets": "also honour a page that declares Windows-31J or cp932",
+    "dataset": "named, results, payouts or cards",
+    "datasets": "any of named, results, payouts and cards; without it, all four",
+    "pages_per_step": "how many pages to parse, in whole months, before saving",
+    "stop_after": "the last day, as yyyyMMdd, that the first run handles",
     "stop_in_year": "the year in which the first run is stopped",
     "follow": "take in the files added to the table's folder since the last run, instead of replaying it",
     "holdout_year": "the first year that is forecast rather than learnt from",
-    "bankroll_yen": "what each year opens with",
-    "stake_share": "the share of the bankroll staked on a race",
+    "bankroll_yen": "the opening bankroll",
+    "stake_share": "the share of the opening bankroll staked on a race",
     "leaders": "how many of the likeliest horses the tickets are made from",
 }
 

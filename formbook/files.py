@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_STAGING = "_staging"
+
 
 class Folder:
     """A folder on the file system that its path names. Entries are given relative to it."""
@@ -24,11 +26,12 @@ class Folder:
         return self._hadoop_path(f"{self.path}/{name}")
 
     def names(self, subfolder: str = "") -> list[str]:
-        """List a subfolder in name order; one that does not exist is empty."""
+        """List a subfolder in name order, without staging folders; one that does not exist is empty."""
         entry = self._entry(subfolder)
         if not self._fs.exists(entry):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(entry))
+        names = (status.getPath().getName() for status in self._fs.listStatus(entry))
+        return sorted(name for name in names if not name.startswith(_STAGING))
 
     def create_marker(self, name: str) -> None:
         """Create an empty file, failing if another writer already has."""
@@ -51,7 +54,7 @@ class Folder:
     @contextmanager
     def staging(self) -> Iterator[str]:
         """Create a subfolder that readers ignore, yield its name, and remove it afterwards."""
-        name = self._create_unique("_staging")
+        name = self._create_unique(_STAGING)
         try:
             yield name
         finally:

@@ -1,88 +1,102 @@
-"""Load the results of the whole archive month by month, in a way that can stop and resume."""
+"""Load a dataset from the whole archive month by month, in a way that can stop and resume."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.datasets import RESULTS
+from formbook.datasets import RESULTS, Dataset, dataset_named
 from formbook.files import Folder, existing
 from formbook.functions.keys import race_month
 from formbook.operators.captures import race_captures
 from formbook.operators.extraction import extract, typed_rows
 from formbook.operators.relational import aliased
-from formbook.sinks.tables import replace_partitions
+from formbook.plans.loads.steps import PAGES_PER_STEP, month_steps, pages_per_month
+from formbook.sinks.tables import replace_partitions, write_table
 from formbook.sources.archive import RaceRange
 from formbook.sources.tables import read_table
-from formbook.workspace import materialize_counted, output_folder
+from formbook.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
-MONTHS_PER_STEP = 120
-
 
 class BackfillRun:
-    """One run of the backfill in ``folder``; ``number`` counts the runs there from 1.
+    """One run of a dataset's backfill in ``folder``; ``number`` counts the runs there from 1.
 
-    A month is first written to ``results`` and then recorded in ``completed_months``. A run that
-    stops in between leaves the month pending, and the next one writes it again in place.
+    A month's partition is first put in the dataset's table and then, at once, recorded under ``progress``.
+    A run that stops in between leaves that month pending, and the next one writes it again in place.
     """
 
-    def __init__(self, archive: DataFrame, folder: str):
-        self._spark = archive.sparkSession
-        self._captures = race_captures(archive, RESULTS.kind).withColumn("race_month", race_month())
-        self._table = f"{folder}/{RESULTS.name}"
-        self._record = f"{folder}/completed_months"
-        runs = Folder(self._spark, f"{folder}/runs")
-        self.number = len(runs.names()) + 1
-        runs.create_marker(f"{self.number:06d}")
+    def __init__(self, archive: DataFrame, folder: str, dataset: Dataset = RESULTS):
+        self._spark, self._dataset, self._folder = archive.sparkSession, dataset, folder
+        self._captures = race_captures(archive, dataset.kind)
+        self._pages = pages_per_month(self._captures)
+        self._table = Folder(self._spark, f"{folder}/{dataset.name}")
+        self._progress = Folder(self._spark, f"{folder}/progress/{dataset.name}")
+        self.number = len(self._progress.names("runs")) + 1
+        self._progress.create_marker(f"runs/{self.number:06d}")
 
-    def _stored(self, path: str, schema: str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*existing(self._spark, path))
+    def _completed_by(self) -> dict[date, int]:
+        entries = (name.split("_") for name in self._progress.names("completed_months"))
+        return {date.fromisoformat(month): int(run) for month, run in entries}
 
-    def _completed(self) -> DataFrame:
-        return self._stored(self._record, "race_month date, completed_by int")
+    def _record(self, month: date) -> None:
+        self._progress.create_marker(f"completed_months/{month}_{self.number}")
 
     def pending_months(self) -> list[date]:
-        """List the months that have result pages but are not complete. No page is read for this."""
-        months = self._captures.where("accepted").select("race_month").distinct()
-        return sorted(row.race_month for row in months.join(self._completed(), "race_month", "left_anti").collect())
-
-    def write(self, months: Sequence[date]) -> int:
-        """Extract and store these months, replacing any leftovers, and return the number of rows."""
-        in_months = RaceRange.of_months(months[0], months[-1]).covers_url() & F.col("race_month").isin(*months)
-        pages = extract(self._captures.where(in_months), RESULTS).withColumn("race_month", race_month())
-        rows, count = materialize_counted(typed_rows(pages, RESULTS, "race_month"))
-        replace_partitions(rows, self._table, "race_month", months)
-        return count
-
-    def complete(self, months: Sequence[date], months_per_step: int = MONTHS_PER_STEP) -> None:
-        """Write and record ``months``. Each step scans the archive once and is what a stop can cost."""
-        for at in range(0, len(months), months_per_step):
-            step = months[at : at + months_per_step]
-            count = self.write(step)
-            entries = aliased(race_month=F.explode(F.lit(list(step))), completed_by=F.lit(self.number))
-            self._spark.range(0, 1, numPartitions=1).select(*entries).write.mode("append").parquet(self._record)
-            log.info("run %d completed %s to %s with %d rows", self.number, step[0], step[-1], count)
+        """List the months that have pages but are not complete."""
+        return sorted(self._pages.keys() - self._completed_by())
+
+    def write(self, months: Sequence[date], when_stored: Callable[[date], None] = lambda month: None) -> bool:
+        """Extract these months in one scan and store them one by one, over any leftovers. Tell if any has rows."""
+        in_months = RaceRange.of_months(months[0], months[-1]).covers_url() & race_month().isin(*months)
+        pages = extract(self._captures.where(in_months), self._dataset, output=self._folder)
+        rows = typed_rows(pages.withColumn("race_month", race_month()), self._dataset, "race_month")
+        leftovers = set(self._table.names())
+        with self._table.staging() as staging:
+            write_table(rows, f"{self._table.path}/{staging}/rows", "race_month")
+            staged = set(self._table.names(f"{staging}/rows")) & {f"race_month={month}" for month in months}
+            for month in months:
+                if (partition := f"race_month={month}") in leftovers:
+                    replace_partitions(rows.where(F.col("race_month") == month), self._table.path, "race_month", [month])
+                elif partition in staged:
+                    self._table.publish({f"{staging}/rows/{partition}": partition})
+                when_stored(month)
+        return bool(staged)
+
+    def complete(self, months: Sequence[date], pages_per_step: int = PAGES_PER_STEP) -> None:
+        """Write and record ``months``. A stop costs at most the parsing of one step."""
+        for step in month_steps({month: self._pages[month] for month in months}, pages_per_step):
+            self.write(step, self._record)
+            log.info("run %d completed %s from %s to %s", self.number, self._dataset.name, step[0], step[-1])
 
     def report(self) -> DataFrame:
         """Describe each completed month that has rows, from the stored table and record."""
+        runs = self._completed_by()
+        record = {"race_month": pa.array(list(runs), pa.date32()), "completed_by": pa.array(runs.values(), pa.int32())}
         return (
-            self._stored(self._table, "race_id string, race_month date")
+            self._spark.read.schema("race_id string, race_month date")
+            .parquet(*existing(self._spark, self._table.path))
             .groupBy("race_month")
             .agg(*aliased(races="count(DISTINCT race_id)", row_count="count(*)"))
-            .join(self._completed(), "race_month")
+            .join(self._spark.createDataFrame(pa.table(record)), "race_month")
         )
 
 
 def results_backfill(
-    spark: SparkSession, data_dir: str, *, months_per_step: int = MONTHS_PER_STEP, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dataset: str = RESULTS.name,
+    pages_per_step: int = PAGES_PER_STEP,
+    output: str | None = None,
 ) -> DataFrame:
-    """Load the months of results that earlier runs into the same output have not completed."""
-    run = BackfillRun(read_table(spark, data_dir, "race_pages"), output_folder(spark, output))
-    run.complete(run.pending_months(), months_per_step)
+    """Load the months of results, or of another dataset, that earlier runs into the output have not completed."""
+    run = BackfillRun(read_table(spark, data_dir, "race_pages"), output_folder(spark, output), dataset_named(dataset))
+    run.complete(run.pending_months(), pages_per_step)
     return run.report()
 
 

@@ -18,6 +18,7 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
+MAX_CONCURRENT_WRITES = 12
 
 
 def cluster_session(app_name: str) -> SparkSession:
@@ -47,6 +48,6 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_WRITES) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

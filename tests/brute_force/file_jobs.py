@@ -9,9 +9,9 @@ from operator import itemgetter
 import numpy as np
 
 from formbook.datasets import CARDS, NAMED, PAYOUTS, RESULTS, Dataset
-from formbook.datasets.past_runs import PAST_FIELDS
 from tests.brute_force import page_jobs
 from tests.brute_force.values import (
+    PAST_FIELDS,
     current_rows,
     day,
     grouped,

@@ -1,17 +1,19 @@
 """The expected rows of the jobs that read pages. Each function is named after its job."""
 
 import codecs
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
-from datetime import timedelta
+from contextlib import suppress
+from datetime import date, timedelta
 from itertools import pairwise
 
-from formbook.datasets.past_runs import PAST_FIELDS
 from tests.brute_force import pages
 from tests.brute_force.pages import DATASET_KINDS, PAGE_KINDS, current_pages, dataset_rows, labelled, page_rows
 from tests.brute_force.tree import parse
 from tests.brute_force.values import (
+    PAST_FIELDS,
     RESULT_COLUMNS,
     current_rows,
     day,
@@ -214,6 +216,76 @@ def results_from_raw_bytes(tables: Tables) -> Rows:
     return (omit(typed_result(row), "capture_id") for row in pages.extracted(captures, "results"))
 
 
+def _raw_rows(tables: Tables, dataset: str) -> Rows:
+    captures = [capture | _decoded(capture["body"]) for capture in tables["raw_captures"]]
+    return (omit(row, "capture_id") for row in pages.extracted(captures, dataset))
+
+
+def payouts_from_raw_bytes(tables: Tables) -> Rows:
+    return map(typed_payout, _raw_rows(tables, "payouts"))
+
+
+def cards_from_raw_bytes(tables: Tables) -> Rows:
+    for entrant in _raw_rows(tables, "cards"):
+        latest = {f"prev1_{name}": entrant["runs"].get(1, {}).get(name) for name in PAST_FIELDS}
+        others = [
+            {"run_no": run_no} | {name: run[name] for name in PAST_FIELDS if run[name] is not None}
+            for run_no, run in sorted(entrant["runs"].items())
+            if run_no != 1
+        ]
+        listed = json.dumps(others, ensure_ascii=False, separators=(",", ":")) if others else None
+        yield omit(entrant, "runs") | latest | {"other_runs": listed}
+
+
+def _guessed(body: bytes) -> str:
+    for charset in () if body.startswith(codecs.BOM_UTF8) else ("utf-8", "euc-jp", "shift_jis"):
+        with suppress(UnicodeDecodeError):
+            return body.decode(charset)
+    return body.decode("utf-8-sig", "replace")
+
+
+def named_from_raw_bytes(tables: Tables) -> Rows:
+    captures = [capture | {"html": _guessed(capture["body"] or b"")} for capture in tables["raw_captures"]]
+    return (omit(row, "race_date", "capture_id") for row in pages.extracted(captures, "named"))
+
+
+def datasets_save_and_resume(tables: Tables) -> Rows:
+    for dataset in DATASET_KINDS:
+        saved_before = "20250630" if dataset == "named" else "20250601"
+        for month, rows in grouped(dataset_rows(tables, dataset), lambda row: row["race_date"].replace(day=1)).items():
+            at_stop = sum(row["race_id"] < saved_before for row in rows)
+            yield dict(dataset=dataset, race_month=month, rows_at_stop=at_stop) | omit(_totals(rows), "meetings")
+
+
+def datasets_save(tables: Tables) -> Rows:
+    return (omit(row, "rows_at_stop") for row in datasets_save_and_resume(tables))
+
+
+def dataset_change_feed(tables: Tables) -> Rows:
+    def monday(capture: dict) -> date:
+        return capture["fetched_at"].date() - timedelta(capture["fetched_at"].weekday())
+
+    for dataset, kind in DATASET_KINDS.items():
+        typed, seen, printed, shown = {"results": typed_result, "payouts": typed_payout}.get(dataset, dict), [], {}, {}
+        for week, captures in sorted(grouped(tables["race_pages"], monday).items()):
+            seen, was_printed, was_shown, printed = seen + captures, printed, shown, {}
+            for page in pages.current_pages(seen, kind):
+                rows = pages.page_rows(dataset, page["html"]) or []
+                printed[page["race_id"]] = [typed(row | {"race_id": page["race_id"]}) for row in rows]
+            shown = {race_id: rows for race_id, rows in printed.items() if printed.get(race_id[:10] + "01")}
+            for race_id in printed:
+                if (old := was_shown.get(race_id, [])) != (new := shown.get(race_id, [])):
+                    yield dict(
+                        week_start=week,
+                        dataset=dataset,
+                        race_id=race_id,
+                        change_type="changed" if old and new else "added" if new else "removed",
+                        cause="meeting_rule" if printed[race_id] == was_printed.get(race_id, []) else "page",
+                        old_rows=len(old),
+                        new_rows=len(new),
+                    )
+
+
 def _totals(rows: list[dict]) -> dict:
     races = {row["race_id"] for row in rows}
     return dict(meetings=len({race_id[:10] for race_id in races}), races=len(races), row_count=len(rows))

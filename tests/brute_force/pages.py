@@ -6,10 +6,8 @@ from functools import cache
 from itertools import batched
 from operator import itemgetter
 
-from formbook.datasets.cards import LABELS, RUNNER_HEADERS
-from formbook.datasets.past_runs import PAST_FIELDS
 from tests.brute_force.tree import Element, parse
-from tests.brute_force.values import CELL_COLUMNS, day, is_race_key, once_each
+from tests.brute_force.values import CELL_COLUMNS, LABELS, PAST_FIELDS, RUNNER_FIELDS, day, is_race_key, once_each
 from tests.support.tables import Tables
 
 PAGE_KINDS = {"": "root", "raceresult.html": "result", "umabashira.html": "card"}
@@ -130,7 +128,7 @@ def _past_fields(cell: Element) -> dict:
 
 
 def _entrant(lines: list[CardLine], column: int) -> dict:
-    entrant, runs = dict.fromkeys(RUNNER_HEADERS), {}
+    entrant, runs = dict.fromkeys(RUNNER_FIELDS), {}
     for line in lines:
         if line.field and len(line.cells) == field_size(lines):
             own = _own_fields(line.field, line.cells[column])

@@ -3,11 +3,10 @@
 from collections.abc import Iterator
 
 from formbook.datasets import CARDS
-from formbook.datasets.past_runs import PAST_FIELDS
 from tests.brute_force import pages
 from tests.brute_force.pages import DATASET_KINDS, current_pages, page_rows
 from tests.brute_force.tree import Element, parse
-from tests.brute_force.values import current_rows, day, grouped, omit, pick, typed_result, whole
+from tests.brute_force.values import PAST_FIELDS, current_rows, day, grouped, omit, pick, typed_result, whole
 from tests.support.tables import Tables
 
 Rows = Iterator[dict]

@@ -4,7 +4,8 @@ from collections.abc import Iterator
 from functools import cache
 from html.parser import HTMLParser
 
-from formbook.operators.markup import VOID_TAGS
+# The elements that HTML defines as having no content.
+VOID_TAGS = "area base br col embed hr img input link meta param source track wbr".split()
 
 
 class Element:

@@ -100,3 +100,21 @@ def current_rows(saved: list[dict]) -> list[dict]:
     latest = {race_id: max(row["load_id"] for row in rows) for race_id, rows in races.items()}
     kept = (row for rows in races.values() for row in rows if row["load_id"] == latest[row["race_id"]])
     return sorted(kept, key=itemgetter("race_id", "row_id"))
+
+
+# The word in a card line's label for each runner field, all runner fields, and each past field's header ending.
+LABELS = dict(frame_no="枠番", horse_no="馬番", horse_name="馬　名", sex_age="性·齢", win_odds="単勝", carried_weight="斤量")
+RUNNER_FIELDS = "frame_no horse_no horse_name horse_id sex_age win_odds popularity carried_weight".split()
+PAST_FIELDS = {
+    "meeting": "開催",
+    "date": "日付",
+    "course": "コース条件",
+    "finish": "着順",
+    "race_name": "レース名",
+    "popularity": "人気",
+    "race_time": "タイム",
+    "last_3f": "上がり3F",
+    "pace": "ペース",
+    "passing_order": "通過順",
+    "winner_margin": "勝馬差",
+}

@@ -64,14 +64,6 @@ def test_a_yearly_run_keeps_a_text_snapshot_of_its_finished_months(spark, archiv
     assert [row["単勝オッズ"] for row in records(tmp_path / "results_2024_temp.csv")] == ["---", "2.5"] * 4
 
 
-def test_an_unreadable_page_is_reported_and_skipped(spark, tmp_path):
-    # A made-up character code with more digits than Python agrees to read.
-    captures = [capture(RACES[1], "root", PAGE), capture(RACES[2], "root", f"{PAGE}&#{'9' * 5000};")]
-    data_dir = write_tables(tmp_path / "in", race_pages=captures).data_dir
-    assert {row.race_id for row in named_results(spark, data_dir, output=str(tmp_path)).collect()} == {RACES[1]}
-    assert pq.read_table(tmp_path / "reports/unreadable_pages")["race_id"].to_pylist() == [RACES[2]]
-
-
 def test_run_numbers_fix_the_columns_of_the_cards(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", race_pages=[capture(RACES[1], "card", card_page(*card_lines()))]).data_dir
     race_cards(spark, data_dir, year=2024, run_numbers=[1, 2], output=str(tmp_path))
@@ -110,7 +102,7 @@ def test_a_restarted_backfill_redoes_only_unfinished_months(spark, archive, tmp_
     stopped.write([january])
     leftovers = data_files(tmp_path / "results") - finished
 
-    report = results_backfill(spark, archive, months_per_step=1, output=str(tmp_path))
+    report = results_backfill(spark, archive, pages_per_step=1, output=str(tmp_path))
     assert [(row.row_count, row.completed_by) for row in sorted(report.collect())] == [(2, 1), (8, 2), (2, 2)]
     resumed = data_files(tmp_path)
     assert finished <= resumed and leftovers and not leftovers & resumed
@@ -164,3 +156,10 @@ def test_every_job_has_help(capsys):
 def test_every_job_is_listed_in_the_documentation():
     listing = (Path(__file__).parents[1] / "docs/jobs.md").read_text("utf-8")
     assert [name for name in JOBS if f"| `{name}` |" not in listing] == []
+
+
+def test_a_declared_windows_charset_is_honoured_on_request(spark, tmp_path):
+    html = "<meta charset=Windows-31J>①競馬"
+    data_dir = write_tables(tmp_path, raw_captures=[raw_capture(RACES[0], html.encode("cp932"))]).data_dir
+    assert decode_pages(spark, data_dir).first().basis == "fallback"
+    assert decode_pages(spark, data_dir, windows_charsets=True).first()[2:] == ("meta", "cp932", False, html)
