@@ -2,15 +2,22 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import count
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.files import Folder
 from formbook.session import concurrently
 
 _COMMITS = "_commits"
+_MONTH = "key_month"
+
+
+def _tier(batch: str) -> int:
+    """Tell from a batch's name how many merges in turn made it."""
+    return int(batch.split("-")[1].removeprefix("tier"))
 
 
 class KeyedStore:
@@ -21,8 +28,12 @@ class KeyedStore:
     the batch with its greatest ``version``, and among equals from the latest. The first table
     decides that, so it needs a row for each key that a batch replaces; the others may have none.
 
-    After every ``merge_after`` batches the current rows are rewritten as one, which keeps reads
-    short. Folders from before that are no longer read and can be left to a retention policy.
+    To keep reads short, more than ``merge_after`` batches are merged into one, that many merged ones
+    into one again, and so on. A row is thus rewritten a few times in its life, however long the store
+    lives. Folders that were merged are no longer read and can be left to a retention policy.
+
+    ``dated_by`` names a key column that starts with a year and month. Files are then sorted by that
+    month, and a lookup reads only the months that it asks for.
     """
 
     def __init__(
@@ -32,19 +43,24 @@ class KeyedStore:
         tables: Sequence[str],
         keys: Sequence[str],
         version: Sequence[str] = (),
+        dated_by: str | None = None,
         merge_after: int = 64,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._tables = tuple(tables)
-        self._keys = tuple(keys)
+        self.keys = tuple(keys)
         self._version = tuple(version)
+        self._month = F.substring(dated_by, 1, 6) if dated_by else F.lit("")
         self._merge_after = merge_after
 
     def _live_batches(self) -> list[str]:
-        names = self._folder.names(_COMMITS)
-        merged = [at for at, name in enumerate(names) if "-merged-" in name]
-        return names[max(merged, default=0) :]
+        live = []
+        for name in self._folder.names(_COMMITS):
+            while live and _tier(live[-1]) < _tier(name):
+                live.pop()
+            live.append(name)
+        return live
 
     def next_batch_id(self) -> int:
         """Return the id that follows the last committed batch, or 0 for a new store."""
@@ -60,17 +76,21 @@ class KeyedStore:
         if self.has_batch(batch_id):
             return
         stamp = F.lit(batch_id).cast("bigint")
-        self._write(batch_id, "added", [table.withColumn("batch_id", stamp) for table in tables])
-        live = self._live_batches()
-        if len(live) > self._merge_after:
-            self._write(batch_id, "merged", self._current(live, self._tables))
-
-    def _write(self, batch_id: int, role: str, tables: Sequence[DataFrame]) -> None:
+        self._write(batch_id, 0, [table.withColumns({"batch_id": stamp, _MONTH: self._month}) for table in tables])
+        for tier in count():
+            peers = [name for name in self._live_batches() if _tier(name) == tier]
+            if len(peers) <= self._merge_after:
+                break
+            merged = [table.repartitionByRange(_MONTH, *self.keys) for table in self._current(peers, self._tables)]
+            self._write(batch_id, tier + 1, merged)
+
+    def _write(self, batch_id: int, tier: int, tables: Sequence[DataFrame]) -> None:
         # Each attempt has folders of its own, so the leftovers of a failed one are never read.
-        batch = f"{batch_id:012d}-{role}-{uuid4().hex}"
+        batch = f"{batch_id:012d}-tier{tier:02d}-{uuid4().hex}"
+        ordered = [table.sortWithinPartitions(_MONTH, *self.keys) for table in tables]
         writes = (
-            partial(table.sortWithinPartitions(*self._keys).write.parquet, f"{self._folder.path}/{name}/{batch}")
-            for name, table in zip(self._tables, tables, strict=True)
+            partial(table.write.parquet, f"{self._folder.path}/{name}/{batch}")
+            for name, table in zip(self._tables, ordered, strict=True)
         )
         concurrently(self._spark, *writes)
         self._folder.create_marker(f"{_COMMITS}/{batch}")
@@ -81,8 +101,8 @@ class KeyedStore:
             for name in {self._tables[0], *names}
         }
         newest = F.max_by("batch_id", F.struct(*self._version, "batch_id")).alias("batch_id")
-        owners = scans[self._tables[0]].groupBy(*self._keys).agg(newest)
-        return [scans[name].join(owners, [*self._keys, "batch_id"], "left_semi") for name in names]
+        owners = scans[self._tables[0]].groupBy(_MONTH, *self.keys).agg(newest)
+        return [scans[name].join(owners, [_MONTH, *self.keys, "batch_id"], "left_semi") for name in names]
 
     def snapshot(self, *names: str) -> list[DataFrame]:
         """Return the current rows of several tables, all as of the same batch.
@@ -93,7 +113,7 @@ class KeyedStore:
         batches = self._live_batches()
         if not batches:
             raise FileNotFoundError(f"nothing has been committed to {self._folder.path}")
-        return [table.drop("batch_id") for table in self._current(batches, names)]
+        return [table.drop("batch_id", _MONTH) for table in self._current(batches, names)]
 
     def read(self, name: str | None = None) -> DataFrame:
         """Return the current rows of one table, by default the first."""
@@ -102,17 +122,12 @@ class KeyedStore:
     def lookup(self, wanted: DataFrame) -> DataFrame | None:
         """Return the first table's current rows for some keys, or None from a new store.
 
-        ``wanted`` holds one or more of the key columns. Their range is pushed down to the files,
-        which are sorted by key, so a batch of recent races does not read the whole history.
+        ``wanted`` holds one or more of the key columns, among them ``dated_by``. The list of its months
+        is pushed down to the files, so a batch with one old and one new race skips all that lies between.
         """
-        if not self._live_batches():
+        if not (batches := self._live_batches()):
             return None
-        return self.read().where(_within_range(wanted)).join(wanted.distinct(), wanted.columns, "left_semi")
-
-
-def _within_range(wanted: DataFrame) -> Column:
-    bounds = wanted.agg(*(F.array(F.min(name), F.max(name)) for name in wanted.columns)).first()
-    condition = F.lit(True)
-    for name, (low, high) in zip(wanted.columns, bounds):
-        condition &= F.col(name).between(F.lit(low), F.lit(high))
-    return condition
+        months = wanted.agg(F.sort_array(F.collect_set(self._month))).first()[0]
+        (stored,) = self._current(batches, self._tables[:1])
+        in_months = stored.where(F.col(_MONTH).isin(months)).drop("batch_id", _MONTH)
+        return in_months.join(wanted.distinct(), wanted.columns, "left_semi")

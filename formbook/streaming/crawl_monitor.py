@@ -10,7 +10,7 @@ from formbook.functions.times import utc_hour_start
 from formbook.operators.captures import label_captures, race_captures
 from formbook.operators.relational import aliased
 from formbook.sinks.keyed_store import KeyedStore
-from formbook.streaming.feed import publish_updates, run_stream, without_copies
+from formbook.streaming.feed import FETCHES_ONLY, Narrowing, only_columns, publish_updates, run_stream, without_copies
 from formbook.workspace import output_folder
 
 
@@ -71,6 +71,7 @@ def fetch_health(captures: DataFrame) -> DataFrame:
 def _monitor(
     spark: SparkSession,
     data_dir: str,
+    narrow: Narrowing,
     aggregate: Callable[[DataFrame], DataFrame],
     keys: list[str],
     output: str | None,
@@ -78,9 +79,8 @@ def _monitor(
 ) -> DataFrame:
     folder = output_folder(spark, output)
     store = KeyedStore(spark, f"{folder}/tables", [aggregate.__name__], keys)
-    run_stream(
-        spark, data_dir, ["race_pages"], lambda captures: publish_updates(aggregate(captures), store), folder, follow
-    )
+    tables = {"race_pages": narrow}
+    run_stream(spark, data_dir, tables, lambda captures: publish_updates(aggregate(captures), store), folder, follow)
     return store.read()
 
 
@@ -88,11 +88,11 @@ def stream_meeting_progress(
     spark: SparkSession, data_dir: str, *, follow: bool = False, output: str | None = None
 ) -> DataFrame:
     """Track how far the crawl has got with each meeting and kind of page."""
-    return _monitor(spark, data_dir, meeting_progress, ["kind", "meeting_id"], output, follow)
+    return _monitor(spark, data_dir, FETCHES_ONLY, meeting_progress, ["kind", "meeting_id"], output, follow)
 
 
 def stream_fetch_health(
     spark: SparkSession, data_dir: str, *, follow: bool = False, output: str | None = None
 ) -> DataFrame:
     """Monitor the crawl hour by hour, with an alert when most fetches fail or are throttled."""
-    return _monitor(spark, data_dir, fetch_health, ["hour_start", "kind"], output, follow)
+    return _monitor(spark, data_dir, only_columns("*"), fetch_health, ["hour_start", "kind"], output, follow)

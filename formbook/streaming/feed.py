@@ -1,6 +1,6 @@
 """Run a stream over the input tables."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from formbook.operators.captures import race_captures
 from formbook.operators.relational import slices
 from formbook.sinks.keyed_store import KeyedStore
 from formbook.sources.tables import SCHEMAS, read_table, table_path
@@ -21,18 +22,34 @@ ARRIVAL_ORDER = {
     "card_rows": "unix_micros(saved_at)",
 }
 
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def accepted_pages(kind: str) -> Narrowing:
+    """Narrow captures to the accepted ones of one kind of race page."""
+    return lambda captures: race_captures(captures, kind).where("accepted").select(*captures.columns)
+
+
+def only_columns(*names: str) -> Narrowing:
+    """Narrow a table to some of its columns."""
+    return lambda rows: rows.select(*names)
+
+
+FETCHES_ONLY = only_columns("capture_id", "url", "fetched_at", "status")
+
 
 def run_stream(
     spark: SparkSession,
     data_dir: str,
-    tables: Sequence[str],
+    tables: Mapping[str, Narrowing],
     writer: Callable[..., DataStreamWriter],
     folder: str,
     follow: bool,
 ) -> None:
     """Pass ``tables`` as streams to ``writer``, and run it until it has seen all their rows.
 
-    Progress is saved under ``folder``. Unless ``follow`` is set, the tables are replayed.
+    Each table comes with the step that narrows it to the rows and columns that ``writer`` needs. Progress is
+    saved under ``folder``. Unless ``follow`` is set, the tables are replayed, and only that much of them.
     """
 
     def catch_up(source_dir: str) -> None:
@@ -43,7 +60,8 @@ def run_stream(
             .option("maxFileAge", "36500d")
             .option("recursiveFileLookup", True)
             .parquet(table_path(source_dir, name))
-            for name in tables
+            .transform(narrow)
+            for name, narrow in tables.items()
         )
         resuming = writer(*streams).option("checkpointLocation", f"{folder}/checkpoint")
         resuming.trigger(availableNow=True).start().awaitTermination()
@@ -52,7 +70,10 @@ def run_stream(
         catch_up(data_dir)
         return
     landing = f"{folder}/landing"
-    parts = [slices(read_table(spark, data_dir, name), F.expr(ARRIVAL_ORDER[name]), DELIVERIES) for name in tables]
+    parts = [
+        slices(narrow(read_table(spark, data_dir, name)), F.expr(ARRIVAL_ORDER[name]), DELIVERIES)
+        for name, narrow in tables.items()
+    ]
     for delivery in zip(*parts):
         for name, rows in zip(tables, delivery):
             rows.write.mode("append").parquet(table_path(landing, name))

@@ -14,7 +14,7 @@ from formbook.plans.crawl.request_runs import tally_named_log
 from formbook.sinks.csv import append_csv
 from formbook.sinks.keyed_store import KeyedStore
 from formbook.sources.csv_files import read_csv
-from formbook.streaming.feed import run_stream
+from formbook.streaming.feed import accepted_pages, run_stream
 from formbook.workspace import materialize, output_folder
 
 VERSION_KEY = ["meeting_id", "race_id", "digest"]
@@ -32,7 +32,8 @@ class NamedResultsLog:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._log = Folder(spark, f"{folder}/log")
-        self._versions = KeyedStore(spark, f"{folder}/tables", ["versions"], keys=VERSION_KEY)
+        self._folder = folder
+        self._versions = KeyedStore(spark, f"{folder}/tables", ["versions"], keys=VERSION_KEY, dated_by="meeting_id")
 
     def add_batch(self, captures: DataFrame, batch_id: int) -> None:
         """Log the versions in a batch that are new, and those that it releases from waiting."""
@@ -45,8 +46,8 @@ class NamedResultsLog:
         if (stored := self._versions.lookup(arrived.select("meeting_id"))) is not None:
             earlier = [materialize(stored).withColumn("is_new", F.lit(False))]
             arrived = arrived.join(earlier[0], VERSION_KEY, "left_anti")
-        parsed = parse_pages(fetch_captures(pages, arrived), NAMED).select("capture_id", NAMED.name)
-        new = materialize(arrived.join(parsed, "capture_id"))
+        parsed = parse_pages(fetch_captures(pages, arrived), NAMED, output=self._folder)
+        new = materialize(arrived.join(parsed.select("capture_id", NAMED.name), "capture_id"))
 
         self._append(_released(union_all([new.withColumn("is_new", F.lit(True)), *earlier])), batch_id)
         self._versions.commit(batch_id, new)
@@ -83,5 +84,5 @@ def stream_named_append(
     """Append each new version of a race's named results to CSV as it arrives; count what is logged."""
     folder = output_folder(spark, output)
     log = NamedResultsLog(spark, folder)
-    run_stream(spark, data_dir, ["race_pages"], log.writer, folder, follow)
+    run_stream(spark, data_dir, {"race_pages": accepted_pages(NAMED.kind)}, log.writer, folder, follow)
     return tally_named_log(log.read()).drop("race_name")

@@ -12,8 +12,8 @@ from formbook.functions.keys import meeting_id, race_no
 from formbook.operators.extraction import parse_current_pages, row_count, typed_rows
 from formbook.operators.relational import aliased
 from formbook.sinks.keyed_store import KeyedStore
-from formbook.streaming.feed import run_stream
-from formbook.workspace import materialize, output_folder
+from formbook.streaming.feed import accepted_pages, run_stream
+from formbook.workspace import output_folder
 
 Shape = Callable[[DataFrame], DataFrame]
 CARD_TABLES: Mapping[str, Shape] = {
@@ -33,7 +33,7 @@ class PageIngest:
     def __init__(
         self, spark: SparkSession, dataset: Dataset, folder: str, tables: Mapping[str, Shape] | None = None
     ):
-        self._dataset = dataset
+        self._dataset, self._folder = dataset, folder
         self._tables = tables or {dataset.name: lambda rows: rows}
         self._store = KeyedStore(
             spark, f"{folder}/tables", ["pages", *self._tables], keys=["race_id"], version=["fetched_at", "capture_id"]
@@ -43,7 +43,7 @@ class PageIngest:
         """Parse and store a batch of captures, unless it is stored already."""
         if self._store.has_batch(batch_id):
             return
-        parsed = materialize(parse_current_pages(captures, self._dataset))
+        parsed = parse_current_pages(captures, self._dataset, output=self._folder)
         pages = parsed.withColumn("page_rows", row_count(self._dataset)).drop(self._dataset.name)
         rows = typed_rows(parsed, self._dataset, "capture_id")
         self._store.commit(batch_id, pages, *(shape(rows) for shape in self._tables.values()))
@@ -69,7 +69,7 @@ def _ingest(
 ) -> list[DataFrame]:
     folder = output_folder(spark, output)
     ingest = PageIngest(spark, dataset, folder, tables)
-    run_stream(spark, data_dir, ["race_pages"], ingest.writer, folder, follow)
+    run_stream(spark, data_dir, {"race_pages": accepted_pages(dataset.kind)}, ingest.writer, folder, follow)
     return ingest.read()
 
 

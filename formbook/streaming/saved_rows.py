@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from formbook.functions.keys import is_race_key, race_year
+from formbook.functions.keys import is_race_key
 from formbook.functions.numbers import whole_number
 from formbook.functions.racing import is_start, known_id, odds, place
 from formbook.operators.relational import aliased, latest_version
 from formbook.sinks.keyed_store import KeyedStore
-from formbook.streaming.feed import run_stream
+from formbook.streaming.feed import only_columns, run_stream
 from formbook.workspace import materialize, output_folder
 
 ROW_KEYS = ("race_id", "load_id", "row_id")
@@ -22,7 +22,7 @@ ROW_KEYS = ("race_id", "load_id", "row_id")
 def _merge_rows(store: KeyedStore, batch: DataFrame, load_scope: list[str]) -> DataFrame:
     """Return the current rows of the batch's races, from the stored rows and the batch together."""
     rows = batch.where(is_race_key())
-    if (stored := store.lookup(rows.select("race_id"))) is not None:
+    if (stored := store.lookup(rows.select(*store.keys))) is not None:
         rows = rows.unionByName(stored)
     return materialize(latest_version(rows, load_scope, "load_id").distinct())
 
@@ -62,7 +62,7 @@ class CardResultMatcher:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._store = KeyedStore(spark, f"{folder}/tables", ["rows", "matches"], keys=["race_id"])
+        self._store = KeyedStore(spark, f"{folder}/tables", ["rows", "matches"], keys=["race_id"], dated_by="race_id")
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not self._store.has_batch(batch_id):
@@ -84,34 +84,36 @@ class CardResultMatcher:
 class JockeyStandings:
     """Yearly jockey standings, stored in ``folder``.
 
-    A jockey's latest race cannot be withdrawn by subtraction, so the years that a batch touches
-    are counted again from the stored rides.
+    A jockey's latest race cannot be withdrawn by subtraction, so the months that a batch touches
+    are counted again from the stored rides. Reading adds the months up.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._rides = KeyedStore(spark, f"{folder}/state", ["rides"], keys=["race_year", "race_id"])
-        self._standings = KeyedStore(spark, f"{folder}/tables", ["years", "standings"], keys=["race_year"])
+        self._rides = KeyedStore(spark, f"{folder}/state", ["rides"], keys=["month", "race_id"], dated_by="month")
+        self._standings = KeyedStore(spark, f"{folder}/tables", ["months", "standings"], keys=["month"])
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._standings.has_batch(batch_id):
             return
         rides = _merge_rows(self._rides, batch, load_scope=["race_id"])
         self._rides.commit(batch_id, rides)
-        years = rides.select("race_year").distinct()
+        months = rides.select("month").distinct()
         tallies = aliased(
             starts="count(*)", wins="count_if(place = 1)", top3="count_if(place <= 3)", last_race_id="max(race_id)"
         )
-        counted = self._rides.lookup(years).where("started AND jockey_id IS NOT NULL")
-        self._standings.commit(batch_id, years, counted.groupBy("race_year", "jockey_id").agg(*tallies))
+        counted = self._rides.lookup(months).where("started AND jockey_id IS NOT NULL")
+        self._standings.commit(batch_id, months, counted.groupBy("month", "jockey_id").agg(*tallies))
 
     def writer(self, result_rows: DataFrame) -> DataStreamWriter:
         """Return a writer that keeps the standings of a stream of results."""
-        ride = aliased(race_year=race_year(), jockey_id=known_id("jockey_id"), place=place(), started=is_start())
+        ride = aliased(month="left(race_id, 6)", jockey_id=known_id("jockey_id"), place=place(), started=is_start())
         return result_rows.select(*ROW_KEYS, *ride).writeStream.foreachBatch(self._add_batch)
 
     def read(self) -> DataFrame:
         """Return the standings as of the last batch."""
-        return self._standings.read("standings")
+        totals = aliased(starts="sum(starts)", wins="sum(wins)", top3="sum(top3)", last_race_id="max(last_race_id)")
+        year = F.expr("int(left(month, 4)) AS race_year")
+        return self._standings.read("standings").groupBy(year, "jockey_id").agg(*totals)
 
 
 def stream_card_result_match(
@@ -120,7 +122,9 @@ def stream_card_result_match(
     """Match card entrants with results, whichever arrives first, and show what is still unmatched."""
     folder = output_folder(spark, output)
     matcher = CardResultMatcher(spark, folder)
-    run_stream(spark, data_dir, ["card_rows", "result_rows"], matcher.writer, folder, follow)
+    runner = (*ROW_KEYS, "saved_at", "horse_no", "horse_id", "win_odds")
+    tables = {"card_rows": only_columns(*runner), "result_rows": only_columns(*runner, "finish")}
+    run_stream(spark, data_dir, tables, matcher.writer, folder, follow)
     return matcher.read()
 
 
@@ -130,5 +134,6 @@ def stream_jockey_standings(
     """Keep yearly jockey standings live, taking back what an amended result had credited."""
     folder = output_folder(spark, output)
     standings = JockeyStandings(spark, folder)
-    run_stream(spark, data_dir, ["result_rows"], standings.writer, folder, follow)
+    rides = only_columns(*ROW_KEYS, "saved_at", "jockey_id", "finish")
+    run_stream(spark, data_dir, {"result_rows": rides}, standings.writer, folder, follow)
     return standings.read()

@@ -14,7 +14,7 @@ from formbook.functions.times import period_no
 from formbook.operators.captures import race_captures
 from formbook.operators.relational import aliased
 from formbook.sinks.keyed_store import KeyedStore
-from formbook.streaming.feed import run_stream, without_copies
+from formbook.streaming.feed import FETCHES_ONLY, run_stream, without_copies
 from formbook.workspace import materialize, output_folder
 
 MEETING = ["kind", "meeting_id"]
@@ -83,7 +83,9 @@ class VisitTracker:
     """The bursts and visits stored in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._bursts = KeyedStore(spark, f"{folder}/state", ["bursts"], keys=[*MEETING, "second_no"])
+        self._bursts = KeyedStore(
+            spark, f"{folder}/state", ["bursts"], keys=[*MEETING, "second_no"], dated_by="meeting_id"
+        )
         self._visits = KeyedStore(spark, f"{folder}/tables", ["visits"], keys=MEETING)
 
     def _add_batch(self, changed: DataFrame, batch_id: int) -> None:
@@ -106,5 +108,5 @@ def stream_fetch_sessions(
     """Group arriving fetches into visits, to see how long they take and whether pauses were kept."""
     folder = output_folder(spark, output)
     tracker = VisitTracker(spark, folder)
-    run_stream(spark, data_dir, ["race_pages"], tracker.writer, folder, follow)
+    run_stream(spark, data_dir, {"race_pages": FETCHES_ONLY}, tracker.writer, folder, follow)
     return tracker.read()

@@ -9,7 +9,7 @@ from formbook.datasets import RESULTS
 from formbook.operators.extraction import extract, typed_rows
 from formbook.sources.tables import read_table
 from tests.brute_force import page_jobs
-from tests.brute_force.values import current_rows, is_race_key, once_each
+from tests.brute_force.values import current_rows, is_race_key, omit, once_each
 from tests.support.compare import assert_same_rows, rows_of
 
 
@@ -112,3 +112,20 @@ def test_refreshing_twice_equals_refreshing_once(spark, job, run, tables):
         (len(incoming - saved), len(incoming & saved), len(saved - incoming)),
         (0, len(incoming), len(saved - incoming)),
     }
+
+
+@of_job("stream_meeting_progress")
+def test_a_stream_of_fetches_is_delivered_no_pages(run):
+    assert "html" not in run.stored("landing/race_pages.parquet")[0]
+
+
+@of_job("stream_payouts_ingest")
+def test_a_page_stream_is_delivered_only_its_kind_of_page(run):
+    assert all(row["url"].endswith("raceresult.html") for row in run.stored("landing/race_pages.parquet"))
+
+
+@of_job("dataset_change_feed")
+def test_replaying_the_change_feed_rebuilds_the_dataset(run, tables):
+    races = {row["race_id"]: row["rows"] for row in sorted(run.stored("results"), key=lambda row: row["week_start"])}
+    replayed = [row | dict(race_id=key, row_no=at) for key, rows in races.items() for at, row in enumerate(rows, 1)]
+    assert_same_rows(replayed, (omit(row, "race_date") for row in page_jobs.race_results(tables)))

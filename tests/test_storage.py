@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from formbook.sinks.keyed_store import KeyedStore
 from formbook.sinks.tables import replace_partitions, write_table
 from formbook.sources.tables import read_table
 from formbook.workspace import CHECKPOINT_SETTING, materialize, shared_folder
+from tests.support.runs import plan_of
 
 
 def heads(spark, **versions):
@@ -70,3 +72,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster)
     cluster.conf[CHECKPOINT_SETTING] = "hdfs:///checkpoints"
     assert shared_folder(cluster) == "hdfs:///checkpoints"
+
+
+def test_a_batch_reads_only_its_months_and_a_merge_leaves_older_merges_alone(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path), ["heads"], ["key"], dated_by="key", merge_after=2)
+    for batch_id in range(6):
+        store.commit(batch_id, heads(spark, **{f"202{batch_id}01050601": batch_id, "201912280601": batch_id}))
+    merged = [pq.read_table(folder)["key"].to_pylist() for folder in sorted(tmp_path.glob("heads/*-tier01-*"))]
+    assert [sorted(key[:4] for key in keys) for keys in merged][1:] == [["2019", "2023", "2024", "2025"]]
+
+    found = store.lookup(heads(spark, **{"201912280601": 0, "202401050601": 0}).select("key"))
+    assert plan_of(found).count("In(key_month, [201912,202401])") == plan_of(found).count("FileScan") == 2
+    assert dict(found.collect()) == {"201912280601": 5, "202401050601": 4}
