@@ -1,6 +1,7 @@
 """Learn what a winning combination should pay, and flag amounts that are far from it."""
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.functions.bets import BRACKET_QUINELLA, ticket_chance
@@ -11,10 +12,15 @@ from formbook.sources.tables import read_table
 from formbook.workspace import materialize, output_folder
 
 SUSPICIOUS_RATIO = 10
-# Amounts further than this from the first fit take no part in the second.
-TRUSTED_RATIO = 4
-# With fewer rows than this, a price is taken to be inversely proportional to its chance.
-ROWS_FOR_SLOPE = 20
+# All rows are counted on a grid of log chance and log amount with this many cells to the unit.
+# Both logarithms have a bounded range, so the grid is small however many rows there are.
+CELLS_PER_UNIT = 10
+# An amount that is this far from the line, in log units, has half the weight of one on it.
+HALF_WEIGHT_RESIDUAL = 0.5
+# The pull towards a price inversely proportional to its chance, worth about so many rows.
+PRIOR_ROWS = 5
+TOLERANCE = 1e-8
+MAX_PASSES = 10_000
 
 
 def priced_combinations(payout_rows: DataFrame, result_rows: DataFrame) -> DataFrame:
@@ -41,36 +47,44 @@ def priced_combinations(payout_rows: DataFrame, result_rows: DataFrame) -> DataF
     )
 
 
-def _with_expected_yen(payouts: DataFrame, examples: DataFrame) -> DataFrame:
-    """Price ``payouts`` by a line per bet type through the ``examples``' log chance and log amount.
+def fit_price_line(log_chances: np.ndarray, log_amounts: np.ndarray, rows: np.ndarray) -> list[float]:
+    """Fit height and slope by reweighted least squares: Cauchy weights, and the slope shrunk towards -1.
 
-    Its height is the median one, so that wrong amounts do not lift the line. Valid payouts have one
-    of eight bet types, which bounds the broadcasts.
+    Raises:
+        RuntimeError: If the line has not settled after ``MAX_PASSES``.
     """
-    slope = f"if(count(*) < {ROWS_FOR_SLOPE}, -1, nvl(regr_slope(ln(payout_yen), log_chance), -1))"
-    slopes = examples.groupBy("bet_type").agg(*aliased(slope=f"round(greatest(-2, least(0, {slope})), 6)"))
-    sloped = payouts.join(F.broadcast(slopes), "bet_type", "left").fillna(-1.0, ["slope"])
-    heights = sloped.groupBy("bet_type").agg(*aliased(height="median(round(ln(payout_yen) - slope * log_chance, 3))"))
-    priced = sloped.join(F.broadcast(heights), "bet_type")
-    return priced.selectExpr(*payouts.columns, "exp(round(height + slope * log_chance, 9)) AS expected_yen")
+    inputs, prior = np.column_stack([np.ones(len(rows)), log_chances]), np.diag([0, PRIOR_ROWS])
+    line, weights = np.array([np.inf, np.inf]), rows
+    for _ in range(MAX_PASSES):
+        weighted = inputs.T * weights
+        before, line = line, np.linalg.solve(weighted @ inputs + prior, weighted @ log_amounts + prior @ [0, -1])
+        if np.abs(line - before).max() <= TOLERANCE:
+            return line.round(6).tolist()
+        weights = rows / (1 + ((log_amounts - inputs @ line) / HALF_WEIGHT_RESIDUAL) ** 2)
+    raise RuntimeError(f"the price line has not settled after {MAX_PASSES} passes")
+
+
+def _expected_yen(payouts: DataFrame) -> Column:
+    """Price a payout by its bet type's line through the log chances and log amounts of all payouts."""
+    cells = (F.round(value * CELLS_PER_UNIT) / CELLS_PER_UNIT for value in (F.col("log_chance"), F.ln("payout_yen")))
+    grid = payouts.groupBy("bet_type", *cells).count().toArrow().to_pandas()
+    price = F.lit(None).cast("double")
+    for bet_type, own in grid.sort_values(list(grid)).groupby("bet_type"):
+        height, slope = fit_price_line(*own.drop(columns="bet_type").to_numpy().T)
+        price = F.when(F.col("bet_type") == bet_type, height + slope * F.col("log_chance")).otherwise(price)
+    return F.exp(F.round(price, 9))
 
 
 def payout_anomalies(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Flag payouts that are over ten times, or under a tenth of, what their horses' odds suggest.
 
-    The fit is repeated without the amounts it finds implausible. Flagged rows go to ``review``.
+    Every row takes part in the fit, but the less plausible it is the less it weighs.
+    Flagged rows go to ``review``.
     """
     payout_rows, result_rows = (read_table(spark, data_dir, name) for name in ("payout_rows", "result_rows"))
     payouts = materialize(priced_combinations(payout_rows, result_rows))
-
-    def is_within(ratio: int) -> str:
-        return f"payout_yen BETWEEN expected_yen / {ratio} AND expected_yen * {ratio}"
-
-    plausible = _with_expected_yen(payouts, payouts).where(is_within(TRUSTED_RATIO))
-    judged = materialize(
-        _with_expected_yen(payouts, plausible).selectExpr(
-            "* EXCEPT (log_chance)", f"NOT ({is_within(SUSPICIOUS_RATIO)}) AS suspicious"
-        )
-    )
+    priced = payouts.withColumn("expected_yen", _expected_yen(payouts)).drop("log_chance")
+    plausible = f"payout_yen BETWEEN expected_yen / {SUSPICIOUS_RATIO} AND expected_yen * {SUSPICIOUS_RATIO}"
+    judged = priced.withColumn("suspicious", ~F.expr(plausible))
     write_table(judged.where("suspicious"), f"{output_folder(spark, output)}/review")
     return judged

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from formbook.operators.relational import aliased
 
-NEWTON_PASSES = 4
+# Newton's method doubles its correct digits, so what remains after a step this short is negligible.
+SETTLED_STEP = 1e-3
+MAX_PASSES = 200
 # Weights are cut to this many decimals, so that the order of summation leaves no trace in them.
 DECIMALS = 6
 
@@ -92,18 +94,28 @@ def fit_choice_model(examples: DataFrame, features: Sequence[str], prior_spread:
     many periods there are, because each period is summarised by a quadratic around its own
     weights, and a later period adds up the quadratics before it. Each weight has a normal prior
     around 0 with the standard deviation ``prior_spread``.
+
+    A period is settled, and no longer read, as soon as it and all before it have stopped moving. So
+    later periods have no say in earlier weights, not even through the number of passes.
+
+    Raises:
+        RuntimeError: If some period has not settled after ``MAX_PASSES``.
     """
-    model = ChoiceModel(features, {})
     zero = np.zeros(len(features))
-    for _ in range(NEWTON_PASSES):
-        precision, pull, weights = np.eye(len(features)) / prior_spread**2, zero, {}
-        for period, (gradient, curvature) in sorted(_derivatives(examples, model).items()):
-            before = np.array(model.weights.get(period, zero))
+    weights, settled = {}, (np.eye(len(features)) / prior_spread**2, zero)
+    for _ in range(MAX_PASSES):
+        (precision, pull), all_settled = settled, True
+        for period, (gradient, curvature) in sorted(_derivatives(examples, ChoiceModel(features, weights)).items()):
+            before = np.array(weights.get(period, zero))
             precision, pull = precision + curvature, pull + gradient + curvature @ before
             step = np.linalg.solve(precision, pull) - before
             weights[period] = np.round(before + step / max(1.0, np.linalg.norm(step)), DECIMALS).tolist()
-        model = ChoiceModel(features, weights)
-    return model
+            all_settled &= np.linalg.norm(step) <= SETTLED_STEP
+            if all_settled:
+                settled, examples = (precision, pull), examples.where(F.col("period") > period)
+        if all_settled:
+            return ChoiceModel(features, weights)
+    raise RuntimeError(f"the choice model has not settled after {MAX_PASSES} passes")
 
 
 def fit_and_reload(examples: DataFrame, features: Sequence[str], prior_spread: float, path: str) -> ChoiceModel:

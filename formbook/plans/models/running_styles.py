@@ -3,21 +3,22 @@
 from collections.abc import Sequence
 from operator import attrgetter
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.functions.racing import positions
 from formbook.operators.relational import aliased
-from formbook.operators.saved_rows import starts
+from formbook.operators.saved_rows import starts, with_race_totals
 from formbook.sinks.tables import write_table
 from formbook.sources.tables import read_table
-from formbook.workspace import materialize_counted, output_folder
+from formbook.workspace import materialize, output_folder
 
 STYLES = 4
 MIN_STARTS = 2
-POINTS_PER_TASK = 500_000
+# Cells to a unit of log(1 + share). A position has two digits, so the grid has under 350,000 cells.
+GRID_RESOLUTION = 128
+MAX_PASSES = 10_000
 Point = Sequence[float]
 
 
@@ -28,9 +29,9 @@ def running_positions(result_rows: DataFrame) -> DataFrame:
         f"mean_{stage}": f"double(sum(CAST(element_at(positions, {at}) / field AS DECIMAL(20, 16)))) / count(*)"
         for stage, at in {"early": 1, "late": -1}.items()
     }
+    started = starts(result_rows).select("race_id", "horse_id", "place", positions().alias("positions"))
     return (
-        starts(result_rows)
-        .withColumns({"field": F.count("*").over(Window.partitionBy("race_id")), "positions": positions()})
+        with_race_totals(started, field="count(*)")
         .dropna(subset=["horse_id", "place", "positions"])
         .groupBy("horse_id")
         .agg(*aliased(starts="int(count(*))", **means))
@@ -38,17 +39,32 @@ def running_positions(result_rows: DataFrame) -> DataFrame:
     )
 
 
-def _fit_centres(horses: DataFrame, count: int) -> list[Point]:
-    """Run k-means. It samples by partition, so the points are laid out by their values alone."""
-    if not count:
+def weighted_k_means(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """Run Lloyd's algorithm from equally heavy bands of the ordered points, until no point changes its cluster.
+
+    Raises:
+        RuntimeError: If that has not happened after ``MAX_PASSES``.
+    """
+    clusters = (np.cumsum(weights) - weights) * count // weights.sum()
+    for _ in range(MAX_PASSES):
+        clusters = np.unique(clusters, return_inverse=True)[1]
+        sums = np.column_stack([np.bincount(clusters, weights * axis) for axis in points.T])
+        centres = sums / np.bincount(clusters, weights)[:, None]
+        before, clusters = clusters, ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        if (clusters == before).all():
+            return centres
+    raise RuntimeError(f"k-means has not settled after {MAX_PASSES} passes")
+
+
+def _fit_centres(horses: DataFrame) -> list[Point]:
+    """Cluster all horses through one aggregate: their number and exact mean in each cell of a fine grid."""
+    axes = ("mean_early", "mean_late")
+    means = (F.expr(f"double(sum(CAST({axis} AS DECIMAL(20, 16)))) / count(*)") for axis in axes)
+    cells = horses.groupBy(*(F.floor(F.log1p(axis) * GRID_RESOLUTION) for axis in axes)).agg(*means, F.count("*"))
+    early, late, weights = map(np.asarray, cells.toArrow().columns[len(axes) :])
+    if not len(order := np.lexsort([late, early])):
         return []
-    points = (
-        horses.repartition(count // POINTS_PER_TASK + 1, "horse_id")
-        .sortWithinPartitions("horse_id")
-        .select(array_to_vector(F.array("mean_early", "mean_late")).alias("features"))
-    )
-    model = KMeans(k=STYLES, seed=0, maxIter=40, tol=1e-3).fit(points)
-    return [centre.round(9).tolist() for centre in model.clusterCenters()]
+    return weighted_k_means(np.column_stack([early, late])[order], weights[order], STYLES).round(9).tolist()
 
 
 def _distances(centres: Sequence[Point]) -> Column:
@@ -85,8 +101,8 @@ def label_styles(horses: DataFrame, stored_centres: DataFrame) -> DataFrame:
 
 def running_style_clusters(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Group horses into four running styles, numbered from front-runners to closers."""
-    horses, count = materialize_counted(running_positions(read_table(spark, data_dir, "result_rows")))
-    front_first = _centres_front_first(horses, _fit_centres(horses, count))
+    horses = materialize(running_positions(read_table(spark, data_dir, "result_rows")))
+    front_first = _centres_front_first(horses, _fit_centres(horses))
     numbered = (
         spark.range(1)
         .select(F.posexplode(F.lit(front_first).cast("array<array<double>>")))

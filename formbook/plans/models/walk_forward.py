@@ -2,12 +2,14 @@
 
 from itertools import combinations, permutations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formbook.functions.bets import EXACTA, QUINELLA, STAKE_YEN, TRIFECTA, TRIO, WIN, canonical_legs, ticket_chance
+from formbook.functions.arrays import array_sum
+from formbook.functions.bets import MULTI_HORSE_BETS, STAKE_YEN, WIDE, WIN, canonical_legs, ticket_chance
 from formbook.functions.keys import is_race_key, race_year
-from formbook.operators.relational import aliased, top_per_key
+from formbook.operators.relational import aliased
+from formbook.operators.running import running_maxima, running_sums
 from formbook.operators.saved_rows import share_of_race, valid_payouts
 from formbook.plans.betting.backtests import settle
 from formbook.plans.models.choice import fit_and_reload
@@ -16,8 +18,6 @@ from formbook.sinks.tables import append_report, write_table
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize, output_folder
 
-STAKED_BETS = (QUINELLA, EXACTA, TRIO, TRIFECTA)
-
 
 def _read_payouts(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = valid_payouts(read_table(spark, data_dir, "payout_rows"))
@@ -67,45 +67,49 @@ def value_bet_walk_forward(spark: SparkSession, data_dir: str, *, output: str |
     return bets.select(*columns, "stake_yen", "returned_yen")
 
 
+def _chance_of_ticket() -> Column:
+    """Return the chance that the ``picked`` horses win their bet; a wide one wins with any third of the ``field``."""
+    own = F.col("picked.win_probability")
+    others = F.array_except("field", "picked")["win_probability"]
+    with_third = F.transform(others, lambda third: ticket_chance(F.array_append(own, third)))
+    return F.greatest(ticket_chance(own), F.when(F.col("bet_type") == WIDE.name, array_sum(with_third)))
+
+
 def _tickets_on_leaders(chances: DataFrame, leaders: int) -> DataFrame:
-    """List the tickets that each race's likeliest ``leaders`` make up, with their ``chance``."""
+    """List the tickets that each race's likeliest ``leaders`` make up, with their ``chance``.
+
+    A ticket names a horse by two digits, which bounds the field.
+    """
     patterns = ", ".join(
         f"struct('{bet.name}', array{picks})"
-        for bet in STAKED_BETS
+        for bet in MULTI_HORSE_BETS
         for picks in (permutations if bet.ordered else combinations)(range(leaders), bet.legs)
     )
+    runner = "struct(-round(win_probability, 12) AS order, horse_no, win_probability)"
     return (
-        top_per_key(chances, ["race_id"], [F.round("win_probability", 12).desc(), "horse_no"], leaders, "rank")
+        chances.where("horse_no BETWEEN 0 AND 99")
         .groupBy("race_id")
-        .agg(*aliased(leaders="sort_array(collect_list(struct(rank, horse_no, win_probability)))"))
+        .agg(*aliased(field=f"sort_array(collect_list({runner}))"))
         .selectExpr("*", f"inline(array({patterns})) AS (bet_type, picks)")
-        .where("array_max(picks) < size(leaders)")
-        .withColumn("picked", F.expr("transform(picks, at -> leaders[at])"))
-        .select(
-            "race_id",
-            "bet_type",
-            *aliased(
-                legs=canonical_legs(F.col("picked.horse_no")), chance=ticket_chance(F.col("picked.win_probability"))
-            ),
-        )
+        .where("array_max(picks) < size(field)")
+        .withColumn("picked", F.expr("transform(picks, at -> field[at])"))
+        .select("race_id", "bet_type", *aliased(legs=canonical_legs(F.col("picked.horse_no")), chance=_chance_of_ticket()))
     )
 
 
-def _compound(races: DataFrame, bankroll_yen: int, stake_share: float) -> DataFrame:
-    """Play each year's races in order. Proportional stakes make the bankroll a running product.
-
-    With one row per race key, a year's window holds fewer than 44,000 rows.
-    """
-    season = Window.partitionBy("race_year").orderBy("race_id")
-    growth = F.log1p(stake_share * (F.col("return_rate") - 1))
-    grown = F.zeroifnull(F.sum(growth).over(season.rowsBetween(Window.unboundedPreceding, -1)))
-    peak = F.max(F.greatest("bankroll_before_yen", "bankroll_after_yen")).over(season)
-    return (
-        races.withColumn("bankroll_before_yen", bankroll_yen * F.exp(grown))
-        .withColumn("stake_yen", F.col("bankroll_before_yen") * stake_share)
-        .withColumn("returned_yen", F.expr("stake_yen * return_rate"))
-        .withColumn("bankroll_after_yen", F.expr("bankroll_before_yen - stake_yen + returned_yen"))
-        .withColumn("drawdown", 1 - F.col("bankroll_after_yen") / peak)
+def _follow_bankroll(races: DataFrame, bankroll_yen: int) -> DataFrame:
+    """Play all races in order from one bankroll, up to the first whose stake it cannot cover."""
+    in_order = [], F.col("race_year"), ["race_id"]
+    played = running_sums(races, *in_order, profit=F.expr("returned_yen - stake_yen"))
+    played = played.withColumn("bankroll_before_yen", F.expr(f"{bankroll_yen} + profit - returned_yen + stake_yen"))
+    played = materialize(played.withColumn("bankroll_after_yen", bankroll_yen + F.col("profit")))
+    shortfall = F.expr("stake_yen - bankroll_before_yen")
+    followed = running_maxima(played, *in_order, peak=F.col("bankroll_after_yen"), shortfall=shortfall)
+    return followed.where("shortfall <= 0").selectExpr(
+        *races.columns,
+        "bankroll_before_yen",
+        "bankroll_after_yen",
+        f"1 - bankroll_after_yen / greatest(peak, {bankroll_yen}) AS drawdown",
     )
 
 
@@ -120,12 +124,12 @@ def multi_bet_staking_backtest(
 ) -> DataFrame:
     """Spread a bankroll over pair and triple bets from learnt chances, race by race, and settle it.
 
-    Every year opens with ``bankroll_yen``. Each race stakes ``stake_share`` of what is there, over
-    the quinellas, exactas, trios and trifectas among the model's ``leaders``, in proportion to each
-    ticket's chance: Kelly's division of a fixed stake, which needs no prices in advance. Stakes are
-    not cut to whole tickets, and a bet type without a valid payout in the race is not played.
+    One bankroll runs through all years. Each race stakes about ``stake_share`` of the opening amount, in
+    whole tickets, over the five pair and triple bets among the model's ``leaders``, in proportion to each
+    ticket's chance: Kelly's division of a fixed stake, which needs no prices in advance. A bet type without
+    a valid payout in the race is not played. Play ends for good when the bankroll cannot cover a race.
 
-    The result has a row per race. ``tickets`` has every bet, and ``reports/years`` each season.
+    The result has a row per race played. ``tickets`` has every bet, and ``reports/years`` each season.
     """
     if not 0 < stake_share < 1 or leaders < 2:
         raise ValueError("stake a share between 0 and 1, on at least two leaders")
@@ -133,16 +137,21 @@ def multi_bet_staking_backtest(
     payouts = _read_payouts(spark, data_dir)
     chances = walk_forward_chances(read_table(spark, data_dir, "card_rows"), payouts, folder)
     offered = _tickets_on_leaders(chances, leaders).join(payouts, ["race_id", "bet_type"], "left_semi")
-    tickets = write_table(offered.join(payouts, ["race_id", "bet_type", "legs"], "left"), f"{folder}/tickets")
+    share = F.col("chance") / F.sum("chance").over(Window.partitionBy("race_id"))
+    units = F.round(F.round(share * (bankroll_yen * stake_share / STAKE_YEN), 6)).cast("bigint")
+    bought = offered.withColumn("units", units).where("units > 0")
+    tickets = materialize(bought.join(payouts, ["race_id", "bet_type", "legs"], "left"))
     races = tickets.groupBy("race_id").agg(
         *aliased(
             race_year=race_year(),
             tickets="int(count(*))",
             hits="int(count(payout_yen))",
-            return_rate=f"round(sum(chance * zeroifnull(payout_yen)) / sum(chance) / {STAKE_YEN}, 9)",
+            stake_yen=f"sum(units) * {STAKE_YEN}",
+            returned_yen="sum(units * zeroifnull(payout_yen))",
         )
     )
-    played = materialize(_compound(races, bankroll_yen, stake_share))
+    played = materialize(_follow_bankroll(materialize(races), bankroll_yen))
+    write_table(tickets.join(played, "race_id", "left_semi"), f"{folder}/tickets")
     years = played.groupBy("race_year").agg(
         *aliased(
             races="count(*)",

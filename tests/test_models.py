@@ -8,10 +8,11 @@ from operator import itemgetter
 from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from formbook.catalog import JOBS_BY_TOPIC
-from formbook.plans.models.anomalies import payout_anomalies
+from formbook.plans.models.anomalies import fit_price_line, payout_anomalies
 from formbook.plans.models.choice import fit_choice_model
 from formbook.plans.models.forecasts import finish_order_model, win_probability_model
 from formbook.plans.models.race_time import race_time_model
@@ -132,7 +133,7 @@ def test_most_payouts_are_near_their_expected_amount(runs, tables):
     assert all(row["suspicious"] != (0.1 <= row["payout_yen"] / row["expected_yen"] <= 10) for row in run.rows)
     assert {row["suspicious"] for row in run.rows if row["payout_yen"] > 10**10} == {True}
     assert_same_rows(run.stored("review"), [row for row in run.rows if row["suspicious"]])
-    # The odd rows have random amounts, so the fit is judged on the sample's own.
+    # The odd rows have arbitrary amounts, so the fit is judged on the sample's own.
     for rows in grouped((row for row in run.rows if row["row_id"] < FIRST_BUILT_ID), "bet_type").values():
         assert fmean(0.5 <= row["payout_yen"] / row["expected_yen"] <= 2 for row in rows) >= 0.8
         assert fmean(row["suspicious"] for row in rows) <= 0.03
@@ -153,34 +154,39 @@ def test_value_bets_follow_the_rule_and_are_settled_by_the_payouts(runs, card_od
 
 
 def ticket_chances(race: list[dict]) -> Counter:
-    """Add up the chance of every finishing order of the four leaders under the tickets that it wins."""
-    chances = Counter()
-    leaders = sorted(race, key=lambda row: (-round(row["win_probability"], 12), row["horse_no"]))[:4]
+    """Add up the chance of every finishing order under the tickets on the four leaders that it wins."""
+    chances, race_id = Counter(), race[0]["race_id"]
+    field = [row for row in race if 0 <= row["horse_no"] <= 99]
+    field.sort(key=lambda row: (-round(row["win_probability"], 12), row["horse_no"]))
     for size, ordered, unordered in [(2, "馬単", "馬連"), (3, "3連単", "3連複")]:
-        for order in permutations(leaders, size):
+        for order in permutations(field, size):
             wins, numbers = ([row[name] for row in order] for name in ("win_probability", "horse_no"))
             chance = prod(win / max(win, 1 - sum(wins[:at])) for at, win in enumerate(wins))
-            chances[ordered, race[0]["race_id"], *numbers] += chance
-            chances[unordered, race[0]["race_id"], *sorted(numbers)] += chance
-    return chances
+            chances[ordered, race_id, *numbers] += chance
+            chances[unordered, race_id, *sorted(numbers)] += chance
+            for pair in combinations(sorted(numbers), 2) if size == min(3, len(field)) else ():
+                chances["ワイド", race_id, *pair] += chance
+    leaders = {row["horse_no"] for row in field[:4]}
+    return Counter({ticket: chance for ticket, chance in chances.items() if leaders.issuperset(ticket[2:])})
 
 
 def test_staking_equals_playing_the_races_one_by_one(runs, paid):
-    offered, bankrolls, expected = {key[:2] for key in paid}, defaultdict(lambda: [1e6]), []
+    offered, bankrolls, expected = {key[:2] for key in paid}, [1_000_000], []
     for race_id, race in sorted(grouped(runs[value_bet_walk_forward].rows, "race_id").items()):
-        if tickets := {ticket: chance for ticket, chance in ticket_chances(race).items() if ticket[:2] in offered}:
-            season = bankrolls[race_id[:4]]
-            before = season[-1]
-            rate = sum(chance * paid.get(ticket, 0) / 100 for ticket, chance in tickets.items()) / sum(tickets.values())
-            stake = before * 0.005
-            season.append(after := before - stake + stake * rate)
+        chances = Counter({ticket: chance for ticket, chance in ticket_chances(race).items() if ticket[:2] in offered})
+        if units := +Counter({ticket: int(50 * chance / chances.total() + 0.5000005) for ticket, chance in chances.items()}):
+            before, stake = bankrolls[-1], 100 * units.total()
+            if stake > before:
+                break
+            returned = sum(count * paid.get(ticket, 0) for ticket, count in units.items())
+            bankrolls.append(after := before - stake + returned)
             expected.append(
-                dict(race_id=race_id, race_year=int(race_id[:4]), tickets=len(tickets), hits=len(tickets.keys() & paid))
-                | dict(return_rate=rate, stake_yen=stake, returned_yen=stake * rate)
-                | dict(bankroll_before_yen=before, bankroll_after_yen=after, drawdown=1 - after / max(season))
+                dict(race_id=race_id, race_year=int(race_id[:4]), tickets=len(units), hits=len(units.keys() & paid))
+                | dict(stake_yen=stake, returned_yen=returned)
+                | dict(bankroll_before_yen=before, bankroll_after_yen=after, drawdown=1 - after / max(bankrolls))
             )
-    assert expected
-    assert_same_rows(runs[multi_bet_staking_backtest].rows, expected, tolerance=1e-6)
+    assert len({row["race_year"] for row in expected}) > 1
+    assert_same_rows(runs[multi_bet_staking_backtest].rows, expected)
 
 
 @pytest.fixture(scope="module")
@@ -230,9 +236,9 @@ def test_forecasts_do_not_depend_on_their_own_day_or_later(job, runs, rewritten_
 
 
 def test_the_choice_model_recovers_known_weights_period_by_period(spark):
-    random, truth = np.random.default_rng(2), np.array([0.8, -0.5])
-    features = random.normal(size=(3000, 5, 2))
-    winners = (features @ truth + random.gumbel(size=(3000, 5))).argmax(axis=1)
+    rng, truth = np.random.default_rng(2), np.array([0.8, -0.5])
+    features = rng.normal(size=(3000, 5, 2))
+    winners = (features @ truth + rng.gumbel(size=(3000, 5))).argmax(axis=1)
     rows = [
         (race % 3, str(race), 0.0, float(horse == winners[race]), *map(float, features[race, horse]))
         for race in range(3000)
@@ -243,3 +249,25 @@ def test_the_choice_model_recovers_known_weights_period_by_period(spark):
     )
     model = fit_choice_model(examples, ["a", "b"], prior_spread=0.3)
     assert all(model.weights[period] == pytest.approx(truth, abs=0.1) for period in range(3))
+
+
+def test_the_choice_model_reaches_large_weights_whatever_comes_later(spark, monkeypatch):
+    rng, truth = np.random.default_rng(3), np.array([4.0, -3.0])
+    features = rng.normal(size=(6000, 4, 2))
+    winners = (features @ truth + rng.gumbel(size=(6000, 4))).argmax(axis=1)
+    races, won = np.repeat(np.arange(6000), 4), np.eye(4)[winners].ravel()
+    a, b = features.reshape(-1, 2).T
+    examples = spark.createDataFrame(pa.table(dict(period=races % 2, race_id=races, offset=0 * a, credit=won, a=a, b=b)))
+    model = fit_choice_model(examples, ["a", "b"], prior_spread=10)
+    assert model.weights[1] == pytest.approx(truth, abs=0.2)
+    assert fit_choice_model(examples.where("period = 0"), ["a", "b"], prior_spread=10).weights[0] == model.weights[0]
+    monkeypatch.setattr("formbook.plans.models.choice.MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_choice_model(examples, ["a", "b"], prior_spread=10)
+
+
+def test_the_price_line_moves_from_its_prior_to_the_data_and_shrugs_off_wrong_amounts():
+    log_chances = np.linspace(-6, -1, 21)
+    log_amounts = 4 - 0.8 * log_chances + log(100) * (np.arange(21) == 20)
+    slopes = [fit_price_line(log_chances, log_amounts, np.full(21, copies))[1] for copies in (0.001, 1, 1000)]
+    assert slopes == sorted(slopes) and (slopes[0], slopes[2]) == pytest.approx((-1, -0.8), abs=0.01)
