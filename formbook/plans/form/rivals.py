@@ -5,25 +5,31 @@ from pyspark.sql import functions as F
 
 from formbook.operators.components import with_component
 from formbook.operators.relational import aliased, union_all
-from formbook.operators.saved_rows import placings, starts
+from formbook.operators.saved_rows import placings, starts, with_race_totals
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize, materialize_counted
 
+PAIRING_BLOCK = 256
+_BLOCK_PAIR = ["race_id", "block_a", "block_b"]
+
 
 def _pairs_outside_largest_races(placed: DataFrame) -> DataFrame:
     """Tally the encounters of two horses in races that are the largest of neither.
 
     This is prefix filtering. Of the races two horses share, only the largest can be the largest of
     either, so a pair that met twice is always found here. An outsize race is the largest of all its
-    horses and forms no pairs, nor does a horse with a single race.
+    horses and forms no pairs, nor does a horse with a single race. Any other large field is cut into
+    blocks that meet two at a time, so that no task forms more than a bounded number of its pairs.
     """
-    field = F.count("*").over(Window.partitionBy("race_id"))
-    sized = placed.withColumn("race", F.struct(field.alias("field"), "race_id", "place"))
+    sized = with_race_totals(placed, field="count(*)").withColumn("race", F.struct("field", "race_id", "place"))
     largest = sized.groupBy("horse_id").agg(*aliased(largest="max(race)"))
-    kept = materialize(sized.join(largest, "horse_id").where("race_id <> largest.race_id").drop("race"))
+    kept = sized.join(largest, "horse_id").where("race_id <> largest.race_id").drop("race")
+    kept = materialize(kept.withColumn("blocks", F.ceil(F.col("field") / PAIRING_BLOCK)))
+    own, every = "pmod(xxhash64(horse_id), blocks)", "explode(sequence(0L, blocks - 1))"
     return (
-        kept.alias("a")
-        .join(kept.alias("b"), "race_id")
+        kept.selectExpr("*", f"{own} AS block_a", f"{every} AS block_b")
+        .alias("a")
+        .join(kept.selectExpr("*", f"{every} AS block_a", f"{own} AS block_b").alias("b"), _BLOCK_PAIR)
         .where("(a.largest, a.horse_id) < (b.largest, b.horse_id)")
         .groupBy(
             *aliased(
@@ -78,11 +84,11 @@ def form_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each horse is tied to one anchor horse of its race, which connects the field without pairs.
     """
-    entries = materialize(
+    entries = with_race_totals(
         starts(read_table(spark, data_dir, "result_rows"))
         .where("horse_id IS NOT NULL")
-        .selectExpr("race_year", "race_id", "horse_id", "left(race_id, 4) || horse_id AS node")
-        .withColumn("anchor", F.min("node").over(Window.partitionBy("race_id")))
+        .selectExpr("race_year", "race_id", "horse_id", "left(race_id, 4) || horse_id AS node"),
+        anchor="min(node)",
     )
     horses = entries.groupBy("race_year", "horse_id", "node").agg(
         *aliased(anchored_races="count(DISTINCT if(node = anchor, race_id, NULL))")
@@ -97,11 +103,14 @@ def form_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def _conquerors(placed: DataFrame, frontier: DataFrame) -> DataFrame:
     """Find the horses that beat one of ``frontier``, with the lowest champion that they so reach.
 
+    Only the races of those horses are expanded.
     A running minimum from the back of each field stands in for comparing every pair.
     """
     behind = Window.partitionBy("race_id").orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, -1)
+    reached = placed.join(frontier, ["race_year", "horse_id"]).select("race_id", "horse_id", "champion_id")
     return (
-        placed.join(frontier, ["race_year", "horse_id"], "left")
+        placed.join(reached, "race_id", "left_semi")
+        .join(reached, ["race_id", "horse_id"], "left")
         .withColumn("champion_id", F.min("champion_id").over(behind))
         .where("champion_id IS NOT NULL")
         .groupBy("race_year", "horse_id")
