@@ -66,8 +66,8 @@ def test_appending_twice_repeats_rows_and_leaves_earlier_files(spark, tmp_path):
 
 def test_awkward_text_survives_every_reader_even_across_splits(spark, tmp_path, configure, monkeypatch):
     monkeypatch.setattr("formbook.sinks.csv.RECORDS_PER_BLOCK", 7)
-    random = Random(5)
-    notes = ["".join(random.choices('"\n\n\r, \\a馬', k=random.randint(1, 12))) for _ in range(300)]
+    rng = Random(5)
+    notes = ["".join(rng.choices('"\n\n\r, \\a馬', k=rng.randint(1, 12))) for _ in range(300)]
     rows = spark.createDataFrame(
         [("202401010101", note, at) for at, note in enumerate(notes)], "race_id string, note string, at int"
     )
@@ -80,8 +80,8 @@ def test_awkward_text_survives_every_reader_even_across_splits(spark, tmp_path,
 
 
 def test_any_text_is_split_as_the_standard_reader_splits_it(spark):
-    random = Random(6)
-    texts = ["".join(random.choices('"",,\n\r a', k=random.randint(0, 14))) for _ in range(2000)]
+    rng = Random(6)
+    texts = ["".join(rng.choices('"",,\n\r a', k=rng.randint(0, 14))) for _ in range(2000)]
     split = F.transform(split_records(F.col("text")), split_fields)
     actual = [
         row[0] for row in spark.createDataFrame([(text,) for text in texts], "text string").select(split).collect()

@@ -60,9 +60,9 @@ def test_numbers_are_read_as_python_reads_them(evaluate):
 
 
 def test_plain_decimals_are_shortest_and_have_no_exponent(evaluate):
-    random = Random(1)
+    rng = Random(1)
     doubles = [0.0, 57.0, 0.1, 1e7, 1e-3, -1.25e-9, 2e23, 1e300]
-    doubles += [float(f"{random.randint(-99999, 99999)}e{random.randint(-30, 30)}") for _ in range(500)]
+    doubles += [float(f"{rng.randint(-99999, 99999)}e{rng.randint(-30, 30)}") for _ in range(500)]
     expected = [np.format_float_positional(value, trim="0") for value in doubles]
     assert evaluate(numbers.plain_decimal, doubles, "double") == expected
 

@@ -1,5 +1,7 @@
 """Every job with an exact result, against its SQL or its brute-force version."""
 
+from pathlib import Path
+
 import pytest
 
 from formbook.catalog import JOBS, JOBS_BY_TOPIC
@@ -7,8 +9,10 @@ from formbook.plans.betting.backtests import bet_return_intervals
 from formbook.plans.equivalent_sql import equivalent_sql
 from tests.brute_force import file_jobs, network_jobs, page_jobs, step_jobs
 from tests.support.compare import assert_same_rows
-from tests.support.runs import job_name
+from tests.support.runs import job_name, watching_writes
 
+SCHEMA_LIST = Path(__file__).with_name("job_schemas.txt").read_text("utf-8")
+PUBLISHED_SCHEMAS = dict(line.split(": ", 1) for line in SCHEMA_LIST.splitlines())
 WITH_SQL = [job for job in JOBS.values() if equivalent_sql(job)]
 BRUTE_FORCE = {
     job: getattr(module, name)
@@ -18,9 +22,17 @@ BRUTE_FORCE = {
 }
 
 
+def assert_scalable(plan: str) -> None:
+    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+
+
 @pytest.fixture(scope="module", autouse=True)
 def start_early(runs, selected_jobs):
-    runs.start(selected_jobs)
+    """Start the jobs. One fails if anything that it writes on the way has a plan that does not scale."""
+    with watching_writes(assert_scalable):
+        runs.start(selected_jobs)
+        yield
 
 
 @pytest.mark.parametrize("job", BRUTE_FORCE, ids=job_name)
@@ -39,8 +51,12 @@ def test_job_matches_its_sql(job, runs, tables):
 
 @pytest.mark.parametrize("job", [*BRUTE_FORCE, *WITH_SQL], ids=job_name)
 def test_plan_has_no_cross_join_and_no_row_by_row_python(job, runs):
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in runs[job].plan
+    assert_scalable(runs[job].plan)
+
+
+@pytest.mark.parametrize("job", [JOBS[name] for name in PUBLISHED_SCHEMAS], ids=job_name)
+def test_columns_keep_their_published_order_and_types(job, runs):
+    assert runs[job].schema == PUBLISHED_SCHEMAS[job_name(job)]
 
 
 def test_only_estimates_and_models_lack_an_exact_check():
