@@ -2,7 +2,8 @@
 
 One scan notes each text's length and the hash of its first bytes. A document that is alone with its
 length, or with its length and prefix, is settled there. Only the survivors are read again and hashed in
-full. No text is shuffled, and the members of a group meet only in partial aggregates.
+full. No text is shuffled, and the members of a group meet only in partial aggregates. Those are stored
+before they are joined back, since only then can Spark split a large group over many tasks.
 """
 
 from collections.abc import Callable
@@ -17,7 +18,7 @@ from formbook.workspace import materialize, materialize_counted
 
 
 def _not_alone(outlines: DataFrame, *keys: str) -> DataFrame:
-    shared = outlines.groupBy(*keys).count().where("count > 1")
+    shared = materialize(outlines.groupBy(*keys).count().where("count > 1"))
     return outlines.join(shared, list(keys), "left_semi")
 
 
@@ -42,7 +43,7 @@ def exact_duplicates(
     reread = probably_among(texts, "doc_id", survivors, count)
     digests = materialize(reread.select(*IDENTITY, F.unhex(F.sha2(content, 256)).alias("digest")).distinct())
     groups = digests.groupBy("digest").agg(*aliased(keep_id="min(doc_id)", group_size="count(*)"))
-    copies = digests.join(groups.where("group_size > 1"), "digest")
+    copies = digests.join(materialize(groups.where("group_size > 1")), "digest")
 
     keep_id = F.coalesce("keep_id", "doc_id")
     decision = aliased(keep_id=keep_id, group_size="coalesce(group_size, 1)", kept=keep_id == F.col("doc_id"))
