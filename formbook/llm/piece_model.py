@@ -18,6 +18,7 @@ class PieceModel:
     scores: list[float]
     types: list[int]
     algorithm: int
+    character_map: bytes
     add_dummy_prefix: bool
     remove_extra_spaces: bool
     unknown_surface: str
@@ -59,6 +60,7 @@ def parse_piece_model(content: bytes) -> PieceModel:
         scores=[struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries],
         types=[entry.get(3, NORMAL) for entry in entries],
         algorithm=trainer.get(3, UNIGRAM),
+        character_map=normaliser.get(2, b""),
         add_dummy_prefix=bool(normaliser.get(3, True)),
         remove_extra_spaces=bool(normaliser.get(4, True)),
         unknown_surface=trainer.get(44, " ⁇ ".encode()).decode(),
@@ -69,7 +71,7 @@ def parse_piece_model(content: bytes) -> PieceModel:
         "no byte fallback": model.types.count(BYTE) != 256,
         "user-defined or unused pieces": USER_DEFINED in model.types or UNUSED in model.types,
         "merges of characters that are no pieces": model.algorithm == BPE and not set("".join(normal)) <= normal,
-        "a character map": bool(normaliser.get(2) or denormaliser.get(2)),
+        "rules for denormalising": bool(denormaliser.get(2)),
         "unmarked or trailing spaces": not normaliser.get(5, True) or bool(trainer.get(24)),
     }
     if reasons := [reason for reason, present in unsupported.items() if present]:

@@ -28,6 +28,7 @@ from formbook.llm.kernels.arrays import (
     portions,
     text_portions,
 )
+from formbook.llm.kernels.character_map import CharacterMap
 from formbook.llm.kernels.merge_filter import MergeFilter
 from formbook.llm.kernels.piece_lattice import PieceTransducer
 from formbook.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel, parse_piece_model
@@ -47,7 +48,8 @@ def _compile_lexicon(model: PieceModel) -> PieceTransducer:
     costs[byte_ids] = costs[list(ids.values())].max() + FALLBACK_PENALTY
     costs[byte_ids[0x80:0xC0]] = 0
     merge_filter = MergeFilter(ids, costs.tolist()) if model.algorithm == BPE else None
-    usable = {piece.encode(): number for piece, number in ids.items() if not merge_filter or merge_filter.reachable[number]}
+    reachable = merge_filter.reachable if merge_filter else np.ones(len(costs), bool)
+    usable = {piece.encode(): number for piece, number in ids.items() if reachable[number]}
     return PieceTransducer(usable, byte_ids, costs, merge_filter)
 
 
@@ -69,6 +71,7 @@ class PieceTokenizer:
 
     def __init__(self, model: PieceModel):
         self._prefix, self._remove_extra_spaces = " " * model.add_dummy_prefix, model.remove_extra_spaces
+        self._rules = CharacterMap(model.character_map) if model.character_map else None
         self._lexicon = _compile_lexicon(model)
         self._size, self._unknown_id = len(model.pieces), model.types.index(UNKNOWN)
         surfaces = [_surface(piece, kind, model.unknown_surface) for piece, kind in zip(model.pieces, model.types)]
@@ -80,10 +83,10 @@ class PieceTokenizer:
 
     def _normalise(self, texts: pa.Array) -> pa.Array:
         """Compose texts with the normaliser. It is deterministic, so each result is again a single string."""
-        texts = texts.cast(pa.string())
+        prefixes = pc.if_else(pc.equal(texts, ""), "", self._prefix)
+        texts = self._rules.rewrite(texts) if self._rules else texts.cast(pa.string())
         if self._remove_extra_spaces:
             texts = pc.ascii_ltrim(pc.replace_substring_regex(texts, "  +", " "), " ")
-        prefixes = pc.if_else(pc.equal(texts, ""), "", self._prefix)
         marked = pc.binary_join_element_wise(prefixes, pc.replace_substring(texts, SPACE_MARK, " "), "")
         return pc.ascii_rtrim(marked, " ") if self._remove_extra_spaces else marked
 

@@ -1,5 +1,6 @@
 import os
 import struct
+from collections import Counter
 from functools import cache
 from itertools import product
 from pathlib import Path
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from formbook.llm.piece_model import parse_piece_model
 from formbook.llm.piece_tokenizer import PieceTokenizer, decode_documents, encode_documents, load_tokenizer
@@ -20,14 +21,17 @@ ROWS = [(1, "The  quick brown fox\n\tjumps 1234 times. <s>"), (2, "a▁b"), (3,
 FRAGMENTS = [" ", "  ", "the", "ing", "a", "s", ".", "==", "\n", "▁", "é", "ст", "梦", "<0x41>", "\N{FACE WITH MONOCLE}"]
 
 
+def varint(value: int) -> bytes:
+    return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + varint(value >> 7)
+
+
 def field(number: int, value: int | float | bytes) -> bytes:
-    """Write a protocol buffer field whose value or length is below 128."""
-    wire_type = {bytes: 2, float: 5}.get(type(value), 0)
-    tag = number << 3 | wire_type
-    head = bytes([tag] if tag < 128 else [tag & 127 | 128, tag >> 7])
-    if wire_type == 2:
-        return head + bytes([len(value)]) + value
-    return head + (struct.pack("<f", value) if wire_type else bytes([value]))
+    """Write a field of a protocol buffer."""
+    if isinstance(value, bytes):
+        return varint(number << 3 | 2) + varint(len(value)) + value
+    if isinstance(value, float):
+        return varint(number << 3 | 5) + struct.pack("<f", value)
+    return varint(number << 3) + varint(value)
 
 
 def made_up_model(algorithm: int, prefix: bool, squeeze: bool, n_bytes: int = 256) -> bytes:
@@ -36,8 +40,9 @@ def made_up_model(algorithm: int, prefix: bool, squeeze: bool, n_bytes: int = 25
     longer = ["".join(letters) for size in (2, 3, 4) for letters in product("abé▁", repeat=size) if rng.uniform() < 0.4]
     entries = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), *((f"<0x{byte:02X}>", 0.0, 6) for byte in range(n_bytes))]
     entries += [(piece, -float(rng.integers(1, 9 if algorithm == 2 else 200)), 1) for piece in [*"abé▁", *longer]]
-    pieces = b"".join(field(1, field(1, piece.encode()) + field(2, score) + field(3, kind)) for piece, score, kind in entries)
-    return pieces + field(2, field(3, algorithm) + field(35, True)) + field(3, field(3, prefix) + field(4, squeeze))
+    pieces = (field(1, field(1, piece.encode()) + field(2, score) + field(3, kind)) for piece, score, kind in entries)
+    normaliser = field(3, prefix) + field(4, squeeze)
+    return b"".join(pieces) + field(2, field(3, algorithm) + field(35, True)) + field(3, normaliser)
 
 
 @cache
@@ -85,6 +90,17 @@ def test_other_models_and_normalisers_agree_with_the_library(algorithm, prefix,
     assert ours.decode(ids).to_pylist() == [theirs.decode(own) for own in ids.to_pylist()]
 
 
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+def test_rewrite_rules_agree_with_the_library(rules):
+    normaliser, rng = SentencePieceNormalizer(rule_name=rules), np.random.default_rng(0)
+    content = made_up_model(2, True, True) + field(3, normaliser.serialized_normalizer_spec())
+    alphabet = [*"aAbe é\n\t\x01ａｶﾞ㍿ﬁ①梦", "\N{COMBINING ACUTE ACCENT}", "\N{IDEOGRAPHIC SPACE}"]
+    texts = ["".join(rng.choice(alphabet, size % 12)) for size in range(600)]
+    assert parse_piece_model(content).character_map
+    ids = PieceTokenizer(parse_piece_model(content)).encode(pa.array(texts))
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=content).encode(texts, num_threads=1)
+
+
 def test_an_unsupported_model_is_refused():
     with pytest.raises(ValueError, match="no byte fallback"):
         parse_piece_model(made_up_model(2, True, False, n_bytes=0))
@@ -93,7 +109,7 @@ def test_an_unsupported_model_is_refused():
 def test_every_row_is_encoded_whole_and_decodes_again(results):
     expected = [(doc_id, ids := library().encode(text or ""), len(ids), doc_id != 2) for doc_id, text in ROWS]
     assert sorted(map(tuple, results["encoded"]), key=repr) == sorted(expected, key=repr)
-    assert sorted(map(tuple, results["decoded"]), key=repr) == sorted(((key, text or "") for key, text in ROWS[2:]), key=repr)
+    assert Counter(results["decoded"]) == Counter((doc_id, text or "") for doc_id, text in ROWS[2:])
 
 
 def test_odd_ids_and_no_rows_have_their_stated_results(results):
