@@ -70,6 +70,10 @@ def _seen_by(speaker: Column, system_speakers: Sequence[str], message: Column) -
     return F.struct(*aliased(turn=message["turn"], role=role, name=name, content=message["content"], trained=own))
 
 
+def _written(template: ChatTemplate, message: Column) -> Column:
+    return F.struct(*aliased(header=template.header(message), body=template.body(message), trained=message["trained"]))
+
+
 def _mask_spans(pieces: Column, separator: str) -> Column:
     def advance(state: Column, piece: Column) -> Column:
         start = state["offset"] + F.length(piece["header"])
@@ -108,10 +112,7 @@ def rotate_perspectives(
 
     rotated = F.transform("messages", lambda message: _seen_by(F.col("speaker"), system_speakers, message))
     views = parts.where(~F.col("speaker").isin(*system_speakers)).withColumn("messages", rotated)
-    pieces = F.transform(
-        "messages",
-        lambda said: F.struct(*aliased(header=template.header(said), body=template.body(said), trained=said["trained"])),
-    )
+    pieces = F.transform("messages", lambda message: _written(template, message))
     lines = F.transform("pieces", lambda piece: F.concat(piece["header"], piece["body"], F.lit(template.separator)))
     rendering = aliased(text=F.array_join(lines, ""), mask_spans=_mask_spans(F.col("pieces"), template.separator))
     return views.withColumn("pieces", pieces).select("conv_id", "speaker", "part", "messages", *rendering)

@@ -100,7 +100,9 @@ class Coder:
             rows = self._rows(contexts.take(tokens, axis=1) + (through >> 4).view(np.uint64), half=0)
             yield Nibbles(gate, start + tokens, through & 15, rows)
 
-    def _spelled(self, tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray, before: np.ndarray) -> Iterator[Nibbles]:
+    def _spelled(
+        self, tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray, before: np.ndarray
+    ) -> Iterator[Nibbles]:
         all_words, all_places = owners_of(sizes + 1), ranges(np.zeros_like(sizes), sizes + 1)
         for start in range(0, len(all_words), TOKENS_AT_ONCE):
             words, places = all_words[start : start + TOKENS_AT_ONCE], all_places[start : start + TOKENS_AT_ONCE]

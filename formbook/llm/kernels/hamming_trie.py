@@ -81,7 +81,8 @@ def spanning_links(
         _unite(parents, first_key[upper[leaves & ~same]], first_key[lower[leaves & ~same]])
         own, split, other = child[upper[same & ~leaves]], child[upper[~same & ~leaves]], lower[~same & ~leaves]
         if len(own) or len(split):
-            pending.append(np.hstack([[own, own], [own, own + 1], [own + 1, own + 1], [split, other], [split + 1, other]]))
+            within_node = [own, own], [own, own + 1], [own + 1, own + 1]
+            pending.append(np.hstack([*within_node, [split, other], [split + 1, other]]))
 
     members = np.flatnonzero(parents != np.arange(len(keys)))
     return order[members], order[_roots(parents, members)]

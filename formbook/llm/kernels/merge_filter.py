@@ -19,7 +19,8 @@ def _merge_steps(piece: str, ids: Mapping[str, int], costs: Sequence[float]) ->
     symbols, steps = list(piece), []
     while True:
         joined = map(str.__add__, symbols, symbols[1:])
-        cost, place = min(((costs[ids[pair]], at) for at, pair in enumerate(joined) if pair in ids), default=(np.inf, 0))
+        possible = ((costs[ids[pair]], at) for at, pair in enumerate(joined) if pair in ids)
+        cost, place = min(possible, default=(np.inf, 0))
         steps.append((ids[symbols[0]], ids[symbols[-1]], cost))
         if cost == np.inf:
             return steps

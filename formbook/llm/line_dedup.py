@@ -28,9 +28,11 @@ _JUDGED_SCHEMA = f"{IDENTITY_SCHEMA}, position int, line_hash binary, first_in_d
 def _line_hashes(min_length: int) -> Column:
     """A 128-bit hash of the key of each line of ``text``, or null where the key is too short to count."""
 
+    def hash_key(key: bytes) -> bytes | None:
+        return xxhash.xxh3_128_digest(key) if len(key.decode(errors="replace")) >= min_length else None
+
     def hash_lines(text: bytes) -> list[bytes | None]:
-        keys = map(bytes.strip, text.lower().split(b"\n"))
-        return [xxhash.xxh3_128_digest(key) if len(key.decode(errors="replace")) >= min_length else None for key in keys]
+        return [hash_key(line.strip()) for line in text.lower().split(b"\n")]
 
     @F.arrow_udf("array<binary>")
     def hash_texts(texts: pa.Array) -> pa.Array:
@@ -69,7 +71,8 @@ def _dropped_lines(hashed: DataFrame, min_documents: int, keep_first: bool) -> D
     judged = materialize(ordered.mapInArrow(partial(_judge_sorted, min_documents, keep_first), _JUDGED_SCHEMA))
 
     unsettled, occurrence = judged.where("unsettled"), F.struct(*_OCCURRENCE)
-    totals = unsettled.groupBy("line_hash").agg(*aliased(holders="count_if(first_in_document)", first=F.min(occurrence)))
+    summary = aliased(holders="count_if(first_in_document)", first=F.min(occurrence))
+    totals = unsettled.groupBy("line_hash").agg(*summary)
     common = unsettled.join(materialize(totals.where(F.col("holders") >= min_documents)), "line_hash")
     late = common.where(occurrence != F.col("first")) if keep_first else common
     return judged.where("NOT unsettled").select(*_OCCURRENCE).union(late.select(*_OCCURRENCE))
@@ -103,7 +106,8 @@ def keep_bitmaps(docs: DataFrame, *, min_documents: int = 1, keep_first: bool =
     documents = hashed.select(*IDENTITY, F.size("hashes").alias("n_lines")).join(changed, IDENTITY, "left")
 
     flips = F.coalesce("flips", F.array())
-    runs = F.zip_with(F.array_prepend(flips, 0), F.array_append(flips, F.col("n_lines")), lambda start, end: end - start)
+    starts, ends = F.array_prepend(flips, 0), F.array_append(flips, F.col("n_lines"))
+    runs = F.zip_with(starts, ends, lambda start, end: end - start)
     counts = aliased(n_lines="bigint(n_lines)", n_dropped="bigint(coalesce(n_dropped, 0))")
     return documents.select(*IDENTITY, *counts, runs.alias("keep_runs"))
 

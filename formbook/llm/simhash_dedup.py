@@ -91,8 +91,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, keys_per_task: int
         raise ValueError("max_distance must be from 0 to 63, and keys_per_task at least 2")
     depth = KEY_BITS // (max_distance + 1)
     rotations = [
-        F.shiftleft("fingerprint", trie * depth).bitwiseOR(F.shiftrightunsigned("fingerprint", -trie * depth % KEY_BITS))
-        for trie in range(max_distance + 1)
+        F.shiftleft("fingerprint", shift).bitwiseOR(F.shiftrightunsigned("fingerprint", -shift % KEY_BITS))
+        for shift in range(0, (max_distance + 1) * depth, depth)
     ]
     rows = fingerprints.select("fingerprint", F.posexplode(F.array(*rotations)).alias("trie", "key"))
     rows, small = _in_node_pairs(rows.withColumn("partner", _node(depth)), depth), []

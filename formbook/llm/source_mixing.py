@@ -6,6 +6,7 @@ come out right. The flight runs in small cells, however large the source; what c
 and flown again, until one small landing problem per source remains.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
@@ -80,7 +81,7 @@ def _balanced_sample(units: DataFrame, most_cells: int, seed: int) -> DataFrame:
     while most_cells > 1:
         flights.append(materialize(_fly_cells(units, (seed, len(flights)), landing=False)))
         units = flights[-1].where("chance > 0 AND chance < 1").withColumn("cell", F.expr(f"cell DIV {CELLS_POOLED}"))
-        most_cells = -(-most_cells // CELLS_POOLED)
+        most_cells = math.ceil(most_cells / CELLS_POOLED)
     flights.append(_fly_cells(units, (seed, len(flights)), landing=True))
     return union_all(flights).where("chance = 1").select(*IDENTITY)
 
@@ -125,7 +126,8 @@ def plan_mix(
     cell = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.ceil(F.col("documents") / CELL_DOCUMENTS))
     units = rated.select(*IDENTITY, "source_key", "size", *aliased(cell=cell, chance=rate - F.floor(rate)))
     units = materialize(units.where("chance > 0"))
-    drawn = _balanced_sample(units, -(-(totals["documents"] or 0) // CELL_DOCUMENTS), seed).withColumn("extra", F.lit(1))
+    most_cells = math.ceil((totals["documents"] or 0) / CELL_DOCUMENTS)
+    drawn = _balanced_sample(units, most_cells, seed).withColumn("extra", F.lit(1))
 
     copies = F.floor(rate) + F.zeroifnull("extra")
     decision = aliased(copies=copies.cast("int"), taken=copies * F.col("size"))

@@ -49,7 +49,8 @@ def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
     """Collect the tokens above the lowest count that admits no more than ``limit``. None was seen only once."""
     eligible = table.where((F.col("count") > 1) & (F.octet_length("token") <= MAX_FREQUENT_BYTES))
-    spectrum = eligible.groupBy("count").agg(F.count("*").alias("tokens")).orderBy(F.desc("count")).limit(limit).toArrow()
+    tokens_per_count = eligible.groupBy("count").agg(F.count("*").alias("tokens"))
+    spectrum = tokens_per_count.orderBy(F.desc("count")).limit(limit).toArrow()
     admitted = spectrum["count"].to_numpy()[np.cumsum(spectrum["tokens"].to_numpy()) <= limit]
     frequent = eligible.where(F.col("count") >= int(admitted[-1]) if len(admitted) else F.lit(False))
     return frequent.toArrow().sort_by([("count", "descending"), ("token", "ascending")]).combine_chunks()
@@ -90,7 +91,8 @@ def unigram_scores(docs: DataFrame, counts: TokenCounts) -> DataFrame:
     scored once, rows without an id are left out, other columns are ignored, and no rows give no rows.
     """
     looked_up = identified_texts(docs).select(*IDENTITY, _look_up_frequent(counts.frequent).alias("found"))
-    looked_up = materialize(once_per_document(looked_up.select(*IDENTITY, "found.*", F.size("found.rare").alias("n_rare"))))
+    looked_up = looked_up.select(*IDENTITY, "found.*", F.size("found.rare").alias("n_rare"))
+    looked_up = materialize(once_per_document(looked_up))
     rare = looked_up.select(*IDENTITY, F.explode("rare").alias("token")).join(counts.table, "token")
     rare = rare.groupBy(*IDENTITY).agg(*aliased(rare_known="count(*)", rare_log_counts="sum(log10(count + 1))"))
     log_denominator = float(np.log10(counts.total + counts.distinct + 1))

@@ -22,6 +22,7 @@ from formbook.llm.kernels.block_pruning import NO_SCORE, best_first
 from formbook.operators.relational import first_per_key, top_per_key
 from formbook.workspace import materialize, materialize_counted
 
+_TASK = ["shard", "group"]
 INDEX_SCHEMA = "vec_ids array<long>, maxima array<long>, minima array<long>, forward array<array<long>>"
 
 
@@ -130,7 +131,7 @@ def search_top_k(
 
     # The work is far greater than the bytes suggest, so Spark must not merge these partitions by size.
     partitions = min(shards * groups, int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    asked, blocks = (side.repartition(partitions, "shard", "group").groupBy("shard", "group") for side in (asked, blocks))
+    asked, blocks = (side.repartition(partitions, *_TASK).groupBy(*_TASK) for side in (asked, blocks))
     hits = asked.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score long")
     best = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")

@@ -35,7 +35,7 @@ def test_groups_are_those_of_the_normalised_texts(results):
 
 def test_kept_rows_are_unchanged_whatever_the_prefix_length(results):
     expected = {row.doc_id: dict(ROWS)[row.doc_id] for row in results["groups"] if row.kept}
-    assert sorted(map(tuple, results["kept"])) == sorted((*row, *["clash"] * len(CLASHING_COLUMNS)) for row in expected.items())
+    assert sorted(results["kept"]) == sorted((*row, *["clash"] * len(CLASHING_COLUMNS)) for row in expected.items())
 
 
 def test_two_texts_under_one_id_are_two_documents(results):

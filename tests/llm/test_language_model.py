@@ -60,7 +60,8 @@ def results(spark, models):
 def test_unigram_scores_equal_brute_force(models, results):
     counts = Counter(token for _, text in TRAINING for token in tokens_of((text or "").encode()))
     assert (models[0].tokens.total, models[0].tokens.distinct) == (counts.total(), len(counts))
-    found, texts, denominator = by_id(results["unigram"]), texts_by_id(TRAINING + HELD_OUT), counts.total() + len(counts) + 1
+    found, texts = by_id(results["unigram"]), texts_by_id(TRAINING + HELD_OUT)
+    denominator = counts.total() + len(counts) + 1
     assert set(found) == set(texts)
     for doc_id, text in texts.items():
         own = [counts[token] for token in tokens_of(text)]
@@ -85,7 +86,8 @@ def test_the_chances_of_a_nibble_add_up_to_one(models, gate):
 def test_online_learning_lowers_the_cost_of_unseen_text(models):
     coder = Coder(models[0].tokens.frequent.value["token"], models[0].row_bits)
     stream = list(coder.nibbles(*split_tokens(pa.array([sentence(600)]))))
-    before, after = (sum(mixer.cost(models[0].table.value, part).sum() for part in stream) for mixer in (Mixer.untrained(), models[0].mixer))
+    mixers = Mixer.untrained(), models[0].mixer
+    before, after = (sum(mixer.cost(models[0].table.value, part).sum() for part in stream) for mixer in mixers)
     assert after < 0.8 * before
 
 

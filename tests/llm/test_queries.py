@@ -36,7 +36,7 @@ def test_query_equals_its_sql(results, database, name):
 
 def test_toxicity_is_predicted_for_held_out_documents(results, database):
     labels = dict(database.sql("SELECT doc_id, toxic FROM labels").fetchall())
-    held_out = [(labels[row.doc_id], row.predicted) for row in results["toxicity_scores"] if row.held_out and row.doc_id in labels]
+    held_out = [(labels.get(row.doc_id), row.predicted) for row in results["toxicity_scores"] if row.held_out]
     caught, missed, wronged = (held_out.count(pair) for pair in [(1, 1), (1, 0), (0, 1)])
     assert caught / (caught + wronged) >= 0.9 and caught / (caught + missed) >= 0.6
 

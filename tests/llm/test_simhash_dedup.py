@@ -38,7 +38,8 @@ def all_links(fingerprints: np.ndarray, budget: int) -> np.ndarray:
 
 def plain_simhash(text: bytes) -> int:
     words = text.lower().split()
-    hashes = [xxhash.xxh64_intdigest(b" ".join(words[at : at + 3]), 42) for at in range(max(len(words) - 2, bool(words)))]
+    shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
+    hashes = [xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 

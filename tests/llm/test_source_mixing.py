@@ -9,7 +9,8 @@ from tests.llm.support import ODD_DOCUMENTS, by_id, collect_all, documents, text
 
 ROWS = [*((doc_id, "w " * (1 + doc_id**2 % 97)) for doc_id in range(20_000)), *ODD_DOCUMENTS]
 ROWS = [row for place, row in enumerate(ROWS) if not 9000 < place < 9010]
-SOURCES = {doc_id: ["hot", "Z", "hot", "é", "hot", None, "hot", "", "hot", "a"][(doc_id or 0) % 10] for doc_id, _ in ROWS}
+IN_TURN = ["hot", "Z", "hot", "é", "hot", None, "hot", "", "hot", "a"]
+SOURCES = {doc_id: IN_TURN[(doc_id or 0) % 10] for doc_id, _ in ROWS}
 SOURCES |= {9001: "wordless", 9002: "wordless"}
 SETTINGS = {"weighting": repeating_weights([5, 2, 1]), "budget_share": 1.5, "max_epochs": 2}
 

@@ -47,10 +47,11 @@ def remaining(rows, window: int) -> dict[int, tuple[int, int, list[bytes]]]:
 
 @pytest.fixture(scope="module")
 def results(spark):
+    many_shards = {"min_words": 7, "shard_words": 50, "broadcast_bytes": 0}
     return collect_all(
         spark,
         broadcast=lambda: remove_repeated_spans(documents(spark, ROWS)),
-        joined=lambda: remove_repeated_spans(documents(spark, FEW_WORDS), min_words=7, shard_words=50, broadcast_bytes=0),
+        joined=lambda: remove_repeated_spans(documents(spark, FEW_WORDS), **many_shards),
         empty=lambda: remove_repeated_spans(documents(spark, [])),
     )
 

@@ -1,4 +1,5 @@
 import math
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -10,16 +11,17 @@ from tests.llm.support import collect_all
 
 # Few different values make many ties.
 TIED = [(vec_id, (np.random.default_rng(vec_id).integers(-2, 3, 4) / 3).tolist()) for vec_id in range(300)]
-USABLE = [*TIED, TIED[0], (310, []), (320, [0.0] * 4), (330, [-1.0]), (340, [0.5] * 9), (350, [1e15, -1e15]), (360, [1e15])]
+USABLE = [*TIED, TIED[0], (310, []), (320, [0.0] * 4), (330, [-1.0]), (340, [0.5] * 9)]
+USABLE += [(350, [1e15, -1e15]), (360, [1e15])]
 UNUSABLE = [(400, None), (410, [1.0, None]), (420, [math.nan]), (430, [-math.inf]), (None, [9.0])]
 # Each stretch of ids uses its own few terms, as documents ordered by subject do.
-SPARSE = [(vec_id, [float(term // 2 == vec_id // 20) * (1 + vec_id % 7) for term in range(40)]) for vec_id in range(400)]
+SPARSE = [(key, [float(term // 2 == key // 20) * (1 + key % 7) for term in range(40)]) for key in range(400)]
 
 
 def best(rows, k: int) -> list[tuple[int, int, int, int]]:
     vectors, expected = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in rows}, []
     for query_id in sorted(vec_id for vec_id in vectors if vec_id % 10 == 0):
-        scores = {vec_id: min(math.sumprod(*zip((0, 0), *zip(vector, vectors[query_id]))), 2**63 - 1) for vec_id, vector in vectors.items()}
+        scores = {key: min(sum(map(mul, vector, vectors[query_id])), 2**63 - 1) for key, vector in vectors.items()}
         ranking = sorted(set(vectors) - {query_id}, key=lambda vec_id: (-scores[vec_id], vec_id))
         expected += [(query_id, rank, vec_id, scores[vec_id]) for rank, vec_id in enumerate(ranking[:k], start=1)]
     return expected

@@ -18,15 +18,17 @@ def text_of(doc_id: int) -> str:
     return " ".join([prose(doc_id, 40 + doc_id % 50), *insults])
 
 
-ROWS = [*((doc_id, text_of(doc_id)) for doc_id in range(400)), (500, f"{prose(1, 30_000)} {text_of(5)}"), *ODD_DOCUMENTS]
-LABELS = [*((doc_id, int(doc_id % 5 == 0)) for doc_id in range(300)), (0, 0), (1, 0), (2, None), (3, 7), (None, 1), (777, 1)]
-LABELS += [(9001, 0), (9002, 0), (9007, 0)]
+ROWS = [*((doc_id, text_of(doc_id)) for doc_id in range(400)), *ODD_DOCUMENTS]
+ROWS += [(500, f"{prose(1, 30_000)} {text_of(5)}")]
+LABELS = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(300)]
+LABELS += [(0, 0), (1, 0), (2, None), (3, 7), (None, 1), (777, 1), (9001, 0), (9002, 0), (9007, 0)]
 
 
 @pytest.fixture(scope="module")
 def models(spark):
     def fit(rows, labels, **options):
-        return lambda: fit_toxicity(documents(spark, rows), spark.createDataFrame(labels, "doc_id long, toxic int"), **options)
+        labelled = spark.createDataFrame(labels, "doc_id long, toxic int")
+        return lambda: fit_toxicity(documents(spark, rows), labelled, **options)
 
     return concurrently(spark, fit(ROWS, LABELS, examples_per_label=150), fit([], []))
 
