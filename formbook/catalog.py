@@ -1,6 +1,6 @@
 """The jobs that the command line offers, by topic."""
 
-from formbook.plans.betting import backtests, market, payout_reports
+from formbook.plans.betting import backtests, board_prices, market, payout_reports
 from formbook.plans.crawl import archive, planning, request_runs
 from formbook.plans.exports import recovery, writing
 from formbook.plans.extraction import card_contents, dataset_runs, page_contents, raw_pages, summaries
@@ -128,6 +128,7 @@ JOBS_BY_TOPIC = {
         backtests.bet_return_intervals,
         backtests.box_bet_backtest,
         backtests.favourite_drawdown,
+        board_prices.board_price_returns,
         market.draw_bias,
         market.odds_calibration,
         market.odds_movement,

@@ -25,6 +25,10 @@ SCHEMAS = {
     "payout_rows": _saved(PAYOUTS),
     "card_rows": f"{_saved(CARDS)}, past_runs array<{PAST_RUN_TYPE}>",
     "export_files": "file_id bigint, dataset string, file_path string, written_at timestamp, body binary",
+    "odds_boards": (
+        "board_id bigint, race_id string, bet_type string, minutes_to_off int, "
+        "quotes array<struct<combination:string,odds:string>>"
+    ),
     "pages": "page_id bigint, url string, html string",
 }
 
