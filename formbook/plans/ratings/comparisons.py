@@ -27,7 +27,8 @@ def contests(result_rows: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
         )
         .where("rivals > 0")
         .withColumn("facing", F.expr(f"explode(sequence(0, rivals DIV {block_size}))"))
-        .select("race_id", "race_date", "horse_id", "rivals", "score", "block", "facing")
+        .withColumn("pairing", F.expr("shiftleft(least(block, facing), 32) + greatest(block, facing)"))
+        .select("race_id", "race_date", "horse_id", "rivals", "score", "block", "facing", "pairing")
     )
 
 
@@ -37,7 +38,7 @@ def with_performance(rated: DataFrame) -> DataFrame:
     ``surplus`` is the share of rivals beaten minus the share expected, and ``slope`` is how fast that
     expectation rises with the rating. Both are to be added up over a horse's rows.
     """
-    meeting_blocks = "PARTITION BY race_id, least(block, facing), greatest(block, facing)"
+    meeting_blocks = "PARTITION BY race_id, pairing"
     chances = "transform(filter(met, m -> m.block = facing), m -> 1 / (1 + exp(m.value - value)))"
     # In its own block a horse also meets itself, at evens, and that term is taken out again.
     expected = "aggregate(chances, if(block = facing, -0.5D, 0D), (sum, p) -> sum + p) / rivals"
