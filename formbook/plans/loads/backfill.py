@@ -61,7 +61,8 @@ class BackfillRun:
             staged = set(self._table.names(f"{staging}/rows")) & {f"race_month={month}" for month in months}
             for month in months:
                 if (partition := f"race_month={month}") in leftovers:
-                    replace_partitions(rows.where(F.col("race_month") == month), self._table.path, "race_month", [month])
+                    own = rows.where(F.col("race_month") == month)
+                    replace_partitions(own, self._table.path, "race_month", [month])
                 elif partition in staged:
                     self._table.publish({f"{staging}/rows/{partition}": partition})
                 when_stored(month)

@@ -41,7 +41,8 @@ def _page_versions(pages: DataFrame) -> DataFrame:
         digest = F.when(row_count(dataset) > 0, F.sha2(F.to_json(_typed(dataset)), 256))
         return F.struct("capture_id", *aliased(n_rows=row_count(dataset), digest=digest)).alias(dataset.name)
 
-    versions = pages.unpivot(["week_start", "kind", "race_id"], list(map(version, DATASETS.values())), "dataset", "page")
+    per_dataset = [version(dataset) for dataset in DATASETS.values()]
+    versions = pages.unpivot(["week_start", "kind", "race_id"], per_dataset, "dataset", "page")
     return materialize(versions.where(F.col("kind") == page_kind()).drop("kind"))
 
 
@@ -64,7 +65,7 @@ def _changes(versions: DataFrame) -> DataFrame:
             cause="if(page.digest <=> old_page.digest, 'meeting_rule', 'page')",
             old_rows="zeroifnull(old_shown.n_rows)",
             new_rows="zeroifnull(shown.n_rows)",
-            capture_id="coalesce(page.capture_id, old_page.capture_id)",
+            capture_id="page.capture_id",
         ),
     )
 
@@ -85,7 +86,8 @@ def dataset_change_feed(spark: SparkSession, data_dir: str, *, output: str | Non
     def store(dataset: Dataset) -> None:
         contents = pages.where(F.col("kind") == dataset.kind).select("capture_id", _typed(dataset).alias("rows"))
         own = changes.where(F.col("dataset") == dataset.name).join(contents, "capture_id")
-        write_table(own.withColumn("rows", F.expr("if(new_rows > 0, rows, array())")), f"{folder}/{dataset.name}", *week)
+        shown = own.withColumn("rows", F.expr("if(new_rows > 0, rows, array())"))
+        write_table(shown, f"{folder}/{dataset.name}", "week_start")
 
     concurrently(spark, *(partial(store, dataset) for dataset in DATASETS.values()))
     return changes.drop("capture_id")

@@ -86,6 +86,7 @@ def _tickets_on_leaders(chances: DataFrame, leaders: int) -> DataFrame:
         for picks in (permutations if bet.ordered else combinations)(range(leaders), bet.legs)
     )
     runner = "struct(-round(win_probability, 12) AS order, horse_no, win_probability)"
+    ticket = aliased(legs=canonical_legs(F.col("picked.horse_no")), chance=_chance_of_ticket())
     return (
         chances.where("horse_no BETWEEN 0 AND 99")
         .groupBy("race_id")
@@ -93,7 +94,7 @@ def _tickets_on_leaders(chances: DataFrame, leaders: int) -> DataFrame:
         .selectExpr("*", f"inline(array({patterns})) AS (bet_type, picks)")
         .where("array_max(picks) < size(field)")
         .withColumn("picked", F.expr("transform(picks, at -> field[at])"))
-        .select("race_id", "bet_type", *aliased(legs=canonical_legs(F.col("picked.horse_no")), chance=_chance_of_ticket()))
+        .select("race_id", "bet_type", *ticket)
     )
 
 

@@ -60,7 +60,8 @@ def test_long_references_and_unclosed_cells_lose_no_row(spark, tmp_path):
     captures = [capture(OPENER, "root", references), capture(SECOND, "root", UNCLOSED), capture(THIRD, "root", PAGE)]
     rows = text_rows(extract(archive(spark, tmp_path, captures), NAMED), NAMED).select("race_id", "row_no", "margin")
     unclosed = [(SECOND, row + 1, "x" * (15 * (200 - row) - 10)) for row in range(200)]
-    assert sorted(rows.collect()) == [(OPENER, 1, "A\N{REPLACEMENT CHARACTER}"), *unclosed, (THIRD, 1, ""), (THIRD, 2, "")]
+    decoded = OPENER, 1, "A\N{REPLACEMENT CHARACTER}"
+    assert sorted(rows.collect()) == [decoded, *unclosed, (THIRD, 1, ""), (THIRD, 2, "")]
 
 
 def test_unclosed_cells_take_little_more_memory_than_their_text():

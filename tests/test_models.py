@@ -1,7 +1,7 @@
 """The learnt jobs: held-out accuracy, freedom from leaks, and the arithmetic of their bets."""
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import combinations, permutations
 from math import log, prod
 from operator import itemgetter
@@ -174,7 +174,8 @@ def test_staking_equals_playing_the_races_one_by_one(runs, paid):
     offered, bankrolls, expected = {key[:2] for key in paid}, [1_000_000], []
     for race_id, race in sorted(grouped(runs[value_bet_walk_forward].rows, "race_id").items()):
         chances = Counter({ticket: chance for ticket, chance in ticket_chances(race).items() if ticket[:2] in offered})
-        if units := +Counter({ticket: int(50 * chance / chances.total() + 0.5000005) for ticket, chance in chances.items()}):
+        shares = {ticket: round(50 * chance / chances.total(), 6) for ticket, chance in chances.items()}
+        if units := +Counter({ticket: int(share + 0.5) for ticket, share in shares.items()}):
             before, stake = bankrolls[-1], 100 * units.total()
             if stake > before:
                 break
@@ -257,7 +258,8 @@ def test_the_choice_model_reaches_large_weights_whatever_comes_later(spark, monk
     winners = (features @ truth + rng.gumbel(size=(6000, 4))).argmax(axis=1)
     races, won = np.repeat(np.arange(6000), 4), np.eye(4)[winners].ravel()
     a, b = features.reshape(-1, 2).T
-    examples = spark.createDataFrame(pa.table(dict(period=races % 2, race_id=races, offset=0 * a, credit=won, a=a, b=b)))
+    columns = dict(period=races % 2, race_id=races, offset=0 * a, credit=won, a=a, b=b)
+    examples = spark.createDataFrame(pa.table(columns))
     model = fit_choice_model(examples, ["a", "b"], prior_spread=10)
     assert model.weights[1] == pytest.approx(truth, abs=0.2)
     assert fit_choice_model(examples.where("period = 0"), ["a", "b"], prior_spread=10).weights[0] == model.weights[0]
