@@ -25,7 +25,7 @@ from formbook.llm.kernels.neighbour_votes import (
     pool_terms,
     split_terms,
 )
-from formbook.operators.relational import first_per_key, top_per_key
+from formbook.operators.relational import first_per_key, union_all
 from formbook.workspace import materialize, materialize_measured
 
 FOLDS = 5
@@ -99,14 +99,17 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 def _sample_examples(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[DataFrame, np.ndarray]:
     """Store the different texts among a sample of each label, and count the labels before sampling."""
     given = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
-    known = given.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select("doc_id"), "doc_id", "left_semi")
-    known, totals = materialize_measured(known, clean=F.expr("count_if(label = 0)"), toxic=F.expr("count_if(label = 1)"))
+    known, totals = materialize_measured(
+        given.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select("doc_id"), "doc_id", "left_semi"),
+        clean=F.expr("count_if(label = 0)"),
+        toxic=F.expr("count_if(label = 1)"),
+    )
     totals = np.array([totals["clean"], totals["toxic"]])
 
     # Thinning by the draw first spares the ranking all but a few times the sample.
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
     likely = known.where(draw * F.lit(totals.tolist())[F.col("label")] < 2 * per_label + 100)
-    sample = top_per_key(likely, ["label"], [draw, "doc_id"], per_label, "place").drop("place")
+    sample = union_all(likely.where(f"label = {label}").orderBy(draw, "doc_id").limit(per_label) for label in (0, 1))
     texts = docs.select("doc_id", _readable_text()).join(F.broadcast(sample), "doc_id")
     different = first_per_key(texts.withColumn("digest", F.xxhash64("text")), ["digest", "label"], ["doc_id"])
     fold = F.pmod("digest", F.lit(FOLDS)).alias("fold")
@@ -155,7 +158,8 @@ def _term_counts(vocabulary: pa.Array) -> Column:
     def count(texts: pa.Array) -> pa.Array:
         parts = [count_terms(texts[portion], vocabulary) for portion in text_portions(texts)]
         lengths, terms, counts = map(np.concatenate, zip(*parts))
-        return pa.StructArray.from_arrays([list_array(terms, lengths), list_array(counts, lengths)], ["terms", "counts"])
+        lists = list_array(terms, lengths), list_array(counts, lengths)
+        return pa.StructArray.from_arrays(lists, ["terms", "counts"])
 
     return count("text").alias("counted")
 
