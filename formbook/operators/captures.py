@@ -65,9 +65,12 @@ def fetch_captures(captures: DataFrame, chosen: DataFrame) -> DataFrame:
 
 def distinct_captures(captures: DataFrame) -> DataFrame:
     """Return one copy of every capture. Repeats are found from the ids alone, and only they are shuffled."""
-    repeated = materialize_counted(captures.groupBy("capture_id").count().where("count > 1"))
-    copies = once_each(probably_among(captures, "capture_id", *repeated), "capture_id")
-    return certainly_not_among(captures, "capture_id", *repeated).unionByName(copies)
+    ids, count = materialize_counted(captures.groupBy("capture_id").count().where("count > 1").drop("count"))
+    if is_broadcastable(count):
+        single, repeated = (captures.join(F.broadcast(ids), "capture_id", how) for how in ("left_anti", "left_semi"))
+    else:
+        single, repeated = (side(captures, "capture_id", ids, count) for side in (certainly_not_among, probably_among))
+    return single.unionByName(once_each(repeated, "capture_id"))
 
 
 def _spread(pages: DataFrame, count: int) -> DataFrame:

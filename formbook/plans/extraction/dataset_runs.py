@@ -21,23 +21,26 @@ log = logging.getLogger(__name__)
 
 
 def _extract_range(spark: SparkSession, data_dir: str, dataset: Dataset, races: RaceRange, folder: str) -> DataFrame:
-    """Parse the pages in range once, report what they gave, and return their text rows."""
-    rows = text_rows(extract(scan_archive(spark, data_dir, races), dataset, output=folder), dataset)
+    """Parse the pages in range once, and return their text rows."""
+    return text_rows(extract(scan_archive(spark, data_dir, races), dataset, output=folder), dataset)
+
+
+def _report_days(rows: DataFrame, dataset: Dataset, folder: str) -> None:
     per_day = rows.rollup("race_date").agg(*aliased(races="count_if(row_no = 1)", row_count="count(*)"))
     total = Observation()
     per_day = per_day.withColumn("dataset", F.lit(dataset.name)).observe(total, F.max("row_count").alias("rows"))
     append_report(per_day, f"{folder}/reports/races_per_day")
     log.info("%s: %s rows", dataset.name, total.get["rows"] or "no")
-    return rows
 
 
 def _write_yearly_files(
     rows: DataFrame, dataset: Dataset, headers: Mapping[str, str], races: RaceRange, folder: str, file_per: str
 ) -> DataFrame:
-    """Write the text snapshots and the finished, typed files; return the typed rows."""
+    """Write the report, the text snapshots and the finished, typed files; return the typed rows."""
     typed = coerce_numeric(rows, dataset.numeric)
     concurrently(
         rows.sparkSession,
+        lambda: _report_days(rows, dataset, folder),
         lambda: export_snapshot(rows, folder, dataset.name, headers, "row_no", races.last_day, file_per=file_per),
         lambda: export_csv(typed, folder, dataset.name, headers, "row_no", file_per=file_per),
     )
@@ -61,7 +64,11 @@ def named_results(
     races = RaceRange.of(start=start, end=end, venues=venues)
     folder = output_folder(spark, output)
     rows = _extract_range(spark, data_dir, NAMED, races, folder)
-    append_csv(rows, f"{folder}/{NAMED.name}", NAMED.headers, source_order(races.venues))
+    concurrently(
+        spark,
+        lambda: _report_days(rows, NAMED, folder),
+        lambda: append_csv(rows, f"{folder}/{NAMED.name}", NAMED.headers, source_order(races.venues)),
+    )
     return rows.select("race_id", "race_name", "row_no", *CELLS)
 
 

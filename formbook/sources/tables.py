@@ -1,5 +1,7 @@
 """The input tables and their declared schemas. Each is ``<name>.parquet`` in one data folder."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.datasets import CARDS, PAYOUTS, RESULTS, Dataset
@@ -46,7 +48,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     path = table_path(data_dir, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    missing = set(table.columns) - set(spark.read.parquet(path).columns)
-    if missing:
-        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
+    _require_columns(spark, path, frozenset(table.columns))
     return table
+
+
+@cache
+def _require_columns(spark: SparkSession, path: str, declared: frozenset[str]) -> None:
+    """Looking at the files costs a listing and a job, so a session does it once for each table."""
+    if missing := declared - set(spark.read.parquet(path).columns):
+        raise ValueError(f"{path} lacks the columns {sorted(missing)}")
