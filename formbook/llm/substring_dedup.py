@@ -87,7 +87,8 @@ def _route(passages: DataFrame, window: int, attempt: int, shard_words: int) ->
     """Cut out the windows whose anchor is shared. Their ``home`` is the neighbourhood of its first occurrence."""
     anchors = materialize(passages.mapInArrow(partial(_find_anchors, window, attempt), _ANCHOR_SCHEMA))
     holders = aliased(owner="min(doc_id)", latest="max(doc_id)", place="min_by(start + first, doc_id)")
-    shared = anchors.groupBy("anchor").agg(*holders).where("owner < latest")
+    # Only if this is stored can Spark split the rows of a very common anchor over many tasks.
+    shared = materialize(anchors.groupBy("anchor").agg(*holders).where("owner < latest"))
     homes = shared.select("anchor", "owner", F.xxhash64("owner", F.floor(F.col("place") / shard_words)).alias("home"))
     run = F.struct("first", "windows", "home", F.expr("doc_id = owner").alias("is_reference"))
     runs = anchors.join(homes, "anchor").groupBy(*_PASSAGE).agg(F.sort_array(F.collect_set(run)).alias("runs"))
@@ -124,8 +125,8 @@ def _match(routed: DataFrame, shards: int, window: int, broadcast_bytes: int) ->
     streamed = routed.where("NOT is_reference")
     demand = streamed.groupBy("shard").agg(F.ceil(F.sum("n_words") / BUNDLE_WORDS).alias("bundles"))
     bundle = F.pmod(F.xxhash64(*_PASSAGE), F.col("bundles")) * shards + F.col("shard")
-    gathered = F.collect_list(F.struct(F.struct(*_PASSAGE).alias("passage"), F.col("words").cast("string").alias("words")))
-    bundles = streamed.join(demand, "shard").groupBy(bundle.alias("bundle")).agg(gathered.alias("all"))
+    gathered = F.collect_list(F.struct(*aliased(passage=F.struct(*_PASSAGE), words="string(words)")))
+    bundles = streamed.join(materialize(demand), "shard").groupBy(bundle.alias("bundle")).agg(gathered.alias("all"))
     bundles = bundles.select(
         *aliased(
             shard=F.col("bundle") % shards, passages="all.passage", words=F.array_join("all.words", "\n").cast("binary")
