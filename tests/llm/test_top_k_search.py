@@ -56,7 +56,8 @@ def test_a_query_with_few_candidates_gets_them_all(results):
 
 def test_most_blocks_of_sparse_vectors_are_never_scored(results):
     blocks = pa.Table.from_pylist([row.asDict() for row in results["sparse_index"]])
-    queries = pa.Table.from_pylist([{"vec_id": key, "vector": [int(256 * x) for x in vector]} for key, vector in SPARSE[::10]])
+    asked = [{"vec_id": key, "vector": [int(256 * x) for x in vector]} for key, vector in SPARSE[::10]]
+    queries = pa.Table.from_pylist(asked)
     hits, visits = search_shard(queries, blocks, 3, exclude_self=True)
     assert [tuple(hit.values()) for hit in hits.to_pylist()] == [(query, *hit) for query, _, *hit in best(SPARSE, 3)]
     assert visits < len(queries) * len(blocks) / 10
