@@ -19,6 +19,7 @@ from formbook.plans.crawl.archive import page_outcomes
 from formbook.sources.tables import read_table
 from tests.support.markup import result_page, runner
 from tests.support.rows import capture
+from tests.support.runs import shuffled_bytes
 from tests.support.tables import write_tables
 
 OPENER, SECOND, THIRD = "202401050601", "202401050602", "202401050603"
@@ -41,20 +42,6 @@ def failing_on_blink(dataset: Dataset, error: type[Exception]) -> Dataset:
     return replace(dataset, selection=Reading(selection.data_type, read))
 
 
-def shuffled_bytes(df: DataFrame) -> int:
-    """Run ``df`` and add up what its exchanges wrote."""
-
-    def written(node) -> int:
-        if node.nodeName().endswith("QueryStage"):
-            return written(node.plan())
-        own, children = node.metrics().get("shuffleBytesWritten"), node.children()
-        below = sum(written(children.apply(at)) for at in range(children.size()))
-        return below + (own.get().value() if own.isDefined() else 0)
-
-    df.collect()
-    return written(df._jdf.queryExecution().executedPlan().executedPlan())
-
-
 def test_long_references_and_unclosed_cells_lose_no_row(spark, tmp_path):
     references = result_page(runner(1, margin=f"&#{'0' * 5000}65;&#{'9' * 5000};"))
     captures = [capture(OPENER, "root", references), capture(SECOND, "root", UNCLOSED), capture(THIRD, "root", PAGE)]
