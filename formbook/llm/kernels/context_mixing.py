@@ -74,9 +74,13 @@ class Coder:
         # Codes are aligned to the left, behind a one that tells prefixes of different lengths apart.
         self._codes = ((16 + classes) << 4 * self._digits | within_class) << 4 * (CODE_GATES - 1 - self._digits)
 
-    def nibbles(self, tokens: pa.Array, lengths: np.ndarray) -> Iterator[Nibbles]:
+    def entries(self, tokens: pa.Array) -> np.ndarray:
+        """Return each token's place in the dictionary, from 1, or 0 if it has to be spelled."""
+        return pc.index_in(tokens, self.dictionary).fill_null(-1).to_numpy() + 1
+
+    def nibbles(self, tokens: pa.Array, lengths: np.ndarray, entries: np.ndarray | None = None) -> Iterator[Nibbles]:
         """Yield all nibbles of texts that have ``lengths`` tokens. No context reaches into another text."""
-        entries = pc.index_in(tokens, self.dictionary).fill_null(-1).to_numpy() + 1
+        entries = self.entries(tokens) if entries is None else entries
         data, offsets = bytes_of(tokens)
         sizes, before = np.diff(offsets), _bytes_before(data)
         endings = before[offsets[1:]] & _LOW_BYTES[sizes.clip(max=2)] | np.uint64(1 << 32)

@@ -1,0 +1,63 @@
+"""What a task can tell of a text's cost without the counts of rare words.
+
+After the escape code, a word comes from one of three places: the rare words that its own text has used so far,
+the rare words of the training texts, or the spelling predictors. The first adapts as the text is read. The
+second needs a table that grows with the corpus, so its chance is left out here and added after a join.
+"""
+
+import math
+
+import numpy as np
+import pyarrow as pa
+
+from formbook.llm.kernels.arrays import list_array, offsets_of, owners_of, ranges
+from formbook.llm.kernels.context_mixing import CODE_GATES, Coder, Mixer
+
+# A text's own rare words are trusted as much as the corpus once it has used this many.
+CORPUS_WEIGHT = 512
+COSTS_TYPE = (
+    "struct<n_tokens: long, n_rare: long, log_counts: double, bits: double, "
+    "rare: array<struct<token: string, token_bits: float>>>"
+)
+
+
+def earlier_uses(tokens: pa.Array, lengths: np.ndarray) -> np.ndarray:
+    """Count, for each token of texts that have ``lengths`` tokens, the equal ones before it in its text."""
+    keys = owners_of(lengths) * len(tokens) + tokens.dictionary_encode().indices.to_numpy()
+    repeats = np.unique(keys, return_counts=True)[1]
+    uses = np.zeros(len(keys), np.int64)
+    uses[np.argsort(keys, kind="stable")] = ranges(np.zeros_like(repeats), repeats)
+    return uses
+
+
+class TextReader:
+    """Prices texts by the mixed predictors. ``novelty`` is the chance that the corpus has a rare word spelled."""
+
+    def __init__(self, frequent: pa.Table, row_bits: int, table: np.ndarray, mixer: Mixer, novelty: float):
+        self._coder, self._table, self._mixer = Coder(frequent["token"], row_bits), table, mixer
+        self._log_counts = np.log10(np.append(0, frequent["count"]) + 1)
+        self._novelty_bits = -math.log2(novelty)
+
+    def read(self, tokens: pa.Array, lengths: np.ndarray) -> pa.StructArray:
+        """Return a value of ``COSTS_TYPE`` for each text. ``log_counts`` covers its frequent tokens."""
+        entries, starts = self._coder.entries(tokens), offsets_of(lengths)[:-1]
+        coded, spelled = np.zeros((2, len(tokens)))
+        for nibbles in self._coder.nibbles(tokens, lengths, entries):
+            bits = self._mixer.cost(self._table, nibbles).astype(float) / math.log(2)
+            np.add.at(coded if nibbles.gate < CODE_GATES else spelled, nibbles.tokens, bits)
+
+        is_rare = entries == 0
+        rare, n_rare = tokens.filter(is_rare), np.add.reduceat(is_rare, starts)
+        with np.errstate(divide="ignore"):
+            own = np.log2(earlier_uses(rare, n_rare) / CORPUS_WEIGHT)
+        token_bits = -np.logaddexp2(own, -spelled[is_rare] - self._novelty_bits).astype(np.float32)
+        coded[is_rare] += token_bits + np.log2(1 + ranges(np.zeros_like(n_rare), n_rare) / CORPUS_WEIGHT)
+
+        costs = {
+            "n_tokens": lengths.astype(np.int64),
+            "n_rare": n_rare,
+            "log_counts": np.add.reduceat(self._log_counts[entries], starts),
+            "bits": np.add.reduceat(coded, starts),
+            "rare": list_array(pa.StructArray.from_arrays([rare, token_bits], ["token", "token_bits"]), n_rare),
+        }
+        return pa.StructArray.from_arrays(list(costs.values()), list(costs))

@@ -7,8 +7,9 @@ Training has three steps, all spread over the cluster:
    that have not seen their answer, and the mixers are averaged.
 3. The counts of that share are added, so that the final predictors know every training text.
 
-The table of predictors grows with the corpus up to a stated size and is broadcast. Scoring is then a plain
-map, in which a text's score depends on that text alone.
+The table of predictors grows with the corpus up to a stated size and is broadcast, with the frequent tokens,
+which would be the hot keys of a join. The exact counts of all other tokens grow without a bound; they stay
+distributed, and scoring joins a text's rare words to them. A text's score depends on no other scored text.
 """
 
 import math
@@ -19,12 +20,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.llm.corpus import IDENTITY, identified_texts, once_per_document, shuffles_released, spread, whole_text
 from formbook.llm.kernels.arrays import offsets_of, text_portions
 from formbook.llm.kernels.context_mixing import DICTIONARY_SIZE, PREDICTORS, Coder, Mixer, Nibbles, node_states
+from formbook.llm.kernels.text_costs import COSTS_TYPE, TextReader
 from formbook.llm.token_counts import TokenCounts, count_tokens, split_tokens
 from formbook.operators.relational import aliased
 from formbook.workspace import materialize, materialize_measured
@@ -36,6 +38,7 @@ MIN_ROW_BITS = 10
 SLICE_CELLS = PREDICTORS << (MIN_ROW_BITS + 4)
 # A task hands over its 32-bit counters after this many nibbles, before any can overflow.
 NIBBLES_PER_FLUSH = 1 << 31
+FIXED_POINT_UNITS = 1 << 28
 _COUNTS_SCHEMA = "slice long, packed binary"
 
 
@@ -159,27 +162,53 @@ def train_language_model(docs: DataFrame, *, max_row_bits: int = 18) -> Language
         return LanguageModel(tokens, row_bits, _broadcast_table(counts, row_bits, tokens.total), mixer)
 
 
+def _costs_in_task(model: LanguageModel, novelty: float) -> Column:
+    frequent, row_bits, table, mixer = model.tokens.frequent, model.row_bits, model.table, model.mixer
+
+    @F.arrow_udf(COSTS_TYPE)
+    def read(texts: pa.Array) -> pa.Array:
+        reader = TextReader(frequent.value, row_bits, table.value, mixer, novelty)
+        return pa.concat_arrays([reader.read(*split_tokens(texts[portion])) for portion in text_portions(texts)])
+
+    return read("text")
+
+
+def _stable_sum(value: Column) -> Column:
+    """Add in fixed point, so that the order of the rows cannot change the result."""
+    return F.sum(F.rint(value * FIXED_POINT_UNITS).cast("long")) / FIXED_POINT_UNITS
+
+
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Return ``IDENTITY``, the total ``bits`` of each whole text, ``bits_per_byte`` and ``log10_probability``.
+    """Score each whole text by the model and, in the same pass, by the unigram model of its token counts.
 
-    The probability is that of the text's tokens, so case in A-Z and the kind of white space cost nothing.
+    A probability is that of the text's tokens, so case in A-Z and the kind of white space cost nothing.
     The end of a text counts as one byte, and is all there is to a null or empty one. Repeated rows are scored
     once, rows without an id are left out, other columns are ignored, and no rows give no rows.
-    """
-    frequent, row_bits, table, mixer = model.tokens.frequent, model.row_bits, model.table, model.mixer
 
-    def nats(coder: Coder, texts: pa.Array) -> np.ndarray:
-        tokens, lengths = split_tokens(texts)
-        costs = np.zeros(len(tokens))
-        for nibbles in coder.nibbles(tokens, lengths):
-            np.add.at(costs, nibbles.tokens, mixer.cost(table.value, nibbles).astype(float))
-        return np.add.reduceat(costs, offsets_of(lengths)[:-1])
-
-    @F.arrow_udf("double")
-    def bits(texts: pa.Array) -> pa.Array:
-        coder = Coder(frequent.value["token"], row_bits)
-        return pa.array(np.concatenate([nats(coder, texts[portion]) for portion in text_portions(texts)]) / math.log(2))
-
-    costs = identified_texts(docs).select(*IDENTITY, *aliased(bits=bits("text"), n_bytes="octet_length(text) + 1"))
-    derived = aliased(bits_per_byte="bits / n_bytes", log10_probability=F.col("bits") * -math.log10(2))
-    return once_per_document(costs).select(*IDENTITY, "bits", *derived)
+    Returns:
+        ``IDENTITY``; ``n_tokens`` and ``n_known``, those seen in training; ``unigram_score``, the sum of
+        ``log10((count + 1) / (total + distinct + 1))``; and the model's ``bits``, ``bits_per_byte`` and
+        ``log10_probability``.
+    """
+    # As in Witten-Bell smoothing, spelling weighs as much as there were different rare words, and one more.
+    rare_total, rare_distinct = model.tokens.rare()
+    rare_weight = rare_total + rare_distinct + 1
+    read = aliased(n_bytes="octet_length(text) + 1", costs=_costs_in_task(model, (rare_distinct + 1) / rare_weight))
+    costs = identified_texts(docs).select(*IDENTITY, *read).select(*IDENTITY, "n_bytes", "costs.*")
+    with shuffles_released(docs.sparkSession):
+        costs = materialize(once_per_document(costs))
+
+    known = costs.select(*IDENTITY, F.inline("rare")).join(model.tokens.table, "token")
+    saved = F.col("token_bits") + F.log2(F.pow(0.5, "token_bits") + F.col("count") / rare_weight)
+    log_counts = _stable_sum(F.log10(F.col("count") + 1))
+    sums = aliased(rare_known="count(*)", rare_log_counts=log_counts, saved_bits=_stable_sum(saved))
+    log_denominator = math.log10(model.tokens.total + model.tokens.distinct + 1)
+    bits = F.col("bits") - F.zeroifnull("saved_bits")
+    scores = aliased(
+        n_known="n_tokens - n_rare + zeroifnull(rare_known)",
+        unigram_score=F.col("log_counts") + F.zeroifnull("rare_log_counts") - F.col("n_tokens") * log_denominator,
+        bits=bits,
+        bits_per_byte=bits / F.col("n_bytes"),
+        log10_probability=bits * -math.log10(2),
+    )
+    return costs.join(known.groupBy(*IDENTITY).agg(*sums), IDENTITY, "left").select(*IDENTITY, "n_tokens", *scores)

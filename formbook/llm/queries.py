@@ -12,7 +12,6 @@ from formbook.llm.piece_tokenizer import encode_documents, load_tokenizer
 from formbook.llm.simhash_dedup import near_duplicates
 from formbook.llm.source_mixing import plan_mix, repeating_weights
 from formbook.llm.substring_dedup import remove_repeated_spans
-from formbook.llm.token_counts import unigram_scores
 from formbook.llm.top_k_search import build_block_index, quantised, search_top_k
 from formbook.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from formbook.operators.relational import aliased
@@ -64,7 +63,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by the context-mixing model, beside an add-one unigram model as a base."""
     docs, held_out = read_corpus_table(spark, data_dir), _held_out(LANGUAGE_MODEL_FOLDS)
     model = train_language_model(docs.where(~held_out))
-    scored = unigram_scores(docs, model.tokens).join(score_documents(docs, model), IDENTITY)
+    scored = score_documents(docs, model)
     train_tokens = F.lit(model.tokens.total).cast("long")
     scores = aliased(train_tokens=train_tokens, base_score="unigram_score", score="log10_probability")
     return scored.select("doc_id", held_out, "n_tokens", "n_known", *scores, "bits", "bits_per_byte")

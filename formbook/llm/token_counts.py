@@ -1,4 +1,4 @@
-"""Exact token counts of a corpus, and the add-one unigram model that they give.
+"""Exact token counts of a corpus.
 
 Tokens are a text's words, parted by ASCII white space and lower-cased in A-Z, followed by one end token.
 """
@@ -10,12 +10,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.corpus import IDENTITY, identified_texts, once_per_document, spread, whole_text
-from formbook.llm.kernels.arrays import PORTION_BYTES, list_array, offsets_of, text_portions
-from formbook.operators.relational import aliased
+from formbook.llm.corpus import spread, whole_text
+from formbook.llm.kernels.arrays import PORTION_BYTES, text_portions
 from formbook.workspace import materialize, materialize_measured
 
 # With the bound on their number, this bounds the size of the frequent tokens.
@@ -31,6 +30,11 @@ class TokenCounts:
     total: int
     distinct: int
 
+    def rare(self) -> tuple[int, int]:
+        """Return ``total`` and ``distinct`` of the tokens that are not frequent."""
+        counts = self.frequent.value["count"].to_numpy()
+        return self.total - int(counts.sum()), self.distinct - len(counts)
+
 
 def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Return the tokens of non-null texts end to end, and how many each has. The end token is the empty string."""
@@ -63,39 +67,3 @@ def count_tokens(docs: DataFrame, max_frequent: int) -> TokenCounts:
     table, totals = materialize_measured(summed, total=F.sum("count"), distinct=F.count("*"))
     frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(table, max_frequent))
     return TokenCounts(table, frequent, totals["total"] or 0, totals["distinct"])
-
-
-def _look_up_frequent(frequent: Broadcast) -> Column:
-    """Sum ``log10(count + 1)`` over the frequent tokens of ``text``, and list the others."""
-
-    def look_up(texts: pa.Array) -> pa.StructArray:
-        tokens, lengths = split_tokens(texts)
-        counts = frequent.value["count"].take(pc.index_in(tokens, frequent.value["token"])).fill_null(0).to_numpy()
-        starts = offsets_of(lengths)[:-1]
-        rare = list_array(tokens.filter(counts == 0), np.add.reduceat(counts == 0, starts))
-        fields = [lengths.astype(np.int64), np.add.reduceat(np.log10(counts + 1), starts), rare]
-        return pa.StructArray.from_arrays(fields, ["n_tokens", "log_counts", "rare"])
-
-    @F.arrow_udf("struct<n_tokens: long, log_counts: double, rare: array<string>>")
-    def look_up_all(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([look_up(texts[portion]) for portion in text_portions(texts)])
-
-    return look_up_all("text")
-
-
-def unigram_scores(docs: DataFrame, counts: TokenCounts) -> DataFrame:
-    """Return ``IDENTITY``, ``n_tokens``, ``n_known`` and the log10 probability ``unigram_score`` of each document.
-
-    A token's probability is ``(count + 1) / (total + distinct + 1)``. Frequent tokens, which would be the hot
-    keys of a join, are looked up in the task; only the rest are joined to their counts. Repeated rows are
-    scored once, rows without an id are left out, other columns are ignored, and no rows give no rows.
-    """
-    looked_up = identified_texts(docs).select(*IDENTITY, _look_up_frequent(counts.frequent).alias("found"))
-    looked_up = looked_up.select(*IDENTITY, "found.*", F.size("found.rare").alias("n_rare"))
-    looked_up = materialize(once_per_document(looked_up))
-    rare = looked_up.select(*IDENTITY, F.explode("rare").alias("token")).join(counts.table, "token")
-    rare = rare.groupBy(*IDENTITY).agg(*aliased(rare_known="count(*)", rare_log_counts="sum(log10(count + 1))"))
-    log_denominator = float(np.log10(counts.total + counts.distinct + 1))
-    score = F.col("log_counts") + F.zeroifnull("rare_log_counts") - F.col("n_tokens") * log_denominator
-    scores = aliased(n_known="n_tokens - n_rare + zeroifnull(rare_known)", unigram_score=score)
-    return looked_up.join(rare, IDENTITY, "left").select(*IDENTITY, "n_tokens", *scores)

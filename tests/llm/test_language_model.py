@@ -5,9 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from formbook.llm.kernels.context_mixing import GATES, PREDICTORS, Coder, Mixer, Nibbles, node_states
+from formbook.llm.kernels.context_mixing import CODE_GATES, GATES, PREDICTORS, Coder, Mixer, Nibbles, node_states
+from formbook.llm.kernels.text_costs import CORPUS_WEIGHT
 from formbook.llm.language_model import score_documents, train_language_model
-from formbook.llm.token_counts import split_tokens, unigram_scores
+from formbook.llm.token_counts import split_tokens
 from formbook.session import concurrently
 from tests.llm.support import ODD_DOCUMENTS, by_id, collect_all, documents, prose, texts_by_id
 
@@ -26,6 +27,7 @@ HELD_OUT = [
     (501, " ".join(sentence(500).split()[::-1])),
     (502, sentence(500).upper().replace(" ", "\n ")),
     (503, np.random.default_rng(0).bytes(300).hex(" ", 4)),
+    (504, f"words zyxqw {WORDS[0]} zyxqw one words zyxqw"),
 ]
 
 
@@ -48,19 +50,18 @@ def results(spark, models):
     everything = documents(spark, TRAINING + HELD_OUT)
     return collect_all(
         spark,
-        unigram=lambda: unigram_scores(everything, models[0].tokens),
         mixed=lambda: score_documents(everything, models[0]),
         retrained=lambda: score_documents(documents(spark, HELD_OUT), models[1]),
         untrained=lambda: score_documents(documents(spark, [(1, None), (2, "abc")]), models[2]),
         empty=lambda: score_documents(documents(spark, []), models[0]),
-        empty_unigram=lambda: unigram_scores(documents(spark, []), models[2].tokens),
+        empty_untrained=lambda: score_documents(documents(spark, []), models[2]),
     )
 
 
 def test_unigram_scores_equal_brute_force(models, results):
     counts = Counter(token for _, text in TRAINING for token in tokens_of((text or "").encode()))
     assert (models[0].tokens.total, models[0].tokens.distinct) == (counts.total(), len(counts))
-    found, texts = by_id(results["unigram"]), texts_by_id(TRAINING + HELD_OUT)
+    found, texts = by_id(results["mixed"]), texts_by_id(TRAINING + HELD_OUT)
     denominator = counts.total() + len(counts) + 1
     assert set(found) == set(texts)
     for doc_id, text in texts.items():
@@ -92,19 +93,39 @@ def test_online_learning_lowers_the_cost_of_unseen_text(models):
 
 
 def test_held_out_text_beats_the_unigram_model_and_disorder_costs_more(results):
-    mixed, unigram = by_id(results["mixed"]), by_id(results["unigram"])
-    assert set(mixed) == set(unigram) and all(0 < row.bits < math.inf for row in mixed.values())
-    assert mixed[500].log10_probability > unigram[500].unigram_score / 2
+    mixed = by_id(results["mixed"])
+    assert all(0 < row.bits < math.inf for row in mixed.values())
+    assert mixed[500].log10_probability > mixed[500].unigram_score / 2
     assert mixed[501].bits > 2 * mixed[500].bits == 2 * mixed[502].bits
     assert mixed[503].bits_per_byte > 3.5 > 1 > mixed[500].bits_per_byte == mixed[500].bits / (len(sentence(500)) + 1)
     assert mixed[9001].bits == mixed[9002].bits == mixed[9003].bits
 
 
+@pytest.mark.parametrize("doc_id", [500, 503, 504, 9001, 9004, 9007])
+def test_rare_words_are_priced_by_their_text_their_exact_count_and_their_spelling(models, results, doc_id):
+    model, text = models[0], texts_by_id(TRAINING + HELD_OUT)[doc_id]
+    coded, spelled = np.ones((2, len(tokens_of(text))))
+    coder = Coder(model.tokens.frequent.value["token"], model.row_bits)
+    for part in coder.nibbles(*split_tokens(pa.array([text.decode()]))):
+        chances = np.exp(-model.mixer.cost(model.table.value, part).astype(float))
+        np.multiply.at(coded if part.gate < CODE_GATES else spelled, part.tokens, chances)
+
+    counts = Counter(token for _, text in TRAINING for token in tokens_of((text or "").encode()))
+    n_single, used, bits = list(counts.values()).count(1), Counter(), -np.log2(coded).sum()
+    for token, spelling in zip(tokens_of(text), spelled):
+        if counts[token] <= 1:
+            in_corpus = (counts[token] + (n_single + 1) * spelling) / (2 * n_single + 1)
+            bits -= math.log2((used[token] + CORPUS_WEIGHT * in_corpus) / (used.total() + CORPUS_WEIGHT))
+            used[token] += 1
+    assert by_id(results["mixed"])[doc_id].bits == pytest.approx(bits)
+
+
 def test_scores_depend_on_neither_row_order_nor_other_rows(results):
     assert sorted(results["retrained"]) == [by_id(results["mixed"])[doc_id] for doc_id, _ in HELD_OUT]
 
 
 def test_without_training_every_bit_costs_one_and_no_rows_give_no_rows(results):
-    escape, byte = 4, 8
-    assert [row.bits for row in sorted(results["untrained"])] == pytest.approx([escape + byte, 2 * escape + 5 * byte])
-    assert results["empty"] == results["empty_unigram"] == []
+    escape, byte, no_repeat = 4, 8, math.log2(1 + 1 / CORPUS_WEIGHT)
+    expected = [escape + byte, 2 * escape + 5 * byte + no_repeat]
+    assert [row.bits for row in sorted(results["untrained"])] == pytest.approx(expected)
+    assert results["empty"] == results["empty_untrained"] == []
