@@ -13,13 +13,17 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formbook.operators.membership import fits_in_filter, with_evident_value
 from formbook.operators.relational import first_per_key
+from formbook.workspace import materialize_measured
 
 IDENTITY = ["doc_id", "text_key"]
 IDENTITY_SCHEMA = "doc_id long, text_key int"
 WORD = r"[^\x20\x09-\x0D]+"
 # Runs of white space other than a lone space, which needs no rewriting.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
+# A number of copies that no document has. Given to an id beside its true one, it leaves the id's rows open.
+_UNDECIDED = -1
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -62,16 +66,34 @@ def once_per_document(df: DataFrame) -> DataFrame:
     return first_per_key(df, IDENTITY, IDENTITY)
 
 
+def _repeated(rows: DataFrame) -> DataFrame:
+    return rows.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
+def _joined_exactly(rows: DataFrame, decided: DataFrame) -> DataFrame:
+    firsts = first_per_key(rows, IDENTITY, [F.col("row").dropFields("text").cast("string")])
+    return firsts.join(decided.where("copies > 0"), IDENTITY)
+
+
 def take_documents(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataFrame:
     """Return each document's row ``copies`` times, with exactly the columns of ``docs``.
 
-    ``copies`` is a number or truth value computed from ``decisions``, which has a row per ``IDENTITY``.
-    Of repeated rows that differ in further columns, the one whose values sort first as text is taken.
+    ``copies`` is a small number or a truth value computed from ``decisions``, which has a row for every
+    ``IDENTITY``. Of repeated rows that differ in further columns, the one whose values sort first as text is taken.
+
+    A filter of bounded size carries the decisions to the scan, so that only rows which share an id, and the few
+    that the filter leaves open, are shuffled. A corpus with too many documents for it is joined whole.
     """
+    decided = decisions.select(*IDENTITY, F.zeroifnull(copies.cast("int")).alias("copies"))
+    decided, found = materialize_measured(decided, count=F.count("*"), choices=F.collect_set("copies"))
     rows = identified(docs, F.struct("*").alias("row"))
-    rows = first_per_key(rows, IDENTITY, [F.col("row").dropFields("text").cast("string")])
-    wanted = decisions.select(*IDENTITY, copies.cast("int").alias("copies")).where("copies > 0")
-    return rows.join(wanted, IDENTITY).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    if not fits_in_filter(found["count"]):
+        return _repeated(_joined_exactly(rows, decided))
+
+    shared_ids = rows.groupBy("doc_id").count().where("count > 1").select("doc_id", F.lit(_UNDECIDED))
+    entries = decided.select("doc_id", "copies").union(shared_ids)
+    marked = with_evident_value(rows, "doc_id", entries, found["count"], "copies", [_UNDECIDED, *found["choices"]])
+    return _repeated(marked).union(_repeated(_joined_exactly(marked.where("copies IS NULL").drop("copies"), decided)))
 
 
 @contextmanager
