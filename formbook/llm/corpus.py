@@ -45,7 +45,7 @@ def spread(df: DataFrame) -> DataFrame:
     copies of one batch of documents take hundreds of megabytes outside the heap.
     """
     if df.sparkSession.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        df.sparkSession.conf.set(_ARROW_BATCH_BYTES, "8m")
+        df.sparkSession.conf.set(_ARROW_BATCH_BYTES, "4m")
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 # 2**64 divided by the golden ratio: the usual odd multiplier for hashing by multiplication.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 # Working arrays are many times the size of their text, so a task takes this much of it at a time.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
