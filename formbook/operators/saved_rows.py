@@ -2,11 +2,10 @@
 
 A load saves whole races, and a later load replaces a race. The current rows are those of each race
 key's greatest load, a repeated row counted once. The views take a saved table as it is
-stored, and shed old loads and copies in steps that combine map-side. What remains of a race is
-one page's table, small enough for the per-race windows that jobs put on top.
+stored, and shed old loads and copies in steps that combine map-side.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.bets import BetType, legs
@@ -14,6 +13,7 @@ from formbook.functions.keys import is_race_key, race_date, race_year
 from formbook.functions.numbers import whole_number
 from formbook.functions.racing import is_start, known_id, odds, place, run_date
 from formbook.operators.relational import aliased, first_per_key, latest_version, once_each
+from formbook.operators.windows import BEFORE, THROUGH, Framed, row_count, with_frames
 from formbook.workspace import materialize
 
 
@@ -63,7 +63,7 @@ def starts(result_rows: DataFrame) -> DataFrame:
 def priced_starts(result_rows: DataFrame) -> DataFrame:
     """Keep the starts that have odds, with the ``market_chance`` of winning that these imply."""
     priced = starts(result_rows).where("odds IS NOT NULL")
-    return priced.withColumn("market_chance", share_of_race(1 / F.col("odds")))
+    return with_race_shares(priced, market_chance=1 / F.col("odds"))
 
 
 def placings(result_rows: DataFrame) -> DataFrame:
@@ -102,24 +102,28 @@ def past_runs(cards: DataFrame) -> DataFrame:
     )
 
 
-def with_race_totals(rows: DataFrame, **totals: str) -> DataFrame:
-    """Add aggregates over each row's race. Unlike a window, this lets many tasks share an outsize race.
+def with_race_shares(rows: DataFrame, **values: Column) -> DataFrame:
+    """Add each value divided by its race's total, or null if that is zero.
 
-    Both sides are stored first, because Spark splits a skewed join only if it shuffles both itself.
+    A race of ordinary size is added up in a fixed order, so that reruns agree exactly.
     """
-    rows = materialize(rows)
-    return rows.join(materialize(rows.groupBy("race_id").agg(*aliased(**totals))), "race_id")
+    totals = {name: Framed(F.sum, value) for name, value in values.items()}
+    shares = {name: F.try_divide(value, name) for name, value in values.items()}
+    return with_frames(rows, ["race_id"], ["horse_no"], **totals).withColumns(shares)
+
 
+def with_rivals_beaten(placed: DataFrame) -> DataFrame:
+    """Add the number of ``rivals`` in the race, and as ``score`` the share of them beaten, dead heats counting half."""
+    counts = {"_field": row_count(), "_ahead": row_count(BEFORE), "_not_behind": row_count(THROUGH)}
+    score = "try_divide(_field - (_ahead + _not_behind + 1) / 2, _field - 1) AS score"
+    counted = with_frames(placed, ["race_id"], ["place"], **counts)
+    return counted.selectExpr("*", "_field - 1 AS rivals", score).drop(*counts)
 
-def share_of_race(value: Column) -> Column:
-    """Divide a value by its race's total, which is added in a fixed order so that reruns agree exactly."""
-    race = Window.partitionBy("race_id").orderBy("horse_no")
-    return value / F.sum(value).over(race.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
+def with_race_totals(rows: DataFrame, **totals: str) -> DataFrame:
+    """Add any SQL aggregates over each row's race, for a result that is read several times.
 
-def rivals_beaten() -> Column:
-    """Return the share of its race's other rows that a placed row beat, dead heats counting half."""
-    race = Window.partitionBy("race_id").orderBy(F.desc("place"))
-    behind, behind_or_level = F.rank().over(race) - 1, F.count("*").over(race) - 1
-    rivals = F.count("*").over(race.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) - 1
-    return F.try_divide((behind + behind_or_level) / 2, rivals)
+    Both sides are stored first, because Spark splits a skewed join only if it shuffles both itself.
+    """
+    rows = materialize(rows)
+    return rows.join(materialize(rows.groupBy("race_id").agg(*aliased(**totals))), "race_id")

@@ -1,6 +1,6 @@
 """How well the odds and the draw predict who wins."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.functions.keys import venue
@@ -10,6 +10,7 @@ from formbook.operators.medians import exact_median
 from formbook.operators.meetings import with_venue_name
 from formbook.operators.relational import aliased
 from formbook.operators.saved_rows import priced_starts, runners, starts
+from formbook.operators.windows import Framed, row_count, with_frames
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize
 
@@ -20,11 +21,11 @@ RETURN_RATE = "avg(if(won, odds, 0))"
 
 def draw_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure whether each starting frame at each venue wins more than its fair share."""
+    started = starts(read_table(spark, data_dir, "result_rows"))
     frames = (
-        starts(read_table(spark, data_dir, "result_rows"))
-        .withColumn("fair_share", F.avg(F.col("won").cast("int")).over(Window.partitionBy("race_id")))
+        with_frames(started, ["race_id"], winners=Framed(F.sum, F.col("won").cast("int")), field=row_count())
         .groupBy(*aliased(venue=venue(), frame_no=whole_number("frame_no")))
-        .agg(*aliased(starts="count(*)", wins="count_if(won)", expected_wins="sum(fair_share)"))
+        .agg(*aliased(starts="count(*)", wins="count_if(won)", expected_wins="sum(winners / field)"))
         .where(F.col("frame_no").between(1, FRAMES))
     )
     return with_venue_name(frames, read_table(spark, data_dir, "venues")).selectExpr(

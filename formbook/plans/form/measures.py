@@ -1,12 +1,13 @@
 """Numbers for analysis, read from the compound text of saved results."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.functions import racing
 from formbook.functions.numbers import number
 from formbook.operators.relational import aliased
 from formbook.operators.saved_rows import current_rows
+from formbook.operators.windows import THROUGH, Framed, numbered, with_frames
 from formbook.sources.tables import read_table
 
 
@@ -39,13 +40,11 @@ def lengths_behind_winner(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One unreadable margin leaves the distance unknown for every horse behind it.
     """
-    finishing_order = Window.partitionBy("race_id").orderBy("place", "row_id")
-    margin = F.when(F.row_number().over(finishing_order) == 1, 0.0).otherwise(racing.margin_lengths())
-    all_read = F.bool_and(F.isnotnull("margin_lengths")).over(finishing_order)
-    return (
-        current_rows(read_table(spark, data_dir, "result_rows"))
-        .withColumn("place", racing.place())
-        .where("place IS NOT NULL")
-        .select("row_id", "race_id", "place", margin.alias("margin_lengths"))
-        .withColumn("lengths_behind", F.when(all_read, F.sum("margin_lengths").over(finishing_order)))
-    )
+    rows = current_rows(read_table(spark, data_dir, "result_rows"))
+    read = rows.select("row_id", "race_id", *aliased(place=racing.place(), margin_lengths=racing.margin_lengths()))
+    finishing_order = ["race_id"], ["place", "row_id"]
+    placed = numbered(read.where("place IS NOT NULL"), *finishing_order, "position")
+    margins = placed.withColumn("margin_lengths", F.expr("if(position = 1, 0D, margin_lengths)"))
+    total, readable = (Framed(function, F.col("margin_lengths"), THROUGH) for function in (F.sum, F.count))
+    summed = with_frames(margins, *finishing_order, total=total, readable=readable)
+    return summed.selectExpr(*read.columns, "if(readable = position, total, NULL) AS lengths_behind")

@@ -1,11 +1,12 @@
 """How horses relate through the races they shared."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.operators.components import with_component
 from formbook.operators.relational import aliased, union_all
 from formbook.operators.saved_rows import placings, starts, with_race_totals
+from formbook.operators.windows import BEFORE, Framed, with_frames
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize, materialize_counted
 
@@ -106,12 +107,11 @@ def _conquerors(placed: DataFrame, frontier: DataFrame) -> DataFrame:
     Only the races of those horses are expanded.
     A running minimum from the back of each field stands in for comparing every pair.
     """
-    behind = Window.partitionBy("race_id").orderBy(F.desc("place")).rangeBetween(Window.unboundedPreceding, -1)
     reached = placed.join(frontier, ["race_year", "horse_id"]).select("race_id", "horse_id", "champion_id")
+    fields = placed.join(reached, "race_id", "left_semi").join(reached, ["race_id", "horse_id"], "left")
+    behind = Framed(F.min, F.col("champion_id"), BEFORE)
     return (
-        placed.join(reached, "race_id", "left_semi")
-        .join(reached, ["race_id", "horse_id"], "left")
-        .withColumn("champion_id", F.min("champion_id").over(behind))
+        with_frames(fields.withColumn("from_back", -F.col("place")), ["race_id"], ["from_back"], champion_id=behind)
         .where("champion_id IS NOT NULL")
         .groupBy("race_year", "horse_id")
         .agg(*aliased(champion_id="min(champion_id)"))

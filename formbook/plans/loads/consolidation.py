@@ -1,13 +1,13 @@
 """Bring together the results that survive in different forms."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from formbook.datasets import RESULTS
 from formbook.functions.keys import race_date
 from formbook.operators.extraction import extract, typed_rows
 from formbook.operators.relational import coerce_numeric, union_all
 from formbook.operators.saved_rows import current_rows
+from formbook.operators.windows import numbered
 from formbook.plans.exports.recovery import from_best_file
 from formbook.plans.extraction.raw_pages import raw_rows
 from formbook.sources.csv_bodies import read_records
@@ -16,8 +16,8 @@ from formbook.workspace import materialize
 
 
 def _typed_in_order(rows: DataFrame, order: str) -> DataFrame:
-    row_no = F.row_number().over(Window.partitionBy("race_id").orderBy(order))
-    return coerce_numeric(rows, RESULTS.numeric).withColumns({"row_no": row_no, "race_date": race_date()})
+    typed = coerce_numeric(rows, RESULTS.numeric).withColumn("race_date", race_date())
+    return numbered(typed, ["race_id"], [order], "row_no")
 
 
 def results_from_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ table as it was.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.datasets import RESULTS
 from formbook.operators.extraction import extract, typed_rows
 from formbook.operators.relational import aliased, coerce_numeric, slices
 from formbook.operators.saved_rows import current_rows, keyless_rows
+from formbook.operators.windows import numbered
 from formbook.sinks.keyed_store import KeyedStore
 from formbook.sinks.tables import append_report
 from formbook.sources.tables import read_table
@@ -78,8 +79,8 @@ def results_refresh_from_pages(spark: SparkSession, data_dir: str, *, output: st
     history = KeyedStore(spark, f"{folder}/history", [RESULTS.name], keys=["race_id"])
     if not history.has_batch(0):
         saved = coerce_numeric(current_rows(read_table(spark, data_dir, "result_rows")), RESULTS.numeric)
-        row_no = F.row_number().over(Window.partitionBy("race_id").orderBy("row_id"))
-        history.commit(0, saved.withColumns({"row_no": row_no, "origin": F.lit("saved")}).select(*columns))
+        in_order = numbered(saved, ["race_id"], ["row_id"], "row_no")
+        history.commit(0, in_order.withColumn("origin", F.lit("saved")).select(*columns))
 
     extracted = typed_rows(extract(read_table(spark, data_dir, "race_pages"), RESULTS, output=folder), RESULTS)
     incoming = extracted.withColumn("origin", F.lit("page")).select(*columns)

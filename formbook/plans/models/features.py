@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions.racing import known_id
 from formbook.operators.relational import aliased, union_all
-from formbook.operators.saved_rows import read_results, rivals_beaten, runners
+from formbook.operators.saved_rows import read_results, runners, with_race_shares, with_rivals_beaten
 from formbook.plans.form.card_form import entrants
 from formbook.workspace import materialize
 
@@ -64,9 +64,8 @@ def judged_entrants(card_rows: DataFrame, result_rows: DataFrame) -> DataFrame:
     """
     cards = materialize(card_features(card_rows))
     placed = read_results(runners(result_rows)).where("place IS NOT NULL")
-    results = materialize(
-        placed.select("race_id", "horse_no", "horse_id", "race_date", "place", rivals_beaten().alias("score"))
-    )
+    scored = with_rivals_beaten(placed.select("race_id", "horse_no", "horse_id", "race_date", "place"))
+    results = materialize(scored.drop("rivals"))
     return materialize(
         cards.join(_record_before(cards, results), ["horse_id", "race_date"], "left")
         .fillna(0.0, [RECORD])
@@ -74,6 +73,10 @@ def judged_entrants(card_rows: DataFrame, result_rows: DataFrame) -> DataFrame:
     )
 
 
-def is_sole_winner(won: Column) -> Column:
-    """Tell whether the runner is the only one of its race that ``won``; only such races are judged."""
-    return won & (F.count_if(won).over(Window.partitionBy("race_id")) == 1)
+def with_yardsticks(entered: DataFrame, won: Column, **weights: Column) -> DataFrame:
+    """Add the ``market_chance``, the chances that other ``weights`` give, and ``sole_winner``.
+
+    That tells whether the runner is the only one of its race that ``won``; only such races are judged.
+    """
+    shares = with_race_shares(entered, market_chance=F.exp(MARKET), sole_winner=won.cast("int"), **weights)
+    return shares.withColumn("sole_winner", F.expr("sole_winner <=> 1"))

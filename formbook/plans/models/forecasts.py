@@ -1,10 +1,10 @@
 """Forecast the races from a holdout year on, with models learnt from the years before it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.operators.relational import aliased
-from formbook.operators.saved_rows import share_of_race
+from formbook.operators.windows import BEFORE, Framed, numbered, row_count, with_frames
 from formbook.plans.models.choice import fit_and_reload
 from formbook.plans.models.features import (
     BACKING,
@@ -14,8 +14,8 @@ from formbook.plans.models.features import (
     HOLDOUT_YEAR,
     MARKET,
     RECORD,
-    is_sole_winner,
     judged_entrants,
+    with_yardsticks,
 )
 from formbook.sinks.tables import append_report, write_table
 from formbook.sources.tables import read_table
@@ -45,17 +45,10 @@ def win_probability_model(
     """
     folder = output_folder(spark, output)
     examples = _read_entrants(spark, data_dir).select("*", *aliased(offset=MARKET, credit="double(place <=> 1)"))
-    scored = _score_holdout(examples, [BACKING, RECORD, *CARD_FORM], CORRECTION_SPREAD, holdout_year, folder).select(
-        "race_id",
-        "horse_no",
-        *aliased(
-            win_probability=share_of_race(F.exp("utility")),
-            market_chance=share_of_race(F.exp(MARKET)),
-            equal_chance=share_of_race(F.lit(1)),
-            sole_winner=is_sole_winner(F.col("place") == 1),
-        ),
-    )
-    forecasts = write_table(scored, f"{folder}/forecasts")
+    scored = _score_holdout(examples, [BACKING, RECORD, *CARD_FORM], CORRECTION_SPREAD, holdout_year, folder)
+    chances = with_yardsticks(scored, F.col("place") == 1, win_probability=F.exp("utility"), equal_chance=F.lit(1))
+    columns = ["race_id", "horse_no", "win_probability", "market_chance", "equal_chance", "sole_winner"]
+    forecasts = write_table(chances.select(*columns), f"{folder}/forecasts")
     losses = aliased(
         races="count(*)",
         model_loss="avg(-ln(win_probability))",
@@ -72,17 +65,15 @@ def ordered_pair_share(ranked: DataFrame) -> DataFrame:
     Pairs are counted without being formed. Two ranks first differ at one binary digit, so for each
     digit a running count gives the runners that were ranked ahead there and also finished ahead.
     """
-    highest_digit = F.floor(F.log2(F.max("predicted_rank").over(Window.partitionBy("race_id")) + 0.5)).cast("int")
-    alike_so_far = Window.partitionBy("race_id", "digit", F.expr("shiftright(predicted_rank, digit + 1)"))
-    ahead = alike_so_far.orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+    placed = with_frames(ranked.where("place IS NOT NULL"), ["race_id"], worst=Framed(F.max, F.col("predicted_rank")))
+    digits = placed.selectExpr("*", "explode(sequence(0, int(log2(worst + 0.5)))) AS digit").selectExpr(
+        "*", "shiftright(predicted_rank, digit + 1) AS so_far", "getbit(predicted_rank, digit) AS lower"
+    )
+    in_front = {"ahead": row_count(BEFORE), "lower_ahead": Framed(F.count, F.expr("nullif(lower, 0)"), BEFORE)}
+    right, wrong = "lower * (ahead - lower_ahead)", "(1 - lower) * lower_ahead"
     return (
-        ranked.where("place IS NOT NULL")
-        .withColumn("digits", F.sequence(F.lit(0), highest_digit))
-        .withColumn("digit", F.explode("digits"))
-        .withColumn("lower", F.expr("getbit(predicted_rank, digit) = 1"))
-        .withColumn("right", F.when(F.col("lower"), F.count_if(~F.col("lower")).over(ahead)))
-        .withColumn("wrong", F.when(~F.col("lower"), F.count_if("lower").over(ahead)))
-        .agg(*aliased(pairs="zeroifnull(sum(coalesce(right, wrong)))", in_order="zeroifnull(sum(right))"))
+        with_frames(digits, ["race_id", "digit", "so_far"], ["place"], **in_front)
+        .agg(*aliased(pairs=f"zeroifnull(sum({right} + {wrong}))", in_order=f"zeroifnull(sum({right}))"))
         .withColumn("share_in_order", F.try_divide("in_order", "pairs"))
     )
 
@@ -97,10 +88,9 @@ def finish_order_model(
     """
     folder = output_folder(spark, output)
     examples = _read_entrants(spark, data_dir).select("*", *aliased(offset="0D", credit="zeroifnull(score)"))
-    best_first = Window.partitionBy("race_id").orderBy(F.round("utility", 9).desc(), "horse_no")
-    ranked = _score_holdout(examples, [RECORD, *CARD_FORM], FORM_SPREAD, holdout_year, folder).select(
-        "race_id", "horse_no", F.row_number().over(best_first).alias("predicted_rank"), "place"
-    )
-    forecasts = write_table(ranked, f"{folder}/forecasts")
+    scored = _score_holdout(examples, [RECORD, *CARD_FORM], FORM_SPREAD, holdout_year, folder)
+    scored = scored.withColumn("weakness", -F.round("utility", 9))
+    ranked = numbered(scored, ["race_id"], ["weakness", "horse_no"], "predicted_rank")
+    forecasts = write_table(ranked.select("race_id", "horse_no", "predicted_rank", "place"), f"{folder}/forecasts")
     append_report(ordered_pair_share(forecasts), f"{folder}/reports/held_out_order")
     return forecasts.drop("place")

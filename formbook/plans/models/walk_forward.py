@@ -10,10 +10,10 @@ from formbook.functions.bets import MULTI_HORSE_BETS, STAKE_YEN, WIDE, WIN, cano
 from formbook.functions.keys import is_race_key, race_year
 from formbook.operators.relational import aliased
 from formbook.operators.running import running_maxima, running_sums
-from formbook.operators.saved_rows import share_of_race, valid_payouts
+from formbook.operators.saved_rows import valid_payouts, with_race_shares
 from formbook.plans.betting.backtests import settle
 from formbook.plans.models.choice import fit_and_reload
-from formbook.plans.models.features import BACKING, CARD_FORM, CORRECTION_SPREAD, MARKET, card_features, is_sole_winner
+from formbook.plans.models.features import BACKING, CARD_FORM, CORRECTION_SPREAD, MARKET, card_features, with_yardsticks
 from formbook.sinks.tables import append_report, write_table
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize, output_folder
@@ -32,7 +32,7 @@ def walk_forward_chances(card_rows: DataFrame, payouts: DataFrame, folder: str)
     model = fit_and_reload(examples, [BACKING, *CARD_FORM], CORRECTION_SPREAD, f"{folder}/model")
     first_year = card_rows.where(is_race_key()).agg(F.min(race_year())).scalar()
     later = examples.where(F.col("race_year") > first_year)
-    return later.withColumn("win_probability", share_of_race(F.exp(model.utility("race_year - 1"))))
+    return with_race_shares(later, win_probability=F.exp(model.utility("race_year - 1")))
 
 
 def value_bet_walk_forward(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -44,15 +44,12 @@ def value_bet_walk_forward(spark: SparkSession, data_dir: str, *, output: str |
     chances = walk_forward_chances(read_table(spark, data_dir, "card_rows"), _read_payouts(spark, data_dir), folder)
     is_value = "win_probability * card_odds > 1"
     columns = ["race_id", "horse_no", "card_odds", "win_probability"]
-    settled = chances.select(
+    settled = with_yardsticks(chances, F.col("credit") > 0).select(
         *columns,
         "race_year",
-        *aliased(
-            stake_yen=f"if({is_value}, {STAKE_YEN}L, 0)",
-            returned_yen=f"if({is_value}, returned_yen, 0)",
-            market_chance=share_of_race(F.exp(MARKET)),
-            sole_winner=is_sole_winner(F.col("credit") > 0),
-        ),
+        *aliased(stake_yen=f"if({is_value}, {STAKE_YEN}L, 0)", returned_yen=f"if({is_value}, returned_yen, 0)"),
+        "market_chance",
+        "sole_winner",
     )
     bets = write_table(settled, f"{folder}/bets")
     years = bets.groupBy("race_year").agg(

@@ -1,6 +1,6 @@
 """Check one saved table against another."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.datasets.past_runs import with_past_fields
@@ -8,6 +8,7 @@ from formbook.functions.bets import STAKE_YEN, WIN
 from formbook.functions.racing import known_id, place
 from formbook.operators.relational import first_per_key, left_join
 from formbook.operators.saved_rows import current_rows, past_runs, runners, starts, valid_payouts
+from formbook.operators.windows import Framed, with_frames
 from formbook.sources.tables import read_table
 
 TOLERANCE_YEN = 5
@@ -18,7 +19,7 @@ def payout_result_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     results, payouts = (read_table(spark, data_dir, name) for name in ("result_rows", "payout_rows"))
     shared_races = results.select("race_id").distinct().join(payouts.select("race_id").distinct(), "race_id")
     horses = runners(results).select("race_id", "horse_no", "odds", (place() == 1).alias("won"))
-    horses = horses.withColumn("winners", F.count_if("won").over(Window.partitionBy("race_id")))
+    horses = with_frames(horses, ["race_id"], winners=Framed(F.sum, F.col("won").cast("int")))
     paid = valid_payouts(payouts).where(F.col("bet_type") == WIN.name)
     # Rounded, so that binary error in the odds cannot decide a difference of exactly the tolerance.
     error_yen = F.round(F.abs(F.col("payout_yen") - F.col("odds") * STAKE_YEN), 6)

@@ -1,6 +1,6 @@
 """Check saved rows by themselves, and separate the usable from the suspect."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.datasets import PAYOUTS, RESULTS, Dataset
@@ -9,6 +9,7 @@ from formbook.functions.numbers import read_as, whole_number
 from formbook.functions.racing import known_id, place, seconds
 from formbook.operators.relational import aliased, union_all
 from formbook.operators.saved_rows import current_rows, distinct_rows, keyless_rows, latest_loads
+from formbook.operators.windows import BEFORE, Framed, with_frames
 from formbook.sinks.tables import write_table
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize, materialize_counted, output_folder
@@ -38,17 +39,22 @@ def numeric_coercion_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.unionByName(lost_values(read_table(spark, data_dir, "payout_rows"), PAYOUTS))
 
 
+def _beside_rivals(rows: DataFrame) -> DataFrame:
+    """Add what a row is checked against, from counts and running maxima rather than pairs."""
+    placed_time = F.when(F.isnotnull("place"), F.col("seconds"))
+    in_front = {"ahead": Framed(F.count, F.col("place"), BEFORE), "slowest_ahead": Framed(F.max, placed_time, BEFORE)}
+    ranked = with_frames(rows.withColumn("order", F.zeroifnull("place")), ["race_id"], ["order"], **in_front)
+    return with_frames(ranked, ["race_id", "number"], same_number=Framed(F.count, F.col("number")))
+
+
 def _row_findings() -> dict[str, Column]:
-    """Judge each row against the rest of its race, from ranks and running maxima rather than pairs."""
-    by_place = Window.partitionBy("race_id").orderBy(F.asc_nulls_last("place"))
-    slowest_ahead = F.max("seconds").over(by_place.rangeBetween(Window.unboundedPreceding, -1))
     ids = F.concat(*(known_id(name) for name in ("horse_id", "jockey_id", "trainer_id")))
     return {
         "winners": F.col("place") == 1,
-        "bad_horse_nos": F.count("number").over(Window.partitionBy("race_id", "number")) != 1,
+        "bad_horse_nos": F.col("same_number") != 1,
         "unknown_ids": ids.isNull(),
-        "bad_places": F.col("place") != F.rank().over(by_place),
-        "time_inversions": F.isnotnull("place") & (slowest_ahead > F.col("seconds")),
+        "bad_places": F.col("place") != F.col("ahead") + 1,
+        "time_inversions": F.col("slowest_ahead") > F.col("seconds"),
     }
 
 
@@ -58,8 +64,7 @@ def check_races(rows: DataFrame) -> DataFrame:
     findings = _row_findings()
     failures = [F.when(F.col("winners") == 0, "no_winner"), *(F.when(F.col(name) > 0, name) for name in FATAL_CHECKS)]
     return (
-        rows.select("race_id", "horse_id", "jockey_id", "trainer_id", *read)
-        .repartition("race_id")
+        _beside_rivals(rows.select("race_id", "horse_id", "jockey_id", "trainer_id", *read))
         .withColumns(findings)
         .groupBy("race_id")
         .agg(*aliased(row_count="int(count(*))", **{name: f"int(count_if({name}))" for name in findings}))
@@ -93,15 +98,14 @@ def judge_payouts(rows: DataFrame) -> DataFrame:
         .when(F.isnull("legs"), "bad_legs")
         .when(F.expr("amount IS NULL OR amount <= 0"), "bad_amount")
     )
-    same_ticket = Window.partitionBy("race_id", "bet_type", "legs").orderBy("row_id")
-    first_or_not = F.when(F.row_number().over(same_ticket) == 1, "valid").otherwise("repeat")
-    return (
+    read = (
         rows.withColumns({"legs": legs(), "amount": whole_number("payout_yen", "bigint")})
         .withColumn("flaw", flaw)
         .withColumns({name: F.when(F.isnull("flaw"), F.col(name)) for name in ("legs", "amount")})
-        .withColumn("verdict", F.coalesce("flaw", first_or_not))
-        .drop("flaw")
     )
+    tickets = with_frames(read, ["race_id", "bet_type", "legs"], first_id=Framed(F.min, F.col("row_id")))
+    verdict = F.expr("coalesce(flaw, if(row_id = first_id, 'valid', 'repeat'))")
+    return tickets.withColumn("verdict", verdict).drop("flaw", "first_id")
 
 
 def payouts_validation(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

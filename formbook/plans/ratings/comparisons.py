@@ -5,27 +5,20 @@ ratings from one array. A field larger than a block is cut into blocks that meet
 that array, and the work of one task, is bounded whatever a race holds.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.operators.saved_rows import placings, rivals_beaten
+from formbook.operators.saved_rows import placings, with_rivals_beaten
 
 BLOCK_SIZE = 256
 
 
 def contests(result_rows: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """List the placed horses of races with two or more, once for each block that they face."""
-    by_place = Window.partitionBy("race_id").orderBy(F.desc("place"), "horse_id")
     return (
-        placings(result_rows)
-        .withColumns(
-            {
-                "rivals": F.count("*").over(Window.partitionBy("race_id")) - 1,
-                "block": F.floor((F.row_number().over(by_place) - 1) / block_size),
-                "score": rivals_beaten(),
-            }
-        )
+        with_rivals_beaten(placings(result_rows))
         .where("rivals > 0")
+        .withColumn("block", F.expr(f"pmod(xxhash64(horse_id), rivals DIV {block_size} + 1)"))
         .withColumn("facing", F.expr(f"explode(sequence(0, rivals DIV {block_size}))"))
         .withColumn("pairing", F.expr("shiftleft(least(block, facing), 32) + greatest(block, facing)"))
         .select("race_id", "race_date", "horse_id", "rivals", "score", "block", "facing", "pairing")

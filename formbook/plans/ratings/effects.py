@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formbook.operators.fixed_point import solve_fixed_point
 from formbook.operators.relational import aliased, union_all
-from formbook.operators.saved_rows import current_rows, read_results, rivals_beaten
+from formbook.operators.saved_rows import current_rows, read_results, with_rivals_beaten
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize
 
@@ -29,10 +29,10 @@ def horse_jockey_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Horses and jockeys are solved for in turn, on totals per partnership rather than on rows.
     """
+    placed = read_results(current_rows(read_table(spark, data_dir, "result_rows"))).where("place IS NOT NULL")
     partnerships = materialize(
-        read_results(current_rows(read_table(spark, data_dir, "result_rows")))
-        .where("place IS NOT NULL")
-        .select("horse_id", "jockey_id", rivals_beaten().alias("score"))
+        with_rivals_beaten(placed)
+        .select("horse_id", "jockey_id", "score")
         .dropna()
         .groupBy("horse_id", "jockey_id")
         .agg(*aliased(rides="count(*)", above_par=F.sum(F.col("score") - PAR_SCORE)))
