@@ -34,6 +34,8 @@ from formbook.workspace import materialize, materialize_measured
 # One text in this many trains the mixer, in shards of about so many bytes.
 TUNING_SHARE = 16
 TUNING_SHARD_BYTES = 2 << 20
+# The dictionary is hashed anew for every portion of text, so portions are larger here than elsewhere.
+CODING_BYTES = 4 << 20
 MIN_ROW_BITS = 10
 SLICE_CELLS = PREDICTORS << (MIN_ROW_BITS + 4)
 # A task hands over its 32-bit counters after this many nibbles, before any can overflow.
@@ -53,7 +55,7 @@ class LanguageModel:
 
 
 def _nibbles_of(coder: Coder, texts: pa.Array) -> Iterator[Nibbles]:
-    for portion in text_portions(texts):
+    for portion in text_portions(texts, CODING_BYTES):
         yield from coder.nibbles(*split_tokens(texts[portion]))
 
 
@@ -168,7 +170,7 @@ def _costs_in_task(model: LanguageModel, novelty: float) -> Column:
     @F.arrow_udf(COSTS_TYPE)
     def read(texts: pa.Array) -> pa.Array:
         reader = TextReader(frequent.value, row_bits, table.value, mixer, novelty)
-        return pa.concat_arrays([reader.read(*split_tokens(texts[portion])) for portion in text_portions(texts)])
+        return pa.concat_arrays([reader.read(*split_tokens(texts[portion])) for portion in text_portions(texts, CODING_BYTES)])
 
     return read("text")
 
