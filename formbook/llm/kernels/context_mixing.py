@@ -37,6 +37,8 @@ TOKENS_AT_ONCE = 1 << 14
 NIBBLES_PER_UPDATE = 256
 LEARNING_RATE = 0.1
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_PATH_NODES = np.arange(8, 16)[:, None] >> [3, 2, 1, 0]
+_NIBBLE_BITS = (np.arange(16)[:, None] >> [3, 2, 1, 0] & 1).astype(np.float32)
 
 
 class Nibbles(NamedTuple):
@@ -140,11 +142,18 @@ def node_states(counts: np.ndarray, unit: float) -> np.ndarray:
     return states.ravel()
 
 
-def _bits(table: np.ndarray, nibbles: Nibbles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield, for each of the four bits of the nibbles, every predictor's state and the bit."""
-    marked, values = nibbles.values + 16, nibbles.values.astype(np.uint8)
-    for later in (3, 2, 1, 0):
-        yield table.take(nibbles.rows + (marked >> later + 1), mode="clip"), (values >> later & 1).astype(np.float32)
+def _state_paths(table: np.ndarray) -> np.ndarray:
+    """Lay out rows of node states for reading: the four states that a nibble passes make one 64-bit number.
+
+    A nibble's last bit leads to no further node, so a row has eight paths and takes twice the memory.
+    """
+    return table.reshape(-1, 16).take(_PATH_NODES.ravel(), axis=1).ravel().view(np.uint64)
+
+
+def _bits(paths: np.ndarray, nibbles: Nibbles) -> tuple[np.ndarray, np.ndarray]:
+    """Return every predictor's state before each bit of the nibbles, and those bits."""
+    states = paths.take((nibbles.rows + nibbles.values) >> 1, mode="clip").view(np.int16)
+    return states, _NIBBLE_BITS.take(nibbles.values, axis=0, mode="clip").ravel()
 
 
 @dataclass
@@ -165,30 +174,13 @@ class Mixer:
         weights[:, :, 0], weights[:, 0, :] = 0, 1
         return cls(weights.reshape(GATES, -1), np.zeros((GATES, MAP_CELLS), np.float32))
 
-    def _contributions(self, gate: int) -> np.ndarray:
-        """Tabulate each predictor's states: weighted log odds, and as the imaginary part the weight itself."""
-        log_odds = np.arange(256).astype(np.int8) * LOG_ODDS_STEP
-        return (self.weights[gate, :, None] * (log_odds + 1j).astype(np.complex64)).reshape(PREDICTORS, -1)
-
-    def cost(self, table: np.ndarray, nibbles: Nibbles) -> np.ndarray:
-        """Return the nats that each nibble costs. The weights are fixed here, so states are simply looked up."""
-        contributions, corrections = self._contributions(nibbles.gate), self.corrections[nibbles.gate]
-        odds_against = np.ones(len(nibbles.values), np.float32)
-        for states, bits in _bits(table, nibbles):
-            first, *others = (known.take(state, mode="clip") for known, state in zip(contributions, states))
-            pull = reduce(np.add, others)
-            mixed = first.real + pull.real - pull.imag * _log_odds(states[0])
-            refined = (mixed + corrections.take(_map_cells(mixed), mode="clip")).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
-            odds_against *= 1 + np.exp(refined * (1 - 2 * bits))
-        return np.log(odds_against)
-
     def learn(self, table: np.ndarray, stream: Iterator[Nibbles]) -> None:
         """Learn online: predict a few bits, step weights and corrections against the error (AdaGrad), go on."""
         weight_squares, correction_squares = np.ones_like(self.weights), np.full_like(self.corrections, 10)
+        paths = _state_paths(table)
         for nibbles in stream:
             gate = nibbles.gate
-            states, bits = (np.stack(parts, axis=-1) for parts in zip(*_bits(table, nibbles)))
-            states, bits = states.reshape(PREDICTORS, -1), bits.ravel()
+            states, bits = _bits(paths, nibbles)
             inputs, selected = _log_odds(states), (states >> 8) + np.arange(PREDICTORS)[:, None] * CONFIDENCE_LEVELS
             inputs[1:] -= inputs[0]
             for start in range(0, len(bits), 4 * NIBBLES_PER_UPDATE):
@@ -201,6 +193,28 @@ class Mixer:
                 _ascend(self.corrections[gate], correction_squares[gate], cells, bits[step] - _squash(refined))
 
 
+class NibblePricer:
+    """A table of states and a mixer that has finished learning, arranged so that pricing is mostly looking up."""
+
+    def __init__(self, table: np.ndarray, mixer: Mixer):
+        self._paths, self._corrections = _state_paths(table), mixer.corrections
+        # What each predictor's own log odds are multiplied by, for each gate and combination of confidences.
+        levels = np.indices([CONFIDENCE_LEVELS] * PREDICTORS).reshape(1, PREDICTORS, -1)
+        factors = np.take_along_axis(mixer.weights.reshape(GATES, PREDICTORS, -1), levels, axis=2)
+        factors[:, 0] -= factors[:, 1:].sum(axis=1)
+        self._factors = np.ascontiguousarray(factors.transpose(0, 2, 1))
+
+    def cost(self, nibbles: Nibbles) -> np.ndarray:
+        """Return the nats that each nibble costs."""
+        states, bits = _bits(self._paths, nibbles)
+        confidences = reduce(lambda high, low: high * CONFIDENCE_LEVELS + low, states.view(np.uint16) >> 8)
+        factors = self._factors[nibbles.gate].take(confidences, axis=0, mode="clip")
+        mixed = reduce(np.add, map(np.multiply, map(_log_odds, states), factors.T))
+        mixed += self._corrections[nibbles.gate].take(_map_cells(mixed), mode="clip")
+        odds_against = 1 + np.exp(mixed.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS) * (1 - 2 * bits))
+        return np.log(reduce(np.multiply, odds_against.reshape(-1, 4).T))
+
+
 def _log_odds(states: np.ndarray) -> np.ndarray:
     return states.astype(np.int8).astype(np.float32) * np.float32(LOG_ODDS_STEP)
 

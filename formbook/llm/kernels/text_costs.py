@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from formbook.llm.kernels.arrays import list_array, offsets_of, owners_of, ranges
-from formbook.llm.kernels.context_mixing import CODE_GATES, Coder, Mixer
+from formbook.llm.kernels.context_mixing import CODE_GATES, Coder, Mixer, NibblePricer
 
 # A text's own rare words are trusted as much as the corpus once it has used this many.
 CORPUS_WEIGHT = 512
@@ -34,7 +34,7 @@ class TextReader:
     """Prices texts by the mixed predictors. ``novelty`` is the chance that the corpus has a rare word spelled."""
 
     def __init__(self, frequent: pa.Table, row_bits: int, table: np.ndarray, mixer: Mixer, novelty: float):
-        self._coder, self._table, self._mixer = Coder(frequent["token"], row_bits), table, mixer
+        self._coder, self._pricer = Coder(frequent["token"], row_bits), NibblePricer(table, mixer)
         self._log_counts = np.log10(np.append(0, frequent["count"]) + 1)
         self._novelty_bits = -math.log2(novelty)
 
@@ -43,7 +43,7 @@ class TextReader:
         entries, starts = self._coder.entries(tokens), offsets_of(lengths)[:-1]
         coded, spelled = np.zeros((2, len(tokens)))
         for nibbles in self._coder.nibbles(tokens, lengths, entries):
-            bits = self._mixer.cost(self._table, nibbles).astype(float) / math.log(2)
+            bits = self._pricer.cost(nibbles).astype(float) / math.log(2)
             np.add.at(coded if nibbles.gate < CODE_GATES else spelled, nibbles.tokens, bits)
 
         is_rare = entries == 0

@@ -141,7 +141,7 @@ def train_language_model(docs: DataFrame, *, max_row_bits: int = 18) -> Language
     Args:
         docs: The training documents. Other columns than ``doc_id`` and ``text`` are ignored.
         max_row_bits: Each predictor has at most 2 to this power rows. The table takes 128 bytes for each
-            (32 MB at 18), and a counting task twice that. Raise it as far as executors allow.
+            (32 MB at 18), and a task up to three times that. Raise it as far as executors allow.
     """
     with shuffles_released(docs.sparkSession):
         tokens = count_tokens(docs, DICTIONARY_SIZE)
@@ -168,9 +168,11 @@ def _costs_in_task(model: LanguageModel, novelty: float) -> Column:
     frequent, row_bits, table, mixer = model.tokens.frequent, model.row_bits, model.table, model.mixer
 
     @F.arrow_udf(COSTS_TYPE)
-    def read(texts: pa.Array) -> pa.Array:
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = TextReader(frequent.value, row_bits, table.value, mixer, novelty)
-        return pa.concat_arrays([reader.read(*split_tokens(texts[portion])) for portion in text_portions(texts, CODING_BYTES)])
+        for texts in batches:
+            portions = text_portions(texts, CODING_BYTES)
+            yield pa.concat_arrays([reader.read(*split_tokens(texts[portion])) for portion in portions])
 
     return read("text")
 

@@ -5,7 +5,16 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from formbook.llm.kernels.context_mixing import CODE_GATES, GATES, PREDICTORS, Coder, Mixer, Nibbles, node_states
+from formbook.llm.kernels.context_mixing import (
+    CODE_GATES,
+    GATES,
+    PREDICTORS,
+    Coder,
+    Mixer,
+    NibblePricer,
+    Nibbles,
+    node_states,
+)
 from formbook.llm.kernels.text_costs import CORPUS_WEIGHT
 from formbook.llm.language_model import score_documents, train_language_model
 from formbook.llm.token_counts import split_tokens
@@ -80,15 +89,34 @@ def test_predictors_hold_the_counts_of_every_training_text(models):
 @pytest.mark.parametrize("gate", range(GATES))
 def test_the_chances_of_a_nibble_add_up_to_one(models, gate):
     rows = np.random.default_rng(gate).choice(np.flatnonzero(models[0].table.value[1::16]), (PREDICTORS, 1)) * 16
-    costs = models[0].mixer.cost(models[0].table.value, Nibbles(gate, np.arange(16), np.arange(16), rows))
+    costs = NibblePricer(models[0].table.value, models[0].mixer).cost(Nibbles(gate, np.arange(16), np.arange(16), rows))
     assert np.exp(-costs).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_looked_up_costs_equal_mixing_bit_by_bit(models):
+    table, mixer = models[0].table.value, models[0].mixer
+    coder, pricer = Coder(models[0].tokens.frequent.value["token"], models[0].row_bits), NibblePricer(table, mixer)
+
+    def bit_cost(gate: int, states: np.ndarray, bit: int) -> float:
+        first, *others = (states & 255).astype(np.int8) / 12
+        weights = mixer.weights[gate].reshape(PREDICTORS, -1)[range(PREDICTORS), states >> 8]
+        mixed = weights @ [first, *(other - first for other in others)]
+        refined = np.clip(mixed + mixer.corrections[gate, int(np.clip(2 * mixed + 24.5, 0, 48))], -15, 15)
+        return math.log1p(math.exp(-refined if bit else refined))
+
+    for part in coder.nibbles(*split_tokens(pa.array([f"{sentence(601)} zyxqw"]))):
+        expected = [
+            sum(bit_cost(part.gate, table[rows + (16 + value >> later + 1)], value >> later & 1) for later in range(4))
+            for rows, value in zip(part.rows.T, part.values)
+        ]
+        assert pricer.cost(part) == pytest.approx(expected, abs=1e-4)
+
+
 def test_online_learning_lowers_the_cost_of_unseen_text(models):
     coder = Coder(models[0].tokens.frequent.value["token"], models[0].row_bits)
     stream = list(coder.nibbles(*split_tokens(pa.array([sentence(600)]))))
-    mixers = Mixer.untrained(), models[0].mixer
-    before, after = (sum(mixer.cost(models[0].table.value, part).sum() for part in stream) for mixer in mixers)
+    pricers = (NibblePricer(models[0].table.value, mixer) for mixer in (Mixer.untrained(), models[0].mixer))
+    before, after = (sum(pricer.cost(part).sum() for part in stream) for pricer in pricers)
     assert after < 0.8 * before
 
 
@@ -106,8 +134,9 @@ def test_rare_words_are_priced_by_their_text_their_exact_count_and_their_spellin
     model, text = models[0], texts_by_id(TRAINING + HELD_OUT)[doc_id]
     coded, spelled = np.ones((2, len(tokens_of(text))))
     coder = Coder(model.tokens.frequent.value["token"], model.row_bits)
+    pricer = NibblePricer(model.table.value, model.mixer)
     for part in coder.nibbles(*split_tokens(pa.array([text.decode()]))):
-        chances = np.exp(-model.mixer.cost(model.table.value, part).astype(float))
+        chances = np.exp(-pricer.cost(part).astype(float))
         np.multiply.at(coded if part.gate < CODE_GATES else spelled, part.tokens, chances)
 
     counts = Counter(token for _, text in TRAINING for token in tokens_of((text or "").encode()))
