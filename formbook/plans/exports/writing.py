@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 from datetime import date
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from formbook.datasets.past_runs import PAST_FIELDS, history_column, history_hea
 from formbook.functions.keys import race_date
 from formbook.operators.relational import aliased, coerce_numeric
 from formbook.operators.saved_rows import current_rows
+from formbook.session import concurrently
 from formbook.sinks.csv import export_csv, export_snapshot, file_year, in_finished_month
 from formbook.sources.archive import read_day
 from formbook.sources.csv_bodies import split_fields
@@ -59,7 +62,7 @@ def _columns_in_use(cards: DataFrame) -> tuple[list[int], dict[frozenset[str], l
 
 
 def _count_filled(records: DataFrame, most_columns: int) -> DataFrame:
-    """Count the values under each header of each file."""
+    """Count the values under each header in each year's files."""
     counts = ", ".join(f"count(get(fields, {at})) - 1" for at in range(most_columns))
     return (
         records.withColumn("fields", split_fields(F.col("csv_record")))
@@ -72,24 +75,30 @@ def _count_filled(records: DataFrame, most_columns: int) -> DataFrame:
             )
         )
         .select("file_name", "records", "counts", F.posexplode(split_fields(F.col("header"))).alias("at", "header"))
-        .select(file_year().alias("race_year"), "header", "records", F.expr("counts[at] AS filled"))
+        .groupBy(file_year().alias("race_year"), "header")
+        .agg(*aliased(records="sum(records)", filled="sum(counts[at])"))
     )
 
 
-def cards_csv_export(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def cards_csv_export(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, file_per: str = "year"
+) -> DataFrame:
     """Write the saved cards as yearly CSV files, past runs as columns; report how full each is.
 
-    A year's file has just the columns that one of its rows sets. Years that agree share one write.
+    A year's file has just the columns that one of its rows sets. Years that agree share one write,
+    and the writes run side by side. Files of a month or a day have the columns of their year.
     """
     folder = output_folder(spark, output)
     cards = materialize(current_rows(read_table(spark, data_dir, "card_rows")))
     numbers, layouts = _columns_in_use(cards)
     wide, headers = widen_history(cards, numbers), {**CARDS.headers, **history_headers(numbers)}
 
-    paths = []
-    for columns, years in layouts.items():
+    def export(columns: frozenset[str], years: list[int]) -> list[str]:
         used = {name: header for name, header in headers.items() if name in columns}
-        paths += export_csv(wide.where(F.col("race_year").isin(years)), folder, CARDS.name, used, "row_id")
+        rows = wide.where(F.col("race_year").isin(years))
+        return export_csv(rows, folder, CARDS.name, used, "row_id", file_per=file_per)
+
+    paths = list(chain(*concurrently(spark, *(partial(export, *layout) for layout in layouts.items()))))
     return _count_filled(read_raw_records(spark, paths), len(headers))
 
 
