@@ -1,0 +1,142 @@
+"""The predictors' counters for a corpus whose table is too large to broadcast.
+
+Only the cells in use are stored, in slices of the hash range, so the table grows with the distinct contexts.
+A portion of text asks each slice once for the different states it needs, so no context becomes a hot key.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+
+from formbook.llm.kernels.arrays import offsets_of, text_portions
+from formbook.llm.kernels.context_mixing import Coder, FetchedPaths, sparse_paths
+from formbook.llm.token_counts import split_tokens
+from formbook.workspace import materialize
+
+# A slice covers 2 to this power cells.
+SLICE_BITS = 32
+_COUNTS_SCHEMA = "slice long, cells binary, counts binary"
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compress numbers byte plane by byte plane, behind their count and how wide they needed to be."""
+    narrow = values.astype(np.min_scalar_type(values.max()))
+    planes = pa.compress(narrow.view(np.uint8).reshape(len(narrow), -1).T.tobytes(), "zstd", asbytes=True)
+    return len(narrow).to_bytes(4) + bytes([narrow.itemsize]) + planes
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    count, width = int.from_bytes(packed[:4]), packed[4]
+    planes = np.frombuffer(pa.decompress(packed[5:], count * width, "zstd"), np.uint8).reshape(width, count)
+    return np.ascontiguousarray(planes.T).view(f"u{width}").ravel().astype(np.int64)
+
+
+def _pack_cells(cells: np.ndarray) -> bytes:
+    """Pack the rising cells of one slice as the steps between them, from the start of the slice."""
+    steps = cells & (1 << SLICE_BITS) - 1
+    steps[1:] = cells[1:] - cells[:-1]
+    return _pack(steps)
+
+
+def _unpack_cells(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return [_unpack(packed).cumsum() for packed in column.to_pylist()]
+
+
+def _run_starts(rising: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, rising[1:] != rising[:-1]))
+
+
+def _slices(cells: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+    """Return the slices that rising cells fall in, and where the cells of each lie."""
+    starts = _run_starts(cells >> SLICE_BITS)
+    return cells[starts] >> SLICE_BITS, list(map(slice, starts, [*starts[1:], len(cells)]))
+
+
+def _used_cells(coder: Coder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Return the different cells that texts count in, rising, and how often."""
+    cells = np.concatenate([(part.rows + part.values).ravel() for part in coder.nibbles(*split_tokens(texts))])
+    cells.sort()
+    starts = _run_starts(cells)
+    return cells[starts], np.diff(starts, append=len(cells))
+
+
+def _counters(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Add up the parts of one slice."""
+    if not len(parts):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    cells = np.concatenate(_unpack_cells(parts["cells"]))
+    counts = np.concatenate(list(map(_unpack, parts["counts"].to_pylist())))
+    if len(parts) == 1:
+        return cells, counts
+    cells = cells[order := np.argsort(cells)]
+    starts = _run_starts(cells)
+    return cells[starts], np.add.reduceat(counts[order], starts)
+
+
+def _sum_slice(parts: pa.Table) -> pa.Table:
+    cells, counts = _counters(parts)
+    return pa.table({"slice": parts["slice"][:1], "cells": [_pack_cells(cells)], "counts": [_pack(counts)]})
+
+
+def _answer(requests: pa.Table, parts: pa.Table) -> pa.Table:
+    answers = []
+    if wanted := _unpack_cells(requests["wanted"]):
+        paths = sparse_paths(*_counters(parts), np.concatenate(wanted))
+        answers = list(map(_pack, np.split(paths, offsets_of(list(map(len, wanted)))[1:-1])))
+    return requests.select(["portion", "slice"]).append_column("paths", pa.array(answers, pa.binary()))
+
+
+@dataclass(frozen=True)
+class SlicedTable:
+    """Counters that stay distributed. A slice may have several rows in ``counts``, which add up."""
+
+    counts: DataFrame
+    frequent: Broadcast
+    row_bits: int
+
+    @classmethod
+    def of(cls, texts: DataFrame, frequent: Broadcast, row_bits: int) -> "SlicedTable":
+        """Count what follows every context in the non-null ``text`` of every row."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            coder = Coder(frequent.value["token"], row_bits)
+            for batch in batches:
+                for portion in text_portions(batch["text"]):
+                    cells, counts = _used_cells(coder, batch["text"][portion])
+                    numbers, runs = _slices(cells)
+                    packed = [_pack_cells(cells[run]) for run in runs], [_pack(counts[run]) for run in runs]
+                    yield pa.record_batch([numbers, *packed], ["slice", "cells", "counts"])
+
+        parts = texts.select("text").mapInArrow(count, _COUNTS_SCHEMA)
+        return cls(materialize(parts.groupBy("slice").applyInArrow(_sum_slice, _COUNTS_SCHEMA)), frequent, row_bits)
+
+    def extended(self, texts: DataFrame) -> "SlicedTable":
+        """Add the counts of more texts."""
+        added = self.of(texts, self.frequent, self.row_bits)
+        return SlicedTable(self.counts.union(added.counts), self.frequent, self.row_bits)
+
+    def apply(self, texts: DataFrame, use: Callable[[pa.Table, FetchedPaths], pa.Table], schema: str) -> DataFrame:
+        """Call ``use`` with the rows of each ``portion`` and the states of their ``text``. ``texts`` is read twice."""
+        frequent, row_bits = self.frequent, self.row_bits
+
+        def cells_of(rows: pa.Table) -> np.ndarray:
+            return _used_cells(Coder(frequent.value["token"], row_bits), rows["text"].combine_chunks())[0]
+
+        def ask(rows: pa.Table) -> pa.Table:
+            numbers, runs = _slices(cells := cells_of(rows))
+            portion = pa.repeat(rows["portion"][0], len(runs))
+            return pa.table({"portion": portion, "slice": numbers, "wanted": [_pack_cells(cells[run]) for run in runs]})
+
+        def read(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            paths = np.concatenate(list(map(_unpack, answers.sort_by("slice")["paths"].to_pylist())))
+            return use(rows, FetchedPaths(cells_of(rows), paths))
+
+        portions = texts.select("portion", "text").groupBy("portion")
+        requests = portions.applyInArrow(ask, "portion long, slice long, wanted binary")
+        met = requests.groupBy("slice").cogroup(self.counts.groupBy("slice"))
+        answers = met.applyInArrow(_answer, "portion long, slice long, paths binary")
+        return texts.groupBy("portion").cogroup(answers.groupBy("portion")).applyInArrow(read, schema)

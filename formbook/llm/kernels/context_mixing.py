@@ -6,12 +6,13 @@ probabilities is a probability of the text. Bits are handled a nibble at a time:
 of 16 counters, from which follow the counts at the 15 nodes of the nibble's binary tree.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -34,6 +35,7 @@ LOG_ODDS_STEP = 1 / 12
 MAP_CELLS = 49
 MAX_LOG_ODDS = 15
 TOKENS_AT_ONCE = 1 << 14
+ROWS_AT_ONCE = 1 << 12
 NIBBLES_PER_UPDATE = 256
 LEARNING_RATE = 0.1
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -150,9 +152,42 @@ def _state_paths(table: np.ndarray) -> np.ndarray:
     return table.reshape(-1, 16).take(_PATH_NODES.ravel(), axis=1).ravel().view(np.uint64)
 
 
-def _bits(paths: np.ndarray, nibbles: Nibbles) -> tuple[np.ndarray, np.ndarray]:
+def sparse_paths(cells: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Return the path of states to each ``wanted`` cell, in a table that has counts only in the rising ``cells``."""
+    opens_row = np.diff(cells >> 4, prepend=-1) > 0
+    rows, places = cells[opens_row] >> 4, (np.cumsum(opens_row) - 1) << 4 | cells & 15
+    # The last row stays empty, for the contexts that were never seen.
+    paths = np.zeros((len(rows) + 1, 8), np.uint64)
+    for start in range(0, len(rows), ROWS_AT_ONCE):
+        end = min(start + ROWS_AT_ONCE, len(rows))
+        run = slice(*places.searchsorted([16 * start, 16 * end]))
+        dense = np.bincount(places[run] - 16 * start, counts[run], 16 * (end - start))
+        paths[start:end] = _state_paths(node_states(dense, unit=1)).reshape(-1, 8)
+    return paths[pd.Index(rows).get_indexer(wanted >> 4), wanted >> 1 & 7]
+
+
+class FetchedPaths(NamedTuple):
+    """The part of a table that some texts need: their different cells, and the path of states to each."""
+
+    cells: np.ndarray
+    paths: np.ndarray
+
+
+States = np.ndarray | FetchedPaths
+
+
+def _path_reader(table: States) -> Callable[[np.ndarray], np.ndarray]:
+    """Return a function from cells to their paths of states."""
+    if isinstance(table, FetchedPaths):
+        index = pd.Index(table.cells)
+        return lambda cells: table.paths.take(index.get_indexer(cells.ravel())).reshape(cells.shape)
+    paths = _state_paths(table)
+    return lambda cells: paths.take(cells >> 1, mode="clip")
+
+
+def _bits(paths: Callable[[np.ndarray], np.ndarray], nibbles: Nibbles) -> tuple[np.ndarray, np.ndarray]:
     """Return every predictor's state before each bit of the nibbles, and those bits."""
-    states = paths.take((nibbles.rows + nibbles.values) >> 1, mode="clip").view(np.int16)
+    states = paths(nibbles.rows + nibbles.values).view(np.int16)
     return states, _NIBBLE_BITS.take(nibbles.values, axis=0, mode="clip").ravel()
 
 
@@ -174,10 +209,10 @@ class Mixer:
         weights[:, :, 0], weights[:, 0, :] = 0, 1
         return cls(weights.reshape(GATES, -1), np.zeros((GATES, MAP_CELLS), np.float32))
 
-    def learn(self, table: np.ndarray, stream: Iterator[Nibbles]) -> None:
+    def learn(self, table: States, stream: Iterator[Nibbles]) -> None:
         """Learn online: predict a few bits, step weights and corrections against the error (AdaGrad), go on."""
         weight_squares, correction_squares = np.ones_like(self.weights), np.full_like(self.corrections, 10)
-        paths = _state_paths(table)
+        paths = _path_reader(table)
         for nibbles in stream:
             gate = nibbles.gate
             states, bits = _bits(paths, nibbles)
@@ -196,8 +231,8 @@ class Mixer:
 class NibblePricer:
     """A table of states and a mixer that has finished learning, arranged so that pricing is mostly looking up."""
 
-    def __init__(self, table: np.ndarray, mixer: Mixer):
-        self._paths, self._corrections = _state_paths(table), mixer.corrections
+    def __init__(self, table: States, mixer: Mixer):
+        self._paths, self._corrections = _path_reader(table), mixer.corrections
         # What each predictor's own log odds are multiplied by, for each gate and combination of confidences.
         levels = np.indices([CONFIDENCE_LEVELS] * PREDICTORS).reshape(1, PREDICTORS, -1)
         factors = np.take_along_axis(mixer.weights.reshape(GATES, PREDICTORS, -1), levels, axis=2)

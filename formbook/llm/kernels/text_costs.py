@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from formbook.llm.kernels.arrays import list_array, offsets_of, owners_of, ranges
-from formbook.llm.kernels.context_mixing import CODE_GATES, Coder, Mixer, NibblePricer
+from formbook.llm.kernels.context_mixing import CODE_GATES, Coder, Mixer, NibblePricer, States
 
 # A text's own rare words are trusted as much as the corpus once it has used this many.
 CORPUS_WEIGHT = 512
@@ -33,7 +33,7 @@ def earlier_uses(tokens: pa.Array, lengths: np.ndarray) -> np.ndarray:
 class TextReader:
     """Prices texts by the mixed predictors. ``novelty`` is the chance that the corpus has a rare word spelled."""
 
-    def __init__(self, frequent: pa.Table, row_bits: int, table: np.ndarray, mixer: Mixer, novelty: float):
+    def __init__(self, frequent: pa.Table, row_bits: int, table: States, mixer: Mixer, novelty: float):
         self._coder, self._pricer = Coder(frequent["token"], row_bits), NibblePricer(table, mixer)
         self._log_counts = np.log10(np.append(0, frequent["count"]) + 1)
         self._novelty_bits = -math.log2(novelty)

@@ -7,9 +7,10 @@ Training has three steps, all spread over the cluster:
    that have not seen their answer, and the mixers are averaged.
 3. The counts of that share are added, so that the final predictors know every training text.
 
-The table of predictors grows with the corpus up to a stated size and is broadcast, with the frequent tokens,
-which would be the hot keys of a join. The exact counts of all other tokens grow without a bound; they stay
-distributed, and scoring joins a text's rare words to them. A text's score depends on no other scored text.
+The table of predictors grows with the corpus. A small one is broadcast; a larger one stays distributed, and
+texts are joined to the states they need. The frequent tokens, which would be the hot keys of a join, are broadcast.
+The exact counts of all other tokens stay distributed, and scoring joins a text's rare words to them. A text's
+score depends on no other scored text.
 """
 
 import math
@@ -23,9 +24,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.corpus import IDENTITY, identified_texts, once_per_document, shuffles_released, spread, whole_text
-from formbook.llm.kernels.arrays import text_portions
-from formbook.llm.kernels.context_mixing import DICTIONARY_SIZE, PREDICTORS, Coder, Mixer, Nibbles, node_states
+from formbook.llm.context_table import SlicedTable
+from formbook.llm.corpus import (
+    IDENTITY,
+    IDENTITY_SCHEMA,
+    identified_texts,
+    once_per_document,
+    shuffles_released,
+    spread,
+    whole_text,
+)
+from formbook.llm.kernels.arrays import PORTION_BYTES, text_portions
+from formbook.llm.kernels.context_mixing import DICTIONARY_SIZE, PREDICTORS, Coder, Mixer, Nibbles, States, node_states
 from formbook.llm.kernels.text_costs import COSTS_TYPE, TextReader
 from formbook.llm.token_counts import TokenCounts, count_tokens, split_tokens
 from formbook.operators.relational import aliased
@@ -37,6 +47,10 @@ TUNING_SHARD_BYTES = 2 << 20
 # The dictionary is hashed anew for every portion of text, so portions are larger here than elsewhere.
 CODING_BYTES = 4 << 20
 MIN_ROW_BITS = 10
+# A table of up to this many row bits, 32 MB, is broadcast.
+BROADCAST_ROW_BITS = 18
+# A sliced table stores no empty rows, so it can afford these further bits to tell contexts apart.
+CHECK_BITS = 8
 SLICE_CELLS = PREDICTORS << (MIN_ROW_BITS + 4)
 # A task hands over its 32-bit counters after this many nibbles, before any can overflow.
 NIBBLES_PER_FLUSH = 1 << 31
@@ -46,11 +60,11 @@ _COUNTS_SCHEMA = "slice long, packed binary"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The exact ``tokens`` of the training texts, the broadcast ``table`` of predictors, and their ``mixer``."""
+    """The exact ``tokens`` of the training texts, the ``table`` of predictors, and their ``mixer``."""
 
     tokens: TokenCounts
     row_bits: int
-    table: Broadcast
+    table: Broadcast | SlicedTable
     mixer: Mixer
 
 
@@ -116,16 +130,25 @@ def _broadcast_table(counts: DataFrame, row_bits: int, n_tokens: int) -> Broadca
     return counts.sparkSession.sparkContext.broadcast(table)
 
 
-def _train_mixer(tuning: DataFrame, shards: int, frequent: Broadcast, row_bits: int, table: Broadcast) -> Mixer:
-    def learn(shard: pa.Table) -> pa.Table:
+def _portion(count: int, *keys: str) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(count)).cast("long")
+
+
+def _train_mixer(
+    tuning: DataFrame, shards: int, frequent: Broadcast, row_bits: int, table: Broadcast | SlicedTable
+) -> Mixer:
+    def learn(shard: pa.Table, states: States) -> pa.Table:
         texts = shard.sort_by([("draw", "ascending"), ("text", "ascending")])["text"].combine_chunks()
         learner = Mixer.untrained()
-        learner.learn(table.value, _nibbles_of(Coder(frequent.value["token"], row_bits), texts))
+        learner.learn(states, _nibbles_of(Coder(frequent.value["token"], row_bits), texts))
         values = np.hstack([learner.weights, learner.corrections]).ravel()
         return pa.table({"place": np.arange(len(values)), "value": values})
 
-    sharded = tuning.withColumn("shard", F.pmod(F.hash("draw"), F.lit(shards)))
-    learned = sharded.groupBy("shard").applyInArrow(learn, "place long, value float")
+    sharded, schema = tuning.withColumn("portion", _portion(shards, "draw")), "place long, value float"
+    if isinstance(table, SlicedTable):
+        learned = table.apply(sharded, learn, schema)
+    else:
+        learned = sharded.groupBy("portion").applyInArrow(lambda shard: learn(shard, table.value), schema)
     # Decimal sums do not depend on their order, so reruns give the same model.
     mean = F.avg(F.col("value").cast("decimal(14, 8)")).cast("float").alias("value")
     averaged = learned.groupBy("place").agg(mean).toArrow().sort_by("place")["value"].to_numpy()
@@ -133,28 +156,35 @@ def _train_mixer(tuning: DataFrame, shards: int, frequent: Broadcast, row_bits:
     return Mixer(*np.hsplit(averaged.reshape(gates, -1), [n_weights])) if len(averaged) else Mixer.untrained()
 
 
-def train_language_model(docs: DataFrame, *, max_row_bits: int = 18) -> LanguageModel:
+def train_language_model(docs: DataFrame, *, max_row_bits: int | None = None) -> LanguageModel:
     """Learn from the whole text of every row, repeated ones and those without an id too; null is empty.
 
     Without any rows the model gives every bit a chance of one half.
 
     Args:
         docs: The training documents. Other columns than ``doc_id`` and ``text`` are ignored.
-        max_row_bits: Each predictor has at most 2 to this power rows. The table takes 128 bytes for each
-            (32 MB at 18), and a task up to three times that. Raise it as far as executors allow.
+        max_row_bits: If given, each predictor has at most 2 to this power rows, and contexts that outnumber
+            them share counters. Up to ``BROADCAST_ROW_BITS`` that spares the joins, at the cost of accuracy.
     """
     with shuffles_released(docs.sparkSession):
         tokens = count_tokens(docs, DICTIONARY_SIZE)
-        row_bits = max(MIN_ROW_BITS, min(max_row_bits, (8 * tokens.total).bit_length()))
-        count_contexts = partial(_count_contexts, tokens.frequent, row_bits)
+        row_bits = (8 * tokens.total).bit_length()
+        if row_bits > BROADCAST_ROW_BITS:
+            row_bits += CHECK_BITS
+        row_bits = max(MIN_ROW_BITS, row_bits if max_row_bits is None else min(max_row_bits, row_bits))
 
         texts = spread(docs.select(F.xxhash64("doc_id").alias("draw"), whole_text().alias("text")))
         for_tuning = F.pmod("draw", F.lit(TUNING_SHARE)) == 0
-        counts = _summed(texts.where(~for_tuning).mapInArrow(count_contexts, _COUNTS_SCHEMA))
         tuning, measured = materialize_measured(texts.where(for_tuning), size=F.sum(F.octet_length("text") + 1))
+        shards = (measured["size"] or 0) // TUNING_SHARD_BYTES + 1
+        if row_bits > BROADCAST_ROW_BITS:
+            sliced = SlicedTable.of(texts.where(~for_tuning), tokens.frequent, row_bits)
+            mixer = _train_mixer(tuning, shards, tokens.frequent, row_bits, sliced)
+            return LanguageModel(tokens, row_bits, sliced.extended(tuning), mixer)
 
+        count_contexts = partial(_count_contexts, tokens.frequent, row_bits)
+        counts = _summed(texts.where(~for_tuning).mapInArrow(count_contexts, _COUNTS_SCHEMA))
         table = _broadcast_table(counts, row_bits, tokens.total)
-        shards = (measured["size"] or 0) // TUNING_SHARD_BYTES + 1
         mixer = _train_mixer(tuning, shards, tokens.frequent, row_bits, table)
         table.destroy()
 
@@ -177,6 +207,23 @@ def _costs_in_task(model: LanguageModel, novelty: float) -> Column:
     return read("text")
 
 
+def _costs(texts: DataFrame, model: LanguageModel, novelty: float) -> DataFrame:
+    """Return ``IDENTITY``, ``n_bytes`` and the ``costs`` of each text."""
+    sized = texts.withColumn("n_bytes", F.octet_length("text") + 1)
+    if not isinstance(model.table, SlicedTable):
+        return sized.select(*IDENTITY, "n_bytes", _costs_in_task(model, novelty).alias("costs"))
+    frequent, row_bits, mixer = model.tokens.frequent, model.row_bits, model.mixer
+
+    def read(rows: pa.Table, states: States) -> pa.Table:
+        reader = TextReader(frequent.value, row_bits, states, mixer, novelty)
+        costs = reader.read(*split_tokens(rows["text"].combine_chunks()))
+        return rows.select([*IDENTITY, "n_bytes"]).append_column("costs", costs)
+
+    count = (sized.agg(F.sum("n_bytes")).first()[0] or 0) // PORTION_BYTES + 1
+    portioned = sized.withColumn("portion", _portion(count, *IDENTITY))
+    return model.table.apply(portioned, read, f"{IDENTITY_SCHEMA}, n_bytes int, costs {COSTS_TYPE}")
+
+
 def _stable_sum(value: Column) -> Column:
     """Add in fixed point, so that the order of the rows cannot change the result."""
     return F.sum(F.rint(value * FIXED_POINT_UNITS).cast("long")) / FIXED_POINT_UNITS
@@ -197,8 +244,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     # As in Witten-Bell smoothing, spelling weighs as much as there were different rare words, and one more.
     rare_total, rare_distinct = model.tokens.rare()
     rare_weight = rare_total + rare_distinct + 1
-    read = aliased(n_bytes="octet_length(text) + 1", costs=_costs_in_task(model, (rare_distinct + 1) / rare_weight))
-    costs = identified_texts(docs).select(*IDENTITY, *read).select(*IDENTITY, "n_bytes", "costs.*")
+    read = _costs(identified_texts(docs), model, (rare_distinct + 1) / rare_weight)
+    costs = read.select(*IDENTITY, "n_bytes", "costs.*")
     with shuffles_released(docs.sparkSession):
         costs = materialize(once_per_document(costs))
 

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from formbook.llm import language_model
 from formbook.llm.kernels.context_mixing import (
     CODE_GATES,
     GATES,
@@ -149,6 +150,24 @@ def test_rare_words_are_priced_by_their_text_their_exact_count_and_their_spellin
     assert by_id(results["mixed"])[doc_id].bits == pytest.approx(bits)
 
 
+def test_the_contexts_of_a_larger_corpus_keep_rows_of_their_own(spark):
+    texts = [" ".join(f"w{word}" for word in row) for row in np.random.default_rng(0).integers(3000, size=(300, 400))]
+    model = train_language_model(documents(spark, list(enumerate(texts))))
+
+    def two_word_rows(row_bits: int) -> int:
+        stream = Coder(model.tokens.frequent.value["token"], row_bits).nibbles(*split_tokens(pa.array(texts)))
+        return len(np.unique(np.concatenate([part.rows[2] for part in stream])))
+
+    assert two_word_rows(model.row_bits) > 0.995 * two_word_rows(56)
+
+
+def test_a_sliced_table_scores_like_a_broadcast_one_with_the_same_rows(spark, results, monkeypatch):
+    monkeypatch.setattr(language_model, "BROADCAST_ROW_BITS", 10)
+    monkeypatch.setattr(language_model, "PORTION_BYTES", 50_000)
+    model = train_language_model(documents(spark, TRAINING), max_row_bits=15)
+    assert sorted(score_documents(documents(spark, TRAINING + HELD_OUT), model).collect()) == sorted(results["mixed"])
+
+
 def test_scores_depend_on_neither_row_order_nor_other_rows(results):
     assert sorted(results["retrained"]) == [by_id(results["mixed"])[doc_id] for doc_id, _ in HELD_OUT]
 
