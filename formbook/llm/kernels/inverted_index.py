@@ -37,19 +37,23 @@ class SparseRows(NamedTuple):
 
 
 class BlockMaxIndex:
-    """Posting lists cut at common block boundaries, with the greatest weight of each term in each block."""
+    """Posting lists cut at common block boundaries, with the greatest weight of each term in each block.
+
+    Only the cells, pairs of a term and a block, that have postings are stored.
+    """
 
     def __init__(self, vectors: SparseRows, n_terms: int):
-        n_blocks = -(-len(vectors.lengths) // BLOCK_SIZE)
+        self.n_blocks = -(-len(vectors.lengths) // BLOCK_SIZE)
         blocks, slots = np.divmod(owners_of(vectors.lengths), BLOCK_SIZE)
-        cells = vectors.terms * n_blocks + blocks
+        cells = vectors.terms * self.n_blocks + blocks
         order = np.argsort(cells, kind="stable")
-        self.slots, self.weights = slots[order], vectors.weights[order]
-        sizes = np.bincount(cells, minlength=n_terms * n_blocks)
-        self.sizes = sizes.astype(np.int32).reshape(n_terms, n_blocks)
-        self.starts = offsets_of(sizes)[:-1].reshape(n_terms, n_blocks)
-        self.maxima = np.zeros((n_terms, n_blocks))
-        np.maximum.at(self.maxima, (vectors.terms, blocks), vectors.weights)
+        self.slots, self.weights = slots[order].astype(np.uint8), vectors.weights[order]
+        cells, sizes = np.unique(cells, return_counts=True)
+        self.starts = offsets_of(sizes)
+        self.maxima = np.maximum.reduceat(self.weights, self.starts[:-1])
+        # An empty cell after all others is where the search for a later one ends.
+        self.cells, self.sizes = np.append(cells, n_terms * self.n_blocks), np.append(sizes, 0).astype(np.int32)
+        self.first_cells = self.cells.searchsorted(np.arange(n_terms + 1) * self.n_blocks)
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the positions and inner products of each query's ``k`` best vectors, ties to the earlier.
@@ -63,14 +67,20 @@ class BlockMaxIndex:
         return np.where(products > 0, found, 0), products.clip(min=0)
 
     def _search_in_step(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
-        bounds = np.full((len(queries.lengths), self.maxima.shape[1]), ROUNDING_SLACK)
-        np.add.at(bounds, owners_of(queries.lengths), self.maxima[queries.terms] * queries.weights[:, None])
+        firsts = self.first_cells[queries.terms]
+        sizes = self.first_cells[queries.terms + 1] - firsts
+        cells = ranges(firsts, sizes)
+        places = self.cells[cells] + np.repeat((owners_of(queries.lengths) - queries.terms) * self.n_blocks, sizes)
+        bounds = np.full((len(queries.lengths), self.n_blocks), ROUNDING_SLACK)
+        np.add.at(bounds.ravel(), places, self.maxima[cells] * np.repeat(queries.weights, sizes))
         return best_first(bounds, lambda active, blocks: self._score_blocks(queries.take(active), blocks), k)
 
     def _score_blocks(self, queries: SparseRows, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = owners_of(queries.lengths)
-        sizes = self.sizes[queries.terms, blocks[rows]]
-        postings = ranges(self.starts[queries.terms, blocks[rows]], sizes)
+        wanted = queries.terms * self.n_blocks + blocks[rows]
+        cells = self.cells.searchsorted(wanted)
+        sizes = np.where(self.cells[cells] == wanted, self.sizes[cells], 0)
+        postings = ranges(self.starts[cells], sizes)
         places = np.repeat(rows * BLOCK_SIZE, sizes) + self.slots[postings]
         products = np.repeat(queries.weights, sizes) * self.weights[postings]
         sums = np.bincount(places, products, len(blocks) * BLOCK_SIZE).reshape(-1, BLOCK_SIZE)

@@ -9,8 +9,12 @@ from formbook.llm.kernels.inverted_index import BlockMaxIndex, SparseRows
 
 # Cutting words short stems them in any language, so that unseen inflections of a known word count.
 STEM_LENGTH = 4
-# Added to each cosine distance, so that an identical example has a large weight but not all of it.
+# Added to each cosine distance, so that a very near example has a large weight but not all of it.
 DISTANCE_FLOOR = 0.02
+# Below this distance two vectors differ only by rounding.
+SAME_DISTANCE = 1e-12
+# A vector this near to that of a text without marked terms differs from it only by chance words.
+PLAIN_DISTANCE = DISTANCE_FLOOR / 10
 
 
 def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -67,15 +71,22 @@ class Electorate:
         self.index = BlockMaxIndex(vectors, len(idf))
         self.sizes = np.bincount(self.voter_of_example, minlength=1)
         self.shares = np.bincount(self.voter_of_example, labels, minlength=1) / self.sizes.clip(min=1)
+        plain = (vectors.terms == len(idf) - 1) & (1 - vectors.weights < PLAIN_DISTANCE)
+        self.plain = np.bincount(owners_of(vectors.lengths)[plain], minlength=len(self.sizes)) > 0
 
     def vote(self, counts: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return each text's vote, its nearest voters and their cosines; a cosine of zero marks no voter.
 
         The vote is the mean of the voters' shares under inverse squared distances, and zero without voters.
+        A voter with the text's own vector decides alone, so a copy of an example cannot be outvoted.
+        Plain voters have nearly one vector, so they share one voice.
         """
         vectors, inverse = unit_vectors(counts, self.idf).distinct()
         voters, cosines = self.index.search(vectors, self.k)
         weights = (cosines > 0) / (1 - cosines + DISTANCE_FLOOR) ** 2
+        weights[1 - cosines[:, 0] < SAME_DISTANCE, 1:] = 0
+        plain = self.plain[voters] & (weights > 0)
+        weights /= np.where(plain, plain.sum(axis=1, keepdims=True), 1)
         votes = (weights * self.shares[voters]).sum(axis=1) / weights.sum(axis=1).clip(min=1e-12)
         return votes[inverse], voters[inverse], cosines[inverse]
 

@@ -1,9 +1,10 @@
 """Toxicity scores from the nearest labelled examples under TF-IDF cosine.
 
 Over all words, cosine finds texts on the same subject, for abuse is a few words in a hundred. So the
-vectors have a dimension for each term that the labels tie to toxic texts, and one for all other
-terms together. In that space the search is exact. The examples are a bounded sample, so their index
-goes to every task and the corpus is scored where it lies, without a shuffle.
+vectors have a dimension for each term that leans to the toxic examples, even if only one of them uses it,
+weighed by how sure that leaning is. The terms that clean texts use too share one dimension. In that space the
+search is exact. The examples are a bounded sample, so their index goes to every task and the corpus is scored
+where it lies, without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -33,8 +34,10 @@ FOLDS = 5
 MAX_USES = 5
 # A term gets its own dimension if toxic examples use it this many times as often as clean ones, ...
 MIN_LIFT = 5.0
-# ... and its G statistic is beyond what chance gives any of a million terms.
-MIN_SIGNIFICANCE = 30.0
+# ... weighed by its G statistic, and fully once that is beyond what chance gives any of a million terms.
+FULL_SIGNIFICANCE = 30.0
+# Below that the weight falls with this power, so that an example's many chance words cannot drown its abuse.
+DOUBT_POWER = 3
 _STRATA = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(FOLDS)]
 VERDICT_TYPE = (
     "struct<score: double, terms: array<string>, "
@@ -44,9 +47,13 @@ VERDICT_TYPE = (
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Indexed examples with their calibration. ``example_ids`` names one example for each voter."""
+    """Indexed examples with their calibration.
+
+    ``trust`` is the weight of each term, and ``example_ids`` names one example for each voter.
+    """
 
     vocabulary: pa.Array
+    trust: np.ndarray
     electorate: Electorate
     example_ids: np.ndarray
     curve: np.ndarray
@@ -55,8 +62,10 @@ class ToxicityModel:
         """Return a value of ``VERDICT_TYPE`` for each of some non-null texts."""
         counts = count_terms(texts, self.vocabulary)
         votes, voters, cosines = self.electorate.vote(counts)
-        marked, found = counts.terms < len(self.vocabulary), cosines > 0
-        n_marked = np.bincount(owners_of(counts.lengths)[marked], minlength=len(texts))
+        rows, trust, surest = owners_of(counts.lengths), np.append(self.trust, 0)[counts.terms], np.zeros(len(texts))
+        np.maximum.at(surest, rows, trust)
+        marked, found = trust > surest[rows] / 2, cosines > 0
+        n_marked = np.bincount(rows[marked], minlength=len(texts))
         voters = voters[found]
         neighbours = pa.StructArray.from_arrays(
             [self.example_ids[voters], cosines[found], self.electorate.sizes[voters], self.electorate.shares[voters]],
@@ -82,7 +91,7 @@ def _verdict(model: ToxicityModel) -> Column:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Return ``doc_id``, the chance ``score`` that the text is toxic, and the evidence, for every row.
 
-    The evidence is the text's marked ``terms`` and its ``neighbours``, nearest first. A score depends on
+    The evidence is the text's surest ``terms`` and its ``neighbours``, nearest first. A score depends on
     the whole text and nothing else, so repeated rows and rows without an id are scored like any other.
     A null or empty text has no neighbours and gets the score of a wholly clean vote. Equally near
     examples are taken in the order of their terms. Other columns are ignored; no rows give no rows.
@@ -131,26 +140,34 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([terms.dictionary, *uses.reshape(2 * FOLDS, size)], ["term", *_STRATA])
 
 
-def _candidate_terms(examples: DataFrame, sizes: np.ndarray, max_terms: int) -> tuple[pa.Array, np.ndarray]:
-    """Return the terms most tied to toxic examples, and ``uses[label, fold, term]``."""
+def _leans[Uses: (Column, np.ndarray)](clean: Uses, toxic: Uses, n_clean: int, n_toxic: int) -> Uses:
+    return (toxic > 0) & (toxic * n_clean >= MIN_LIFT * clean * n_toxic)
+
+
+def _candidate_terms(examples: DataFrame, sizes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Return all terms that lean to toxic examples, the most tied first, and ``uses[label, fold, term]``."""
     counted = examples.mapInArrow(_count_uses, ", ".join(["term string", *(f"{name} long" for name in _STRATA)]))
     uses = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in _STRATA))
     clean, toxic = F.expr(" + ".join(_STRATA[:FOLDS])), F.expr(" + ".join(_STRATA[FOLDS:]))
     n_clean, n_toxic = sizes.sum(axis=1).tolist()
-    # Looser than the final test, since a fold's complement may pass where the whole sample does not.
-    leaning = uses.where((toxic > MAX_USES) & (toxic * n_clean > MIN_LIFT / 2 * clean * n_toxic))
+    # A fold's complement may pass where the whole sample does not.
+    leaning = _leans(clean, toxic, n_clean, n_toxic)
+    for fold, (own_clean, own_toxic) in enumerate(sizes.T.tolist()):
+        others = clean - F.col(_STRATA[fold]), toxic - F.col(_STRATA[FOLDS + fold])
+        leaning |= _leans(*others, n_clean - own_clean, n_toxic - own_toxic)
     excess = (toxic * n_clean - clean * n_toxic) / F.sqrt(toxic + clean)
-    best = leaning.orderBy(excess.desc(), "term").limit(max_terms).toArrow()
+    best = uses.where(leaning).withColumn("excess", excess).toArrow()
+    best = best.sort_by([("excess", "descending"), ("term", "ascending")])
     return best["term"].combine_chunks(), np.array([best[name] for name in _STRATA]).reshape(2, FOLDS, len(best))
 
 
-def _is_marked(uses: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Test terms by their uses in the given folds, against the ``sizes`` of those folds for each label."""
+def _term_weights(uses: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Weigh terms from 0 to 1 by their uses in the given folds, against the ``sizes`` of those for each label."""
     uses, sizes = uses.sum(axis=1), MAX_USES * sizes.sum(axis=1, keepdims=True)
     observed = np.stack([uses, sizes - uses])
     expected = observed.sum(axis=1, keepdims=True) * sizes / max(sizes.sum(), 1)
     significance = 2 * (observed * np.log(observed.clip(min=1) / expected.clip(min=1e-12))).sum(axis=(0, 1))
-    return (significance >= MIN_SIGNIFICANCE) & (uses[1] * sizes[0] >= MIN_LIFT * uses[0] * sizes[1])
+    return (significance / FULL_SIGNIFICANCE).clip(0, 1) ** DOUBT_POWER * _leans(*uses, *sizes.ravel())
 
 
 def _term_counts(vocabulary: pa.Array) -> Column:
@@ -174,7 +191,7 @@ def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.n
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, neighbours: int = 10, examples_per_label: int = 20_000, max_terms: int = 4096
+    docs: DataFrame, labels: DataFrame, *, neighbours: int = 10, examples_per_label: int = 20_000
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
@@ -187,16 +204,15 @@ def fit_toxicity(
         labels: The labels to learn from.
         neighbours: How many nearest voters decide.
         examples_per_label: Bound on the sample of each label. Calibration restores their true shares.
-        max_terms: Bound on the dimensions. With the sample's bound it fixes the largest size of the model.
+            The model grows with the terms of that sample.
     """
     examples, totals = _sample_examples(docs, labels, examples_per_label)
     sizes = np.zeros((2, FOLDS), np.int64)
     for label, fold, count in examples.groupBy("label", "fold").count().collect():
         sizes[label, fold] = count
-    vocabulary, uses = _candidate_terms(examples, sizes, max_terms)
+    vocabulary, uses = _candidate_terms(examples, sizes)
     outside = [np.arange(FOLDS) != fold for fold in range(FOLDS + 1)]
-    marked = np.array([_is_marked(uses[:, folds], sizes[:, folds]) for folds in outside])
-    vocabulary, (*marked_without, marked) = vocabulary.filter(marked.any(axis=0)), marked[:, marked.any(axis=0)]
+    *trust_without, trust = (np.append(_term_weights(uses[:, folds], sizes[:, folds]), 1) for folds in outside)
     idf = _inverse_document_frequencies(docs, vocabulary)
 
     counted = examples.select("doc_id", "label", "fold", _term_counts(vocabulary))
@@ -206,14 +222,16 @@ def fit_toxicity(
     counts = SparseRows(lengths, terms, flat_lists(table["counts"])[0])
 
     votes = np.zeros(len(table))
-    for fold, kept in enumerate(marked_without):
-        pooled, own = pool_terms(counts, kept), folds == fold
-        votes[own] = Electorate(pooled.take(~own), labelled[~own], idf, neighbours).vote(pooled.take(own))[0]
+    for fold, trusted in enumerate(trust_without):
+        pooled, own = pool_terms(counts, trusted[:-1] > 0), folds == fold
+        others = Electorate(pooled.take(~own), labelled[~own], idf * trusted, neighbours)
+        votes[own] = others.vote(pooled.take(own))[0]
     weights = (totals / sizes.sum(axis=1).clip(min=1))[labelled]
     curve = fit_calibration(votes, labelled, weights) if totals[1] else np.array([-np.inf, 0])
 
-    pooled, dimensions = pool_terms(counts, marked), np.append(marked, True)
+    marked, dimensions = trust[:-1] > 0, trust > 0
+    pooled = pool_terms(counts, marked)
     renumbered = pooled._replace(terms=np.cumsum(dimensions)[pooled.terms] - 1)
-    electorate = Electorate(renumbered, labelled, idf[dimensions], neighbours)
+    electorate = Electorate(renumbered, labelled, (idf * trust)[dimensions], neighbours)
     first_examples = np.unique(electorate.voter_of_example, return_index=True)[1]
-    return ToxicityModel(vocabulary.filter(marked), electorate, doc_ids[first_examples], curve)
+    return ToxicityModel(vocabulary.filter(marked), trust[:-1][marked], electorate, doc_ids[first_examples], curve)

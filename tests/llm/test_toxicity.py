@@ -91,5 +91,21 @@ def test_dropping_keeps_the_clean_rows_unchanged(results):
     assert sorted(map(tuple, results["kept"]), key=repr) == sorted(clean, key=repr)
 
 
+def test_abuse_with_one_or_two_labels_is_caught_and_clean_texts_stay(spark):
+    # The second language and all the abuse are made up for this test.
+    def foreign(seed: int, abuse: str = "") -> str:
+        return " ".join([*(f"ü{word}" for word in prose(seed, 60).split()), abuse])
+
+    toxic = [(600, foreign(600, "wrakzul wrakzen")), (601, foreign(601, "wrakzig wrakzul"))]
+    toxic += [(602, f"{prose(602, 60)} flumpdork")]
+    clean = [(doc_id, foreign(doc_id)) for doc_id in range(610, 650)]
+    unlabelled = [(603, foreign(603, "wrakzul wrakzor")), (604, toxic[2][1].upper())]
+    labels = [*LABELS, *((doc_id, 1) for doc_id, _ in toxic), *((doc_id, 0) for doc_id, _ in clean[:20])]
+    docs = documents(spark, ROWS + toxic + clean + unlabelled)
+    model = fit_toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    caught = {row.doc_id for row in score_toxicity(docs, model).where("score >= 0.3").collect()}
+    assert caught == {*range(0, 400, 5), 500, *range(600, 605)}
+
+
 def test_no_labels_give_zero_scores_and_no_rows_give_no_rows(results):
     assert [row.score for row in results["unlabelled"]] == [0] * len(ROWS) and results["empty"] == []
