@@ -12,7 +12,7 @@ from formbook.sources.tables import read_table
 from formbook.workspace import materialize, output_folder
 
 SUSPICIOUS_RATIO = 10
-# All rows are counted on a grid of log chance and log amount with this many cells to the unit.
+# The fit starts from a grid of log chance and log amount with this many cells to the unit.
 # Both logarithms have a bounded range, so the grid is small however many rows there are.
 CELLS_PER_UNIT = 10
 # An amount that is this far from the line, in log units, has half the weight of one on it.
@@ -21,6 +21,8 @@ HALF_WEIGHT_RESIDUAL = 0.5
 PRIOR_ROWS = 5
 TOLERANCE = 1e-8
 MAX_PASSES = 10_000
+# The height and slope of each bet type's line.
+Lines = dict[str, list[float]]
 
 
 def priced_combinations(payout_rows: DataFrame, result_rows: DataFrame) -> DataFrame:
@@ -64,15 +66,46 @@ def fit_price_line(log_chances: np.ndarray, log_amounts: np.ndarray, rows: np.nd
     raise RuntimeError(f"the price line has not settled after {MAX_PASSES} passes")
 
 
-def _expected_yen(payouts: DataFrame) -> Column:
-    """Price a payout by its bet type's line through the log chances and log amounts of all payouts."""
+def _starting_lines(payouts: DataFrame) -> Lines:
+    """Fit each bet type's line to the counts on a grid, which saves most passes over the payouts."""
     cells = (F.round(value * CELLS_PER_UNIT) / CELLS_PER_UNIT for value in (F.col("log_chance"), F.ln("payout_yen")))
     grid = payouts.groupBy("bet_type", *cells).count().toArrow().to_pandas()
+    by_type = grid.sort_values(list(grid)).groupby("bet_type")
+    return {bet_type: fit_price_line(*own.drop(columns="bet_type").to_numpy().T) for bet_type, own in by_type}
+
+
+def _log_price(lines: Lines) -> Column:
     price = F.lit(None).cast("double")
-    for bet_type, own in grid.sort_values(list(grid)).groupby("bet_type"):
-        height, slope = fit_price_line(*own.drop(columns="bet_type").to_numpy().T)
+    for bet_type, (height, slope) in lines.items():
         price = F.when(F.col("bet_type") == bet_type, height + slope * F.col("log_chance")).otherwise(price)
-    return F.exp(F.round(price, 9))
+    return price
+
+
+def _reweighted(payouts: DataFrame, lines: Lines) -> Lines:
+    """Make one pass of :func:`fit_price_line` over the payouts themselves."""
+    chance, amount = F.col("log_chance"), F.ln("payout_yen")
+    weighted = payouts.withColumn("weight", 1 / (1 + ((amount - _log_price(lines)) / HALF_WEIGHT_RESIDUAL) ** 2))
+    # Sums of decimals are exact, so a line does not depend on the order of its rows.
+    terms = (F.col("weight") * term for term in (1, chance, chance * chance, amount, chance * amount))
+    sums = weighted.groupBy("bet_type").agg(*(F.sum(term.cast("decimal(28, 14)")).cast("double") for term in terms))
+    return {
+        bet_type: np.linalg.solve([[total, x], [x, xx + PRIOR_ROWS]], [y, xy - PRIOR_ROWS]).tolist()
+        for bet_type, total, x, xx, y, xy in sums.collect()
+    }
+
+
+def _expected_yen(payouts: DataFrame) -> Column:
+    """Price a payout by its bet type's line through the log chances and log amounts of all payouts.
+
+    Raises:
+        RuntimeError: If the lines have not settled after ``MAX_PASSES``.
+    """
+    lines = _starting_lines(payouts)
+    for _ in range(MAX_PASSES):
+        before, lines = lines, _reweighted(payouts, lines)
+        if all(np.abs(np.subtract(line, before[name])).max() <= TOLERANCE for name, line in lines.items()):
+            return F.exp(F.round(_log_price({name: np.round(line, 6).tolist() for name, line in lines.items()}), 9))
+    raise RuntimeError(f"the price lines have not settled after {MAX_PASSES} passes")
 
 
 def payout_anomalies(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

@@ -19,6 +19,7 @@ MIN_STARTS = 2
 # Cells to a unit of log(1 + share). A position has two digits, so the grid has under 350,000 cells.
 GRID_RESOLUTION = 128
 MAX_PASSES = 10_000
+_AXES = ("mean_early", "mean_late")
 Point = Sequence[float]
 
 
@@ -56,17 +57,35 @@ def weighted_k_means(points: np.ndarray, weights: np.ndarray, count: int) -> np.
     raise RuntimeError(f"k-means has not settled after {MAX_PASSES} passes")
 
 
-def _fit_centres(horses: DataFrame) -> list[Point]:
-    """Cluster all horses through one aggregate: their number and exact mean in each cell of a fine grid."""
-    axes = ("mean_early", "mean_late")
-    means = (F.expr(f"double(sum(CAST({axis} AS DECIMAL(20, 16)))) / count(*)") for axis in axes)
-    cells = horses.groupBy(*(F.floor(F.log1p(axis) * GRID_RESOLUTION) for axis in axes)).agg(*means, F.count("*"))
-    early, late, weights = map(np.asarray, cells.toArrow().columns[len(axes) :])
+def _mean_point() -> list[Column]:
+    return [F.expr(f"double(sum(CAST({axis} AS DECIMAL(20, 16)))) / count(*)") for axis in _AXES]
+
+
+def _starting_centres(horses: DataFrame) -> list[Point]:
+    """Cluster the cells of a fine grid by their horses' number and mean, which saves most passes over the horses."""
+    grid = (F.floor(F.log1p(axis) * GRID_RESOLUTION) for axis in _AXES)
+    cells = horses.groupBy(*grid).agg(*_mean_point(), F.count("*"))
+    early, late, weights = map(np.asarray, cells.toArrow().columns[len(_AXES) :])
     if not len(order := np.lexsort([late, early])):
         return []
     return weighted_k_means(np.column_stack([early, late])[order], weights[order], STYLES).round(9).tolist()
 
 
+def _fit_centres(horses: DataFrame) -> list[Point]:
+    """Run Lloyd's algorithm over all horses, until every centre is the mean of those nearest to it.
+
+    Raises:
+        RuntimeError: If that has not happened after ``MAX_PASSES``.
+    """
+    centres = _starting_centres(horses)
+    for _ in range(MAX_PASSES):
+        means = sorted(horses.groupBy(nearest_centre(centres).alias("at")).agg(*_mean_point()).collect())
+        before, centres = centres, [np.round(point, 9).tolist() for _, *point in means]
+        if centres == before:
+            return centres
+    raise RuntimeError(f"k-means has not settled after {MAX_PASSES} passes")
+
+
 def _distances(centres: Sequence[Point]) -> Column:
     distances = (F.hypot(F.col("mean_early") - early, F.col("mean_late") - late) for early, late in centres)
     return F.array(*distances).cast("array<double>")

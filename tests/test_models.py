@@ -12,11 +12,11 @@ import pyarrow as pa
 import pytest
 
 from formbook.catalog import JOBS_BY_TOPIC
-from formbook.plans.models.anomalies import fit_price_line, payout_anomalies
+from formbook.plans.models.anomalies import _expected_yen, fit_price_line, payout_anomalies
 from formbook.plans.models.choice import fit_choice_model
 from formbook.plans.models.forecasts import finish_order_model, win_probability_model
 from formbook.plans.models.race_time import race_time_model
-from formbook.plans.models.running_styles import running_style_clusters
+from formbook.plans.models.running_styles import _fit_centres, running_style_clusters
 from formbook.plans.models.walk_forward import multi_bet_staking_backtest, value_bet_walk_forward
 from tests.brute_force.values import grouped, omit
 from tests.support.compare import assert_same_rows
@@ -273,3 +273,21 @@ def test_the_price_line_moves_from_its_prior_to_the_data_and_shrugs_off_wrong_am
     log_amounts = 4 - 0.8 * log_chances + log(100) * (np.arange(21) == 20)
     slopes = [fit_price_line(log_chances, log_amounts, np.full(21, copies))[1] for copies in (0.001, 1, 1000)]
     assert slopes == sorted(slopes) and (slopes[0], slopes[2]) == pytest.approx((-1, -0.8), abs=0.01)
+
+
+def test_prices_are_fitted_to_unrounded_chances_and_amounts(spark):
+    rng = np.random.default_rng(4)
+    log_chances = rng.uniform(-6, -1, 60)
+    amounts = np.exp(4 - 0.8 * log_chances + rng.normal(0, 0.3, 60)).round()
+    payouts = spark.createDataFrame(pa.table(dict(bet_type=["win"] * 60, log_chance=log_chances, payout_yen=amounts)))
+    height, slope = fit_price_line(log_chances, np.log(amounts), np.ones(60))
+    chances, prices = np.array(payouts.select("log_chance", _expected_yen(payouts)).collect()).T
+    assert prices == pytest.approx(np.exp(height + slope * chances), rel=1e-5)
+
+
+def test_each_style_is_centred_on_exactly_the_horses_nearest_to_it(spark):
+    points = np.random.default_rng(5).uniform(0.4, 0.5, (500, 2))
+    horses = spark.createDataFrame(pa.table(dict(mean_early=points[:, 0], mean_late=points[:, 1])))
+    centres = np.array(_fit_centres(horses))
+    nearest = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+    assert centres == pytest.approx(np.array([points[nearest == at].mean(axis=0) for at in range(4)]), abs=1e-8)
