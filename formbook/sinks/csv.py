@@ -8,7 +8,7 @@ dates are ``yyyyMMdd`` and numbers have no exponent.
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.files import Folder
@@ -16,7 +16,8 @@ from formbook.functions import ColumnOrName
 from formbook.functions.keys import format_day, meeting_id
 from formbook.functions.numbers import plain_decimal
 from formbook.operators.relational import aliased, union_all
-from formbook.workspace import materialize_measured
+from formbook.operators.windows import numbered
+from formbook.workspace import materialize, materialize_measured
 
 BYTE_ORDER_MARK = "\ufeff"
 FINAL_SUFFIX = ".csv"
@@ -62,11 +63,10 @@ def append_csv(df: DataFrame, folder: str, headers: Mapping[str, str], order: Se
 def _text_blocks(df: DataFrame, headers: Mapping[str, str], row_order: str) -> DataFrame:
     """Format and order the records into blocks of ``text`` that sort by ``meeting`` and ``block``."""
     record = F.to_csv(F.expr(f"struct({', '.join(headers)})"), _DIALECT)
-    position = F.row_number().over(Window.partitionBy("meeting").orderBy("race_id", row_order))
+    records = _formatted(df, headers).select("race_id", row_order, *aliased(meeting=meeting_id(), record=record))
+    # Numbering reads its input more than once. Records that tie share a position and are ordered by their text.
     return (
-        _formatted(df, headers)
-        .select("race_id", row_order, *aliased(meeting=meeting_id(), record=record))
-        .withColumn("position", position)
+        numbered(materialize(records), ["meeting"], ["race_id", row_order], "position")
         .groupBy("meeting", *aliased(block=f"position DIV {RECORDS_PER_BLOCK}"))
         .agg(*aliased(text=r"array_join(sort_array(collect_list(struct(position, record))).record, '\n')"))
     )

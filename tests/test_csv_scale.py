@@ -6,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from formbook.datasets import PAYOUTS
+from formbook.operators import windows
 from formbook.plans.exports.writing import cards_csv_export
 from formbook.sinks.csv import export_csv
 from formbook.sources.csv_bodies import read_records
@@ -41,6 +42,19 @@ def test_an_export_computes_each_input_row_once(spark, tmp_path):
     assert computed.value == rows.count()
 
 
+def test_an_outsize_meeting_is_numbered_by_many_tasks(spark, tmp_path, monkeypatch, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    stored, store = [], windows.materialize
+    monkeypatch.setattr(windows, "WINDOW_ROWS", 100)
+    monkeypatch.setattr(windows, "materialize", lambda df: stored.append(store(df)) or stored[-1])
+    rows = [(f"2024010506{1 + at % 12:02d}", at % 4800) for at in range(5000)] + [("202401060601", 0)]
+    export_csv(spark.createDataFrame(rows, list(HEADERS)), str(tmp_path), "x", HEADERS, "id")
+    records = (tmp_path / "x_2024.csv").read_text("utf-8").splitlines()[1:]
+    assert records == [f"{race_id},{row}" for race_id, row in sorted(rows)]
+    tasks = Counter(row["_stretch"] for table in stored if "_stretch" in table.columns for row in table.collect())
+    assert tasks and max(tasks.values()) < len(rows) / 3
+
+
 def test_no_two_years_share_a_writing_task(spark, tmp_path, monkeypatch):
     placed, write = [], DataFrameWriter.text
 
