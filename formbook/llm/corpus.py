@@ -9,17 +9,21 @@ repeated rows are one document, two texts under one id are two, and a row withou
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.operators.membership import fits_in_filter, with_evident_value
+from formbook.operators.membership import certainly_not_among, fits_in_filter, probably_among, with_evident_value
 from formbook.operators.relational import first_per_key
-from formbook.workspace import materialize_measured
+from formbook.workspace import materialize_counted, materialize_measured
 
 IDENTITY = ["doc_id", "text_key"]
 IDENTITY_SCHEMA = "doc_id long, text_key int"
-WORD = r"[^\x20\x09-\x0D]+"
+# ASCII white space, as text and as the inside of a character class.
+SPACE_CHARACTERS = " \t\n\v\f\r"
+SPACES = r"\x20\x09-\x0D"
+WORD = f"[^{SPACES}]+"
 # Runs of white space other than a lone space, which needs no rewriting.
 _IRREGULAR_SPACE = r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))"
 # A number of copies that no document has. Given to an id beside its true one, it leaves the id's rows open.
@@ -38,6 +42,11 @@ def collapse_spaces(text: Column) -> Column:
     return F.regexp_replace(text, _IRREGULAR_SPACE, " ")
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A to Z, and no other letters."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Ready texts for heavy tasks: deal a table too small to occupy every core over all; leave a larger one.
 
@@ -66,6 +75,16 @@ def once_per_document(df: DataFrame) -> DataFrame:
     return first_per_key(df, IDENTITY, IDENTITY)
 
 
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Left-join, by ``IDENTITY``, what was found in some of the documents.
+
+    A filter of bounded size lets nearly all rows without a finding pass the join by, so they are not shuffled.
+    """
+    findings, count = materialize_counted(findings)
+    likely, clean = (side(rows, "doc_id", findings, count) for side in (probably_among, certainly_not_among))
+    return likely.join(findings.hint("merge"), IDENTITY, "left").unionByName(clean, allowMissingColumns=True)
+
+
 def _repeated(rows: DataFrame) -> DataFrame:
     return rows.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
