@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from formbook.llm.chat_perspectives import rotate_perspectives
 from formbook.llm.corpus import IDENTITY, collapse_spaces, identified_texts
+from formbook.llm.decontamination import find_contamination
 from formbook.llm.exact_dedup import exact_duplicates
 from formbook.llm.language_model import score_documents, train_language_model
 from formbook.llm.line_dedup import apply_bitmaps, keep_bitmaps
@@ -26,7 +27,7 @@ MIX_SETTINGS = {"weighting": repeating_weights([5, 2, 1]), "budget_share": 1.5,
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read one of ``documents``, ``labels``, ``conversations`` and ``embeddings``."""
+    """Read one of ``documents``, ``labels``, ``conversations``, ``embeddings`` and ``benchmark``."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -106,3 +107,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encodings(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Encode every document with a SentencePiece model, and check that it decodes again."""
     return encode_documents(read_corpus_table(spark, data_dir), load_tokenizer(spark, model_path))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how much of each document lies in runs of ten words from the benchmark, and from which items."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    report = aliased(
+        n_items="bigint(size(item_ids))",
+        items_sha256="sha2(array_join(sort_array(CAST(item_ids AS array<string>)), ','), 256)",
+        contaminated="n_hit > 0",
+    )
+    return find_contamination(docs, benchmark, ngram_words=10).select("doc_id", "n_words", "n_hit", *report)

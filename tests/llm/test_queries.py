@@ -16,7 +16,7 @@ STATEMENTS = {path.stem: path for path in sorted(Path(queries.__file__).parent.g
 @pytest.fixture(scope="module")
 def database():
     connection = duckdb.connect()
-    for name in ("documents", "embeddings", "labels", "conversations"):
+    for name in ("documents", "embeddings", "labels", "conversations", "benchmark"):
         connection.read_parquet(f"{sample_dir('sf0.01')}/{name}.parquet").create_view(name)
     return connection
 
@@ -38,7 +38,7 @@ def test_toxicity_is_predicted_for_held_out_documents(results, database):
     labels = dict(database.sql("SELECT doc_id, toxic FROM labels").fetchall())
     held_out = [(labels.get(row.doc_id), row.predicted) for row in results["toxicity_scores"] if row.held_out]
     caught, missed, wronged = (held_out.count(pair) for pair in [(1, 1), (1, 0), (0, 1)])
-    assert caught / (caught + wronged) >= 0.9 and caught / (caught + missed) >= 0.6
+    assert caught / (caught + wronged) >= 0.9 and caught / (caught + missed) >= 0.9
 
 
 def test_every_message_of_a_participant_is_trained_on_once(results, database):
