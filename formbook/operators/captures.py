@@ -7,15 +7,12 @@ holds, so a later failure never displaces a page.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.functions.keys import parse_page_url
+from formbook.functions.keys import PAGE_NAMES, parse_page_url
+from formbook.operators.addresses import ADDRESS, rows_at
 from formbook.operators.membership import certainly_not_among, probably_among
 from formbook.operators.relational import aliased, is_broadcastable, once_each
 from formbook.workspace import materialize_counted
 
-# Bounds on the pages per core between which parsing is spread over the cores by hand.
-MIN_PAGES_PER_TASK = 64
-MAX_PAGES_PER_TASK = 10_000
-
 
 def is_accepted() -> Column:
     """Tell whether a fetch succeeded: root pages need status 200, others any status but an error."""
@@ -33,9 +30,12 @@ def label_captures(captures: DataFrame) -> DataFrame:
 
 
 def race_captures(captures: DataFrame, *kinds: str) -> DataFrame:
-    """Label the captures and keep those of race urls, of the given kinds or else of all."""
-    wanted = F.col("kind").isin(*kinds) if kinds else F.col("race_id").isNotNull()
-    return label_captures(captures).where(wanted)
+    """Label the captures and keep those of race urls, of the given kinds or else of all.
+
+    In an archive that is divided by ``kind``, the files of other kinds are not opened.
+    """
+    wanted = F.col("kind").isin(*kinds or PAGE_NAMES)
+    return label_captures(captures.where(wanted) if "kind" in captures.columns else captures).where(wanted)
 
 
 def latest_accepted(labelled: DataFrame, *page_key: str) -> DataFrame:
@@ -45,26 +45,47 @@ def latest_accepted(labelled: DataFrame, *page_key: str) -> DataFrame:
 
 
 def current_pages(labelled: DataFrame) -> DataFrame:
-    """Keep one row per url, its current page."""
-    return fetch_captures(labelled.where("accepted"), latest_accepted(labelled, "url"))
+    """Keep one row per url, its current page. Pages move no more than in :func:`fetch_captures`."""
+    accepted = labelled.where("accepted")
+    if ADDRESS in accepted.columns:
+        latest = F.max_by(ADDRESS, F.struct("fetched_at", "capture_id", ADDRESS)).alias(ADDRESS)
+        if (pages := rows_at(accepted, accepted.groupBy("url").agg(latest))) is not None:
+            return pages
+    return _fetch_by_id(accepted.drop(ADDRESS), latest_accepted(labelled, "url"))
+
+
+def _first_copies(captures: DataFrame) -> DataFrame:
+    return captures.groupBy("capture_id").agg(F.min(ADDRESS).alias(ADDRESS))
 
 
 def fetch_captures(captures: DataFrame, chosen: DataFrame) -> DataFrame:
     """Return one copy of each capture whose ``capture_id`` is in ``chosen``, ready for parsing.
 
-    Most of an archive's bytes are superseded pages. They are dropped at the scan, before any shuffle:
-    by the broadcast ids if those are few enough, and else by a Bloom filter ahead of the exact join.
+    Captures that are read from files are chosen by their address, and no page is shuffled. Others, and those of
+    files too large for that, are joined by id, which shuffles the chosen pages once.
     """
+    if ADDRESS in captures.columns:
+        addresses = _first_copies(captures).join(chosen.select("capture_id"), "capture_id", "left_semi")
+        if (pages := rows_at(captures, addresses)) is not None:
+            return pages
+    return _fetch_by_id(captures.drop(ADDRESS), chosen)
+
+
+def _fetch_by_id(captures: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Drop superseded pages at the scan: by the ids if those are few enough to broadcast, else by a Bloom filter."""
     ids, count = materialize_counted(chosen.select("capture_id"))
     if is_broadcastable(count):
-        return _spread(once_each(captures.join(F.broadcast(ids), "capture_id", "left_semi"), "capture_id"), count)
+        return once_each(captures.join(F.broadcast(ids), "capture_id", "left_semi"), "capture_id")
     # Dropping the copies and the exact join share one shuffle.
     likely = once_each(probably_among(captures, "capture_id", ids, count), "capture_id")
     return likely.join(ids.hint("merge"), "capture_id", "left_semi")
 
 
 def distinct_captures(captures: DataFrame) -> DataFrame:
-    """Return one copy of every capture. Repeats are found from the ids alone, and only they are shuffled."""
+    """Return one copy of every capture: by its address, or else by shuffling only the repeated ones."""
+    if ADDRESS in captures.columns and (pages := rows_at(captures, _first_copies(captures))) is not None:
+        return pages
+    captures = captures.drop(ADDRESS)
     ids, count = materialize_counted(captures.groupBy("capture_id").count().where("count > 1").drop("count"))
     if is_broadcastable(count):
         single, repeated = (captures.join(F.broadcast(ids), "capture_id", how) for how in ("left_anti", "left_semi"))
@@ -73,16 +94,6 @@ def distinct_captures(captures: DataFrame) -> DataFrame:
     return single.unionByName(once_each(repeated, "capture_id"))
 
 
-def _spread(pages: DataFrame, count: int) -> DataFrame:
-    """Keep every core busy on a small load.
-
-    Spark sizes tasks by compressed bytes, which badly understates the cost of parsing HTML.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, count // MIN_PAGES_PER_TASK)
-    return pages.repartition(tasks) if tasks > 1 and count <= cores * MAX_PAGES_PER_TASK else pages
-
-
 def fetch_history(labelled: DataFrame) -> DataFrame:
     """Summarise each url's fetches without reading a page: how many, any success, and the latest."""
     fetches = labelled.select("url", "kind", "race_id", "capture_id", "fetched_at", "status", "accepted")

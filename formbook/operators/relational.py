@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from formbook.functions import ColumnOrName
 from formbook.functions.numbers import read_as
-from formbook.workspace import materialize_counted
+from formbook.workspace import materialize_counted, materialize_measured
 
 # This many rows of a few keys make a lookup table of about 250 MB.
 BROADCAST_ROWS = 3_000_000
+# The bound on a lookup table of wider rows, each of which takes this much beside its values.
+BROADCAST_BYTES = 32 << 20
+ROW_OVERHEAD = 64
 
 
 def top_per_key(
@@ -49,6 +52,12 @@ def join_side(df: DataFrame, rows: int) -> DataFrame:
     return df.hint("broadcast" if is_broadcastable(rows) else "merge")
 
 
+def sized_side(df: DataFrame, row_bytes: Column) -> DataFrame:
+    """Store a table whose rows vary in size, and have it broadcast in joins only if it proves small."""
+    stored, measured = materialize_measured(df, size=F.zeroifnull(F.sum(row_bytes + ROW_OVERHEAD)))
+    return stored.hint("broadcast" if measured["size"] <= BROADCAST_BYTES else "merge")
+
+
 def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-join on ``keys``. Rows with a null key match nothing, and go to tasks by ``spread_by``, not all to one."""
     keyless = reduce(or_, map(F.isnull, keys))

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.datasets import COUNTED_DATASETS, DATASETS
-from formbook.functions.keys import meeting_id, race_year
+from formbook.files import existing
+from formbook.functions.keys import meeting_id, race_month, race_year
 from formbook.operators.captures import fetch_captures, label_captures, page_digest, race_captures
 from formbook.operators.extraction import page_kind, parse_current_pages, rows_per_page
 from formbook.operators.meetings import meeting_is_open, races_of
 from formbook.operators.relational import aliased
-from formbook.sinks.tables import write_table
-from formbook.sources.tables import read_table
+from formbook.sinks.tables import by_partition, write_table
+from formbook.sources.tables import SCHEMAS, read_table, table_path
 from formbook.workspace import materialize, output_folder
 
 
@@ -37,6 +38,30 @@ def archive_compaction(spark: SparkSession, data_dir: str, *, output: str | None
     return described.join(urls.drop("capture_id"), "url")
 
 
+def archive_division(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """File every capture under its kind and race month, and count what each such folder holds.
+
+    The result is ``<output>/race_pages.parquet``. With ``output`` as their data folder, jobs open only the kinds
+    and months that they ask for. A rerun adds the captures that are not there yet and touches no earlier file, so
+    run it after each delivery, or again after a stop. Urls of no race have kind ``other`` and no month.
+    """
+    path = table_path(output_folder(spark, output), "race_pages")
+    captures = label_captures(read_table(spark, data_dir, "race_pages")).withColumn("race_month", race_month())
+    divisions = ["kind", "race_month"]
+
+    def filed() -> DataFrame:
+        schema = f"{SCHEMAS['race_pages']}, kind string, race_month date"
+        return spark.read.schema(schema).parquet(*existing(spark, path))
+
+    earlier = filed()
+    new_ids = captures.select("capture_id").distinct().join(earlier, "capture_id", "left_anti")
+    arrivals = by_partition(fetch_captures(captures, new_ids).select(earlier.columns), *divisions)
+    # In order of url, a page lies next to its other versions, and a range of days skips the rest of its month.
+    arrivals.sortWithinPartitions(*divisions, "url").write.mode("append").partitionBy(*divisions).parquet(path)
+    totals = aliased(captures="count(*)", urls="count(DISTINCT url)", last_fetched_at="max(fetched_at)")
+    return filed().groupBy(*divisions).agg(*totals)
+
+
 def page_outcomes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Explain why each dataset has or lacks each race of every meeting that was ever tried.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.functions.keys import format_day, page_url
-from formbook.operators.captures import label_captures, latest_accepted, race_captures
+from formbook.operators.captures import current_pages, label_captures, latest_accepted, page_digest, race_captures
 from formbook.operators.extraction import page_kind
 from formbook.operators.meetings import races_of
 from formbook.operators.relational import aliased
@@ -43,3 +43,10 @@ def requested_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     current = latest_accepted(race_captures(read_table(spark, data_dir, "race_pages")), "kind", "race_id")
     attached = races_of(meetings).join(current, ["kind", "race_id"], "left")
     return attached.select(page_url("race_id", "kind").alias("url"), "race_id", "requests", "capture_id")
+
+
+def current_page_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the size and digest of every url's current page, to compare two archives without moving their pages."""
+    pages = current_pages(label_captures(read_table(spark, data_dir, "race_pages")))
+    described = aliased(html_bytes="bigint(octet_length(html))", digest=page_digest())
+    return pages.select("url", "kind", "race_id", "capture_id", *described)

@@ -16,7 +16,7 @@ from formbook.operators.extraction import extract, typed_rows
 from formbook.operators.relational import aliased
 from formbook.plans.loads.steps import PAGES_PER_STEP, month_steps, pages_per_month
 from formbook.sinks.tables import replace_partitions, write_table
-from formbook.sources.archive import RaceRange
+from formbook.sources.archive import in_months
 from formbook.sources.tables import read_table
 from formbook.workspace import output_folder
 
@@ -52,8 +52,7 @@ class BackfillRun:
 
     def write(self, months: Sequence[date], when_stored: Callable[[date], None] = lambda month: None) -> bool:
         """Extract these months in one scan and store them one by one, over any leftovers. Tell if any has rows."""
-        in_months = RaceRange.of_months(months[0], months[-1]).covers_url() & race_month().isin(*months)
-        pages = extract(self._captures.where(in_months), self._dataset, output=self._folder)
+        pages = extract(in_months(self._captures, months), self._dataset, output=self._folder)
         rows = typed_rows(pages.withColumn("race_month", race_month()), self._dataset, "race_month")
         leftovers = set(self._table.names())
         with self._table.staging() as staging:

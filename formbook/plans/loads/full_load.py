@@ -1,8 +1,7 @@
 """Rebuild all four datasets from one scan of the archive."""
 
 from collections.abc import Sequence
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from formbook.operators.extraction import extract, tally_rows, typed_rows
 from formbook.operators.relational import union_all
 from formbook.session import concurrently
 from formbook.sinks.tables import replace_partitions
-from formbook.sources.archive import RaceRange
+from formbook.sources.archive import RaceRange, in_ranges
 from formbook.sources.tables import read_table
 from formbook.workspace import output_folder
 
@@ -29,7 +28,7 @@ def archive_full_load(
     folder = output_folder(spark, output)
     archive = read_table(spark, data_dir, "race_pages")
     if years is not None:
-        archive = archive.where(reduce(or_, (RaceRange.of(year).covers_url() for year in years), F.lit(False)))
+        archive = in_ranges(archive, *map(RaceRange.of, years))
     pages = extract(archive, *DATASETS.values(), output=folder).withColumn("race_year", race_year())
 
     def store(dataset: Dataset) -> DataFrame:

@@ -16,14 +16,14 @@ def _scan(path: str, like: DataFrame) -> DataFrame:
     return like.sparkSession.read.schema(like.schema).parquet(path).selectExpr(*like.columns)
 
 
-def _by_partition(df: DataFrame, *columns: str) -> DataFrame:
+def by_partition(df: DataFrame, *columns: str) -> DataFrame:
     """Group rows by partition for few, full files; unlike a repartition, this splits large ones."""
     return df.hint("rebalance", *columns) if columns else df
 
 
 def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new table. It is an error if ``path`` is taken."""
-    _by_partition(df, *partition_by).write.partitionBy(*partition_by).parquet(path)
+    by_partition(df, *partition_by).write.partitionBy(*partition_by).parquet(path)
     return _scan(path, df)
 
 
@@ -41,7 +41,7 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: Collection
     if stale:
         stale -= {str(row[column]) for row in df.select(column).distinct().collect()}
 
-    writer = _by_partition(df, column).write.partitionBy(column)
+    writer = by_partition(df, column).write.partitionBy(column)
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
     # A dynamic overwrite passes over partitions for which there are no rows any more.
     for value in stale:

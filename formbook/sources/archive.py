@@ -5,6 +5,9 @@ from calendar import monthrange
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from itertools import groupby
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,9 +79,31 @@ class RaceRange:
         return url.between(f"{prefix}{first}", f"{prefix}{last}~") & at_venue
 
 
+def in_ranges(captures: DataFrame, *ranges: RaceRange) -> DataFrame:
+    """Keep the captures of the races in any of the ranges.
+
+    In an archive that is divided by ``race_year`` or ``race_month``, the files of other periods are not opened.
+    """
+    years = [(races.first_day.year, races.last_day.year) for races in ranges]
+    months = [(races.first_day.replace(day=1).isoformat(), races.last_day.isoformat()) for races in ranges]
+    conditions = [[races.covers_url() for races in ranges]]
+    for column, data_type, bounds in [("race_year", "int", years), ("race_month", "date", months)]:
+        if column in captures.columns:
+            conditions.append([F.col(column).cast(data_type).between(*each) for each in bounds])
+    return captures.where(reduce(and_, (reduce(or_, either, F.lit(False)) for either in conditions)))
+
+
+def in_months(captures: DataFrame, months: Sequence[date]) -> DataFrame:
+    """Keep the captures of the races in a few months, as :func:`in_ranges` does."""
+    numbered = enumerate(sorted(months))
+    stretches = groupby(numbered, lambda entry: entry[1].year * 12 + entry[1].month - entry[0])
+    consecutive = ([month for _, month in stretch] for _, stretch in stretches)
+    return in_ranges(captures, *(RaceRange.of_months(stretch[0], stretch[-1]) for stretch in consecutive))
+
+
 def scan_archive(spark: SparkSession, data_dir: str, races: RaceRange = RaceRange()) -> DataFrame:
     """Read the captures of the races in range. A range holds whole meetings."""
-    return read_table(spark, data_dir, "race_pages").where(races.covers_url())
+    return in_ranges(read_table(spark, data_dir, "race_pages"), races)
 
 
 def scan_page_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formbook.datasets import CARDS, PAYOUTS, RESULTS, Dataset
 from formbook.datasets.past_runs import PAST_RUN_TYPE
+from formbook.operators.addresses import with_address
 
+CAPTURE_TABLES = ("race_pages", "raw_captures")
 _CAPTURE = "capture_id bigint, url string, fetched_at timestamp, status int"
 
 
@@ -41,7 +43,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema.
+    """Read a table with its declared schema, and the columns that its folders divide it by.
+
+    Captures also get their ``address``, by which they can be chosen without moving their pages.
 
     Raises:
         ValueError: If the files lack a declared column, which Spark would silently fill with nulls.
@@ -49,7 +53,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(data_dir, name)
     table = spark.read.schema(SCHEMAS[name]).parquet(path)
     _require_columns(spark, path, frozenset(table.columns))
-    return table
+    return with_address(table) if name in CAPTURE_TABLES else table
 
 
 @cache

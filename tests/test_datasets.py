@@ -177,6 +177,8 @@ def test_too_many_ids_to_broadcast_give_the_same_pages(spark, tables, monkeypatc
         return sorted(pages.select("capture_id").collect())
 
     with_broadcast = current_ids("BroadcastHashJoin")
+    monkeypatch.setattr("formbook.operators.addresses.MAX_BITMAP_BYTES", 0)
+    assert current_ids("WindowGroupLimit") == with_broadcast
     monkeypatch.setattr(relational, "BROADCAST_ROWS", 0)
     assert current_ids("SortMergeJoin") == with_broadcast
 

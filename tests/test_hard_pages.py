@@ -78,6 +78,7 @@ def test_lack_of_memory_fails_the_job_instead_of_dropping_a_page(spark, tmp_path
 
 
 def test_shuffles_follow_the_current_or_repeated_pages_and_not_the_archive(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("formbook.operators.addresses.MAX_BITMAP_BYTES", 0)
     monkeypatch.setattr("formbook.operators.relational.BROADCAST_ROWS", 0)
     rng, page_bytes = np.random.default_rng(0), 20_000
     fetches = [capture([OPENER, SECOND][at % 2], "root", rng.bytes(page_bytes // 2).hex(), at) for at in range(300)]
