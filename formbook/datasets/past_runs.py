@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formbook.functions.arrays import evaluate_once
 from formbook.functions.keys import race_year
 from formbook.operators.elements import TEXT, Find, record
-from formbook.operators.relational import aliased
+from formbook.operators.relational import aliased, top_per_key
 
 # The fields of a past run, with the ending of their CSV headers.
 PAST_FIELDS = {
@@ -28,6 +28,7 @@ PAST_FIELDS = {
 RUN_HEADER = "走前_"
 # The most that Spark's CSV reader takes by default.
 MAX_COLUMNS = 20_480
+MAX_RUN_NUMBERS = MAX_COLUMNS // len(PAST_FIELDS)
 PAST_RUN_TYPE = f"struct<run_no:int,{','.join(f'{name}:string' for name in PAST_FIELDS)}>"
 
 _ROW = Find("tr")
@@ -97,17 +98,35 @@ def history_headers(run_numbers: Sequence[int]) -> dict[str, str]:
     }
 
 
+def _check_width(run_numbers: int) -> None:
+    if run_numbers > MAX_RUN_NUMBERS:
+        raise ValueError(f"over {MAX_RUN_NUMBERS} run numbers make too many columns; keep the past runs as rows")
+
+
 def run_numbers_in(cards: DataFrame) -> list[int]:
-    """List the run numbers in use. They become columns, so the plan has to know them."""
+    """List the run numbers in use. They become columns, so the plan has to know them.
+
+    Raises:
+        ValueError: If there are more than a table can have columns for.
+    """
     numbers = cards.selectExpr("explode(past_runs.run_no) AS run_no").where("run_no >= 0")
-    return sorted(row.run_no for row in numbers.distinct().collect())
+    listed = numbers.distinct().take(MAX_RUN_NUMBERS + 1)
+    _check_width(len(listed))
+    return sorted(row.run_no for row in listed)
 
 
-def run_numbers_by_year(cards: DataFrame) -> dict[int, list[int]]:
-    """List the run numbers in use in each year that has cards."""
-    numbers = cards.select(race_year().alias("year"), F.explode_outer("past_runs.run_no").alias("run_no"))
-    in_use = F.expr("sort_array(collect_set(run_no) FILTER (WHERE run_no >= 0))")
-    return dict(numbers.groupBy("year").agg(in_use).collect())
+def run_numbers_by_year(cards: DataFrame, fixed: Sequence[int] | None = None) -> dict[int, list[int]]:
+    """List, for each year that has cards, the run numbers in use or else the ``fixed`` ones.
+
+    Raises:
+        ValueError: If a year has more than a table can have columns for.
+    """
+    runs = F.expr("filter(past_runs.run_no, number -> number >= 0)") if fixed is None else F.array(F.lit(0))
+    numbers = cards.select(race_year().alias("year"), F.explode_outer(runs).alias("run_no")).distinct()
+    lowest = top_per_key(numbers, ["year"], ["run_no"], MAX_RUN_NUMBERS + 2, "rank")
+    in_use = dict(lowest.groupBy("year").agg(F.sort_array(F.collect_list("run_no"))).collect())
+    _check_width(max(map(len, in_use.values()), default=0))
+    return in_use if fixed is None else dict.fromkeys(in_use, list(fixed))
 
 
 def widen_history(cards: DataFrame, run_numbers: Sequence[int]) -> DataFrame:
@@ -116,8 +135,7 @@ def widen_history(cards: DataFrame, run_numbers: Sequence[int]) -> DataFrame:
     Raises:
         ValueError: If that makes more columns than a table can have, rather than leave some runs out.
     """
-    if len(run_numbers) * len(PAST_FIELDS) > MAX_COLUMNS:
-        raise ValueError(f"{len(run_numbers)} run numbers make too many columns; keep the past runs as rows instead")
+    _check_width(len(run_numbers))
     merged = cards.withColumn("past_runs", merge_past_runs(F.col("past_runs")))
     by_number = merged.withColumn("past_runs", F.map_from_arrays("past_runs.run_no", "past_runs"))
     return by_number.selectExpr(
@@ -130,6 +148,13 @@ def widen_history(cards: DataFrame, run_numbers: Sequence[int]) -> DataFrame:
     )
 
 
+def with_latest_runs(cards: DataFrame, run_numbers: Sequence[int] = (1,)) -> DataFrame:
+    """Give ``run_numbers`` their columns, and list all ``other_runs`` as JSON in order of number; null if none."""
+    others = F.nullif(F.to_json(F.filter("past_runs", lambda run: ~run["run_no"].isin(*run_numbers))), F.lit("[]"))
+    wide = widen_history(cards.withColumn("other_runs", others), run_numbers)
+    return wide.selectExpr("* EXCEPT (other_runs)", "other_runs")
+
+
 def lengthen_history(cards: DataFrame, *carried: str) -> DataFrame:
     """Give each past run a row: the ``carried`` columns, ``run_no`` and the ``past_`` fields."""
     return cards.selectExpr(*carried, "explode(past_runs) AS run").selectExpr(

@@ -1,18 +1,20 @@
 """One run per dataset, from the page archive to CSV files."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.datasets import CARDS, NAMED, PAYOUTS, RESULTS, Dataset
 from formbook.datasets.finishing_tables import CELLS
-from formbook.datasets.past_runs import history_headers, run_numbers_in, widen_history
+from formbook.datasets.past_runs import with_latest_runs
 from formbook.operators.extraction import extract, source_order, text_rows
 from formbook.operators.relational import aliased, coerce_numeric
 from formbook.session import concurrently
-from formbook.sinks.csv import append_csv, export_csv, export_snapshot
+from formbook.sinks.csv import SNAPSHOT_SUFFIX, CsvRecords, append_csv
+from formbook.sinks.dataset_files import dataset_records
 from formbook.sinks.tables import append_report
 from formbook.sources.archive import RaceRange, scan_archive
 from formbook.workspace import output_folder
@@ -33,17 +35,23 @@ def _report_days(rows: DataFrame, dataset: Dataset, folder: str) -> None:
     log.info("%s: %s rows", dataset.name, total.get["rows"] or "no")
 
 
-def _write_yearly_files(
-    rows: DataFrame, dataset: Dataset, headers: Mapping[str, str], races: RaceRange, folder: str, file_per: str
-) -> DataFrame:
+def _write_yearly_files(rows: DataFrame, dataset: Dataset, races: RaceRange, folder: str, **layout) -> DataFrame:
     """Write the report, the text snapshots and the finished, typed files; return the typed rows."""
-    typed = coerce_numeric(rows, dataset.numeric)
-    concurrently(
-        rows.sparkSession,
-        lambda: _report_days(rows, dataset, folder),
-        lambda: export_snapshot(rows, folder, dataset.name, headers, "row_no", races.last_day, file_per=file_per),
-        lambda: export_csv(typed, folder, dataset.name, headers, "row_no", file_per=file_per),
-    )
+    spark, typed = rows.sparkSession, coerce_numeric(rows, dataset.numeric)
+
+    def snapshot(records: CsvRecords) -> None:
+        records.finished_by(races.last_day).export(folder, dataset.name, SNAPSHOT_SUFFIX)
+
+    def finish(records: CsvRecords) -> None:
+        records.export(folder, dataset.name)
+
+    def write(source: DataFrame, *exports: Callable[[CsvRecords], None]) -> None:
+        records = dataset_records(source, dataset, **layout)
+        concurrently(spark, *(partial(export, records) for export in exports))
+
+    # Without numbers to read, both kinds of file hold the same text, which is then formatted once.
+    forms = [(rows, snapshot), (typed, finish)] if dataset.numeric else [(rows, snapshot, finish)]
+    concurrently(spark, partial(_report_days, rows, dataset, folder), *(partial(write, *form) for form in forms))
     return typed
 
 
@@ -90,7 +98,7 @@ def race_results(
     races = RaceRange.of(year, start, end)
     folder = output_folder(spark, output)
     rows = _extract_range(spark, data_dir, RESULTS, races, folder)
-    return _write_yearly_files(rows, RESULTS, RESULTS.headers, races, folder, file_per)
+    return _write_yearly_files(rows, RESULTS, races, folder, file_per=file_per)
 
 
 def race_payouts(
@@ -110,7 +118,7 @@ def race_payouts(
     races = RaceRange.of(year, start, end)
     folder = output_folder(spark, output)
     rows = _extract_range(spark, data_dir, PAYOUTS, races, folder)
-    return _write_yearly_files(rows, PAYOUTS, PAYOUTS.headers, races, folder, file_per)
+    return _write_yearly_files(rows, PAYOUTS, races, folder, file_per=file_per)
 
 
 def race_cards(
@@ -126,12 +134,12 @@ def race_cards(
 ) -> DataFrame:
     """Extract each race's entrants with their past runs as columns, into a CSV file per year.
 
-    Every run number on the cards gets its eleven ``prevN_`` columns, unless ``run_numbers`` fixes
-    the schema. The files are ``cards_<year>.csv`` and its snapshot, as for :func:`race_results`.
+    The files are ``cards_<year>.csv`` and its snapshot, as for :func:`race_results`, with eleven columns
+    for every run number on that year's cards. The result has ``prev1_`` columns for the latest run and
+    the rest as JSON in ``other_runs``. With ``run_numbers``, both have columns for just those.
     """
     races = RaceRange.of(year, start, end)
     folder = output_folder(spark, output)
     rows = _extract_range(spark, data_dir, CARDS, races, folder)
-    numbers = run_numbers_in(rows) if run_numbers is None else run_numbers
-    headers = {**CARDS.headers, **history_headers(numbers)}
-    return _write_yearly_files(widen_history(rows, numbers), CARDS, headers, races, folder, file_per)
+    _write_yearly_files(rows, CARDS, races, folder, file_per=file_per, run_numbers=run_numbers)
+    return with_latest_runs(rows) if run_numbers is None else with_latest_runs(rows, run_numbers)

@@ -5,11 +5,11 @@ decoded, and each dataset is written as a table divided by year.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formbook.datasets import CARDS, NAMED, PAYOUTS, RESULTS, Dataset
 from formbook.datasets.finishing_tables import CELLS
-from formbook.datasets.past_runs import widen_history
+from formbook.datasets.past_runs import with_latest_runs
+from formbook.operators.addresses import ADDRESS
 from formbook.operators.captures import current_pages, distinct_captures, race_captures
 from formbook.operators.decoding import declarable_charsets, decode_bodies
 from formbook.operators.extraction import extract_pages, typed_rows
@@ -23,7 +23,7 @@ def decode_pages(
     spark: SparkSession, data_dir: str, *, charset: str | None = None, windows_charsets: bool = False
 ) -> DataFrame:
     """Turn every raw capture into text, recording which charset was used and why."""
-    captures = read_table(spark, data_dir, "raw_captures").select("capture_id", "url", "body")
+    captures = read_table(spark, data_dir, "raw_captures").select("capture_id", "url", "body", ADDRESS)
     return decode_bodies(distinct_captures(captures), charset, declarable_charsets(windows_charsets))
 
 
@@ -85,8 +85,7 @@ def cards_from_raw_bytes(
     """
     declarable = declarable_charsets(windows_charsets)
     cards = _store(spark, data_dir, CARDS, page_folder, output, charset=charset, declarable=declarable)
-    others = F.nullif(F.to_json(F.filter("past_runs", lambda run: run["run_no"] != 1)), F.lit("[]"))
-    return widen_history(cards.withColumn("other_runs", others), [1]).selectExpr("* EXCEPT (other_runs)", "other_runs")
+    return with_latest_runs(cards)
 
 
 def named_from_raw_bytes(

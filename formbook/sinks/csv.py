@@ -5,8 +5,10 @@ comma, a quote or a line break. Text is never trimmed, null and empty are both w
 dates are ``yyyyMMdd`` and numbers have no exponent.
 """
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+import json
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from formbook.functions.keys import format_day, meeting_id
 from formbook.functions.numbers import plain_decimal
 from formbook.operators.relational import aliased, union_all
 from formbook.operators.windows import numbered
-from formbook.workspace import materialize, materialize_measured
+from formbook.workspace import materialize_measured
 
 BYTE_ORDER_MARK = "\ufeff"
 FINAL_SUFFIX = ".csv"
@@ -41,9 +43,9 @@ def _formatted(df: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     return df.withColumns({name: _FORMATS[types[name]](name) for name in headers if types[name] in _FORMATS})
 
 
-def _header_record(headers: Mapping[str, str]) -> list[str]:
+def _header_record(headers: Iterable[str]) -> list[str]:
     """List the headers. Spark writes no byte order mark, so the first one carries it."""
-    first, *others = headers.values()
+    first, *others = headers
     return [BYTE_ORDER_MARK + first, *others]
 
 
@@ -55,21 +57,115 @@ def append_csv(df: DataFrame, folder: str, headers: Mapping[str, str], order: Se
     """
     if df.isEmpty():
         return False
-    ordered = _formatted(df, headers).orderBy(*order).selectExpr(*headers).toDF(*_header_record(headers))
+    ordered = _formatted(df, headers).orderBy(*order).selectExpr(*headers).toDF(*_header_record(headers.values()))
     ordered.write.mode("append").options(**_DIALECT, header=True).csv(folder)
     return True
 
 
-def _text_blocks(df: DataFrame, headers: Mapping[str, str], row_order: str) -> DataFrame:
-    """Format and order the records into blocks of ``text`` that sort by ``meeting`` and ``block``."""
-    record = F.to_csv(F.expr(f"struct({', '.join(headers)})"), _DIALECT)
-    records = _formatted(df, headers).select("race_id", row_order, *aliased(meeting=meeting_id(), record=record))
-    # Numbering reads its input more than once. Records that tie share a position and are ordered by their text.
-    return (
-        numbered(materialize(records), ["meeting"], ["race_id", row_order], "position")
-        .groupBy("meeting", *aliased(block=f"position DIV {RECORDS_PER_BLOCK}"))
-        .agg(*aliased(text=r"array_join(sort_array(collect_list(struct(position, record))).record, '\n')"))
-    )
+def csv_text(fields: Column) -> Column:
+    """Write a struct of plain values as fields of a record."""
+    return F.to_csv(fields, _DIALECT)
+
+
+def csv_record(df: DataFrame, columns: Iterable[str]) -> Column:
+    """Write some columns of ``df`` as one record."""
+    types = dict(df.dtypes)
+    return csv_text(F.struct(*(_FORMATS.get(types[name], F.col)(name).alias(name) for name in columns)))
+
+
+def period_of(day: date, file_per: str) -> str:
+    """Name the year, month or day that holds ``day``, as files do."""
+    return day.isoformat().replace("-", "")[: PERIOD_DIGITS[file_per]]
+
+
+@dataclass(frozen=True)
+class CsvRecords:
+    """Records that are formatted and stored, ready for any number of exports.
+
+    Attributes:
+        table: The ``race_id``, ``row_order`` and ``text`` of each record.
+        prefixes: The months that have records, or the days where a file covers a day.
+        digits: How many digits of the race key name a file's period.
+        header: Lists the headers of a period's file.
+    """
+
+    table: DataFrame
+    prefixes: Collection[str]
+    digits: int
+    header: Callable[[str], Sequence[str]]
+
+    def finished_by(self, through: date) -> "CsvRecords":
+        """Keep the records of the months that have ended by the day ``through``."""
+        if through == date.max:
+            return self
+        open_month = period_of(through + timedelta(days=1), "month")
+        finished = [prefix for prefix in self.prefixes if prefix < open_month]
+        return replace(self, table=self.table.where(F.col("race_id") < open_month), prefixes=finished)
+
+    def export(self, folder: str, stem: str, suffix: str = FINAL_SUFFIX, covering: Collection[str] = ()) -> list[str]:
+        """Write ``<stem>_<period><suffix>`` for each period that has records, and return the paths.
+
+        A file appears complete or not at all, and takes over from the one of an earlier run. If a period in
+        ``covering`` has such a file but no records any more, just its header is left.
+
+        Many tasks each write a stretch of a file, and the file system joins their parts. Where it cannot, as on
+        an object store, each file gets one task, which only strings together blocks that were ordered in parallel.
+        """
+        target, periods = Folder(self.table.sparkSession, folder), sorted({key[: self.digits] for key in self.prefixes})
+        names = {period: f"{stem}_{period}{suffix}" for period in (*periods, *covering)}
+        headers = {period: ",".join(_header_record(self.header(period))) for period in names}
+        for period in set(covering) - set(periods):
+            if names[period] in target.names():
+                target.write_text(names[period], f"{headers[period]}\n")
+        if not periods:
+            return []
+        arrange = self._in_stretches if target.can_concatenate() else self._in_one_task_each
+        lines = arrange({period: headers[period] for period in periods}).select("period", "text")
+        with target.staging() as staging:
+            writer = lines.write.mode("append").partitionBy("period").option("maxRecordsPerFile", 0)
+            writer.text(f"{target.path}/{staging}", lineSep="\n")
+            parts = {period: _parts_in_order(target, f"{staging}/period={period}") for period in periods}
+            target.publish({target.concatenate(parts[period]): names[period] for period in periods})
+        return [f"{target.path}/{names[period]}" for period in periods]
+
+    def _with_headers(self, lines: DataFrame, key: str, headers: Mapping[str, str]) -> DataFrame:
+        """Add each period's header as a line whose other columns are null, and which therefore sorts first."""
+        listed = F.from_json(F.lit(json.dumps(headers)), "map<string, string>")
+        first_lines = lines.sparkSession.range(0, 1, numPartitions=1).select(F.explode(listed).alias("period", "text"))
+        return union_all([lines.withColumn("period", F.substring(key, 1, self.digits)), first_lines])
+
+    def _in_stretches(self, headers: Mapping[str, str]) -> DataFrame:
+        order, lines = ["period", "race_id", "row_order"], self._with_headers(self.table, "race_id", headers)
+        return lines.repartitionByRange(*order).sortWithinPartitions(*order, "text")
+
+    def _in_one_task_each(self, headers: Mapping[str, str]) -> DataFrame:
+        # Records that tie share a position and are ordered by their text.
+        blocks = (
+            numbered(self.table.withColumn("meeting", meeting_id()), ["meeting"], ["race_id", "row_order"], "position")
+            .groupBy("meeting", *aliased(block=f"position DIV {RECORDS_PER_BLOCK}"))
+            .agg(*aliased(text=r"array_join(sort_array(collect_list(struct(position, text))).text, '\n')"))
+        )
+        own_task = F.array_position(F.split(F.lit(" ".join(headers)), " "), F.col("period")).cast("int") - 1
+        lines = self._with_headers(blocks, "meeting", headers).repartitionById(len(headers), own_task)
+        return lines.sortWithinPartitions("period", "meeting", "block")
+
+
+def _parts_in_order(target: Folder, subfolder: str) -> list[str]:
+    parts = [name for name in target.names(subfolder) if name.startswith("part-")]
+    return [f"{subfolder}/{name}" for name in sorted(parts, key=lambda name: int(name.split("-")[1]))]
+
+
+def format_records(
+    df: DataFrame, record: Column, header: Callable[[str], Sequence[str]], row_order: str, file_per: str = "year"
+) -> CsvRecords:
+    """Compute each row's ``record``, once. Files will list them by ``race_id`` and then ``row_order``."""
+    if file_per not in PERIOD_DIGITS:
+        raise ValueError(f"a file covers one of {list(PERIOD_DIGITS)}, not {file_per!r}")
+    digits = PERIOD_DIGITS[file_per]
+    prefix = F.substring("race_id", 1, max(digits, PERIOD_DIGITS["month"]))
+    records = df.select("race_id", *aliased(row_order=F.col(row_order), text=record))
+    stored, measured = materialize_measured(records, prefixes=F.collect_set(prefix))
+    return CsvRecords(stored, measured["prefixes"], digits, header)
 
 
 def export_csv(
@@ -82,45 +178,9 @@ def export_csv(
     suffix: str = FINAL_SUFFIX,
     file_per: str = "year",
 ) -> list[str]:
-    """Write ``<stem>_<year><suffix>`` for each year that has rows, and return the paths.
-
-    Records are in order of ``race_id`` and then ``row_order``. A file appears complete or not at all,
-    and takes over from the one of an earlier run.
-
-    One file can have only one writer, so records are formatted and ordered in parallel, once, and each
-    file gets a task of its own that just strings finished blocks together. Where a year is too much
-    even for that, pass ``file_per="month"`` or ``"day"``.
-    """
-    if file_per not in PERIOD_DIGITS:
-        raise ValueError(f"a file covers one of {list(PERIOD_DIGITS)}, not {file_per!r}")
-    period = F.substring("meeting", 1, PERIOD_DIGITS[file_per])
-    blocks = _text_blocks(df, headers, row_order).withColumn("period", period)
-    blocks, measured = materialize_measured(blocks, periods=F.collect_set("period"))
-    if not (periods := measured["periods"]):
-        return []
-    # A period's digits sort before those of all its meetings, which puts the header first.
-    listed = F.split(F.lit(" ".join(periods)), " ")
-    header_blocks = df.sparkSession.range(0, 1, numPartitions=1).select(F.explode(listed).alias("period"))
-    header_blocks = header_blocks.select("*", *aliased(meeting="period", text=F.lit(",".join(_header_record(headers)))))
-    blocks = (
-        union_all([blocks, header_blocks])
-        .repartitionById(len(periods), F.array_position(listed, F.col("period")).cast("int") - 1)
-        .sortWithinPartitions("period", "meeting", "block")
-        .select("period", "text")
-    )
-    target = Folder(df.sparkSession, folder)
-    with target.staging() as staging:
-        writer = blocks.write.mode("append").partitionBy("period").option("maxRecordsPerFile", 0)
-        writer.text(f"{target.path}/{staging}", lineSep="\n")
-        final_names = {
-            f"{staging}/{period}/{part}": f"{stem}_{period.removeprefix('period=')}{suffix}"
-            for period in target.names(staging)
-            if period.startswith("period=")
-            for part in target.names(f"{staging}/{period}")
-            if part.startswith("part-")
-        }
-        target.publish(final_names)
-    return [f"{target.path}/{name}" for name in final_names.values()]
+    """Write the columns in ``headers`` as :meth:`CsvRecords.export` does: a file per year, month or day with rows."""
+    records = format_records(df, csv_record(df, headers), lambda period: list(headers.values()), row_order, file_per)
+    return records.export(folder, stem, suffix)
 
 
 def export_snapshot(

@@ -61,12 +61,19 @@ def stream_cards_ingest(tables: Tables) -> Rows:
     return (omit(row, "runs") | {"past_count": len(row["runs"])} for row in dataset_rows(tables, "cards"))
 
 
+def _with_latest_run(entrant: dict) -> dict:
+    latest = {f"prev1_{name}": entrant["runs"].get(1, {}).get(name) for name in PAST_FIELDS}
+    others = [
+        {"run_no": run_no} | {name: run[name] for name in PAST_FIELDS if run[name] is not None}
+        for run_no, run in sorted(entrant["runs"].items())
+        if run_no != 1
+    ]
+    listed = json.dumps(others, ensure_ascii=False, separators=(",", ":")) if others else None
+    return omit(entrant, "runs", "capture_id") | latest | {"other_runs": listed}
+
+
 def race_cards(tables: Tables) -> Rows:
-    entrants = dataset_rows(tables, "cards")
-    numbers = {number for entrant in entrants for number in entrant["runs"]}
-    for entrant in entrants:
-        past = {f"prev{n}_{name}": entrant["runs"].get(n, {}).get(name) for n in numbers for name in PAST_FIELDS}
-        yield omit(entrant, "runs", "capture_id") | past
+    return map(_with_latest_run, dataset_rows(tables, "cards"))
 
 
 def card_past_runs(tables: Tables) -> Rows:
@@ -226,15 +233,7 @@ def payouts_from_raw_bytes(tables: Tables) -> Rows:
 
 
 def cards_from_raw_bytes(tables: Tables) -> Rows:
-    for entrant in _raw_rows(tables, "cards"):
-        latest = {f"prev1_{name}": entrant["runs"].get(1, {}).get(name) for name in PAST_FIELDS}
-        others = [
-            {"run_no": run_no} | {name: run[name] for name in PAST_FIELDS if run[name] is not None}
-            for run_no, run in sorted(entrant["runs"].items())
-            if run_no != 1
-        ]
-        listed = json.dumps(others, ensure_ascii=False, separators=(",", ":")) if others else None
-        yield omit(entrant, "runs") | latest | {"other_runs": listed}
+    return map(_with_latest_run, _raw_rows(tables, "cards"))
 
 
 def _guessed(body: bytes) -> str:
@@ -261,6 +260,40 @@ def datasets_save(tables: Tables) -> Rows:
     return (omit(row, "rows_at_stop") for row in datasets_save_and_resume(tables))
 
 
+def changes_between(earlier: list[dict], later: list[dict]) -> Rows:
+    for dataset, kind in DATASET_KINDS.items():
+        typed = {"results": typed_result, "payouts": typed_payout}.get(dataset, dict)
+
+        def record(row: dict) -> dict:
+            past = {(number, name): text for number, run in row.get("runs", {}).items() for name, text in run.items()}
+            values = omit(typed(row), "runs", "capture_id") | past
+            return {name: value for name, value in values.items() if value not in (None, "")}
+
+        old, new = (grouped(map(record, pages.extracted(seen, dataset)), "race_id") for seen in (earlier, later))
+        was_current = {page["capture_id"] for page in current_pages(earlier, kind)}
+        for month, own in grouped(current_pages(later, kind), lambda page: page["race_id"][:6]).items():
+            races = [(old.get(page["race_id"], []), new.get(page["race_id"], [])) for page in own]
+            yield dict(
+                dataset=dataset,
+                race_month=day(f"{month}01"),
+                changed_pages=sum(page["capture_id"] not in was_current for page in own),
+                rows_before=sum(len(before) for before, _ in races),
+                row_count=sum(len(after) for _, after in races),
+                races_added=sum(before == [] != after for before, after in races),
+                races_removed=sum(before != [] == after for before, after in races),
+                races_changed=sum([] != before != after != [] for before, after in races),
+            )
+
+
+def datasets_update(tables: Tables) -> Rows:
+    return changes_between([], tables["race_pages"])
+
+
+def datasets_catch_up(tables: Tables) -> Rows:
+    captures = tables["race_pages"]
+    return changes_between([row for row in captures if row["fetched_at"].date() < date(2026, 2, 9)], captures)
+
+
 def dataset_change_feed(tables: Tables) -> Rows:
     def monday(capture: dict) -> date:
         return capture["fetched_at"].date() - timedelta(capture["fetched_at"].weekday())

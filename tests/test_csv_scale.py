@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from formbook.datasets import PAYOUTS
+from formbook.files import Folder
 from formbook.operators import windows
 from formbook.plans.exports.writing import cards_csv_export
 from formbook.sinks.csv import export_csv
@@ -17,6 +19,12 @@ HEADERS = {"race_id": "race", "id": "row"}
 YEARS = range(2000, 2020)
 
 
+@pytest.fixture
+def object_store(monkeypatch):
+    """Write as to a file system that cannot join files."""
+    monkeypatch.setattr(Folder, "can_concatenate", lambda folder: False)
+
+
 def races_over_years(spark):
     return spark.range(200).withColumn("race_id", F.expr(f"({YEARS.start} + id % {len(YEARS)}) || '01050601'"))
 
@@ -42,7 +50,7 @@ def test_an_export_computes_each_input_row_once(spark, tmp_path):
     assert computed.value == rows.count()
 
 
-def test_an_outsize_meeting_is_numbered_by_many_tasks(spark, tmp_path, monkeypatch, configure):
+def test_an_outsize_meeting_is_numbered_by_many_tasks(spark, tmp_path, monkeypatch, configure, object_store):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     stored, store = [], windows.materialize
     monkeypatch.setattr(windows, "WINDOW_ROWS", 100)
@@ -55,7 +63,7 @@ def test_an_outsize_meeting_is_numbered_by_many_tasks(spark, tmp_path, monkeypat
     assert tasks and max(tasks.values()) < len(rows) / 3
 
 
-def test_no_two_years_share_a_writing_task(spark, tmp_path, monkeypatch):
+def test_no_two_years_share_a_writing_task(spark, tmp_path, monkeypatch, object_store):
     placed, write = [], DataFrameWriter.text
 
     def place_and_write(writer, *arguments, **options):
@@ -67,6 +75,31 @@ def test_no_two_years_share_a_writing_task(spark, tmp_path, monkeypatch):
     assert len(set(placed)) == len({block.task for block in placed}) == len(YEARS)
 
 
+@pytest.mark.parametrize("native_concat", [False, True])
+def test_many_tasks_write_a_year_as_a_single_one_would(spark, tmp_path, monkeypatch, configure, native_concat):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    hot_or_not = "if(id % 3 = 0, '202406010601', '2024' || lpad(string(id % 12 + 1), 2, '0') || '050601')"
+    rows = spark.range(3000).selectExpr(f"{hot_or_not} AS race_id", "id DIV 9 AS place", "'a\\n,' || -id AS id")
+    open_folder, concatenate, joined = Folder.__init__, Folder.concatenate, []
+
+    def without_checksums(folder, *arguments):
+        open_folder(folder, *arguments)
+        folder._fs = folder._fs.getRawFileSystem()
+
+    with monkeypatch.context() as patch:
+        if native_concat:
+            patch.setattr(Folder, "__init__", without_checksums)
+        patch.setattr("formbook.files.PARTS_AT_ONCE", 3)
+        patch.setattr(Folder, "concatenate", lambda folder, parts: joined.append(parts) or concatenate(folder, parts))
+        export_csv(rows, str(tmp_path), "parts", HEADERS, "place")
+    monkeypatch.setattr(Folder, "can_concatenate", lambda folder: False)
+    export_csv(rows, str(tmp_path), "whole", HEADERS, "place")
+
+    assert len(joined[0]) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert (tmp_path / "parts_2024.csv").read_bytes() == (tmp_path / "whole_2024.csv").read_bytes()
+    assert sorted(path.name for path in tmp_path.glob("[!.]*")) == ["parts_2024.csv", "whole_2024.csv"]
+
+
 def test_monthly_card_files_add_up_to_the_yearly_ones(spark, runs, tables, tmp_path):
     yearly = runs[cards_csv_export]
     report = cards_csv_export(spark, tables.data_dir, output=str(tmp_path), file_per="month")
