@@ -6,7 +6,7 @@ from formbook.plans.exports import recovery, writing
 from formbook.plans.extraction import card_contents, dataset_runs, page_contents, raw_pages, summaries
 from formbook.plans.form import card_form, connections, horses, measures, rivals
 from formbook.plans.inspection import card_steps, fetch_steps, page_steps, saved_steps
-from formbook.plans.loads import backfill, change_feed, consolidation, full_load, merges, saving_run
+from formbook.plans.loads import backfill, catch_up, change_feed, consolidation, full_load, merges, saving_run
 from formbook.plans.models import anomalies, forecasts, race_time, running_styles, walk_forward
 from formbook.plans.quality import amendments, coverage, cross_checks, identities, name_history, page_audits, validation
 from formbook.plans.ratings import effects, elo, strengths
@@ -33,6 +33,7 @@ JOBS_BY_TOPIC = {
     ),
     "crawl": (
         archive.archive_compaction,
+        archive.archive_division,
         archive.page_outcomes,
         planning.race_manifest,
         planning.refetch_list,
@@ -55,6 +56,8 @@ JOBS_BY_TOPIC = {
         backfill.results_backfill_resume,
         saving_run.datasets_save,
         saving_run.datasets_save_and_resume,
+        catch_up.datasets_update,
+        catch_up.datasets_catch_up,
         change_feed.dataset_change_feed,
         consolidation.results_from_all_sources,
         full_load.archive_full_load,
@@ -69,6 +72,7 @@ JOBS_BY_TOPIC = {
         page_ingest.stream_cards_ingest,
         crawl_monitor.stream_meeting_progress,
         crawl_monitor.stream_fetch_health,
+        crawl_monitor.stream_fetch_log,
         named_log.stream_named_append,
         saved_rows.stream_card_result_match,
         saved_rows.stream_jockey_standings,
@@ -94,6 +98,7 @@ JOBS_BY_TOPIC = {
         fetch_steps.archived_captures,
         fetch_steps.status_counts,
         fetch_steps.requested_pages,
+        fetch_steps.current_page_digests,
         card_steps.card_field_sizes,
         card_steps.card_labels,
         card_steps.card_entrants,

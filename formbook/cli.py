@@ -25,15 +25,16 @@ OPTION_HELP = {
     "venues": "venue codes 01-10, in the order wanted",
     "through": "the day, as yyyyMMdd, by which a month must be over",
     "file_per": "what one CSV file covers: year, month or day",
-    "run_numbers": "the past runs that get columns; without it, all that occur",
+    "run_numbers": "the past runs that get columns; without it, a file has all that occur in its year",
     "charset": "decode every page with this, whatever it declares",
     "page_folder": "read a mirror of the site instead of the raw_captures table",
     "writes": "how many appends to serve the requests in",
     "windows_charsets": "also honour a page that declares Windows-31J or cp932",
     "dataset": "named, results, payouts or cards",
     "datasets": "any of named, results, payouts and cards; without it, all four",
-    "pages_per_step": "how many pages to parse, in whole months, before saving",
+    "pages_per_step": "how many pages to parse, in whole months of one year, before saving",
     "stop_after": "the last day, as yyyyMMdd, that the first run handles",
+    "fetched_before": "the UTC day, as yyyyMMdd, from which captures count as not yet arrived",
     "stop_in_year": "the year in which the first run is stopped",
     "follow": "take in the files added to the table's folder since the last run, instead of replaying it",
     "holdout_year": "the first year that is forecast rather than learnt from",

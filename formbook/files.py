@@ -1,12 +1,17 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from itertools import batched
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 _STAGING = "_staging"
+_CONCAT = "fs.capability.paths.concat"
+# This bounds the size of one request to the file system.
+PARTS_AT_ONCE = 500
 
 
 class Folder:
@@ -14,6 +19,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
+        self._on_one_machine = re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
         self._gateway = spark.sparkContext._gateway
         self._settings = spark._jsc.hadoopConfiguration()
         self._hadoop_path = self._hadoop_class("Path")
@@ -37,6 +43,44 @@ class Folder:
         """Create an empty file, failing if another writer already has."""
         self._fs.create(self._entry(name), False).close()
 
+    def read_text(self, name: str) -> str:
+        """Read a small file."""
+        with closing(self._fs.open(self._entry(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small file, which appears complete or not at all."""
+        with self.staging() as staging:
+            with closing(self._fs.create(self._entry(f"{staging}/text"))) as stream:
+                stream.write(text.encode())
+            self.publish({f"{staging}/text": name})
+
+    def can_concatenate(self) -> bool:
+        """Tell whether files can be joined without sending them anywhere: as on HDFS, or on a local session's disk."""
+        if self._fs.getUri().getScheme() == "file":
+            return self._on_one_machine
+        return self._fs.hasPathCapability(self._entry(""), _CONCAT)
+
+    def concatenate(self, parts: Sequence[str]) -> str:
+        """Join non-empty files of one staging folder in the given order, and return the name of the result."""
+        if len(parts) == 1:
+            return parts[0]
+        if len(parts) > PARTS_AT_ONCE:
+            return self.concatenate([self.concatenate(group) for group in batched(parts, PARTS_AT_ONCE)])
+        name = f"{parts[0]}.joined"
+        joined, sources = self._entry(name), self._gateway.new_array(self._hadoop_path, len(parts))
+        for at, part in enumerate(parts):
+            sources[at] = self._entry(part)
+        if self._fs.hasPathCapability(joined, _CONCAT):
+            self.create_marker(name)
+            self._fs.concat(joined, sources)
+        else:
+            with closing(self._fs.create(joined)) as target:
+                for source in sources:
+                    with closing(self._fs.open(source)) as stream:
+                        stream.transferTo(target)
+        return name
+
     def publish(self, targets: dict[str, str]) -> None:
         """Give finished files their final names, each taking over from an earlier version."""
         context = self._hadoop_class("FileContext").getFileContext(self._fs.getUri(), self._settings)

@@ -19,6 +19,15 @@ def utc_hour_start(instant: ColumnOrName) -> Column:
     return F.timestamp_seconds(period_no(instant, SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
 
 
+def _utc_day(instant: ColumnOrName) -> Column:
+    return F.date_from_unix_date(period_no(instant, SECONDS_PER_DAY).cast("int"))
+
+
 def utc_week_start(instant: ColumnOrName) -> Column:
     """Return the Monday of the UTC week."""
-    return F.trunc(F.date_from_unix_date(period_no(instant, SECONDS_PER_DAY).cast("int")), "week")
+    return F.trunc(_utc_day(instant), "week")
+
+
+def utc_month_start(instant: ColumnOrName) -> Column:
+    """Return the first day of the UTC month."""
+    return F.trunc(_utc_day(instant), "month")

@@ -1,7 +1,7 @@
 """Merge new results into a stored table, a whole race at a time.
 
-A merge writes only the incoming races and becomes visible at once, so one that stops leaves the
-table as it was.
+A merge rewrites only the months of the incoming races and becomes visible at once, so one that
+stops leaves the table as it was.
 """
 
 from collections.abc import Sequence
@@ -10,19 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.datasets import RESULTS
+from formbook.functions.keys import race_month
 from formbook.operators.extraction import extract, typed_rows
 from formbook.operators.relational import aliased, coerce_numeric, slices
 from formbook.operators.saved_rows import current_rows, keyless_rows
 from formbook.operators.windows import numbered
-from formbook.sinks.keyed_store import KeyedStore
+from formbook.sinks.monthly import MonthlyTables
 from formbook.sinks.tables import append_report
 from formbook.sources.tables import read_table
-from formbook.workspace import output_folder
+from formbook.workspace import materialize, output_folder
 
 
-def loaded_results(spark: SparkSession, folder: str) -> KeyedStore:
+def loaded_results(spark: SparkSession, folder: str) -> MonthlyTables:
     """Open the results table in which each race has the rows of its greatest load."""
-    return KeyedStore(spark, f"{folder}/loaded", [RESULTS.name], keys=["race_id"], version=["load_id"])
+    return MonthlyTables(spark, f"{folder}/loaded", [RESULTS.name], ["race_id"], race_month(), version=["load_id"])
 
 
 def _merge_batches(saved: DataFrame, batches: Sequence[DataFrame], folder: str) -> DataFrame:
@@ -30,7 +31,8 @@ def _merge_batches(saved: DataFrame, batches: Sequence[DataFrame], folder: str)
     append_report(keyless_rows(saved), f"{folder}/quarantine")
     table, columns = loaded_results(saved.sparkSession, folder), ["row_id", "load_id", *RESULTS.headers]
     for loads in batches:
-        table.commit(table.next_batch_id(), coerce_numeric(current_rows(loads).select(*columns), RESULTS.numeric))
+        typed = coerce_numeric(current_rows(loads).select(*columns), RESULTS.numeric)
+        table.merge(table.next_batch_id(), materialize(typed))
     return table.read().select(*columns)
 
 
@@ -76,15 +78,15 @@ def results_refresh_from_pages(spark: SparkSession, data_dir: str, *, output: st
     """
     folder = output_folder(spark, output)
     columns = ["race_id", "race_date", "row_no", "origin", *RESULTS.fields]
-    history = KeyedStore(spark, f"{folder}/history", [RESULTS.name], keys=["race_id"])
+    history = MonthlyTables(spark, f"{folder}/history", [RESULTS.name], ["race_id"], race_month())
     if not history.has_batch(0):
         saved = coerce_numeric(current_rows(read_table(spark, data_dir, "result_rows")), RESULTS.numeric)
         in_order = numbered(saved, ["race_id"], ["row_id"], "row_no")
-        history.commit(0, in_order.withColumn("origin", F.lit("saved")).select(*columns))
+        history.merge(0, in_order.withColumn("origin", F.lit("saved")).select(*columns))
 
     extracted = typed_rows(extract(read_table(spark, data_dir, "race_pages"), RESULTS, output=folder), RESULTS)
     incoming = extracted.withColumn("origin", F.lit("page")).select(*columns)
     before = history.read()
-    history.commit(history.next_batch_id(), incoming)
+    history.merge(history.next_batch_id(), incoming)
     append_report(_count_changes(before, incoming), f"{folder}/reports/refreshed_races")
     return history.read()

@@ -1,120 +1,155 @@
-"""Extract datasets to CSV in order of day, saving as the run goes, so that a stopped run can resume."""
+"""Extract datasets to CSV in order of day, saving as the run goes, and keep the files up with the archive."""
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from datetime import date, timedelta
+import logging
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from datetime import date
 from functools import partial
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.datasets import CARDS, DATASETS, NAMED, Dataset, dataset_named
-from formbook.datasets.past_runs import history_headers, run_numbers_by_year, widen_history
+from formbook.datasets import DATASETS, NAMED, Dataset, dataset_named
 from formbook.files import Folder
-from formbook.functions.keys import race_month, race_year
-from formbook.operators.captures import race_captures
-from formbook.operators.extraction import extract, text_rows
+from formbook.functions.keys import race_month
+from formbook.operators.captures import fetch_captures, race_captures
+from formbook.operators.extraction import PAGE_COLUMNS, gate_meetings, parse_pages, text_rows
 from formbook.operators.relational import aliased, coerce_numeric
-from formbook.plans.loads.steps import PAGES_PER_STEP, month_steps, pages_per_month
+from formbook.plans.loads.ledger import Ledger, MonthInput, month_inputs
+from formbook.plans.loads.steps import PAGES_PER_STEP, month_steps
 from formbook.session import concurrently
-from formbook.sinks.csv import FINAL_SUFFIX, SNAPSHOT_SUFFIX, export_csv, export_snapshot, in_finished_month
-from formbook.sources.archive import RaceRange, read_day
+from formbook.sinks.csv import FINAL_SUFFIX, SNAPSHOT_SUFFIX, period_of
+from formbook.sinks.dataset_files import dataset_records
+from formbook.sinks.monthly import MonthlyTables
+from formbook.sources.archive import RaceRange, in_months, in_ranges, read_day
 from formbook.sources.csv_files import read_raw_records
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize, output_folder
 
+log = logging.getLogger(__name__)
 
-def _days(step: str) -> RaceRange:
-    return RaceRange(*map(date.fromisoformat, step.split("_")))
 
-
-def _layouts(rows: DataFrame, dataset: Dataset) -> Iterator[tuple[DataFrame, Mapping[str, str]]]:
-    """Split rows by the headers of their yearly files. A year's cards have columns for that year's run numbers."""
-    if dataset is not CARDS:
-        yield rows, dataset.headers
-        return
-    years = defaultdict(list)
-    for year, numbers in run_numbers_by_year(rows).items():
-        years[tuple(numbers)].append(year)
-    for numbers, alike in years.items():
-        yield widen_history(rows.where(race_year().isin(alike)), numbers), {**CARDS.headers, **history_headers(numbers)}
+def _year_end(day: date) -> date:
+    return date(day.year, 12, 31)
 
 
 class SavingRun:
-    """The extraction of some datasets into ``folder``, which goes on from wherever an earlier run stopped.
+    """The extraction of some datasets into ``folder``, which does only what earlier runs there have left to do.
 
-    A step is a range of days. Its parsed pages appear under ``progress/saved`` by one rename, its CSV files
-    follow, each by a rename to a name that the step fixes, and a marker in ``progress/published`` ends it.
-    So a restart parses no saved page again, and repeating the files of a stopped step doubles nothing.
-    """
+    A run fingerprints the current pages of each month, from the narrow columns, and takes on the months whose
+    fingerprint is not the one in the ledger. So it is all the same whether a month was never reached, was cut
+    short by a stop, or has had late or amended pages since, whenever those were fetched.
 
-    def __init__(self, archive: DataFrame, datasets: Sequence[Dataset], folder: str):
-        self._spark, self._archive, self._datasets = archive.sparkSession, archive, datasets
-        self._output, self._progress = Folder(self._spark, folder), Folder(self._spark, f"{folder}/progress")
-        selection = "+".join(sorted(dataset.name for dataset in datasets))
-        if not (earlier := self._progress.names("datasets")):
-            self._progress.create_marker(f"datasets/{selection}")
-        elif earlier != [selection]:
-            raise ValueError(f"{folder} holds a run of {earlier[0]}, not of {selection}")
-
-    def advance(self, through: date | None = None, pages_per_step: int = PAGES_PER_STEP) -> None:
-        """Handle the days that are left up to ``through``, by default to the end of the archive's last year."""
-        saved = self._progress.names("saved")
-        for step in sorted(set(saved) - set(self._progress.names("published"))):
-            self._publish(step)
-        first = _days(saved[-1]).last_day + timedelta(days=1) if saved else date.min
-        captures = race_captures(self._archive, *(dataset.kind for dataset in self._datasets))
-        pages = pages_per_month(captures.where(RaceRange(first, through or date.max).covers_url()))
-        if not (reached := [*(_days(step).last_day for step in saved), *pages]):
-            return
-        ends = [RaceRange.of_months(months[0], months[-1]).last_day for months in month_steps(pages, pages_per_step)]
-        for last in ends[:-1]:
-            self._publish(self._save(RaceRange(first, last)))
-            first = last + timedelta(days=1)
-        if first <= (last := through or date(max(reached).year, 12, 31)):
-            self._publish(self._save(RaceRange(first, last)))
-
-    def _save(self, days: RaceRange) -> str:
-        step = f"{days.first_day}_{days.last_day}"
-        pages = extract(self._archive.where(days.covers_url()), *self._datasets, output=self._output.path)
-        saved = Folder(self._spark, f"{self._progress.path}/saved")
-        with saved.staging() as staging:
-            pages.write.parquet(f"{saved.path}/{staging}/{step}")
-            saved.publish({f"{staging}/{step}": step})
-        return step
-
-    def _saved_pages(self, steps: Sequence[str]) -> DataFrame:
-        return self._spark.read.parquet(*(f"{self._progress.path}/saved/{step}" for step in steps))
-
-    def _exports(self, dataset: Dataset, step: str) -> Iterator[Callable[[], object]]:
-        """Append the step's named rows; for other datasets finish its whole years and snapshot the open one."""
-        days, folder = _days(step), self._output.path
-        if dataset is NAMED:
-            rows, stem = text_rows(self._saved_pages([step]), NAMED), f"{NAMED.name}-through-{days.last_day}"
-            yield partial(export_csv, rows, f"{folder}/{NAMED.name}", stem, NAMED.headers, "row_no")
-            return
-        steps = [name for name in self._progress.names("saved") if _days(name).last_day.year >= days.first_day.year]
-        rows = text_rows(self._saved_pages(steps), dataset).where(race_year() >= days.first_day.year)
-        year_is_over = in_finished_month(days.last_day, F.make_date(race_year(), F.lit(12), F.lit(31)))
-        for part, headers in _layouts(rows, dataset):
-            target = folder, dataset.name, headers, "row_no"
-            yield partial(export_csv, coerce_numeric(part.where(year_is_over), dataset.numeric), *target)
-            if days.last_day < date(days.last_day.year, 12, 31):
-                yield partial(export_snapshot, part.where(~year_is_over), *target, days.last_day)
-
-    def _publish(self, step: str) -> None:
-        concurrently(self._spark, *(export for dataset in self._datasets for export in self._exports(dataset, step)))
-        self._progress.create_marker(f"published/{step}")
+    A step covers months of one year. It parses the pages that no step has, merges them into ``progress/pages``,
+    writes the files that show these months, and enters them in the ledger. Each of those appears by a rename, so
+    after a stop anywhere all is readable, no saved page is parsed again and no record is doubled. A saved page
+    stays until a later capture replaces it, even if the archive lets it go.
+    """
 
-    def report(self) -> DataFrame:
-        """Count the races and records in the files by dataset and month. A finished file supersedes its snapshot."""
+    def __init__(self, archive: DataFrame, datasets: Sequence[str] | None, folder: str):
+        self._spark, self._archive = archive.sparkSession, archive
+        self.datasets = [dataset_named(name) for name in dict.fromkeys(datasets or DATASETS)]
+        self._output, progress = Folder(self._spark, folder), Folder(self._spark, f"{folder}/progress")
+        self._ledger = Ledger(progress, (dataset.name for dataset in self.datasets))
+        page_key, version = ["kind", "race_id"], ["fetched_at", "capture_id"]
+        self._pages = MonthlyTables(self._spark, f"{progress.path}/pages", ["pages"], page_key, race_month(), version)
+
+    def advance(self, through: date = date.max, pages_per_step: int = PAGES_PER_STEP) -> None:
+        """Bring the files up to date with the archive's races up to the day ``through``."""
+        for day in self.saves([through], pages_per_step):
+            log.info("%s is up to date through %s", self._output.path, day)
+
+    def saves(self, days: Sequence[date], pages_per_step: int = PAGES_PER_STEP) -> Iterator[date]:
+        """Work up to each of ``days`` in turn, and yield the day reached whenever all up to it is saved."""
+        kinds = sorted({dataset.kind for dataset in self.datasets})
+        for through in days:
+            captures = race_captures(in_ranges(self._archive, RaceRange(last_day=through)), *kinds).where("accepted")
+            current = materialize(self._current_pages(captures))
+            stale = [month for month in month_inputs(current) if not self._ledger.is_current(month)]
+            for months, last_day in self._steps(stale, through, pages_per_step):
+                self._parse(captures, current, months)
+                self._publish(months, last_day)
+                if last_day < through:
+                    yield last_day
+            yield through
+
+    def saved_pages(self) -> DataFrame:
+        """List the capture that each saved page was parsed from."""
+        saved = self._pages.read() if self._pages.has_batch(0) else race_captures(self._archive).limit(0)
+        return saved.select(*PAGE_COLUMNS)
+
+    def _current_pages(self, captures: DataFrame) -> DataFrame:
+        offered = captures.select(*PAGE_COLUMNS, F.lit(False).alias("is_parsed"))
+        known = offered.unionByName(self.saved_pages().withColumn("is_parsed", F.lit(True)))
+        latest = known.groupBy("kind", "race_id").agg(*aliased(page="max(struct(fetched_at, capture_id, is_parsed))"))
+        return latest.select("kind", "race_id", "page.capture_id", "page.is_parsed")
+
+    def _steps(
+        self, stale: Sequence[MonthInput], through: date, pages_per_step: int
+    ) -> Iterator[tuple[list[MonthInput], date]]:
+        """Cut the stale months into steps, each with its last day. A year that was left open gets one in any case."""
+        work, reached = Counter(), self._ledger.handled_through
+        if reached and reached < min(through, _year_end(reached)):
+            work[reached.replace(day=1)] = 0
+        for month in stale:
+            work[month.month] += month.unparsed
+        steps = list(month_steps(dict(sorted(work.items())), pages_per_step))
+        for step, following in zip_longest(steps, steps[1:]):
+            ends_year = following is None or following[0].year > step[0].year
+            last_day = _year_end(step[0]) if ends_year else RaceRange.of_months(step[0], step[-1]).last_day
+            yield [month for month in stale if month.month in step], min(last_day, through)
+
+    def _parse(self, captures: DataFrame, current: DataFrame, months: Sequence[MonthInput]) -> None:
+        if lacking := sorted({month.month for month in months if month.unparsed}):
+            wanted = current.where(~F.col("is_parsed") & race_month().isin(lacking))
+            pages = fetch_captures(in_months(captures, lacking), wanted)
+            self._pages.merge(self._pages.next_batch_id(), parse_pages(pages, *self.datasets, output=self._output.path))
+
+    def _publish(self, months: Sequence[MonthInput], last_day: date) -> None:
+        before = self._ledger.handled_through or date.min
+        reached, exports = max(before, last_day), []
+        for dataset in self.datasets:
+            changed = [month.month for month in months if month.kind == dataset.kind]
+            if dataset is NAMED and changed:
+                exports.append(partial(self._write_named, changed))
+            elif dataset is not NAMED and (changed or (before < last_day and before.year == last_day.year)):
+                exports.append(partial(self._write_year, dataset, last_day.year, reached))
+        concurrently(self._spark, *exports)
+        self._ledger.record(months, reached)
+
+    def _rows(self, dataset: Dataset, months: Sequence[date]) -> DataFrame:
+        pages = self._pages.read(months=months).where(F.col("kind") == dataset.kind)
+        return text_rows(gate_meetings(pages, dataset), dataset)
+
+    def _write_named(self, months: Sequence[date]) -> None:
+        records = dataset_records(self._rows(NAMED, months), NAMED, file_per="month")
+        covered = [period_of(month, "month") for month in months]
+        records.export(f"{self._output.path}/{NAMED.name}", NAMED.name, covering=covered)
+
+    def _write_year(self, dataset: Dataset, year: int, reached: date) -> None:
+        months = [date(year, number, 1) for number in range(1, 13)]
+        rows, covered = self._rows(dataset, months), [period_of(months[0], "year")]
+        if reached >= _year_end(months[0]):
+            records, suffix = dataset_records(coerce_numeric(rows, dataset.numeric), dataset), FINAL_SUFFIX
+        else:
+            records, suffix = dataset_records(rows, dataset).finished_by(reached), SNAPSHOT_SUFFIX
+        records.export(self._output.path, dataset.name, suffix, covering=covered)
+
+    def records(self) -> DataFrame:
+        """Read the files back as ``read_raw_records`` does, with ``dataset``. A finished file hides its snapshot."""
         names = [*self._output.names(), *(f"{NAMED.name}/{name}" for name in self._output.names(NAMED.name))]
         files = {name for name in names if name.endswith(FINAL_SUFFIX)}
         files -= {name.removesuffix(FINAL_SUFFIX) + SNAPSHOT_SUFFIX for name in files}
+        records = read_raw_records(self._spark, [f"{self._output.path}/{name}" for name in sorted(files)])
+        return records.withColumn("dataset", F.regexp_extract("file_name", "^[a-z]+", 0))
+
+    def report(self) -> DataFrame:
+        """Count the races and records in the files, by dataset and month."""
         return (
-            read_raw_records(self._spark, [f"{self._output.path}/{name}" for name in sorted(files)])
+            self.records()
             .where("record_no > 0")
-            .select(*aliased(dataset="regexp_extract(file_name, '^[a-z]+', 0)", race_id="left(csv_record, 12)"))
+            .withColumn("race_id", F.substring("csv_record", 1, 12))
             .groupBy("dataset", race_month().alias("race_month"))
             .agg(*aliased(races="count(DISTINCT race_id)", row_count="count(*)"))
         )
@@ -129,14 +164,13 @@ def datasets_save(
     pages_per_step: int = PAGES_PER_STEP,
     output: str | None = None,
 ) -> DataFrame:
-    """Extract datasets to CSV, saving as the run goes, from wherever an earlier run into the output stopped.
+    """Extract datasets to CSV, saving as the run goes; a rerun redoes only the months whose pages have changed.
 
-    Named results are appended step by step. The others get a file per finished year, and for a year that
-    ``end`` leaves open a text snapshot of its finished months.
+    Named results grow by a file per month. The others get a file per year, and for a year that ``end`` leaves
+    open a text snapshot of its finished months. Whatever runs came before, the files end up as a fresh run's.
     """
-    chosen = [dataset_named(name) for name in dict.fromkeys(datasets or DATASETS)]
-    through = None if end is None else read_day(end)
-    run = SavingRun(read_table(spark, data_dir, "race_pages"), chosen, output_folder(spark, output))
+    through = date.max if end is None else read_day(end)
+    run = SavingRun(read_table(spark, data_dir, "race_pages"), datasets, output_folder(spark, output))
     run.advance(through, pages_per_step)
     return run.report()
 
@@ -150,9 +184,12 @@ def datasets_save_and_resume(
     output: str | None = None,
 ) -> DataFrame:
     """Rehearse a saving run that stops in mid-month and is resumed; compare its files at the stop and at the end."""
-    folder = output_folder(spark, output)
-    stopped = datasets_save(spark, data_dir, datasets=datasets, end=stop_after, output=folder)
-    at_stop = materialize(stopped.selectExpr("dataset", "race_month", "row_count AS rows_at_stop"))
+    folder, stop = output_folder(spark, output), read_day(stop_after)
+    stopped = SavingRun(read_table(spark, data_dir, "race_pages"), datasets, folder)
+    for day in stopped.saves([stop, date.max]):
+        if day == stop:
+            break
+    at_stop = materialize(stopped.report().selectExpr("dataset", "race_month", "row_count AS rows_at_stop"))
     finished = datasets_save(spark, data_dir, datasets=datasets, output=folder)
     return finished.join(at_stop, ["dataset", "race_month"], "left").selectExpr(
         "dataset", "race_month", "zeroifnull(rows_at_stop) AS rows_at_stop", "races", "row_count"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from formbook.functions.keys import race_month
 
-# Each step scans the archive once, so months with few pages share one.
+# Each step scans the archive once, so the months of a year share one while they have few pages.
 PAGES_PER_STEP = 1_000_000
 
 
@@ -17,9 +17,12 @@ def pages_per_month(labelled: DataFrame) -> dict[date, int]:
 
 
 def month_steps(pages: Mapping[date, int], pages_per_step: int) -> Iterator[list[date]]:
-    """Group consecutive months until they have ``pages_per_step`` pages between them."""
+    """Group consecutive months until they have ``pages_per_step`` pages between them, or their year ends."""
     step, size = [], 0
     for month, count in pages.items():
+        if step and month.year > step[0].year:
+            yield step
+            step, size = [], 0
         step.append(month)
         size += count
         if size >= pages_per_step:

@@ -13,7 +13,7 @@ SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording the Python call site of every expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streams remember every capture they have seen, which is more than fits on the heap.
+    # Streams have no watermarks, so their state can outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

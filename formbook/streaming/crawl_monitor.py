@@ -2,15 +2,18 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
-from formbook.functions.keys import RACES_PER_MEETING, meeting_id, race_no
-from formbook.functions.times import utc_hour_start
+from formbook.functions.keys import RACES_PER_MEETING, meeting_id, race_month, race_no
+from formbook.functions.times import utc_hour_start, utc_month_start
 from formbook.operators.captures import label_captures, race_captures
 from formbook.operators.relational import aliased
-from formbook.sinks.keyed_store import KeyedStore
-from formbook.streaming.feed import FETCHES_ONLY, Narrowing, only_columns, publish_updates, run_stream, without_copies
+from formbook.sinks.monthly import MonthlyTables
+from formbook.sources.tables import SCHEMAS
+from formbook.streaming.feed import FETCHES_ONLY, Narrowing, only_columns, publish_updates, run_stream
+from formbook.streaming.seen_ids import without_copies
 from formbook.workspace import output_folder
 
 
@@ -74,11 +77,12 @@ def _monitor(
     narrow: Narrowing,
     aggregate: Callable[[DataFrame], DataFrame],
     keys: list[str],
+    month: Column,
     output: str | None,
     follow: bool,
 ) -> DataFrame:
     folder = output_folder(spark, output)
-    store = KeyedStore(spark, f"{folder}/tables", [aggregate.__name__], keys)
+    store = MonthlyTables(spark, f"{folder}/tables", [aggregate.__name__], keys, month)
     tables = {"race_pages": narrow}
     run_stream(spark, data_dir, tables, lambda captures: publish_updates(aggregate(captures), store), folder, follow)
     return store.read()
@@ -88,11 +92,27 @@ def stream_meeting_progress(
     spark: SparkSession, data_dir: str, *, follow: bool = False, output: str | None = None
 ) -> DataFrame:
     """Track how far the crawl has got with each meeting and kind of page."""
-    return _monitor(spark, data_dir, FETCHES_ONLY, meeting_progress, ["kind", "meeting_id"], output, follow)
+    keys, month = ["kind", "meeting_id"], race_month("meeting_id")
+    return _monitor(spark, data_dir, FETCHES_ONLY, meeting_progress, keys, month, output, follow)
 
 
 def stream_fetch_health(
     spark: SparkSession, data_dir: str, *, follow: bool = False, output: str | None = None
 ) -> DataFrame:
     """Monitor the crawl hour by hour, with an alert when most fetches fail or are throttled."""
-    return _monitor(spark, data_dir, only_columns("*"), fetch_health, ["hour_start", "kind"], output, follow)
+    keys, month = ["hour_start", "kind"], utc_month_start("hour_start")
+    return _monitor(spark, data_dir, only_columns("*"), fetch_health, keys, month, output, follow)
+
+
+def stream_fetch_log(
+    spark: SparkSession, data_dir: str, *, follow: bool = False, output: str | None = None
+) -> DataFrame:
+    """Append every fetch to the table ``fetch_log`` exactly once, however often and however late it is delivered."""
+    folder = output_folder(spark, output)
+    path = f"{folder}/fetch_log"
+
+    def writer(captures: DataFrame) -> DataStreamWriter:
+        return without_copies(captures, "capture_id").writeStream.format("parquet").option("path", path)
+
+    run_stream(spark, data_dir, {"race_pages": FETCHES_ONLY}, writer, folder, follow)
+    return label_captures(FETCHES_ONLY(spark.read.schema(SCHEMAS["race_pages"]).parquet(path)))

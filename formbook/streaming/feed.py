@@ -1,17 +1,17 @@
 """Run a stream over the input tables."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from formbook.operators.addresses import ADDRESS, with_address
 from formbook.operators.captures import race_captures
 from formbook.operators.relational import slices
-from formbook.sinks.keyed_store import KeyedStore
+from formbook.sinks.monthly import MonthlyTables
 from formbook.sources.tables import SCHEMAS, read_table, table_path
+from formbook.workspace import materialize
 
 DELIVERIES = 3
 # Keeps a large backlog from becoming one batch that a failure would have to redo whole.
@@ -60,6 +60,7 @@ def run_stream(
             .option("maxFileAge", "36500d")
             .option("recursiveFileLookup", True)
             .parquet(table_path(source_dir, name))
+            .transform(with_address)
             .transform(narrow)
             for name, narrow in tables.items()
         )
@@ -76,32 +77,15 @@ def run_stream(
     ]
     for delivery in zip(*parts):
         for name, rows in zip(tables, delivery):
-            rows.write.mode("append").parquet(table_path(landing, name))
+            rows.drop(ADDRESS).write.mode("append").parquet(table_path(landing, name))
         catch_up(landing)
 
 
-def without_copies(stream: DataFrame, row_id: str) -> DataFrame:
-    """Pass on one of the rows that share an id, however far apart they arrive.
+def publish_updates(updates: DataFrame, tables: MonthlyTables) -> DataStreamWriter:
+    """Merge the rows of a streaming aggregate that each batch changes into a stored table."""
 
-    Streaming deduplication sends all copies to one task, so each task first drops those it can see.
-    """
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[row_id], return_index=True)
-            yield batch.take(firsts)
-
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([row_id])
-
-
-def publish_updates(updates: DataFrame, store: KeyedStore) -> DataStreamWriter:
-    """Store the rows of a streaming aggregate that each batch changes."""
-
-    def commit(changed: DataFrame, batch_id: int) -> None:
-        if store.has_batch(batch_id):
-            # A replayed batch must still be computed, or the state store would miss its version.
-            changed.write.format("noop").mode("append").save()
-        else:
-            store.commit(batch_id, changed)
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        # Even a replayed batch must be computed, or the state store would miss its version.
+        tables.merge(batch_id, materialize(changed))
 
-    return updates.writeStream.outputMode("update").foreachBatch(commit)
+    return updates.writeStream.outputMode("update").foreachBatch(merge)

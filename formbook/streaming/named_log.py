@@ -6,13 +6,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from formbook.datasets import NAMED
 from formbook.files import Folder
-from formbook.functions.keys import meeting_id, race_no
+from formbook.functions.keys import meeting_id, race_month, race_no
 from formbook.operators.captures import fetch_captures, page_digest, race_captures
 from formbook.operators.extraction import parse_pages, row_count, text_rows
 from formbook.operators.relational import aliased, union_all
 from formbook.plans.crawl.request_runs import tally_named_log
 from formbook.sinks.csv import append_csv
-from formbook.sinks.keyed_store import KeyedStore
+from formbook.sinks.monthly import MonthlyTables
 from formbook.sources.csv_files import read_csv
 from formbook.streaming.feed import accepted_pages, run_stream
 from formbook.workspace import materialize, output_folder
@@ -33,7 +33,7 @@ class NamedResultsLog:
         self._spark = spark
         self._log = Folder(spark, f"{folder}/log")
         self._folder = folder
-        self._versions = KeyedStore(spark, f"{folder}/tables", ["versions"], keys=VERSION_KEY, dated_by="meeting_id")
+        self._versions = MonthlyTables(spark, f"{folder}/tables", ["versions"], VERSION_KEY, race_month("meeting_id"))
 
     def add_batch(self, captures: DataFrame, batch_id: int) -> None:
         """Log the versions in a batch that are new, and those that it releases from waiting."""
@@ -50,7 +50,7 @@ class NamedResultsLog:
         new = materialize(arrived.join(parsed.select("capture_id", NAMED.name), "capture_id"))
 
         self._append(_released(union_all([new.withColumn("is_new", F.lit(True)), *earlier])), batch_id)
-        self._versions.commit(batch_id, new)
+        self._versions.merge(batch_id, new)
 
     def _append(self, versions: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id:012d}"

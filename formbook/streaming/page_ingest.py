@@ -8,10 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from formbook.datasets import CARDS, NAMED, PAYOUTS, RESULTS, Dataset
 from formbook.datasets.past_runs import lengthen_history
-from formbook.functions.keys import meeting_id, race_no
+from formbook.functions.keys import meeting_id, race_month, race_no
 from formbook.operators.extraction import parse_current_pages, row_count, typed_rows
 from formbook.operators.relational import aliased
-from formbook.sinks.keyed_store import KeyedStore
+from formbook.sinks.monthly import MonthlyTables
 from formbook.streaming.feed import accepted_pages, run_stream
 from formbook.workspace import output_folder
 
@@ -25,9 +25,9 @@ CARD_TABLES: Mapping[str, Shape] = {
 class PageIngest:
     """A dataset stored in ``folder``, as one table or split into ``tables`` that change together.
 
-    A batch stores the rows of its latest page for each race, without looking at what is there, so
-    its cost does not grow with history. The store then serves each race from the latest page of
-    all. The meeting rule is applied when reading, so rows simply wait until their race 01 arrives.
+    A batch parses its latest page of each race, and merges those into the months that they belong to,
+    where they replace any earlier page. The meeting rule is applied when reading, so rows simply wait
+    until their race 01 arrives.
     """
 
     def __init__(
@@ -35,9 +35,8 @@ class PageIngest:
     ):
         self._dataset, self._folder = dataset, folder
         self._tables = tables or {dataset.name: lambda rows: rows}
-        self._store = KeyedStore(
-            spark, f"{folder}/tables", ["pages", *self._tables], keys=["race_id"], version=["fetched_at", "capture_id"]
-        )
+        names, version = ["pages", *self._tables], ["fetched_at", "capture_id"]
+        self._store = MonthlyTables(spark, f"{folder}/tables", names, ["race_id"], race_month(), version)
 
     def add_batch(self, captures: DataFrame, batch_id: int) -> None:
         """Parse and store a batch of captures, unless it is stored already."""
@@ -46,7 +45,7 @@ class PageIngest:
         parsed = parse_current_pages(captures, self._dataset, output=self._folder)
         pages = parsed.withColumn("page_rows", row_count(self._dataset)).drop(self._dataset.name)
         rows = typed_rows(parsed, self._dataset, "capture_id")
-        self._store.commit(batch_id, pages, *(shape(rows) for shape in self._tables.values()))
+        self._store.merge(batch_id, pages, *(shape(rows) for shape in self._tables.values()))
 
     def writer(self, captures: DataFrame) -> DataStreamWriter:
         """Return a writer that ingests a stream of captures."""

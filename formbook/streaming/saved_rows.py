@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from formbook.functions.keys import is_race_key
+from formbook.functions.keys import is_race_key, race_month
 from formbook.functions.numbers import whole_number
 from formbook.functions.racing import is_start, known_id, odds, place
 from formbook.operators.relational import aliased, latest_version
-from formbook.sinks.keyed_store import KeyedStore
+from formbook.sinks.monthly import MonthlyTables
 from formbook.streaming.feed import only_columns, run_stream
 from formbook.workspace import materialize, output_folder
 
 ROW_KEYS = ("race_id", "load_id", "row_id")
 
 
-def _merge_rows(store: KeyedStore, batch: DataFrame, load_scope: list[str]) -> DataFrame:
+def _merge_rows(store: MonthlyTables, batch: DataFrame, load_scope: list[str]) -> DataFrame:
     """Return the current rows of the batch's races, from the stored rows and the batch together."""
     rows = batch.where(is_race_key())
     if (stored := store.lookup(rows.select(*store.keys))) is not None:
@@ -62,12 +62,12 @@ class CardResultMatcher:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._store = KeyedStore(spark, f"{folder}/tables", ["rows", "matches"], keys=["race_id"], dated_by="race_id")
+        self._store = MonthlyTables(spark, f"{folder}/tables", ["rows", "matches"], ["race_id"], race_month())
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
         if not self._store.has_batch(batch_id):
             rows = _merge_rows(self._store, batch, load_scope=["side", "race_id"])
-            self._store.commit(batch_id, rows, match_runners(rows))
+            self._store.merge(batch_id, rows, match_runners(rows))
 
     def writer(self, card_rows: DataFrame, result_rows: DataFrame) -> DataStreamWriter:
         """Return a writer that matches the two streams."""
@@ -89,30 +89,30 @@ class JockeyStandings:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._rides = KeyedStore(spark, f"{folder}/state", ["rides"], keys=["month", "race_id"], dated_by="month")
-        self._standings = KeyedStore(spark, f"{folder}/tables", ["months", "standings"], keys=["month"])
+        self._rides = MonthlyTables(spark, f"{folder}/state", ["rides"], ["month", "race_id"], F.col("month"))
+        self._standings = MonthlyTables(spark, f"{folder}/tables", ["months", "standings"], ["month"], F.col("month"))
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self._standings.has_batch(batch_id):
             return
         rides = _merge_rows(self._rides, batch, load_scope=["race_id"])
-        self._rides.commit(batch_id, rides)
+        self._rides.merge(batch_id, rides)
         months = rides.select("month").distinct()
         tallies = aliased(
             starts="count(*)", wins="count_if(place = 1)", top3="count_if(place <= 3)", last_race_id="max(race_id)"
         )
         counted = self._rides.lookup(months).where("started AND jockey_id IS NOT NULL")
-        self._standings.commit(batch_id, months, counted.groupBy("month", "jockey_id").agg(*tallies))
+        self._standings.merge(batch_id, months, counted.groupBy("month", "jockey_id").agg(*tallies))
 
     def writer(self, result_rows: DataFrame) -> DataStreamWriter:
         """Return a writer that keeps the standings of a stream of results."""
-        ride = aliased(month="left(race_id, 6)", jockey_id=known_id("jockey_id"), place=place(), started=is_start())
+        ride = aliased(month=race_month(), jockey_id=known_id("jockey_id"), place=place(), started=is_start())
         return result_rows.select(*ROW_KEYS, *ride).writeStream.foreachBatch(self._add_batch)
 
     def read(self) -> DataFrame:
         """Return the standings as of the last batch."""
         totals = aliased(starts="sum(starts)", wins="sum(wins)", top3="sum(top3)", last_race_id="max(last_race_id)")
-        year = F.expr("int(left(month, 4)) AS race_year")
+        year = F.year("month").alias("race_year")
         return self._standings.read("standings").groupBy(year, "jockey_id").agg(*totals)
 
 

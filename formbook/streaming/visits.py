@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from formbook.functions.keys import meeting_id, race_no
+from formbook.functions.keys import meeting_id, race_month, race_no
 from formbook.functions.times import period_no
 from formbook.operators.captures import race_captures
 from formbook.operators.relational import aliased
-from formbook.sinks.keyed_store import KeyedStore
-from formbook.streaming.feed import FETCHES_ONLY, run_stream, without_copies
+from formbook.sinks.monthly import MonthlyTables
+from formbook.streaming.feed import FETCHES_ONLY, run_stream
+from formbook.streaming.seen_ids import without_copies
 from formbook.workspace import materialize, output_folder
 
 MEETING = ["kind", "meeting_id"]
@@ -83,15 +84,14 @@ class VisitTracker:
     """The bursts and visits stored in ``folder``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._bursts = KeyedStore(
-            spark, f"{folder}/state", ["bursts"], keys=[*MEETING, "second_no"], dated_by="meeting_id"
-        )
-        self._visits = KeyedStore(spark, f"{folder}/tables", ["visits"], keys=MEETING)
+        month = race_month("meeting_id")
+        self._bursts = MonthlyTables(spark, f"{folder}/state", ["bursts"], [*MEETING, "second_no"], month)
+        self._visits = MonthlyTables(spark, f"{folder}/tables", ["visits"], MEETING, month)
 
     def _add_batch(self, changed: DataFrame, batch_id: int) -> None:
         changed = materialize(changed)
-        self._bursts.commit(batch_id, changed)
-        self._visits.commit(batch_id, visits_of(self._bursts.lookup(changed.select(*MEETING))))
+        self._bursts.merge(batch_id, changed)
+        self._visits.merge(batch_id, materialize(visits_of(self._bursts.lookup(changed.select(*MEETING)))))
 
     def writer(self, captures: DataFrame) -> DataStreamWriter:
         """Return a writer that tracks a stream of captures."""

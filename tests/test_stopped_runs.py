@@ -1,5 +1,6 @@
 """Loads that are stopped in the middle of a step, and deliveries of lopsided input."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from formbook.files import Folder
 from formbook.operators.relational import slices
 from formbook.plans.crawl.request_runs import named_results_append
 from formbook.plans.loads.backfill import results_backfill
+from formbook.plans.loads.ledger import Ledger
 from formbook.plans.loads.saving_run import datasets_save
 from tests.support.markup import result_page, runner
 from tests.support.rows import capture
@@ -51,10 +53,18 @@ def test_a_backfill_stopped_inside_a_step_keeps_its_finished_months(spark, tmp_p
 
 def test_a_saving_run_stopped_during_a_save_resumes_from_what_it_saved(spark, tmp_path, monkeypatch):
     options = dict(datasets=["named", "results"], output=str(tmp_path))
-    cut_power_at(monkeypatch, "published/2024-01-01")
+    record = Ledger.record
+
+    def failing(ledger: Ledger, months: list, handled_through: date) -> None:
+        if handled_through.year == 2024:
+            monkeypatch.undo()
+            raise OSError("power cut")
+        record(ledger, months, handled_through)
+
+    monkeypatch.setattr(Ledger, "record", failing)
     with pytest.raises(OSError, match="power cut"):
         archive = write_archive(tmp_path / "in", [RACES[0], *RACES])
-        datasets_save(spark, archive, end="20240210", pages_per_step=4, **options)
+        datasets_save(spark, archive, end="20240210", **options)
     finished = (tmp_path / "results_2023.csv").stat()
     assert (tmp_path / "results_2024_temp.csv").read_text("utf-8").count("---") == 1
 

@@ -1,13 +1,14 @@
-"""The keyed store, partitioned tables, input schemas and the work folder."""
+"""Merged tables, partitioned tables, input schemas and the work folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from formbook.sinks.keyed_store import KeyedStore
+from formbook.functions.keys import race_month
+from formbook.sinks.monthly import MonthlyTables
 from formbook.sinks.tables import replace_partitions, write_table
 from formbook.sources.tables import read_table
 from formbook.workspace import CHECKPOINT_SETTING, materialize, shared_folder
@@ -19,12 +20,12 @@ def heads(spark, **versions):
 
 
 def test_the_greatest_version_owns_a_key_in_every_table(spark, tmp_path):
-    store = KeyedStore(spark, str(tmp_path), ["heads", "details"], ["key"], ["version"], merge_after=2)
-    store.commit(0, heads(spark, a=5, b=5, c=5), heads(spark, a=50, b=50, c=50))
-    store.commit(1, heads(spark, a=6, b=6), heads(spark, a=60))
-    store.commit(1, heads(spark, a=9), heads(spark, a=90))
-    store.commit(2, heads(spark, c=4), heads(spark, c=40))
-    store.commit(3, heads(spark, b=1, d=1), heads(spark, b=10, d=10))
+    store = MonthlyTables(spark, str(tmp_path), ["heads", "details"], ["key"], F.lit("2024-01-01"), ["version"])
+    store.merge(0, heads(spark, a=5, b=5, c=5), heads(spark, a=50, b=50, c=50))
+    store.merge(1, heads(spark, a=6, b=6), heads(spark, a=60))
+    store.merge(1, heads(spark, a=9), heads(spark, a=90))
+    store.merge(2, heads(spark, c=4), heads(spark, c=40))
+    store.merge(3, heads(spark, b=1, d=1), heads(spark, b=10, d=10))
     assert [dict(table.collect()) for table in store.snapshot("heads", "details")] == [
         dict(a=6, b=6, c=5, d=1),
         dict(a=60, c=50, d=10),
@@ -34,14 +35,14 @@ def test_the_greatest_version_owns_a_key_in_every_table(spark, tmp_path):
 
 
 def test_a_batch_that_stops_halfway_changes_nothing(spark, tmp_path):
-    store = KeyedStore(spark, str(tmp_path), ["heads", "details"], ["key"])
+    store = MonthlyTables(spark, str(tmp_path), ["heads", "details"], ["key"], F.lit("2024-01-01"))
     with pytest.raises(FileNotFoundError):
         store.read()
-    store.commit(0, heads(spark, a=1), heads(spark, a=1))
+    store.merge(0, heads(spark, a=1), heads(spark, a=1))
     with pytest.raises(PySparkException, match="disk full"):
-        store.commit(1, heads(spark, a=2), heads(spark, a=2).where(F.raise_error("disk full").isNull()))
+        store.merge(1, heads(spark, a=2), heads(spark, a=2).where(F.raise_error("disk full").isNull()))
     assert dict(store.read().collect()) == dict(a=1)
-    store.commit(1, heads(spark, a=3), heads(spark, a=3))
+    store.merge(1, heads(spark, a=3), heads(spark, a=3))
     assert store.read().collect() == [("a", 3)]
 
 
@@ -74,13 +75,17 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster) == "hdfs:///checkpoints"
 
 
-def test_a_batch_reads_only_its_months_and_a_merge_leaves_older_merges_alone(spark, tmp_path):
-    store = KeyedStore(spark, str(tmp_path), ["heads"], ["key"], dated_by="key", merge_after=2)
-    for batch_id in range(6):
-        store.commit(batch_id, heads(spark, **{f"202{batch_id}01050601": batch_id, "201912280601": batch_id}))
-    merged = [pq.read_table(folder)["key"].to_pylist() for folder in sorted(tmp_path.glob("heads/*-tier01-*"))]
-    assert [sorted(key[:4] for key in keys) for keys in merged][1:] == [["2019", "2023", "2024", "2025"]]
+def test_a_batch_reads_and_rewrites_only_its_months(spark, tmp_path):
+    def folders(table):
+        return {Path(path).relative_to(f"file:{tmp_path}").parts[::2] for path in table.inputFiles()}
 
-    found = store.lookup(heads(spark, **{"201912280601": 0, "202401050601": 0}).select("key"))
-    assert plan_of(found).count("In(key_month, [201912,202401])") == plan_of(found).count("FileScan") == 2
-    assert dict(found.collect()) == {"201912280601": 5, "202401050601": 4}
+    store = MonthlyTables(spark, str(tmp_path), ["heads"], ["key"], race_month("key"))
+    store.merge(0, heads(spark, **{"201912280601": 0, "202401050601": 0, "202401050602": 0, "202402030601": 0}))
+    store.merge(1, heads(spark, **{"202401050602": 1}))
+    months = {"2019-12-01": 0, "2024-01-01": 1, "2024-02-01": 0}
+    expected = [(f"{batch:012d}", f"key_month={month}") for month, batch in months.items()]
+    assert folders(store.read()) == set(expected) and "Join" not in plan_of(store.read())
+
+    found = store.lookup(heads(spark, **{"201912280601": 0, "202401050601": 0, "202401050602": 0}).select("key"))
+    assert folders(found) == set(expected[:2])
+    assert dict(found.collect()) == {"201912280601": 0, "202401050601": 0, "202401050602": 1}

@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from formbook.sinks.keyed_store import KeyedStore
-from formbook.streaming.crawl_monitor import stream_fetch_health
+from formbook.sinks.monthly import MonthlyTables
+from formbook.streaming.crawl_monitor import stream_fetch_health, stream_fetch_log
 from formbook.streaming.named_log import stream_named_append
 from formbook.streaming.page_ingest import stream_results_ingest
 from formbook.streaming.saved_rows import stream_card_result_match, stream_jockey_standings
 from formbook.streaming.visits import stream_fetch_sessions
+from tests.brute_force.values import omit
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.markup import result_page, runner
 from tests.support.rows import capture, card, result
 from tests.support.tables import write_rows
@@ -35,7 +37,7 @@ class Follower:
 
     def crash(self, *, after_commit: bool, **tables: list[dict]) -> None:
         """Deliver, but fail at the first commit to a store, before Spark has noted the batch as done."""
-        commit = KeyedStore.commit
+        commit = MonthlyTables.merge
 
         def failing(*arguments):
             if after_commit:
@@ -43,7 +45,7 @@ class Follower:
             raise OSError("power cut")
 
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-            patch.setattr(KeyedStore, "commit", failing)
+            patch.setattr(MonthlyTables, "merge", failing)
             self.deliver(**tables)
 
 
@@ -91,3 +93,18 @@ def test_a_match_is_made_and_withdrawn_as_either_side_arrives(spark, tmp_path):
     assert stream.deliver(card_rows=[], result_rows=[result(OPENER, 1)]) == [(1, "result_only")]
     assert stream.deliver(card_rows=[card(OPENER, 1, load_id=9)]) == [(1, "matched")]
     assert stream.deliver(result_rows=[result(OPENER, 1, horse_no="?", load_id=2)]) == [(1, "card_only")]
+
+
+def test_seen_captures_take_a_state_row_for_each_range_of_ids_and_survive_restarts(spark, tmp_path):
+    def fetches(ids):
+        return [capture(OPENER, "root", None, key % 7e6 / 1e6, capture_id=key, status=key % 2 or None) for key in ids]
+
+    stream, scattered = Follower(spark, tmp_path, stream_fetch_log, "capture_id"), [-(2**63), -1, 2**63 - 1]
+    assert len(stream.deliver(race_pages=fetches([*range(0, 20_000, 2), *scattered, *[4] * 15_000]))) == 10_003
+    everything = sorted([*range(20_000), *scattered])
+    assert stream.deliver(race_pages=fetches(everything)) == [(key,) for key in everything]
+    logged = rows_of(spark.read.parquet(f"{tmp_path}/out/fetch_log"))
+    assert_same_rows(logged, (omit(row, "html") for row in fetches(everything)))
+
+    state = spark.read.format("statestore").load(f"{tmp_path}/out/checkpoint").select("value.groupState.seen").collect()
+    assert len(state) == 5 + len(scattered) and sum(len(row.seen) for row in state) < 200
