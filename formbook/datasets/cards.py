@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formbook.datasets.dataset import KEY_HEADERS, Dataset, body_rows, table_body
+from formbook.datasets.dataset import KEY_HEADERS, Dataset, table_body
 from formbook.datasets.past_runs import PAST_RUN_TABLE, PAST_RUN_TYPE, merge_past_runs, read_past_run
 from formbook.functions.arrays import evaluate_once
 from formbook.functions.elements import class_index, has_class, odds_and_rank, second_last_segment
@@ -42,6 +42,12 @@ RUNNER_HEADERS = {
     "popularity": "人気",
     "carried_weight": "斤量",
 }
+# What the runner fields are read from in a cell.
+RUNNER_CELL = {
+    "text": TEXT,
+    "horse": Find("a", "bamei").first(record(text=TEXT, href=HREF)),
+    "spans": Find("span").every(TEXT, limit=2),
+}
 
 
 def card_selection(cell: Reading) -> Reading:
@@ -75,7 +81,7 @@ def card_lines(card: Column) -> Column:
             )
         )
 
-    return F.transform(F.filter(body_rows(card), lambda row: row["label"].isNotNull()), line)
+    return F.transform(F.filter(card, lambda row: row["label"].isNotNull()), line)
 
 
 def field_size(lines: Column) -> Column:
@@ -101,7 +107,7 @@ _READERS: dict[str, tuple[str, Callable[[Column], Column]]] = {
 }
 
 
-def _field_values(lines: Column, runners: Column, field: str) -> Column:
+def field_values(lines: Column, runners: Column, field: str) -> Column:
     """Read one field of every runner from the lines that have exactly one cell per runner.
 
     Where a label is repeated, the last line that sets a value wins.
@@ -133,7 +139,7 @@ def transpose_card(table: Column) -> Column:
     """Turn a card's lines into one struct per runner, starting with the rightmost column."""
 
     def upright(lines: Column, runners: Column) -> Column:
-        fields = {field: _field_values(lines, runners, field) for field in RUNNER_HEADERS}
+        fields = {field: field_values(lines, runners, field) for field in RUNNER_HEADERS}
         return F.reverse(F.arrays_zip(*aliased(**fields, past_runs=_histories(lines, runners))))
 
     return evaluate_once(table, lambda lines: evaluate_once(field_size(lines), partial(upright, lines)))
@@ -142,15 +148,7 @@ def transpose_card(table: Column) -> Column:
 CARDS = Dataset(
     name="cards",
     kind="card",
-    selection=card_selection(
-        record(
-            text=TEXT,
-            classes=CLASS,
-            horse=Find("a", "bamei").first(record(text=TEXT, href=HREF)),
-            spans=Find("span").every(TEXT),
-            past_run=PAST_RUN_TABLE,
-        )
-    ),
+    selection=card_selection(record(**RUNNER_CELL, classes=CLASS, past_run=PAST_RUN_TABLE)),
     table=card_lines,
     read_rows=transpose_card,
     headers=KEY_HEADERS | RUNNER_HEADERS,

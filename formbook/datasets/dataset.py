@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formbook.operators.elements import Find, Reading, record
+from formbook.operators.elements import Find, Reading
 
 # CSV headers of the two columns that start every yearly file.
 KEY_HEADERS = {"race_id": "レースID", "race_date": "開催日"}
@@ -47,11 +47,5 @@ class Dataset:
 
 
 def table_body(table_class: str, row: Reading) -> Reading:
-    """Select the first table of a class, reading ``row`` at each row of its body."""
-    rows = Find("tr", children=True).every(row)
-    return Find("table", table_class).first(record(body=Find("tbody").first(rows), bare=rows))
-
-
-def body_rows(selected: Column) -> Column:
-    """Return the rows of a :func:`table_body`: those of its first tbody, else the table's own."""
-    return F.coalesce(selected["body"], selected["bare"])
+    """Select the first table of a class, reading ``row`` at each row of its first tbody, or else of its own."""
+    return Find("table", table_class).first(Find("tbody").first_or_self(Find("tr", children=True).every(row)))

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from formbook.datasets.dataset import KEY_HEADERS, Dataset, body_rows, table_body
+from formbook.datasets.dataset import KEY_HEADERS, Dataset, table_body
 from formbook.functions.elements import last_segment, link_text, page_heading
 from formbook.operators.elements import ANY_TAG, HREF, TEXT, TIGHT_TEXT, Find, record
 from formbook.operators.relational import aliased
@@ -79,16 +79,18 @@ RESULT_HEADERS = KEY_HEADERS | {
 }
 
 
-def project_cells(table: Column, read: Callable[[dict[str, Column]], dict[str, Column]]) -> Column:
-    """Name the cells of each table row by position and turn them into a struct with ``read``.
+def runner_rows(table: Column) -> Column:
+    """Keep the table rows that have a cell for every field. A shorter one is a note or a spacer."""
+    return F.filter(table, lambda cells: F.size(cells) >= len(CELLS))
+
 
-    A row with too few cells is a note or a spacer and is dropped; surplus cells are ignored.
-    """
+def project_cells(table: Column, read: Callable[[dict[str, Column]], dict[str, Column]]) -> Column:
+    """Name the cells of each runner's row by position, surplus ones aside, and make a struct of them with ``read``."""
 
     def runner(cells: Column) -> Column:
         return F.struct(*aliased(**read({name: cells[at] for at, name in enumerate(CELLS)})))
 
-    return F.transform(F.filter(table, lambda cells: F.size(cells) >= len(CELLS)), runner)
+    return F.transform(runner_rows(table), runner)
 
 
 def race_name() -> Column:
@@ -101,9 +103,11 @@ def _named_fields(cells: dict[str, Column]) -> dict[str, Column]:
     return {"race_name": race_name()} | texts
 
 
-def _result_fields(cells: dict[str, Column]) -> dict[str, Column]:
-    texts = {name: cell["text"] for name, cell in cells.items()}
-    fields = texts | {key: last_segment(cells[name]["href"]) for name, key in LINKED_CELLS.items()}
+def result_fields(cells: dict[str, Column]) -> dict[str, Column]:
+    """Read a result's texts and ids from the cell of each field; a missing cell gives null."""
+    fields = {name: cell["text"] for name, cell in cells.items()}
+    for name, key in LINKED_CELLS.items():
+        fields[key] = F.when(cells[name].isNotNull(), last_segment(cells[name]["href"]))
     return {name: fields[name] for name in RESULT_HEADERS if name in fields}
 
 
@@ -129,8 +133,8 @@ RESULTS = Dataset(
     name="results",
     kind="result",
     selection=table_body(TABLE_CLASS, Find("td", children=True).every(_RESULT_CELL)),
-    table=body_rows,
-    read_rows=partial(project_cells, read=_result_fields),
+    table=lambda selected: selected,
+    read_rows=partial(project_cells, read=result_fields),
     headers=RESULT_HEADERS,
     numeric={
         "frame_no": "int",

@@ -10,12 +10,17 @@ from formbook.datasets.dataset import KEY_HEADERS, Dataset
 from formbook.functions.arrays import cell_groups, zip_shortest
 from formbook.functions.numbers import clean_money
 from formbook.functions.text import tokens
-from formbook.operators.elements import NODES, Find
+from formbook.operators.elements import NODES, Find, Reading
 from formbook.operators.relational import aliased
 
 CELLS_PER_BET = 3
 
 
+def payout_table(row: Reading) -> Reading:
+    """Select a page's payout table, reading ``row`` at each of its rows."""
+    return Find("div", "haraimodoshi").first(Find("table").first(Find("tr").every(row)))
+
+
 def printed_bets(table: Column) -> Column:
     """List a payout table's bets, each with its ``bet_type``, ``combinations`` and ``prices``.
 
@@ -45,9 +50,7 @@ def _payout_rows(table: Column) -> Column:
 PAYOUTS = Dataset(
     name="payouts",
     kind="result",
-    selection=Find("div", "haraimodoshi").first(
-        Find("table").first(Find("tr").every(Find("td").every(NODES)))
-    ),
+    selection=payout_table(Find("td").every(NODES)),
     table=lambda selected: selected,
     read_rows=_payout_rows,
     headers=KEY_HEADERS | {"bet_type": "券種", "combination": "組番", "payout_yen": "払戻金"},

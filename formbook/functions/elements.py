@@ -22,9 +22,14 @@ def second_last_segment(href: ColumnOrName) -> Column:
     return F.try_element_at(F.split(href, "/"), F.lit(-2))
 
 
+def class_pattern(name: str) -> str:
+    """Return the pattern that finds ``name`` as a whole word of a class attribute."""
+    return rf"(?U)(?<!\S)\Q{name}\E(?!\S)"
+
+
 def has_class(classes: ColumnOrName, name: str) -> Column:
     """Tell whether a class attribute has ``name`` as a whole word; a missing attribute does not."""
-    return as_column(classes).rlike(rf"(?U)(?<!\S)\Q{name}\E(?!\S)").eqNullSafe(True)
+    return as_column(classes).rlike(class_pattern(name)).eqNullSafe(True)
 
 
 def prefixed_class(classes: ColumnOrName, prefix: str) -> Column:

@@ -1,110 +1,74 @@
 """Select elements from a column of HTML into nested columns.
 
-This is the one step of extraction that needs Python. It knows nothing of racing and hands back only
-texts and attributes; naming, reshaping and typing them is left to built-in expressions.
+Python only tokenises, into the flat arrays of ``page_arrays``. A selection is a Spark expression over those: an
+element is its number in document order, so all that lies below one is a slice, and first, nth, child and class
+are slices and filters of that.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
+from formbook.functions.elements import class_pattern
 from formbook.functions.text import WHITE_SPACE
-from formbook.operators.markup import Outline
-from formbook.session import ship_with_tasks
+from formbook.operators.page_arrays import ANY_TAG, PageArrays
 
-ship_with_tasks(__name__)
 
-ANY_TAG = ()
-# Pages are outlined in groups of up to this size.
-OUTLINE_BYTES = 4 << 20
-# Unclosed elements each hold all that follows, so a little markup can select a great deal. Pages that
-# select more items than this between them are read apart, and text is joined this many nodes at a time.
-ITEMS_AT_ONCE = 1 << 20
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _strip(text: str) -> str:
+    return f"btrim({text}, {_literal(WHITE_SPACE)})"
 
 
 @dataclass(frozen=True)
 class Reading:
-    """Something to read at each of an array of elements, and the type of column it becomes."""
+    """Something to read at an element. ``sql`` is given a page's arrays and the element's number, and says how."""
 
-    data_type: DataType
-    read: Callable[[Outline, np.ndarray], pa.Array]
+    sql: Callable[[PageArrays, str], str]
 
 
-def _lists(items: np.ndarray, starts: np.ndarray, stops: np.ndarray, read: Callable) -> pa.Array:
-    """Read ``items[start:stop]`` as one list, for every start and stop."""
-    offsets = np.concatenate([[0], np.cumsum(stops - starts)])
-    taken = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], stops - starts)
-    if len(taken) <= len(items):
-        return pa.ListArray.from_arrays(offsets, read(items[taken]))
-    used = np.bincount(taken, minlength=len(items)) > 0
-    return pa.ListArray.from_arrays(offsets, read(items[used]).take((np.cumsum(used) - 1)[taken]))
+def attribute(name: str) -> Reading:
+    """Read an attribute; null if the element lacks it."""
+    return Reading(lambda page, element: f"{page.attribute(name)}[{element}]")
 
 
-def _check_size(outline: Outline, starts: np.ndarray, stops: np.ndarray) -> None:
-    if len(outline.pages) > 1 and (stops - starts).sum() > ITEMS_AT_ONCE:
-        raise pa.ArrowCapacityError("these pages select too much to be read together")
+def record(**fields: Reading) -> Reading:
+    """Read several things at the same element, as a struct."""
 
+    def sql(page: PageArrays, element: str) -> str:
+        named = (f"{_literal(name)}, {field.sql(page, element)}" for name, field in fields.items())
+        return f"named_struct({', '.join(named)})"
 
-def _node_ranges(outline: Outline, elements: np.ndarray) -> np.ndarray:
-    ranges = np.searchsorted(outline.text_positions, [elements, outline.ends[elements]])
-    _check_size(outline, *ranges)
-    return ranges
+    return Reading(sql)
 
 
-def _nodes(outline: Outline, elements: np.ndarray) -> pa.Array:
-    return _lists(outline.text_positions, *_node_ranges(outline, elements), outline.texts)
+def _nodes_between(page: PageArrays, start: str, end: str) -> str:
+    return f"slice({page.texts()}, {start} + 1, {end} - {start})"
 
 
-def _joined(outline: Outline, elements: np.ndarray, clean: Callable = lambda nodes: nodes) -> pa.Array:
-    ranges = _node_ranges(outline, elements)
-    cuts = np.flatnonzero(np.diff(np.cumsum(ranges[1] - ranges[0]) // ITEMS_AT_ONCE)) + 1
-    lists = (
-        _lists(outline.text_positions, *part, lambda positions: clean(outline.texts(positions)))
-        for part in np.split(ranges, cuts, axis=1)
-    )
-    return pa.concat_arrays([pc.binary_join(nodes, "") for nodes in lists])
+def _text_range(page: PageArrays, element: str) -> tuple[str, str]:
+    return f"{page.text_starts()}[{element}]", f"{page.text_ends()}[{element}]"
 
 
-def _strip(texts: pa.Array) -> pa.Array:
-    return pc.utf8_trim(texts, WHITE_SPACE)
-
-
-def attribute(name: str) -> Reading:
-    """Read an attribute; null if the element lacks it."""
-    return Reading(StringType(), lambda outline, elements: outline.attribute(elements, name))
+def _tight(page: PageArrays, nodes: str) -> str:
+    node = page.variable()
+    return f"array_join(transform({nodes}, {node} -> {_strip(node)}), '')"
 
 
 # An element's text nodes at any depth; those joined and then stripped; those stripped and then joined.
 # For <b>3</b> <b>2</b> the text is "3 2" and the tight text is "32".
-NODES = Reading(ArrayType(StringType()), _nodes)
-TEXT = Reading(StringType(), lambda outline, elements: _strip(_joined(outline, elements)))
-TIGHT_TEXT = Reading(StringType(), lambda outline, elements: _joined(outline, elements, _strip))
-TAG = Reading(StringType(), Outline.names)
+NODES = Reading(lambda page, element: _nodes_between(page, *_text_range(page, element)))
+TEXT = Reading(lambda page, element: _strip(f"array_join({NODES.sql(page, element)}, '')"))
+TIGHT_TEXT = Reading(lambda page, element: _tight(page, NODES.sql(page, element)))
+TAG = Reading(lambda page, element: f"{page.tags()}[{element}]")
 HREF = attribute("href")
 CLASS = attribute("class")
 
 
-def record(**fields: Reading) -> Reading:
-    """Read several things at the same element, as a struct."""
-
-    def read(outline: Outline, elements: np.ndarray) -> pa.Array:
-        return pa.StructArray.from_arrays([field.read(outline, elements) for field in fields.values()], list(fields))
-
-    return Reading(StructType([StructField(name, field.data_type) for name, field in fields.items()]), read)
-
-
-def _read_where(reading: Reading, outline: Outline, elements: np.ndarray, present: np.ndarray) -> pa.Array:
-    """Read ``elements`` into the slots that are ``present``, and leave the other slots null."""
-    values = reading.read(outline, elements)
-    return values if present.all() else values.take(pa.array(np.cumsum(present) - 1, mask=~present))
-
-
 class Find:
     """A search below an element, in document order, for any of ``tags`` with all of ``classes``.
 
@@ -121,101 +85,74 @@ class Find:
         not_within: str | None = None,
         holding: "Find | None" = None,
     ):
-        self._holding = holding
-        self._tags = frozenset(map(str.lower, [tags] if isinstance(tags, str) else tags))
-        self._classes = frozenset(classes)
-        self._barriers = frozenset(ANY_TAG) if children else frozenset([not_within]) if not_within else None
-
-    def _ranges(self, outline: Outline, scopes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return all candidates, and where each scope's own matches start and stop among them."""
-        matches = outline.elements(self._tags, self._classes)
+        self._tags = tuple(map(str.lower, [tags] if isinstance(tags, str) else tags))
+        self._classes, self._holding = classes, holding
+        self._barriers = ANY_TAG if children else (not_within,) if not_within else None
+
+    def _matches(self, page: PageArrays, scope: str) -> str:
+        listed, so_far = page.tagged(self._tags), page.tagged_so_far(self._tags)
+        before, through = f"{so_far}[{scope}]", f"{so_far}[{page.last_inside()}[{scope}]]"
+        below, match = f"slice({listed}, {before} + 1, {through} - {before})", page.variable()
+        tests = [f"{CLASS.sql(page, match)} RLIKE {_literal(class_pattern(name))}" for name in self._classes]
+        if self._barriers is not None:
+            # A match must lie behind just as many barriers as the first thing in its scope.
+            depths = page.depths(self._barriers)
+            tests.insert(0, f"{depths}[{match}] = {depths}[{scope} + 1]")
         if self._holding:
-            matches = matches[self._holding._counts(outline, matches) > 0]
-        bounds = np.stack([scopes + 1, np.maximum(outline.ends[scopes], scopes + 1)])
-        if self._barriers is None:
-            return matches, *np.searchsorted(matches, bounds)
-        # A match must lie behind just as many barriers as its scope's content, so sort by that first.
-        depths = outline.depths(outline.elements(self._barriers))
-        keys = np.sort(depths[matches] * len(depths) + matches)
-        return keys % len(depths), *np.searchsorted(keys, depths[scopes + 1] * len(depths) + bounds)
-
-    def _counts(self, outline: Outline, scopes: np.ndarray) -> np.ndarray:
-        _, starts, stops = self._ranges(outline, scopes)
-        return stops - starts
+            tests.append(f"{self._holding.count().sql(page, match)} > 0")
+        return f"filter({below}, {match} -> {' AND '.join(tests)})" if tests else below
+
+    def _reading(self, reading: Reading, choose: Callable[[str, str], str], wrap: str = "{}") -> Reading:
+        def sql(page: PageArrays, scope: str) -> str:
+            chosen, match = choose(self._matches(page, scope), scope), page.variable()
+            return wrap.format(f"transform({chosen}, {match} -> {reading.sql(page, match)})")
+
+        return Reading(sql)
 
     def count(self) -> Reading:
         """Count the matches without reading them."""
-        return Reading(IntegerType(), lambda outline, scopes: pa.array(self._counts(outline, scopes), pa.int32()))
+        return Reading(lambda page, scope: f"size({self._matches(page, scope)})")
 
     def every(self, reading: Reading, limit: int | None = None) -> Reading:
         """Read all matches, or only the first ``limit``, as an array."""
-
-        def read(outline: Outline, scopes: np.ndarray) -> pa.Array:
-            matches, starts, stops = self._ranges(outline, scopes)
-            stops = stops if limit is None else np.minimum(stops, starts + limit)
-            # A match weighs as much as the tags in it, for it may be read once and then repeated.
-            weights = np.concatenate([[0], np.cumsum(outline.ends[matches] - matches + 1)])
-            _check_size(outline, weights[starts], weights[stops])
-            return _lists(matches, starts, stops, lambda found: reading.read(outline, found))
-
-        return Reading(ArrayType(reading.data_type), read)
+        return self._reading(reading, lambda found, _: found if limit is None else f"slice({found}, 1, {limit})")
 
     def nth(self, position: int, reading: Reading) -> Reading:
         """Read the match at ``position``, counted from 1; null if there are fewer."""
-
-        def read(outline: Outline, scopes: np.ndarray) -> pa.Array:
-            matches, starts, stops = self._ranges(outline, scopes)
-            present = stops - starts >= position
-            return _read_where(reading, outline, matches[starts[present] + position - 1], present)
-
-        return Reading(reading.data_type, read)
+        return self._reading(reading, lambda found, _: f"slice({found}, {position}, 1)", "get({}, 0)")
 
     def first(self, reading: Reading) -> Reading:
         """Read the first match; null if there is none."""
         return self.nth(1, reading)
 
+    def first_or_self(self, reading: Reading) -> Reading:
+        """Read the first match, or without one the element that is searched."""
+        return self._reading(reading, lambda found, scope: f"array(coalesce(get({found}, 0), {scope}))", "get({}, 0)")
 
-def _read_batch(batch: pa.RecordBatch, selections: Mapping[str, Reading], error: str | None = None) -> pa.RecordBatch:
-    """Replace each selection's column, which tells where it is wanted, by what it reads."""
-    outline = Outline(pa.array([""] * len(batch)) if error else batch["html"])
-    selected = batch.drop_columns(["html", *selections])
-    for name, selection in selections.items():
-        wanted = np.asarray(batch[name]) & (not error)
-        selected = selected.append_column(name, _read_where(selection, outline, outline.pages[wanted], wanted))
-    return selected.append_column("page_error", pa.array([error] * len(batch), pa.string()))
-
+    def split(self) -> Reading:
+        """Read the tight text of the element that is searched, as an array that is cut wherever a match starts."""
 
-def _select_from_batch(batch: pa.RecordBatch, selections: Mapping[str, Reading]) -> Iterator[pa.RecordBatch]:
-    """Read a batch, halving it while it is too large or holds a page that cannot be read.
+        def sql(page: PageArrays, scope: str) -> str:
+            cuts = self.every(Reading(lambda _, match: _text_range(page, match)[0])).sql(page, scope)
+            (first, last), start, end = _text_range(page, scope), page.variable(), page.variable()
+            piece = _tight(page, _nodes_between(page, start, end))
+            return f"zip_with(array({first}) || {cuts}, {cuts} || array({last}), ({start}, {end}) -> {piece})"
 
-    Running out of memory is no property of a page, so that fails the task, for Spark to try again.
-    """
-    if len(batch) == 1 or batch["html"].nbytes <= OUTLINE_BYTES:
-        try:
-            return iter([_read_batch(batch, selections)])
-        except (ValueError, pa.ArrowCapacityError) as error:
-            if len(batch) == 1:
-                return iter([_read_batch(batch, selections, repr(error))])
-    halves = batch[: len(batch) // 2], batch[len(batch) // 2 :]
-    return (part for half in halves for part in _select_from_batch(half, selections))
+        return Reading(sql)
 
 
 def select_elements(
     pages: DataFrame, selections: Mapping[str, Reading], only_where: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Replace ``html`` by one column per selection, parsing each page once.
+    """Replace ``html`` by one column per selection, tokenising each page once.
 
     A selection named in ``only_where`` is null on pages that fail its condition. Null html is an
-    empty page. A page that cannot be read has null selections and the reason in ``page_error``,
-    which ``store_parsed`` reports.
+    empty page. A page that cannot be tokenised has null selections and the reason in ``page_error``,
+    which ``store_parsed`` reports. No page is refused for its size or for how much it selects.
     Filters and column pruning do not pass through this step, so apply them to ``pages`` first.
     """
-
-    def select_from_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            yield from _select_from_batch(batch, selections)
-
-    selected = [StructField(name, selection.data_type) for name, selection in selections.items()]
-    schema = StructType([*pages.drop("html").schema, *selected, StructField("page_error", StringType())])
-    wanted = {name: (only_where or {}).get(name, F.lit(True)).eqNullSafe(True) for name in selections}
-    return pages.withColumns(wanted).mapInArrow(select_from_batches, schema)
+    page, selected = PageArrays(), []
+    for name, selection in selections.items():
+        wanted = (only_where or {}).get(name, F.lit(True)) & F.isnull("page_error")
+        selected.append(F.when(wanted, F.expr(selection.sql(page, "0"))).alias(name))
+    return page.tokenise(pages).select(*pages.drop("html").columns, *selected, "page_error")

@@ -62,9 +62,9 @@ def parse_current_pages(captures: DataFrame, *datasets: Dataset, output: str | N
     return parse_pages(_current(captures, datasets), *datasets, output=output)
 
 
-def select_current_pages(captures: DataFrame, *datasets: Dataset) -> DataFrame:
+def select_current_pages(captures: DataFrame, *datasets: Dataset, output: str | None = None) -> DataFrame:
     """Stop one step short of :func:`parse_current_pages`, with each dataset's raw selection."""
-    return store_parsed(_select(_current(captures, datasets), datasets))
+    return store_parsed(_select(_current(captures, datasets), datasets), output)
 
 
 def gate_meetings(parsed: DataFrame, *datasets: Dataset) -> DataFrame:

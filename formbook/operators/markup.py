@@ -9,6 +9,7 @@ so Python looks only at the distinct pieces and at tags that are left unbalanced
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html import unescape
 
 import numpy as np
@@ -133,15 +134,12 @@ class Outline:
         self.ends = _find_ends(np.array(codes)[self._piece_at], np.repeat(bounds[1:], np.diff(bounds)))
         self.ends[self.pages] = bounds[1:]
 
-    def _positions(self, of_pieces: pa.Array | np.ndarray) -> np.ndarray:
+    def _positions(self, of_pieces: pa.Array) -> np.ndarray:
         return np.flatnonzero(np.asarray(of_pieces).take(self._piece_at))
 
-    def elements(self, tags: frozenset[str] = frozenset(), classes: frozenset[str] = frozenset()) -> np.ndarray:
-        """Return the elements with one of ``tags``, or any if none is given, and all of ``classes``."""
-        fits = np.array(pc.is_in(self._names, pa.array(tags)) if tags else self._names.is_valid())
-        for piece in np.flatnonzero(fits) if classes else ():
-            fits[piece] = classes.issubset((_attribute(self._attributes[piece], "class") or "").split())
-        return self._positions(fits)
+    def elements(self, tags: Collection[str] = ()) -> np.ndarray:
+        """Return the elements with one of ``tags``, or all if none is given."""
+        return self._positions(pc.is_in(self._names, pa.array(tags)) if tags else self._names.is_valid())
 
     def depths(self, among: np.ndarray) -> np.ndarray:
         """Count, at each position and one past the last, how many of the elements ``among`` hold it."""
@@ -158,6 +156,5 @@ class Outline:
 
     def attribute(self, elements: np.ndarray, name: str) -> pa.Array:
         """Return an attribute's decoded values, the last one where it is repeated."""
-        pieces, piece_of_element = np.unique(self._piece_at[elements], return_inverse=True)
-        values = [_attribute(self._attributes[piece], name) for piece in pieces]
-        return pa.array(values, pa.string()).take(piece_of_element)
+        values = {written: _attribute(written, name) for written in set(self._attributes)}
+        return pa.array(map(values.get, self._attributes), pa.string()).take(self._piece_at[elements])

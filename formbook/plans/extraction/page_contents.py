@@ -26,14 +26,13 @@ ARTICLE_SELECTIONS = {
 
 def list_matches(pages: DataFrame, selections: Mapping[str, Reading], output: str | None = None) -> DataFrame:
     """Replace ``html`` by a row per selection and match. Each selection reads one or many ``ELEMENT``."""
-    keys = pages.drop("html").columns
+    keys, selected = pages.drop("html").columns, store_parsed(select_elements(pages, selections), output)
     matches = [
-        F.col(name) if isinstance(selection.data_type, ArrayType) else F.array(name).alias(name)
-        for name, selection in selections.items()
+        F.col(name) if isinstance(selected.schema[name].dataType, ArrayType) else F.array(name).alias(name)
+        for name in selections
     ]
     return (
-        store_parsed(select_elements(pages, selections), output)
-        .unpivot(keys, matches, "selection", "matches")
+        selected.unpivot(keys, matches, "selection", "matches")
         .selectExpr(*keys, "selection", "posexplode(matches) AS (at, element)")
         .where("element IS NOT NULL")
         .select(

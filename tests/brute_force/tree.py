@@ -56,6 +56,16 @@ class Element:
     def tight(self) -> str:
         return "".join(self.tokens)
 
+    @property
+    def lines(self) -> list[str]:
+        lines = [""]
+        for item in self.walk():
+            if isinstance(item, str):
+                lines[-1] += item.strip()
+            elif item.tag == "br":
+                lines.append("")
+        return lines
+
 
 class _Builder(HTMLParser):
     def __init__(self):

@@ -1,8 +1,5 @@
 """Pages that are built to hurt, and archives that are mostly refetches. All are made up for the tests."""
 
-import tracemalloc
-from dataclasses import replace
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,11 +7,11 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import DataFrame
 
-from formbook.datasets import NAMED, PAYOUTS, Dataset
+from formbook.datasets import NAMED
 from formbook.operators.captures import current_pages, distinct_captures, race_captures
-from formbook.operators.elements import Reading
 from formbook.operators.extraction import extract, text_rows
 from formbook.operators.markup import Outline
+from formbook.operators.page_arrays import PageArrays
 from formbook.plans.crawl.archive import page_outcomes
 from formbook.sources.tables import read_table
 from tests.support.markup import result_page, runner
@@ -31,15 +28,13 @@ def archive(spark, folder, captures: list[dict]) -> DataFrame:
     return read_table(spark, write_tables(folder, race_pages=captures).data_dir, "race_pages")
 
 
-def failing_on_blink(dataset: Dataset, error: type[Exception]) -> Dataset:
-    selection = dataset.selection
-
-    def read(outline: Outline, pages: np.ndarray) -> pa.Array:
-        if len(outline.elements(frozenset(["blink"]))):
+def fail_on_blink(monkeypatch: pytest.MonkeyPatch, error: type[Exception]) -> None:
+    def outline(pages: pa.Array) -> Outline:
+        if any("<blink>" in page for page in pages.to_pylist()):
             raise error("cannot read this")
-        return selection.read(outline, pages)
+        return Outline(pages)
 
-    return replace(dataset, selection=Reading(selection.data_type, read))
+    monkeypatch.setattr("formbook.operators.page_arrays.Outline", outline)
 
 
 def test_long_references_and_unclosed_cells_lose_no_row(spark, tmp_path):
@@ -51,19 +46,15 @@ def test_long_references_and_unclosed_cells_lose_no_row(spark, tmp_path):
     assert sorted(rows.collect()) == [decoded, *unclosed, (THIRD, 1, ""), (THIRD, 2, "")]
 
 
-def test_unclosed_cells_take_little_more_memory_than_their_text():
-    outline, arrow_before = Outline(pa.array([UNCLOSED])), pa.default_memory_pool().total_bytes_allocated()
-    tracemalloc.start()
-    try:
-        NAMED.selection.read(outline, outline.pages)
-        _, numpy_peak = tracemalloc.get_traced_memory()
-    finally:
-        tracemalloc.stop()
-    assert numpy_peak + pa.default_memory_pool().total_bytes_allocated() - arrow_before < 200 << 20
+def test_unclosed_cells_leave_python_in_proportion_to_their_markup(spark):
+    arrays = PageArrays()
+    NAMED.selection.sql(arrays, "0")
+    flat = arrays.tokenise(spark.createDataFrame(pa.table({"html": [UNCLOSED]}))).toArrow()
+    assert flat.nbytes < 20 * len(UNCLOSED)
 
 
 def test_an_unreadable_page_is_reported_and_has_no_table(spark, tmp_path, monkeypatch, caplog):
-    monkeypatch.setattr("formbook.plans.crawl.archive.COUNTED_DATASETS", [failing_on_blink(NAMED, ValueError), PAYOUTS])
+    fail_on_blink(monkeypatch, ValueError)
     captures = [capture(OPENER, "root", PAGE), capture(SECOND, "root", f"{PAGE}<blink>")]
     outcomes = page_outcomes(spark, write_tables(tmp_path / "in", race_pages=captures).data_dir, output=str(tmp_path))
     tried = outcomes.where("outcome <> 'missing'").select("race_id", "outcome")
@@ -72,9 +63,10 @@ def test_an_unreadable_page_is_reported_and_has_no_table(spark, tmp_path, monkey
     assert report["race_id"] == SECOND and "cannot read this" in report["page_error"] and SECOND in caplog.text
 
 
-def test_lack_of_memory_fails_the_job_instead_of_dropping_a_page(spark, tmp_path):
+def test_lack_of_memory_fails_the_job_instead_of_dropping_a_page(spark, tmp_path, monkeypatch):
+    fail_on_blink(monkeypatch, MemoryError)
     with pytest.raises(PythonException, match="MemoryError"):
-        extract(archive(spark, tmp_path, [capture(OPENER, "root", "<blink>")]), failing_on_blink(NAMED, MemoryError))
+        extract(archive(spark, tmp_path, [capture(OPENER, "root", "<blink>")]), NAMED)
 
 
 def test_shuffles_follow_the_current_or_repeated_pages_and_not_the_archive(spark, tmp_path, monkeypatch):

@@ -1,13 +1,26 @@
-"""The page outline and the searches over it. These need no Spark session."""
+"""The page outline and the searches over it."""
 
 import time
+from random import Random
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from formbook.operators.elements import ANY_TAG, CLASS, HREF, NODES, TAG, TEXT, TIGHT_TEXT, Find, Reading, record
+from formbook.operators.elements import (
+    ANY_TAG,
+    CLASS,
+    HREF,
+    NODES,
+    TAG,
+    TEXT,
+    TIGHT_TEXT,
+    Find,
+    Reading,
+    record,
+    select_elements,
+)
 from formbook.operators.markup import Outline
 from tests.brute_force.tree import parse
 
@@ -21,24 +34,55 @@ FRAGMENTS = [
 ]
 
 
-def read_pages(selection: Reading, pages: list[str]) -> list:
-    outline = Outline(pa.array(pages))
-    return selection.read(outline, outline.pages).to_pylist()
+@pytest.fixture
+def read_pages(spark):
+    def read_all(selection: Reading, pages: list[str]) -> list:
+        table = spark.createDataFrame(pa.table({"page_id": range(len(pages)), "html": pages}))
+        return select_elements(table, {"read": selection}).toArrow().sort_by("page_id")["read"].to_pylist()
 
+    return read_all
 
-def read(selection: Reading, html: str):
-    return read_pages(selection, [html])[0]
+
+@pytest.fixture
+def read(read_pages):
+    return lambda selection, html: read_pages(selection, [html])[0]
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=4))
 def test_outline_agrees_with_a_tree_from_the_standard_tokenizer(pages):
-    cells = Find("td", children=True).every(NODES)
-    everything = record(tag=TAG, classes=CLASS, href=HREF, text=TEXT, tight=TIGHT_TEXT, cells=cells)
+    outline = Outline(pa.array(pages))
+    found, nodes = outline.elements(), outline.text_positions
+    columns = [outline.names(found), outline.attribute(found, "class"), outline.attribute(found, "href")]
+    texts = [outline.texts(nodes[(start <= nodes) & (nodes < outline.ends[start])]).to_pylist() for start in found]
+    elements = [element for html in pages for element in parse(html).all(None)]
+    expected = [(each.tag, each.attributes.get("class"), each.href, each.nodes) for each in elements]
+    assert list(zip(*(column.to_pylist() for column in columns), texts)) == expected
+
+
+def test_selections_agree_with_a_tree_from_the_standard_tokenizer(read_pages):
+    rng = Random(0)
+    pages = ["".join(rng.choices(FRAGMENTS, k=rng.randint(0, 30))) for _ in range(3000)]
+    searches = dict(
+        cells=Find("td", children=True).every(NODES),
+        linking=Find(ANY_TAG, "a", holding=Find("a")).count(),
+        body=Find("tr").first_or_self(TEXT),
+        lines=Find("br").split(),
+    )
+    everything = record(tag=TAG, classes=CLASS, href=HREF, text=TEXT, tight=TIGHT_TEXT, **searches)
 
     def described(element):
-        own = dict(tag=element.tag, classes=element.attributes.get("class"), href=element.href)
-        return own | dict(text=element.text, tight=element.tight, cells=[cell.nodes for cell in element.children("td")])
+        return dict(
+            tag=element.tag,
+            classes=element.attributes.get("class"),
+            href=element.href,
+            text=element.text,
+            tight=element.tight,
+            cells=[cell.nodes for cell in element.children("td")],
+            linking=sum(bool(each.first("a")) for each in element.all(None, "a")),
+            body=(element.first("tr") or element).text,
+            lines=element.lines,
+        )
 
     expected = [list(map(described, parse(html).all(None))) for html in pages]
     assert read_pages(Find(ANY_TAG).every(everything), pages) == expected
@@ -56,21 +100,21 @@ def test_outline_agrees_with_a_tree_from_the_standard_tokenizer(pages):
         ("<td>a<td class=", [["a"]]),
     ],
 )
-def test_markup_nests_as_written(html, cells):
+def test_markup_nests_as_written(read, html, cells):
     assert read(Find("td").every(NODES), html) == cells
 
 
-def test_a_class_is_a_whole_exact_token():
+def test_a_class_is_a_whole_exact_token(read):
     html = '<p class="ads">1</p><p class="AD">2</p><p class="x\tad">3</p>'
     assert read(Find("p", "ad").every(NODES), html) == [["3"]]
 
 
-def test_a_search_can_stay_out_of_nested_tables():
+def test_a_search_can_stay_out_of_nested_tables(read):
     html = "<table><tbody><tr>a<table><tr>b</table></tr></tbody><tr>c</table>"
     assert read(Find("table").first(Find("tr", not_within="table").every(NODES)), html) == [["a", "b"], ["c"]]
 
 
-def test_nth_is_null_when_there_are_too_few():
+def test_nth_is_null_when_there_are_too_few(read):
     assert [read(Find("i").nth(position, NODES), "<i>a</i><i>b</i>") for position in (2, 3)] == [["b"], None]
 
 
