@@ -7,9 +7,10 @@ from formbook.plans.extraction import card_contents, dataset_runs, page_contents
 from formbook.plans.form import card_form, connections, horses, measures, rivals
 from formbook.plans.inspection import card_steps, fetch_steps, page_steps, saved_steps
 from formbook.plans.loads import backfill, catch_up, change_feed, consolidation, full_load, merges, saving_run
-from formbook.plans.models import anomalies, forecasts, race_time, running_styles, walk_forward
+from formbook.plans.models import anomalies, charsets, forecasts, race_time, running_styles, walk_forward
 from formbook.plans.quality import amendments, coverage, cross_checks, identities, name_history, page_audits, validation
 from formbook.plans.ratings import effects, elo, strengths
+from formbook.plans.repair import columns, labels, payouts
 from formbook.plans.sketches import estimates
 from formbook.streaming import crawl_monitor, named_log, page_ingest, saved_rows, visits
 
@@ -31,6 +32,12 @@ JOBS_BY_TOPIC = {
         raw_pages.named_from_raw_bytes,
         summaries.race_summaries,
     ),
+    "repair": (
+        columns.moved_column_recovery,
+        payouts.payout_pair_recovery,
+        payouts.payout_token_alignment,
+        labels.card_label_recovery,
+    ),
     "crawl": (
         archive.archive_compaction,
         archive.archive_division,
@@ -152,6 +159,7 @@ JOBS_BY_TOPIC = {
     ),
     "models": (
         anomalies.payout_anomalies,
+        charsets.charset_guess_model,
         forecasts.win_probability_model,
         forecasts.finish_order_model,
         race_time.race_time_model,

@@ -27,6 +27,8 @@ OPTION_HELP = {
     "file_per": "what one CSV file covers: year, month or day",
     "run_numbers": "the past runs that get columns; without it, a file has all that occur in its year",
     "charset": "decode every page with this, whatever it declares",
+    "charset_model": "folder of a model from charset_guess_model, to decode undeclared pages by",
+    "max_edits": "how many letters of a label may differ from the one that it is read as",
     "page_folder": "read a mirror of the site instead of the raw_captures table",
     "writes": "how many appends to serve the requests in",
     "windows_charsets": "also honour a page that declares Windows-31J or cp932",

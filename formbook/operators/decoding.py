@@ -1,7 +1,7 @@
 """Turn response bodies in UTF-8, EUC-JP or Shift_JIS into text."""
 
 import codecs
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
@@ -16,9 +16,10 @@ ship_with_tasks(__name__)
 UTF_8 = "utf-8"
 # In order of trial: EUC-JP text is often valid Shift_JIS as well, but rarely the other way about.
 JAPANESE_CHARSETS = ("euc-jp", "shift_jis")
+CHARSETS = (UTF_8, *JAPANESE_CHARSETS)
 DECLARATION_BYTES = 2048
 # The charset that each name in a page's declaration stands for.
-STANDARD_NAMES = {charset: charset for charset in (UTF_8, *JAPANESE_CHARSETS)}
+STANDARD_NAMES = {charset: charset for charset in CHARSETS}
 WINDOWS_NAMES = dict.fromkeys(("windows-31j", "cp932", "ms932"), "cp932")
 
 _NOT_MARKUP = r"(?is)<!--.*?(?:-->|\z)|<(script|style)[\s>].*?(?:</\1\s*>|\z)"
@@ -42,6 +43,29 @@ def _declared_charset(body: Column, declarable: Mapping[str, str]) -> Column:
     return look_up(declarable, lowered) if declarable else F.lit(None).cast("string")
 
 
+def stated_charset(body: Column, declarable: Mapping[str, str] = STANDARD_NAMES) -> Column:
+    """Return the charset that a body states, by its byte order mark or else by a meta tag."""
+    return F.when(_has_bom(body), UTF_8).otherwise(_declared_charset(body, declarable))
+
+
+def _is_valid(body: bytes, charset: str) -> bool:
+    try:
+        body.decode(charset)
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _list_valid(bodies: pa.Array) -> pa.Array:
+    valid = ([charset for charset in CHARSETS if _is_valid(body or b"", charset)] for body in bodies.to_pylist())
+    return pa.array(valid, pa.list_(pa.string()))
+
+
+def valid_charsets(body: Column) -> Column:
+    """List the charsets in which a whole body is valid."""
+    return F.arrow_udf(_list_valid, "array<string>")(body)
+
+
 def _transcode_body(body: bytes | None, charset: str | None) -> tuple:
     if body is not None:
         for candidate in [charset] if charset else JAPANESE_CHARSETS:
@@ -73,13 +97,17 @@ def _without_bom(body: Column) -> Column:
 
 
 def decode_bodies(
-    captures: DataFrame, charset: str | None = None, declarable: Mapping[str, str] = STANDARD_NAMES
+    captures: DataFrame,
+    charset: str | None = None,
+    declarable: Mapping[str, str] = STANDARD_NAMES,
+    model_guess: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Replace ``body`` by ``basis``, ``charset``, ``damaged`` and ``html``.
 
     The basis is the first rule that applies: ``empty``; ``explicit``, the given charset; ``bom``;
-    ``meta``, a ``declarable`` name in the page's head; ``guess``, the first charset in which the whole body
-    is valid; ``fallback`` to UTF-8. Invalid bytes become U+FFFD and mark the page as damaged.
+    ``meta``, a ``declarable`` name in the page's head; ``model``, the ``charset`` from ``model_guess`` if
+    that is given; ``guess``, the first charset in which the whole body is valid; ``fallback`` to UTF-8.
+    Invalid bytes become U+FFFD and mark the page as damaged.
     Bodies known to be UTF-8 are decoded in the JVM; only the others are sent to Python.
     """
     body = F.col("body")
@@ -88,8 +116,10 @@ def decode_bodies(
         stated = F.lit(UTF_8 if codecs.lookup(charset).name == UTF_8 else charset.lower())
         stated_by = F.lit("explicit")
     else:
-        stated = F.when(_has_bom(body), UTF_8).otherwise(_declared_charset(body, declarable))
-        stated_by = F.when(_has_bom(body), "bom").otherwise("meta")
+        captures, stated = captures.withColumn("_declared", stated_charset(body, declarable)), F.col("_declared")
+        stated_by = F.when(_has_bom(body), "bom").when(stated.isNotNull(), "meta").otherwise("model")
+        if model_guess:
+            stated = F.coalesce(stated, model_guess(F.when(stated.isNull(), body))["charset"])
 
     transcode = F.arrow_udf(_transcode, "charset string, damaged boolean, html string")
     decoded = (
@@ -99,7 +129,7 @@ def decode_bodies(
     )
     filled = F.coalesce(F.length(body) > 0, F.lit(False))
     return decoded.select(
-        *captures.drop("body").columns,
+        *captures.drop("body", "_declared").columns,
         F.when(~filled, "empty")
         .when(F.col("_stated").isNotNull(), stated_by)
         .when(F.expr("_is_utf8 OR _other.charset IS NOT NULL"), "guess")

@@ -11,6 +11,7 @@ from formbook.datasets.finishing_tables import CELLS
 from formbook.datasets.past_runs import with_latest_runs
 from formbook.operators.addresses import ADDRESS
 from formbook.operators.captures import current_pages, distinct_captures, race_captures
+from formbook.operators.charset_model import CharsetModel
 from formbook.operators.decoding import declarable_charsets, decode_bodies
 from formbook.operators.extraction import extract_pages, typed_rows
 from formbook.sinks.tables import write_yearly_table
@@ -19,12 +20,23 @@ from formbook.sources.tables import read_table
 from formbook.workspace import output_folder
 
 
+def _decoding(spark: SparkSession, charset: str | None, windows_charsets: bool, charset_model: str | None) -> dict:
+    """Turn a job's options into those of ``decode_bodies``."""
+    model_guess = CharsetModel.load(spark, charset_model).guess if charset_model else None
+    return {"charset": charset, "declarable": declarable_charsets(windows_charsets), "model_guess": model_guess}
+
+
 def decode_pages(
-    spark: SparkSession, data_dir: str, *, charset: str | None = None, windows_charsets: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    charset: str | None = None,
+    windows_charsets: bool = False,
+    charset_model: str | None = None,
 ) -> DataFrame:
     """Turn every raw capture into text, recording which charset was used and why."""
     captures = read_table(spark, data_dir, "raw_captures").select("capture_id", "url", "body", ADDRESS)
-    return decode_bodies(distinct_captures(captures), charset, declarable_charsets(windows_charsets))
+    return decode_bodies(distinct_captures(captures), **_decoding(spark, charset, windows_charsets, charset_model))
 
 
 def raw_rows(raw_captures: DataFrame, dataset: Dataset, output: str | None = None, **decoding) -> DataFrame:
@@ -48,11 +60,12 @@ def results_from_raw_bytes(
     page_folder: str | None = None,
     charset: str | None = None,
     windows_charsets: bool = False,
+    charset_model: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Extract typed results from undecoded pages, into a table divided by year."""
-    declarable = declarable_charsets(windows_charsets)
-    return _store(spark, data_dir, RESULTS, page_folder, output, charset=charset, declarable=declarable)
+    decoding = _decoding(spark, charset, windows_charsets, charset_model)
+    return _store(spark, data_dir, RESULTS, page_folder, output, **decoding)
 
 
 def payouts_from_raw_bytes(
@@ -62,11 +75,12 @@ def payouts_from_raw_bytes(
     page_folder: str | None = None,
     charset: str | None = None,
     windows_charsets: bool = False,
+    charset_model: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Extract every winning combination and what it paid from undecoded pages, into a table divided by year."""
-    declarable = declarable_charsets(windows_charsets)
-    return _store(spark, data_dir, PAYOUTS, page_folder, output, charset=charset, declarable=declarable)
+    decoding = _decoding(spark, charset, windows_charsets, charset_model)
+    return _store(spark, data_dir, PAYOUTS, page_folder, output, **decoding)
 
 
 def cards_from_raw_bytes(
@@ -76,6 +90,7 @@ def cards_from_raw_bytes(
     page_folder: str | None = None,
     charset: str | None = None,
     windows_charsets: bool = False,
+    charset_model: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Extract card entrants with all their past runs from undecoded pages, into a table divided by year.
@@ -83,8 +98,8 @@ def cards_from_raw_bytes(
     The table keeps the runs as a list. In the result the latest run has the ``prev1_`` columns, and
     ``other_runs`` has the rest as a JSON array in order of run number, or null if there are none.
     """
-    declarable = declarable_charsets(windows_charsets)
-    cards = _store(spark, data_dir, CARDS, page_folder, output, charset=charset, declarable=declarable)
+    decoding = _decoding(spark, charset, windows_charsets, charset_model)
+    cards = _store(spark, data_dir, CARDS, page_folder, output, **decoding)
     return with_latest_runs(cards)
 
 

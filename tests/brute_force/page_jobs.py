@@ -187,7 +187,7 @@ def race_summaries(tables: Tables) -> Rows:
         )
 
 
-def _is_valid(body: bytes, charset: str) -> bool:
+def is_valid(body: bytes, charset: str) -> bool:
     return body.decode(charset, "ignore") == body.decode(charset, "replace")
 
 
@@ -205,11 +205,11 @@ def _decoded(body: bytes | None) -> dict:
     charsets = ["utf-8", "euc-jp", "shift_jis"]
     rules = [("bom", "utf-8")] if body.startswith(codecs.BOM_UTF8) else []
     rules += [("meta", charset) for charset in charsets if charset == _declared_charset(body)]
-    rules += [("guess", charset) for charset in charsets if _is_valid(body, charset)]
+    rules += [("guess", charset) for charset in charsets if is_valid(body, charset)]
     basis, charset = (*rules, ("fallback", "utf-8"))[0]
     body = body.removeprefix(codecs.BOM_UTF8)
     return dict(
-        basis=basis, charset=charset, damaged=not _is_valid(body, charset), html=body.decode(charset, "replace")
+        basis=basis, charset=charset, damaged=not is_valid(body, charset), html=body.decode(charset, "replace")
     )
 
 

@@ -95,7 +95,7 @@ def field_size(lines: list[CardLine]) -> int:
     return next((len(line.cells) for line in lines if LABELS["horse_no"] in line.printed), 0)
 
 
-def _own_fields(field: str, cell: Element) -> dict:
+def own_fields(field: str, cell: Element) -> dict:
     link, spans = cell.first("a", "bamei"), cell.all("span")
     if field == "horse_name":
         folder = link and re.search(r"([^/]*)/[^/]*\Z", link.href or "")
@@ -131,7 +131,7 @@ def _entrant(lines: list[CardLine], column: int) -> dict:
     entrant, runs = dict.fromkeys(RUNNER_FIELDS), {}
     for line in lines:
         if line.field and len(line.cells) == field_size(lines):
-            own = _own_fields(line.field, line.cells[column])
+            own = own_fields(line.field, line.cells[column])
             entrant |= {name: value for name, value in own.items() if value is not None}
         cells = [cell for cell in line.cells if "BeforRaces" not in cell.classes]
         if line.run_no is not None and column < len(cells) and (past := _past_fields(cells[column])):

@@ -43,6 +43,10 @@ def contents(folder: Path) -> dict[str, bytes]:
     return {name: body for name, body in files.items() if body.count(b"\n") > 1}
 
 
+def finished(folder: Path) -> dict[str, bytes]:
+    return {name: body for name, body in contents(folder).items() if not name.endswith("_temp.csv")}
+
+
 def stamps(folder: Path) -> set[tuple[str, int]]:
     return {(path.name, path.stat().st_mtime_ns) for path in folder.rglob("[!.]*") if path.is_file()}
 
@@ -75,8 +79,8 @@ def story(spark, tmp_path_factory):
     return SimpleNamespace(kept=kept, fresh=fresh, cards=cards, parsed=parsed, report=report, states=states)
 
 
-def test_the_files_equal_those_of_a_fresh_run(story):
-    assert contents(story.kept) == contents(story.fresh)
+def test_the_files_equal_those_of_a_fresh_run_that_took_snapshots_on_its_way(story):
+    assert contents(story.kept) == finished(story.fresh) != contents(story.fresh)
     assert "results_2022.csv" not in contents(story.kept) and "cards_2022.csv" in contents(story.kept)
 
 
@@ -105,7 +109,7 @@ def test_the_ledger_says_what_each_month_was_built_from(story):
 
 
 def test_every_job_gives_a_year_of_cards_its_own_run_numbers(story):
-    written = {name: body for name, body in contents(story.cards).items() if "_temp" not in name}
+    written = finished(story.cards)
     assert written.items() <= contents(story.kept).items()
     assert [name for name, body in written.items() if "7走前".encode() in body] == ["cards_2024.csv"]
 

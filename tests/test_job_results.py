@@ -7,7 +7,7 @@ import pytest
 from formbook.catalog import JOBS, JOBS_BY_TOPIC
 from formbook.plans.betting.backtests import bet_return_intervals
 from formbook.plans.equivalent_sql import equivalent_sql
-from tests.brute_force import file_jobs, network_jobs, page_jobs, step_jobs
+from tests.brute_force import file_jobs, network_jobs, page_jobs, repair_jobs, step_jobs
 from tests.support.compare import assert_same_rows
 from tests.support.runs import job_name, watching_writes
 
@@ -16,7 +16,7 @@ PUBLISHED_SCHEMAS = dict(line.split(": ", 1) for line in SCHEMA_LIST.splitlines(
 WITH_SQL = [job for job in JOBS.values() if equivalent_sql(job)]
 BRUTE_FORCE = {
     job: getattr(module, name)
-    for module in (network_jobs, page_jobs, file_jobs, step_jobs)
+    for module in (network_jobs, page_jobs, file_jobs, repair_jobs, step_jobs)
     for name, job in JOBS.items()
     if hasattr(module, name)
 }
