@@ -1,268 +1,211 @@
-"""Logistic mixing of hashed-context bit predictors, after Mahoney's PAQ compressors.
+"""Online logistic mixing of hashed-context bit predictors, after Mahoney's PAQ compressors.
 
-As in their text variants, a dictionary first replaces each frequent word by a short code; any other word is
-an escape code followed by its bytes and a space. That code is prefix-free, so the product of its bits'
-probabilities is a probability of the text. Bits are handled a nibble at a time: a context hashes to one row
-of 16 counters, from which follow the counts at the 15 nodes of the nibble's binary tree.
+A symbol is written in a prefix-free code, so the product of its bits' probabilities is a probability of the symbol.
+Predictor ``k`` hashes the last ``k`` symbols, and knows how often the bits so far went on with a zero or a one
+there. A mixer weighs the predictors' log odds, a map refines the mixture, and both learn as they go.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import reduce
+import math
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
-
-from formbook.llm.kernels.arrays import GOLDEN, bytes_of, offsets_of, owners_of, ranges
-
-PREDICTORS = 4
-# A code's first nibble is its class, which says how many nibbles follow. Class 0 is the escape.
-CLASS_DIGITS = np.array([0, 1, 1, 2, 2, 2, 2, 3, 3, 3, 3, 3, 4, 4, 4, 4])
-DICTIONARY_SIZE = int((16 ** CLASS_DIGITS[1:]).sum())
-# How many of a spelled word's preceding bytes each predictor sees.
-SPELLING_ORDERS = np.array([2, 1, 4, 8])
-# The gates: one for each nibble of a code, then the high and the low nibble of a spelled byte.
-CODE_GATES = int(CLASS_DIGITS.max()) + 1
-GATES = CODE_GATES + 2
-
-# A node's state is a confidence level in its high byte and signed log odds in its low one.
+
+from formbook.llm.kernels.arrays import GOLDEN, owners_of, ranges
+
+CLASS_BITS = 4
+# A predictor starts from the chances of the one before it, as if it had seen those this many times.
+PRIOR_COUNT = 1.5
+MIN_CHANCE = 1e-9
+# A predictor's gate is the binary order of its count, and whether all those bits were alike.
 CONFIDENCE_LEVELS = 16
-LOG_ODDS_STEP = 1 / 12
 # The refining map has two cells for each unit of mixed log odds.
-MAP_CELLS = 49
+MAP_CELLS = 24
 MAX_LOG_ODDS = 15
-TOKENS_AT_ONCE = 1 << 14
-ROWS_AT_ONCE = 1 << 12
-NIBBLES_PER_UPDATE = 256
 LEARNING_RATE = 0.1
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_PATH_NODES = np.arange(8, 16)[:, None] >> [3, 2, 1, 0]
-_NIBBLE_BITS = (np.arange(16)[:, None] >> [3, 2, 1, 0] & 1).astype(np.float32)
-
-
-class Nibbles(NamedTuple):
-    """Nibbles under one gate: their tokens, their values, and the first cell of each predictor's row."""
-
-    gate: int
-    tokens: np.ndarray
-    values: np.ndarray
-    rows: np.ndarray
-
-
-def _bytes_before(data: np.ndarray) -> np.ndarray:
-    """View the eight bytes before each position, and before the end, as numbers with the nearest byte lowest."""
-    padded = np.concatenate([np.zeros(8, np.uint8), data])
-    return np.ndarray(len(data) + 1, ">u8", padded, strides=(1,))
-
+# Updates start small and double up to this many bits.
+FIRST_UPDATE, LARGEST_UPDATE = 64, 8192
 
-def _scramble(values: np.ndarray) -> np.ndarray:
-    values = values * GOLDEN
-    return values ^ (values >> np.uint64(32))
 
+class Code(NamedTuple):
+    """A code in which a symbol is one of 16 classes and then as many further bits as that class has ``widths``."""
 
-class Coder:
-    """Turns tokens into nibbles, and their contexts into rows of a table of ``2 ** row_bits`` rows per predictor.
+    widths: tuple[int, ...]
 
-    The predictors of a code see no word, the last word, the last two words, and the ending of the last word.
-    """
-
-    def __init__(self, dictionary: pa.Array | pa.ChunkedArray, row_bits: int):
-        self.dictionary, self.row_bits = dictionary, row_bits
-        self.cells = PREDICTORS << (row_bits + 4)
-        classes = owners_of(16**CLASS_DIGITS)[: len(dictionary) + 1]
-        self._digits = CLASS_DIGITS[classes]
-        within_class = np.arange(len(classes)) - offsets_of(16**CLASS_DIGITS)[classes]
-        # Codes are aligned to the left, behind a one that tells prefixes of different lengths apart.
-        self._codes = ((16 + classes) << 4 * self._digits | within_class) << 4 * (CODE_GATES - 1 - self._digits)
-
-    def entries(self, tokens: pa.Array) -> np.ndarray:
-        """Return each token's place in the dictionary, from 1, or 0 if it has to be spelled."""
-        return pc.index_in(tokens, self.dictionary).fill_null(-1).to_numpy() + 1
-
-    def nibbles(self, tokens: pa.Array, lengths: np.ndarray, entries: np.ndarray | None = None) -> Iterator[Nibbles]:
-        """Yield all nibbles of texts that have ``lengths`` tokens. No context reaches into another text."""
-        entries = self.entries(tokens) if entries is None else entries
-        data, offsets = bytes_of(tokens)
-        sizes, before = np.diff(offsets), _bytes_before(data)
-        endings = before[offsets[1:]] & _LOW_BYTES[sizes.clip(max=2)] | np.uint64(1 << 32)
-        words = np.where(entries > 0, entries.astype(np.uint64), endings)
-        places = ranges(np.zeros_like(lengths), lengths)
-        last, second_last, ending = np.roll(words, 1), np.roll(words, 2), np.roll(endings, 1)
-        last[places < 1] = second_last[places < 2] = ending[places < 1] = 0
-
-        for start in range(0, len(tokens), TOKENS_AT_ONCE):
-            run = slice(start, start + TOKENS_AT_ONCE)
-            seen = [np.zeros_like(last[run]), last[run], _scramble(second_last[run]) + last[run], ending[run]]
-            yield from self._coded(start, entries[run], _scramble(np.stack(seen)))
-            spelled = start + np.flatnonzero(entries[run] == 0)
-            yield from self._spelled(spelled, offsets[spelled], sizes[spelled], before)
-
-    def _coded(self, start: int, entries: np.ndarray, contexts: np.ndarray) -> Iterator[Nibbles]:
-        codes, digits = self._codes[entries], self._digits[entries]
-        for gate in range(CODE_GATES):
-            tokens = np.flatnonzero(digits >= gate)
-            through = codes[tokens] >> 4 * (CODE_GATES - 1 - gate)
-            rows = self._rows(contexts.take(tokens, axis=1) + (through >> 4).view(np.uint64), half=0)
-            yield Nibbles(gate, start + tokens, through & 15, rows)
-
-    def _spelled(
-        self, tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray, before: np.ndarray
-    ) -> Iterator[Nibbles]:
-        all_words, all_places = owners_of(sizes + 1), ranges(np.zeros_like(sizes), sizes + 1)
-        for start in range(0, len(all_words), TOKENS_AT_ONCE):
-            words, places = all_words[start : start + TOKENS_AT_ONCE], all_places[start : start + TOKENS_AT_ONCE]
-            positions, inside = starts[words] + places, places < sizes[words]
-            values = np.where(inside, before[positions + inside].astype(np.int64) & 255, ord(" "))
-            contexts = before[positions] & _LOW_BYTES[np.minimum(places, SPELLING_ORDERS[:, None])]
-            contexts[1] |= (places << 8).view(np.uint64)
-            contexts = _scramble(contexts)
-            yield Nibbles(CODE_GATES, tokens[words], values >> 4, self._rows(contexts, half=1))
-            contexts += (16 + (values >> 4)).view(np.uint64)
-            yield Nibbles(CODE_GATES + 1, tokens[words], values & 15, self._rows(contexts, half=1))
-
-    def _rows(self, contexts: np.ndarray, half: int) -> np.ndarray:
-        """Hash contexts into one half of each predictor's rows; codes and spellings have a half each."""
-        rows = (contexts * GOLDEN >> np.uint64(65 - self.row_bits)).view(np.int64)
-        rows += (2 * np.arange(PREDICTORS)[:, None] + half) << (self.row_bits - 1)
-        rows <<= 4
-        return rows
-
-
-def node_states(counts: np.ndarray, unit: float) -> np.ndarray:
-    """Turn rows of 16 nibble counts into rows of states for nodes 1 to 15. Confidence doubles from ``unit``."""
-    level = counts.reshape(-1, 16)
-    states = np.zeros(level.shape, np.int16)
-    while (width := level.shape[1] // 2) > 0:
-        zeros, ones = level[:, 0::2], level[:, 1::2]
-        level = zeros + ones
-        log_odds = np.rint(np.log((ones + 0.3) / (zeros + 0.3)) / LOG_ODDS_STEP).clip(-127, 127).astype(np.int16)
-        confidence = np.ceil(np.log2(1 + level / unit)).clip(max=CONFIDENCE_LEVELS - 1).astype(np.int16)
-        states[:, width : 2 * width] = confidence << 8 | log_odds & 255
-    return states.ravel()
-
-
-def _state_paths(table: np.ndarray) -> np.ndarray:
-    """Lay out rows of node states for reading: the four states that a nibble passes make one 64-bit number.
-
-    A nibble's last bit leads to no further node, so a row has eight paths and takes twice the memory.
-    """
-    return table.reshape(-1, 16).take(_PATH_NODES.ravel(), axis=1).ravel().view(np.uint64)
+    @property
+    def size(self) -> int:
+        """The number of symbols."""
+        return sum(1 << width for width in self.widths)
 
+    @property
+    def max_bits(self) -> int:
+        """The length of the longest code word."""
+        return CLASS_BITS + max(self.widths)
 
-def sparse_paths(cells: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Return the path of states to each ``wanted`` cell, in a table that has counts only in the rising ``cells``."""
-    opens_row = np.diff(cells >> 4, prepend=-1) > 0
-    rows, places = cells[opens_row] >> 4, (np.cumsum(opens_row) - 1) << 4 | cells & 15
-    # The last row stays empty, for the contexts that were never seen.
-    paths = np.zeros((len(rows) + 1, 8), np.uint64)
-    for start in range(0, len(rows), ROWS_AT_ONCE):
-        end = min(start + ROWS_AT_ONCE, len(rows))
-        run = slice(*places.searchsorted([16 * start, 16 * end]))
-        dense = np.bincount(places[run] - 16 * start, counts[run], 16 * (end - start))
-        paths[start:end] = _state_paths(node_states(dense, unit=1)).reshape(-1, 8)
-    return paths[pd.Index(rows).get_indexer(wanted >> 4), wanted >> 1 & 7]
+    @property
+    def symbol_type(self) -> np.dtype:
+        """The type in which symbols are stored."""
+        return np.min_scalar_type(self.size - 1)
 
+    def words(self) -> tuple[np.ndarray, np.ndarray]:
+        """Return every symbol's bits, filled up with zeros to ``max_bits`` so that they rise, and their number."""
+        widths = np.array(self.widths)
+        classes, within = owners_of(1 << widths), ranges(np.zeros_like(widths), 1 << widths)
+        lengths = CLASS_BITS + widths[classes]
+        return ((classes << widths[classes] | within) << (self.max_bits - lengths)).view(np.uint64), lengths
 
-class FetchedPaths(NamedTuple):
-    """The part of a table that some texts need: their different cells, and the path of states to each."""
 
-    cells: np.ndarray
-    paths: np.ndarray
+def hashed_with(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Extend hashes by one more value each. The empty context has the hash zero."""
+    mixed = (hashes + values.astype(np.uint64) + np.uint64(1)) * GOLDEN
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= GOLDEN
+    return mixed
 
 
-States = np.ndarray | FetchedPaths
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return where each different value occurs, in rising order of value, and the rank of every value."""
+    order = np.argsort(values)
+    rising, ranks = values[order], np.empty(len(values), np.intp)
+    is_new = np.append(True, rising[1:] != rising[:-1])
+    ranks[order] = np.cumsum(is_new) - 1
+    return order[is_new], ranks
 
 
-def _path_reader(table: States) -> Callable[[np.ndarray], np.ndarray]:
-    """Return a function from cells to their paths of states."""
-    if isinstance(table, FetchedPaths):
-        index = pd.Index(table.cells)
-        return lambda cells: table.paths.take(index.get_indexer(cells.ravel())).reshape(cells.shape)
-    paths = _state_paths(table)
-    return lambda cells: paths.take(cells >> 1, mode="clip")
+def _counted_here(cells: np.ndarray, counts: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
+    """Yield, for 0, 1, 2 ... bits, the counts of all cells that have a cell's context and first bits."""
+    differences, running = cells[1:] ^ cells[:-1], np.append(0, np.cumsum(counts))
+    opens = np.ones(len(cells) + 1, bool)
+    for later_bits in range(max_bits, -1, -1):
+        np.greater_equal(differences, 1 << later_bits, out=opens[1:-1])
+        totals = np.diff(running.take(np.flatnonzero(opens)), prepend=0).astype(np.float32)
+        yield totals.take(np.cumsum(opens[:-1]))
 
 
-def _bits(paths: Callable[[np.ndarray], np.ndarray], nibbles: Nibbles) -> tuple[np.ndarray, np.ndarray]:
-    """Return every predictor's state before each bit of the nibbles, and those bits."""
-    states = paths(nibbles.rows + nibbles.values).view(np.int16)
-    return states, _NIBBLE_BITS.take(nibbles.values, axis=0, mode="clip").ravel()
+def _counted_before(wanted: np.ndarray, words: np.ndarray, counts: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
+    """Yield the same for the ``wanted`` code words in one context, whose rising ``words`` have those ``counts``."""
+    running = np.append(0, np.cumsum(counts, dtype=np.int64))
+    for later_bits in range(max_bits, -1, -1):
+        first = wanted >> later_bits << later_bits
+        below, through = running[words.searchsorted([first, first + (1 << later_bits)])]
+        yield (through - below).astype(np.float32)
 
 
-@dataclass
 class Mixer:
-    """Mixes the predictors' log odds, and refines the mixture by an adaptive map of corrections.
+    """Weighs the predictors and refines their mixture, and learns both from the bits that it prices (AdaGrad).
 
-    The first predictor's input is its log odds, and each other's is how far it departs from that. The gate
-    and the predictor's own confidence select its weight.
+    The first predictor's input is its log odds, and each other's is how far it departs from the one before. All
+    are taken in favour of the bit that came, and nothing here tells zero from one, so the two chances add up.
     """
 
-    weights: np.ndarray
-    corrections: np.ndarray
-
-    @classmethod
-    def untrained(cls) -> "Mixer":
-        """Trust the first predictor, and let the others pull a little once they have seen their context."""
-        weights = np.full((GATES, PREDICTORS, CONFIDENCE_LEVELS), 0.2, np.float32)
-        weights[:, :, 0], weights[:, 0, :] = 0, 1
-        return cls(weights.reshape(GATES, -1), np.zeros((GATES, MAP_CELLS), np.float32))
-
-    def learn(self, table: States, stream: Iterator[Nibbles]) -> None:
-        """Learn online: predict a few bits, step weights and corrections against the error (AdaGrad), go on."""
-        weight_squares, correction_squares = np.ones_like(self.weights), np.full_like(self.corrections, 10)
-        paths = _path_reader(table)
-        for nibbles in stream:
-            gate = nibbles.gate
-            states, bits = _bits(paths, nibbles)
-            inputs, selected = _log_odds(states), (states >> 8) + np.arange(PREDICTORS)[:, None] * CONFIDENCE_LEVELS
-            inputs[1:] -= inputs[0]
-            for start in range(0, len(bits), 4 * NIBBLES_PER_UPDATE):
-                step = slice(start, start + 4 * NIBBLES_PER_UPDATE)
-                mixed = (self.weights[gate].take(selected[:, step]) * inputs[:, step]).sum(axis=0)
-                cells = _map_cells(mixed)
-                refined = mixed + self.corrections[gate].take(cells)
-                gains = inputs[:, step] * (bits[step] - _squash(mixed))
-                _ascend(self.weights[gate], weight_squares[gate], selected[:, step], gains)
-                _ascend(self.corrections[gate], correction_squares[gate], cells, bits[step] - _squash(refined))
-
-
-class NibblePricer:
-    """A table of states and a mixer that has finished learning, arranged so that pricing is mostly looking up."""
-
-    def __init__(self, table: States, mixer: Mixer):
-        self._paths, self._corrections = _path_reader(table), mixer.corrections
-        # What each predictor's own log odds are multiplied by, for each gate and combination of confidences.
-        levels = np.indices([CONFIDENCE_LEVELS] * PREDICTORS).reshape(1, PREDICTORS, -1)
-        factors = np.take_along_axis(mixer.weights.reshape(GATES, PREDICTORS, -1), levels, axis=2)
-        factors[:, 0] -= factors[:, 1:].sum(axis=1)
-        self._factors = np.ascontiguousarray(factors.transpose(0, 2, 1))
-
-    def cost(self, nibbles: Nibbles) -> np.ndarray:
-        """Return the nats that each nibble costs."""
-        states, bits = _bits(self._paths, nibbles)
-        confidences = reduce(lambda high, low: high * CONFIDENCE_LEVELS + low, states.view(np.uint16) >> 8)
-        factors = self._factors[nibbles.gate].take(confidences, axis=0, mode="clip")
-        mixed = reduce(np.add, map(np.multiply, map(_log_odds, states), factors.T))
-        mixed += self._corrections[nibbles.gate].take(_map_cells(mixed), mode="clip")
-        odds_against = 1 + np.exp(mixed.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS) * (1 - 2 * bits))
-        return np.log(reduce(np.multiply, odds_against.reshape(-1, 4).T))
-
-
-def _log_odds(states: np.ndarray) -> np.ndarray:
-    return states.astype(np.int8).astype(np.float32) * np.float32(LOG_ODDS_STEP)
-
-
-def _map_cells(mixed: np.ndarray) -> np.ndarray:
-    return (2 * mixed + MAP_CELLS / 2).clip(0, MAP_CELLS - 1).astype(np.int32)
-
-
-def _squash(log_odds: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(log_odds / 2)) / 2
+    def __init__(self, predictors: int):
+        self.weights = np.ones((predictors, 2 * CONFIDENCE_LEVELS), np.float32)
+        self.corrections = np.zeros(MAP_CELLS, np.float32)
+
+    def price(self, seen: np.ndarray, agreeing: np.ndarray, lessons: np.ndarray) -> np.ndarray:
+        """Return the cost of each of a stream of bits, before learning from it as many times as ``lessons`` says.
+
+        Each predictor has ``seen`` so many bits in this one's place, and so many of them were ``agreeing``.
+        """
+        squares = np.ones(self.weights.shape), np.ones(self.corrections.shape)
+        steps = (slice(*ends) for ends in pairwise(_update_edges(lessons)))
+        return np.concatenate([self._step(seen[:, at], agreeing[:, at], lessons[at], *squares) for at in steps])
+
+    def _step(
+        self, seen: np.ndarray, agreeing: np.ndarray, lessons: np.ndarray, squares: np.ndarray, map_squares: np.ndarray
+    ) -> np.ndarray:
+        opinions = list(_opinions(seen, agreeing))
+        mixed = sum(weights.take(gates) * inputs for weights, (gates, inputs) in zip(self.weights, opinions))
+        mixed = mixed.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
+        cells, side = np.minimum(2 * np.abs(mixed), MAP_CELLS - 1).astype(np.intp), np.sign(mixed)
+        odds_against = np.exp(-mixed - side * self.corrections.take(cells))
+
+        errors = lessons / (1 + np.exp(mixed))
+        for weights, own_squares, (gates, inputs) in zip(self.weights, squares, opinions):
+            _ascend(weights, own_squares, gates, errors * inputs)
+        _ascend(self.corrections, map_squares, cells, lessons * side * odds_against / (1 + odds_against))
+        return np.log1p(odds_against) / math.log(2)
+
+
+def _opinions(seen: np.ndarray, agreeing: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield each predictor's gates and inputs."""
+    chance, counter_chance, log_odds = 0.5, 0.5, 0
+    for total, same in zip(seen, agreeing):
+        other, scale = total - same, 1 / (total + PRIOR_COUNT)
+        chance = (same + PRIOR_COUNT * chance) * scale + MIN_CHANCE
+        counter_chance = (other + PRIOR_COUNT * counter_chance) * scale + MIN_CHANCE
+        earlier, log_odds = log_odds, np.log(chance / counter_chance)
+        # The exponent of a float is the length of the count in bits.
+        confidence = ((total.view(np.int32) >> 23) - 126).clip(0, CONFIDENCE_LEVELS - 1)
+        yield (2 * confidence + (np.minimum(same, other) == 0)).astype(np.intp), log_odds - earlier
+
+
+def _update_edges(lessons: np.ndarray) -> list[int]:
+    """Cut a stream by the bits that are learnt from, so that the others cannot shift any update."""
+    taught, edges, done, size = np.flatnonzero(lessons > 0), [0], 0, FIRST_UPDATE
+    while (done := done + size) < len(taught):
+        edges.append(taught[done])
+        size = min(2 * size, LARGEST_UPDATE)
+    return [*edges, len(lessons)]
 
 
 def _ascend(values: np.ndarray, squares: np.ndarray, places: np.ndarray, gains: np.ndarray) -> None:
-    gradient = np.bincount(places.ravel(), gains.ravel(), len(values))
+    gradient = np.bincount(places, gains, len(values))
     squares += gradient**2
     values += LEARNING_RATE * gradient / np.sqrt(squares)
+
+
+def symbol_costs(
+    code: Code,
+    symbols: np.ndarray,
+    history: Sequence[np.ndarray],
+    is_learnt: np.ndarray,
+    shared: Sequence[Sequence[np.ndarray]],
+) -> np.ndarray:
+    """Return the bits that each of some symbols costs after its ``history``, which lists the nearest symbols first.
+
+    The shortest contexts are the same for all of them, and ``shared`` has the symbols and counts of each. Every
+    longer context occurs only here. A symbol that ``is_learnt`` counts in its contexts, but not for its own price.
+
+    Equal cases are priced together, in the order of their hash: all first bits, then all second bits, and so on.
+    """
+    contexts = [np.zeros(len(symbols), np.uint64)]
+    for earlier in history:
+        contexts.append(hashed_with(contexts[-1], earlier))
+    cases, case_of_symbol = _distinct(hashed_with(contexts[-1], 2 * symbols.astype(np.int64) + is_learnt))
+    lessons = np.bincount(case_of_symbol, is_learnt)
+    all_words, all_lengths = code.words()
+    words, lengths = all_words[symbols[cases]], all_lengths[symbols[cases]].astype(np.uint8)
+
+    examples, ranks = _distinct(words)
+    places = [ranks] * len(shared)
+    counters = [_counted_before(words[examples], all_words[used], counts, code.max_bits) for used, counts in shared]
+    for context in contexts[len(shared) :]:
+        examples, ranks = _distinct(cells := context[cases] >> code.max_bits << code.max_bits | words)
+        places.append(ranks)
+        counters.append(_counted_here(cells[examples], np.bincount(ranks, lessons), code.max_bits))
+    return _code_bit_by_bit(counters, places, lengths, lessons.astype(np.float32))[case_of_symbol]
+
+
+def _code_bit_by_bit(
+    counters: Sequence[Iterator[np.ndarray]], places: Sequence[np.ndarray], lengths: np.ndarray, lessons: np.ndarray
+) -> np.ndarray:
+    def next_counts() -> np.ndarray:
+        counts = np.stack([next(counter).take(own) for counter, own in zip(counters, places)])
+        # Neighbouring codes are about equally frequent, so one less in the plain counts would give the bit away.
+        counts[1:] -= np.sign(lessons)
+        return counts
+
+    mixer, costs, unfinished = Mixer(len(counters)), np.zeros(len(lengths)), np.arange(len(lengths))
+    seen, so_far = next_counts(), np.zeros(len(lengths), np.float32)
+    for bits_done in range(1, int(lengths.max()) + 1):
+        agreeing = next_counts()
+        so_far += mixer.price(seen, agreeing, lessons)
+        seen, ended = agreeing, np.flatnonzero(lengths == bits_done)
+        if len(ended):
+            costs[unfinished[ended]], going_on = so_far[ended], np.flatnonzero(lengths > bits_done)
+            unfinished, lengths, lessons, so_far, seen, *places = (
+                values.take(going_on, axis=-1) for values in (unfinished, lengths, lessons, so_far, seen, *places)
+            )
+    return costs

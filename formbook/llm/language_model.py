@@ -1,265 +1,145 @@
-"""Language-model scoring by logistic context mixing.
+"""Language-model scoring by online logistic context mixing.
 
-Training has three steps, all spread over the cluster:
+As in the text variants of the PAQ compressors, a dictionary first gives each frequent word a short code and all
+others an escape. The bits of those codes are priced by predictors that see no, one and two words. After an escape,
+a word comes from one of three places: the rare words that its own text has used so far, those of the training
+texts, or its spelling, which the same kind of model prices byte by byte.
 
-1. Tasks count what follows every hashed context in their texts, and the counts are summed slice by slice.
-2. A share of the texts was kept out of those counts. Shards of it each train a mixer online, on predictions
-   that have not seen their answer, and the mixers are averaged.
-3. The counts of that share are added, so that the final predictors know every training text.
-
-The table of predictors grows with the corpus. A small one is broadcast; a larger one stays distributed, and
-texts are joined to the states they need. The frequent tokens, which would be the hot keys of a join, are broadcast.
-The exact counts of all other tokens stay distributed, and scoring joins a text's rare words to them. A text's
-score depends on no other scored text.
+Counts and mixers learn from every training token in the pass that also scores, so there is no table to cap or
+store. A token is left out of its own contexts when it is priced, so that scores rank training texts among the others.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.context_table import SlicedTable
-from formbook.llm.corpus import (
-    IDENTITY,
-    IDENTITY_SCHEMA,
-    identified_texts,
-    once_per_document,
-    shuffles_released,
-    spread,
-    whole_text,
-)
-from formbook.llm.kernels.arrays import PORTION_BYTES, text_portions
-from formbook.llm.kernels.context_mixing import DICTIONARY_SIZE, PREDICTORS, Coder, Mixer, Nibbles, States, node_states
-from formbook.llm.kernels.text_costs import COSTS_TYPE, TextReader
+from formbook.llm.context_slices import SLICE_SYMBOLS, sequence_bits
+from formbook.llm.corpus import shuffles_released, spread, whole_text
+from formbook.llm.kernels.arrays import binary_array, list_array, offsets_of, owners_of, ranges, text_portions
+from formbook.llm.kernels.context_mixing import Code
 from formbook.llm.token_counts import TokenCounts, count_tokens, split_tokens
 from formbook.operators.relational import aliased
-from formbook.workspace import materialize, materialize_measured
+from formbook.workspace import materialize
 
-# One text in this many trains the mixer, in shards of about so many bytes.
-TUNING_SHARE = 16
-TUNING_SHARD_BYTES = 2 << 20
+# Words are numbered by falling frequency, after the escape, and their codes grow with the number.
+WORD_CODE, WORD_ORDER = Code((*range(1, 13), *range(14, 18))), 2
+BYTE_CODE, BYTE_ORDER = Code((4,) * 16), 3
+# A text's own rare words are trusted as much as the corpus once it has used this many.
+CORPUS_WEIGHT = 512
 # The dictionary is hashed anew for every portion of text, so portions are larger here than elsewhere.
 CODING_BYTES = 4 << 20
-MIN_ROW_BITS = 10
-# A table of up to this many row bits, 32 MB, is broadcast.
-BROADCAST_ROW_BITS = 18
-# A sliced table stores no empty rows, so it can afford these further bits to tell contexts apart.
-CHECK_BITS = 8
-SLICE_CELLS = PREDICTORS << (MIN_ROW_BITS + 4)
-# A task hands over its 32-bit counters after this many nibbles, before any can overflow.
-NIBBLES_PER_FLUSH = 1 << 31
 FIXED_POINT_UNITS = 1 << 28
-_COUNTS_SCHEMA = "slice long, packed binary"
-
-
-@dataclass(frozen=True)
-class LanguageModel:
-    """The exact ``tokens`` of the training texts, the ``table`` of predictors, and their ``mixer``."""
-
-    tokens: TokenCounts
-    row_bits: int
-    table: Broadcast | SlicedTable
-    mixer: Mixer
-
-
-def _nibbles_of(coder: Coder, texts: pa.Array) -> Iterator[Nibbles]:
-    for portion in text_portions(texts, CODING_BYTES):
-        yield from coder.nibbles(*split_tokens(texts[portion]))
-
-
-def _pack(counts: np.ndarray) -> bytes:
-    """Compress a slice of counters, behind a byte that says how wide they needed to be."""
-    narrow = counts.astype(np.min_scalar_type(counts.max()))
-    return bytes([narrow.itemsize]) + pa.compress(narrow, "zstd", asbytes=True)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed[1:], SLICE_CELLS * packed[0], "zstd"), f"u{packed[0]}")
-
+_CODED_TYPE = "symbols binary, n_tokens long, log_counts double, rare array<struct<token: string, uses: int>>"
 
-def _flush(counts: np.ndarray) -> pa.RecordBatch:
-    slices = counts.reshape(-1, SLICE_CELLS)
-    batch = pa.record_batch({"slice": np.arange(len(slices)), "packed": list(map(_pack, slices))})
-    counts.fill(0)
-    return batch
 
+def _earlier_uses(tokens: pa.Array, lengths: np.ndarray) -> np.ndarray:
+    """Count, for each token of texts that have ``lengths`` tokens, the equal ones before it in its text."""
+    keys = owners_of(lengths) * len(tokens) + tokens.dictionary_encode().indices.to_numpy()
+    repeats = np.unique(keys, return_counts=True)[1]
+    uses = np.zeros(len(keys), np.int32)
+    uses[np.argsort(keys, kind="stable")] = ranges(np.zeros_like(repeats), repeats)
+    return uses
 
-def _count_contexts(frequent: Broadcast, row_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    coder = Coder(frequent.value["token"], row_bits)
-    counts, pending = np.zeros(coder.cells, np.uint32), 0
-    for batch in batches:
-        for nibbles in _nibbles_of(coder, batch["text"]):
-            np.add.at(counts, (nibbles.rows + nibbles.values).ravel(), np.uint32(1))
-            pending += len(nibbles.values)
-            if pending >= NIBBLES_PER_FLUSH:
-                yield _flush(counts)
-                pending = 0
-    if pending:
-        yield _flush(counts)
 
+def _coded(frequent: Broadcast) -> Column:
+    """Turn a text into a value of ``_CODED_TYPE``, in which ``log_counts`` covers the frequent tokens."""
 
-def _sum_slice(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(SLICE_CELLS, np.uint64)
-    for batch in batches:
-        for packed in batch["packed"]:
-            total += _unpack(packed.as_py())
-    yield pa.record_batch({"slice": [key[0].as_py()], "packed": [_pack(total)]})
+    def code_portion(texts: pa.Array) -> pa.Array:
+        tokens, lengths = split_tokens(texts)
+        symbols = pc.index_in(tokens, frequent.value["token"]).fill_null(-1).to_numpy() + 1
+        symbols, offsets = symbols.astype(WORD_CODE.symbol_type), offsets_of(lengths)
+        rare, n_rare = tokens.filter(symbols == 0), np.add.reduceat(symbols == 0, offsets[:-1])
+        with_uses = pa.StructArray.from_arrays([rare, _earlier_uses(rare, n_rare)], ["token", "uses"])
+        fields = {
+            "symbols": binary_array(symbols, offsets * symbols.itemsize).cast(pa.binary()),
+            "n_tokens": lengths.astype(np.int64),
+            "log_counts": np.add.reduceat(np.log10(np.append(0, frequent.value["count"]) + 1)[symbols], offsets[:-1]),
+            "rare": list_array(with_uses, n_rare),
+        }
+        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
+    @F.arrow_udf(_CODED_TYPE)
+    def code(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([code_portion(texts[portion]) for portion in text_portions(texts, CODING_BYTES)])
 
-def _summed(counts: DataFrame) -> DataFrame:
-    return materialize(counts.groupBy("slice").applyInArrow(_sum_slice, _COUNTS_SCHEMA))
+    return code("text")
 
 
-def _broadcast_table(counts: DataFrame, row_bits: int, n_tokens: int) -> Broadcast:
-    # In a crowded table every row collects stray counts, so confidence is measured against the usual load.
-    unit = max(1.0, n_tokens / 2 ** (row_bits + 4))
+def _numbered(rows: DataFrame, salted_by: str) -> DataFrame:
+    return materialize(rows.withColumns({"number": F.monotonically_increasing_id(), "salt": F.xxhash64(salted_by)}))
 
-    @F.arrow_udf("binary")
-    def states(slices: pa.Array) -> pa.Array:
-        return pa.array([node_states(_unpack(packed.as_py()).astype(float), unit).tobytes() for packed in slices])
 
-    table = np.zeros(PREDICTORS << (row_bits + 4), np.int16)
-    for number, part in counts.select("slice", states("packed")).collect():
-        table[number * SLICE_CELLS : (number + 1) * SLICE_CELLS] = np.frombuffer(part, np.int16)
-    return counts.sparkSession.sparkContext.broadcast(table)
-
-
-def _portion(count: int, *keys: str) -> Column:
-    return F.pmod(F.hash(*keys), F.lit(count)).cast("long")
+def _stable_sum(value: Column) -> Column:
+    """Add in fixed point, so that the order of the rows cannot change the result."""
+    return F.sum(F.rint(value * FIXED_POINT_UNITS).cast("long")) / FIXED_POINT_UNITS
 
 
-def _train_mixer(
-    tuning: DataFrame, shards: int, frequent: Broadcast, row_bits: int, table: Broadcast | SlicedTable
-) -> Mixer:
-    def learn(shard: pa.Table, states: States) -> pa.Table:
-        texts = shard.sort_by([("draw", "ascending"), ("text", "ascending")])["text"].combine_chunks()
-        learner = Mixer.untrained()
-        learner.learn(states, _nibbles_of(Coder(frequent.value["token"], row_bits), texts))
-        values = np.hstack([learner.weights, learner.corrections]).ravel()
-        return pa.table({"place": np.arange(len(values)), "value": values})
+def _rare_word_sums(coded: DataFrame, tokens: TokenCounts, slice_symbols: int) -> DataFrame:
+    """Spell each rare word once, and add up for each text what its rare words cost after their escapes."""
+    spellings = aliased(symbols="binary(token || ' ')", is_learnt="count > 0")
+    words = _numbered(tokens.rare_table().select("*", *spellings), "token")
+    spelled = sequence_bits(words, BYTE_CODE, BYTE_ORDER, slice_symbols).hint("shuffle_hash")
+    vocabulary = materialize(words.select("number", "token", "count").join(spelled, "number").drop("number"))
 
-    sharded, schema = tuning.withColumn("portion", _portion(shards, "draw")), "place long, value float"
-    if isinstance(table, SlicedTable):
-        learned = table.apply(sharded, learn, schema)
-    else:
-        learned = sharded.groupBy("portion").applyInArrow(lambda shard: learn(shard, table.value), schema)
-    # Decimal sums do not depend on their order, so reruns give the same model.
-    mean = F.avg(F.col("value").cast("decimal(14, 8)")).cast("float").alias("value")
-    averaged = learned.groupBy("place").agg(mean).toArrow().sort_by("place")["value"].to_numpy()
-    gates, n_weights = Mixer.untrained().weights.shape
-    return Mixer(*np.hsplit(averaged.reshape(gates, -1), [n_weights])) if len(averaged) else Mixer.untrained()
+    # As in Witten-Bell smoothing, spelling weighs as much as there were different rare words, and one more.
+    rare_total, rare_distinct = tokens.rare()
+    weight = rare_total + rare_distinct + 1
+    as_new = F.col("bits") - math.log2((rare_distinct + 1) / weight)
+    as_known = F.col("uses") / CORPUS_WEIGHT + (F.col("count") - F.col("is_learnt").cast("int")) / weight
+    bits = F.when(as_known > 0, -F.log2(as_known + F.pow(0.5, as_new))).otherwise(as_new)
+    sums = aliased(
+        unknown="count_if(count = 0)",
+        rare_log_counts=_stable_sum(F.log10(F.col("count") + 1)),
+        rare_bits=_stable_sum(bits + F.log2(1 + F.col("at") / CORPUS_WEIGHT)),
+    )
+    used = coded.selectExpr("number", "is_learnt", "posexplode(rare) AS (at, word)").select("*", "word.*").drop("word")
+    return materialize(used.join(vocabulary.hint("shuffle_hash"), "token").groupBy("number").agg(*sums))
 
 
-def train_language_model(docs: DataFrame, *, max_row_bits: int | None = None) -> LanguageModel:
-    """Learn from the whole text of every row, repeated ones and those without an id too; null is empty.
+def score_documents(
+    docs: DataFrame, learn_from: Column | None = None, *, slice_symbols: int = SLICE_SYMBOLS
+) -> DataFrame:
+    """Learn from some of the rows, and score each whole text by that model and by a unigram model of its counts.
 
-    Without any rows the model gives every bit a chance of one half.
+    A probability is that of the text's tokens, so case in A-Z and the kind of white space cost nothing. The end of
+    a text counts as one token and one byte, and is all there is to a null or empty one. Every row is scored, and
+    may be learnt from: repeated ones and those without an id too. Without anything to learn every bit has a chance
+    of one half. Other columns are ignored, and no rows give no rows.
 
     Args:
-        docs: The training documents. Other columns than ``doc_id`` and ``text`` are ignored.
-        max_row_bits: If given, each predictor has at most 2 to this power rows, and contexts that outnumber
-            them share counters. Up to ``BROADCAST_ROW_BITS`` that spares the joins, at the cost of accuracy.
-    """
-    with shuffles_released(docs.sparkSession):
-        tokens = count_tokens(docs, DICTIONARY_SIZE)
-        row_bits = (8 * tokens.total).bit_length()
-        if row_bits > BROADCAST_ROW_BITS:
-            row_bits += CHECK_BITS
-        row_bits = max(MIN_ROW_BITS, row_bits if max_row_bits is None else min(max_row_bits, row_bits))
-
-        texts = spread(docs.select(F.xxhash64("doc_id").alias("draw"), whole_text().alias("text")))
-        for_tuning = F.pmod("draw", F.lit(TUNING_SHARE)) == 0
-        tuning, measured = materialize_measured(texts.where(for_tuning), size=F.sum(F.octet_length("text") + 1))
-        shards = (measured["size"] or 0) // TUNING_SHARD_BYTES + 1
-        if row_bits > BROADCAST_ROW_BITS:
-            sliced = SlicedTable.of(texts.where(~for_tuning), tokens.frequent, row_bits)
-            mixer = _train_mixer(tuning, shards, tokens.frequent, row_bits, sliced)
-            return LanguageModel(tokens, row_bits, sliced.extended(tuning), mixer)
-
-        count_contexts = partial(_count_contexts, tokens.frequent, row_bits)
-        counts = _summed(texts.where(~for_tuning).mapInArrow(count_contexts, _COUNTS_SCHEMA))
-        table = _broadcast_table(counts, row_bits, tokens.total)
-        mixer = _train_mixer(tuning, shards, tokens.frequent, row_bits, table)
-        table.destroy()
-
-        # Every counting task hands over a whole table, so this small share is given to few of them.
-        gathered = tuning.coalesce(-(-shards // TUNING_SHARE))
-        counts = _summed(counts.union(gathered.mapInArrow(count_contexts, _COUNTS_SCHEMA)))
-        return LanguageModel(tokens, row_bits, _broadcast_table(counts, row_bits, tokens.total), mixer)
-
-
-def _costs_in_task(model: LanguageModel, novelty: float) -> Column:
-    frequent, row_bits, table, mixer = model.tokens.frequent, model.row_bits, model.table, model.mixer
-
-    @F.arrow_udf(COSTS_TYPE)
-    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reader = TextReader(frequent.value, row_bits, table.value, mixer, novelty)
-        for texts in batches:
-            portions = text_portions(texts, CODING_BYTES)
-            yield pa.concat_arrays([reader.read(*split_tokens(texts[portion])) for portion in portions])
-
-    return read("text")
-
-
-def _costs(texts: DataFrame, model: LanguageModel, novelty: float) -> DataFrame:
-    """Return ``IDENTITY``, ``n_bytes`` and the ``costs`` of each text."""
-    sized = texts.withColumn("n_bytes", F.octet_length("text") + 1)
-    if not isinstance(model.table, SlicedTable):
-        return sized.select(*IDENTITY, "n_bytes", _costs_in_task(model, novelty).alias("costs"))
-    frequent, row_bits, mixer = model.tokens.frequent, model.row_bits, model.mixer
-
-    def read(rows: pa.Table, states: States) -> pa.Table:
-        reader = TextReader(frequent.value, row_bits, states, mixer, novelty)
-        costs = reader.read(*split_tokens(rows["text"].combine_chunks()))
-        return rows.select([*IDENTITY, "n_bytes"]).append_column("costs", costs)
-
-    count = (sized.agg(F.sum("n_bytes")).first()[0] or 0) // PORTION_BYTES + 1
-    portioned = sized.withColumn("portion", _portion(count, *IDENTITY))
-    return model.table.apply(portioned, read, f"{IDENTITY_SCHEMA}, n_bytes int, costs {COSTS_TYPE}")
-
-
-def _stable_sum(value: Column) -> Column:
-    """Add in fixed point, so that the order of the rows cannot change the result."""
-    return F.sum(F.rint(value * FIXED_POINT_UNITS).cast("long")) / FIXED_POINT_UNITS
-
-
-def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Score each whole text by the model and, in the same pass, by the unigram model of its token counts.
-
-    A probability is that of the text's tokens, so case in A-Z and the kind of white space cost nothing.
-    The end of a text counts as one byte, and is all there is to a null or empty one. Repeated rows are scored
-    once, rows without an id are left out, other columns are ignored, and no rows give no rows.
+        docs: The documents. To score new texts under the model of a corpus, add them to it.
+        learn_from: Which rows to learn from; by default all. A null counts as false.
+        slice_symbols: How many symbols a task prices at a time. Counts do not depend on it. Each slice has a
+            mixer of its own, so scores do, very slightly.
 
     Returns:
-        ``IDENTITY``; ``n_tokens`` and ``n_known``, those seen in training; ``unigram_score``, the sum of
-        ``log10((count + 1) / (total + distinct + 1))``; and the model's ``bits``, ``bits_per_byte`` and
-        ``log10_probability``.
+        ``doc_id`` and ``is_learnt``; ``n_tokens``, and ``n_known`` of them that are among the ``train_tokens``;
+        ``unigram_score``, the sum of ``log10((count + 1) / (total + distinct + 1))``; and the model's ``bits``,
+        ``bits_per_byte`` and ``log10_probability``.
     """
-    # As in Witten-Bell smoothing, spelling weighs as much as there were different rare words, and one more.
-    rare_total, rare_distinct = model.tokens.rare()
-    rare_weight = rare_total + rare_distinct + 1
-    read = _costs(identified_texts(docs), model, (rare_distinct + 1) / rare_weight)
-    costs = read.select(*IDENTITY, "n_bytes", "costs.*")
+    is_learnt = F.lit(True) if learn_from is None else learn_from.eqNullSafe(True)
+    texts = spread(docs.select("doc_id", *aliased(is_learnt=is_learnt, text=whole_text())))
     with shuffles_released(docs.sparkSession):
-        costs = materialize(once_per_document(costs))
-
-    known = costs.select(*IDENTITY, F.inline("rare")).join(model.tokens.table, "token")
-    saved = F.col("token_bits") + F.log2(F.pow(0.5, "token_bits") + F.col("count") / rare_weight)
-    log_counts = _stable_sum(F.log10(F.col("count") + 1))
-    sums = aliased(rare_known="count(*)", rare_log_counts=log_counts, saved_bits=_stable_sum(saved))
-    log_denominator = math.log10(model.tokens.total + model.tokens.distinct + 1)
-    bits = F.col("bits") - F.zeroifnull("saved_bits")
+        tokens = count_tokens(texts, WORD_CODE.size - 1)
+        coded = texts.withColumns({"n_bytes": F.octet_length("text") + 1, "coded": _coded(tokens.frequent)})
+        coded = _numbered(coded.select("doc_id", "is_learnt", "n_bytes", "coded.*"), "doc_id")
+        rare = _rare_word_sums(coded, tokens, slice_symbols)
+        mixed = sequence_bits(coded, WORD_CODE, WORD_ORDER, slice_symbols)
+
+    log_denominator = math.log10(tokens.total + tokens.distinct + 1)
+    bits = F.col("bits") + F.zeroifnull("rare_bits")
     scores = aliased(
-        n_known="n_tokens - n_rare + zeroifnull(rare_known)",
+        n_known="n_tokens - zeroifnull(unknown)",
+        train_tokens=F.lit(tokens.total).cast("long"),
         unigram_score=F.col("log_counts") + F.zeroifnull("rare_log_counts") - F.col("n_tokens") * log_denominator,
         bits=bits,
         bits_per_byte=bits / F.col("n_bytes"),
         log10_probability=bits * -math.log10(2),
     )
-    return costs.join(known.groupBy(*IDENTITY).agg(*sums), IDENTITY, "left").select(*IDENTITY, "n_tokens", *scores)
+    priced = coded.join(mixed.hint("merge"), "number").join(rare.hint("merge"), "number", "left")
+    return priced.select("doc_id", "is_learnt", "n_tokens", *scores)

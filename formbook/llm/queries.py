@@ -7,7 +7,7 @@ from formbook.llm.chat_perspectives import rotate_perspectives
 from formbook.llm.corpus import IDENTITY, collapse_spaces, identified_texts
 from formbook.llm.decontamination import find_contamination
 from formbook.llm.exact_dedup import exact_duplicates
-from formbook.llm.language_model import score_documents, train_language_model
+from formbook.llm.language_model import score_documents
 from formbook.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from formbook.llm.piece_tokenizer import encode_documents, load_tokenizer
 from formbook.llm.simhash_dedup import near_duplicates
@@ -63,10 +63,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document by the context-mixing model, beside an add-one unigram model as a base."""
     docs, held_out = read_corpus_table(spark, data_dir), _held_out(LANGUAGE_MODEL_FOLDS)
-    model = train_language_model(docs.where(~held_out))
-    scored = score_documents(docs, model)
-    train_tokens = F.lit(model.tokens.total).cast("long")
-    scores = aliased(train_tokens=train_tokens, base_score="unigram_score", score="log10_probability")
+    scored = score_documents(docs, learn_from=~held_out)
+    scores = aliased(train_tokens="train_tokens", base_score="unigram_score", score="log10_probability")
     return scored.select("doc_id", held_out, "n_tokens", "n_known", *scores, "bits", "bits_per_byte")
 
 

@@ -13,7 +13,6 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.corpus import spread, whole_text
 from formbook.llm.kernels.arrays import PORTION_BYTES, text_portions
 from formbook.workspace import materialize_measured
 
@@ -35,6 +34,11 @@ class TokenCounts:
         counts = self.frequent.value["count"].to_numpy()
         return self.total - int(counts.sum()), self.distinct - len(counts)
 
+    def rare_table(self) -> DataFrame:
+        """Return the rows of ``table`` for the tokens that are not frequent."""
+        least = pc.min(self.frequent.value["count"]).as_py() or self.total + 1
+        return self.table.where((F.col("count") < least) | (F.octet_length("token") > MAX_FREQUENT_BYTES))
+
 
 def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Return the tokens of non-null texts end to end, and how many each has. The end token is the empty string."""
@@ -46,8 +50,10 @@ def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for portion in text_portions(batch["text"], 4 * PORTION_BYTES):
-            tokens, _ = split_tokens(batch["text"][portion])
-            yield pa.record_batch(pc.value_counts(tokens).flatten(), ["token", "count"])
+            tokens, lengths = split_tokens(batch["text"][portion])
+            tokens, is_learnt = tokens.dictionary_encode(), np.repeat(np.asarray(batch["is_learnt"][portion]), lengths)
+            counts = np.bincount(tokens.indices.to_numpy()[is_learnt], minlength=len(tokens.dictionary))
+            yield pa.record_batch({"token": tokens.dictionary, "count": counts})
 
 
 def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
@@ -60,10 +66,10 @@ def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
     return frequent.toArrow().sort_by([("count", "descending"), ("token", "ascending")]).combine_chunks()
 
 
-def count_tokens(docs: DataFrame, max_frequent: int) -> TokenCounts:
-    """Count the tokens of every row's whole text; a null text is just the end token."""
-    counted = spread(docs.select(whole_text().alias("text"))).mapInArrow(_count_in_task, "token string, count long")
+def count_tokens(texts: DataFrame, max_frequent: int) -> TokenCounts:
+    """Count the tokens of every non-null ``text`` that ``is_learnt``. Those of other texts are listed with zero."""
+    counted = texts.select("text", "is_learnt").mapInArrow(_count_in_task, "token string, count long")
     summed = counted.groupBy("token").agg(F.sum("count").alias("count"))
-    table, totals = materialize_measured(summed, total=F.sum("count"), distinct=F.count("*"))
-    frequent = docs.sparkSession.sparkContext.broadcast(_most_frequent(table, max_frequent))
+    table, totals = materialize_measured(summed, total=F.sum("count"), distinct=F.count_if(F.col("count") > 0))
+    frequent = texts.sparkSession.sparkContext.broadcast(_most_frequent(table, max_frequent))
     return TokenCounts(table, frequent, totals["total"] or 0, totals["distinct"])

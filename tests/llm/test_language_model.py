@@ -2,32 +2,24 @@ import math
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from formbook.llm import language_model
-from formbook.llm.kernels.context_mixing import (
-    CODE_GATES,
-    GATES,
-    PREDICTORS,
-    Coder,
-    Mixer,
-    NibblePricer,
-    Nibbles,
-    node_states,
-)
-from formbook.llm.kernels.text_costs import CORPUS_WEIGHT
-from formbook.llm.language_model import score_documents, train_language_model
-from formbook.llm.token_counts import split_tokens
-from formbook.session import concurrently
-from tests.llm.support import ODD_DOCUMENTS, by_id, collect_all, documents, prose, texts_by_id
+from formbook.llm.context_slices import SLICE_SYMBOLS
+from formbook.llm.kernels import context_mixing
+from formbook.llm.kernels.context_mixing import Code, symbol_costs
+from formbook.llm.language_model import CORPUS_WEIGHT, score_documents
+from formbook.llm.parcels import FAN_OUT, joined, sent, unpack
+from tests.llm.plain_language_model import text_bits, tokens_of
+from tests.llm.support import ODD_DOCUMENTS, collect_all, documents, prose
 
 WORDS = sorted(set(prose(0, 300).split()))
 
 
-def sentence(seed: int) -> str:
+def sentence(seed: int, size: int = 120) -> str:
     """Return words of which each can be followed by only three others."""
-    steps = np.random.default_rng(seed).choice([1, 17, 40], 120)
+    steps = np.random.default_rng(seed).choice([1, 17, 40], size)
     return " ".join(WORDS[place % len(WORDS)] for place in np.cumsum(steps))
 
 
@@ -39,90 +31,105 @@ HELD_OUT = [
     (503, np.random.default_rng(0).bytes(300).hex(" ", 4)),
     (504, f"words zyxqw {WORDS[0]} zyxqw one words zyxqw"),
 ]
+# One word, one pair and one text each make up much of this corpus, and one word much of its held-out part.
+LOPSIDED = [
+    *((doc_id, f"{prose(doc_id, 60).replace(' ', ' the ')} {'to be ' * 30}") for doc_id in range(20)),
+    *((doc_id, None) for doc_id in range(100, 300)),
+    (505, "zz " * 700),
+    *HELD_OUT,
+]
+SEVERAL_SLICES = [*((doc_id, sentence(doc_id, SLICE_SYMBOLS // 95)) for doc_id in range(200)), *HELD_OUT]
 
 
-def tokens_of(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), b" "]
+def is_learnt(doc_id: int | None) -> bool:
+    return doc_id not in range(500, 600)
 
 
-@pytest.fixture(scope="module")
-def models(spark):
-    return concurrently(
-        spark,
-        lambda: train_language_model(documents(spark, TRAINING), max_row_bits=15),
-        lambda: train_language_model(documents(spark, TRAINING[::-1]).repartition(11), max_row_bits=15),
-        lambda: train_language_model(documents(spark, [])),
-    )
+def scored(spark, rows, partitions=None, **options):
+    docs = documents(spark, rows).repartition(partitions) if partitions else documents(spark, rows)
+    return score_documents(docs, F.expr("doc_id IS NULL OR doc_id NOT BETWEEN 500 AND 599"), **options)
+
+
+def assert_plain_bits(found, rows, slice_symbols=SLICE_SYMBOLS) -> int:
+    def salt(doc_id: int | None) -> int:
+        return 42 if doc_id is None else xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42)
+
+    bits, n_slices = text_bits([(text, is_learnt(doc_id), salt(doc_id)) for doc_id, text in rows], slice_symbols)
+    expected = {doc_id: own for (doc_id, _), own in zip(rows, bits)}
+    assert {row.doc_id: row.bits for row in found} == pytest.approx(expected, rel=1e-3, abs=1e-3)
+    return n_slices
 
 
 @pytest.fixture(scope="module")
-def results(spark, models):
-    everything = documents(spark, TRAINING + HELD_OUT)
+def results(spark):
     return collect_all(
         spark,
-        mixed=lambda: score_documents(everything, models[0]),
-        retrained=lambda: score_documents(documents(spark, HELD_OUT), models[1]),
-        untrained=lambda: score_documents(documents(spark, [(1, None), (2, "abc")]), models[2]),
-        empty=lambda: score_documents(documents(spark, []), models[0]),
-        empty_untrained=lambda: score_documents(documents(spark, []), models[2]),
+        mixed=lambda: scored(spark, TRAINING + HELD_OUT),
+        reordered=lambda: scored(spark, HELD_OUT[:3] + TRAINING[::-1], partitions=11),
+        sliced=lambda: scored(spark, SEVERAL_SLICES),
+        untrained=lambda: score_documents(documents(spark, [(1, None), (2, "abc")]), F.lit(None).cast("boolean")),
+        empty=lambda: score_documents(documents(spark, [])),
     )
 
 
-def test_unigram_scores_equal_brute_force(models, results):
-    counts = Counter(token for _, text in TRAINING for token in tokens_of((text or "").encode()))
-    assert (models[0].tokens.total, models[0].tokens.distinct) == (counts.total(), len(counts))
-    found, texts = by_id(results["mixed"]), texts_by_id(TRAINING + HELD_OUT)
-    denominator = counts.total() + len(counts) + 1
-    assert set(found) == set(texts)
-    for doc_id, text in texts.items():
-        own = [counts[token] for token in tokens_of(text)]
-        assert found[doc_id][2:4] == (len(own), len(own) - own.count(0))
-        assert found[doc_id].unigram_score == pytest.approx(sum(math.log10((count + 1) / denominator) for count in own))
+def test_unigram_scores_equal_brute_force(results):
+    counts = Counter(token for _, text in TRAINING for token in tokens_of(text))
+    texts, denominator = dict(TRAINING + HELD_OUT), counts.total() + len(counts) + 1
+    assert Counter(row.doc_id for row in results["mixed"]) == Counter(doc_id for doc_id, _ in TRAINING + HELD_OUT)
+    for row in results["mixed"]:
+        own = [counts[token] for token in tokens_of(texts[row.doc_id])]
+        assert row[1:5] == (is_learnt(row.doc_id), len(own), len(own) - own.count(0), counts.total())
+        assert row.unigram_score == pytest.approx(sum(math.log10((count + 1) / denominator) for count in own))
+
+
+def test_bits_equal_those_of_mixing_bit_by_bit(results):
+    assert_plain_bits(results["mixed"], TRAINING + HELD_OUT)
 
 
-def test_predictors_hold_the_counts_of_every_training_text(models):
-    coder = Coder(models[0].tokens.frequent.value["token"], models[0].row_bits)
-    stream = coder.nibbles(*split_tokens(pa.array([text or "" for _, text in TRAINING])))
-    counts = np.bincount(np.concatenate([(part.rows + part.values).ravel() for part in stream]), minlength=coder.cells)
-    assert (models[0].table.value == node_states(counts, unit=1)).all()
+def test_the_counts_of_all_texts_reach_several_slices_at_default_settings(results):
+    assert assert_plain_bits(results["sliced"], SEVERAL_SLICES) == 3
 
 
-@pytest.mark.parametrize("gate", range(GATES))
-def test_the_chances_of_a_nibble_add_up_to_one(models, gate):
-    rows = np.random.default_rng(gate).choice(np.flatnonzero(models[0].table.value[1::16]), (PREDICTORS, 1)) * 16
-    costs = NibblePricer(models[0].table.value, models[0].mixer).cost(Nibbles(gate, np.arange(16), np.arange(16), rows))
-    assert np.exp(-costs).sum() == pytest.approx(1, abs=1e-5)
+def test_hot_contexts_are_split_and_parcels_forwarded_without_losing_a_count(spark, monkeypatch):
+    monkeypatch.setattr("formbook.llm.parcels.FAN_OUT", 7)
+    monkeypatch.setattr("formbook.llm.context_slices.PARCELS_PER_SUM", 0)
+    assert assert_plain_bits(scored(spark, LOPSIDED, slice_symbols=400).collect(), LOPSIDED, 400) > 15
 
 
-def test_looked_up_costs_equal_mixing_bit_by_bit(models):
-    table, mixer = models[0].table.value, models[0].mixer
-    coder, pricer = Coder(models[0].tokens.frequent.value["token"], models[0].row_bits), NibblePricer(table, mixer)
+def test_parcels_stay_few_and_full_however_many_keys_there_are():
+    rng = np.random.default_rng(0)
+    for n_keys in (3, FAN_OUT, 10**7):
+        records = [rng.integers(n_keys, size=50_000), np.arange(50_000) + 2**40, rng.integers(300, size=50_000)]
+        parcels = sent(records, n_keys)
+        keys, numbers, values = joined(map(unpack, parcels["packed"].to_pylist()))
+        assert len(parcels) <= FAN_OUT and parcels.nbytes < 8 * 50_000
+        assert (np.stack([keys, numbers, values])[:, np.argsort(numbers)] == np.stack(records)).all()
 
-    def bit_cost(gate: int, states: np.ndarray, bit: int) -> float:
-        first, *others = (states & 255).astype(np.int8) / 12
-        weights = mixer.weights[gate].reshape(PREDICTORS, -1)[range(PREDICTORS), states >> 8]
-        mixed = weights @ [first, *(other - first for other in others)]
-        refined = np.clip(mixed + mixer.corrections[gate, int(np.clip(2 * mixed + 24.5, 0, 48))], -15, 15)
-        return math.log1p(math.exp(-refined if bit else refined))
 
-    for part in coder.nibbles(*split_tokens(pa.array([f"{sentence(601)} zyxqw"]))):
-        expected = [
-            sum(bit_cost(part.gate, table[rows + (16 + value >> later + 1)], value >> later & 1) for later in range(4))
-            for rows, value in zip(part.rows.T, part.values)
-        ]
-        assert pricer.cost(part) == pytest.approx(expected, abs=1e-4)
+def costs_after_a_chain() -> np.ndarray:
+    """Learn a chain of symbols, and price every symbol of a small code after two of them."""
+    code = Code((0, 1, 2, 3) * 4)
+    chain = np.cumsum(np.random.default_rng(0).choice([1, 17], 3000)) % code.size
+    symbols, is_taught = np.append(chain[2:], range(code.size)), np.arange(len(chain) - 2 + code.size) < len(chain) - 2
+    history = [np.append(chain[2 - back : -back], [chain[2 - back]] * code.size) for back in (1, 2)]
+    return symbol_costs(code, symbols, history, is_taught, [np.unique(chain[2:], return_counts=True)])
 
 
-def test_online_learning_lowers_the_cost_of_unseen_text(models):
-    coder = Coder(models[0].tokens.frequent.value["token"], models[0].row_bits)
-    stream = list(coder.nibbles(*split_tokens(pa.array([sentence(600)]))))
-    pricers = (NibblePricer(models[0].table.value, mixer) for mixer in (Mixer.untrained(), models[0].mixer))
-    before, after = (sum(pricer.cost(part).sum() for part in stream) for pricer in pricers)
-    assert after < 0.8 * before
+def test_the_chances_of_all_symbols_add_up_to_one(monkeypatch):
+    monkeypatch.setattr(context_mixing, "FIRST_UPDATE", 10**6)
+    assert np.exp2(-costs_after_a_chain()[-60:]).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_online_learning_lowers_the_cost_of_what_follows():
+    rng = np.random.default_rng(0)
+    seen = np.float32([[1000], [2]]).repeat(50_000, axis=1)
+    misleading = np.float32([np.full(50_000, 500), rng.integers(3, size=50_000)])
+    learning, fixed = (context_mixing.Mixer(2).price(seen, misleading, np.full(50_000, rate)) for rate in (1.0, 0.0))
+    assert (learning[:64] == fixed[:64]).all() and learning[-10_000:].mean() < 1.02 < 1.15 < fixed[-10_000:].mean()
 
 
 def test_held_out_text_beats_the_unigram_model_and_disorder_costs_more(results):
-    mixed = by_id(results["mixed"])
+    mixed = {row.doc_id: row for row in results["mixed"]}
     assert all(0 < row.bits < math.inf for row in mixed.values())
     assert mixed[500].log10_probability > mixed[500].unigram_score / 2
     assert mixed[501].bits > 2 * mixed[500].bits == 2 * mixed[502].bits
@@ -130,50 +137,17 @@ def test_held_out_text_beats_the_unigram_model_and_disorder_costs_more(results):
     assert mixed[9001].bits == mixed[9002].bits == mixed[9003].bits
 
 
-@pytest.mark.parametrize("doc_id", [500, 503, 504, 9001, 9004, 9007])
-def test_rare_words_are_priced_by_their_text_their_exact_count_and_their_spelling(models, results, doc_id):
-    model, text = models[0], texts_by_id(TRAINING + HELD_OUT)[doc_id]
-    coded, spelled = np.ones((2, len(tokens_of(text))))
-    coder = Coder(model.tokens.frequent.value["token"], model.row_bits)
-    pricer = NibblePricer(model.table.value, model.mixer)
-    for part in coder.nibbles(*split_tokens(pa.array([text.decode()]))):
-        chances = np.exp(-pricer.cost(part).astype(float))
-        np.multiply.at(coded if part.gate < CODE_GATES else spelled, part.tokens, chances)
-
-    counts = Counter(token for _, text in TRAINING for token in tokens_of((text or "").encode()))
-    n_single, used, bits = list(counts.values()).count(1), Counter(), -np.log2(coded).sum()
-    for token, spelling in zip(tokens_of(text), spelled):
-        if counts[token] <= 1:
-            in_corpus = (counts[token] + (n_single + 1) * spelling) / (2 * n_single + 1)
-            bits -= math.log2((used[token] + CORPUS_WEIGHT * in_corpus) / (used.total() + CORPUS_WEIGHT))
-            used[token] += 1
-    assert by_id(results["mixed"])[doc_id].bits == pytest.approx(bits)
-
-
-def test_the_contexts_of_a_larger_corpus_keep_rows_of_their_own(spark):
-    texts = [" ".join(f"w{word}" for word in row) for row in np.random.default_rng(0).integers(3000, size=(300, 400))]
-    model = train_language_model(documents(spark, list(enumerate(texts))))
-
-    def two_word_rows(row_bits: int) -> int:
-        stream = Coder(model.tokens.frequent.value["token"], row_bits).nibbles(*split_tokens(pa.array(texts)))
-        return len(np.unique(np.concatenate([part.rows[2] for part in stream])))
-
-    assert two_word_rows(model.row_bits) > 0.995 * two_word_rows(56)
-
-
-def test_a_sliced_table_scores_like_a_broadcast_one_with_the_same_rows(spark, results, monkeypatch):
-    monkeypatch.setattr(language_model, "BROADCAST_ROW_BITS", 10)
-    monkeypatch.setattr(language_model, "PORTION_BYTES", 50_000)
-    model = train_language_model(documents(spark, TRAINING), max_row_bits=15)
-    assert sorted(score_documents(documents(spark, TRAINING + HELD_OUT), model).collect()) == sorted(results["mixed"])
+def test_training_texts_cost_about_as_much_as_held_out_ones(results):
+    mixed = {row.doc_id: row.bits for row in results["mixed"]}
+    assert np.mean([mixed[doc_id] for doc_id in range(400)]) == pytest.approx(mixed[500], rel=0.1)
 
 
-def test_scores_depend_on_neither_row_order_nor_other_rows(results):
-    assert sorted(results["retrained"]) == [by_id(results["mixed"])[doc_id] for doc_id, _ in HELD_OUT]
+def test_scores_depend_on_neither_row_order_nor_other_held_out_rows(results):
+    assert set(results["reordered"]) == {row for row in results["mixed"] if row.doc_id not in (503, 504)}
 
 
 def test_without_training_every_bit_costs_one_and_no_rows_give_no_rows(results):
-    escape, byte, no_repeat = 4, 8, math.log2(1 + 1 / CORPUS_WEIGHT)
+    escape, byte, no_repeat = 5, 8, math.log2(1 + 1 / CORPUS_WEIGHT)
     expected = [escape + byte, 2 * escape + 5 * byte + no_repeat]
     assert [row.bits for row in sorted(results["untrained"])] == pytest.approx(expected)
-    assert results["empty"] == results["empty_untrained"] == []
+    assert results["empty"] == []
