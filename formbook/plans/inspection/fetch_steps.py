@@ -1,6 +1,7 @@
 """From requests and captures to the pages that count."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formbook.functions.keys import format_day, page_url
 from formbook.operators.captures import current_pages, label_captures, latest_accepted, page_digest, race_captures
@@ -20,8 +21,9 @@ def requested_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every capture once, with the kind of page and the race that its url stands for."""
-    captures = label_captures(read_table(spark, data_dir, "race_pages"))
-    return captures.selectExpr("* EXCEPT (html)", "bigint(octet_length(html)) AS html_bytes").distinct()
+    captures = read_table(spark, data_dir, "race_pages").withColumn("html_bytes", F.octet_length("html").cast("bigint"))
+    described = "capture_id", "url", "fetched_at", "status", "kind", "race_id", "accepted", "html_bytes"
+    return label_captures(captures).select(*described).distinct()
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
