@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.kernels.arrays import bytes_of, offsets_of, ranges, text_portions
+from formbook.llm.kernels.arrays import bytes_of, offsets_of, text_portions
 from formbook.llm.kernels.context_mixing import Code, hashed_with, symbol_costs
 from formbook.llm.parcels import PARCEL_SCHEMA, RECORDS_AT_ONCE, forwarded, gathered, joined, pack, sent, unpack
 from formbook.operators.relational import union_all
@@ -41,20 +41,27 @@ Batches = Iterator[pa.RecordBatch]
 
 
 class _Portion:
-    """Some sequences end to end, with each symbol's ``history`` and its longest ``hot`` context."""
+    """Some sequences end to end, with each symbol's ``history`` and the number of its longest ``hot`` context.
+
+    ``hashes`` are those of each symbol's next longer context, which the symbols at ``all_hot`` do not have.
+    """
 
     def __init__(self, rows: pa.RecordBatch, code: Code, order: int, hot_hashes: pd.Index):
         data, offsets = bytes_of(rows["symbols"])
         self.rows, self.symbols = rows, data.view(code.symbol_type)
         self.lengths = np.diff(offsets) // code.symbol_type.itemsize
-        self.places = ranges(np.zeros_like(self.lengths), self.lengths)
-        shifted = self.symbols.astype(np.uint32) + 1
-        self.history = [np.roll(shifted, back) * (self.places >= back) for back in range(1, order + 1)]
-
-        # The hash of the shortest context that is not hot, which ``all_hot`` symbols do not have.
-        self.hot, self.hashes = np.zeros(len(shifted), np.int32), np.zeros(len(shifted), np.uint64)
-        self.all_hot = np.arange(len(shifted))
-        for earlier in self.history:
+        self.starts = offsets_of(self.lengths)[:-1]
+        self.history, earlier = [], self.symbols + np.uint32(1)
+        for _ in range(order):
+            self.history.append(earlier := np.roll(earlier, 1))
+            earlier[self.starts] = 0
+
+        # Contexts of one symbol are looked up in a table. Of the longer ones only those are hashed that can be hot.
+        by_symbol = hashed_with(np.uint64(0), np.arange(code.size + 1))
+        last = self.history[0].astype(np.intp) if order else np.zeros(len(self.symbols), np.intp)
+        self.hot, self.hashes = hot_hashes.get_indexer(by_symbol).clip(min=0).take(last), by_symbol.take(last)
+        self.all_hot = np.flatnonzero(self.hot > 0)
+        for earlier in self.history[1:]:
             self.hashes[self.all_hot] = longer = hashed_with(self.hashes[self.all_hot], earlier[self.all_hot])
             found = hot_hashes.get_indexer(longer)
             self.all_hot = self.all_hot[still_hot := np.flatnonzero(found >= 0)]
@@ -83,10 +90,10 @@ def _hashes(contexts: list[History]) -> np.ndarray:
 def _tally(code: Code, order: int, hot_hashes: Broadcast, wanted: range, batches: Batches) -> Batches:
     """Count what follows the ``wanted`` hot contexts, apart by whether it is learnt and whether more follows it."""
     for portion in _portions(batches, code, order, hot_hashes.value):
-        cells = 4 * portion.symbols.astype(np.int64) + 2 * portion.of_sequence("is_learnt")
-        cells += np.roll(portion.places, -1) > 0
-        cells |= portion.hot.astype(np.int64) << 32
-        cells, counts = np.unique(cells[portion.hot >= wanted.start], return_counts=True)
+        cells = (portion.symbols * np.uint32(2) + portion.of_sequence("is_learnt")) * 2 + 1
+        cells[portion.starts - 1] -= 1
+        counted = np.flatnonzero(portion.hot >= wanted.start)
+        cells, counts = np.unique(portion.hot[counted] << 32 | cells[counted], return_counts=True)
         yield sent([cells >> 32, cells.astype(np.uint32), counts], wanted.stop)
 
 
@@ -149,9 +156,9 @@ def _slice_edges(hot: dict[History, int], slice_symbols: int) -> np.ndarray:
 def _deal(code: Code, order: int, layout: Broadcast, batches: Batches) -> Batches:
     hot_hashes, edges = layout.value
     for portion in _portions(batches, code, order, hot_hashes):
-        evenly = portion.all_hot
-        salts = portion.of_sequence("salt")[evenly].view(np.uint64)
-        portion.hashes[evenly] = hashed_with(salts, portion.places[evenly])
+        owners = portion.starts.searchsorted(portion.all_hot, side="right") - 1
+        salts = np.asarray(portion.rows["salt"])[owners].view(np.uint64)
+        portion.hashes[portion.all_hot] = hashed_with(salts, portion.all_hot - portion.starts[owners])
         slices = edges[portion.hot] + ((portion.hashes >> 32).view(np.int64) * np.diff(edges)[portion.hot] >> 32)
         described = [portion.of_sequence("number"), portion.of_sequence("is_learnt"), portion.symbols, *portion.history]
         yield sent([slices, *described], int(edges[-1]))

@@ -7,12 +7,13 @@ there. A mixer weighs the predictors' log odds, a map refines the mixture, and b
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from formbook.llm.kernels.arrays import GOLDEN, owners_of, ranges
+from formbook.llm.kernels.arrays import GOLDEN, offsets_of, owners_of, ranges
 
 CLASS_BITS = 4
 # A predictor starts from the chances of the one before it, as if it had seen those this many times.
@@ -26,6 +27,8 @@ MAX_LOG_ODDS = 15
 LEARNING_RATE = 0.1
 # Updates start small and double up to this many bits.
 FIRST_UPDATE, LARGEST_UPDATE = 64, 8192
+# Cells of different contexts differ by at least as much as any two code words can.
+_OTHER_CONTEXT = 1 << 31
 
 
 class Code(NamedTuple):
@@ -48,6 +51,14 @@ class Code(NamedTuple):
         """The type in which symbols are stored."""
         return np.min_scalar_type(self.size - 1)
 
+    def branch_sizes(self, bits: int) -> np.ndarray:
+        """Count, in order, the symbols that start with each possible choice of so many bits."""
+        widths = np.array(self.widths)
+        if bits < CLASS_BITS:
+            return (1 << widths).reshape(1 << bits, -1).sum(axis=1)
+        chosen = np.minimum(widths, bits - CLASS_BITS)
+        return np.repeat(1 << (widths - chosen), 1 << chosen)
+
     def words(self) -> tuple[np.ndarray, np.ndarray]:
         """Return every symbol's bits, filled up with zeros to ``max_bits`` so that they rise, and their number."""
         widths = np.array(self.widths)
@@ -58,7 +69,10 @@ class Code(NamedTuple):
 
 def hashed_with(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Extend hashes by one more value each. The empty context has the hash zero."""
-    mixed = (hashes + values.astype(np.uint64) + np.uint64(1)) * GOLDEN
+    mixed = values.astype(np.uint64)
+    mixed += hashes
+    mixed += np.uint64(1)
+    mixed *= GOLDEN
     mixed ^= mixed >> np.uint64(32)
     mixed *= GOLDEN
     return mixed
@@ -73,23 +87,49 @@ def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[is_new], ranks
 
 
-def _counted_here(cells: np.ndarray, counts: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
-    """Yield, for 0, 1, 2 ... bits, the counts of all cells that have a cell's context and first bits."""
-    differences, running = cells[1:] ^ cells[:-1], np.append(0, np.cumsum(counts))
-    opens = np.ones(len(cells) + 1, bool)
-    for later_bits in range(max_bits, -1, -1):
-        np.greater_equal(differences, 1 << later_bits, out=opens[1:-1])
-        totals = np.diff(running.take(np.flatnonzero(opens)), prepend=0).astype(np.float32)
-        yield totals.take(np.cumsum(opens[:-1]))
+class _Counter:
+    """A predictor's counts in rising ``cells``, each a hashed context and then a code word, and some cases' places."""
+
+    def __init__(self, cells: np.ndarray, counts: np.ndarray, places: np.ndarray):
+        self._cells, self._counts, self._places = cells, counts, places
+        self._index()
+
+    def _index(self) -> None:
+        differences = np.minimum(self._cells[1:] ^ self._cells[:-1], _OTHER_CONTEXT).astype(np.uint32)
+        self._differences = np.pad(differences, 1, constant_values=_OTHER_CONTEXT)
+        self._running = np.append(0, np.cumsum(self._counts, dtype=np.int64))
+
+    def alike(self, later_bits: int) -> np.ndarray:
+        """Count, for each case, all that has its context and differs from its code only in the ``later_bits``."""
+        opens = self._differences >= 1 << later_bits
+        totals = np.diff(self._running.take(np.flatnonzero(opens), mode="clip"), prepend=0).astype(np.float32)
+        return totals.take(np.cumsum(opens).take(self._places, mode="clip"), mode="clip")
 
+    def keep(self, cases: np.ndarray) -> None:
+        """Go on with the cases whose code is longer, and drop the others' cells once that pays."""
+        self._places = self._places.take(cases, mode="clip")
+        if 2 * len(cases) < len(self._cells):
+            used = np.zeros(len(self._cells), bool)
+            used[self._places] = True
+            self._places, used = (np.cumsum(used) - 1).take(self._places), np.flatnonzero(used)
+            self._cells, self._counts = self._cells.take(used), self._counts.take(used)
+            self._index()
 
-def _counted_before(wanted: np.ndarray, words: np.ndarray, counts: np.ndarray, max_bits: int) -> Iterator[np.ndarray]:
-    """Yield the same for the ``wanted`` code words in one context, whose rising ``words`` have those ``counts``."""
-    running = np.append(0, np.cumsum(counts, dtype=np.int64))
-    for later_bits in range(max_bits, -1, -1):
-        first = wanted >> later_bits << later_bits
-        below, through = running[words.searchsorted([first, first + (1 << later_bits)])]
-        yield (through - below).astype(np.float32)
+
+class _SharedCounter:
+    """Does the same for cases that have one context, in which the ``used`` symbols have these ``counts``."""
+
+    def __init__(self, code: Code, used: np.ndarray, counts: np.ndarray, symbols: np.ndarray):
+        self._code, self._symbols = code, symbols.astype(np.intp)
+        self._running = np.append(0, np.cumsum(np.bincount(used, counts, code.size)))
+
+    def alike(self, later_bits: int) -> np.ndarray:
+        sizes = self._code.branch_sizes(self._code.max_bits - later_bits)
+        totals = np.diff(self._running[offsets_of(sizes)]).astype(np.float32)
+        return np.repeat(totals, sizes).take(self._symbols, mode="clip")
+
+    def keep(self, cases: np.ndarray) -> None:
+        self._symbols = self._symbols.take(cases, mode="clip")
 
 
 class Mixer:
@@ -116,10 +156,11 @@ class Mixer:
         self, seen: np.ndarray, agreeing: np.ndarray, lessons: np.ndarray, squares: np.ndarray, map_squares: np.ndarray
     ) -> np.ndarray:
         opinions = list(_opinions(seen, agreeing))
-        mixed = sum(weights.take(gates) * inputs for weights, (gates, inputs) in zip(self.weights, opinions))
-        mixed = mixed.clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
-        cells, side = np.minimum(2 * np.abs(mixed), MAP_CELLS - 1).astype(np.intp), np.sign(mixed)
-        odds_against = np.exp(-mixed - side * self.corrections.take(cells))
+        weighed = (own.take(gates, mode="clip") * inputs for own, (gates, inputs) in zip(self.weights, opinions))
+        mixed = reduce(np.add, weighed).clip(-MAX_LOG_ODDS, MAX_LOG_ODDS)
+        strength = np.abs(mixed)
+        cells, side = np.minimum(2 * strength, MAP_CELLS - 1).astype(np.intp), mixed / (strength + MIN_CHANCE)
+        odds_against = np.exp(-mixed - side * self.corrections.take(cells, mode="clip"))
 
         errors = lessons / (1 + np.exp(mixed))
         for weights, own_squares, (gates, inputs) in zip(self.weights, squares, opinions):
@@ -137,8 +178,8 @@ def _opinions(seen: np.ndarray, agreeing: np.ndarray) -> Iterator[tuple[np.ndarr
         counter_chance = (other + PRIOR_COUNT * counter_chance) * scale + MIN_CHANCE
         earlier, log_odds = log_odds, np.log(chance / counter_chance)
         # The exponent of a float is the length of the count in bits.
-        confidence = ((total.view(np.int32) >> 23) - 126).clip(0, CONFIDENCE_LEVELS - 1)
-        yield (2 * confidence + (np.minimum(same, other) == 0)).astype(np.intp), log_odds - earlier
+        confidence = (total.clip(0.5, 2 ** (CONFIDENCE_LEVELS - 2)).view(np.int32) >> 23) - 126
+        yield (2 * confidence + (same * other == 0)).astype(np.intp), log_odds - earlier
 
 
 def _update_edges(lessons: np.ndarray) -> list[int]:
@@ -178,34 +219,31 @@ def symbol_costs(
     all_words, all_lengths = code.words()
     words, lengths = all_words[symbols[cases]], all_lengths[symbols[cases]].astype(np.uint8)
 
-    examples, ranks = _distinct(words)
-    places = [ranks] * len(shared)
-    counters = [_counted_before(words[examples], all_words[used], counts, code.max_bits) for used, counts in shared]
+    counters = [_SharedCounter(code, used, counts, symbols[cases]) for used, counts in shared]
     for context in contexts[len(shared) :]:
         examples, ranks = _distinct(cells := context[cases] >> code.max_bits << code.max_bits | words)
-        places.append(ranks)
-        counters.append(_counted_here(cells[examples], np.bincount(ranks, lessons), code.max_bits))
-    return _code_bit_by_bit(counters, places, lengths, lessons.astype(np.float32))[case_of_symbol]
+        counters.append(_Counter(cells[examples], np.bincount(ranks, lessons).astype(np.int64), ranks))
+    return _code_bit_by_bit(code, counters, lengths, lessons.astype(np.float32))[case_of_symbol]
 
 
-def _code_bit_by_bit(
-    counters: Sequence[Iterator[np.ndarray]], places: Sequence[np.ndarray], lengths: np.ndarray, lessons: np.ndarray
-) -> np.ndarray:
-    def next_counts() -> np.ndarray:
-        counts = np.stack([next(counter).take(own) for counter, own in zip(counters, places)])
+def _code_bit_by_bit(code: Code, counters: Sequence, lengths: np.ndarray, lessons: np.ndarray) -> np.ndarray:
+    def counts_after(bits_done: int) -> np.ndarray:
+        counts = np.stack([counter.alike(code.max_bits - bits_done) for counter in counters])
         # Neighbouring codes are about equally frequent, so one less in the plain counts would give the bit away.
-        counts[1:] -= np.sign(lessons)
+        counts[1:] -= np.minimum(lessons, 1)
         return counts
 
     mixer, costs, unfinished = Mixer(len(counters)), np.zeros(len(lengths)), np.arange(len(lengths))
-    seen, so_far = next_counts(), np.zeros(len(lengths), np.float32)
+    seen, so_far = counts_after(0), np.zeros(len(lengths), np.float32)
     for bits_done in range(1, int(lengths.max()) + 1):
-        agreeing = next_counts()
+        agreeing = counts_after(bits_done)
         so_far += mixer.price(seen, agreeing, lessons)
         seen, ended = agreeing, np.flatnonzero(lengths == bits_done)
         if len(ended):
             costs[unfinished[ended]], going_on = so_far[ended], np.flatnonzero(lengths > bits_done)
-            unfinished, lengths, lessons, so_far, seen, *places = (
-                values.take(going_on, axis=-1) for values in (unfinished, lengths, lessons, so_far, seen, *places)
+            unfinished, lengths, lessons, so_far, seen = (
+                values.take(going_on, axis=-1, mode="clip") for values in (unfinished, lengths, lessons, so_far, seen)
             )
+            for counter in counters:
+                counter.keep(going_on)
     return costs

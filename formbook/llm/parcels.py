@@ -24,16 +24,20 @@ _RISING_COLUMNS = 2
 Records = Sequence[np.ndarray]
 
 
+def _narrowed(column: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(column, np.min_scalar_type(int(column.max(initial=0))))
+
+
 def _packed_runs(records: Records, edges: Iterable[int]) -> Iterator[bytes]:
     """Compress the records between each two edges, byte plane by byte plane, behind their count and widths."""
-    narrow = [column.astype(np.min_scalar_type(int(column.max(initial=0)))) for column in records]
+    narrow, codec = list(map(_narrowed, records)), pa.Codec("zstd")
     planes = np.vstack([column.view(np.uint8).reshape(-1, column.itemsize).T.copy() for column in narrow])
     widths = bytes(column.itemsize for column in narrow)
     rising = sum(widths[:_RISING_COLUMNS])
     for start, end in pairwise(edges):
         run = planes[:, start:end].copy()
         run[:rising, 1:] -= planes[:rising, start : end - 1]
-        yield (end - start).to_bytes(4) + bytes([len(widths)]) + widths + pa.compress(run.ravel(), "zstd", asbytes=True)
+        yield (end - start).to_bytes(4) + bytes([len(widths)]) + widths + codec.compress(run.ravel(), asbytes=True)
 
 
 def pack(records: Records) -> bytes:
@@ -73,11 +77,11 @@ def _spans(n_keys: int) -> list[int]:
 
 
 def _parcelled(records: Records, span: int) -> pa.RecordBatch:
-    keys = records[0].astype(np.int64) // span
-    order = np.argsort((keys % FAN_OUT).astype(np.uint16), kind="stable")
-    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-    packed = _packed_runs([column[order] for column in records], [*starts.tolist(), len(keys)])
-    return pa.record_batch({"key": keys[order[starts]], "packed": pa.array(packed, pa.binary())})
+    keys = records[0].astype(np.int64, copy=False) // span
+    sizes = np.bincount(digits := keys - keys.min())
+    order, used = np.argsort(digits.astype(np.uint16), kind="stable"), np.flatnonzero(sizes)
+    packed = _packed_runs([_narrowed(column).take(order) for column in records], offsets_of(sizes[used]).tolist())
+    return pa.record_batch({"key": keys.min() + used, "packed": pa.array(packed, pa.binary())})
 
 
 def sent(records: Records, n_keys: int) -> pa.RecordBatch:
