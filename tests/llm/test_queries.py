@@ -1,16 +1,33 @@
-"""The queries over the sample tables, against their SQL or held-out labels."""
+"""The queries over the sample tables, against their SQL, plain Python or held-out labels."""
 
+import math
+from collections import Counter
 from functools import partial
 from pathlib import Path
+from zlib import crc32
 
 import duckdb
+import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 
 from formbook.llm import queries
-from tests.llm.support import collect_all
+from tests.llm.plain_language_model import tokens_of
+from tests.llm.support import by_id, collect_all
+from tests.llm.test_piece_tokenizer import MODEL_PATH
+from tests.llm.test_simhash_dedup import all_links, components, plain_simhash
+from tests.llm.test_source_mixing import expected_targets
 from tests.support.tables import sample_dir
 
 STATEMENTS = {path.stem: path for path in sorted(Path(queries.__file__).parent.glob("*.sql"))}
+WITHOUT_SQL = [
+    "toxicity_scores",
+    "chat_training_texts",
+    "language_model_scores",
+    "near_duplicate_groups",
+    "source_mix",
+    "piece_encodings",
+]
 
 
 @pytest.fixture(scope="module")
@@ -23,10 +40,15 @@ def database():
 
 @pytest.fixture(scope="module")
 def results(spark):
-    names = [*STATEMENTS, "toxicity_scores", "chat_training_texts"]
+    names = [*STATEMENTS, *WITHOUT_SQL]
     return collect_all(spark, **{name: partial(getattr(queries, name), spark, sample_dir("sf0.01")) for name in names})
 
 
+@pytest.fixture(scope="module")
+def texts(database):
+    return dict(database.sql("SELECT doc_id, coalesce(text, '') FROM documents ORDER BY doc_id").fetchall())
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_equals_its_sql(results, database, name):
     expected = database.sql(STATEMENTS[name].read_text("utf-8"))
@@ -46,3 +68,39 @@ def test_every_message_of_a_participant_is_trained_on_once(results, database):
     views = results["chat_training_texts"]
     trained = [(row.conv_id, row.speaker, row.text[start:end]) for row in views for start, end in row.mask_spans]
     assert sorted(trained) == sorted(spoken.fetchall())
+
+
+def test_the_language_model_counts_exactly_and_beats_its_base_on_held_out_documents(results, texts):
+    held_out = {doc_id for doc_id in texts if crc32(str(doc_id).encode()) % 7 == 2}
+    counts = Counter(token for doc_id in texts.keys() - held_out for token in tokens_of(texts[doc_id]))
+    found, total = by_id(results["language_model_scores"]), counts.total()
+    assert found.keys() == texts.keys()
+    for doc_id, row in found.items():
+        own = [counts[token] for token in tokens_of(texts[doc_id])]
+        assert row[1:5] == (doc_id in held_out, len(own), len(own) - own.count(0), total)
+        assert row.base_score == pytest.approx(sum(math.log10((each + 1) / (total + len(counts) + 1)) for each in own))
+    assert sum(found[doc_id].score - found[doc_id].base_score for doc_id in held_out) > 0
+
+
+def test_near_duplicate_groups_equal_brute_force(results, texts):
+    ids, fingerprints = list(texts), np.array([plain_simhash(text.encode()) for text in texts.values()], np.uint64)
+    firsts = components(len(ids), all_links(fingerprints, 3))
+    expected = [(doc_id, f"{value:016x}", ids[first]) for doc_id, value, first in zip(ids, fingerprints, firsts)]
+    assert sorted(results["near_duplicate_groups"]) == expected
+
+
+def test_every_source_of_the_mix_comes_within_a_document_of_its_target(results, texts):
+    plan, sizes, taken = by_id(results["source_mix"]), Counter(), Counter()
+    assert {key: row.size for key, row in plan.items()} == {key: len(it.encode().split()) for key, it in texts.items()}
+    for row in plan.values():
+        sizes[row.source] += row.size
+        taken[row.source] += row.taken
+    for source, target in expected_targets(sizes).items():
+        own = [row for row in plan.values() if row.source == source]
+        assert all(row.target == pytest.approx(target) and row.taken <= 2 * row.size for row in own)
+        assert abs(taken[source] - target) <= max(row.size for row in own)
+
+
+def test_piece_encodings_equal_those_of_the_sentencepiece_library(results, texts):
+    expected = SentencePieceProcessor(str(MODEL_PATH)).encode(list(texts.values()))
+    assert {row.doc_id: row.ids for row in results["piece_encodings"]} == dict(zip(texts, expected))
