@@ -96,18 +96,19 @@ def _tickets_on_leaders(chances: DataFrame, leaders: int) -> DataFrame:
 
 
 def _follow_bankroll(races: DataFrame, bankroll_yen: int) -> DataFrame:
-    """Play all races in order from one bankroll, up to the first whose stake it cannot cover."""
+    """Play the races in order from one bankroll. From the first whose stake it cannot cover, none is ``played``."""
     in_order = [], F.col("race_year"), ["race_id"]
     played = running_sums(races, *in_order, profit=F.expr("returned_yen - stake_yen"))
     played = played.withColumn("bankroll_before_yen", F.expr(f"{bankroll_yen} + profit - returned_yen + stake_yen"))
     played = materialize(played.withColumn("bankroll_after_yen", bankroll_yen + F.col("profit")))
     shortfall = F.expr("stake_yen - bankroll_before_yen")
     followed = running_maxima(played, *in_order, peak=F.col("bankroll_after_yen"), shortfall=shortfall)
-    return followed.where("shortfall <= 0").selectExpr(
+    return followed.withColumn("played", F.col("shortfall") <= 0).selectExpr(
         *races.columns,
-        "bankroll_before_yen",
-        "bankroll_after_yen",
-        f"1 - bankroll_after_yen / greatest(peak, {bankroll_yen}) AS drawdown",
+        "played",
+        "if(played, bankroll_before_yen, NULL) AS bankroll_before_yen",
+        "if(played, bankroll_after_yen, NULL) AS bankroll_after_yen",
+        f"if(played, 1 - bankroll_after_yen / greatest(peak, {bankroll_yen}), NULL) AS drawdown",
     )
 
 
@@ -127,7 +128,8 @@ def multi_bet_staking_backtest(
     ticket's chance: Kelly's division of a fixed stake, which needs no prices in advance. A bet type without
     a valid payout in the race is not played. Play ends for good when the bankroll cannot cover a race.
 
-    The result has a row per race played. ``tickets`` has every bet, and ``reports/years`` each season.
+    The result has a row per race. One that is no longer ``played`` shows what it would have staked and returned,
+    and has no bankroll. ``tickets`` has every bet that was made, and ``reports/years`` each season played.
     """
     if not 0 < stake_share < 1 or leaders < 2:
         raise ValueError("stake a share between 0 and 1, on at least two leaders")
@@ -148,7 +150,8 @@ def multi_bet_staking_backtest(
             returned_yen="sum(units * zeroifnull(payout_yen))",
         )
     )
-    played = materialize(_follow_bankroll(materialize(races), bankroll_yen))
+    followed = materialize(_follow_bankroll(materialize(races), bankroll_yen))
+    played = followed.where("played")
     write_table(tickets.join(played, "race_id", "left_semi"), f"{folder}/tickets")
     years = played.groupBy("race_year").agg(
         *aliased(
@@ -160,4 +163,4 @@ def multi_bet_staking_backtest(
         )
     )
     append_report(years, f"{folder}/reports/years")
-    return played
+    return followed

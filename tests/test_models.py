@@ -19,7 +19,7 @@ from formbook.plans.models.race_time import race_time_model
 from formbook.plans.models.running_styles import _fit_centres, running_style_clusters
 from formbook.plans.models.walk_forward import multi_bet_staking_backtest, value_bet_walk_forward
 from tests.brute_force.values import grouped, omit
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.rows import FIRST_BUILT_ID
 from tests.support.runs import JobRuns, job_name
 from tests.support.tables import write_tables
@@ -170,24 +170,30 @@ def ticket_chances(race: list[dict]) -> Counter:
     return Counter({ticket: chance for ticket, chance in chances.items() if leaders.issuperset(ticket[2:])})
 
 
-def test_staking_equals_playing_the_races_one_by_one(runs, paid):
-    offered, bankrolls, expected = {key[:2] for key in paid}, [1_000_000], []
+@pytest.mark.parametrize("opening", [1_000_000, 20_000])
+def test_staking_equals_playing_the_races_one_by_one(spark, tables, runs, paid, opening):
+    offered, bankrolls, expected, played = {key[:2] for key in paid}, [opening], [], True
     for race_id, race in sorted(grouped(runs[value_bet_walk_forward].rows, "race_id").items()):
         chances = Counter({ticket: chance for ticket, chance in ticket_chances(race).items() if ticket[:2] in offered})
         shares = {ticket: round(50 * chance / chances.total(), 6) for ticket, chance in chances.items()}
         if units := +Counter({ticket: int(share + 0.5) for ticket, share in shares.items()}):
             before, stake = bankrolls[-1], 100 * units.total()
-            if stake > before:
-                break
+            played = played and stake <= before
             returned = sum(count * paid.get(ticket, 0) for ticket, count in units.items())
             bankrolls.append(after := before - stake + returned)
+            bankroll = dict(bankroll_before_yen=before, bankroll_after_yen=after, drawdown=1 - after / max(bankrolls))
             expected.append(
                 dict(race_id=race_id, race_year=int(race_id[:4]), tickets=len(units), hits=len(units.keys() & paid))
-                | dict(stake_yen=stake, returned_yen=returned)
-                | dict(bankroll_before_yen=before, bankroll_after_yen=after, drawdown=1 - after / max(bankrolls))
+                | dict(stake_yen=stake, returned_yen=returned, played=played)
+                | (bankroll if played else dict.fromkeys(bankroll))
             )
-    assert len({row["race_year"] for row in expected}) > 1
-    assert_same_rows(runs[multi_bet_staking_backtest].rows, expected)
+    if opening == 1_000_000:
+        assert len({row["race_year"] for row in expected if row["played"]}) > 1
+        assert_same_rows(runs[multi_bet_staking_backtest].rows, expected)
+    else:
+        ruined = multi_bet_staking_backtest(spark, tables.data_dir, bankroll_yen=opening, stake_share=0.25)
+        assert not played
+        assert_same_rows(rows_of(ruined), expected)
 
 
 @pytest.fixture(scope="module")
