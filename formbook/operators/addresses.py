@@ -15,6 +15,8 @@ ADDRESS = "address"
 BLOCK_ROWS = 32_768
 # At a bit for each stored row, this is enough for files of two billion rows.
 MAX_BITMAP_BYTES = 256 << 20
+# Files are hashed into this many buckets. Where few of those hold a chosen row, the files of the others are skipped.
+FILE_BUCKETS = 1 << 14
 # A load that lies in fewer splits than there are cores is shared out down to this many rows a task.
 MIN_ROWS_PER_TASK = 64
 MAX_READERS_PER_SPLIT = 4
@@ -26,11 +28,15 @@ def with_address(scan: DataFrame) -> DataFrame:
     return scan.withColumn(ADDRESS, F.struct(*place))
 
 
+def _bucket(file: str) -> str:
+    return f"pmod(hash({file}), {FILE_BUCKETS})"
+
+
 def rows_at(rows: DataFrame, chosen: DataFrame) -> DataFrame | None:
     """Keep the rows whose ``address`` is in ``chosen``, without that column and without any shuffle of ``rows``.
 
-    The addresses are broadcast as a bitmap for each block of a file. Returns None if those would exceed
-    ``MAX_BITMAP_BYTES``, which leaves the caller to join.
+    The addresses are broadcast as a bitmap for each block of a file, and a choice from a few files opens hardly
+    any others. Returns None if the bitmaps would exceed ``MAX_BITMAP_BYTES``, which leaves the caller to join.
     """
     block = aliased(_file=f"{ADDRESS}.file", _block=f"{ADDRESS}.row DIV {BLOCK_ROWS}")
     place = f"({ADDRESS}.row % {BLOCK_ROWS})"
@@ -41,12 +47,13 @@ def rows_at(rows: DataFrame, chosen: DataFrame) -> DataFrame | None:
     )
     # Partial bitmaps would be far larger than the few addresses that each task has of a block.
     bitmaps = chosen.select(ADDRESS, *block).repartition("_file", "_block").groupBy("_file", "_block").agg(*bitmap)
-    totals = {"size": f"length(_bits) + octet_length(_file) + {ROW_OVERHEAD}", "rows": "rows", "splits": "splits"}
-    bitmaps, found = materialize_measured(
-        bitmaps, **{name: F.expr(f"zeroifnull(sum({value}))") for name, value in totals.items()}
-    )
+    summed = {"size": f"length(_bits) + octet_length(_file) + {ROW_OVERHEAD}", "rows": "rows", "splits": "splits"}
+    totals = {name: F.expr(f"zeroifnull(sum({value}))") for name, value in summed.items()}
+    bitmaps, found = materialize_measured(bitmaps, **totals, buckets=F.expr(f"collect_set({_bucket('_file')})"))
     if found["size"] > MAX_BITMAP_BYTES:
         return None
+    if len(found["buckets"]) <= FILE_BUCKETS // 4:
+        rows = rows.where(f"{_bucket(f'{ADDRESS}.file')} IN ({', '.join(map(str, found['buckets'] or [-1]))})")
     own_byte = f"int(conv(hex(substring(_bits, int({place} DIV 8) + 1, 1)), 16, 10))"
     return (
         _shared_out(rows, found["rows"], found["splits"])

@@ -20,6 +20,8 @@ from tests.support.tables import write_tables
 
 PAGE = result_page(runner(1), runner(2))
 RACES = ["202312310601", "202401050601", "202401050602", "202402030601"]
+# Put in place of the files that a job must not open, so that it fails if it does.
+CORRUPTED = b"no parquet file at all"
 CAPTURES = [
     *(capture(race_id, kind, PAGE) for race_id in RACES for kind in ("root", "result")),
     capture(RACES[0], "root", PAGE, url="https://races.example/"),
@@ -54,15 +56,24 @@ def test_addresses_pick_rows_across_blocks_row_groups_and_files(spark, tmp_path,
     assert rows_at(late, rows.where("id IN (5, 150003)")).collect() == [(150003,)]
 
 
+def test_files_without_a_chosen_row_are_not_opened_again(spark, tmp_path):
+    folder = tmp_path / "new pages 100% 馬"
+    spark.range(0, 400, numPartitions=4).write.parquet(str(folder))
+    rows = with_address(spark.read.parquet(str(folder)))
+    latest = rows_at(rows, rows.where("id >= 398"))
+    for path in sorted(folder.glob("*.parquet"))[:-1]:
+        path.write_bytes(CORRUPTED)
+    assert sorted(latest.collect()) == [(398,), (399,)]
+
+
 def test_a_run_opens_only_the_files_of_its_kind_and_months(spark, tmp_path):
     archive_division(spark, write_tables(tmp_path / "in", race_pages=CAPTURES).data_dir, output=str(tmp_path))
     january = scan_archive(spark, str(tmp_path), RaceRange.of(start="20240103", end="20240131"))
     assert re.search(r"PartitionFilters: \[[^]]*race_month", plan_of(january))
 
-    # Deliberately corrupted, so that opening any of these files fails the run.
     for path in tmp_path.glob("race_pages.parquet/*/*/*.parquet"):
         if path.parts[-3:-1] != ("kind=result", "race_month=2024-01-01"):
-            path.write_bytes(b"no parquet file at all")
+            path.write_bytes(CORRUPTED)
     payouts = race_payouts(spark, str(tmp_path), start="20240103", end="20240131")
     assert sorted(row.race_id for row in payouts.collect()) == RACES[1:3]
 
@@ -71,7 +82,7 @@ def test_a_load_of_one_year_skips_the_other_years_of_a_compacted_archive(spark,
     archive_compaction(spark, write_tables(tmp_path / "in", race_pages=CAPTURES).data_dir, output=str(tmp_path))
     read_table(spark, str(tmp_path), "race_pages")
     for path in tmp_path.glob("race_pages.parquet/*/race_year=2024/*.parquet"):
-        path.write_bytes(b"no parquet file at all")
+        path.write_bytes(CORRUPTED)
     report = archive_full_load(spark, str(tmp_path), years=[2023]).select("dataset", "race_year", "row_count")
     assert sorted(report.collect()) == [("named", 2023, 2), ("payouts", 2023, 1), ("results", 2023, 2)]
 
