@@ -130,16 +130,24 @@ class SavingRun:
     def _write_year(self, dataset: Dataset, year: int, reached: date) -> None:
         months = [date(year, number, 1) for number in range(1, 13)]
         rows, covered = self._rows(dataset, months), [period_of(months[0], "year")]
-        if reached >= _year_end(months[0]):
-            records, suffix = dataset_records(coerce_numeric(rows, dataset.numeric), dataset), FINAL_SUFFIX
+        if reached < _year_end(months[0]):
+            records = dataset_records(rows, dataset).finished_by(reached)
         else:
-            records, suffix = dataset_records(rows, dataset).finished_by(reached), SNAPSHOT_SUFFIX
-        records.export(self._output.path, dataset.name, suffix, covering=covered)
+            records = dataset_records(coerce_numeric(rows, dataset.numeric), dataset)
+            if records.export(self._output.path, dataset.name, FINAL_SUFFIX, covered):
+                return
+        # A finished year gets here without records. No file would then hide its snapshot, so that is emptied.
+        records.export(self._output.path, dataset.name, SNAPSHOT_SUFFIX, covered)
 
     def records(self) -> DataFrame:
         """Read the files back as ``read_raw_records`` does, with ``dataset``. A finished file hides its snapshot."""
-        names = [*self._output.names(), *(f"{NAMED.name}/{name}" for name in self._output.names(NAMED.name))]
-        files = {name for name in names if name.endswith(FINAL_SUFFIX)}
+        stems = tuple(f"{dataset.name}_" for dataset in self.datasets)
+        files = {
+            subfolder + name
+            for subfolder in ("", f"{NAMED.name}/")
+            for name in self._output.names(subfolder)
+            if name.startswith(stems) and name.endswith(FINAL_SUFFIX)
+        }
         files -= {name.removesuffix(FINAL_SUFFIX) + SNAPSHOT_SUFFIX for name in files}
         records = read_raw_records(self._spark, [f"{self._output.path}/{name}" for name in sorted(files)])
         return records.withColumn("dataset", F.regexp_extract("file_name", "^[a-z]+", 0))

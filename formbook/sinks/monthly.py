@@ -41,7 +41,7 @@ class MonthlyTables:
 
     def _contents(self) -> dict:
         """Return the latest ``batch``, and each table's ``schemas`` and the batch that wrote each of its ``months``."""
-        if batches := self._folder.names():
+        if batches := list(filter(str.isdigit, self._folder.names())):
             return json.loads(self._folder.read_text(f"{batches[-1]}/{_CONTENTS}"))
         return {"batch": -1, "schemas": {}, "months": {name: {} for name in self._tables}}
 

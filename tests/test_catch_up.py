@@ -1,11 +1,14 @@
 """Saved datasets that catch up with an archive which has grown. All pages are made up for the tests."""
 
 import json
+from functools import partial
 from pathlib import Path
+from shutil import copytree
 from types import SimpleNamespace
 
 import pytest
 
+from formbook.files import Folder
 from formbook.plans.extraction.dataset_runs import race_cards
 from formbook.plans.loads import saving_run
 from formbook.plans.loads.catch_up import datasets_update
@@ -119,3 +122,40 @@ def test_a_year_that_was_left_open_is_finished_without_new_pages(spark, tmp_path
     for end, suffixes in {"20210530": [], "20210531": ["_temp.csv"], None: [".csv", "_temp.csv"]}.items():
         datasets_save(spark, data_dir, datasets=["payouts"], end=end, output=f"{tmp_path}/out")
         assert sorted(contents(tmp_path)) == [f"payouts_2021{suffix}" for suffix in suffixes]
+
+
+def test_a_snapshot_is_emptied_when_its_year_ends_without_records(spark, tmp_path):
+    save = partial(datasets_save, spark, datasets=["payouts"], output=f"{tmp_path}/out")
+    earlier = write_tables(tmp_path / "earlier", race_pages=[capture(RACES[1], "result", PAGE)])
+    assert save(earlier.data_dir, end="20220601").count() == 1
+    assert save(write_tables(tmp_path / "later", race_pages=CHANGES[:2]).data_dir).isEmpty()
+
+
+def test_a_stop_at_any_rename_of_an_update_is_made_good_by_the_next_run(spark, tmp_path, monkeypatch):
+    pages = [capture(race_id, kind, PAGE) for race_id in RACES[2:4] for kind in ("root", "result")]
+    amended = [capture(RACES[3], kind, result_page(runner(7)), at=9) for kind in ("root", "result")]
+    later = write_tables(tmp_path / "later", race_pages=pages + amended).data_dir
+    save = partial(datasets_save, spark, datasets=["named", "results"])
+    save(write_tables(tmp_path / "earlier", race_pages=pages).data_dir, output=f"{tmp_path}/before")
+    targets, publish = ["000000000001", "named_202305.csv", "results_2023.csv", "ledger.json"], Folder.publish
+    doomed = {str(copytree(tmp_path / "before", tmp_path / f"stop_{at}")): name for at, name in enumerate(targets)}
+
+    def failing(folder: Folder, names: dict[str, str]) -> None:
+        if any(folder.path.startswith(path) and name in names.values() for path, name in doomed.copy().items()):
+            raise OSError("power cut")
+        publish(folder, names)
+
+    def stop_and_resume(output: str) -> tuple[dict, dict]:
+        with pytest.raises(OSError, match="power cut"):
+            save(later, output=output)
+        del doomed[output]
+        at_stop = contents(Path(output))
+        save(later, output=output)
+        return at_stop, contents(Path(output))
+
+    monkeypatch.setattr(Folder, "publish", failing)
+    attempts = (partial(stop_and_resume, output) for output in doomed)
+    _, *outcomes = concurrently(spark, partial(save, later, output=f"{tmp_path}/fresh"), *attempts)
+    before, fresh = contents(tmp_path / "before"), contents(tmp_path / "fresh")
+    for at_stop, at_end in outcomes:
+        assert at_end == fresh != before and all(at_stop[name] in (before[name], fresh[name]) for name in fresh)
