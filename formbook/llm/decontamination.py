@@ -66,7 +66,8 @@ def _hash_sets(ngrams: DataFrame, count: int, set_hashes: int) -> Iterator[Broad
         largest = hashes.groupBy(F.pmod("hash", F.lit(n_sets))).count().agg(F.max("count")).first()[0]
     for number in range(n_sets):
         own = hashes.where(F.pmod("hash", F.lit(n_sets)) == number).toArrow()["hash"].to_numpy()
-        members = ngrams.sparkSession.sparkContext.broadcast(HashSet(own.view(np.uint64)))
+        # A broadcast carries no code, so the set travels as plain arrays.
+        members = ngrams.sparkSession.sparkContext.broadcast(tuple(HashSet.of(own.view(np.uint64))))
         yield members
         members.destroy()
 
@@ -76,7 +77,7 @@ def _scan(members: Broadcast, widths: Sequence[int]) -> Column:
 
     def scanned(texts: pa.Array) -> pa.Array:
         normal = NormalTexts(texts)
-        found = np.hstack([np.zeros((3, 0), np.int64), *normal.windows_in(members.value, widths)])
+        found = np.hstack([np.zeros((3, 0), np.int64), *normal.windows_in(HashSet(*members.value), widths)])
         owners, starts, ends = found[:, np.argsort(found[0], kind="stable")]
         within = (np.stack([starts, ends]) - normal.first_words[owners]).astype(np.int32)
         windows = pa.StructArray.from_arrays([*within, normal.spelled(starts, ends)], ["start", "end", "ngram"])

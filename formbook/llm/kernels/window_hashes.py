@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from string import ascii_letters, digits
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -58,23 +59,28 @@ class NormalTexts:
             yield np.stack([texts, starts, starts + width])[:, starts + width <= self.first_words[texts + 1]]
 
 
-class HashSet:
+class HashSet(NamedTuple):
     """A set of 64-bit hashes in at most twelve bytes each. A bit for each slot turns most others away at once."""
 
-    def __init__(self, hashes: np.ndarray):
-        self._members = np.sort(hashes)
+    members: np.ndarray
+    occupied: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> "HashSet":
+        """Make the set of some hashes."""
         slot_bits = (_SLOTS_PER_MEMBER * (len(hashes) + 1)).bit_length()
-        self._shift = np.uint64(64 - slot_bits)
-        self._occupied = np.zeros(1 << (slot_bits - 3), np.uint8)
-        np.bitwise_or.at(self._occupied, *self._slots(self._members))
+        made = cls(np.sort(hashes), np.zeros(1 << (slot_bits - 3), np.uint8))
+        np.bitwise_or.at(made.occupied, *made.slots(hashes))
+        return made
 
-    def _slots(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        slots = (hashes >> self._shift).view(np.int64)
+    def slots(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the byte and the bit of each hash's slot, which its first bits name."""
+        slots = (hashes >> 64 - (8 * len(self.occupied) - 1).bit_length()).view(np.int64)
         return slots >> 3, np.uint8(1) << (slots.astype(np.uint8) & 7)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Return the places of the members among ``hashes``."""
-        places, bits = self._slots(hashes)
-        likely = np.flatnonzero(self._occupied[places] & bits)
-        nearest = self._members.take(np.searchsorted(self._members, hashes[likely]), mode="clip")
+        places, bits = self.slots(hashes)
+        likely = np.flatnonzero(self.occupied[places] & bits)
+        nearest = self.members.take(np.searchsorted(self.members, hashes[likely]), mode="clip")
         return likely[nearest == hashes[likely]]

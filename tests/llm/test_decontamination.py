@@ -10,7 +10,7 @@ import pytest
 
 from formbook.llm import decontamination
 from formbook.llm.decontamination import drop_contaminated, find_contamination, remove_contaminated_spans
-from formbook.llm.kernels.window_hashes import HashSet, NormalTexts
+from formbook.llm.kernels.window_hashes import NormalTexts
 from tests.llm.support import ODD_DOCUMENTS, collect_all, documents, prose
 
 QUESTION = "Which of the following 4 planets is closest to the Sun, and why is it so hot?"
@@ -94,9 +94,9 @@ def test_hits_equal_brute_force(results):
 
 
 def test_a_benchmark_too_large_to_broadcast_gives_the_same_hits(spark, monkeypatch):
-    sizes = []
+    sizes, broadcast = [], spark.sparkContext.broadcast
     monkeypatch.setattr(decontamination, "VERIFYING_BYTES", 0)
-    monkeypatch.setattr(decontamination, "HashSet", lambda hashes: sizes.append(len(hashes)) or HashSet(hashes))
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda it: sizes.append(len(it[0])) or broadcast(it))
     found = find_contamination(corpus(spark), items(spark), set_hashes=30).drop("text_key").collect()
     assert sorted(found) == sorted(hits_by_trial())
     assert len(sizes) > 1 and max(sizes) <= 30
