@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from formbook.functions import ColumnOrName
 from formbook.functions.numbers import read_as
-from formbook.workspace import materialize_counted, materialize_measured
+from formbook.workspace import materialize_measured
 
 # This many rows of a few keys make a lookup table of about 250 MB.
 BROADCAST_ROWS = 3_000_000
@@ -69,11 +69,11 @@ def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by:
 def latest_version(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """Keep all rows of each key's greatest ``version``.
 
-    The greatest is found first, from these columns alone. Unless there are too many keys to
+    The greatest is found first, from these columns alone. Unless the keys are too large to
     broadcast, older rows are then dropped at the scan and nothing is shuffled.
     """
-    latest, count = materialize_counted(df.groupBy(*keys).agg(F.max(version).alias(version)))
-    return df.join(join_side(latest, count), [*keys, version], "left_semi")
+    latest = df.groupBy(*keys).agg(F.max(version).alias(version))
+    return df.join(sized_side(latest, F.octet_length(F.concat_ws("", *keys))), [*keys, version], "left_semi")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

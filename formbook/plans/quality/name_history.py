@@ -1,11 +1,13 @@
 """Which name each horse, jockey and trainer id had, and when."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.functions.racing import base_name, known_id
 from formbook.operators.relational import aliased
+from formbook.operators.running import with_previous
 from formbook.operators.saved_rows import current_rows
+from formbook.operators.windows import THROUGH, Framed, with_frames
 from formbook.sinks.tables import write_table
 from formbook.sources.tables import read_table
 from formbook.workspace import materialize, output_folder
@@ -22,55 +24,22 @@ def _sightings(rows: DataFrame) -> DataFrame:
     )
 
 
-def _monthly_pieces(sightings: DataFrame) -> DataFrame:
-    """Collapse unbroken runs of a name within each month; ``piece`` numbers them from 0."""
-    month = Window.partitionBy(*ENTITY, "month")
-    in_order = month.orderBy("race_id", "row_id")
-    return (
-        sightings.withColumn("month", F.trunc("race_date", "month"))
-        .withColumn("renamed", F.col("entity_name") != F.lag("entity_name").over(in_order))
-        .withColumn("piece", F.count_if("renamed").over(in_order))
-        .groupBy(*ENTITY, "month", "piece", "entity_name")
-        .agg(*aliased(since="min(race_date)", sightings="count(*)"))
-        .withColumn("until", F.lead("since").over(month.orderBy("piece")))
-    )
-
-
-def _link_months(pieces: DataFrame) -> DataFrame:
-    """Find the version that each month opens with, and the day on which the next month's starts."""
-    months = pieces.groupBy(*ENTITY, "month").agg(
-        *aliased(
-            opening_name="min_by(entity_name, piece)",
-            closing_name="max_by(entity_name, piece)",
-            renamings="max(piece)",
-            since="min(since)",
-        )
-    )
-    career = Window.partitionBy(*ENTITY).orderBy("month")
-    opens_anew = ~F.col("opening_name").eqNullSafe(F.lag("closing_name").over(career))
-    return months.withColumn("new_versions", F.col("renamings") + opens_anew.cast("int")).select(
-        *ENTITY,
-        "month",
-        (F.sum("new_versions").over(career) - F.col("renamings")).alias("opening_version"),
-        F.lead("since").over(career).alias("next_month_since"),
-    )
-
-
 def name_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Record each unbroken stretch during which a horse, jockey or trainer id kept one name.
 
-    The work is done month by month and then linked up, so that no task sorts a whole career.
+    An id with a great many sightings is shared between tasks, even if they all fall on one day.
     """
-    pieces = materialize(_monthly_pieces(_sightings(current_rows(read_table(spark, data_dir, "result_rows")))))
-    history = (
-        pieces.join(_link_months(pieces), [*ENTITY, "month"])
-        .groupBy(*ENTITY, *aliased(version_no="int(opening_version + piece)"), "entity_name")
-        .agg(
-            *aliased(
-                valid_from="min(since)",
-                valid_to="max_by(coalesce(until, next_month_since), month)",
-                sightings="sum(sightings)",
-            )
-        )
+    sightings, in_order = _sightings(current_rows(read_table(spark, data_dir, "result_rows"))), ["race_id", "row_id"]
+    renamed = F.expr("int(NOT entity_name <=> previous.entity_name)")
+    compared = with_previous(sightings, ENTITY, in_order, ["entity_name"]).withColumn("renamed", renamed)
+    so_far = Framed(F.sum, F.col("renamed"), THROUGH)
+    versions = materialize(
+        with_frames(compared.drop("previous"), ENTITY, in_order, version_no=so_far)
+        .groupBy(*ENTITY, *aliased(version_no="int(version_no)"), "entity_name")
+        .agg(*aliased(valid_from="min(race_date)", sightings="count(*)"))
+    )
+    successors = versions.select(*ENTITY, *aliased(version_no="version_no - 1", valid_to="valid_from"))
+    history = versions.join(successors, [*ENTITY, "version_no"], "left").select(
+        *ENTITY, "version_no", "entity_name", "valid_from", "valid_to", "sightings"
     )
     return write_table(history, f"{output_folder(spark, output)}/name_history", "entity")

@@ -11,6 +11,7 @@ from tests.support.runs import JobRuns, plan_of
 
 IN_PYTHON = {F.count: len, F.sum: sum, F.min: min, F.max: max}
 ENDS = {"before": BEFORE, "through": THROUGH, "whole": WHOLE}
+PER_CAREER_JOBS = ["name_history", "horse_careers"]
 PER_RACE_JOBS = ["draw_bias", "odds_calibration", "lengths_behind_winner", "results_validation", "payout_result_audit"]
 
 
@@ -35,8 +36,9 @@ def test_two_outsize_groups_with_ties_and_nulls_equal_brute_force(spark, configu
     assert_same_rows(rows_of(found), [row | {name: expected(row, frames[name]) for name in frames} for row in rows])
 
 
-def test_jobs_keep_their_answers_when_races_are_split(spark, tables, pool, tmp_path):
-    jobs, runs = [JOBS[name] for name in PER_RACE_JOBS], JobRuns(spark, tables.data_dir, tmp_path, pool)
+def test_jobs_keep_their_answers_when_races_and_careers_are_split(spark, tables, pool, tmp_path):
+    jobs = [JOBS[name] for name in PER_RACE_JOBS + PER_CAREER_JOBS]
+    runs = JobRuns(spark, tables.data_dir, tmp_path, pool)
     runs.start(jobs)
     for job in jobs:
         assert_same_rows(runs[job].rows, tables.query(equivalent_sql(job)))
