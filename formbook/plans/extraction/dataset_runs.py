@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 def _extract_range(spark: SparkSession, data_dir: str, dataset: Dataset, races: RaceRange, folder: str) -> DataFrame:
     """Parse the pages in range once, and return their text rows."""
-    return text_rows(extract(scan_archive(spark, data_dir, races), dataset, output=folder), dataset)
+    return text_rows(extract(scan_archive(spark, data_dir, races, dataset.kind), dataset, output=folder), dataset)
 
 
 def _report_days(rows: DataFrame, dataset: Dataset, folder: str) -> None:

@@ -54,6 +54,6 @@ def moved_column_recovery(
     cell, and a high ``header_cost`` warns of a doubtful match. ``reports/result_layouts`` has every field's cell.
     """
     folder = output_folder(spark, output)
-    rows, layouts = results_by_heading(scan_archive(spark, data_dir, RaceRange.of(year)), folder)
+    rows, layouts = results_by_heading(scan_archive(spark, data_dir, RaceRange.of(year), RESULTS.kind), folder)
     append_report(layouts.drop("layout_id"), f"{folder}/reports/result_layouts")
     return write_yearly_table(rows, f"{folder}/{RESULTS.name}")

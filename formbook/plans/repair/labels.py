@@ -99,7 +99,7 @@ def card_label_recovery(
     Their lines fill only unset fields, which ``recovered_fields`` counts. A card with no plain line of horse numbers
     takes its size from a look-alike, as ``size_recovered`` says. ``reports/look_alike_labels`` lists them all.
     """
-    folder = output_folder(spark, output)
-    entrants, look_alikes = recovered_entrants(scan_archive(spark, data_dir, RaceRange.of(year)), max_edits, folder)
+    folder, captures = output_folder(spark, output), scan_archive(spark, data_dir, RaceRange.of(year), CARDS.kind)
+    entrants, look_alikes = recovered_entrants(captures, max_edits, folder)
     append_report(look_alikes, f"{folder}/reports/look_alike_labels")
     return entrants

@@ -90,7 +90,7 @@ def payout_pair_recovery(
     third to ``quarantine`` with the text of its cells.
     """
     folder = output_folder(spark, output)
-    rows = materialize(recovered_payouts(scan_archive(spark, data_dir, RaceRange.of(year)), folder))
+    rows = materialize(recovered_payouts(scan_archive(spark, data_dir, RaceRange.of(year), PAYOUTS.kind), folder))
     is_ambiguous, listed = F.col("verdict") == "ambiguous", rows.drop(*_CELL_TEXTS)
     concurrently(
         spark,
@@ -109,7 +109,8 @@ def payout_token_alignment(
     is then ``as_printed`` or ``rejoined``. It is ``ambiguous`` if that works in two ways, and ``unreadable`` if
     in none; such a bet has one row without a pair. The meeting rule is not applied.
     """
-    pages = select_current_pages(scan_archive(spark, data_dir, RaceRange.of(year)), PAYOUTS, output=output)
+    captures = scan_archive(spark, data_dir, RaceRange.of(year), PAYOUTS.kind)
+    pages = select_current_pages(captures, PAYOUTS, output=output)
     bets = pages.select("race_id", F.posexplode(printed_bets(F.col(PAYOUTS.name))).alias("bet_at", "bet"))
     aligned = aligned_payouts(*(F.col("bet")[name] for name in ("bet_type", "combinations", "prices")))
     described = aliased(

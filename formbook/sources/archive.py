@@ -2,7 +2,7 @@
 
 import re
 from calendar import monthrange
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -12,8 +12,9 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.functions.keys import VENUES, race_url_prefix, site, venue
-from formbook.sources.tables import read_table
+from formbook.files import Folder
+from formbook.functions.keys import PAGE_NAMES, VENUES, race_url_prefix, site, venue
+from formbook.sources.tables import read_table, table_path
 
 ROOT_PAGE_FILE = "index.html"
 
@@ -101,9 +102,25 @@ def in_months(captures: DataFrame, months: Sequence[date]) -> DataFrame:
     return in_ranges(captures, *(RaceRange.of_months(stretch[0], stretch[-1]) for stretch in consecutive))
 
 
-def scan_archive(spark: SparkSession, data_dir: str, races: RaceRange = RaceRange()) -> DataFrame:
-    """Read the captures of the races in range. A range holds whole meetings."""
-    return in_ranges(read_table(spark, data_dir, "race_pages"), races)
+def _period_folders(archive: Folder, races: RaceRange, kinds: Iterable[str]) -> Iterator[str]:
+    for kind in kinds:
+        for name in archive.names(f"kind={kind}"):
+            if period := re.fullmatch(r"race_(?:year|month)=(\d{4}(?:-\d\d)?)(?:-01)?", name):
+                first, last = (day.isoformat()[: len(period[1])] for day in (races.first_day, races.last_day))
+                if not first <= period[1] <= last:
+                    continue
+            if not name.startswith(("_", ".")):
+                yield f"kind={kind}/{name}"
+
+
+def scan_archive(spark: SparkSession, data_dir: str, races: RaceRange = RaceRange(), *kinds: str) -> DataFrame:
+    """Read the captures of the races in range. A range holds whole meetings.
+
+    Of a divided archive, only the folders of those periods are even listed, and of them only those of ``kinds``
+    if any are named. The captures of an undivided one come whatever their kind.
+    """
+    folders = list(_period_folders(Folder(spark, table_path(data_dir, "race_pages")), races, kinds or PAGE_NAMES))
+    return in_ranges(read_table(spark, data_dir, "race_pages", folders), races)
 
 
 def scan_page_files(spark: SparkSession, folder: str) -> DataFrame:

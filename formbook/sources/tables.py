@@ -1,8 +1,10 @@
 """The input tables and their declared schemas. Each is ``<name>.parquet`` in one data folder."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from formbook.datasets import CARDS, PAYOUTS, RESULTS, Dataset
 from formbook.datasets.past_runs import PAST_RUN_TYPE
@@ -42,17 +44,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, and the columns that its folders divide it by.
+def read_table(spark: SparkSession, data_dir: str, name: str, folders: Sequence[str] = ()) -> DataFrame:
+    """Read a table, or some of the ``folders`` that divide it, with its declared schema and their columns.
 
     Captures also get their ``address``, by which they can be chosen without moving their pages.
 
     Raises:
         ValueError: If the files lack a declared column, which Spark would silently fill with nulls.
     """
-    path = table_path(data_dir, name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
-    _require_columns(spark, path, frozenset(table.columns))
+    root, reader = table_path(data_dir, name), spark.read.schema(SCHEMAS[name])
+    paths = [f"{root}/{folder}" for folder in folders] or [root]
+    table = (reader.option("basePath", root) if folders else reader).parquet(*paths)
+    _require_columns(spark, paths[0], frozenset(StructType.fromDDL(SCHEMAS[name]).names))
     return with_address(table) if name in CAPTURE_TABLES else table
 
 

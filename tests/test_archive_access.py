@@ -68,8 +68,10 @@ def test_files_without_a_chosen_row_are_not_opened_again(spark, tmp_path):
 
 def test_a_run_opens_only_the_files_of_its_kind_and_months(spark, tmp_path):
     archive_division(spark, write_tables(tmp_path / "in", race_pages=CAPTURES).data_dir, output=str(tmp_path))
-    january = scan_archive(spark, str(tmp_path), RaceRange.of(start="20240103", end="20240131"))
+    january = scan_archive(spark, str(tmp_path), RaceRange.of(start="20240103", end="20240131"), "result")
     assert re.search(r"PartitionFilters: \[[^]]*race_month", plan_of(january))
+    assert [path.split("/")[-3:-1] for path in january.inputFiles()] == [["kind=result", "race_month=2024-01-01"]]
+    assert scan_archive(spark, str(tmp_path), RaceRange.of(1999)).isEmpty()
 
     for path in tmp_path.glob("race_pages.parquet/*/*/*.parquet"):
         if path.parts[-3:-1] != ("kind=result", "race_month=2024-01-01"):
@@ -80,7 +82,7 @@ def test_a_run_opens_only_the_files_of_its_kind_and_months(spark, tmp_path):
 
 def test_a_load_of_one_year_skips_the_other_years_of_a_compacted_archive(spark, tmp_path):
     archive_compaction(spark, write_tables(tmp_path / "in", race_pages=CAPTURES).data_dir, output=str(tmp_path))
-    read_table(spark, str(tmp_path), "race_pages")
+    assert [scan_archive(spark, str(tmp_path), RaceRange.of(year)).count() for year in (2022, 2023, 2024)] == [0, 2, 6]
     for path in tmp_path.glob("race_pages.parquet/*/race_year=2024/*.parquet"):
         path.write_bytes(CORRUPTED)
     report = archive_full_load(spark, str(tmp_path), years=[2023]).select("dataset", "race_year", "row_count")
