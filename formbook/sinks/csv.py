@@ -9,6 +9,7 @@ import json
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from formbook.functions.keys import format_day, meeting_id
 from formbook.functions.numbers import plain_decimal
 from formbook.operators.relational import aliased, union_all
 from formbook.operators.windows import numbered
+from formbook.session import concurrently
 from formbook.workspace import materialize_measured
 
 BYTE_ORDER_MARK = "\ufeff"
@@ -124,8 +126,8 @@ class CsvRecords:
         with target.staging() as staging:
             writer = lines.write.mode("append").partitionBy("period").option("maxRecordsPerFile", 0)
             writer.text(f"{target.path}/{staging}", lineSep="\n")
-            parts = {period: _parts_in_order(target, f"{staging}/period={period}") for period in periods}
-            target.publish({target.concatenate(parts[period]): names[period] for period in periods})
+            files = (partial(_publish_parts, target, f"{staging}/period={period}", names[period]) for period in periods)
+            concurrently(lines.sparkSession, *files)
         return [f"{target.path}/{names[period]}" for period in periods]
 
     def _with_headers(self, lines: DataFrame, key: str, headers: Mapping[str, str]) -> DataFrame:
@@ -150,9 +152,10 @@ class CsvRecords:
         return lines.sortWithinPartitions("period", "meeting", "block")
 
 
-def _parts_in_order(target: Folder, subfolder: str) -> list[str]:
-    parts = [name for name in target.names(subfolder) if name.startswith("part-")]
-    return [f"{subfolder}/{name}" for name in sorted(parts, key=lambda name: int(name.split("-")[1]))]
+def _publish_parts(target: Folder, subfolder: str, name: str) -> None:
+    """Join what the tasks wrote to a subfolder, in the order of the tasks, into the file ``name``."""
+    parts = {int(part.split("-")[1]): part for part in target.names(subfolder) if part.startswith("part-")}
+    target.publish({target.concatenate([f"{subfolder}/{parts[task]}" for task in sorted(parts)]): name})
 
 
 def format_records(
