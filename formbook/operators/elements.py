@@ -5,7 +5,7 @@ element is its number in document order, so all that lies below one is a slice,
 are slices and filters of that.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,10 +20,6 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _strip(text: str) -> str:
-    return f"btrim({text}, {_literal(WHITE_SPACE)})"
-
-
 @dataclass(frozen=True)
 class Reading:
     """Something to read at an element. ``sql`` is given a page's arrays and the element's number, and says how."""
@@ -46,29 +42,44 @@ def record(**fields: Reading) -> Reading:
     return Reading(sql)
 
 
-def _nodes_between(page: PageArrays, start: str, end: str) -> str:
-    return f"slice({page.texts()}, {start} + 1, {end} - {start})"
+def _between(values: str, start: str, end: str) -> str:
+    return f"slice({values}, {start} + 1, {end} - {start})"
 
 
 def _text_range(page: PageArrays, element: str) -> tuple[str, str]:
     return f"{page.text_starts()}[{element}]", f"{page.text_ends()}[{element}]"
 
 
-def _tight(page: PageArrays, nodes: str) -> str:
-    node = page.variable()
-    return f"array_join(transform({nodes}, {node} -> {_strip(node)}), '')"
+def _joined(nodes: Callable[[PageArrays], str], finish: str) -> Reading:
+    """Join an element's ``nodes`` and ``finish`` the text. Most elements have just one, whose token is the answer."""
+
+    def sql(page: PageArrays, element: str) -> str:
+        start, end = _text_range(page, element)
+        joined = finish.format(f"concat_ws('', {_between(nodes(page), start, end)})")
+        return f"if({end} - {start} = 1, {page.tokens()}[{start}], {joined})"
+
+    return Reading(sql)
 
 
 # An element's text nodes at any depth; those joined and then stripped; those stripped and then joined.
 # For <b>3</b> <b>2</b> the text is "3 2" and the tight text is "32".
-NODES = Reading(lambda page, element: _nodes_between(page, *_text_range(page, element)))
-TEXT = Reading(lambda page, element: _strip(f"array_join({NODES.sql(page, element)}, '')"))
-TIGHT_TEXT = Reading(lambda page, element: _tight(page, NODES.sql(page, element)))
+NODES = Reading(lambda page, element: _between(page.texts(), *_text_range(page, element)))
+TEXT = _joined(PageArrays.texts, f"btrim({{}}, {_literal(WHITE_SPACE)})")
+TIGHT_TEXT = _joined(PageArrays.tokens, "{}")
 TAG = Reading(lambda page, element: f"{page.tags()}[{element}]")
 HREF = attribute("href")
 CLASS = attribute("class")
 
 
+def _read_each(page: PageArrays, elements: str, reading: Reading) -> str:
+    element = page.variable()
+    return f"transform({elements}, {element} -> {reading.sql(page, element)})"
+
+
+def _read_one(page: PageArrays, one_or_none: str, reading: Reading) -> str:
+    return f"get({_read_each(page, one_or_none, reading)}, 0)"
+
+
 class Find:
     """A search below an element, in document order, for any of ``tags`` with all of ``classes``.
 
@@ -89,25 +100,25 @@ class Find:
         self._classes, self._holding = classes, holding
         self._barriers = ANY_TAG if children else (not_within,) if not_within else None
 
-    def _matches(self, page: PageArrays, scope: str) -> str:
-        listed, so_far = page.tagged(self._tags), page.tagged_so_far(self._tags)
-        before, through = f"{so_far}[{scope}]", f"{so_far}[{page.last_inside()}[{scope}]]"
-        below, match = f"slice({listed}, {before} + 1, {through} - {before})", page.variable()
-        tests = [f"{CLASS.sql(page, match)} RLIKE {_literal(class_pattern(name))}" for name in self._classes]
+    def _tests(self, page: PageArrays, scope: str, match: str) -> Iterator[str]:
         if self._barriers is not None:
             # A match must lie behind just as many barriers as the first thing in its scope.
-            depths = page.depths(self._barriers)
-            tests.insert(0, f"{depths}[{match}] = {depths}[{scope} + 1]")
+            yield f"{page.depths(self._barriers)}[{match}] = {page.depths(self._barriers)}[{scope} + 1]"
+        for name in self._classes:
+            classes = CLASS.sql(page, match)
+            yield f"({classes} = {_literal(name)} OR {classes} RLIKE {_literal(class_pattern(name))})"
         if self._holding:
-            tests.append(f"{self._holding.count().sql(page, match)} > 0")
-        return f"filter({below}, {match} -> {' AND '.join(tests)})" if tests else below
-
-    def _reading(self, reading: Reading, choose: Callable[[str, str], str], wrap: str = "{}") -> Reading:
-        def sql(page: PageArrays, scope: str) -> str:
-            chosen, match = choose(self._matches(page, scope), scope), page.variable()
-            return wrap.format(f"transform({chosen}, {match} -> {reading.sql(page, match)})")
+            yield f"{self._holding.count().sql(page, match)} > 0"
 
-        return Reading(sql)
+    def _matches(self, page: PageArrays, scope: str, skip: int = 0, limit: int | None = None) -> str:
+        listed, so_far, match = page.tagged(self._tags), page.tagged_so_far(self._tags), page.variable()
+        before, through = f"{so_far}[{scope}]", f"{so_far}[{page.last_inside()}[{scope}]]"
+        if tests := " AND ".join(self._tests(page, scope, match)):
+            found = f"filter({_between(listed, before, through)}, {match} -> {tests})"
+            return found if limit is None else f"slice({found}, {skip + 1}, {limit})"
+        if limit is None:
+            return _between(listed, before, through)
+        return f"slice({listed}, {before} + {skip + 1}, greatest(0, least({limit}, {through} - {before} - {skip})))"
 
     def count(self) -> Reading:
         """Count the matches without reading them."""
@@ -115,11 +126,11 @@ class Find:
 
     def every(self, reading: Reading, limit: int | None = None) -> Reading:
         """Read all matches, or only the first ``limit``, as an array."""
-        return self._reading(reading, lambda found, _: found if limit is None else f"slice({found}, 1, {limit})")
+        return Reading(lambda page, scope: _read_each(page, self._matches(page, scope, 0, limit), reading))
 
     def nth(self, position: int, reading: Reading) -> Reading:
         """Read the match at ``position``, counted from 1; null if there are fewer."""
-        return self._reading(reading, lambda found, _: f"slice({found}, {position}, 1)", "get({}, 0)")
+        return Reading(lambda page, scope: _read_one(page, self._matches(page, scope, position - 1, 1), reading))
 
     def first(self, reading: Reading) -> Reading:
         """Read the first match; null if there is none."""
@@ -127,7 +138,11 @@ class Find:
 
     def first_or_self(self, reading: Reading) -> Reading:
         """Read the first match, or without one the element that is searched."""
-        return self._reading(reading, lambda found, scope: f"array(coalesce(get({found}, 0), {scope}))", "get({}, 0)")
+
+        def sql(page: PageArrays, scope: str) -> str:
+            return _read_one(page, f"array(coalesce(get({self._matches(page, scope, 0, 1)}, 0), {scope}))", reading)
+
+        return Reading(sql)
 
     def split(self) -> Reading:
         """Read the tight text of the element that is searched, as an array that is cut wherever a match starts."""
@@ -135,7 +150,7 @@ class Find:
         def sql(page: PageArrays, scope: str) -> str:
             cuts = self.every(Reading(lambda _, match: _text_range(page, match)[0])).sql(page, scope)
             (first, last), start, end = _text_range(page, scope), page.variable(), page.variable()
-            piece = _tight(page, _nodes_between(page, start, end))
+            piece = f"concat_ws('', {_between(page.tokens(), start, end)})"
             return f"zip_with(array({first}) || {cuts}, {cuts} || array({last}), ({start}, {end}) -> {piece})"
 
         return Reading(sql)

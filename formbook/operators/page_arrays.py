@@ -9,9 +9,11 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from formbook.functions.text import WHITE_SPACE
 from formbook.operators.markup import Outline
 from formbook.session import ship_with_tasks
 
@@ -20,7 +22,7 @@ ship_with_tasks(__name__)
 ANY_TAG = ()
 # Pages are outlined in groups of up to this size.
 OUTLINE_BYTES = 4 << 20
-_OF_TEXT = ("tags", "attribute", "texts")
+_OF_TEXT = ("tags", "attribute", "texts", "tokens")
 
 
 class _Flattener:
@@ -52,6 +54,10 @@ class _Flattener:
     def texts(self) -> pa.Array:
         return self._by_page(self._outline.text_positions, self._outline.texts(self._outline.text_positions))
 
+    def tokens(self) -> pa.Array:
+        nodes = self.texts()
+        return pa.ListArray.from_arrays(nodes.offsets, pc.utf8_trim(nodes.values, WHITE_SPACE))
+
     def text_starts(self) -> pa.Array:
         return self._texts_before(self._elements)
 
@@ -124,6 +130,10 @@ class PageArrays:
         """The text nodes."""
         return self._column("texts")
 
+    def tokens(self) -> str:
+        """The text nodes without the white space around each."""
+        return self._column("tokens")
+
     def text_starts(self) -> str:
         """How many text nodes come before each element starts."""
         return self._column("text_starts")
