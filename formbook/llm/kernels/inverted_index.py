@@ -4,18 +4,17 @@ from typing import NamedTuple
 
 import numpy as np
 
-from formbook.llm.kernels.arrays import offsets_of, owners_of, portions, ranges
-from formbook.llm.kernels.block_pruning import NO_SCORE, best_first
+from formbook.llm.kernels.arrays import offsets_of, owners_of, ranges
 
-BLOCK_SIZE = 64
-# Queries advance in step, in groups that hold about this many terms between them.
-TERMS_IN_STEP = 8192
-# Keeps a bound above the scores it covers, although the two sums round differently.
-ROUNDING_SLACK = 1e-9
+BLOCK_SIZE = 1024
+# So many queries go through the blocks together.
+QUERIES_IN_STEP = 1024
+# A matrix product does about this many multiplications in the time that following one posting takes.
+MATRIX_ADVANTAGE = 300
 
 
 class SparseRows(NamedTuple):
-    """Sparse vectors end to end: how many terms each has, then the terms, rising, with their weights."""
+    """Sparse vectors end to end: how many terms each has, then the terms with their weights."""
 
     lengths: np.ndarray
     terms: np.ndarray
@@ -26,34 +25,59 @@ class SparseRows(NamedTuple):
         places = ranges(offsets_of(self.lengths)[:-1][rows], self.lengths[rows])
         return SparseRows(self.lengths[rows], self.terms[places], self.weights[places])
 
-    def distinct(self) -> tuple["SparseRows", np.ndarray]:
-        """Return the different vectors, ordered by their terms, and the place of each vector among them."""
-        edges = offsets_of(self.lengths).tolist()
-        terms = self.terms.astype(">u4")
-        keys = [(terms[start:end].tobytes(), self.weights[start:end].tobytes()) for start, end in zip(edges, edges[1:])]
-        places = {key: place for place, key in enumerate(sorted(set(keys)))}
-        inverse = np.array([places[key] for key in keys], np.int64)
-        return self.take(np.unique(inverse, return_index=True)[1]), inverse
-
-
-class BlockMaxIndex:
-    """Posting lists cut at common block boundaries, with the greatest weight of each term in each block.
-
-    Only the cells, pairs of a term and a block, that have postings are stored.
-    """
-
-    def __init__(self, vectors: SparseRows, n_terms: int):
-        self.n_blocks = -(-len(vectors.lengths) // BLOCK_SIZE)
-        blocks, slots = np.divmod(owners_of(vectors.lengths), BLOCK_SIZE)
-        cells = vectors.terms * self.n_blocks + blocks
-        order = np.argsort(cells, kind="stable")
-        self.slots, self.weights = slots[order].astype(np.uint8), vectors.weights[order]
-        cells, sizes = np.unique(cells, return_counts=True)
-        self.starts = offsets_of(sizes)
-        self.maxima = np.maximum.reduceat(self.weights, self.starts[:-1])
-        # An empty cell after all others is where the search for a later one ends.
-        self.cells, self.sizes = np.append(cells, n_terms * self.n_blocks), np.append(sizes, 0).astype(np.int32)
-        self.first_cells = self.cells.searchsorted(np.arange(n_terms + 1) * self.n_blocks)
+
+class Block(NamedTuple):
+    """The posting lists of ``size`` vectors: each of the ``terms`` has ``lengths`` slots and weights, and a maximum."""
+
+    size: int
+    terms: np.ndarray
+    lengths: np.ndarray
+    slots: np.ndarray
+    weights: np.ndarray
+    maxima: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: SparseRows) -> "Block":
+        """Invert at most 65,536 vectors."""
+        order = np.argsort(vectors.terms, kind="stable")
+        terms, lengths = (values.astype(np.int32) for values in np.unique(vectors.terms, return_counts=True))
+        slots = owners_of(vectors.lengths)[order].astype(np.uint16)
+        return cls(len(vectors.lengths), terms, lengths, slots, None, None).with_weights(vectors.weights[order])
+
+    def with_weights(self, weights: np.ndarray) -> "Block":
+        """Give the postings other weights."""
+        weights = weights.astype(np.float32)
+        return self._replace(weights=weights, maxima=np.maximum.reduceat(weights, offsets_of(self.lengths)[:-1]))
+
+    def products(self, queries: SparseRows, n_terms: int) -> np.ndarray:
+        """Return ``products[query, slot]``. Long lists that many queries ask for are multiplied as a matrix."""
+        list_of = np.full(n_terms, -1, np.int32)
+        list_of[self.terms] = np.arange(len(self.terms))
+        lists, n_queries = list_of[queries.terms], len(queries.lengths)
+        held = np.flatnonzero(lists >= 0)
+        rows, lists, weights = owners_of(queries.lengths)[held], lists[held], queries.weights[held]
+        work = np.bincount(lists, minlength=len(self.terms)) * self.lengths
+        is_busy, starts = work * MATRIX_ADVANTAGE > n_queries * self.size, offsets_of(self.lengths)[:-1]
+
+        busy, quiet = np.flatnonzero(is_busy[lists]), np.flatnonzero(~is_busy[lists])
+        asked, unpacked = np.zeros((n_queries, is_busy.sum())), np.zeros((is_busy.sum(), self.size))
+        asked[rows[busy], np.cumsum(is_busy)[lists[busy]] - 1] = weights[busy]
+        postings = ranges(starts[is_busy], self.lengths[is_busy])
+        unpacked[owners_of(self.lengths[is_busy]), self.slots[postings]] = self.weights[postings]
+        products = asked @ unpacked
+
+        sizes = self.lengths[lists[quiet]]
+        postings = ranges(starts[lists[quiet]], sizes)
+        places = np.repeat(rows[quiet] * self.size, sizes) + self.slots[postings]
+        np.add.at(products.ravel(), places, np.repeat(weights[quiet], sizes) * self.weights[postings])
+        return products
+
+
+class BlockMaxIndex(NamedTuple):
+    """Posting lists cut at common block boundaries, with the greatest weight of each term in each block."""
+
+    blocks: list[Block]
+    n_terms: int
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the positions and inner products of each query's ``k`` best vectors, ties to the earlier.
@@ -62,26 +86,39 @@ class BlockMaxIndex:
         """
         found = np.zeros((len(queries.lengths), k), np.int64)
         products = np.zeros(found.shape)
-        for group in portions(queries.lengths + 1, TERMS_IN_STEP):
-            found[group], products[group] = self._search_in_step(queries.take(group), k)
-        return np.where(products > 0, found, 0), products.clip(min=0)
-
-    def _search_in_step(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
-        firsts = self.first_cells[queries.terms]
-        sizes = self.first_cells[queries.terms + 1] - firsts
-        cells = ranges(firsts, sizes)
-        places = self.cells[cells] + np.repeat((owners_of(queries.lengths) - queries.terms) * self.n_blocks, sizes)
-        bounds = np.full((len(queries.lengths), self.n_blocks), ROUNDING_SLACK)
-        np.add.at(bounds.ravel(), places, self.maxima[cells] * np.repeat(queries.weights, sizes))
-        return best_first(bounds, lambda active, blocks: self._score_blocks(queries.take(active), blocks), k)
-
-    def _score_blocks(self, queries: SparseRows, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rows = owners_of(queries.lengths)
-        wanted = queries.terms * self.n_blocks + blocks[rows]
-        cells = self.cells.searchsorted(wanted)
-        sizes = np.where(self.cells[cells] == wanted, self.sizes[cells], 0)
-        postings = ranges(self.starts[cells], sizes)
-        places = np.repeat(rows * BLOCK_SIZE, sizes) + self.slots[postings]
-        products = np.repeat(queries.weights, sizes) * self.weights[postings]
-        sums = np.bincount(places, products, len(blocks) * BLOCK_SIZE).reshape(-1, BLOCK_SIZE)
-        return blocks[:, None] * BLOCK_SIZE + np.arange(BLOCK_SIZE), np.where(sums > 0, sums, NO_SCORE)
+        for start in range(0, len(found) if self.blocks else 0, QUERIES_IN_STEP):
+            group = slice(start, start + QUERIES_IN_STEP)
+            self._search_in_step(queries.take(group), found[group], products[group])
+        return found, products
+
+    def _bounds(self, queries: SparseRows) -> np.ndarray:
+        rows, bounds = owners_of(queries.lengths), []
+        for block in self.blocks:
+            maxima = np.zeros(self.n_terms, np.float32)
+            maxima[block.terms] = block.maxima
+            bounds.append(np.bincount(rows, maxima[queries.terms] * queries.weights, len(queries.lengths)))
+        return np.array(bounds)
+
+    def _search_in_step(self, queries: SparseRows, found: np.ndarray, best: np.ndarray) -> None:
+        """Score each query's most promising block, and then those whose bound still reaches its k-th product."""
+        bounds, firsts = self._bounds(queries), offsets_of([block.size for block in self.blocks])
+        promising = bounds.argmax(axis=0) == np.arange(len(bounds))[:, None]
+        for due in (promising, ~promising):
+            for block, first, bound, is_due in zip(self.blocks, firsts, bounds, due):
+                active = np.flatnonzero(is_due & (bound > 0) & (bound >= best[:, -1]))
+                if len(active):
+                    products = block.products(queries.take(active), self.n_terms)
+                    found[active], best[active] = _merged(found[active], best[active], products, first)
+
+
+def _merged(found: np.ndarray, best: np.ndarray, products: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the ``products`` with the vectors from position ``first`` on into each query's best so far."""
+    n_queries, k = found.shape
+    least = best[:, -1].clip(min=np.finfo(float).tiny)
+    if len(crowded := np.flatnonzero(np.count_nonzero(products >= least[:, None], axis=1) > k)):
+        least[crowded] = np.partition(products[crowded], -k, axis=1)[:, -k]
+    rows, slots = np.divmod(np.flatnonzero(products >= least[:, None]), products.shape[1])
+    positions, values = np.append(found, first + slots), np.append(best, products[rows, slots])
+    rows = np.append(np.repeat(np.arange(n_queries), k), rows)
+    kept = np.lexsort((positions, -values, rows))[offsets_of(np.bincount(rows))[:-1, None] + np.arange(k)]
+    return positions[kept], values[kept]

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from formbook.llm.kernels.arrays import owners_of
+from formbook.llm.kernels.arrays import offsets_of, owners_of
 from formbook.llm.kernels.inverted_index import BlockMaxIndex, SparseRows
 
 # Cutting words short stems them in any language, so that unseen inflections of a known word count.
@@ -13,8 +13,8 @@ STEM_LENGTH = 4
 DISTANCE_FLOOR = 0.02
 # Below this distance two vectors differ only by rounding.
 SAME_DISTANCE = 1e-12
-# A vector this near to that of a text without marked terms differs from it only by chance words.
-PLAIN_DISTANCE = DISTANCE_FLOOR / 10
+# Components are multiples of this. They fit a float, and cosines add up in a double exactly, in any order.
+RESOLUTION = 2.0**-24
 
 
 def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -31,64 +31,56 @@ def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays([words.filter(real), stems]), np.concatenate([rows[real], rows[long]])
 
 
-def count_terms(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
-    """Count each text's terms. All terms outside ``vocabulary`` count as one, numbered after it."""
+def term_frequencies(texts: pa.Array) -> tuple[pa.Array, SparseRows]:
+    """Return the different terms of some texts, and ``1 + ln(count)`` of each in each text that has it."""
     terms, rows = split_terms(texts)
-    numbers = pc.index_in(terms, vocabulary).fill_null(len(vocabulary)).to_numpy()
-    known = numbers < len(vocabulary)
-    others = np.bincount(rows[~known], minlength=len(texts))
-    return _tally(rows[known], numbers[known], None, others, len(vocabulary))
-
-
-def pool_terms(counts: SparseRows, kept: np.ndarray) -> SparseRows:
-    """Move the counts of the vocabulary's terms that are not ``kept`` to the term for all others."""
-    rows, known = owners_of(counts.lengths), np.append(kept, False)[counts.terms]
-    others = np.bincount(rows[~known], counts.weights[~known], len(counts.lengths))
-    return _tally(rows[known], counts.terms[known], counts.weights[known], others, len(kept))
-
-
-def _tally(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray | None, others: np.ndarray, last: int) -> SparseRows:
-    cells, inverse = np.unique(rows * (last + 1) + terms, return_inverse=True)
-    totals = np.concatenate([np.bincount(inverse, counts), others[others > 0]]).astype(float)
-    cells = np.concatenate([cells, np.flatnonzero(others) * (last + 1) + last])
-    order = np.argsort(cells)
-    rows, terms = np.divmod(cells[order], last + 1)
-    return SparseRows(np.bincount(rows, minlength=len(others)), terms, totals[order])
-
-
-def unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    """Weigh counts by ``(1 + ln tf) * idf`` and scale each vector to length one."""
-    weights, rows = (1 + np.log(counts.weights)) * idf[counts.terms], owners_of(counts.lengths)
-    return SparseRows(counts.lengths, counts.terms, weights / np.sqrt(np.bincount(rows, weights**2))[rows])
-
-
-class Electorate:
-    """Labelled examples, indexed. Examples with one vector are one voter, who votes their share of label 1."""
-
-    def __init__(self, counts: SparseRows, labels: np.ndarray, idf: np.ndarray, k: int):
-        self.idf, self.k = idf, k
-        vectors, self.voter_of_example = unit_vectors(counts, idf).distinct()
-        self.index = BlockMaxIndex(vectors, len(idf))
-        self.sizes = np.bincount(self.voter_of_example, minlength=1)
-        self.shares = np.bincount(self.voter_of_example, labels, minlength=1) / self.sizes.clip(min=1)
-        plain = (vectors.terms == len(idf) - 1) & (1 - vectors.weights < PLAIN_DISTANCE)
-        self.plain = np.bincount(owners_of(vectors.lengths)[plain], minlength=len(self.sizes)) > 0
-
-    def vote(self, counts: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Return each text's vote, its nearest voters and their cosines; a cosine of zero marks no voter.
-
-        The vote is the mean of the voters' shares under inverse squared distances, and zero without voters.
-        A voter with the text's own vector decides alone, so a copy of an example cannot be outvoted.
-        Plain voters have nearly one vector, so they share one voice.
-        """
-        vectors, inverse = unit_vectors(counts, self.idf).distinct()
-        voters, cosines = self.index.search(vectors, self.k)
-        weights = (cosines > 0) / (1 - cosines + DISTANCE_FLOOR) ** 2
-        weights[1 - cosines[:, 0] < SAME_DISTANCE, 1:] = 0
-        plain = self.plain[voters] & (weights > 0)
-        weights /= np.where(plain, plain.sum(axis=1, keepdims=True), 1)
-        votes = (weights * self.shares[voters]).sum(axis=1) / weights.sum(axis=1).clip(min=1e-12)
-        return votes[inverse], voters[inverse], cosines[inverse]
+    terms = terms.dictionary_encode()
+    cells, counts = np.unique(rows << 32 | terms.indices.to_numpy(), return_counts=True)
+    lengths = np.bincount(cells >> 32, minlength=len(texts))
+    return terms.dictionary, SparseRows(lengths, cells & 0xFFFFFFFF, 1 + np.log(counts))
+
+
+def term_numbers(terms: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """Return the place in ``vocabulary`` of each of some different terms, or its length for those that it lacks."""
+    places = pc.index_in(vocabulary, terms).fill_null(-1).to_numpy()
+    numbers = np.full(len(terms), len(vocabulary))
+    numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+    return numbers
+
+
+def _scaled_to_one(weights: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    return np.ceil(weights / np.sqrt(np.bincount(owners, weights**2))[owners] / RESOLUTION) * RESOLUTION
+
+
+def unit_vectors(texts: pa.Array, vocabulary: pa.Array, term_weights: np.ndarray) -> SparseRows:
+    """Return the texts' vectors of length one, in which every term has a dimension of its own.
+
+    Terms outside ``vocabulary`` take the last of the ``term_weights``. They count for the length, but are not
+    listed, for they can match nothing.
+    """
+    terms, frequencies = term_frequencies(texts)
+    numbers, rows = term_numbers(terms, vocabulary)[frequencies.terms], owners_of(frequencies.lengths)
+    weights, known = _scaled_to_one(frequencies.weights * term_weights[numbers], rows), numbers < len(vocabulary)
+    return SparseRows(np.bincount(rows[known], minlength=len(texts)), numbers[known], weights[known])
+
+
+def reweighted(index: BlockMaxIndex, factors: np.ndarray, kept: np.ndarray) -> BlockMaxIndex:
+    """Multiply each term's weight by its factor, and empty the vectors that are not ``kept``."""
+    blocks = []
+    for block, first in zip(index.blocks, offsets_of([block.size for block in index.blocks])):
+        weights = _scaled_to_one(block.weights * np.repeat(factors[block.terms], block.lengths), block.slots)
+        blocks.append(block.with_weights(weights * kept[first:][block.slots]))
+    return index._replace(blocks=blocks)
+
+
+def vote(cosines: np.ndarray, voters: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Return the mean label of each row of voters under inverse squared distances; a cosine of zero is no voter.
+
+    Voters with the text's own vector decide alone, so a copy of an example cannot be outvoted.
+    """
+    is_same = 1 - cosines < SAME_DISTANCE
+    weights = np.where(is_same[:, :1], is_same, cosines > 0) / (1 - cosines.clip(max=1) + DISTANCE_FLOOR) ** 2
+    return (weights * np.append(labels, 0)[voters]).sum(axis=1) / weights.sum(axis=1).clip(min=1e-12)
 
 
 def calibrated(votes: np.ndarray, curve: np.ndarray) -> np.ndarray:

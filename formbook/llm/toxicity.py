@@ -1,85 +1,98 @@
 """Toxicity scores from the nearest labelled examples under TF-IDF cosine.
 
-Over all words, cosine finds texts on the same subject, for abuse is a few words in a hundred. So the
-vectors have a dimension for each term that leans to the toxic examples, even if only one of them uses it,
-weighed by how sure that leaning is. The terms that clean texts use too share one dimension. In that space the
-search is exact. The examples are a bounded sample, so their index goes to every task and the corpus is scored
-where it lies, without a shuffle.
+Every term has a dimension of its own, and the search among the examples is exact. Under plain TF-IDF the nearest
+texts are those on the same subject, for abuse is a few words in a hundred. So a term's weight is raised by how
+surely it leans to the toxic examples. The examples are a sample bounded in rows and bytes, so their index is
+broadcast and the corpus is scored where it lies, without a shuffle.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.llm.corpus import spread, whole_text
 from formbook.llm.kernels.arrays import flat_lists, list_array, owners_of, text_portions
-from formbook.llm.kernels.inverted_index import SparseRows
+from formbook.llm.kernels.inverted_index import BLOCK_SIZE, Block, BlockMaxIndex, SparseRows
 from formbook.llm.kernels.neighbour_votes import (
-    Electorate,
     calibrated,
-    count_terms,
     fit_calibration,
-    pool_terms,
-    split_terms,
+    reweighted,
+    term_frequencies,
+    term_numbers,
+    unit_vectors,
+    vote,
 )
-from formbook.operators.relational import first_per_key, union_all
+from formbook.operators.relational import aliased, first_per_key, union_all
 from formbook.workspace import materialize, materialize_measured
 
 FOLDS = 5
-# In choosing terms, an example counts for each of its first so many uses of a term.
-MAX_USES = 5
-# A term gets its own dimension if toxic examples use it this many times as often as clean ones, ...
+# The emphasis of a term that says nothing about the label.
+PLAIN_EMPHASIS = 0.01
+# It rises for a term that toxic examples use this many times as much as clean ones, ...
 MIN_LIFT = 5.0
-# ... weighed by its G statistic, and fully once that is beyond what chance gives any of a million terms.
+# ... with its G statistic, and by one once that is beyond what chance gives any of a million terms.
 FULL_SIGNIFICANCE = 30.0
-# Below that the weight falls with this power, so that an example's many chance words cannot drown its abuse.
+# Below that the rise falls with this power, so that an example's many chance words cannot drown its abuse.
 DOUBT_POWER = 3
 _STRATA = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(FOLDS)]
 VERDICT_TYPE = (
-    "struct<score: double, terms: array<string>, "
-    "neighbours: array<struct<doc_id: long, cosine: double, examples: long, toxic_share: double>>>"
+    "struct<score: double, terms: array<string>, neighbours: array<struct<doc_id: long, cosine: double, toxic: int>>>"
 )
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Indexed examples with their calibration.
+    """Indexed examples with their calibration. A broadcast carries no code, so both hold plain arrays.
 
-    ``trust`` is the weight of each term, and ``example_ids`` names one example for each voter.
+    Attributes:
+        terms: The examples' vocabulary, and the IDF and the emphasis of each term and lastly of any other.
+        examples: The examples' ids and labels in the order of the index, and its blocks.
+        neighbours: How many examples vote.
+        curve: The intercept and slope of the logistic curve from votes to chances.
     """
 
-    vocabulary: pa.Array
-    trust: np.ndarray
-    electorate: Electorate
-    example_ids: np.ndarray
-    curve: np.ndarray
+    terms: Broadcast
+    examples: Broadcast
+    neighbours: int
+    curve: tuple[float, float] = (-np.inf, 0.0)
+
+    def index(self) -> BlockMaxIndex:
+        """Return the index of the examples' vectors."""
+        (vocabulary, _, _), (_, _, blocks) = self.terms.value, self.examples.value
+        return BlockMaxIndex([Block(*block) for block in blocks], len(vocabulary))
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         """Return a value of ``VERDICT_TYPE`` for each of some non-null texts."""
-        counts = count_terms(texts, self.vocabulary)
-        votes, voters, cosines = self.electorate.vote(counts)
-        rows, trust, surest = owners_of(counts.lengths), np.append(self.trust, 0)[counts.terms], np.zeros(len(texts))
-        np.maximum.at(surest, rows, trust)
-        marked, found = trust > surest[rows] / 2, cosines > 0
-        n_marked = np.bincount(rows[marked], minlength=len(texts))
-        voters = voters[found]
-        neighbours = pa.StructArray.from_arrays(
-            [self.example_ids[voters], cosines[found], self.electorate.sizes[voters], self.electorate.shares[voters]],
-            ["doc_id", "cosine", "examples", "toxic_share"],
-        )
-        terms = list_array(self.vocabulary.take(counts.terms[marked]), n_marked)
-        fields = [calibrated(votes, self.curve), terms, list_array(neighbours, found.sum(axis=1))]
-        return pa.StructArray.from_arrays(fields, ["score", "terms", "neighbours"])
+        (vocabulary, idf, emphasis), (doc_ids, labels, _) = self.terms.value, self.examples.value
+        vectors = unit_vectors(texts, vocabulary, idf * emphasis)
+        voters, cosines = self.index().search(vectors, self.neighbours)
+        found = cosines > 0
+        nearest = [doc_ids[voters[found]], cosines[found].clip(max=1), labels[voters[found]]]
+        neighbours = list_array(pa.StructArray.from_arrays(nearest, ["doc_id", "cosine", "toxic"]), found.sum(axis=1))
+
+        rows, rise, surest = owners_of(vectors.lengths), emphasis[vectors.terms] - PLAIN_EMPHASIS, np.zeros(len(texts))
+        np.maximum.at(surest, rows, rise)
+        marked = np.flatnonzero(rise > np.maximum(surest[rows] / 2, PLAIN_EMPHASIS))
+        marked = marked[np.lexsort((vectors.terms[marked], rows[marked]))]
+        terms = list_array(vocabulary.take(vectors.terms[marked]), np.bincount(rows[marked], minlength=len(texts)))
+        scores = calibrated(vote(cosines, voters, labels), self.curve)
+        return pa.StructArray.from_arrays([scores, terms, neighbours], ["score", "terms", "neighbours"])
 
 
 def _readable_text() -> Column:
     return F.make_valid_utf8(whole_text()).alias("text")
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[portion] for batch in batches for portion in text_portions(batch["text"]))
+
+
 def _verdict(model: ToxicityModel) -> Column:
     @F.arrow_udf(VERDICT_TYPE)
     def judge(texts: pa.Array) -> pa.Array:
@@ -93,8 +106,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The evidence is the text's surest ``terms`` and its ``neighbours``, nearest first. A score depends on
     the whole text and nothing else, so repeated rows and rows without an id are scored like any other.
-    A null or empty text has no neighbours and gets the score of a wholly clean vote. Equally near
-    examples are taken in the order of their terms. Other columns are ignored; no rows give no rows.
+    A text that shares no term with an example, such as a null or empty one, has no neighbours and gets the score
+    of a wholly clean vote. Of equally near examples the toxic ones come first, and then a fixed order decides.
+    Other columns are ignored; no rows give no rows.
     """
     verdicts = spread(docs.select("doc_id", "text")).select("doc_id", _verdict(model).alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")
@@ -105,8 +119,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
     return docs.where(_verdict(model)["score"] < threshold)
 
 
-def _sample_examples(docs: DataFrame, labels: DataFrame, per_label: int) -> tuple[DataFrame, np.ndarray]:
-    """Store the different texts among a sample of each label, and count the labels before sampling."""
+def _sample_examples(docs: DataFrame, labels: DataFrame, rows: int, size: int) -> tuple[DataFrame, np.ndarray]:
+    """Store the different texts among up to ``rows`` and ``size`` bytes of each label, and count all the labels."""
     given = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
     known, totals = materialize_measured(
         given.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select("doc_id"), "doc_id", "left_semi"),
@@ -117,121 +131,149 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, per_label: int) -> tupl
 
     # Thinning by the draw first spares the ranking all but a few times the sample.
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
-    likely = known.where(draw * F.lit(totals.tolist())[F.col("label")] < 2 * per_label + 100)
-    sample = union_all(likely.where(f"label = {label}").orderBy(draw, "doc_id").limit(per_label) for label in (0, 1))
+    likely = known.where(draw * F.lit(totals.tolist())[F.col("label")] < 2 * rows + 100)
+    sample = union_all(likely.where(f"label = {label}").orderBy(draw, "doc_id").limit(rows) for label in (0, 1))
     texts = docs.select("doc_id", _readable_text()).join(F.broadcast(sample), "doc_id")
     different = first_per_key(texts.withColumn("digest", F.xxhash64("text")), ["digest", "label"], ["doc_id"])
-    fold = F.pmod("digest", F.lit(FOLDS)).alias("fold")
-    return spread(materialize(different.select(F.col("doc_id").cast("long"), "text", "label", fold))), totals
+    described = aliased(doc_id="bigint(doc_id)", fold=f"pmod(digest, {FOLDS})", size="octet_length(text)")
+    different = materialize(different.select("text", "label", "digest", *described))
+
+    taken = F.sum("size").over(Window.partitionBy("label").orderBy(draw, "digest"))
+    fitting = different.where(F.col("size") <= size).select("label", "digest", (taken <= size).alias("fits"))
+    return different.join(materialize(fitting.where("fits")), ["label", "digest"], "left_semi"), totals
 
 
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the uses of each term, up to ``MAX_USES`` for an example, in one column for each label and fold."""
-    for batch in batches:
-        strata = batch["label"].to_numpy() * FOLDS + batch["fold"].to_numpy()
-        for portion in text_portions(batch["text"]):
-            terms, rows = split_terms(batch["text"][portion])
-            terms = terms.dictionary_encode()
-            held = np.sort(terms.indices.to_numpy().astype(np.int64) * len(batch) + rows)
-            surplus = held == np.append(np.full(MAX_USES, -1), held)[: len(held)]
-            numbers, rows = np.divmod(held[~surplus], len(batch))
-            size = len(terms.dictionary)
-            uses = np.bincount(strata[portion][rows] * size + numbers, minlength=2 * FOLDS * size)
-            yield pa.record_batch([terms.dictionary, *uses.reshape(2 * FOLDS, size)], ["term", *_STRATA])
-
-
-def _leans[Uses: (Column, np.ndarray)](clean: Uses, toxic: Uses, n_clean: int, n_toxic: int) -> Uses:
-    return (toxic > 0) & (toxic * n_clean >= MIN_LIFT * clean * n_toxic)
-
-
-def _candidate_terms(examples: DataFrame, sizes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Return all terms that lean to toxic examples, the most tied first, and ``uses[label, fold, term]``."""
-    counted = examples.mapInArrow(_count_uses, ", ".join(["term string", *(f"{name} long" for name in _STRATA)]))
+    """Add up each term's frequencies, in one column for each label and fold."""
+    for batch in _portions(batches):
+        terms, frequencies = term_frequencies(batch["text"])
+        strata = np.repeat(batch["label"].to_numpy() * FOLDS + batch["fold"].to_numpy(), frequencies.lengths)
+        uses = np.bincount(strata * len(terms) + frequencies.terms, frequencies.weights, 2 * FOLDS * len(terms))
+        yield pa.record_batch([terms, *uses.reshape(2 * FOLDS, len(terms)).astype(float)], ["term", *_STRATA])
+
+
+def _emphasis(sizes: np.ndarray, folds: list[int]) -> Column:
+    """A term's emphasis, from its uses in ``folds`` against the numbers of examples ``sizes[label, fold]``."""
+    n_clean, n_toxic = sizes[:, folds].sum(axis=1).clip(min=1).tolist()
+    clean, toxic = (sum(F.col(f"{label}_{fold}") for fold in folds) for label in ("clean", "toxic"))
+    rate = (clean + toxic) / (n_clean + n_toxic)
+    significance = 2 * (toxic * F.ln(toxic / rate / n_toxic) + F.zeroifnull(clean * F.ln(clean / rate / n_clean)))
+    rise = F.least(significance / FULL_SIGNIFICANCE, F.lit(1)) ** DOUBT_POWER
+    return PLAIN_EMPHASIS + F.when((toxic > 0) & (toxic * n_clean >= MIN_LIFT * clean * n_toxic), rise).otherwise(0)
+
+
+def _weighed_terms(examples: DataFrame, sizes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Return the examples' terms, and the emphasis of those and of any other: without each fold, and then with all."""
+    counted = examples.mapInArrow(_count_uses, ", ".join(["term string", *(f"{name} double" for name in _STRATA)]))
     uses = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in _STRATA))
-    clean, toxic = F.expr(" + ".join(_STRATA[:FOLDS])), F.expr(" + ".join(_STRATA[FOLDS:]))
-    n_clean, n_toxic = sizes.sum(axis=1).tolist()
-    # A fold's complement may pass where the whole sample does not.
-    leaning = _leans(clean, toxic, n_clean, n_toxic)
-    for fold, (own_clean, own_toxic) in enumerate(sizes.T.tolist()):
-        others = clean - F.col(_STRATA[fold]), toxic - F.col(_STRATA[FOLDS + fold])
-        leaning |= _leans(*others, n_clean - own_clean, n_toxic - own_toxic)
-    excess = (toxic * n_clean - clean * n_toxic) / F.sqrt(toxic + clean)
-    best = uses.where(leaning).withColumn("excess", excess).toArrow()
-    best = best.sort_by([("excess", "descending"), ("term", "ascending")])
-    return best["term"].combine_chunks(), np.array([best[name] for name in _STRATA]).reshape(2, FOLDS, len(best))
-
-
-def _term_weights(uses: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Weigh terms from 0 to 1 by their uses in the given folds, against the ``sizes`` of those for each label."""
-    uses, sizes = uses.sum(axis=1), MAX_USES * sizes.sum(axis=1, keepdims=True)
-    observed = np.stack([uses, sizes - uses])
-    expected = observed.sum(axis=1, keepdims=True) * sizes / max(sizes.sum(), 1)
-    significance = 2 * (observed * np.log(observed.clip(min=1) / expected.clip(min=1e-12))).sum(axis=(0, 1))
-    return (significance / FULL_SIGNIFICANCE).clip(0, 1) ** DOUBT_POWER * _leans(*uses, *sizes.ravel())
-
-
-def _term_counts(vocabulary: pa.Array) -> Column:
-    @F.arrow_udf("struct<terms: array<long>, counts: array<double>>")
-    def count(texts: pa.Array) -> pa.Array:
-        parts = [count_terms(texts[portion], vocabulary) for portion in text_portions(texts)]
-        lengths, terms, counts = map(np.concatenate, zip(*parts))
-        lists = list_array(terms, lengths), list_array(counts, lengths)
-        return pa.StructArray.from_arrays(lists, ["terms", "counts"])
-
-    return count("text").alias("counted")
+    others = {f"without_{own}": [fold for fold in range(FOLDS) if fold != own] for own in range(FOLDS + 1)}
+    weighed = uses.select("term", *(_emphasis(sizes, folds).alias(name) for name, folds in others.items()))
+    table = weighed.toArrow().sort_by("term")
+    return table["term"].combine_chunks(), np.array([np.append(table[name], PLAIN_EMPHASIS) for name in others])
+
+
+def _count_holders(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the texts that hold each term, and all texts under the number after the last term's."""
+    holders, n_texts = np.zeros(len(vocabulary.value) + 1, np.int64), 0
+    for batch in _portions(batches):
+        terms, frequencies = term_frequencies(batch["text"])
+        holders[term_numbers(terms, vocabulary.value)] += np.bincount(frequencies.terms)
+        n_texts += len(batch)
+    holders[-1] = n_texts
+    yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
 
 def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """Return the smoothed IDF of each term over the whole corpus, and 1 for all other terms together."""
-    counted = spread(docs.select(_readable_text())).select(_term_counts(vocabulary))
-    held = F.explode(F.array_union("counted.terms", F.array(F.lit(len(vocabulary)).cast("long"))))
-    found = counted.select(held.alias("term")).groupBy("term").count().toArrow()
-    frequencies = np.bincount(found["term"], found["count"], len(vocabulary) + 1)
-    return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
+    """Return the smoothed IDF of each term over the whole corpus, and lastly that of a term in no document."""
+    count = partial(_count_holders, docs.sparkSession.sparkContext.broadcast(vocabulary))
+    counted = spread(docs.select(_readable_text())).mapInArrow(count, "term long, holders long")
+    found = counted.groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
+    holders = np.bincount(found["term"], found["holders"], len(vocabulary) + 1)
+    return 1 + np.log((1 + holders[-1]) / (1 + np.append(holders[:-1], 0)))
+
+
+def _vectorise(terms: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each example its vector, and as its ``kind`` the common term that it uses most."""
+    vocabulary, idf, emphasis = terms.value
+    commonness = np.exp(-idf) / (idf * emphasis)
+    for batch in _portions(batches):
+        lengths, numbers, weights = unit_vectors(batch["text"], vocabulary, idf * emphasis)
+        by_use = np.append(numbers[np.lexsort((numbers, weights * commonness[numbers], owners_of(lengths)))], -1)
+        yield (
+            batch.select(["doc_id", "digest", "label", "fold"])
+            .append_column("kind", pa.array(np.where(lengths > 0, by_use[np.cumsum(lengths) - 1], -1)))
+            .append_column("terms", list_array(numbers.astype(np.int32), lengths))
+            .append_column("weights", list_array(weights.astype(np.float32), lengths))
+        )
+
+
+def _index_examples(examples: DataFrame, terms: Broadcast) -> tuple[Broadcast, np.ndarray]:
+    """Broadcast the index, and return the examples' folds. Alike examples share a block, which tightens bounds."""
+    schema = "doc_id long, digest long, label int, fold long, kind long, terms array<int>, weights array<float>"
+    vectors = materialize(examples.mapInArrow(partial(_vectorise, terms), schema))
+    table, blocks = vectors.orderBy(F.desc("label"), "kind", "doc_id", "digest").toArrow(), []
+    for start in range(0, len(table), BLOCK_SIZE):
+        own = table.slice(start, BLOCK_SIZE)
+        numbers, lengths = flat_lists(own["terms"])
+        blocks.append(tuple(Block.of(SparseRows(lengths, numbers, flat_lists(own["weights"])[0]))))
+    doc_ids, labels, folds = (np.array(table[name]) for name in ("doc_id", "label", "fold"))
+    return examples.sparkSession.sparkContext.broadcast((doc_ids, labels, blocks)), folds
+
+
+def _votes_out_of_fold(examples: DataFrame, model: ToxicityModel, folds: np.ndarray, emphases: np.ndarray) -> pa.Table:
+    """Return each example's ``label``, and the ``vote`` of the other folds under the emphasis that they give."""
+    without = [examples.sparkSession.sparkContext.broadcast(emphasis) for emphasis in emphases[:FOLDS]]
+
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (vocabulary, idf, emphasis), (_, labels, _) = model.terms.value, model.examples.value
+        others = lru_cache(1)(lambda fold: reweighted(model.index(), without[fold].value / emphasis, folds != fold))
+        for batch in _portions(batches):
+            for fold in batch["fold"].unique().to_pylist():
+                own = batch.filter(batch["fold"].to_numpy() == fold)
+                vectors = unit_vectors(own["text"], vocabulary, idf * without[fold].value)
+                voters, cosines = others(fold).search(vectors, model.neighbours)
+                yield pa.record_batch({"label": own["label"], "vote": vote(cosines, voters, labels)})
+
+    return examples.sortWithinPartitions("fold").mapInArrow(votes, "label int, vote double").toArrow()
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, neighbours: int = 10, examples_per_label: int = 20_000
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    neighbours: int = 10,
+    examples_per_label: int = 20_000,
+    bytes_per_label: int = 64 << 20,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
     Labels with a null or another value, or without a document, are ignored; of conflicting labels for an
     id, toxic wins. Copies of a labelled text are one example. With no toxic example every score is zero.
-    Votes are calibrated on examples that took part in choosing neither the terms nor the voters.
+    Votes are calibrated on examples that took part in choosing neither the emphasis nor the voters.
 
     Args:
-        docs: The corpus. Every row counts towards the document frequencies.
+        docs: The corpus. Every row counts towards the document frequencies of the examples' terms. Any other
+            term can only lengthen a text's vector, and does so with the IDF of a term never seen.
         labels: The labels to learn from.
-        neighbours: How many nearest voters decide.
+        neighbours: How many nearest examples decide.
         examples_per_label: Bound on the sample of each label. Calibration restores their true shares.
-            The model grows with the terms of that sample.
+        bytes_per_label: Bound on the whole texts in that sample, and so on what is collected and broadcast.
+            The index of prose is about as large as its text.
     """
-    examples, totals = _sample_examples(docs, labels, examples_per_label)
+    examples, totals = _sample_examples(docs, labels, examples_per_label, bytes_per_label)
     sizes = np.zeros((2, FOLDS), np.int64)
     for label, fold, count in examples.groupBy("label", "fold").count().collect():
         sizes[label, fold] = count
-    vocabulary, uses = _candidate_terms(examples, sizes)
-    outside = [np.arange(FOLDS) != fold for fold in range(FOLDS + 1)]
-    *trust_without, trust = (np.append(_term_weights(uses[:, folds], sizes[:, folds]), 1) for folds in outside)
+    examples = spread(examples)
+    vocabulary, emphases = _weighed_terms(examples, sizes)
     idf = _inverse_document_frequencies(docs, vocabulary)
-
-    counted = examples.select("doc_id", "label", "fold", _term_counts(vocabulary))
-    table = counted.select("doc_id", "label", "fold", "counted.*").toArrow().sort_by("doc_id")
-    doc_ids, labelled, folds = (table[name].to_numpy() for name in ("doc_id", "label", "fold"))
-    terms, lengths = flat_lists(table["terms"])
-    counts = SparseRows(lengths, terms, flat_lists(table["counts"])[0])
-
-    votes = np.zeros(len(table))
-    for fold, trusted in enumerate(trust_without):
-        pooled, own = pool_terms(counts, trusted[:-1] > 0), folds == fold
-        others = Electorate(pooled.take(~own), labelled[~own], idf * trusted, neighbours)
-        votes[own] = others.vote(pooled.take(own))[0]
+    terms = docs.sparkSession.sparkContext.broadcast((vocabulary, idf, emphases[-1]))
+    indexed, folds = _index_examples(examples, terms)
+    model = ToxicityModel(terms, indexed, neighbours)
+    if not sizes[1].any():
+        return model
+
+    tried = _votes_out_of_fold(examples, model, folds, emphases).sort_by([("label", "ascending"), ("vote", "ascending")])
+    labelled = tried["label"].to_numpy()
     weights = (totals / sizes.sum(axis=1).clip(min=1))[labelled]
-    curve = fit_calibration(votes, labelled, weights) if totals[1] else np.array([-np.inf, 0])
-
-    marked, dimensions = trust[:-1] > 0, trust > 0
-    pooled = pool_terms(counts, marked)
-    renumbered = pooled._replace(terms=np.cumsum(dimensions)[pooled.terms] - 1)
-    electorate = Electorate(renumbered, labelled, (idf * trust)[dimensions], neighbours)
-    first_examples = np.unique(electorate.voter_of_example, return_index=True)[1]
-    return ToxicityModel(vocabulary.filter(marked), trust[:-1][marked], electorate, doc_ids[first_examples], curve)
+    return replace(model, curve=tuple(fit_calibration(tried["vote"].to_numpy(), labelled, weights)))

@@ -1,13 +1,15 @@
 import math
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from formbook.llm.kernels.inverted_index import BlockMaxIndex, SparseRows
+from formbook.llm.kernels.inverted_index import Block, BlockMaxIndex, SparseRows
 from formbook.llm.kernels.neighbour_votes import calibrated, fit_calibration
 from formbook.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from formbook.session import concurrently
-from tests.llm.support import CLASHING_COLUMNS, ODD_DOCUMENTS, collect_all, documents, prose
+from tests.llm.support import CLASHING_COLUMNS, ODD_DOCUMENTS, by_id, collect_all, documents, prose
 
 # Made-up words stand in for abuse.
 INSULTS = ["Grobblik!", "snarfwit", "“blurgh”", "zonkhead,", "quagmuck"]
@@ -48,10 +50,72 @@ def sparse(matrix: np.ndarray) -> SparseRows:
     return SparseRows((matrix > 0).sum(axis=1), np.nonzero(matrix)[1], matrix[matrix > 0])
 
 
+def indexed(matrix: np.ndarray) -> BlockMaxIndex:
+    return BlockMaxIndex([Block.of(sparse(matrix[at : at + 64])) for at in range(0, len(matrix), 64)], matrix.shape[1])
+
+
+def frequencies(text: str | None) -> dict[str, float]:
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    terms = Counter([*words, *(word[:4] for word in words if len(word) > 4)])
+    return {term: 1 + math.log(count) for term, count in terms.items()}
+
+
+def plain_vectors(texts: dict[int, str], labels: dict[int, int]) -> dict[int, dict[str, float]]:
+    """Work out every text's vector term by term."""
+    counted = {doc_id: frequencies(text) for doc_id, text in texts.items()}
+    holders, sizes = Counter(term for own in counted.values() for term in own), Counter(labels.values())
+    uses = [Counter(), Counter()]
+    for doc_id, label in labels.items():
+        uses[label].update(counted[doc_id])
+
+    def weight(term: str) -> float:
+        clean, toxic = own = uses[0][term], uses[1][term]
+        rate = (clean + toxic) / len(labels)
+        significance = 2 * sum(used * math.log(used / rate / sizes[label]) for label, used in enumerate(own) if used)
+        rise = min(significance / 30, 1) ** 3 * (toxic * sizes[0] >= 5 * clean * sizes[1])
+        return (0.01 + rise) * (1 + math.log((1 + len(texts)) / (1 + (holders[term] if rate else 0))))
+
+    weighed = {key: {term: value * weight(term) for term, value in own.items()} for key, own in counted.items()}
+    lengths = {key: math.hypot(*own.values()) for key, own in weighed.items()}
+    return {key: {term: value / lengths[key] for term, value in own.items()} for key, own in weighed.items()}
+
+
+def test_neighbours_and_scores_equal_a_brute_force_from_the_raw_texts(spark, monkeypatch):
+    monkeypatch.setattr("formbook.llm.toxicity.BLOCK_SIZE", 16)
+    texts = {doc_id: text_of(doc_id) for doc_id in range(200)} | {200: "qqzx wwvk jjpf"}
+    labels = dict(LABELS[:150])
+    docs = documents(spark, list(texts.items()))
+    model = fit_toxicity(docs, spark.createDataFrame(list(labels.items()), "doc_id long, toxic int"))
+    vectors, scored = plain_vectors(texts, labels), by_id(score_toxicity(docs, model).collect())
+    assert scored[200].neighbours == []
+    for doc_id, own in vectors.items():
+        cosines = {key: sum(value * vectors[key].get(term, 0) for term, value in own.items()) for key in labels}
+        nearest = sorted(filter(cosines.get, labels), key=cosines.get, reverse=True)[:10]
+        assert scored[doc_id].neighbours == [(key, pytest.approx(cosines[key], abs=1e-5), labels[key]) for key in nearest]
+        weights = {doc_id: 1} if doc_id in labels else {key: (1.02 - cosines[key]) ** -2 for key in nearest}
+        vote = sum(weight * labels[key] for key, weight in weights.items()) / (sum(weights.values()) or 1)
+        chance = 1 / (1 + math.exp(-model.curve[0] - model.curve[1] * vote))
+        assert scored[doc_id].score == pytest.approx(chance, abs=1e-4)
+
+
+def test_the_sample_is_bounded_in_bytes_without_cutting_a_text(spark):
+    labels = spark.createDataFrame([*LABELS, (500, 1)], "doc_id long, toxic int")
+    doc_ids, labelled, _ = fit_toxicity(documents(spark, ROWS), labels, bytes_per_label=9000).examples.value
+    for label in (0, 1):
+        assert 8000 < sum(len((dict(ROWS)[key] or "").encode()) for key in doc_ids[labelled == label]) <= 9000
+
+
+def test_blocks_whose_bound_is_too_low_are_not_scored(monkeypatch):
+    vectors, scored, products = np.kron(np.eye(10), np.ones((64, 3))) + 1 / 64, [], Block.products
+    monkeypatch.setattr(Block, "products", lambda *given: scored.append(len(given[1].lengths)) or products(*given))
+    found, _ = indexed(vectors).search(sparse(vectors[::64]), 1)
+    assert found.ravel().tolist() == list(range(0, 640, 64)) and sum(scored) == 10
+
+
 def test_block_max_search_equals_a_full_scan_through_ties():
     rng = np.random.default_rng(0)
     vectors, queries = (rng.integers(1, 4, (n, 30)) / 4 * (rng.uniform(size=(n, 30)) < 0.08) for n in (900, 200))
-    found, products = BlockMaxIndex(sparse(vectors), 30).search(sparse(queries), 7)
+    found, products = indexed(vectors).search(sparse(queries), 7)
     ranking = np.argsort(-queries @ vectors.T, axis=1, kind="stable")[:, :7]
     assert (products == np.take_along_axis(queries @ vectors.T, ranking, axis=1)).all()
     assert (found == ranking)[products > 0].all() and (products == 0).any()
@@ -80,9 +144,10 @@ def test_evidence_names_the_terms_and_the_nearest_labelled_examples(results):
 
 
 def test_examples_are_bounded_but_document_frequencies_cover_every_row(models):
-    assert 200 < models[0].electorate.sizes.sum() <= 150 + 60
+    (vocabulary, idfs, _), (doc_ids, _, _) = models[0].terms.value, models[0].examples.value
+    assert 200 < len(doc_ids) <= 150 + 60
     holders = sum("snarfwit" in (text or "") for _, text in ROWS)
-    idf = models[0].electorate.idf[models[0].vocabulary.to_pylist().index("snarfwit")]
+    idf = idfs[vocabulary.to_pylist().index("snarfwit")]
     assert idf == pytest.approx(1 + math.log((1 + len(ROWS)) / (1 + holders)))
 
 
