@@ -27,14 +27,13 @@ class SparseRows(NamedTuple):
 
 
 class Block(NamedTuple):
-    """The posting lists of ``size`` vectors: each of the ``terms`` has ``lengths`` slots and weights, and a maximum."""
+    """The posting lists of ``size`` vectors: each of the ``terms`` has ``lengths`` slots and weights."""
 
     size: int
     terms: np.ndarray
     lengths: np.ndarray
     slots: np.ndarray
     weights: np.ndarray
-    maxima: np.ndarray
 
     @classmethod
     def of(cls, vectors: SparseRows) -> "Block":
@@ -42,12 +41,7 @@ class Block(NamedTuple):
         order = np.argsort(vectors.terms, kind="stable")
         terms, lengths = (values.astype(np.int32) for values in np.unique(vectors.terms, return_counts=True))
         slots = owners_of(vectors.lengths)[order].astype(np.uint16)
-        return cls(len(vectors.lengths), terms, lengths, slots, None, None).with_weights(vectors.weights[order])
-
-    def with_weights(self, weights: np.ndarray) -> "Block":
-        """Give the postings other weights."""
-        weights = weights.astype(np.float32)
-        return self._replace(weights=weights, maxima=np.maximum.reduceat(weights, offsets_of(self.lengths)[:-1]))
+        return cls(len(vectors.lengths), terms, lengths, slots, vectors.weights[order])
 
     def products(self, queries: SparseRows, n_terms: int) -> np.ndarray:
         """Return ``products[query, slot]``. Long lists that many queries ask for are multiplied as a matrix."""
@@ -73,11 +67,12 @@ class Block(NamedTuple):
         return products
 
 
-class BlockMaxIndex(NamedTuple):
+class BlockMaxIndex:
     """Posting lists cut at common block boundaries, with the greatest weight of each term in each block."""
 
-    blocks: list[Block]
-    n_terms: int
+    def __init__(self, blocks: list[Block], n_terms: int):
+        self.blocks, self.n_terms = blocks, n_terms
+        self.maxima = [np.maximum.reduceat(block.weights, offsets_of(block.lengths)[:-1]) for block in blocks]
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the positions and inner products of each query's ``k`` best vectors, ties to the earlier.
@@ -93,9 +88,9 @@ class BlockMaxIndex(NamedTuple):
 
     def _bounds(self, queries: SparseRows) -> np.ndarray:
         rows, bounds = owners_of(queries.lengths), []
-        for block in self.blocks:
+        for block, greatest in zip(self.blocks, self.maxima):
             maxima = np.zeros(self.n_terms, np.float32)
-            maxima[block.terms] = block.maxima
+            maxima[block.terms] = greatest
             bounds.append(np.bincount(rows, maxima[queries.terms] * queries.weights, len(queries.lengths)))
         return np.array(bounds)
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from formbook.llm.kernels.arrays import offsets_of, owners_of
-from formbook.llm.kernels.inverted_index import BlockMaxIndex, SparseRows
+from formbook.llm.kernels.inverted_index import Block, BlockMaxIndex, SparseRows
 
 # Cutting words short stems them in any language, so that unseen inflections of a known word count.
 STEM_LENGTH = 4
@@ -31,13 +31,18 @@ def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.concat_arrays([words.filter(real), stems]), np.concatenate([rows[real], rows[long]])
 
 
-def term_frequencies(texts: pa.Array) -> tuple[pa.Array, SparseRows]:
-    """Return the different terms of some texts, and ``1 + ln(count)`` of each in each text that has it."""
+def count_terms(texts: pa.Array) -> tuple[pa.Array, SparseRows]:
+    """Return the different terms of some texts, and the count of each in each text that has it."""
     terms, rows = split_terms(texts)
     terms = terms.dictionary_encode()
     cells, counts = np.unique(rows << 32 | terms.indices.to_numpy(), return_counts=True)
     lengths = np.bincount(cells >> 32, minlength=len(texts))
-    return terms.dictionary, SparseRows(lengths, cells & 0xFFFFFFFF, 1 + np.log(counts))
+    return terms.dictionary, SparseRows(lengths, cells & 0xFFFFFFFF, counts)
+
+
+def damped(counts: np.ndarray) -> np.ndarray:
+    """Return the term frequency of each count."""
+    return 1 + np.log(counts, dtype=float)
 
 
 def term_numbers(terms: pa.Array, vocabulary: pa.Array) -> np.ndarray:
@@ -58,19 +63,20 @@ def unit_vectors(texts: pa.Array, vocabulary: pa.Array, term_weights: np.ndarray
     Terms outside ``vocabulary`` take the last of the ``term_weights``. They count for the length, but are not
     listed, for they can match nothing.
     """
-    terms, frequencies = term_frequencies(texts)
-    numbers, rows = term_numbers(terms, vocabulary)[frequencies.terms], owners_of(frequencies.lengths)
-    weights, known = _scaled_to_one(frequencies.weights * term_weights[numbers], rows), numbers < len(vocabulary)
+    terms, counts = count_terms(texts)
+    numbers, rows = term_numbers(terms, vocabulary)[counts.terms], owners_of(counts.lengths)
+    weights, known = _scaled_to_one(damped(counts.weights) * term_weights[numbers], rows), numbers < len(vocabulary)
     return SparseRows(np.bincount(rows[known], minlength=len(texts)), numbers[known], weights[known])
 
 
-def reweighted(index: BlockMaxIndex, factors: np.ndarray, kept: np.ndarray) -> BlockMaxIndex:
-    """Multiply each term's weight by its factor, and empty the vectors that are not ``kept``."""
+def vector_index(counts: list[Block], term_weights: np.ndarray, kept: np.ndarray) -> BlockMaxIndex:
+    """Turn blocks of term counts into an index of unit vectors, in which those that are not ``kept`` are zero."""
     blocks = []
-    for block, first in zip(index.blocks, offsets_of([block.size for block in index.blocks])):
-        weights = _scaled_to_one(block.weights * np.repeat(factors[block.terms], block.lengths), block.slots)
-        blocks.append(block.with_weights(weights * kept[first:][block.slots]))
-    return index._replace(blocks=blocks)
+    for block, first in zip(counts, offsets_of([block.size for block in counts])):
+        weights = damped(block.weights) * np.repeat(term_weights[block.terms], block.lengths)
+        weights = _scaled_to_one(weights, block.slots) * kept[first:][block.slots]
+        blocks.append(block._replace(weights=weights.astype(np.float32)))
+    return BlockMaxIndex(blocks, len(term_weights))
 
 
 def vote(cosines: np.ndarray, voters: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -8,26 +8,30 @@ broadcast and the corpus is scored where it lies, without a shuffle.
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache, partial
+from functools import cache, partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.llm.corpus import spread, whole_text
 from formbook.llm.kernels.arrays import flat_lists, list_array, owners_of, text_portions
-from formbook.llm.kernels.inverted_index import BLOCK_SIZE, Block, BlockMaxIndex, SparseRows
+from formbook.llm.kernels.inverted_index import BLOCK_SIZE, Block, SparseRows
 from formbook.llm.kernels.neighbour_votes import (
     calibrated,
+    count_terms,
+    damped,
     fit_calibration,
-    reweighted,
-    term_frequencies,
     term_numbers,
     unit_vectors,
+    vector_index,
     vote,
 )
+from formbook.llm.packed import Packed
 from formbook.operators.relational import aliased, first_per_key, union_all
 from formbook.workspace import materialize, materialize_measured
 
@@ -48,41 +52,59 @@ VERDICT_TYPE = (
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Indexed examples with their calibration. A broadcast carries no code, so both hold plain arrays.
+    """Indexed examples with their calibration.
 
     Attributes:
-        terms: The examples' vocabulary, and the IDF and the emphasis of each term and lastly of any other.
-        examples: The examples' ids and labels in the order of the index, and its blocks.
+        vocabulary: The terms of the examples.
+        idf: The inverse document frequency of each of those, and lastly of any other term.
+        emphasis: What each of those is multiplied by.
+        examples: The examples' ids and labels in the order of the index, and its blocks of term counts.
         neighbours: How many examples vote.
         curve: The intercept and slope of the logistic curve from votes to chances.
     """
 
-    terms: Broadcast
-    examples: Broadcast
+    vocabulary: Packed
+    idf: Packed
+    emphasis: Packed
+    examples: Packed
     neighbours: int
     curve: tuple[float, float] = (-np.inf, 0.0)
 
-    def index(self) -> BlockMaxIndex:
-        """Return the index of the examples' vectors."""
-        (vocabulary, _, _), (_, _, blocks) = self.terms.value, self.examples.value
-        return BlockMaxIndex([Block(*block) for block in blocks], len(vocabulary))
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
-        """Return a value of ``VERDICT_TYPE`` for each of some non-null texts."""
-        (vocabulary, idf, emphasis), (doc_ids, labels, _) = self.terms.value, self.examples.value
-        vectors = unit_vectors(texts, vocabulary, idf * emphasis)
-        voters, cosines = self.index().search(vectors, self.neighbours)
-        found = cosines > 0
-        nearest = [doc_ids[voters[found]], cosines[found].clip(max=1), labels[voters[found]]]
-        neighbours = list_array(pa.StructArray.from_arrays(nearest, ["doc_id", "cosine", "toxic"]), found.sum(axis=1))
+class _Judge:
+    """A model as one task unpacks it. The examples that are ``absent`` do not vote."""
+
+    def __init__(self, model: ToxicityModel, absent: np.ndarray | bool = False):
+        self.model, self.vocabulary, self.emphasis = model, model.vocabulary.unpack(), model.emphasis.unpack()
+        self.doc_ids, self.labels, blocks = model.examples.unpack()
+        self.term_weights, present = model.idf.unpack() * self.emphasis, ~np.full(len(self.labels), absent)
+        self.index = vector_index([Block(*block) for block in blocks], self.term_weights, present)
 
-        rows, rise, surest = owners_of(vectors.lengths), emphasis[vectors.terms] - PLAIN_EMPHASIS, np.zeros(len(texts))
+    def _nearest(self, texts: pa.Array) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+        vectors = unit_vectors(texts, self.vocabulary, self.term_weights)
+        return vectors, *self.index.search(vectors, self.model.neighbours)
+
+    def votes(self, texts: pa.Array) -> np.ndarray:
+        """Return the uncalibrated vote on each of some non-null texts."""
+        _, voters, cosines = self._nearest(texts)
+        return vote(cosines, voters, self.labels)
+
+    def _surest_terms(self, vectors: SparseRows) -> pa.ListArray:
+        rows, rise = owners_of(vectors.lengths), self.emphasis[vectors.terms] - PLAIN_EMPHASIS
+        surest = np.zeros(len(vectors.lengths))
         np.maximum.at(surest, rows, rise)
         marked = np.flatnonzero(rise > np.maximum(surest[rows] / 2, PLAIN_EMPHASIS))
         marked = marked[np.lexsort((vectors.terms[marked], rows[marked]))]
-        terms = list_array(vocabulary.take(vectors.terms[marked]), np.bincount(rows[marked], minlength=len(texts)))
-        scores = calibrated(vote(cosines, voters, labels), self.curve)
-        return pa.StructArray.from_arrays([scores, terms, neighbours], ["score", "terms", "neighbours"])
+        return list_array(self.vocabulary.take(vectors.terms[marked]), np.bincount(rows[marked], minlength=len(surest)))
+
+    def verdicts(self, texts: pa.Array) -> pa.StructArray:
+        """Return a value of ``VERDICT_TYPE`` for each of some non-null texts."""
+        vectors, voters, cosines = self._nearest(texts)
+        found = cosines > 0
+        nearest = [self.doc_ids[voters[found]], cosines[found].clip(max=1), self.labels[voters[found]]]
+        neighbours = list_array(pa.StructArray.from_arrays(nearest, ["doc_id", "cosine", "toxic"]), found.sum(axis=1))
+        fields = [calibrated(vote(cosines, voters, self.labels), self.model.curve), self._surest_terms(vectors)]
+        return pa.StructArray.from_arrays([*fields, neighbours], ["score", "terms", "neighbours"])
 
 
 def _readable_text() -> Column:
@@ -95,10 +117,12 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _verdict(model: ToxicityModel) -> Column:
     @F.arrow_udf(VERDICT_TYPE)
-    def judge(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([model.judge(texts[portion]) for portion in text_portions(texts)])
+    def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        judge = cache(partial(_Judge, model))
+        for texts in batches:
+            yield pa.concat_arrays([judge().verdicts(texts[portion]) for portion in text_portions(texts)])
 
-    return judge(_readable_text())
+    return verdicts(_readable_text())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -146,9 +170,9 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, rows: int, size: int) -
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up each term's frequencies, in one column for each label and fold."""
     for batch in _portions(batches):
-        terms, frequencies = term_frequencies(batch["text"])
-        strata = np.repeat(batch["label"].to_numpy() * FOLDS + batch["fold"].to_numpy(), frequencies.lengths)
-        uses = np.bincount(strata * len(terms) + frequencies.terms, frequencies.weights, 2 * FOLDS * len(terms))
+        terms, counts = count_terms(batch["text"])
+        strata = np.repeat(batch["label"].to_numpy() * FOLDS + batch["fold"].to_numpy(), counts.lengths)
+        uses = np.bincount(strata * len(terms) + counts.terms, damped(counts.weights), 2 * FOLDS * len(terms))
         yield pa.record_batch([terms, *uses.reshape(2 * FOLDS, len(terms)).astype(float)], ["term", *_STRATA])
 
 
@@ -162,79 +186,88 @@ def _emphasis(sizes: np.ndarray, folds: list[int]) -> Column:
     return PLAIN_EMPHASIS + F.when((toxic > 0) & (toxic * n_clean >= MIN_LIFT * clean * n_toxic), rise).otherwise(0)
 
 
-def _weighed_terms(examples: DataFrame, sizes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Return the examples' terms, and the emphasis of those and of any other: without each fold, and then with all."""
+def _weighed_terms(examples: DataFrame, sizes: np.ndarray) -> list[Packed]:
+    """Return the examples' terms, then the emphasis that the examples give without each fold, and then with all."""
     counted = examples.mapInArrow(_count_uses, ", ".join(["term string", *(f"{name} double" for name in _STRATA)]))
     uses = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in _STRATA))
     others = {f"without_{own}": [fold for fold in range(FOLDS) if fold != own] for own in range(FOLDS + 1)}
     weighed = uses.select("term", *(_emphasis(sizes, folds).alias(name) for name, folds in others.items()))
-    table = weighed.toArrow().sort_by("term")
-    return table["term"].combine_chunks(), np.array([np.append(table[name], PLAIN_EMPHASIS) for name in others])
+    table, spark = weighed.toArrow(), examples.sparkSession
+    order = pc.sort_indices(table["term"])
+    emphases = [Packed(spark, np.append(table[name].take(order), PLAIN_EMPHASIS)) for name in others]
+    return [Packed(spark, table["term"].take(order).combine_chunks()), *emphases]
 
 
-def _count_holders(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_holders(packed: Packed, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count the texts that hold each term, and all texts under the number after the last term's."""
-    holders, n_texts = np.zeros(len(vocabulary.value) + 1, np.int64), 0
+    vocabulary = packed.unpack()
+    holders, n_texts = np.zeros(len(vocabulary) + 1, np.int64), 0
     for batch in _portions(batches):
-        terms, frequencies = term_frequencies(batch["text"])
-        holders[term_numbers(terms, vocabulary.value)] += np.bincount(frequencies.terms)
+        terms, counts = count_terms(batch["text"])
+        holders[term_numbers(terms, vocabulary)] += np.bincount(counts.terms)
         n_texts += len(batch)
     holders[-1] = n_texts
     yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
 
-def _inverse_document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+def _inverse_document_frequencies(docs: DataFrame, vocabulary: Packed) -> Packed:
     """Return the smoothed IDF of each term over the whole corpus, and lastly that of a term in no document."""
-    count = partial(_count_holders, docs.sparkSession.sparkContext.broadcast(vocabulary))
-    counted = spread(docs.select(_readable_text())).mapInArrow(count, "term long, holders long")
+    texts = spread(docs.select(_readable_text()))
+    counted = texts.mapInArrow(partial(_count_holders, vocabulary), "term long, holders long")
     found = counted.groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
-    holders = np.bincount(found["term"], found["holders"], len(vocabulary) + 1)
-    return 1 + np.log((1 + holders[-1]) / (1 + np.append(holders[:-1], 0)))
+    holders = np.bincount(found["term"], found["holders"], len(vocabulary.unpack()) + 1)
+    return Packed(docs.sparkSession, 1 + np.log((1 + holders[-1]) / (1 + np.append(holders[:-1], 0))))
 
 
-def _vectorise(terms: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each example its vector, and as its ``kind`` the common term that it uses most."""
-    vocabulary, idf, emphasis = terms.value
-    commonness = np.exp(-idf) / (idf * emphasis)
+def _count_examples(packed: Packed, idf: Packed, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each example its term counts, and as its ``kind`` the common term that it uses most."""
+    vocabulary, commonness = packed.unpack(), np.exp(-idf.unpack())
     for batch in _portions(batches):
-        lengths, numbers, weights = unit_vectors(batch["text"], vocabulary, idf * emphasis)
-        by_use = np.append(numbers[np.lexsort((numbers, weights * commonness[numbers], owners_of(lengths)))], -1)
+        terms, (lengths, places, counts) = count_terms(batch["text"])
+        numbers = term_numbers(terms, vocabulary)[places]
+        use, rows = counts * commonness[numbers], owners_of(lengths)
+        most, kinds = np.zeros(len(batch)), np.full(len(batch), -1)
+        np.maximum.at(most, rows, use)
+        np.maximum.at(kinds, rows, np.where(use == most[rows], numbers, -1))
         yield (
             batch.select(["doc_id", "digest", "label", "fold"])
-            .append_column("kind", pa.array(np.where(lengths > 0, by_use[np.cumsum(lengths) - 1], -1)))
+            .append_column("kind", pa.array(kinds))
             .append_column("terms", list_array(numbers.astype(np.int32), lengths))
-            .append_column("weights", list_array(weights.astype(np.float32), lengths))
+            .append_column("counts", list_array(counts.astype(np.int32), lengths))
         )
 
 
-def _index_examples(examples: DataFrame, terms: Broadcast) -> tuple[Broadcast, np.ndarray]:
-    """Broadcast the index, and return the examples' folds. Alike examples share a block, which tightens bounds."""
-    schema = "doc_id long, digest long, label int, fold long, kind long, terms array<int>, weights array<float>"
-    vectors = materialize(examples.mapInArrow(partial(_vectorise, terms), schema))
-    table, blocks = vectors.orderBy(F.desc("label"), "kind", "doc_id", "digest").toArrow(), []
+def _index_examples(examples: DataFrame, vocabulary: Packed, idf: Packed) -> tuple[Packed, np.ndarray]:
+    """Return the examples in blocks, and their folds. Alike examples share a block, which tightens its bounds."""
+    schema = "doc_id long, digest long, label int, fold long, kind long, terms array<int>, counts array<int>"
+    table = examples.mapInArrow(partial(_count_examples, vocabulary, idf), schema).toArrow()
+    order = np.lexsort([table["digest"], table["doc_id"], table["kind"], pc.negate(table["label"])])
+    blocks = []
     for start in range(0, len(table), BLOCK_SIZE):
-        own = table.slice(start, BLOCK_SIZE)
-        numbers, lengths = flat_lists(own["terms"])
-        blocks.append(tuple(Block.of(SparseRows(lengths, numbers, flat_lists(own["weights"])[0]))))
-    doc_ids, labels, folds = (np.array(table[name]) for name in ("doc_id", "label", "fold"))
-    return examples.sparkSession.sparkContext.broadcast((doc_ids, labels, blocks)), folds
-
-
-def _votes_out_of_fold(examples: DataFrame, model: ToxicityModel, folds: np.ndarray, emphases: np.ndarray) -> pa.Table:
-    """Return each example's ``label``, and the ``vote`` of the other folds under the emphasis that they give."""
-    without = [examples.sparkSession.sparkContext.broadcast(emphasis) for emphasis in emphases[:FOLDS]]
-
-    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (vocabulary, idf, emphasis), (_, labels, _) = model.terms.value, model.examples.value
-        others = lru_cache(1)(lambda fold: reweighted(model.index(), without[fold].value / emphasis, folds != fold))
-        for batch in _portions(batches):
-            for fold in batch["fold"].unique().to_pylist():
-                own = batch.filter(batch["fold"].to_numpy() == fold)
-                vectors = unit_vectors(own["text"], vocabulary, idf * without[fold].value)
-                voters, cosines = others(fold).search(vectors, model.neighbours)
-                yield pa.record_batch({"label": own["label"], "vote": vote(cosines, voters, labels)})
-
-    return examples.sortWithinPartitions("fold").mapInArrow(votes, "label int, vote double").toArrow()
+        members = order[start : start + BLOCK_SIZE]
+        # Taking rows straight from a table in chunks would first copy all of it.
+        own = table.filter(np.isin(np.arange(len(table)), members)).take(members.argsort().argsort())
+        (numbers, lengths), (counts, _) = flat_lists(own["terms"]), flat_lists(own["counts"])
+        narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
+        blocks.append(tuple(Block.of(SparseRows(lengths, numbers, narrow))))
+    doc_ids, labels, folds = (np.array(table[name])[order] for name in ("doc_id", "label", "fold"))
+    return Packed(examples.sparkSession, (doc_ids, labels, blocks)), folds.astype(np.uint8)
+
+
+def _votes_out_of_fold(
+    model: ToxicityModel, folds: np.ndarray, emphases: list[Packed], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Yield each example's ``label``, and the ``vote`` of the other folds under the emphasis that they give."""
+    parts = (
+        (fold, batch.filter(batch["fold"].to_numpy() == fold))
+        for batch in _portions(batches)
+        for fold in batch["fold"].unique().to_pylist()
+    )
+    for fold, own in groupby(parts, itemgetter(0)):
+        others = _Judge(replace(model, emphasis=emphases[fold]), absent=folds == fold)
+        for _, batch in own:
+            yield pa.record_batch({"label": batch["label"], "vote": others.votes(batch["text"])})
+        del others
 
 
 def fit_toxicity(
@@ -258,22 +291,24 @@ def fit_toxicity(
         neighbours: How many nearest examples decide.
         examples_per_label: Bound on the sample of each label. Calibration restores their true shares.
         bytes_per_label: Bound on the whole texts in that sample, and so on what is collected and broadcast.
-            The index of prose is about as large as its text.
+            A task's index of prose is about one and a half times as large as the text.
     """
     examples, totals = _sample_examples(docs, labels, examples_per_label, bytes_per_label)
     sizes = np.zeros((2, FOLDS), np.int64)
     for label, fold, count in examples.groupBy("label", "fold").count().collect():
         sizes[label, fold] = count
     examples = spread(examples)
-    vocabulary, emphases = _weighed_terms(examples, sizes)
+    vocabulary, *emphases, emphasis = _weighed_terms(examples, sizes)
     idf = _inverse_document_frequencies(docs, vocabulary)
-    terms = docs.sparkSession.sparkContext.broadcast((vocabulary, idf, emphases[-1]))
-    indexed, folds = _index_examples(examples, terms)
-    model = ToxicityModel(terms, indexed, neighbours)
+    indexed, folds = _index_examples(examples, vocabulary, idf)
+    model = ToxicityModel(vocabulary, idf, emphasis, indexed, neighbours)
     if not sizes[1].any():
         return model
 
-    tried = _votes_out_of_fold(examples, model, folds, emphases).sort_by([("label", "ascending"), ("vote", "ascending")])
+    by_fold = examples.repartitionByRange(docs.sparkSession.sparkContext.defaultParallelism, "fold", "digest")
+    out_of_fold = partial(_votes_out_of_fold, model, folds, emphases)
+    tried = by_fold.sortWithinPartitions("fold").mapInArrow(out_of_fold, "label int, vote double").toArrow()
+    tried = tried.sort_by([("label", "ascending"), ("vote", "ascending")])
     labelled = tried["label"].to_numpy()
     weights = (totals / sizes.sum(axis=1).clip(min=1))[labelled]
     return replace(model, curve=tuple(fit_calibration(tried["vote"].to_numpy(), labelled, weights)))

@@ -91,7 +91,8 @@ def test_neighbours_and_scores_equal_a_brute_force_from_the_raw_texts(spark, mon
     for doc_id, own in vectors.items():
         cosines = {key: sum(value * vectors[key].get(term, 0) for term, value in own.items()) for key in labels}
         nearest = sorted(filter(cosines.get, labels), key=cosines.get, reverse=True)[:10]
-        assert scored[doc_id].neighbours == [(key, pytest.approx(cosines[key], abs=1e-5), labels[key]) for key in nearest]
+        expected = [(key, pytest.approx(cosines[key], abs=1e-5), labels[key]) for key in nearest]
+        assert scored[doc_id].neighbours == expected
         weights = {doc_id: 1} if doc_id in labels else {key: (1.02 - cosines[key]) ** -2 for key in nearest}
         vote = sum(weight * labels[key] for key, weight in weights.items()) / (sum(weights.values()) or 1)
         chance = 1 / (1 + math.exp(-model.curve[0] - model.curve[1] * vote))
@@ -100,7 +101,7 @@ def test_neighbours_and_scores_equal_a_brute_force_from_the_raw_texts(spark, mon
 
 def test_the_sample_is_bounded_in_bytes_without_cutting_a_text(spark):
     labels = spark.createDataFrame([*LABELS, (500, 1)], "doc_id long, toxic int")
-    doc_ids, labelled, _ = fit_toxicity(documents(spark, ROWS), labels, bytes_per_label=9000).examples.value
+    doc_ids, labelled, _ = fit_toxicity(documents(spark, ROWS), labels, bytes_per_label=9000).examples.unpack()
     for label in (0, 1):
         assert 8000 < sum(len((dict(ROWS)[key] or "").encode()) for key in doc_ids[labelled == label]) <= 9000
 
@@ -144,10 +145,10 @@ def test_evidence_names_the_terms_and_the_nearest_labelled_examples(results):
 
 
 def test_examples_are_bounded_but_document_frequencies_cover_every_row(models):
-    (vocabulary, idfs, _), (doc_ids, _, _) = models[0].terms.value, models[0].examples.value
+    doc_ids, _, _ = models[0].examples.unpack()
     assert 200 < len(doc_ids) <= 150 + 60
     holders = sum("snarfwit" in (text or "") for _, text in ROWS)
-    idf = idfs[vocabulary.to_pylist().index("snarfwit")]
+    idf = models[0].idf.unpack()[models[0].vocabulary.unpack().to_pylist().index("snarfwit")]
     assert idf == pytest.approx(1 + math.log((1 + len(ROWS)) / (1 + holders)))
 
 
