@@ -10,7 +10,7 @@ BLOCK_SIZE = 1024
 # So many queries go through the blocks together.
 QUERIES_IN_STEP = 1024
 # A matrix product does about this many multiplications in the time that following one posting takes.
-MATRIX_ADVANTAGE = 300
+MATRIX_ADVANTAGE = 400
 
 
 class SparseRows(NamedTuple):
@@ -43,8 +43,12 @@ class Block(NamedTuple):
         slots = owners_of(vectors.lengths)[order].astype(np.uint16)
         return cls(len(vectors.lengths), terms, lengths, slots, vectors.weights[order])
 
-    def products(self, queries: SparseRows, n_terms: int) -> np.ndarray:
-        """Return ``products[query, slot]``. Long lists that many queries ask for are multiplied as a matrix."""
+    def contenders(self, queries: SparseRows, n_terms: int, least: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        """Return query, slot and product of all pairs that reach the query's ``least`` and are in its best ``k``.
+
+        Long lists that many queries ask for are multiplied as a matrix of floats. That leaves the pairs which
+        qualify but for its rounding, and their products are added up again in doubles.
+        """
         list_of = np.full(n_terms, -1, np.int32)
         list_of[self.terms] = np.arange(len(self.terms))
         lists, n_queries = list_of[queries.terms], len(queries.lengths)
@@ -54,17 +58,27 @@ class Block(NamedTuple):
         is_busy, starts = work * MATRIX_ADVANTAGE > n_queries * self.size, offsets_of(self.lengths)[:-1]
 
         busy, quiet = np.flatnonzero(is_busy[lists]), np.flatnonzero(~is_busy[lists])
-        asked, unpacked = np.zeros((n_queries, is_busy.sum())), np.zeros((is_busy.sum(), self.size))
+        asked, unpacked = (np.zeros((count, is_busy.sum()), np.float32) for count in (n_queries, self.size))
         asked[rows[busy], np.cumsum(is_busy)[lists[busy]] - 1] = weights[busy]
-        postings = ranges(starts[is_busy], self.lengths[is_busy])
-        unpacked[owners_of(self.lengths[is_busy]), self.slots[postings]] = self.weights[postings]
-        products = asked @ unpacked
+        postings = np.repeat(is_busy, self.lengths)
+        unpacked[self.slots[postings], owners_of(self.lengths[is_busy])] = self.weights[postings]
 
         sizes = self.lengths[lists[quiet]]
         postings = ranges(starts[lists[quiet]], sizes)
         places = np.repeat(rows[quiet] * self.size, sizes) + self.slots[postings]
-        np.add.at(products.ravel(), places, np.repeat(weights[quiet], sizes) * self.weights[postings])
-        return products
+        rest = np.bincount(places, np.repeat(weights[quiet], sizes) * self.weights[postings], n_queries * self.size)
+
+        rough, margin = asked @ unpacked.T, 1 - (asked.shape[1] + 4) * np.finfo(np.float32).eps
+        rough += rest.reshape(rough.shape)
+        least = least.astype(np.float32).clip(min=np.finfo(np.float32).tiny) * margin
+        if len(crowded := np.flatnonzero(np.count_nonzero(rough >= least[:, None], axis=1) > k)):
+            least[crowded] = np.partition(rough[crowded], -k, axis=1)[:, -k] * margin
+        rows, slots = np.divmod(places := np.flatnonzero(rough >= least[:, None]), self.size)
+        products = rest[places].astype(float)
+        for start in range(0, len(places), QUERIES_IN_STEP):
+            some = slice(start, start + QUERIES_IN_STEP)
+            products[some] += np.einsum("ij,ij->i", asked[rows[some]], unpacked[slots[some]], dtype=float)
+        return rows, slots, products
 
 
 class BlockMaxIndex:
@@ -78,6 +92,7 @@ class BlockMaxIndex:
         """Return the positions and inner products of each query's ``k`` best vectors, ties to the earlier.
 
         Only vectors that share a term with the query count. Places left over have a product of zero.
+        All weights must be values that a 32-bit float holds exactly.
         """
         found = np.zeros((len(queries.lengths), k), np.int64)
         products = np.zeros(found.shape)
@@ -102,18 +117,17 @@ class BlockMaxIndex:
             for block, first, bound, is_due in zip(self.blocks, firsts, bounds, due):
                 active = np.flatnonzero(is_due & (bound > 0) & (bound >= best[:, -1]))
                 if len(active):
-                    products = block.products(queries.take(active), self.n_terms)
-                    found[active], best[active] = _merged(found[active], best[active], products, first)
+                    least, k = best[active, -1], best.shape[1]
+                    rows, slots, products = block.contenders(queries.take(active), self.n_terms, least, k)
+                    found[active], best[active] = _merged(found[active], best[active], rows, first + slots, products)
 
 
-def _merged(found: np.ndarray, best: np.ndarray, products: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge the ``products`` with the vectors from position ``first`` on into each query's best so far."""
+def _merged(
+    found: np.ndarray, best: np.ndarray, rows: np.ndarray, positions: np.ndarray, products: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge further ``positions`` and ``products``, of the queries in ``rows``, into each query's best so far."""
     n_queries, k = found.shape
-    least = best[:, -1].clip(min=np.finfo(float).tiny)
-    if len(crowded := np.flatnonzero(np.count_nonzero(products >= least[:, None], axis=1) > k)):
-        least[crowded] = np.partition(products[crowded], -k, axis=1)[:, -k]
-    rows, slots = np.divmod(np.flatnonzero(products >= least[:, None]), products.shape[1])
-    positions, values = np.append(found, first + slots), np.append(best, products[rows, slots])
+    positions, products = np.append(found, positions), np.append(best, products)
     rows = np.append(np.repeat(np.arange(n_queries), k), rows)
-    kept = np.lexsort((positions, -values, rows))[offsets_of(np.bincount(rows))[:-1, None] + np.arange(k)]
-    return positions[kept], values[kept]
+    kept = np.lexsort((positions, -products, rows))[offsets_of(np.bincount(rows))[:-1, None] + np.arange(k)]
+    return positions[kept], products[kept]

@@ -7,16 +7,26 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 
+def pack(value: Any) -> bytes:
+    """Compress plain arrays. They must need no code of this package, which executors may lack."""
+    data = pickle.dumps(value)
+    return pickle.dumps((pa.compress(data, "zstd", asbytes=True), len(data)))
+
+
+def unpack(packed: bytes) -> Any:
+    """Return a copy of what :func:`pack` was given."""
+    return pickle.loads(pa.decompress(*pickle.loads(packed), "zstd"))
+
+
 class Packed:
-    """Plain arrays for every task. Spark keeps several copies of a broadcast on each machine, so it pays to pack it."""
+    """Plain arrays for every task. Spark keeps several copies of a broadcast on each machine, so packing it pays."""
 
     def __init__(self, spark: SparkSession, value: Any):
-        data = pickle.dumps(value)
-        self._size, self._broadcast = len(data), spark.sparkContext.broadcast(pa.compress(data, "zstd", asbytes=True))
+        self._broadcast = spark.sparkContext.broadcast(pack(value))
 
     def unpack(self) -> Any:
         """Return a copy of the value."""
-        return pickle.loads(pa.decompress(self._broadcast.value, self._size, "zstd"))
+        return unpack(self._broadcast.value)
 
     def __enter__(self) -> "Packed":
         return self

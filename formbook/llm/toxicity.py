@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.llm.corpus import spread, whole_text
-from formbook.llm.kernels.arrays import flat_lists, list_array, owners_of, text_portions
+from formbook.llm.kernels.arrays import list_array, owners_of, text_portions
 from formbook.llm.kernels.inverted_index import BLOCK_SIZE, Block, SparseRows
 from formbook.llm.kernels.neighbour_votes import (
     calibrated,
@@ -31,7 +31,7 @@ from formbook.llm.kernels.neighbour_votes import (
     vector_index,
     vote,
 )
-from formbook.llm.packed import Packed
+from formbook.llm.packed import Packed, pack, unpack
 from formbook.operators.relational import aliased, first_per_key, union_all
 from formbook.workspace import materialize, materialize_measured
 
@@ -58,7 +58,7 @@ class ToxicityModel:
         vocabulary: The terms of the examples.
         idf: The inverse document frequency of each of those, and lastly of any other term.
         emphasis: What each of those is multiplied by.
-        examples: The examples' ids and labels in the order of the index, and its blocks of term counts.
+        examples: The examples' ids and labels in the order of the index, and its packed blocks of term counts.
         neighbours: How many examples vote.
         curve: The intercept and slope of the logistic curve from votes to chances.
     """
@@ -78,7 +78,7 @@ class _Judge:
         self.model, self.vocabulary, self.emphasis = model, model.vocabulary.unpack(), model.emphasis.unpack()
         self.doc_ids, self.labels, blocks = model.examples.unpack()
         self.term_weights, present = model.idf.unpack() * self.emphasis, ~np.full(len(self.labels), absent)
-        self.index = vector_index([Block(*block) for block in blocks], self.term_weights, present)
+        self.index = vector_index([Block(*unpack(block)) for block in blocks], self.term_weights, present)
 
     def _nearest(self, texts: pa.Array) -> tuple[SparseRows, np.ndarray, np.ndarray]:
         vectors = unit_vectors(texts, self.vocabulary, self.term_weights)
@@ -190,12 +190,15 @@ def _weighed_terms(examples: DataFrame, sizes: np.ndarray) -> list[Packed]:
     """Return the examples' terms, then the emphasis that the examples give without each fold, and then with all."""
     counted = examples.mapInArrow(_count_uses, ", ".join(["term string", *(f"{name} double" for name in _STRATA)]))
     uses = counted.groupBy("term").agg(*(F.sum(name).alias(name) for name in _STRATA))
-    others = {f"without_{own}": [fold for fold in range(FOLDS) if fold != own] for own in range(FOLDS + 1)}
-    weighed = uses.select("term", *(_emphasis(sizes, folds).alias(name) for name, folds in others.items()))
-    table, spark = weighed.toArrow(), examples.sparkSession
-    order = pc.sort_indices(table["term"])
-    emphases = [Packed(spark, np.append(table[name].take(order), PLAIN_EMPHASIS)) for name in others]
-    return [Packed(spark, table["term"].take(order).combine_chunks()), *emphases]
+    emphases = F.array(*(_emphasis(sizes, [fold for fold in range(FOLDS) if fold != own]) for own in range(FOLDS + 1)))
+    raised = F.when(F.array_max("emphases") > PLAIN_EMPHASIS, F.col("emphases")).alias("raised")
+    table, spark = uses.withColumn("emphases", emphases).select("term", raised).toArrow(), examples.sparkSession
+    table = table.sort_by("term")
+    packed, emphasis = [Packed(spark, table["term"].combine_chunks())], np.full(len(table) + 1, PLAIN_EMPHASIS)
+    for values in np.asarray(pc.list_flatten(table["raised"])).reshape(-1, FOLDS + 1).T:
+        emphasis[np.flatnonzero(table["raised"].is_valid())] = values
+        packed.append(Packed(spark, emphasis))
+    return packed
 
 
 def _count_holders(packed: Packed, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,39 +222,28 @@ def _inverse_document_frequencies(docs: DataFrame, vocabulary: Packed) -> Packed
     return Packed(docs.sparkSession, 1 + np.log((1 + holders[-1]) / (1 + np.append(holders[:-1], 0))))
 
 
-def _count_examples(packed: Packed, idf: Packed, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each example its term counts, and as its ``kind`` the common term that it uses most."""
-    vocabulary, commonness = packed.unpack(), np.exp(-idf.unpack())
-    for batch in _portions(batches):
-        terms, (lengths, places, counts) = count_terms(batch["text"])
-        numbers = term_numbers(terms, vocabulary)[places]
-        use, rows = counts * commonness[numbers], owners_of(lengths)
-        most, kinds = np.zeros(len(batch)), np.full(len(batch), -1)
-        np.maximum.at(most, rows, use)
-        np.maximum.at(kinds, rows, np.where(use == most[rows], numbers, -1))
-        yield (
-            batch.select(["doc_id", "digest", "label", "fold"])
-            .append_column("kind", pa.array(kinds))
-            .append_column("terms", list_array(numbers.astype(np.int32), lengths))
-            .append_column("counts", list_array(counts.astype(np.int32), lengths))
-        )
-
-
-def _index_examples(examples: DataFrame, vocabulary: Packed, idf: Packed) -> tuple[Packed, np.ndarray]:
-    """Return the examples in blocks, and their folds. Alike examples share a block, which tightens its bounds."""
-    schema = "doc_id long, digest long, label int, fold long, kind long, terms array<int>, counts array<int>"
-    table = examples.mapInArrow(partial(_count_examples, vocabulary, idf), schema).toArrow()
-    order = np.lexsort([table["digest"], table["doc_id"], table["kind"], pc.negate(table["label"])])
-    blocks = []
-    for start in range(0, len(table), BLOCK_SIZE):
-        members = order[start : start + BLOCK_SIZE]
-        # Taking rows straight from a table in chunks would first copy all of it.
-        own = table.filter(np.isin(np.arange(len(table)), members)).take(members.argsort().argsort())
-        (numbers, lengths), (counts, _) = flat_lists(own["terms"]), flat_lists(own["counts"])
-        narrow = counts.astype(np.min_scalar_type(counts.max(initial=0)))
-        blocks.append(tuple(Block.of(SparseRows(lengths, numbers, narrow))))
-    doc_ids, labels, folds = (np.array(table[name])[order] for name in ("doc_id", "label", "fold"))
-    return Packed(examples.sparkSession, (doc_ids, labels, blocks)), folds.astype(np.uint8)
+def _invert(vocabulary: Packed, examples: pa.Table) -> pa.Table:
+    """List the examples of one block in its order. The first carries the block's ``postings``."""
+    examples = examples.sort_by([("doc_id", "ascending"), ("digest", "ascending")])
+    texts, known = examples["text"].combine_chunks(), vocabulary.unpack()
+    counted = (count_terms(texts[portion]) for portion in text_portions(texts))
+    numbered = [counts._replace(terms=term_numbers(terms, known)[counts.terms]) for terms, counts in counted]
+    lengths, numbers, counts = map(np.concatenate, zip(*numbered))
+    block = Block.of(SparseRows(lengths, numbers, counts.astype(np.min_scalar_type(counts.max(initial=0)))))
+    postings = pa.array([pack(tuple(block)), *[None] * (len(examples) - 1)])
+    return examples.select(["label", "block", "doc_id", "digest", "fold"]).append_column("postings", postings)
+
+
+def _index_examples(examples: DataFrame, sizes: np.ndarray, vocabulary: Packed) -> tuple[Packed, np.ndarray]:
+    """Return the examples in blocks, and their folds. A block has one label, so abuse can skip the clean ones."""
+    spark, n_blocks = examples.sparkSession, sizes.sum(axis=1) // BLOCK_SIZE + 1
+    dealt = examples.withColumn("block", F.pmod("digest", F.lit(n_blocks.tolist())[F.col("label")]))
+    blocks = dealt.repartition(spark.sparkContext.defaultParallelism, "label", "block").groupBy("label", "block")
+    schema = "label int, block long, doc_id long, digest long, fold long, postings binary"
+    table = blocks.applyInArrow(lambda own: _invert(vocabulary, own), schema).toArrow()
+    table = table.sort_by([("label", "descending"), *((name, "ascending") for name in ("block", "doc_id", "digest"))])
+    doc_ids, labels, folds = (np.array(table[name]) for name in ("doc_id", "label", "fold"))
+    return Packed(spark, (doc_ids, labels, table["postings"].drop_null().to_pylist())), folds.astype(np.uint8)
 
 
 def _votes_out_of_fold(
@@ -300,14 +292,13 @@ def fit_toxicity(
     examples = spread(examples)
     vocabulary, *emphases, emphasis = _weighed_terms(examples, sizes)
     idf = _inverse_document_frequencies(docs, vocabulary)
-    indexed, folds = _index_examples(examples, vocabulary, idf)
+    indexed, folds = _index_examples(examples, sizes, vocabulary)
     model = ToxicityModel(vocabulary, idf, emphasis, indexed, neighbours)
     if not sizes[1].any():
         return model
 
-    by_fold = examples.repartitionByRange(docs.sparkSession.sparkContext.defaultParallelism, "fold", "digest")
     out_of_fold = partial(_votes_out_of_fold, model, folds, emphases)
-    tried = by_fold.sortWithinPartitions("fold").mapInArrow(out_of_fold, "label int, vote double").toArrow()
+    tried = examples.sortWithinPartitions("fold").mapInArrow(out_of_fold, "label int, vote double").toArrow()
     tried = tried.sort_by([("label", "ascending"), ("vote", "ascending")])
     labelled = tried["label"].to_numpy()
     weights = (totals / sizes.sum(axis=1).clip(min=1))[labelled]

@@ -107,8 +107,8 @@ def test_the_sample_is_bounded_in_bytes_without_cutting_a_text(spark):
 
 
 def test_blocks_whose_bound_is_too_low_are_not_scored(monkeypatch):
-    vectors, scored, products = np.kron(np.eye(10), np.ones((64, 3))) + 1 / 64, [], Block.products
-    monkeypatch.setattr(Block, "products", lambda *given: scored.append(len(given[1].lengths)) or products(*given))
+    vectors, scored, score = np.kron(np.eye(10), np.ones((64, 3))) + 1 / 64, [], Block.contenders
+    monkeypatch.setattr(Block, "contenders", lambda *given: scored.append(len(given[1].lengths)) or score(*given))
     found, _ = indexed(vectors).search(sparse(vectors[::64]), 1)
     assert found.ravel().tolist() == list(range(0, 640, 64)) and sum(scored) == 10
 
