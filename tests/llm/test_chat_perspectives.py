@@ -1,3 +1,5 @@
+from urllib.parse import quote_plus
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +39,25 @@ def trained(row) -> list[str]:
     return [row.text[start:end] for start, end in row.mask_spans]
 
 
+def plain_rendering(conv_id: int, assistant: str) -> tuple[str, list[tuple[int, int]]]:
+    own = {(turn is None, turn or 0, who or "unknown", said or "") for key, turn, who, said in TURNS if key == conv_id}
+    text, spans = "", []
+    for *_, who, said in sorted(own):
+        role = {assistant: "assistant", "system": "system"}.get(who, f"user name={quote_plus(who)}")
+        text += f"<|im_start|>{role}\n"
+        body = said.replace("<|im_", "<\N{ZERO WIDTH SPACE}|im_") + "<|im_end|>"
+        if who == assistant:
+            spans.append((len(text), len(text) + len(body)))
+        text += f"{body}\n"
+    return text, spans
+
+
+def test_every_text_and_mask_equals_a_plain_rendering(results):
+    views = {(conv_id, who or "unknown") for conv_id, _, who, _ in TURNS if conv_id is not None and who != "system"}
+    found = [(row.conv_id, row.speaker, row.text, row.mask_spans) for row in results["whole"]]
+    assert sorted(found) == [(*view, *plain_rendering(*view)) for view in sorted(views)]
+
+
 def test_each_participant_is_the_assistant_once(results):
     views = {row.speaker: row for row in results["whole"] if row.conv_id == 1}
     assert set(views) == {"ann", "Bo Li"}
