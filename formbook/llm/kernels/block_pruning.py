@@ -10,19 +10,23 @@ NO_SCORE = -(2**63 - 1)
 BlockScorer = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def best_first(bounds: np.ndarray, score_blocks: BlockScorer, k: int) -> tuple[np.ndarray, np.ndarray]:
+def best_first(
+    bounds: np.ndarray, score_blocks: BlockScorer, k: int, floors: np.ndarray, visits: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Return the ids and scores of each query's ``k`` best candidates, best first, ties to the smaller id.
 
     ``bounds[query, block]`` is at least the score of any candidate in the block. Each query visits
-    blocks by falling bound, and stops at the first whose bound is below its k-th score.
+    blocks by falling bound, and stops at the first whose bound is below its k-th score or its floor, a score
+    that ``k`` candidates anywhere are known to reach. Given ``visits``, only so many blocks are tried.
     ``score_blocks(queries, blocks)`` scores one block for each query and returns a row of ids and
     a row of scores for each. Places that stay empty have ``NO_SCORE``.
     """
     best_ids = np.zeros((len(bounds), k), np.int64)
     best_scores = np.full((len(bounds), k), NO_SCORE, bounds.dtype)
     queries = np.arange(len(bounds))
-    for next_block in np.argsort(-bounds, axis=1, kind="stable").T:
-        queries = queries[bounds[queries, next_block[queries]] >= best_scores[queries, -1]]
+    for next_block in np.argsort(-bounds, axis=1, kind="stable").T[:visits]:
+        least = np.maximum(best_scores[queries, -1], floors[queries])
+        queries = queries[bounds[queries, next_block[queries]] >= least]
         if not len(queries):
             break
         ids, scores = score_blocks(queries, next_block[queries])

@@ -5,11 +5,15 @@ A vector's dimensions are its terms. Documents are cut into blocks of consecutiv
 term's extreme weights and a forward index of its vectors. A query sums the extremes to bound every block,
 and scores blocks by falling bound until the bound is below its k-th score.
 
-A task takes one shard of blocks and one group of queries, both of bounded size, and returns ``k`` rows for
-each query. The more sparse the vectors, or the more alike those with near ids, the more blocks are skipped.
+The index stays where it is stored, and the queries go to it in broadcast batches of checked size. A first pass
+scores only each query's most promising blocks, which gives it a floor that its k-th score is sure to reach. In the
+second every task starts from that floor and raises it as its blocks stream by, so few hits are shuffled. The more
+sparse the vectors, or the more alike those with near ids, the more blocks are skipped.
 """
 
+from collections import deque
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -17,12 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.llm.corpus import spread
 from formbook.llm.kernels.arrays import flat_lists, list_array
 from formbook.llm.kernels.block_pruning import NO_SCORE, best_first
-from formbook.operators.relational import first_per_key, top_per_key
-from formbook.workspace import materialize, materialize_counted
+from formbook.llm.packed import Packed
+from formbook.operators.relational import first_per_key, top_per_key, union_all
+from formbook.workspace import materialize, materialize_measured
 
-_TASK = ["shard", "group"]
+# A batch of queries exceeds this by one vector at most. Each batch takes two scans of the index.
+BATCH_BYTES = 32 << 20
 INDEX_SCHEMA = "vec_ids array<long>, maxima array<long>, minima array<long>, forward array<array<long>>"
 
 
@@ -71,8 +78,19 @@ def build_block_index(vectors: DataFrame, *, block_size: int = 32) -> DataFrame:
     return ordered.mapInArrow(partial(_cut_blocks, block_size), INDEX_SCHEMA)
 
 
-def search_shard(queries: pa.Table, blocks: pa.Table, k: int, exclude_self: bool) -> tuple[pa.Table, int]:
-    """Return each query's best ``k`` documents in ``blocks``, and how many times a block was scored."""
+def search_shard(
+    queries: pa.Table,
+    blocks: pa.Table,
+    k: int,
+    exclude_self: bool,
+    floors: np.ndarray | int = NO_SCORE,
+    blocks_tried: int | None = None,
+) -> tuple[pa.Table, int]:
+    """Return each query's best ``k`` documents in ``blocks``, and how many times a block was scored.
+
+    Documents below a query's floor are left out. Given ``blocks_tried``, a query looks only at its best so many.
+    """
+    floors = np.full(len(queries), floors)
     query_ids, terms = queries["vec_id"].to_numpy(), _matrix(queries["vector"], _matrix(blocks["maxima"]).shape[1])
     maxima, minima = (_matrix(blocks[name], terms.shape[1]) for name in ("maxima", "minima"))
     vec_ids = _matrix(blocks["vec_ids"])
@@ -92,14 +110,72 @@ def search_shard(queries: pa.Table, blocks: pa.Table, k: int, exclude_self: bool
         allowed = filled[chosen] & ~((vec_ids[chosen] == query_ids[active, None]) & exclude_self)
         return vec_ids[chosen], np.where(allowed, scores.astype(np.int64), NO_SCORE)
 
-    ids, scores = best_first(bounds.astype(np.int64), score_blocks, k)
-    found = scores > NO_SCORE
+    ids, scores = best_first(bounds.astype(np.int64), score_blocks, k, floors, blocks_tried)
+    found = (scores > NO_SCORE) & (scores >= floors[:, None])
     hits = {"query_id": np.repeat(query_ids, found.sum(axis=1)), "vec_id": ids[found], "score": scores[found]}
     return pa.table(hits), sum(visits)
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
+@dataclass(frozen=True)
+class _BatchSearch:
+    """What a task does with its blocks for one batch of ``queries``, which are in order of id."""
+
+    queries: Packed
+    k: int
+    exclude_self: bool
+    blocks_in_step: int
+    queries_in_step: int
+
+    def _search(self, floors: np.ndarray, tried: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        """Yield the hits in one shard after another, and raise ``floors`` to each k-th score that is met."""
+        queries = self.queries.unpack()
+        ids = queries["vec_id"].to_numpy()
+        for shard in (shard for batch in batches for shard in pa.table(batch).to_batches(self.blocks_in_step)):
+            for start in range(0, len(queries), self.queries_in_step):
+                group = slice(start, start + self.queries_in_step)
+                hits, _ = search_shard(queries[group], pa.table(shard), self.k, self.exclude_self, floors[group], tried)
+                asked, counts = np.unique(hits["query_id"], return_counts=True)
+                is_full = counts == self.k
+                floors[ids.searchsorted(asked[is_full])] = hits["score"].to_numpy()[np.cumsum(counts)[is_full] - 1]
+                yield hits
+
+    def floors(self, n_queries: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Yield the ``floor`` that its most promising blocks give the query at each ``place``."""
+        floors = np.full(n_queries, NO_SCORE)
+        deque(self._search(floors, self.k, batches), maxlen=0)
+        yield pa.record_batch({"place": np.arange(n_queries), "floor": floors}).filter(floors > NO_SCORE)
+
+    def hits(self, floors: Packed, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Yield the documents that may be among a query's best."""
+        for hits in self._search(floors.unpack().copy(), None, batches):
+            yield from hits.to_batches()
+
+    def run(self, index: DataFrame, n_queries: int) -> DataFrame:
+        """Store the best documents of every query."""
+        seeds = index.mapInArrow(partial(self.floors, n_queries), "place long, floor long")
+        seeds = seeds.groupBy("place").agg(F.max("floor").alias("floor")).toArrow()
+        floors = np.full(n_queries, NO_SCORE)
+        floors[seeds["place"].to_numpy()] = seeds["floor"].to_numpy()
+        with Packed(index.sparkSession, floors) as packed:
+            hits = index.mapInArrow(partial(self.hits, packed), "query_id long, vec_id long, score long")
+            best = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], self.k, "rank")
+            return materialize(best.select("query_id", "rank", "vec_id", "score"))
+
+
+def _batch_among(count: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(count))
+
+
+def _query_batches(queries: DataFrame, limit: int) -> Iterator[pa.Table]:
+    """Collect the queries one batch at a time, none larger than ``limit`` bytes and its longest vector."""
+    size = 8 * (F.size("vector").cast("long") + 2)
+    excess = F.zeroifnull(F.sum(size) - F.max(size))
+    queries, measured = materialize_measured(queries, largest=excess)
+    count, largest = 1, measured["largest"]
+    while largest > limit:
+        count = count * largest // limit + 1
+        largest = queries.groupBy(_batch_among(count)).agg(excess.alias("excess")).agg(F.max("excess")).first()[0]
+    return (queries.where(_batch_among(count) == number).toArrow().sort_by("vec_id") for number in range(count))
 
 
 def search_top_k(
@@ -108,6 +184,7 @@ def search_top_k(
     k: int,
     *,
     exclude_self: bool = False,
+    batch_bytes: int = BATCH_BYTES,
     blocks_per_task: int = 512,
     queries_per_task: int = 512,
 ) -> DataFrame:
@@ -116,22 +193,13 @@ def search_top_k(
     ``queries`` is read as ``build_block_index`` reads its input. Ties go to the smaller ``vec_id``. A query
     with fewer than ``k`` candidates gets them all, so an empty index gives no rows. An empty vector scores
     zero, and scores beyond 64 bits saturate. With ``exclude_self`` a query does not find its own id.
+    A task compares ``blocks_per_task`` blocks and ``queries_per_task`` queries at a time; no size changes the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    index, n_blocks = materialize_counted(index)
-    queries, n_queries = materialize_counted(_usable(queries))
-    shards, groups = n_blocks // blocks_per_task + 1, n_queries // queries_per_task + 1
-    shard, group = F.pmod(F.xxhash64("vec_ids"), F.lit(shards)), F.pmod(F.xxhash64("vec_id"), F.lit(groups))
-    blocks = index.select("*", shard.alias("shard"), _each_of(groups).alias("group"))
-    asked = queries.select("*", _each_of(shards).alias("shard"), group.alias("group"))
-
-    def search(task_queries: pa.Table, task_blocks: pa.Table) -> pa.Table:
-        return search_shard(task_queries, task_blocks, k, exclude_self)[0]
-
-    # The work is far greater than the bytes suggest, so Spark must not merge these partitions by size.
-    partitions = min(shards * groups, int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    asked, blocks = (side.repartition(partitions, *_TASK).groupBy(*_TASK) for side in (asked, blocks))
-    hits = asked.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score long")
-    best = top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    index, results = spread(materialize(index)), []
+    for batch in _query_batches(_usable(queries), batch_bytes):
+        with Packed(index.sparkSession, batch) as packed:
+            search = _BatchSearch(packed, k, exclude_self, blocks_per_task, queries_per_task)
+            results.append(search.run(index, len(batch)))
+    return union_all(results)

@@ -33,13 +33,14 @@ def results(spark):
         table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
         return table.withColumns({"vector": quantised(F.col("embedding"), 256), "score": F.lit(1), "shard": F.lit(1)})
 
-    def search(rows, k):
+    def search(rows, k, **options):
         index, queries = build_block_index(vectors(rows), block_size=4), vectors(rows).where("vec_id % 10 = 0")
-        return search_top_k(index, queries, k, exclude_self=True, blocks_per_task=20, queries_per_task=2)
+        return search_top_k(index, queries, k, exclude_self=True, blocks_per_task=20, queries_per_task=2, **options)
 
     return collect_all(
         spark,
         odd=lambda: search(USABLE + UNUSABLE, 5),
+        batched=lambda: search(USABLE + UNUSABLE, 5, batch_bytes=1000),
         few=lambda: search(TIED[:21:10], 5),
         empty=lambda: search([], 5),
         sparse_index=lambda: build_block_index(vectors(SPARSE), block_size=8),
@@ -50,6 +51,10 @@ def test_results_equal_brute_force_through_ties_and_odd_vectors(results):
     assert sorted(results["odd"]) == best(USABLE, 5)
 
 
+def test_results_do_not_depend_on_how_the_queries_are_batched(results):
+    assert sorted(results["batched"]) == best(USABLE, 5)
+
+
 def test_a_query_with_few_candidates_gets_them_all(results):
     assert sorted(results["few"]) == best(TIED[:21:10], 2) and results["empty"] == []
 
@@ -61,3 +66,11 @@ def test_most_blocks_of_sparse_vectors_are_never_scored(results):
     hits, visits = search_shard(queries, blocks, 3, exclude_self=True)
     assert [tuple(hit.values()) for hit in hits.to_pylist()] == [(query, *hit) for query, _, *hit in best(SPARSE, 3)]
     assert visits < len(queries) * len(blocks) / 10
+
+
+def test_a_floor_from_elsewhere_spares_the_blocks_below_it_and_keeps_ties(results):
+    blocks = pa.Table.from_pylist([row.asDict() for row in results["sparse_index"]])
+    query = pa.Table.from_pylist([{"vec_id": -1, "vector": [1]}])
+    hits, _ = search_shard(query, blocks, 5, exclude_self=False, floors=7 * 256)
+    assert hits["vec_id"].to_pylist() == [6, 13]
+    assert search_shard(query, blocks, 5, exclude_self=False, floors=7 * 256 + 1)[1] == 0
