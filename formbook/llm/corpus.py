@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from formbook.operators.membership import certainly_not_among, fits_in_filter, probably_among, with_evident_value
 from formbook.operators.relational import first_per_key
-from formbook.workspace import materialize_counted, materialize_measured
+from formbook.workspace import materialize, materialize_counted, materialize_measured
 
 IDENTITY = ["doc_id", "text_key"]
 IDENTITY_SCHEMA = "doc_id long, text_key int"
@@ -85,6 +85,19 @@ def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
     return likely.join(findings.hint("merge"), IDENTITY, "left").unionByName(clean, allowMissingColumns=True)
 
 
+def once_with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """Do as :func:`with_findings`, and keep one of the rows that share ``IDENTITY``.
+
+    Only the rows with a finding, those that share an id, and the few that the filter mistakes are shuffled.
+    """
+    findings = materialize(findings)
+    shared_ids = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    moving, count = materialize_counted(findings.select("doc_id").union(shared_ids))
+    likely, clean = (side(rows, "doc_id", moving, count) for side in (probably_among, certainly_not_among))
+    joined = once_per_document(likely).join(findings.hint("merge"), IDENTITY, "left")
+    return joined.unionByName(clean, allowMissingColumns=True)
+
+
 def _repeated(rows: DataFrame) -> DataFrame:
     return rows.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 

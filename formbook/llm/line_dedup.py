@@ -12,12 +12,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.corpus import IDENTITY, IDENTITY_SCHEMA, identified_texts, once_per_document
-from formbook.llm.kernels.arrays import text_portions
+from formbook.llm.corpus import (
+    IDENTITY,
+    IDENTITY_SCHEMA,
+    SPACE_CHARACTERS,
+    ascii_lower,
+    identified_texts,
+    once_per_document,
+    once_with_findings,
+)
 from formbook.operators.relational import aliased
 from formbook.workspace import materialize
 
@@ -27,19 +33,8 @@ _JUDGED_SCHEMA = f"{IDENTITY_SCHEMA}, position int, line_hash binary, first_in_d
 
 def _line_hashes(min_length: int) -> Column:
     """A 128-bit hash of the key of each line of ``text``, or null where the key is too short to count."""
-
-    def hash_key(key: bytes) -> bytes | None:
-        return xxhash.xxh3_128_digest(key) if len(key.decode(errors="replace")) >= min_length else None
-
-    def hash_lines(text: bytes) -> list[bytes | None]:
-        return [hash_key(line.strip()) for line in text.lower().split(b"\n")]
-
-    @F.arrow_udf("array<binary>")
-    def hash_texts(texts: pa.Array) -> pa.Array:
-        hashed = (map(hash_lines, texts[portion].to_pylist()) for portion in text_portions(texts))
-        return pa.concat_arrays([pa.array(lists, pa.list_(pa.binary())) for lists in hashed])
-
-    return hash_texts(F.col("text").cast("binary"))
+    keys = F.transform(F.split(ascii_lower(F.col("text")), "\n"), lambda line: F.btrim(line, F.lit(SPACE_CHARACTERS)))
+    return F.transform(keys, lambda key: F.when(F.length(key) >= min_length, F.unhex(F.md5(key))))
 
 
 def _changes(batch: pa.RecordBatch, previous: dict, name: str) -> np.ndarray:
@@ -113,8 +108,20 @@ def keep_bitmaps(docs: DataFrame, *, min_documents: int = 1, keep_first: bool =
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Add to ``keep_bitmaps`` the ``text`` of each document's kept lines, joined by line feeds."""
+    """Return the columns of ``keep_bitmaps`` and the ``text`` of each document's kept lines, joined by line feeds.
+
+    Only texts that lose a line are shuffled. A document without a bitmap stays whole, and a null text becomes
+    empty. Repeated rows count once, rows without an id are left out, other columns are ignored, and no rows give
+    no rows.
+    """
+    losses = bitmaps.where("n_dropped > 0").select(*IDENTITY, "n_lines", "n_dropped", "keep_runs")
+    lines = F.split("text", "\n")
     bits = F.flatten(F.transform("keep_runs", lambda length, run: F.array_repeat(run % 2 == 0, length)))
-    kept = F.zip_with(F.split("text", "\n"), bits, lambda line, bit: F.when(bit, line))
-    texts = once_per_document(identified_texts(docs))
-    return bitmaps.join(texts, IDENTITY).withColumn("text", F.array_join(kept, "\n"))
+    kept = F.array_join(F.zip_with(bits, lines, F.when), "\n")
+    applied = aliased(
+        n_lines=F.coalesce("n_lines", F.size(lines)),
+        n_dropped=F.zeroifnull("n_dropped"),
+        keep_runs=F.coalesce("keep_runs", F.array(F.size(lines))),
+        text=F.coalesce(kept, "text"),
+    )
+    return once_with_findings(identified_texts(docs), losses).select(*IDENTITY, *applied)

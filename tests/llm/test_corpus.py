@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.llm.corpus import identified, take_documents, whole_text
+from formbook.llm.corpus import identified, once_with_findings, take_documents, whole_text
 from formbook.workspace import materialize
 from tests.llm.support import CLASHING_COLUMNS, ODD_DOCUMENTS, documents
 from tests.support.runs import shuffled_bytes
@@ -29,3 +29,12 @@ def test_the_rows_taken_do_not_depend_on_the_size_of_the_filter(spark, monkeypat
 def test_hardly_any_text_is_shuffled_to_apply_decisions(spark):
     docs = materialize(documents(spark, [*NOISE, NOISE[0]]))
     assert TEXT_BYTES / 2 < shuffled_bytes(taken_by_length(docs)) < len(NOISE) * TEXT_BYTES / 25
+
+
+def test_only_texts_with_a_finding_or_a_shared_id_are_shuffled_to_meet_the_findings(spark):
+    docs = materialize(documents(spark, [*NOISE, NOISE[0], NOISE[7], (1, "another text")]))
+    findings = identified(docs, F.lit("found").alias("finding")).where("doc_id IN (7, 8)").distinct()
+    joined = once_with_findings(identified(docs, F.col("text")), findings)
+    assert shuffled_bytes(joined) < len(NOISE) * TEXT_BYTES / 25
+    expected = [(*row, "found" if row[0] in (7, 8) else None) for row in [*NOISE, (1, "another text")]]
+    assert sorted((row.doc_id, row.text, row.finding) for row in joined.collect()) == sorted(expected)
