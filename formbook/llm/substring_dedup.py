@@ -25,15 +25,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from formbook.llm.corpus import IDENTITY, IDENTITY_SCHEMA, identified_texts, once_per_document, shuffles_released
+from formbook.llm.corpus import IDENTITY, IDENTITY_SCHEMA, identified_texts, once_with_findings, shuffles_released
 from formbook.llm.kernels.anchors import anchor_runs
 from formbook.llm.kernels.arrays import text_portions
 from formbook.llm.kernels.suffix_automaton import AUTOMATON_SCHEMA, SuffixAutomaton, build_automaton
+from formbook.operators.membership import probably_among
 from formbook.operators.relational import aliased, first_per_key, union_all
-from formbook.workspace import materialize, materialize_measured
+from formbook.workspace import materialize, materialize_counted, materialize_measured
 
 # A task streams about this many words through an automaton once it has loaded it.
 BUNDLE_WORDS = 1 << 17
+# A task compiles about this many reference shards.
+SHARDS_PER_TASK = 24
 # A passage is the words of a document from word ``start`` on.
 _PASSAGE = [*IDENTITY, "start"]
 _PASSAGE_SCHEMA = f"{IDENTITY_SCHEMA}, start long"
@@ -92,7 +95,9 @@ def _route(passages: DataFrame, window: int, attempt: int, shard_words: int) ->
     homes = shared.select("anchor", "owner", F.xxhash64("owner", F.floor(F.col("place") / shard_words)).alias("home"))
     run = F.struct("first", "windows", "home", F.expr("doc_id = owner").alias("is_reference"))
     runs = anchors.join(homes, "anchor").groupBy(*_PASSAGE).agg(F.sort_array(F.collect_set(run)).alias("runs"))
-    marked = first_per_key(passages, _PASSAGE, _PASSAGE).join(runs, _PASSAGE)
+    runs, count = materialize_counted(runs)
+    concerned = first_per_key(probably_among(passages, "doc_id", runs, count), _PASSAGE, _PASSAGE)
+    marked = concerned.join(runs.hint("merge"), _PASSAGE)
     marked = marked.select(*_PASSAGE, "words", "runs.first", "runs.windows", "runs.home", "runs.is_reference")
     return _rewrite_rows(marked, "words", partial(_cut_passages, window), _ROUTED_SCHEMA)
 
@@ -116,7 +121,9 @@ def _match_bundle(window: int, row: dict) -> Iterator[dict]:
 
 def _match(routed: DataFrame, shards: int, window: int, broadcast_bytes: int) -> DataFrame:
     routed = routed.withColumn("shard", F.pmod("home", F.lit(shards)))
-    reference = routed.where("is_reference").select("shard", "words")
+    # Compiling takes far longer than the bytes suggest, so Spark must not merge these partitions by size.
+    tasks = max(min(shards, routed.sparkSession.sparkContext.defaultParallelism), shards // SHARDS_PER_TASK)
+    reference = routed.where("is_reference").select("shard", "words").repartition(tasks, "shard")
     automata, measured = materialize_measured(
         reference.groupBy("shard").applyInArrow(_compile_shard, f"shard long, {AUTOMATON_SCHEMA}"),
         size=F.expr("sum(length(vocabulary) + length(states) + length(edges))"),
@@ -202,6 +209,6 @@ def remove_repeated_spans(docs: DataFrame, **options) -> DataFrame:
     """
     in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
     spans = repeated_spans(docs, **options).groupBy(*IDENTITY).agg(in_order)
-    texts = once_per_document(identified_texts(docs)).withColumn("text", F.col("text").cast("binary"))
-    cut = _rewrite_rows(texts.join(spans, IDENTITY, "left"), "text", _cut_out, _RESULT_SCHEMA)
+    texts = once_with_findings(identified_texts(docs), spans).withColumn("text", F.col("text").cast("binary"))
+    cut = _rewrite_rows(texts, "text", _cut_out, _RESULT_SCHEMA)
     return cut.withColumn("text", F.col("text").cast("string"))
