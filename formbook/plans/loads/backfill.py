@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from formbook.datasets import RESULTS, Dataset, dataset_named
 from formbook.files import Folder, existing
 from formbook.functions.keys import race_month
-from formbook.operators.captures import race_captures
+from formbook.operators.captures import latest_accepted, race_captures
 from formbook.operators.extraction import extract, typed_rows
 from formbook.operators.relational import aliased
-from formbook.plans.loads.steps import PAGES_PER_STEP, month_steps, pages_per_month
+from formbook.plans.loads.ledger import MonthInput, month_inputs
+from formbook.plans.loads.steps import PAGES_PER_STEP, month_steps
 from formbook.sinks.tables import replace_partitions, write_table
 from formbook.sources.archive import in_months
 from formbook.sources.tables import read_table
@@ -23,32 +25,57 @@ from formbook.workspace import output_folder
 log = logging.getLogger(__name__)
 
 
+class Completion(NamedTuple):
+    """The run that completed a month, with the number and fingerprint of the current pages that it read."""
+
+    run: int
+    pages: int
+    fingerprint: str
+
+
+def _needs_loading(month: MonthInput, completion: Completion | None) -> bool:
+    if completion is None:
+        return True
+    if month.pages < completion.pages:
+        log.warning("keeping %s: the archive has only %d of its %d pages", month.key, month.pages, completion.pages)
+        return False
+    return month.fingerprint != completion.fingerprint
+
+
 class BackfillRun:
     """One run of a dataset's backfill in ``folder``; ``number`` counts the runs there from 1.
 
     A month's partition is first put in the dataset's table and then, at once, recorded under ``progress``.
     A run that stops in between leaves that month pending, and the next one writes it again in place.
+
+    A completed month is pending again once a page has been added to it or fetched anew. If it has fewer pages
+    than it was loaded from, the archive has been thinned out, and the stored month is kept with a warning.
     """
 
     def __init__(self, archive: DataFrame, folder: str, dataset: Dataset = RESULTS):
         self._spark, self._dataset, self._folder = archive.sparkSession, dataset, folder
         self._captures = race_captures(archive, dataset.kind)
-        self._pages = pages_per_month(self._captures)
+        current = latest_accepted(self._captures, "kind", "race_id").withColumn("is_parsed", F.lit(False))
+        self._inputs = {each.month: each for each in month_inputs(current)}
         self._table = Folder(self._spark, f"{folder}/{dataset.name}")
         self._progress = Folder(self._spark, f"{folder}/progress/{dataset.name}")
         self.number = len(self._progress.names("runs")) + 1
         self._progress.create_marker(f"runs/{self.number:06d}")
 
-    def _completed_by(self) -> dict[date, int]:
-        entries = (name.split("_") for name in self._progress.names("completed_months"))
-        return {date.fromisoformat(month): int(run) for month, run in entries}
+    def _completions(self) -> dict[date, Completion]:
+        """Read each month's latest record. One that names no pages matches no archive."""
+        entries = ((*name.split("_"), 0, "")[:4] for name in self._progress.names("completed_months"))
+        records = ((month, Completion(int(run), int(pages), fingerprint)) for month, run, pages, fingerprint in entries)
+        return {date.fromisoformat(month): completion for month, completion in sorted(records)}
 
     def _record(self, month: date) -> None:
-        self._progress.create_marker(f"completed_months/{month}_{self.number}")
+        read = self._inputs[month]
+        self._progress.create_marker(f"completed_months/{month}_{self.number}_{read.pages}_{read.fingerprint}")
 
     def pending_months(self) -> list[date]:
-        """List the months that have pages but are not complete."""
-        return sorted(self._pages.keys() - self._completed_by())
+        """List the months whose current pages no run has completed."""
+        completions = self._completions()
+        return [month for month, found in self._inputs.items() if _needs_loading(found, completions.get(month))]
 
     def write(self, months: Sequence[date], when_stored: Callable[[date], None] = lambda month: None) -> bool:
         """Extract these months in one scan and store them one by one, over any leftovers. Tell if any has rows."""
@@ -69,13 +96,13 @@ class BackfillRun:
 
     def complete(self, months: Sequence[date], pages_per_step: int = PAGES_PER_STEP) -> None:
         """Write and record ``months``. A stop costs at most the parsing of one step."""
-        for step in month_steps({month: self._pages[month] for month in months}, pages_per_step):
+        for step in month_steps({month: self._inputs[month].pages for month in months}, pages_per_step):
             self.write(step, self._record)
             log.info("run %d completed %s from %s to %s", self.number, self._dataset.name, step[0], step[-1])
 
     def report(self) -> DataFrame:
         """Describe each completed month that has rows, from the stored table and record."""
-        runs = self._completed_by()
+        runs = {month: completion.run for month, completion in self._completions().items()}
         record = {"race_month": pa.array(list(runs), pa.date32()), "completed_by": pa.array(runs.values(), pa.int32())}
         return (
             self._spark.read.schema("race_id string, race_month date")
@@ -94,7 +121,7 @@ def results_backfill(
     pages_per_step: int = PAGES_PER_STEP,
     output: str | None = None,
 ) -> DataFrame:
-    """Load the months of results, or of another dataset, that earlier runs into the output have not completed."""
+    """Load the months of results, or of another dataset, that are unfinished in the output or have changed since."""
     run = BackfillRun(read_table(spark, data_dir, "race_pages"), output_folder(spark, output), dataset_named(dataset))
     run.complete(run.pending_months(), pages_per_step)
     return run.report()

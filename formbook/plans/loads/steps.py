@@ -3,19 +3,10 @@
 from collections.abc import Iterator, Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
-
-from formbook.functions.keys import race_month
-
 # Each step scans the archive once, so the months of a year share one while they have few pages.
 PAGES_PER_STEP = 1_000_000
 
 
-def pages_per_month(labelled: DataFrame) -> dict[date, int]:
-    """Count the accepted captures of each race month, in month order. No page is read for this."""
-    return dict(sorted(labelled.where("accepted").groupBy(race_month()).count().collect()))
-
-
 def month_steps(pages: Mapping[date, int], pages_per_step: int) -> Iterator[list[date]]:
     """Group consecutive months until they have ``pages_per_step`` pages between them, or their year ends."""
     step, size = [], 0

@@ -11,6 +11,7 @@ import pytest
 from formbook.files import Folder
 from formbook.plans.extraction.dataset_runs import race_cards
 from formbook.plans.loads import saving_run
+from formbook.plans.loads.backfill import results_backfill
 from formbook.plans.loads.catch_up import datasets_update
 from formbook.plans.loads.saving_run import datasets_save
 from formbook.session import concurrently
@@ -159,3 +160,23 @@ def test_a_stop_at_any_rename_of_an_update_is_made_good_by_the_next_run(spark, t
     before, fresh = contents(tmp_path / "before"), contents(tmp_path / "fresh")
     for at_stop, at_end in outcomes:
         assert at_end == fresh != before and all(at_stop[name] in (before[name], fresh[name]) for name in fresh)
+
+
+def test_a_backfill_redoes_the_changed_months_and_keeps_those_that_lost_pages(spark, tmp_path):
+    def load(name: str, pages: list[dict], output: str) -> dict[str, int]:
+        data_dir = write_tables(tmp_path / name, race_pages=pages).data_dir
+        report = results_backfill(spark, data_dir, output=str(tmp_path / output))
+        return {f"{row.race_month:%Y%m}": row.completed_by for row in report.collect()}
+
+    concurrently(spark, partial(load, "earlier", EARLIER, "kept"), partial(load, "whole", LATER, "fresh"))
+    table = tmp_path / "kept/results"
+    untouched = stamps(table / "race_month=2021-05-01")
+    runs = load("later", LATER, "kept")
+    assert runs == {"202105": 1, "202305": 2, "202306": 2, "202401": 1, "202402": 1, "202411": 2}
+    assert untouched and stamps(table / "race_month=2021-05-01") == untouched
+    kept, fresh = (spark.read.parquet(str(tmp_path / name / "results")).collect() for name in ("kept", "fresh"))
+    assert sorted(kept, key=repr) == sorted(fresh, key=repr)
+
+    updated = stamps(table)
+    assert load("thinned", [capture(RACES[3], "result", PAGE, at=99)], "kept") == runs
+    assert stamps(table) == updated
