@@ -11,11 +11,11 @@ from formbook.functions import ColumnOrName
 from formbook.functions.numbers import read_as
 from formbook.workspace import materialize_measured
 
-# This many rows of a few keys make a lookup table of about 250 MB.
-BROADCAST_ROWS = 3_000_000
-# The bound on a lookup table of wider rows, each of which takes this much beside its values.
+# The bound on a lookup table, each row of which takes this much beside its values.
 BROADCAST_BYTES = 32 << 20
 ROW_OVERHEAD = 64
+# So many rows of one long integer reach that bound.
+BROADCAST_ROWS = BROADCAST_BYTES // (ROW_OVERHEAD + 8)
 
 
 def top_per_key(
@@ -39,23 +39,30 @@ def once_each(df: DataFrame, row_id: str) -> DataFrame:
     return first_per_key(df, [row_id], [row_id])
 
 
-def is_broadcastable(rows: int) -> bool:
-    """Tell whether a table of so many short rows is small enough to send to every executor."""
-    return rows <= BROADCAST_ROWS
+def is_broadcastable(rows: int, value_bytes: int = 0) -> bool:
+    """Tell whether a table is small enough to send to every executor. Only bare ids need no ``value_bytes``."""
+    return rows <= BROADCAST_ROWS and rows * ROW_OVERHEAD + value_bytes <= BROADCAST_BYTES
 
 
-def join_side(df: DataFrame, rows: int) -> DataFrame:
-    """Have a table of so many short ``rows`` broadcast in joins if they are few enough, and else shuffled.
+def join_side(df: DataFrame, rows: int, value_bytes: int = 0) -> DataFrame:
+    """Have a table of this size broadcast in joins if it is small enough, and else shuffled.
 
     Left to itself Spark goes by file size, which says little about highly repetitive keys.
     """
-    return df.hint("broadcast" if is_broadcastable(rows) else "merge")
+    return df.hint("broadcast" if is_broadcastable(rows, value_bytes) else "merge")
 
 
-def sized_side(df: DataFrame, row_bytes: Column) -> DataFrame:
+def materialize_sized(df: DataFrame, row_bytes: Column | None = None) -> tuple[DataFrame, int, int]:
+    """Store a table, and count its rows and the bytes of their values in the same pass; by default as text."""
+    if row_bytes is None:
+        row_bytes = F.octet_length(F.struct(*df.columns).cast("string"))
+    stored, measured = materialize_measured(df, rows=F.count("*"), size=F.zeroifnull(F.sum(row_bytes)))
+    return stored, measured["rows"], measured["size"]
+
+
+def sized_side(df: DataFrame, row_bytes: Column | None = None) -> DataFrame:
     """Store a table whose rows vary in size, and have it broadcast in joins only if it proves small."""
-    stored, measured = materialize_measured(df, size=F.zeroifnull(F.sum(row_bytes + ROW_OVERHEAD)))
-    return stored.hint("broadcast" if measured["size"] <= BROADCAST_BYTES else "merge")
+    return join_side(*materialize_sized(df, row_bytes))
 
 
 def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:

@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formbook.operators.relational import join_side
-from formbook.workspace import materialize, materialize_counted
+from formbook.operators.relational import sized_side
+from formbook.workspace import materialize
 
 # A group with more rows than this is shared between tasks.
 WINDOW_ROWS = 100_000
@@ -85,7 +85,7 @@ def with_frames(df: DataFrame, keys: Sequence[str], order: Sequence[str] = (), *
     outsize = df.groupBy(F.struct(*keys).alias("_group")).count().where(F.col("count") > WINDOW_ROWS).drop("count")
     if outsize.isEmpty():
         return _in_one_task(df, keys, order, frames)
-    listed = join_side(*materialize_counted(outsize))
+    listed = sized_side(outsize)
     ordinary, long = (df.join(listed, F.struct(*keys) == F.col("_group"), how) for how in ("left_anti", "left_semi"))
     return _in_one_task(ordinary, keys, order, frames).unionByName(_in_stretches(long, keys, order, frames))
 

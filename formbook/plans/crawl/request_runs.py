@@ -10,14 +10,14 @@ from formbook.files import existing
 from formbook.functions.keys import RACES_PER_MEETING, meeting_id, race_no
 from formbook.operators.captures import fetch_captures, latest_accepted, race_captures
 from formbook.operators.extraction import extract_pages, page_kind, tally_rows, typed_rows
-from formbook.operators.relational import aliased, join_side, slices, union_all
+from formbook.operators.relational import aliased, sized_side, slices, union_all
 from formbook.operators.requests import check_requests, requested_meetings
 from formbook.session import concurrently
 from formbook.sinks.csv import append_csv
 from formbook.sinks.tables import write_table
 from formbook.sources.csv_files import read_csv
 from formbook.sources.tables import read_table
-from formbook.workspace import materialize, materialize_counted, output_folder
+from formbook.workspace import materialize, output_folder
 
 FETCH_ORDER = ("request_id", "meeting_no", "race_id", "row_no")
 
@@ -29,8 +29,7 @@ def _requested_pages(
     captures = race_captures(archive)
     current = materialize(latest_accepted(captures, "kind", "race_id")).withColumn("meeting_id", meeting_id())
     requested = requested_meetings(checked).withColumn("kind", page_kind())
-    found, count = materialize_counted(requested.join(current, ["kind", "meeting_id"], "left_semi"))
-    meetings = join_side(found, count)
+    meetings = sized_side(requested.join(current, ["kind", "meeting_id"], "left_semi"))
 
     pages = fetch_captures(captures, current.join(meetings, ["kind", "meeting_id"], "left_semi"))
     parsed = extract_pages(pages, *datasets, output=output).withColumn("meeting_id", meeting_id())

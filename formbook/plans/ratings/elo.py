@@ -2,13 +2,19 @@
 
 All races of a quarter use the ratings from its beginning, so quarters follow each other while
 everything within one runs in parallel. Ratings are kept on the log-odds scale, where 1500 is 0.
+
+The calendar is cut into steps. Each step files a horse's changes under the step in which they are next
+``due``, so a step reads only the horses that race in it, however many others are resting.
 """
 
+from itertools import groupby
 from math import log
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formbook.files import existing
 from formbook.operators.relational import aliased
 from formbook.plans.ratings.comparisons import contests, with_performance
 from formbook.sources.tables import read_table
@@ -19,7 +25,9 @@ K_FACTOR = 32
 POINTS_PER_LOG_ODDS = 400 / log(10)
 # More quarters in a step mean fewer ledgers written, but each is shuffled again for the next.
 QUARTERS_PER_STEP = 2
-LEDGER_SCHEMA = "horse_id string, last_quarter date, quarter_start date, races int, change double"
+# The step in which the changes of a horse that never races again are due.
+NEVER = -1
+LEDGER_SCHEMA = "horse_id string, quarter_start date, races int, change double"
 
 
 def _rate_quarter(ledger: DataFrame, entries: DataFrame) -> DataFrame:
@@ -28,18 +36,27 @@ def _rate_quarter(ledger: DataFrame, entries: DataFrame) -> DataFrame:
     The ledger is read once, so quarters chain into one plan. A horse has at most one entry per race
     key, about 11,000 a quarter, which bounds its window.
     """
-    opening = "zeroifnull(sum(change) OVER (PARTITION BY horse_id)) AS value"
-    rated = ledger.unionByName(entries, allowMissingColumns=True).selectExpr("*", opening)
+    of_horse = aliased(
+        value="zeroifnull(sum(change) OVER (PARTITION BY horse_id))", due="max(due) OVER (PARTITION BY horse_id)"
+    )
+    rated = ledger.unionByName(entries, allowMissingColumns=True).select(F.expr("* EXCEPT (due)"), *of_horse)
     return with_performance(rated).selectExpr(
         *entries.columns, f"coalesce(change, {K_FACTOR / POINTS_PER_LOG_ODDS}D * surplus) AS change"
     )
 
 
-def _brought_forward(ledger: DataFrame, quarter: str) -> DataFrame:
-    """Open a new ledger with the changes so far of the horses that will still race."""
-    active = ledger.where(f"last_quarter >= DATE '{quarter}'")
+def _brought_forward(due: DataFrame) -> DataFrame:
+    """Open a step's ledger with the changes so far of the horses that race in it."""
     # These rows belong to no race; keying them by horse keeps them spread over all tasks.
-    return active.selectExpr("horse_id", "last_quarter", "change", "'horse ' || horse_id AS race_id")
+    return due.selectExpr("horse_id", "change", "'horse ' || horse_id AS race_id")
+
+
+def _scheduled(placed: DataFrame) -> DataFrame:
+    """Give each entry its ``quarter_start``, its ``step``, and as ``due`` the next step in which its horse races."""
+    step = f"int((4 * year(race_date) + quarter(race_date) - 1) DIV {QUARTERS_PER_STEP}) AS step"
+    dated = materialize(placed.selectExpr("* EXCEPT (race_date)", "trunc(race_date, 'quarter') AS quarter_start", step))
+    following = f"lead(step, 1, {NEVER}) OVER (PARTITION BY horse_id ORDER BY step) AS due"
+    return dated.join(dated.select("horse_id", "step").distinct().selectExpr("*", following), ["horse_id", "step"])
 
 
 def horse_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,27 +65,22 @@ def horse_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     Every horse begins at 1500. A race moves its rating by 32 times the share of rivals that it beat
     minus the share that the ratings expected.
     """
-    placed = contests(read_table(spark, data_dir, "result_rows"))
-    dated = materialize(placed.selectExpr("* EXCEPT (race_date)", "trunc(race_date, 'quarter') AS quarter_start"))
-    retirements = dated.groupBy("horse_id").agg(*aliased(last_quarter="max(quarter_start)"))
     entries, measured = materialize_measured(
-        dated.join(retirements, "horse_id").orderBy("quarter_start", "race_id"),
-        quarters=F.expr("sort_array(collect_set(string(quarter_start)))"),
+        _scheduled(contests(read_table(spark, data_dir, "result_rows"))).orderBy("quarter_start", "race_id"),
+        quarters=F.expr("sort_array(collect_set(struct(step, string(quarter_start))))"),
     )
 
-    folder, ledgers, paths = work_folder(spark, "elo"), spark.read.schema(LEDGER_SCHEMA), []
-    for at in range(0, len(measured["quarters"]), QUARTERS_PER_STEP):
-        quarters = measured["quarters"][at : at + QUARTERS_PER_STEP]
-        ledger = _brought_forward(ledgers.parquet(*paths[-1:]), quarters[0])
-        for quarter in quarters:
+    folder, ledgers = work_folder(spark, "elo"), spark.read.schema(LEDGER_SCHEMA)
+    for step, quarters in groupby(measured["quarters"], itemgetter(0)):
+        ledger = _brought_forward(ledgers.parquet(*existing(spark, f"{folder}/due={step}")))
+        for _, quarter in quarters:
             ledger = _rate_quarter(ledger, entries.where(f"quarter_start = DATE '{quarter}'"))
         totals = aliased(races="int(count_if(block = facing))", change="sum(change)")
-        paths.append(f"{folder}/{quarters[0]}")
-        ledger.groupBy("horse_id", "last_quarter", "quarter_start").agg(*totals).write.parquet(paths[-1])
+        ledger.groupBy("horse_id", "due", "quarter_start").agg(*totals).write.parquet(folder, "append", "due")
 
     to_date = "sum(change) OVER (PARTITION BY horse_id ORDER BY quarter_start)"
     return (
-        ledgers.parquet(*paths)
+        ledgers.parquet(*existing(spark, folder))
         .where("races > 0")
         .selectExpr(
             "horse_id",

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.operators.fixed_point import solve_fixed_point
-from formbook.operators.relational import aliased, is_broadcastable, join_side
+from formbook.operators.relational import aliased, is_broadcastable, join_side, materialize_sized
 from formbook.plans.ratings.comparisons import contests, with_performance
 from formbook.sources.tables import read_table
-from formbook.workspace import materialize, materialize_counted
+from formbook.workspace import materialize
 
 TOLERANCE = 1e-8
 # Rivals step at the same time, so with full steps two that only meet each other would overshoot for ever.
@@ -20,15 +20,15 @@ def fit_strengths(entries: DataFrame) -> DataFrame:
     brought together once and cached; a lost executor's share is rebuilt from the stored ``entries``.
     """
     races = aliased(races="int(count_if(block = facing))")
-    horses, count = materialize_counted(entries.groupBy("horse_id").agg(*races))
+    horses, *size = materialize_sized(entries.groupBy("horse_id").agg(*races))
     # Broadcast ratings leave the fields together. Ratings too many for that are joined without moving the entries.
-    together_by = ["race_id", "pairing"] if is_broadcastable(count) else ["horse_id"]
+    together_by = ["race_id", "pairing"] if is_broadcastable(*size) else ["horse_id"]
     tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = entries.drop("race_date").repartition(tasks, *together_by).sortWithinPartitions(*together_by).persist()
 
     def newton_step(ratings: DataFrame) -> DataFrame:
         step = f"greatest(-1D, least(1D, (sum(surplus) - max(value)) / ({DAMPING} * sum(slope) + 1)))"
-        rated = placed.join(join_side(ratings, count), "horse_id")
+        rated = placed.join(join_side(ratings, *size), "horse_id")
         return with_performance(rated).groupBy("horse_id").agg(*aliased(step=step))
 
     try:
