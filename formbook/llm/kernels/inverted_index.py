@@ -4,13 +4,17 @@ from typing import NamedTuple
 
 import numpy as np
 
-from formbook.llm.kernels.arrays import offsets_of, owners_of, ranges
+from formbook.llm.kernels.arrays import binary_array, bytes_of, offsets_of, owners_of, portions, ranges
 
-BLOCK_SIZE = 1024
+BLOCK_SIZE = 2048
 # So many queries go through the blocks together.
 QUERIES_IN_STEP = 1024
 # A matrix product does about this many multiplications in the time that following one posting takes.
-MATRIX_ADVANTAGE = 300
+MATRIX_ADVANTAGE = 150
+# Writing a list out as a matrix row costs as much as multiplying that row by this many queries.
+ROW_SETUP = 30
+# So many postings are followed at a time, which keeps them in the processor's cache.
+POSTINGS_IN_STEP = 1 << 18
 
 
 class SparseRows(NamedTuple):
@@ -25,6 +29,18 @@ class SparseRows(NamedTuple):
         places = ranges(offsets_of(self.lengths)[:-1][rows], self.lengths[rows])
         return SparseRows(self.lengths[rows], self.terms[places], self.weights[places])
 
+    def where(self, kept: np.ndarray) -> "SparseRows":
+        """Keep every vector, but only the terms that a mask selects."""
+        places = np.flatnonzero(kept)
+        lengths = np.diff(np.searchsorted(places, offsets_of(self.lengths)))
+        return SparseRows(lengths, self.terms.take(places), self.weights.take(places))
+
+    def matrix(self, n_terms: int) -> np.ndarray:
+        """Write the vectors out as the rows of a matrix."""
+        cells = np.zeros(len(self.lengths) * n_terms)
+        cells[np.repeat(np.arange(len(self.lengths)) * n_terms, self.lengths) + self.terms] = self.weights
+        return cells.reshape(len(self.lengths), n_terms)
+
 
 class Block(NamedTuple):
     """The posting lists of ``size`` vectors: each of the ``terms`` has ``lengths`` slots and weights."""
@@ -47,26 +63,45 @@ class Block(NamedTuple):
         """Return ``products[query, slot]``. Long lists that many queries ask for are multiplied as a matrix."""
         list_of = np.full(n_terms, -1, np.int32)
         list_of[self.terms] = np.arange(len(self.terms))
-        lists, n_queries = list_of[queries.terms], len(queries.lengths)
-        held = np.flatnonzero(lists >= 0)
-        rows, lists, weights = owners_of(queries.lengths)[held], lists[held], queries.weights[held]
-        work = np.bincount(lists, minlength=len(self.terms)) * self.lengths
-        is_busy, starts = work * MATRIX_ADVANTAGE > n_queries * self.size, offsets_of(self.lengths)[:-1]
-
-        busy, quiet = np.flatnonzero(is_busy[lists]), np.flatnonzero(~is_busy[lists])
-        asked, unpacked = np.zeros((n_queries, is_busy.sum())), np.zeros((is_busy.sum(), self.size))
-        asked[rows[busy], np.cumsum(is_busy)[lists[busy]] - 1] = weights[busy]
-        postings = ranges(starts[is_busy], self.lengths[is_busy])
-        unpacked[owners_of(self.lengths[is_busy]), self.slots[postings]] = self.weights[postings]
-        products = asked @ unpacked
-
-        sizes = self.lengths[lists[quiet]]
-        postings = ranges(starts[lists[quiet]], sizes)
-        places = np.repeat(rows[quiet] * self.size, sizes) + self.slots[postings]
-        np.add.at(products.ravel(), places, np.repeat(weights[quiet], sizes) * self.weights[postings])
+        lists, n_queries, postings = list_of.take(queries.terms), len(queries.lengths), _Postings(self)
+        work = np.bincount(lists + 1, minlength=len(self.terms) + 1)[1:] * self.lengths
+        is_busy = (work - self.lengths) * MATRIX_ADVANTAGE > (n_queries + ROW_SETUP) * self.size
+        columns = np.append(np.where(is_busy, np.cumsum(is_busy) - 1, -1), -1).take(lists)
+
+        busy = queries._replace(terms=columns).where(columns >= 0)
+        products = busy.matrix(is_busy.sum()) @ postings.take(np.flatnonzero(is_busy)).matrix(self.size)
+        postings.add_products(queries._replace(terms=lists).where((lists >= 0) & (columns < 0)), products)
         return products
 
 
+class _Postings:
+    """A block's posting lists seen as binary values, which Arrow copies whole instead of posting by posting."""
+
+    def __init__(self, block: Block):
+        self.block, offsets = block, offsets_of(block.lengths)
+        self.fields = [
+            (binary_array(values, offsets * values.itemsize), values.dtype) for values in (block.slots, block.weights)
+        ]
+
+    def take(self, lists: np.ndarray) -> SparseRows:
+        """Return the slots and weights of some lists."""
+        fields = (bytes_of(values.take(lists))[0].view(dtype) for values, dtype in self.fields)
+        return SparseRows(self.block.lengths.take(lists), *fields)
+
+    def add_products(self, queries: SparseRows, products: np.ndarray) -> None:
+        """Follow the lists that each query names as its terms, and add what they give to its row of ``products``."""
+        first_list = offsets_of(queries.lengths)
+        first_posting = offsets_of(self.block.lengths.take(queries.terms))[first_list]
+        for group in portions(np.diff(first_posting), POSTINGS_IN_STEP):
+            asked = slice(first_list[group.start], first_list[group.stop])
+            lengths, slots, weights = self.take(queries.terms[asked])
+            slots, values = slots.astype(np.intp), np.repeat(queries.weights[asked], lengths)
+            values *= weights
+            cuts = (first_posting[group.start : group.stop + 1] - first_posting[group.start]).tolist()
+            for row, start, stop in zip(products[group], cuts, cuts[1:]):
+                row += np.bincount(slots[start:stop], values[start:stop], len(row))
+
+
 class BlockMaxIndex:
     """Posting lists cut at common block boundaries, with the greatest weight of each term in each block."""
 

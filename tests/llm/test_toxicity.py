@@ -122,6 +122,15 @@ def test_block_max_search_equals_a_full_scan_through_ties():
     assert (found == ranking)[products > 0].all() and (products == 0).any()
 
 
+@pytest.mark.parametrize("postings_in_step", [1, 50, 1 << 18])
+def test_common_and_rare_terms_add_up_to_the_whole_product(monkeypatch, postings_in_step):
+    monkeypatch.setattr("formbook.llm.kernels.inverted_index.POSTINGS_IN_STEP", postings_in_step)
+    rng, shares = np.random.default_rng(0), 1 / np.arange(1, 401)
+    vectors, queries = (rng.integers(1, 9, (n, 400)) / 8 * (rng.uniform(size=(n, 400)) < shares) for n in (300, 90))
+    vectors[[0, -1]], queries[[0, 40, -1]] = 0, 0
+    assert (Block.of(sparse(vectors)).products(sparse(queries), 400) == queries @ vectors.T).all()
+
+
 def test_calibration_recovers_the_true_chances():
     rng = np.random.default_rng(0)
     votes = rng.uniform(size=20_000)
