@@ -2,7 +2,8 @@
 
 import logging
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 from itertools import zip_longest
@@ -34,6 +35,13 @@ def _year_end(day: date) -> date:
     return date(day.year, 12, 31)
 
 
+def _rows(pages: DataFrame, dataset: Dataset, periods: Collection[str]) -> DataFrame:
+    """Unnest a dataset's rows of some years, or of some months. The range lets Parquet statistics skip the rest."""
+    first, last, listed = min(periods), max(periods), ", ".join(map(repr, sorted(periods)))
+    own = pages.where(f"race_id BETWEEN '{first}' AND '{last}~' AND left(race_id, {len(first)}) IN ({listed})")
+    return text_rows(gate_meetings(own.where(F.col("kind") == dataset.kind), dataset), dataset)
+
+
 class SavingRun:
     """The extraction of some datasets into ``folder``, which does only what earlier runs there have left to do.
 
@@ -41,10 +49,10 @@ class SavingRun:
     fingerprint is not the one in the ledger. So it is all the same whether a month was never reached, was cut
     short by a stop, or has had late or amended pages since, whenever those were fetched.
 
-    A step covers months of one year. It parses the pages that no step has, merges them into ``progress/pages``,
-    writes the files that show these months, and enters them in the ledger. Each of those appears by a rename, so
-    after a stop anywhere all is readable, no saved page is parsed again and no record is doubled. A saved page
-    stays until a later capture replaces it, even if the archive lets it go.
+    A step covers months of one or more years. It parses the pages that no step has, merges them into
+    ``progress/pages``, writes the files that show these months, and enters them in the ledger. Each of those appears
+    by a rename, so after a stop anywhere all is readable, no saved page is parsed again and no record is doubled.
+    A saved page stays until a later capture replaces it, even if the archive lets it go.
     """
 
     def __init__(self, archive: DataFrame, datasets: Sequence[str] | None, folder: str):
@@ -96,8 +104,8 @@ class SavingRun:
             work[month.month] += month.unparsed
         steps = list(month_steps(dict(sorted(work.items())), pages_per_step))
         for step, following in zip_longest(steps, steps[1:]):
-            ends_year = following is None or following[0].year > step[0].year
-            last_day = _year_end(step[0]) if ends_year else RaceRange.of_months(step[0], step[-1]).last_day
+            ends_year = following is None or following[0].year > step[-1].year
+            last_day = _year_end(step[-1]) if ends_year else RaceRange.of_months(step[0], step[-1]).last_day
             yield [month for month in stale if month.month in step], min(last_day, through)
 
     def _parse(self, captures: DataFrame, current: DataFrame, months: Sequence[MonthInput]) -> None:
@@ -107,37 +115,38 @@ class SavingRun:
             self._pages.merge(self._pages.next_batch_id(), parse_pages(pages, *self.datasets, output=self._output.path))
 
     def _publish(self, months: Sequence[MonthInput], last_day: date) -> None:
-        before = self._ledger.handled_through or date.min
-        reached, exports = max(before, last_day), []
+        before = self._ledger.handled_through
+        reached = max(before or date.min, last_day)
+        continued = {before.year} if before and before < min(last_day, _year_end(before)) else set()
+        shown = {}
         for dataset in self.datasets:
-            changed = [month.month for month in months if month.kind == dataset.kind]
-            if dataset is NAMED and changed:
-                exports.append(partial(self._write_named, changed))
-            elif dataset is not NAMED and (changed or (before < last_day and before.year == last_day.year)):
-                exports.append(partial(self._write_year, dataset, last_day.year, reached))
-        concurrently(self._spark, *exports)
+            shown[dataset.name] = {month.month for month in months if month.kind == dataset.kind}
+            if dataset is not NAMED:
+                years = continued | {month.year for month in shown[dataset.name]}
+                shown[dataset.name] = {date(year, number, 1) for year in years for number in range(1, 13)}
+        if outdated := [dataset for dataset in self.datasets if shown[dataset.name]]:
+            pages = self._pages.read(months=set().union(*shown.values()))
+            exports = (partial(self._write, pages, dataset, shown[dataset.name], reached) for dataset in outdated)
+            concurrently(self._spark, *exports)
         self._ledger.record(months, reached)
 
-    def _rows(self, dataset: Dataset, months: Sequence[date]) -> DataFrame:
-        pages = self._pages.read(months=months).where(F.col("kind") == dataset.kind)
-        return text_rows(gate_meetings(pages, dataset), dataset)
-
-    def _write_named(self, months: Sequence[date]) -> None:
-        records = dataset_records(self._rows(NAMED, months), NAMED, file_per="month")
-        covered = [period_of(month, "month") for month in months]
-        records.export(f"{self._output.path}/{NAMED.name}", NAMED.name, covering=covered)
-
-    def _write_year(self, dataset: Dataset, year: int, reached: date) -> None:
-        months = [date(year, number, 1) for number in range(1, 13)]
-        rows, covered = self._rows(dataset, months), [period_of(months[0], "year")]
-        if reached < _year_end(months[0]):
-            records = dataset_records(rows, dataset).finished_by(reached)
-        else:
-            records = dataset_records(coerce_numeric(rows, dataset.numeric), dataset)
-            if records.export(self._output.path, dataset.name, FINAL_SUFFIX, covered):
-                return
-        # A finished year gets here without records. No file would then hide its snapshot, so that is emptied.
-        records.export(self._output.path, dataset.name, SNAPSHOT_SUFFIX, covered)
+    def _write(self, pages: DataFrame, dataset: Dataset, months: Collection[date], reached: date) -> None:
+        """Write a dataset's files of these months: all finished ones in one pass, and an open year as a snapshot."""
+        if dataset is NAMED:
+            covered = {period_of(month, "month") for month in months}
+            records = dataset_records(_rows(pages, NAMED, covered), NAMED, file_per="month")
+            records.export(f"{self._output.path}/{NAMED.name}", NAMED.name, covering=covered)
+            return
+        unfinished = {period_of(month, "year") for month in months if reached < _year_end(month)}
+        if finished := {period_of(month, "year") for month in months} - unfinished:
+            records = dataset_records(coerce_numeric(_rows(pages, dataset, finished), dataset.numeric), dataset)
+            records.export(self._output.path, dataset.name, FINAL_SUFFIX, finished)
+            # No file would hide the snapshot of a year that has finished without records, so that is emptied.
+            if empty := finished - set(records.periods):
+                replace(records, prefixes=()).export(self._output.path, dataset.name, SNAPSHOT_SUFFIX, empty)
+        if unfinished:
+            records = dataset_records(_rows(pages, dataset, unfinished), dataset).finished_by(reached)
+            records.export(self._output.path, dataset.name, SNAPSHOT_SUFFIX, unfinished)
 
     def records(self) -> DataFrame:
         """Read the files back as ``read_raw_records`` does, with ``dataset``. A finished file hides its snapshot."""

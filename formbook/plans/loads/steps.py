@@ -3,17 +3,22 @@
 from collections.abc import Iterator, Mapping
 from datetime import date
 
-# Each step scans the archive once, so the months of a year share one while they have few pages.
+# Each step scans the archive once, so months share one while they have few pages.
 PAGES_PER_STEP = 1_000_000
+# A run saves its first year by itself, and then takes on this many times more years with each step.
+STEP_GROWTH = 8
 
 
 def month_steps(pages: Mapping[date, int], pages_per_step: int) -> Iterator[list[date]]:
-    """Group consecutive months until they have ``pages_per_step`` pages between them, or their year ends."""
-    step, size = [], 0
+    """Group consecutive months until they have ``pages_per_step`` pages between them, or their years are over.
+
+    A step has a cost however few its pages, so their number grows only with the logarithm of the years.
+    """
+    step, size, years = [], 0, 1
     for month, count in pages.items():
-        if step and month.year > step[0].year:
+        if len({each.year for each in (*step, month)}) > years:
             yield step
-            step, size = [], 0
+            step, size, years = [], 0, years * STEP_GROWTH
         step.append(month)
         size += count
         if size >= pages_per_step:

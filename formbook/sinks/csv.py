@@ -96,6 +96,11 @@ class CsvRecords:
     digits: int
     header: Callable[[str], Sequence[str]]
 
+    @property
+    def periods(self) -> list[str]:
+        """List the periods that have records, in order."""
+        return sorted({prefix[: self.digits] for prefix in self.prefixes})
+
     def finished_by(self, through: date) -> "CsvRecords":
         """Keep the records of the months that have ended by the day ``through``."""
         if through == date.max:
@@ -113,11 +118,13 @@ class CsvRecords:
         Many tasks each write a stretch of a file, and the file system joins their parts. Where it cannot, as on
         an object store, each file gets one task, which only strings together blocks that were ordered in parallel.
         """
-        target, periods = Folder(self.table.sparkSession, folder), sorted({key[: self.digits] for key in self.prefixes})
+        target, periods = Folder(self.table.sparkSession, folder), self.periods
         names = {period: f"{stem}_{period}{suffix}" for period in (*periods, *covering)}
         headers = {period: ",".join(_header_record(self.header(period))) for period in names}
-        for period in set(covering) - set(periods):
-            if names[period] in target.names():
+        emptied = set(covering) - set(periods)
+        present = set(target.names() if emptied else ())
+        for period in emptied:
+            if names[period] in present:
                 target.write_text(names[period], f"{headers[period]}\n")
         if not periods:
             return []

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
-from itertools import groupby
+from itertools import pairwise
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,8 @@ from formbook.functions.keys import PAGE_NAMES, VENUES, race_url_prefix, site, v
 from formbook.sources.tables import read_table, table_path
 
 ROOT_PAGE_FILE = "index.html"
+# Every url is compared with each range of a scan, so scattered months are spanned by no more than this many.
+MAX_RANGES = 8
 
 
 def read_day(text: str) -> date:
@@ -95,11 +97,23 @@ def in_ranges(captures: DataFrame, *ranges: RaceRange) -> DataFrame:
 
 
 def in_months(captures: DataFrame, months: Sequence[date]) -> DataFrame:
-    """Keep the captures of the races in a few months, as :func:`in_ranges` does."""
-    numbered = enumerate(sorted(months))
-    stretches = groupby(numbered, lambda entry: entry[1].year * 12 + entry[1].month - entry[0])
-    consecutive = ([month for _, month in stretch] for _, stretch in stretches)
-    return in_ranges(captures, *(RaceRange.of_months(stretch[0], stretch[-1]) for stretch in consecutive))
+    """Keep the captures of the races in any number of months, as :func:`in_ranges` does."""
+    if not (months := sorted({month.replace(day=1) for month in months})):
+        return in_ranges(captures)
+    gaps = {at: days for at in range(1, len(months)) if (days := (months[at] - months[at - 1]).days) > 31}
+    cuts = sorted([0, *sorted(gaps, key=gaps.get, reverse=True)[: MAX_RANGES - 1], len(months)])
+    kept = in_ranges(captures, *(RaceRange.of_months(months[start], months[end - 1]) for start, end in pairwise(cuts)))
+
+    days = [month.isoformat() for month in months]
+    listed = {
+        "url": (f"substr(url, {len(race_url_prefix()) + 1}, 6)", {day.replace("-", "")[:6] for day in days}),
+        "race_year": ("int(race_year)", {month.year for month in months}),
+        "race_month": ("string(trunc(race_month, 'month'))", days),
+    }
+    for column, (period, values) in listed.items():
+        if column in captures.columns:
+            kept = kept.where(f"{period} IN ({', '.join(map(repr, sorted(values)))})")
+    return kept
 
 
 def _period_folders(archive: Folder, races: RaceRange, kinds: Iterable[str]) -> Iterator[str]:
