@@ -83,11 +83,11 @@ class BackfillRun:
         rows = typed_rows(pages.withColumn("race_month", race_month()), self._dataset, "race_month")
         leftovers = set(self._table.names())
         with self._table.staging() as staging:
-            write_table(rows, f"{self._table.path}/{staging}/rows", "race_month")
+            written = write_table(rows, f"{self._table.path}/{staging}/rows", "race_month")
             staged = set(self._table.names(f"{staging}/rows")) & {f"race_month={month}" for month in months}
             for month in months:
                 if (partition := f"race_month={month}") in leftovers:
-                    own = rows.where(F.col("race_month") == month)
+                    own = written.where(F.col("race_month") == month)
                     replace_partitions(own, self._table.path, "race_month", [month])
                 elif partition in staged:
                     self._table.publish({f"{staging}/rows/{partition}": partition})
