@@ -21,9 +21,9 @@ def by_partition(df: DataFrame, *columns: str) -> DataFrame:
     return df.hint("rebalance", *columns) if columns else df
 
 
-def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Write a new table. It is an error if ``path`` is taken."""
-    by_partition(df, *partition_by).write.partitionBy(*partition_by).parquet(path)
+def write_table(df: DataFrame, path: str, *partition_by: str, **options: str) -> DataFrame:
+    """Write a new table, with any ``options`` of the Parquet writer. It is an error if ``path`` is taken."""
+    by_partition(df, *partition_by).write.options(**options).partitionBy(*partition_by).parquet(path)
     return _scan(path, df)
 
 
