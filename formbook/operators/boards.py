@@ -1,31 +1,49 @@
 """The prices of pair and triple bets, as the odds boards showed them before the start."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.functions.arrays import evaluate_once
 from formbook.functions.bets import MULTI_HORSE_BETS, legs
 from formbook.functions.keys import is_race_key
 from formbook.functions.numbers import number
+from formbook.operators.addresses import ADDRESS, rows_at
 from formbook.operators.relational import aliased, first_per_key
 
-TICKET = ["race_id", "bet_type", "legs"]
+BOARD = ["race_id", "bet_type"]
+TICKET = [*BOARD, "legs"]
 
 
 def closing_boards(odds_boards: DataFrame) -> DataFrame:
-    """Keep, for each race and multi-horse bet type, the board read last before the start, whatever it holds."""
+    """Keep, for each race and multi-horse bet type, the board read last before the start, whatever it holds.
+
+    Boards that have an ``address`` are chosen by it, without sorting their quotes.
+    """
     wanted = F.col("bet_type").isin(*(bet.name for bet in MULTI_HORSE_BETS))
     in_time = odds_boards.where(wanted & is_race_key() & (F.col("minutes_to_off") >= 0))
-    return first_per_key(in_time, ["race_id", "bet_type"], ["minutes_to_off", F.desc("board_id")])
+    closing = first_per_key(in_time, BOARD, ["minutes_to_off", F.desc("board_id")])
+    if ADDRESS in in_time.columns and (boards := rows_at(in_time, closing)) is not None:
+        return boards
+    return closing.drop(ADDRESS)
+
+
+def _first_quotes(quotes: str) -> Column:
+    """Read a board's quotes, and keep the first readable one of each ticket."""
+
+    def read(quote: Column, at: Column) -> Column:
+        return F.struct(*aliased(legs=legs(quote["combination"]), at=at, odds=number(quote["odds"])))
+
+    def firsts(by_ticket: Column) -> Column:
+        return F.filter(by_ticket, lambda quote, at: ~quote["legs"].eqNullSafe(F.get(by_ticket, at - 1)["legs"]))
+
+    readable = F.filter(F.transform(quotes, read), lambda quote: quote["legs"].isNotNull() & (quote["odds"] >= 1))
+    return evaluate_once(F.sort_array(readable), firsts)
 
 
 def priced_tickets(odds_boards: DataFrame) -> DataFrame:
-    """Return ``TICKET`` and ``odds`` of the readable quotes on closing boards; the first quote of a ticket counts."""
-    return (
-        closing_boards(odds_boards)
-        .selectExpr("race_id", "bet_type", "posexplode(quotes) AS (at, quote)")
-        .select("race_id", "bet_type", "at", *aliased(legs=legs("quote.combination"), odds=number("quote.odds")))
-        .where("odds >= 1")
-        .groupBy(*TICKET)
-        .agg(*aliased(odds="min_by(odds, at)"))
-        .where("legs IS NOT NULL")
-    )
+    """Return ``TICKET`` and ``odds`` of the readable quotes on closing boards; the first quote of a ticket counts.
+
+    A task works on one board at a time. The tickets come divided by ``BOARD``, so a join on that does not move them.
+    """
+    boards = closing_boards(odds_boards).repartition(*BOARD)
+    return boards.select(*BOARD, F.inline(_first_quotes("quotes"))).select(*TICKET, "odds")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.functions.bets import STAKE_YEN
-from formbook.operators.boards import TICKET, priced_tickets
+from formbook.operators.addresses import with_address
+from formbook.operators.boards import BOARD, priced_tickets
 from formbook.operators.relational import aliased
 from formbook.operators.saved_rows import valid_payouts
 from formbook.sources.tables import read_table
@@ -20,8 +21,11 @@ def board_price_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     ``promised_yen`` is what the winning tickets would have paid at their quotes. A bet type without a valid
     payout in a race is not played there.
     """
-    payouts = materialize(valid_payouts(read_table(spark, data_dir, "payout_rows")).select(*TICKET, "payout_yen"))
-    played = priced_tickets(read_table(spark, data_dir, "odds_boards")).join(payouts, TICKET[:2], "left_semi")
+    prices = aliased(prices="map_from_entries(collect_list(struct(legs, payout_yen)))")
+    paid = materialize(valid_payouts(read_table(spark, data_dir, "payout_rows")).groupBy(*BOARD).agg(*prices))
+    tickets = priced_tickets(with_address(read_table(spark, data_dir, "odds_boards")))
+    # A task holds only its share of the payouts, and the far more numerous tickets stream past them unsorted.
+    played = tickets.join(paid.hint("shuffle_hash"), BOARD).withColumn("payout_yen", F.expr("prices[legs]"))
     band = F.greatest(*(F.when(F.col("odds") >= lowest, lowest) for lowest in ODDS_BANDS))
     totals = aliased(
         tickets="count(*)",
@@ -30,4 +34,4 @@ def board_price_returns(spark: SparkSession, data_dir: str) -> DataFrame:
         promised_yen=f"sum(nvl2(payout_yen, odds * {STAKE_YEN}, 0))",
         return_rate=f"avg(zeroifnull(payout_yen)) / {STAKE_YEN}",
     )
-    return played.join(payouts, TICKET, "left").groupBy("bet_type", band.alias("odds_from")).agg(*totals)
+    return played.groupBy("bet_type", band.alias("odds_from")).agg(*totals)
