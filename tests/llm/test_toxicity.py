@@ -131,6 +131,23 @@ def test_common_and_rare_terms_add_up_to_the_whole_product(monkeypatch, postings
     assert (Block.of(sparse(vectors)).products(sparse(queries), 400) == queries @ vectors.T).all()
 
 
+def test_joined_blocks_equal_one_block_of_all_their_vectors():
+    rng = np.random.default_rng(0)
+    vectors = rng.integers(1, 9, (150, 40)) / 8 * (rng.uniform(size=(150, 40)) < 0.05)
+    vectors[64:128] = 0
+    assert all(map(np.array_equal, Block.joined(indexed(vectors).blocks), Block.of(sparse(vectors))))
+    assert Block.joined(indexed(vectors[64:128]).blocks).size == 64
+
+
+def test_neighbours_that_floats_cannot_tell_apart_are_ranked_exactly():
+    rng = np.random.default_rng(0)
+    vectors = (rng.integers(1 << 19, 1 << 20, 200) + rng.integers(0, 2, (300, 200))) / (1 << 24)
+    queries = rng.integers(1, 1 << 20, (300, 200)) / (1 << 24)
+    found, products = indexed(vectors).search(sparse(queries), 5)
+    assert (found == np.argsort(-queries @ vectors.T, axis=1, kind="stable")[:, :5]).all()
+    assert (products == np.take_along_axis(queries @ vectors.T, found, axis=1)).all()
+
+
 def test_calibration_recovers_the_true_chances():
     rng = np.random.default_rng(0)
     votes = rng.uniform(size=20_000)
