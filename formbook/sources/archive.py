@@ -103,6 +103,8 @@ def in_months(captures: DataFrame, months: Sequence[date]) -> DataFrame:
     gaps = {at: days for at in range(1, len(months)) if (days := (months[at] - months[at - 1]).days) > 31}
     cuts = sorted([0, *sorted(gaps, key=gaps.get, reverse=True)[: MAX_RANGES - 1], len(months)])
     kept = in_ranges(captures, *(RaceRange.of_months(months[start], months[end - 1]) for start, end in pairwise(cuts)))
+    if len(gaps) < MAX_RANGES:
+        return kept
 
     days = [month.isoformat() for month in months]
     listed = {
